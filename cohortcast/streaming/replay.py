@@ -1,0 +1,46 @@
+"""Reading an inbox folder as a stream, and backfilling a streaming job from a stored table."""
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from cohortcast.operators.versions import arrival_batches
+from cohortcast.runtime import scratch_folder
+from cohortcast.sources import tables
+
+
+class Feed(NamedTuple):
+    """A kind of delivery: the table that stores its history, its schema, and a number that grows with arrival."""
+
+    table: str
+    schema: str
+    arrival: str
+
+    def stream(self, spark: SparkSession, inbox: str, max_bytes_per_batch: int | None = None) -> DataFrame:
+        """The Parquet files that appear in ``inbox``, as a stream."""
+        limits = {"maxBytesPerTrigger": max_bytes_per_batch} if max_bytes_per_batch else {}
+        return spark.readStream.schema(self.schema).options(**limits).parquet(inbox)
+
+
+ARCHIVE_FEED = Feed("data_archives", tables.ARCHIVES_SCHEMA, "unix_date(CAST(landed_at AS DATE))")
+PERSON_FEED = Feed("person_panel", tables.PERSON_ROWS_SCHEMA, "row_id")
+SCORE_FEED = Feed("model_scores", tables.SCORES_SCHEMA, "row_id")
+
+
+def catch_up(job: DataStreamWriter) -> None:
+    """Start a job from its saved progress, let it handle everything that has arrived, and stop it."""
+    job.trigger(availableNow=True).start().awaitTermination()
+
+
+def replay(
+    spark: SparkSession, data_dir: str, feed: Feed, job: Callable[[DataFrame], DataStreamWriter], n_batches: int = 3
+) -> None:
+    """Deliver a feed's stored history to a job in batches, unchanged, starting the job anew for each."""
+    inbox = scratch_folder(spark, "inbox")
+    history = tables.read_table(spark, data_dir, feed.table, feed.schema)
+    for batch in arrival_batches(history, F.expr(feed.arrival), n_batches):
+        batch.write.mode("append").parquet(inbox)
+        catch_up(job(feed.stream(spark, inbox)))
