@@ -19,7 +19,7 @@ def nan_as_null(column: str) -> Column:
 def non_negative(column: str) -> Column:
     """The value, or null for NaN and for the negative codes that mean "not asked" or "unknown"."""
     value = quoted(column)
-    return F.expr(f"IF({value} < 0 OR isnan({value}), NULL, {value})")
+    return F.expr(f"IF({value} >= 0, nanvl({value}, NULL), NULL)")
 
 
 def flag(condition: str) -> Column:
@@ -74,8 +74,8 @@ def price_factor(year: str, factors: Mapping[int, float], offset: int = 0, defau
     """The factor of the year that lies ``offset`` years after ``year``; ``default`` if it is not listed."""
     if not factors:
         return F.expr(literal(default))
-    entries = ", ".join(f"{priced - offset}, {literal(float(factor))}" for priced, factor in sorted(factors.items()))
-    return F.expr(f"coalesce(try_element_at(map({entries}), {quoted(year)}), {literal(default)})")
+    by_year = {priced - offset: float(factor) for priced, factor in sorted(factors.items())}
+    return F.expr(f"coalesce(try_element_at({literal(by_year)}, {quoted(year)}), {literal(default)})")
 
 
 def month_start(timestamp: str) -> Column:

@@ -4,7 +4,7 @@ An expression given as text reaches the JVM in one call, where the same expressi
 operators takes one call per operator. With hundreds of columns that decides how long a plan takes to build.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from numbers import Integral
 
 from pyspark.sql import Column
@@ -21,12 +21,14 @@ def listed(names: Iterable[str]) -> str:
     return ", ".join(map(quoted, names))
 
 
-def literal(value: str | float | None) -> str:
+def literal(value: str | float | Mapping | None) -> str:
     """A value as an SQL literal. Floats become doubles with every bit kept, never decimals."""
     if value is None:
         return "CAST(NULL AS DOUBLE)"
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(value, Mapping):
+        return f"map({', '.join(literal(side) for entry in value.items() for side in entry)})"
     if isinstance(value, Integral):
         return f"({int(value)})"
     return f"CAST('{float(value)!r}' AS DOUBLE)"

@@ -8,36 +8,54 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortcast.functions.sql import quoted
-from cohortcast.runtime import partition_count
+from cohortcast.runtime import checkpoint, partition_count
 
-# With more tasks than this, their sums are first added up on this many executors.
+# Small enough for a block's design matrix to stay in the processor's cache.
+BLOCK_ROWS = 2500
+# With more tasks than this, their sums are first added up in this many tasks.
 FAN_IN = 128
 
 Kernel = Callable[[dict[str, np.ndarray]], np.ndarray]
 
 
 class BlockSums:
-    """Numeric columns of a stored or checkpointed table, ready for repeated passes.
+    """Numeric columns, packed once into compressed blocks of rows and checkpointed for repeated passes.
 
-    Tasks keep nothing between passes, so a lost executor costs only a retry.
+    Handing rows to Python one by one would cost several times the arithmetic, in every pass. Tasks keep
+    nothing between passes, so a lost executor costs only a retry.
     """
 
     def __init__(self, frame: DataFrame, columns: Sequence[str], fan_in: int = FAN_IN):
-        self._rows = frame.selectExpr(*(f"CAST({name} AS DOUBLE) AS {name}" for name in map(quoted, columns)))
-        self._fan_in = fan_in if partition_count(self._rows) > fan_in else None
+        self._columns = list(columns)
+        rows = frame.selectExpr(f"array({', '.join(f'CAST({quoted(name)} AS DOUBLE)' for name in columns)}) AS row")
+        self._blocks = checkpoint(rows.mapInArrow(partial(_pack, width=len(columns)), "n_rows bigint, block binary"))
+        self._fan_in = fan_in if partition_count(self._blocks) > fan_in else None
 
     def total(self, kernel: Kernel, shape: tuple[int, ...]) -> np.ndarray:
-        """The sum of ``kernel(block)`` over all blocks of rows. A block maps names to arrays; NaN is null."""
-        sums = self._rows.mapInArrow(partial(_sum_blocks, kernel=kernel, shape=shape), "sums binary")
+        """The sum of ``kernel(block)`` over all blocks. A block maps column names to arrays; NaN is null."""
+        sum_blocks = partial(_sum_blocks, columns=self._columns, kernel=kernel, shape=shape)
+        sums = self._blocks.mapInArrow(sum_blocks, "sums binary")
         if self._fan_in:
             sums = sums.repartition(self._fan_in).mapInArrow(partial(_add_sums, shape=shape), "sums binary")
         return sum((np.frombuffer(row.sums).reshape(shape) for row in sums.collect()), np.zeros(shape))
 
 
-def _sum_blocks(batches: Iterator[pa.RecordBatch], kernel: Kernel, shape: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = batch["row"].flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+        for first in range(0, len(rows), BLOCK_ROWS):
+            block = rows[first : first + BLOCK_ROWS]
+            yield pa.record_batch({"n_rows": [len(block)], "block": [pa.compress(block.T.tobytes(), asbytes=True)]})
+
+
+def _sum_blocks(
+    batches: Iterator[pa.RecordBatch], columns: Sequence[str], kernel: Kernel, shape: tuple[int, ...]
+) -> Iterator[pa.RecordBatch]:
     total = np.zeros(shape)
     for batch in batches:
-        total += kernel({name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names})
+        for n_rows, block in zip(batch["n_rows"].to_pylist(), batch["block"], strict=True):
+            values = np.frombuffer(pa.decompress(block.as_buffer(), 8 * n_rows * len(columns)))
+            total += kernel(dict(zip(columns, values.reshape(-1, n_rows), strict=True)))
     yield pa.record_batch({"sums": [total.tobytes()]})
 
 

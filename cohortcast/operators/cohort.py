@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortcast import presets
 from cohortcast.errors import require_columns
@@ -42,19 +43,20 @@ def _lacks_code(frame: DataFrame, column: str, code: float) -> str:
     return f"{quoted(column)} IS DISTINCT FROM {literal(code)}" if column in frame.columns else "true"
 
 
-def nans_to_null(frame: DataFrame) -> DataFrame:
+def nans_to_null(frame: DataFrame, skip: Sequence[str] = ()) -> DataFrame:
     """Make null the only way to say "missing" in floating-point columns."""
-    return frame.withColumns({name: nan_as_null(name) for name, kind in frame.dtypes if kind in ("double", "float")})
+    floating = [name for name, kind in frame.dtypes if kind in ("double", "float") and name not in skip]
+    return frame.withColumns({name: nan_as_null(name) for name in floating})
 
 
 def null_sentinels(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Turn the negative codes for "not asked" and "unknown" into nulls."""
+    """Turn NaN and the negative codes for "not asked" and "unknown" into nulls."""
     return frame.withColumns({column: non_negative(column) for column in _present(frame, columns)})
 
 
 def zero_fill(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Read a missing cost or count as "none occurred"."""
-    return frame.fillna(0, subset=_present(frame, columns))
+    return frame.withColumns({name: F.expr(f"coalesce({quoted(name)}, 0)") for name in _present(frame, columns)})
 
 
 def filter_minimum(frame: DataFrame, column: str, minimum: float) -> DataFrame:
@@ -76,7 +78,11 @@ def cohort_condition(panel: DataFrame, rules: CohortRules = STUDY_RULES) -> str:
 
 def clean_values(panel: DataFrame, rules: CohortRules = STUDY_RULES) -> DataFrame:
     """Clean every row, whether or not it belongs to the cohort."""
-    return zero_fill(null_sentinels(nans_to_null(panel), rules.coded_missing), rules.zero_when_missing)
+    return (
+        panel.transform(nans_to_null, skip=rules.coded_missing)
+        .transform(null_sentinels, rules.coded_missing)
+        .transform(zero_fill, rules.zero_when_missing)
+    )
 
 
 def clean_cohort(panel: DataFrame, rules: CohortRules = STUDY_RULES) -> DataFrame:

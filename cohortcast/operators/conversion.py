@@ -6,95 +6,66 @@ dataset that holds a third of all lines simply gets a third of the tasks.
 """
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 from functools import partial
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortcast import filesystem
-from cohortcast.functions.cells import has_content, is_number
+from cohortcast.functions.cells import has_content
 from cohortcast.functions.sql import named
-from cohortcast.runtime import (
-    broadcast_if_small,
-    checkpoint,
-    collect_small,
-    concurrently,
-    shared_folder,
-    small_table,
-    spread,
-    union_all,
-)
+from cohortcast.runtime import checkpoint, collect_small, concurrently, shared_folder, small_table, union_all
 from cohortcast.sources.archives import block_lines, block_verdicts, read_blocks
-from cohortcast.sources.fixed_width import explode_cells, read_fixed_width
-from cohortcast.sources.keyed_table import KeyedTable
-from cohortcast.sources.layouts import Layouts, read_layouts, usable_layouts
-from cohortcast.sources.sinks import write_parquet
+from cohortcast.sources.fixed_width import count_missing, read_fixed_width
+from cohortcast.sources.layouts import Layouts, usable_layouts
 from cohortcast.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
-REPORT_SCHEMA = "dataset string, file_path string, status string, n_rows bigint, n_cols int, n_missing bigint, reason string"
-
-_FIELD_TOTALS = pa.schema(
-    {
-        "dataset": pa.string(),
-        "field_name": pa.string(),
-        "n_rows": pa.int64(),
-        "n_missing": pa.int64(),
-        "number_sum": pa.float64(),
-        "text_chars": pa.int64(),
-    }
+REPORT_SCHEMA = (
+    "dataset string, file_path string, status string, n_rows bigint, n_cols int, n_missing bigint, reason string"
 )
 
 
-@contextmanager
-def _staged(rows: DataFrame, layouts: Layouts) -> Iterator[tuple[DataFrame, dict[str, DataFrame]]]:
-    """All staged rows, and those of each dataset that has any. The staging folder is gone on exit."""
-    spark = rows.sparkSession
-    slots = small_table(spark, enumerate(layouts), "slot int, dataset string")
-    with filesystem.draft_folder(spark, shared_folder(spark), "staging") as staging:
-        rows.join(F.broadcast(slots), "dataset").write.mode("append").partitionBy("slot").parquet(staging.path)
-        written = set(filesystem.list_names(spark, staging.path))
-        folders = {dataset: f"slot={slot}" for slot, dataset in enumerate(layouts) if f"slot={slot}" in written}
-        reader = spark.read.schema(rows.schema)
-        per_dataset = {dataset: reader.parquet(f"{staging.path}/{folder}") for dataset, folder in folders.items()}
-        yield reader.parquet(staging.path).drop("slot"), per_dataset
+class _Staging:
+    """The rows of the given datasets, written once to a subfolder per dataset."""
 
+    def __init__(self, rows: DataFrame, datasets: Iterable[str], folder: str):
+        self._spark, self._schema, self._folder = rows.sparkSession, rows.schema, folder
+        slots = {dataset: slot for slot, dataset in enumerate(datasets)}
+        slotted = rows.join(F.broadcast(small_table(self._spark, slots.items(), "dataset string, slot int")), "dataset")
+        slotted.write.mode("append").partitionBy("slot").parquet(folder)
+        written = set(filesystem.list_names(self._spark, folder))
+        self.subfolders = {dataset: f"slot={slot}" for dataset, slot in slots.items() if f"slot={slot}" in written}
 
-def _write_tables(lines: dict[str, DataFrame], layouts: Layouts, path_of: Callable[[str], str]) -> dict[str, DataFrame]:
-    """Write the tables side by side, starting with the widest, which take longest."""
-    if not lines:
-        return {}
+    def all_rows(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(self._folder).drop("slot")
 
-    def write(dataset: str) -> DataFrame:
-        return write_parquet(read_fixed_width(lines[dataset], layouts[dataset]), path_of(dataset))
+    def rows_of(self, dataset: str) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(f"{self._folder}/{self.subfolders[dataset]}")
 
-    datasets = sorted(lines, key=lambda dataset: -len(layouts[dataset].fields))
-    tables = concurrently(lines[datasets[0]].sparkSession, *(partial(write, dataset) for dataset in datasets))
-    return dict(zip(datasets, tables, strict=True))
 
+def _table_writers(
+    datasets: Iterable[str], layouts: Layouts, lines_of: Callable[[str], DataFrame], path_of: Callable[[str], str]
+) -> list[Callable[[], None]]:
+    """An action per dataset that writes its table. The widest come first, because they take longest."""
 
-def convert_lines(lines: DataFrame, layouts: Layouts, tables_dir: str) -> dict[str, DataFrame]:
-    """Convert plain-text lines and return the written tables. Datasets without a usable layout are left out."""
-    usable = usable_layouts(layouts)
-    with _staged(lines.select("dataset", "line_text").where(has_content("line_text")), usable) as (_, per_dataset):
-        return _write_tables(per_dataset, usable, partial(table_path, tables_dir))
+    def write(dataset: str) -> None:
+        read_fixed_width(lines_of(dataset), layouts[dataset]).write.mode("overwrite").parquet(path_of(dataset))
 
+    return [partial(write, dataset) for dataset in sorted(datasets, key=lambda name: -len(layouts[name].fields))]
 
-def layout_rejects(rows: DataFrame, layouts: Layouts) -> DataFrame:
-    """The rows whose ``dataset`` cannot be converted, with ``status`` (no_layout or bad_layout) and ``reason``."""
-    faults = [(dataset, layout.fault) for dataset, layout in layouts.items() if layout.fault]
-    rejected = rows.where(~F.col("dataset").isin(list(usable_layouts(layouts))))
-    judged = rejected.join(F.broadcast(small_table(rows.sparkSession, faults, "dataset string, fault string")), "dataset", "left")
-    return judged.select(
-        *rows.columns,
-        *named(status="IF(fault IS NULL, 'no_layout', 'bad_layout')", reason="coalesce(fault, 'no layout has landed')"),
-    )
+
+def convert_lines(lines: DataFrame, layouts: Layouts, tables_dir: str) -> dict[str, str]:
+    """Convert plain-text lines, and return each written table's path. Datasets without a usable layout get none."""
+    spark = lines.sparkSession
+    records = lines.select("dataset", "line_text").where(has_content("line_text"))
+    path_of = partial(table_path, tables_dir)
+    with filesystem.draft_folder(spark, shared_folder(spark), "staging") as folder:
+        staging = _Staging(records, usable_layouts(layouts), folder.path)
+        concurrently(spark, *_table_writers(staging.subfolders, layouts, staging.rows_of, path_of))
+    return {dataset: path_of(dataset) for dataset in staging.subfolders}
 
 
 def convert_archives(archives: DataFrame, layouts: Layouts, path_of: Callable[[str], str]) -> DataFrame:
@@ -105,39 +76,47 @@ def convert_archives(archives: DataFrame, layouts: Layouts, path_of: Callable[[s
     """
     spark = archives.sparkSession
     usable = usable_layouts(layouts)
-    blocks = read_blocks(archives.where(F.col("dataset").isin(list(usable))))
-    with _staged(blocks, usable) as (staged, per_dataset):
-        sound = block_verdicts(staged).where("reason IS NULL").select("dataset").distinct()
-        lines = {row.dataset: block_lines(per_dataset[row.dataset]) for row in collect_small(sound, "datasets")}
-        report = union_all(
-            [
-                small_table(spark, [], REPORT_SCHEMA),
-                _archive_totals(staged, usable),
-                layout_rejects(archives.select("dataset", "file_path"), layouts),
-            ]
-        )
-        return concurrently(spark, lambda: checkpoint(report), lambda: _write_tables(lines, usable, path_of))[0]
+    rejects = layout_rejects(archives.select("dataset", "file_path"), layouts)
+    with filesystem.draft_folder(spark, shared_folder(spark), "staging") as folder:
+        staging = _Staging(read_blocks(archives.where(F.col("dataset").isin(list(usable)))), usable, folder.path)
+        blocks = staging.all_rows()
+        sound = block_verdicts(blocks).where("reason IS NULL").select("dataset").distinct()
+        datasets = [row.dataset for row in collect_small(sound, "datasets")]
+        writers = _table_writers(datasets, usable, lambda dataset: block_lines(staging.rows_of(dataset)), path_of)
+        report = union_all([small_table(spark, [], REPORT_SCHEMA), _archive_outcomes(blocks, usable), rejects])
+        return concurrently(spark, partial(checkpoint, report), *writers)[0]
 
 
-def _archive_totals(blocks: DataFrame, layouts: Layouts) -> DataFrame:
-    lines = block_lines(spread(blocks)).select("dataset", "file_path", "line_text")
-    cells = explode_cells(lines, {dataset: layout.fields for dataset, layout in layouts.items()})
-    is_filled = F.when(F.col("is_string"), has_content("cell")).otherwise(is_number("cell"))
-    counts = cells.groupBy("file_path").agg(F.count("*").alias("n_cells"), F.count_if(is_filled).alias("n_filled"))
-    widths = small_table(
-        blocks.sparkSession, [(dataset, len(layout.fields)) for dataset, layout in layouts.items()], "dataset string, width int"
+def layout_rejects(rows: DataFrame, layouts: Layouts) -> DataFrame:
+    """The rows whose ``dataset`` cannot be converted, with ``status`` (no_layout or bad_layout) and ``reason``."""
+    faults = [(dataset, layout.fault) for dataset, layout in layouts.items() if layout.fault]
+    return (
+        rows.where(~F.col("dataset").isin(list(usable_layouts(layouts))))
+        .join(F.broadcast(small_table(rows.sparkSession, faults, "dataset string, fault string")), "dataset", "left")
+        .select(
+            *rows.columns,
+            *named(status="IF(fault IS NULL, 'no_layout', 'bad_layout')", reason="nvl(fault, 'no layout has landed')"),
+        )
     )
-    judged = block_verdicts(blocks).join(F.broadcast(widths), "dataset").join(counts, "file_path", "left")
-    return judged.select(
-        "dataset",
-        "file_path",
-        "reason",
-        *named(
-            status="IF(reason IS NULL, 'converted', 'bad_archive')",
-            n_rows="IF(reason IS NULL, coalesce(n_cells DIV width, 0), NULL)",
-            n_cols="IF(reason IS NULL, width, NULL)",
-            n_missing="IF(reason IS NULL, coalesce(n_cells - n_filled, 0), NULL)",
-        ),
+
+
+def _archive_outcomes(blocks: DataFrame, layouts: Layouts) -> DataFrame:
+    n_fields = [(dataset, len(layout.fields)) for dataset, layout in layouts.items()]
+    return (
+        block_verdicts(blocks)
+        .join(F.broadcast(small_table(blocks.sparkSession, n_fields, "dataset string, n_fields int")), "dataset")
+        .join(count_missing(block_lines(blocks), layouts, "file_path"), "file_path", "left")
+        .select(
+            "dataset",
+            "file_path",
+            "reason",
+            *named(
+                status="IF(reason IS NULL, 'converted', 'bad_archive')",
+                n_rows="IF(reason IS NULL, coalesce(n_rows, 0), NULL)",
+                n_cols="IF(reason IS NULL, n_fields, NULL)",
+                n_missing="IF(reason IS NULL, coalesce(n_missing, 0), NULL)",
+            ),
+        )
     )
 
 
@@ -146,76 +125,3 @@ def log_outcomes(report: DataFrame) -> None:
     outcomes = report.groupBy("status").agg(*named(n="count(*)", example="min(coalesce(file_path, dataset))"))
     for status, n, example in sorted(collect_small(outcomes, "statuses")):
         log.log(logging.INFO if status == "converted" else logging.WARNING, "%s: %d, such as %s", status, n, example)
-
-
-class IncrementalConversion:
-    """Per-dataset tables that grow run by run, and a ledger of the archives that they have taken in.
-
-    Run N writes to ``tables/DATASET.parquet/run_no=N`` and enters its archives in the ledger last. A run
-    that stops earlier is therefore repeated under the same number, over whatever it left behind.
-    """
-
-    def __init__(self, spark: SparkSession, out_dir: str):
-        self.spark = spark
-        self.tables_dir = f"{out_dir}/tables"
-        self._ledger = KeyedTable(spark, f"{out_dir}/ledger", ["file_path"])
-
-    def ledger(self) -> DataFrame:
-        """The conversion report of every handled archive, with the ``run_no`` that handled it."""
-        if self._ledger.version() == 0:
-            return small_table(self.spark, [], f"{REPORT_SCHEMA}, run_no int")
-        return self._ledger.read()
-
-    def read(self, dataset: str) -> DataFrame:
-        """A dataset's records from all finished runs."""
-        table = self.spark.read.parquet(table_path(self.tables_dir, dataset), mergeSchema=True)
-        return table.where(f"run_no <= {self._last_run()}").drop("run_no")
-
-    def run(self, archives: DataFrame, layout_files: DataFrame) -> None:
-        """Convert the archives whose path no earlier run has finished with. Without any, nothing changes."""
-        handled = self.ledger().select("file_path")
-        new_paths = archives.select("file_path").join(handled, "file_path", "left_anti")
-        if self._ledger.version() and new_paths.isEmpty():
-            log.info("No new archives")
-            return
-        run_no = self._last_run() + 1
-        layouts = read_layouts(layout_files)
-
-        def path_of(dataset: str) -> str:
-            return f"{table_path(self.tables_dir, dataset)}/run_no={run_no}"
-
-        for dataset, layout in usable_layouts(layouts).items():
-            if filesystem.exists(self.spark, path_of(dataset)):
-                log.warning("Discarding what a stopped run wrote to %s", path_of(dataset))
-                write_parquet(small_table(self.spark, [], layout.schema), path_of(dataset))
-        fresh = archives.join(broadcast_if_small(new_paths), "file_path", "left_semi")
-        report = convert_archives(fresh, layouts, path_of)
-        self._ledger.upsert(report.withColumn("run_no", F.lit(run_no)))
-        log_outcomes(report)
-
-    def _last_run(self) -> int:
-        """The first run counts even if it found no archive."""
-        return self._ledger.version() and (self.ledger().agg(F.max("run_no")).first()[0] or 1)
-
-
-def field_totals(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table and column: its rows, its null cells, and the sum of its numbers or its text lengths.
-
-    Arrow totals a batch column by column; thousands of SQL aggregates would take longer to plan than to run.
-    """
-    schema = from_arrow_schema(_FIELD_TOTALS)
-    partials = [table.mapInArrow(partial(_total_batches, dataset=dataset), schema) for dataset, table in tables.items()]
-    totals = union_all([small_table(spark, [], schema), *partials]).groupBy("dataset", "field_name")
-    return totals.agg(*named(**{name: f"sum({name})" for name in _FIELD_TOTALS.names[2:]}))
-
-
-def _total_batches(batches: Iterator[pa.RecordBatch], dataset: str) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for name, cells in zip(batch.schema.names, batch.columns, strict=True):
-            row = {"dataset": dataset, "field_name": name, "n_rows": len(cells), "n_missing": cells.null_count}
-            if pa.types.is_floating(cells.type):
-                rows.append(row | {"number_sum": pc.sum(cells).as_py()})
-            else:
-                rows.append(row | {"text_chars": pc.sum(pc.utf8_length(cells)).as_py()})
-        yield pa.RecordBatch.from_pylist(rows, _FIELD_TOTALS)

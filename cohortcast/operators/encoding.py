@@ -6,18 +6,19 @@ its scaler divides by the sample deviation. They would also scan the table once
 """
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.errors import require_columns
 from cohortcast.functions.sql import literal, named, quoted
 from cohortcast.operators.order_statistics import OrderStatistics, Parts, Quantile
+from cohortcast.operators.reshape import stack_columns
 from cohortcast.runtime import collect_small, concurrently
 
 
@@ -47,6 +48,7 @@ class FeatureStats(NamedTuple):
     """What the training rows say about one input. ``levels`` is None for a numeric one."""
 
     feature: str
+    n_rows: int
     n_missing: int
     fill_value: float | None
     mean: float | None = None
@@ -96,7 +98,6 @@ def encode_block(terms: Sequence[Term], values: dict[str, np.ndarray]) -> np.nda
 class Encoding:
     """Everything that turns model inputs into a design matrix."""
 
-    n_rows: int
     stats: tuple[FeatureStats, ...]
     passthrough: tuple[str, ...] = ()
 
@@ -147,63 +148,52 @@ def fit_encoding(training: DataFrame, spec: InputSpec) -> Encoding:
 def fit_encodings(frame: DataFrame, spec: InputSpec, part: str | None, training_sets: Sequence[Parts]) -> list[Encoding]:
     """One encoding per training set, each given as a set of values of the integer column ``part``."""
     require_columns(frame, spec.columns, "encode the model inputs")
-    wanted = [Quantile(column, 0.5, parts) for parts in training_sets for column in spec.numeric]
-    summaries, found = concurrently(
+    numeric, categorical = concurrently(
         frame.sparkSession,
-        lambda: _summarize_parts(frame, spec, part),
-        lambda: OrderStatistics(frame, spec.numeric, part).quantiles(wanted) if wanted else [],
+        lambda: _numeric_stats(frame, spec.numeric, part, training_sets),
+        lambda: _categorical_stats(frame, spec.categorical, part, training_sets),
     )
-    medians = dict(zip(wanted, found, strict=True))
-
-    encodings = []
+    learned = numeric | categorical
+    features = (*spec.numeric, *spec.categorical)
+    return [Encoding(tuple(learned[feature, parts] for feature in features), spec.passthrough) for parts in training_sets]
+
+
+def _numeric_stats(
+    frame: DataFrame, features: Sequence[str], part: str | None, training_sets: Sequence[Parts]
+) -> dict[tuple[str, Parts], FeatureStats]:
+    """The median, and the mean and population deviation that the values have once it fills their gaps."""
+    if not features:
+        return {}
+    statistics = OrderStatistics(frame, features, part, with_moments=True)
+    medians = statistics.quantiles([Quantile(feature, 0.5, parts) for feature in features for parts in training_sets])
+    learned = {}
+    for (feature, _, parts), median in medians.items():
+        n_missing, n_values, mean, squares, _, _ = statistics.moments(feature, parts)
+        n_rows, sd = n_missing + n_values, None
+        if n_values:
+            gap = median - mean
+            mean += gap * n_missing / n_rows
+            sd = math.sqrt((squares + gap**2 * n_values * n_missing / n_rows) / n_rows)
+        learned[feature, parts] = FeatureStats(feature, n_rows, n_missing, median, mean, sd)
+    return learned
+
+
+def _categorical_stats(
+    frame: DataFrame, features: Sequence[str], part: str | None, training_sets: Sequence[Parts]
+) -> dict[tuple[str, Parts], FeatureStats]:
+    """The levels, and the most frequent one: the smallest on a tie."""
+    if not features:
+        return {}
+    codes = stack_columns(frame.withColumn("_part", F.col(part) if part else F.lit(0)), features, keep=["_part"])
+    counted = collect_small(codes.groupBy("_part", "measure", "value").count(), "category levels")
+    learned = {}
     for parts in training_sets:
-        inside = defaultdict(list)
-        for summary in summaries:
-            if parts is None or summary.part in parts:
-                inside[spec.columns[summary.slot]].append(summary)
-        stats = [_numeric_stats(name, inside[name], medians[Quantile(name, 0.5, parts)]) for name in spec.numeric]
-        stats += [_categorical_stats(name, inside[name]) for name in spec.categorical]
-        n_rows = sum(summary.n_rows for summary in inside[spec.columns[0]])
-        encodings.append(Encoding(n_rows, tuple(stats), spec.passthrough))
-    return encodings
-
-
-def _summarize_parts(frame: DataFrame, spec: InputSpec, part: str | None) -> list[Row]:
-    """Per part: the moments of each numeric input, and the count of each level of each categorical one."""
-    learned = (*spec.numeric, *spec.categorical)
-    values = ", ".join(f"CAST({quoted(column)} AS DOUBLE)" for column in learned) or "0D"
-    cells = frame.selectExpr(f"{quoted(part) if part else 0} AS part", f"posexplode(array({values})) AS (slot, value)")
-    summaries = cells.groupBy("part", "slot", *named(level=f"IF(slot >= {len(spec.numeric)}, value, NULL)")).agg(
-        *named(
-            n_rows="count(*)",
-            n_values="count(value)",
-            mean="avg(value)",
-            variance="var_pop(value)",
-            low="min(value)",
-            high="max(value)",
-        )
-    )
-    return sorted(collect_small(summaries, "category levels"), key=lambda summary: summary.part)
-
-
-def _numeric_stats(feature: str, summaries: Sequence[Row], median: float | None) -> FeatureStats:
-    """Pool the parts' moments, with the filled cells as one more part that has no variance."""
-    n_missing = sum(summary.n_rows - summary.n_values for summary in summaries)
-    if median is None:
-        return FeatureStats(feature, n_missing, None)
-    known = [summary for summary in summaries if summary.n_values]
-    if all(summary.low == summary.high == median for summary in known):
-        return FeatureStats(feature, n_missing, median, median, 0.0)
-    blocks = [(summary.n_values, summary.mean, summary.variance) for summary in known] + [(n_missing, median, 0.0)]
-    sizes, means, variances = np.array(blocks).T
-    mean = float(np.average(means, weights=sizes))
-    return FeatureStats(feature, n_missing, median, mean, math.sqrt(np.average(variances + (means - mean) ** 2, weights=sizes)))
-
-
-def _categorical_stats(feature: str, summaries: Sequence[Row]) -> FeatureStats:
-    counts = Counter()
-    for summary in summaries:
-        counts[summary.level] += summary.n_rows
-    n_missing = counts.pop(None, 0)
-    most_frequent = min(counts, key=lambda level: (-counts[level], level), default=None)
-    return FeatureStats(feature, n_missing, most_frequent, levels=tuple(sorted(counts)))
+        counts = {feature: Counter() for feature in features}
+        for own_part, feature, level, n in counted:
+            if parts is None or own_part in parts:
+                counts[feature][level] += n
+        for feature, levels in counts.items():
+            n_rows, n_missing = levels.total(), levels.pop(None, 0)
+            most_frequent = max(sorted(levels), key=levels.get, default=None)
+            learned[feature, parts] = FeatureStats(feature, n_rows, n_missing, most_frequent, levels=tuple(sorted(levels)))
+    return learned

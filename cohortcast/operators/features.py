@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from cohortcast import presets
 from cohortcast.errors import require_columns
 from cohortcast.functions import columns as fn
-from cohortcast.functions.sql import literal, named, quoted
-from cohortcast.operators.order_statistics import exact_quantiles
-from cohortcast.operators.profile import distinct_levels, stack_columns
-from cohortcast.operators.running_totals import grouped_quantiles
-from cohortcast.runtime import broadcast_if_small, collect_small
+from cohortcast.functions.sql import literal, quoted
+from cohortcast.operators.profile import distinct_levels
+from cohortcast.operators.quantiles import Cuts, exact_quantiles, grouped_quantiles
+from cohortcast.runtime import collect_small
 
 MAX_INDICATORS = 1000
 REQUIRED_FOR_FEATURES = ("start_year", "cost_y1", "cost_y2", "mnhlth_rd1", "mnhlth_rd5", "util_er_y1", "util_ob_y1")
@@ -27,8 +26,7 @@ LABEL_CUTS = {
     "high_cut": ("cost_y2_adj", presets.HIGH_COST_QUANTILE),
 }
 
-Cuts = Mapping[str, tuple[str, float]]
-QuantileMethod = Callable[[DataFrame, Sequence[tuple[str, float]]], Sequence[float | None]]
+QuantileMethod = Callable[[DataFrame, Cuts], Mapping[str, float | None]]
 
 
 def adjust_prices(
@@ -69,35 +67,22 @@ def attach_thresholds(
     frame: DataFrame, cuts: Cuts, fit_on: DataFrame | None = None, method: QuantileMethod = exact_quantiles
 ) -> DataFrame:
     """Put quantiles of the whole table, or of ``fit_on``, beside every row. They enter the plan as constants."""
-    values = method(frame if fit_on is None else fit_on, list(cuts.values()))
-    return frame.withColumns({name: F.expr(literal(value)) for name, value in zip(cuts, values, strict=True)})
+    values = method(frame if fit_on is None else fit_on, cuts)
+    return frame.withColumns({name: F.expr(literal(value)) for name, value in values.items()})
 
 
-def attach_group_thresholds(frame: DataFrame, cuts: Cuts, by: Sequence[str]) -> DataFrame:
+def attach_group_thresholds(frame: DataFrame, cuts: Cuts, group: str) -> DataFrame:
     """Put the exact quantiles of its own group beside every row."""
-    values = stack_columns(frame, sorted({column for column, _ in cuts.values()}), keep=by)
-    probabilities = {name: probability for name, (_, probability) in cuts.items()}
-    quantiles = grouped_quantiles(values, [*by, "measure"], "value", probabilities)
-    own = {name: f"max({quoted(name)}) FILTER (WHERE measure = {literal(column)})" for name, (column, _) in cuts.items()}
-    return attach_columns(frame, broadcast_if_small(quantiles.groupBy(*by).agg(*named(**own))), by)
+    return frame.drop(*cuts).join(grouped_quantiles(frame, group, cuts), group, "left")
 
 
-def attach_columns(frame: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the columns of a table with one row per key; they are null where it has no row.
-
-    Adaptive execution splits the task of a key that dominates ``frame``.
-    """
-    added = [column for column in other.columns if column not in keys]
-    return frame.join(other, list(keys), "left").select(*frame.columns, *added)
-
-
-def flag_cost_paths(features: DataFrame, by: Sequence[str] = (), cuts: Cuts = COST_PATH_CUTS) -> DataFrame:
+def flag_cost_paths(features: DataFrame, group: str | None = None, cuts: Cuts = COST_PATH_CUTS) -> DataFrame:
     """Add ``is_jumper`` (low, then high) and ``is_stable_low`` (low twice), by pooled cuts or those of each group.
 
     "Low" is measured against the year-1 cut in both years, and all comparisons are strict.
     """
     before, after = quoted(cuts["low_cut"][0]), quoted(cuts["high_cut"][0])
-    with_cuts = attach_group_thresholds(features, cuts, by) if by else attach_thresholds(features, cuts)
+    with_cuts = attach_group_thresholds(features, cuts, group) if group else attach_thresholds(features, cuts)
     flags = {
         "is_jumper": fn.flag(f"{before} < low_cut AND {after} > high_cut"),
         "is_stable_low": fn.flag(f"{before} < low_cut AND {after} < low_cut"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cohortcast import presets
 from cohortcast.operators.block_sums import BlockSums
 from cohortcast.operators.points import Scaler, distinct_points, fit_scaler, importance_sample
-from cohortcast.runtime import collect_small, concurrently
+from cohortcast.runtime import concurrently
 
 log = logging.getLogger(__name__)
 
@@ -40,13 +40,12 @@ class Segments:
 
     def assign(self, frame: DataFrame) -> DataFrame:
         """Add ``care_cluster``, the nearest centre (the lowest on a tie), and ``sq_distance`` to it."""
-        distances = {f"_to_{n}": F.expr(self.scaler.squared_distance_sql(center)) for n, center in enumerate(self.centers)}
-        nearest = " ".join(f"WHEN {name} THEN {n}" for n, name in enumerate(distances))
+        distances = ", ".join(self.scaler.squared_distance_sql(center) for center in self.centers)
         return (
-            frame.withColumns(distances)
-            .withColumn("sq_distance", F.least(*distances, F.lit(float("inf"))))
-            .withColumn("care_cluster", F.expr(f"CASE sq_distance {nearest} END"))
-            .drop(*distances)
+            frame.withColumn("_distances", F.expr(f"array({distances})"))
+            .withColumn("sq_distance", F.array_min("_distances"))
+            .withColumn("care_cluster", F.expr("coalesce(CAST(array_position(_distances, sq_distance) AS INT) - 1, 0)"))
+            .drop("_distances")
         )
 
 
@@ -100,7 +99,7 @@ class KMeans:
         )
         inverse_sds = np.array(self.scaler.inverse_sds)
         sds = np.divide(1, inverse_sds, out=np.zeros(len(columns)), where=inverse_sds > 0)
-        found = [np.array(row.centers) * sds + self.scaler.means for row in sorted(collect_small(warmed, "starts"))]
+        found = [np.array(row.centers) * sds + self.scaler.means for row in sorted(warmed.collect())]
         return found or [np.zeros((k, len(columns))) for k in counts]
 
     def _iterate(self, starts: Sequence[np.ndarray], tolerance: float, max_iterations: int) -> list[Clustering]:

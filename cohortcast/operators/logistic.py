@@ -6,7 +6,7 @@ the models of all folds share them.
 """
 
 import logging
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -60,16 +60,25 @@ class LogisticModel:
         weighted = zip((*self.terms, Term(INTERCEPT)), (*self.coefficients, self.intercept), strict=True)
         return small_table(spark, [(slot, *term, weight) for slot, (term, weight) in enumerate(weighted)], COEFFICIENTS_SCHEMA)
 
-    def probability_sql(self) -> str:
-        """The probability of class 1. The indicators of a categorical input fold into one map lookup."""
-        addends, levels = [literal(self.intercept)], defaultdict(list)
+    def parameters(self) -> dict[tuple[str, str], float | dict[float, float]]:
+        """The model with its scaling multiplied out, keyed by (role, input).
+
+        An input has a ``slope`` or a map of ``levels`` to log-odds, and may have a ``fill`` value.
+        """
+        parameters = {("constant", INTERCEPT): self.intercept}
         for term, weight in zip(self.terms, self.coefficients, strict=True):
+            if term.fill_value is not None:
+                parameters["fill", term.feature] = term.fill_value
             if term.code is None:
-                addends.append(f"{term.sql} * {literal(weight)}")
+                parameters["slope", term.feature] = slope = weight / (term.sd or 1.0)
+                parameters["constant", INTERCEPT] -= slope * (term.mean or 0.0)
             else:
-                levels[term.filled_sql] += [literal(term.code), literal(weight)]
-        addends += [f"coalesce(try_element_at(map({', '.join(own)}), {code}), 0D)" for code, own in levels.items()]
-        return f"1 / (1 + exp(-({' + '.join(addends)})))"
+                parameters.setdefault(("levels", term.feature), {})[term.code] = weight
+        return parameters
+
+    def probability_sql(self) -> str:
+        """The probability of class 1."""
+        return _probability_sql({key: literal(value) for key, value in self.parameters().items()})
 
     def score_rows(self, frame: DataFrame) -> DataFrame:
         """Add ``score``, the probability of class 1, and the 0/1 decision ``predicted``."""
@@ -77,6 +86,35 @@ class LogisticModel:
         return with_prediction(frame.withColumn("score", F.expr(self.probability_sql())))
 
 
+def _probability_sql(parameters: Mapping[tuple[str, str], str]) -> str:
+    """The logistic function of the log-odds, given SQL for each of a model's ``parameters``."""
+    addends = [parameters["constant", INTERCEPT]]
+    for (role, feature), parameter in parameters.items():
+        value = f"coalesce({quoted(feature)}, {parameters.get(('fill', feature), literal(None))})"
+        if role == "slope":
+            addends.append(f"{value} * {parameter}")
+        elif role == "levels":
+            addends.append(f"coalesce(try_element_at({parameter}, {value}), 0D)")
+    return f"1 / (1 + exp(-({' + '.join(addends)})))"
+
+
+def score_by_part(frame: DataFrame, models: Mapping[int, LogisticModel], part: str, name: str) -> DataFrame:
+    """Add the probability that the model of each row's ``part`` gives it.
+
+    Rows look their parameters up in a table of one row per model. One expression per model would make the
+    generated method too long for the JVM to compile. An input that a model lacks has no effect in it.
+    """
+    parameters = {number: model.parameters() for number, model in models.items()}
+    columns = {key: f"_{key[0]}_{slot}" for slot, key in enumerate(sorted(set().union(*parameters.values())))}
+    kinds = {key: ("map<double, double>", {}) if key[0] == "levels" else ("double", 0.0) for key in columns}
+    table = small_table(
+        frame.sparkSession,
+        [(number, *(own.get(key, neutral) for key, (_, neutral) in kinds.items())) for number, own in parameters.items()],
+        ", ".join([f"{quoted(part)} int", *(f"{columns[key]} {kind} NOT NULL" for key, (kind, _) in kinds.items())]),
+    )
+    return frame.join(F.broadcast(table), part).select(*frame.columns, *named(**{name: _probability_sql(columns)}))
+
+
 def with_prediction(scored: DataFrame) -> DataFrame:
     return scored.withColumn("predicted", threshold_flag("score", presets.DECISION_CUT))
 

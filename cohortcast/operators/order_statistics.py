@@ -1,28 +1,32 @@
-"""Exact ranks and quantiles of whole columns, without sorting or shuffling the rows.
+"""Exact ranks and quantiles, without sorting or shuffling the rows.
 
-Spark's ``percentile`` gathers every distinct value in one task. Here a first pass counts the values in
-coarse cells, and each further pass splits only the cells that hold a wanted rank into 4096 finer ones.
-Two passes settle survey-like data and four settle a trillion distinct values. What is shuffled and
-collected is bounded by the number of cells, whatever the size or skew of the table.
+Spark's ``percentile`` gathers every distinct value of a group in one task. Here a first pass counts the
+values in coarse cells, and each further pass splits only the cells that hold a wanted rank into thousands
+of finer ones. Two passes settle survey-like data and four settle a trillion distinct values. What is
+shuffled and collected is bounded by the number of cells, whatever the size or skew of the table.
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Hashable, Iterable, Sequence
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from cohortcast.functions.sql import literal, literal_array, named, quoted
+from cohortcast.errors import TooManyRowsError
+from cohortcast.functions.sql import named, quoted
+from cohortcast.runtime import small_table
 
-CELLS_PER_OCTAVE = 64
-CELLS_PER_SPLIT = 4096
-# An estimated quantile is off by at most one in this many rows.
-SKETCH_ACCURACY = 4000
+# The first pass cuts the number line into cells that are each 1% wider than the one before.
+CELLS_PER_LOG_UNIT = 100
+MAX_CELLS_PER_SPLIT = 16_384
+MAX_CELLS = 1_000_000
+MAX_PARTS = 512
 
-Parts = frozenset[int] | None
+Parts = frozenset | None
 
 
 class Rank(NamedTuple):
@@ -39,49 +43,107 @@ class Quantile(NamedTuple):
     parts: Parts = None
 
 
-class _Bracket(NamedTuple):
-    """A wanted value is known to be the one at ``position`` among those from ``low`` to ``high``."""
+class Moments(NamedTuple):
+    """A summary of values; ``squares`` is the sum of their squared deviations from the mean."""
 
+    n_missing: int
+    n_values: int = 0
+    mean: float | None = None
+    squares: float | None = None
+    low: float | None = None
+    high: float | None = None
+
+
+class _Span(NamedTuple):
+    """The values of a column, within some parts, from ``low`` to ``high``."""
+
+    column: str
+    parts: Parts
     low: float
     high: float
-    position: int
+
+
+class _Cells(NamedTuple):
+    """Disjoint ascending cells: the least and greatest value of each, and the number of values up to its end."""
+
+    lows: list[float]
+    highs: list[float]
+    ends: np.ndarray
+
+    @classmethod
+    def of(cls, counted: pd.DataFrame) -> "_Cells":
+        counted = counted.sort_values("low")
+        return cls(counted["low"].tolist(), counted["high"].tolist(), counted["n"].to_numpy().cumsum())
+
+    def locate(self, position: int) -> tuple[float, float, int]:
+        """The narrowest known bounds of the value at a position, and its position among the values between them."""
+        cell = self.ends.searchsorted(position, side="right")
+        inside = position - (int(self.ends[cell - 1]) if cell else 0)
+        if inside == 0:
+            return self.lows[cell], self.lows[cell], 0
+        if position == self.ends[cell] - 1:
+            return self.highs[cell], self.highs[cell], 0
+        return self.lows[cell], self.highs[cell], inside
 
 
 class OrderStatistics:
     """Answers any number of rank and quantile questions about numeric columns in shared passes.
 
-    ``part`` names an integer column with a handful of values, such as a class or a fold. Each question
-    can be limited to a set of parts at no further cost. Nulls and NaN are skipped.
+    ``part`` names a column with a handful of values and no nulls, such as a class, a fold or a panel. Each
+    question can be limited to a set of parts at no further cost. Nulls and NaN count as missing.
     """
 
-    def __init__(self, frame: DataFrame, columns: Sequence[str], part: str | None = None):
-        self._frame = frame
-        self._part = quoted(part) if part else "0"
-        whole = all(isinstance(frame.schema[column].dataType, IntegralType) for column in columns)
-        self._values = {column: f"CAST({quoted(column)} AS {'BIGINT' if whole else 'DOUBLE'})" for column in columns}
-        logarithmic = ["signum(value)", f"floor(log2(abs(CAST(value AS DOUBLE))) * {CELLS_PER_OCTAVE})"]
-        values = frame.selectExpr(
-            f"{self._part} AS part", f"posexplode(array({', '.join(self._values.values())})) AS (series, value)"
+    def __init__(self, frame: DataFrame, columns: Sequence[str], part: str | None = None, with_moments: bool = False):
+        self._columns = list(dict.fromkeys(columns))
+        if all(isinstance(frame.schema[column].dataType, IntegralType) for column in columns):
+            values = [f"CAST({quoted(column)} AS BIGINT)" for column in self._columns]
+        else:
+            values = [f"nanvl(CAST({quoted(column)} AS DOUBLE), NULL)" for column in self._columns]
+        self._values = frame.selectExpr(
+            f"{quoted(part) if part else 0} AS part", f"posexplode(array({', '.join(values)})) AS (slot, value)"
         )
-        self._cells = dict(zip(self._values, _count_cells(values, logarithmic, len(self._values)), strict=True))
+        # The offset lifts the logarithm of even the smallest double above 0, so that the sign can order the cells.
+        magnitude = f"floor((ln(abs(CAST(value AS DOUBLE))) + 750) * {CELLS_PER_LOG_UNIT})"
+        cell = f"IF(value = 0, 0, {magnitude} * IF(value < 0, -1, 1))"
+        moments = {"mean": "avg(value)", "variance": "var_pop(value)"} if with_moments else {}
+        counted = _count_cells(self._values, ["slot", "part"], cell, **moments)
+        self.parts: list[Hashable] = sorted(counted["part"].unique().tolist())
+        if len(self.parts) > MAX_PARTS:
+            raise TooManyRowsError(f"Expected at most {MAX_PARTS} distinct values of {part}")
+        self._counted = {column: counted[counted["slot"] == slot] for slot, column in enumerate(self._columns)}
 
     def count(self, column: str, parts: Parts = None) -> int:
-        return int(_within(self._cells[column], parts)["n"].sum())
+        return int(self._known(column, parts)["n"].sum())
 
-    def part_sizes(self, column: str) -> dict[int, int]:
+    def part_sizes(self, column: str) -> dict[Hashable, int]:
         """How many values each part has, in ascending order of part."""
-        return {int(part): int(n) for part, n in self._cells[column].groupby("part")["n"].sum().items()}
+        return {part: self.count(column, frozenset([part])) for part in self.parts}
+
+    def moments(self, column: str, parts: Parts = None) -> Moments:
+        """Pool the cells' moments, which are there if ``with_moments`` was set."""
+        cells = self._known(column, parts)
+        n_values = int(cells["n"].sum())
+        n_missing = int(self._within(column, parts)["n"].sum()) - n_values
+        if n_values == 0:
+            return Moments(n_missing)
+        low, high = float(cells["low"].min()), float(cells["high"].max())
+        if low == high:
+            return Moments(n_missing, n_values, low, 0.0, low, high)
+        mean = math.fsum(cells["n"] * cells["mean"]) / n_values
+        squares = math.fsum(cells["n"] * (cells["variance"] + (cells["mean"] - mean) ** 2))
+        return Moments(n_missing, n_values, mean, squares, low, high)
 
     def values_at(self, ranks: Iterable[Rank]) -> dict[Rank, float]:
-        brackets = {rank: _locate(self._cells[rank.column], rank.parts, rank.position) for rank in set(ranks)}
-        while spans := {rank: (rank.column, low, high) for rank, (low, high, _) in brackets.items() if low < high}:
-            distinct = sorted(set(spans.values()))
-            finer = dict(zip(distinct, self._split(distinct), strict=True))
-            for rank, span in spans.items():
-                brackets[rank] = _locate(finer[span], rank.parts, brackets[rank].position)
-        return {rank: bracket.low for rank, bracket in brackets.items()}
-
-    def quantiles(self, wanted: Sequence[Quantile]) -> list[float | None]:
+        ranks = set(ranks)
+        coarse = {key: self._coarse_cells(*key) for key in {(rank.column, rank.parts) for rank in ranks}}
+        bounds = {rank: coarse[rank.column, rank.parts].locate(rank.position) for rank in ranks}
+        while unsettled := {rank: bound for rank, bound in bounds.items() if bound[0] < bound[1]}:
+            spans = {rank: _Span(rank.column, rank.parts, low, high) for rank, (low, high, _) in unsettled.items()}
+            finer = self._split(list(set(spans.values())))
+            bounds |= {rank: finer[spans[rank]].locate(inside) for rank, (_, _, inside) in unsettled.items()}
+        return {rank: low for rank, (low, _, _) in bounds.items()}
+
+    def quantiles(self, wanted: Sequence[Quantile]) -> dict[Quantile, float | None]:
         """Quantiles interpolated linearly at position (n - 1) p; None where there is no value."""
         neighbours = {}
         for quantile in wanted:
@@ -90,80 +152,49 @@ class OrderStatistics:
                 ranks = [Rank(quantile.column, side(position), quantile.parts) for side in (math.floor, math.ceil)]
                 neighbours[quantile] = (*ranks, position % 1)
         values = self.values_at(rank for below, above, _ in neighbours.values() for rank in (below, above))
-        found = {
+        return dict.fromkeys(wanted) | {
             quantile: _interpolate(values[below], values[above], fraction)
             for quantile, (below, above, fraction) in neighbours.items()
         }
-        return [found.get(quantile) for quantile in wanted]
-
-    def _split(self, spans: Sequence[tuple[str, float, float]]) -> list[pd.DataFrame]:
-        """Count the values inside each (column, low, high) in equal-width cells."""
-        columns = list(dict.fromkeys(column for column, _, _ in spans))
-        per_column = [
-            ", ".join(
-                f"named_struct('series', {series}, 'low', {literal(low)}, 'high', {literal(high)})"
-                for series, (spanned, low, high) in enumerate(spans)
-                if spanned == column
-            )
-            for column in columns
-        ]
-        values = self._frame.selectExpr(
-            f"{self._part} AS part",
-            f"posexplode(array({', '.join(self._values[column] for column in columns)})) AS (slot, value)",
-        )
-        spanned = values.selectExpr("*", f"inline(array({', '.join(f'array({own})' for own in per_column)})[slot])")
-        linear = [f"floor((value - low) / (high - low) * {CELLS_PER_SPLIT})"]
-        return _count_cells(spanned.where("value BETWEEN low AND high"), linear, len(spans))
 
-
-def _count_cells(values: DataFrame, cell_keys: Sequence[str], n_series: int) -> list[pd.DataFrame]:
-    """Per series: the count, least and greatest value of each part in each cell."""
-    keys = {f"key_{number}": key for number, key in enumerate(cell_keys)}
-    counted = values.where("value IS NOT NULL AND NOT isnan(value)").groupBy("series", "part", *named(**keys))
-    cells = counted.agg(*named(n="count(*)", low="min(value)", high="max(value)")).toArrow().to_pandas()
-    cells["cell"] = cells.groupby(list(keys), dropna=False).ngroup()
-    return [cells[cells["series"] == series] for series in range(n_series)]
-
-
-def _within(cells: pd.DataFrame, parts: Parts) -> pd.DataFrame:
-    return cells if parts is None else cells[cells["part"].isin(parts)]
+    def _within(self, column: str, parts: Parts) -> pd.DataFrame:
+        cells = self._counted[column]
+        return cells if parts is None else cells[cells["part"].isin(parts)]
+
+    def _known(self, column: str, parts: Parts) -> pd.DataFrame:
+        cells = self._within(column, parts)
+        return cells[cells["cell"].notna()]
+
+    def _coarse_cells(self, column: str, parts: Parts) -> _Cells:
+        cells = self._known(column, parts).groupby("cell")
+        return _Cells.of(pd.DataFrame({"n": cells["n"].sum(), "low": cells["low"].min(), "high": cells["high"].max()}))
+
+    def _split(self, spans: Sequence[_Span]) -> dict[_Span, _Cells]:
+        """Count the values inside each span in cells of equal width."""
+        types = dict(self._values.dtypes)
+        limits = small_table(
+            self._values.sparkSession,
+            [
+                (number, self._columns.index(span.column), part, span.low, span.high)
+                for number, span in enumerate(spans)
+                for part in (self.parts if span.parts is None else span.parts)
+            ],
+            f"span int, slot int, part {types['part']}, start {types['value']}, stop {types['value']}",
+        )
+        inside = self._values.join(F.broadcast(limits), ["slot", "part"]).where("value >= start AND value <= stop")
+        n_cells = min(MAX_CELLS_PER_SPLIT, max(2, MAX_CELLS // len(spans) - 1))
+        counted = _count_cells(inside, ["span"], f"floor((value - start) / (stop - start) * {n_cells})")
+        return {spans[number]: _Cells.of(cells) for number, cells in counted.groupby("span")}
 
 
-def _locate(cells: pd.DataFrame, parts: Parts, position: int) -> _Bracket:
-    """Find the cell that holds a position. Its least and greatest value are known without splitting it."""
-    merged = _within(cells, parts).groupby("cell")
-    lows = merged["low"].min().sort_values()
-    sizes = merged["n"].sum()[lows.index].to_numpy()
-    ends = sizes.cumsum()
-    at = ends.searchsorted(position, side="right")
-    low, high = lows.iloc[at].item(), merged["high"].max()[lows.index[at]].item()
-    inside = int(position - ends[at] + sizes[at])
-    if inside == 0:
-        return _Bracket(low, low, 0)
-    if inside == sizes[at] - 1:
-        return _Bracket(high, high, 0)
-    return _Bracket(low, high, inside)
+def _count_cells(values: DataFrame, by: Sequence[str], cell: str, **more: str) -> pd.DataFrame:
+    # The cell of missing values gets bounds of 0: a null would make pandas turn 64-bit integers into floats.
+    figures = named(n="count(*)", low="coalesce(min(value), 0)", high="coalesce(max(value), 0)", **more)
+    counted = values.groupBy(*by, *named(cell=cell)).agg(*figures).limit(MAX_CELLS + 1).toArrow()
+    if len(counted) > MAX_CELLS:
+        raise TooManyRowsError(f"Expected at most {MAX_CELLS} histogram cells")
+    return counted.to_pandas()
 
 
 def _interpolate(below: float, above: float, fraction: float) -> float:
     return float(below if below == above else below + (above - below) * fraction)
-
-
-def exact_quantiles(frame: DataFrame, wanted: Sequence[tuple[str, float]]) -> list[float | None]:
-    """The exact quantile for each (column, probability), over the whole table."""
-    statistics = OrderStatistics(frame, [column for column, _ in wanted])
-    return statistics.quantiles([Quantile(*pair) for pair in wanted])
-
-
-def estimated_quantiles(frame: DataFrame, wanted: Sequence[tuple[str, float]]) -> list[float | None]:
-    """Like ``exact_quantiles`` in a single pass, from one mergeable sketch per column."""
-    columns = list(dict.fromkeys(column for column, _ in wanted))
-    probabilities = sorted({float(probability) for _, probability in wanted})
-    sketches = frame.agg(*(F.expr(quantile_sketch(column, probabilities)) for column in columns)).first()
-    found = dict(zip(columns, sketches, strict=True))
-    return [found[column] and found[column][probabilities.index(probability)] for column, probability in wanted]
-
-
-def quantile_sketch(column: str, probabilities: Sequence[float]) -> str:
-    """The SQL aggregate that estimates an array of a column's quantiles."""
-    return f"percentile_approx({quoted(column)}, {literal_array(probabilities)}, {SKETCH_ACCURACY})"

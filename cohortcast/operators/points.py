@@ -33,11 +33,10 @@ class Scaler:
 
     def squared_distance_sql(self, center: Sequence[float]) -> str:
         """A row's squared standardised distance from a point that is given in original units."""
-        gaps = [
-            f"({quoted(column)} - {literal(float(coordinate))}) * {literal(inverse)}"
+        return " + ".join(
+            f"pow(({quoted(column)} - {literal(float(coordinate))}) * {literal(inverse)}, 2)"
             for column, coordinate, inverse in zip(self.columns, center, self.inverse_sds, strict=True)
-        ]
-        return " + ".join(f"({gap}) * ({gap})" for gap in gaps)
+        )
 
 
 def fit_scaler(frame: DataFrame, columns: Sequence[str]) -> Scaler:

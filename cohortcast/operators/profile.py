@@ -1,27 +1,20 @@
 """Descriptive summaries. Each aggregates within its tasks before it shuffles, so hot groups cost nothing extra."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions.sql import listed, literal, named, quoted
-from cohortcast.operators.order_statistics import OrderStatistics, Rank
-from cohortcast.operators.running_totals import quantile_of_tally, running_totals, tally_quantiles, value_tally
-from cohortcast.runtime import broadcast_if_small, small_table
+from cohortcast.operators.order_statistics import OrderStatistics, Quantile, Rank
+from cohortcast.operators.quantiles import grouped_quantiles
+from cohortcast.runtime import small_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 SUMMARY_COLUMNS = ("n_values", "mean", "sd", "min_value", *QUARTILES, "max_value")
 
 
-def stack_columns(
-    frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), name: str = "measure", value: str = "value"
-) -> DataFrame:
-    """One row per row and numeric column, holding the column's name and its value as a double."""
-    pairs = ", ".join(f"({literal(column)}, CAST({quoted(column)} AS DOUBLE) AS value)" for column in columns)
-    return frame.selectExpr(*map(quoted, keep), f"inline(array({pairs})) AS ({listed([name, value])})")
-
-
 def preview(frame: DataFrame, columns: Sequence[str], keys: Sequence[str], n: int = 5) -> DataFrame:
     """The first ``n`` rows in key order, found without a full sort."""
     return frame.orderBy(*keys).limit(n).select(*columns)
@@ -46,7 +39,8 @@ def with_share(groups: DataFrame, within: Sequence[str], name: str = "share") ->
 def group_means(frame: DataFrame, by: Sequence[str], columns: Sequence[str] = (), prefix: str = "") -> DataFrame:
     """``n_rows`` and the mean of each column per group. Rows with a null key belong to no group."""
     means = {f"{prefix}{column}": f"avg({quoted(column)})" for column in columns}
-    return frame.dropna(subset=list(by)).groupBy(*by).agg(*named(n_rows="count(*)", **means))
+    keyed = frame.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in by))
+    return keyed.groupBy(*by).agg(*named(n_rows="count(*)", **means))
 
 
 def value_counts(frame: DataFrame, column: str) -> DataFrame:
@@ -84,50 +78,49 @@ def null_counts(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
     return frame.groupBy(*by).agg(*named(**counts)).selectExpr(*map(quoted, by), f"inline(array({per_column}))")
 
 
-def describe_tally(tally: DataFrame, by: Sequence[str], **more: str) -> DataFrame:
-    """``SUMMARY_COLUMNS`` per group of a value tally, and any ``more`` aggregates over the tally's rows.
+def describe_exact(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per column, named in ``measure``: ``n_missing`` and ``SUMMARY_COLUMNS``.
 
-    The deviation is the sample one and the quartiles are exact. A group with only nulls keeps its row.
+    The deviation is the sample one. The quartiles are exact, unlike those of ``DataFrame.summary``.
     """
-    ranked = running_totals(tally.withColumn("mass", F.expr("n * value")), by, "value", ["n", "mass"])
-    rows = ranked.unionByName(tally.where("value IS NULL"), allowMissingColumns=True)
-    return rows.groupBy(*by).agg(
-        *named(
-            **more,
-            n_values="coalesce(max(n_total), 0)",
-            mean="max(mass_total / n_total)",
-            sd="sqrt(try_divide(IF(min(value) = max(value), 0, sum(n * pow(value - mass_total / n_total, 2))),"
-            " max(n_total) - 1))",
-            min_value="min(value)",
-            **{name: quantile_of_tally(probability) for name, probability in QUARTILES.items()},
-            max_value="max(value)",
-        )
-    )
+    statistics = OrderStatistics(frame, columns, with_moments=True)
+    found = statistics.quantiles([Quantile(column, share) for column in columns for share in QUARTILES.values()])
+    rows = []
+    for column in columns:
+        n_missing, n_values, mean, squares, low, high = statistics.moments(column)
+        sd = math.sqrt(squares / (n_values - 1)) if n_values > 1 else None
+        quartiles = [found[Quantile(column, share)] for share in QUARTILES.values()]
+        rows.append((column, n_missing, n_values, mean, sd, low, *quartiles, high))
+    figures = ", ".join(f"{name} double" for name in SUMMARY_COLUMNS[1:])
+    return small_table(frame.sparkSession, rows, f"measure string, n_missing bigint, n_values bigint, {figures}")
 
 
-def describe_exact(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column, named in ``measure``: ``n_missing`` and ``SUMMARY_COLUMNS``, from a single scan."""
-    tally = value_tally(stack_columns(frame, columns), ["measure"], "value")
-    every_measure = small_table(frame.sparkSession, [(c, None, 0) for c in columns], "measure string, value double, n bigint")
-    return describe_tally(tally.unionByName(every_measure), ["measure"], n_missing="sum(n) FILTER (WHERE value IS NULL)")
+def _quartiles(frame: DataFrame, group: str, column: str) -> DataFrame:
+    return grouped_quantiles(frame, group, {name: (column, share) for name, share in QUARTILES.items()})
+
 
+def describe_groups(frame: DataFrame, group: str, column: str, **more: str) -> DataFrame:
+    """Per group: any ``more`` SQL aggregates, then the ``SUMMARY_COLUMNS`` of one column."""
+    value = f"nanvl({quoted(column)}, NULL)"
+    functions = {"n_values": "count", "mean": "avg", "sd": "stddev_samp", "min_value": "min", "max_value": "max"}
+    moments = frame.groupBy(group).agg(*named(**more, **{name: f"{call}({value})" for name, call in functions.items()}))
+    return moments.join(_quartiles(frame, group, column), group).select(group, *more, *SUMMARY_COLUMNS)
 
-def box_stats(frame: DataFrame, by: Sequence[str], column: str, reach: float = 1.5) -> DataFrame:
+
+def box_stats(frame: DataFrame, group: str, column: str, reach: float = 1.5) -> DataFrame:
     """The figures of a box plot per group; whiskers reach at most ``reach`` interquartile ranges past the box."""
-    tally = value_tally(frame.dropna(subset=[*by, column]), by, column)
-    fenced = tally_quantiles(tally, by, QUARTILES).select(
-        "*", *named(low_fence=f"q1 - {literal(reach)} * (q3 - q1)", high_fence=f"q3 + {literal(reach)} * (q3 - q1)")
-    )
+    values = frame.select(group, *named(value=f"nanvl({quoted(column)}, NULL)"))
+    low_fence, high_fence = f"q1 - {literal(reach)} * (q3 - q1)", f"q3 + {literal(reach)} * (q3 - q1)"
     return (
-        tally.join(broadcast_if_small(fenced), list(by))
-        .groupBy(*by)
+        values.join(_quartiles(values, group, "value"), group)
+        .groupBy(group)
         .agg(
             *named(
-                n_rows="sum(n)",
-                whisker_low="least(min(value) FILTER (WHERE value >= low_fence), min(q1))",
+                n_rows="count(value)",
+                whisker_low=f"least(min(value) FILTER (WHERE value >= {low_fence}), min(q1))",
                 **{name: f"min({name})" for name in QUARTILES},
-                whisker_high="greatest(max(value) FILTER (WHERE value <= high_fence), min(q3))",
-                n_outliers="sum(IF(value < low_fence OR value > high_fence, n, 0))",
+                whisker_high=f"greatest(max(value) FILTER (WHERE value <= {high_fence}), min(q3))",
+                n_outliers=f"count_if(value < {low_fence} OR value > {high_fence})",
             )
         )
     )

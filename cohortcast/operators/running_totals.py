@@ -1,18 +1,16 @@
-"""Running totals over groups of any size, and the grouped quantiles that follow from them.
+"""Running totals over groups of any size.
 
 A window over a group runs in one task. Here equal values are first merged into a tally, the tally is cut
 into value ranges of similar size, and each range is summed on its own, starting from what the earlier
 ranges carry in. No task sees more than one range of a group at a time.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
-from cohortcast.functions.columns import nan_as_null
-from cohortcast.functions.sql import listed, literal, named, quoted
-from cohortcast.runtime import checkpoint
+from cohortcast.functions.sql import listed, named, quoted
 
 RANGES_PER_PARTITION = 4
 
@@ -62,27 +60,3 @@ def _with_ranges(tally: DataFrame, order: str) -> DataFrame:
     edges = tally.approxQuantile(order, [step / n_ranges for step in range(1, n_ranges)], 0.25 / n_ranges)
     splits = sorted({float("-inf"), 0.0, float("inf"), *edges})
     return Bucketizer(splits=splits, inputCol=order, outputCol="_range").transform(tally).withMetadata("_range", {})
-
-
-def value_tally(frame: DataFrame, by: Sequence[str], column: str) -> DataFrame:
-    """``n``, how often each ``value`` of a column occurs in each group. Nulls and NaN are tallied as null."""
-    return checkpoint(frame.groupBy(*by, nan_as_null(column).alias("value")).agg(*named(n="count(*)")))
-
-
-def quantile_of_tally(probability: float) -> str:
-    """The SQL aggregate for an exact quantile, over a value tally with running totals of ``n``."""
-    position = f"(n_total - 1) * {literal(float(probability))}"
-    below = f"min(value) FILTER (WHERE n_running > floor({position}))"
-    above = f"min(value) FILTER (WHERE n_running > ceil({position}))"
-    return f"IF({below} = {above}, {below}, {below} + ({above} - {below}) * (max({position}) % 1))"
-
-
-def grouped_quantiles(frame: DataFrame, by: Sequence[str], column: str, probabilities: Mapping[str, float]) -> DataFrame:
-    """Per group with values: ``n_values`` and one named column per exact, linearly interpolated quantile."""
-    return tally_quantiles(value_tally(frame, by, column), by, probabilities)
-
-
-def tally_quantiles(tally: DataFrame, by: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
-    """``grouped_quantiles`` for a caller that already has the value tally."""
-    quantiles = {name: quantile_of_tally(probability) for name, probability in probabilities.items()}
-    return running_totals(tally, by, "value", ["n"]).groupBy(*by).agg(*named(n_values="sum(n)", **quantiles))

@@ -1,10 +1,16 @@
 """The two-stage model: a score for a broad latent event becomes an input of the model for the rarer outcome."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortcast.operators.encoding import InputSpec, fit_encodings
-from cohortcast.operators.logistic import LogisticModel, TrainingSet, class_sizes, fit_coefficients, fit_logistic
+from cohortcast.operators.logistic import (
+    LogisticModel,
+    TrainingSet,
+    class_sizes,
+    fit_coefficients,
+    fit_logistic,
+    score_by_part,
+)
 from cohortcast.operators.sampling import FOLD_COUNT, stratified_folds, training_folds
 from cohortcast.runtime import concurrently
 
@@ -26,8 +32,7 @@ def out_of_fold_scores(frame: DataFrame, spec: InputSpec, label: str, key: str,
     )
     training_sets = list(map(TrainingSet, (encoding.terms for encoding in encodings), sizes, others))
     models = fit_coefficients(folded, label, training_sets, part="fold")
-    cases = " ".join(f"WHEN {fold} THEN {model.probability_sql()}" for fold, model in zip(folds, models, strict=True))
-    return folded.withColumn(LATENT_SCORE, F.expr(f"CASE fold {cases} END"))
+    return score_by_part(folded, dict(zip(folds, models, strict=True)), "fold", LATENT_SCORE)
 
 
 def fit_second_stage(training: DataFrame, spec: InputSpec, label: str) -> LogisticModel:

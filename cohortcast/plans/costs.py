@@ -8,10 +8,9 @@ from cohortcast.functions.columns import bucketize, price_factor
 from cohortcast.functions.sql import literal, literal_array, named
 from cohortcast.operators import profile
 from cohortcast.operators.features import feature_table, flag_cost_paths, quantile_labels
-from cohortcast.operators.order_statistics import estimated_quantiles, quantile_sketch
-from cohortcast.operators.running_totals import tally_quantiles, value_tally
+from cohortcast.operators.quantiles import estimated_quantiles, grouped_quantiles, quantile_sketch
 from cohortcast.plans.inputs import cohort_features, cohort_rows
-from cohortcast.runtime import checkpoint, scratch_folder
+from cohortcast.runtime import scratch_folder
 from cohortcast.sources.sinks import write_parquet
 from cohortcast.sources.tables import read_price_factors, table_path
 
@@ -100,8 +99,7 @@ def yearly_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     person_years = cohort_rows(spark, data_dir).selectExpr(
         "inline(array((start_year AS cost_year, cost_y1 AS cost), (start_year + 1 AS cost_year, cost_y2 AS cost)))"
     )
-    tally = value_tally(person_years, ["cost_year"], "cost")
-    nominal = profile.describe_tally(tally, ["cost_year"], total_nominal="sum(n * value)")
+    nominal = profile.describe_groups(person_years, "cost_year", "cost", total_nominal="sum(cost)")
     return nominal.withColumn("listed", price_factor("cost_year", factors, default=None)).selectExpr(
         "cost_year",
         "coalesce(listed, 1D) AS factor",
@@ -115,13 +113,12 @@ def yearly_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact cost cuts behind all labels, for the pooled cohort (scope ``all``) and for each panel."""
-    costs = profile.stack_columns(cohort_features(spark, data_dir), ["cost_y1_adj", "cost_y2_adj"], keep=["panel"])
-    per_panel = costs.groupBy("panel", "measure", "value").agg(*named(n="count(*)"))
-    scoped = per_panel.withColumn("scope", F.expr("explode(array('all', CAST(panel AS STRING)))"))
-    tally = checkpoint(scoped.groupBy("scope", "measure", "value").agg(*named(n="sum(n)")))
-    cuts = tally_quantiles(tally, ["scope", "measure"], {f"cut_{percent}": percent / 100 for percent in CUT_PERCENTS})
-    per_percent = ", ".join(f"({percent} AS percent, n_values AS n_rows, cut_{percent} AS cut_value)" for percent in CUT_PERCENTS)
-    return cuts.selectExpr("scope", "measure", f"inline(array({per_percent}))")
+    scoped = cohort_features(spark, data_dir).withColumn("scope", F.expr("explode(array('all', string(panel)))"))
+    wanted = [(measure, percent) for measure in ("cost_y1_adj", "cost_y2_adj") for percent in CUT_PERCENTS]
+    cuts = grouped_quantiles(scoped, "scope", {f"{name}_{percent}": (name, percent / 100) for name, percent in wanted})
+    per_cut = ", ".join(f"{literal(name)}, {percent}, n_rows, {name}_{percent}" for name, percent in wanted)
+    sized = scoped.groupBy("scope").agg(*named(n_rows="count(*)")).join(cuts, "scope")
+    return sized.selectExpr("scope", f"stack({len(wanted)}, {per_cut}) AS (measure, percent, n_rows, cut_value)")
 
 
 def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ from cohortcast import presets
 from cohortcast.functions.sql import literal, named
 from cohortcast.operators import metrics, profile
 from cohortcast.operators.features import COST_PATH_CUTS, attach_thresholds, flag_cost_paths, quantile_labels
+from cohortcast.operators.reshape import attach_columns, stack_columns
 from cohortcast.plans.inputs import cohort_features, cohort_rows
-from cohortcast.runtime import checkpoint, freeze_report, scratch_folder
+from cohortcast.runtime import freeze_report, scratch_folder
 from cohortcast.sources.sinks import write_report_csv
 from cohortcast.sources.tables import read_table
 
@@ -82,21 +83,22 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model: how many scores are missing or out of range, and the distribution of the rest."""
-    judged = named(is_missing="score IS NULL OR isnan(score)", value=f"IF({metrics.is_probability('score')}, score, NULL)")
-    tally = checkpoint(read_table(spark, data_dir, "model_scores").groupBy(*BY_MODEL, *judged).agg(*named(n="count(*)")))
-    return profile.describe_tally(
-        tally,
-        BY_MODEL,
-        n_rows="sum(n)",
-        n_missing="sum(IF(is_missing, n, 0))",
-        n_out_of_range="sum(IF(value IS NULL AND NOT is_missing, n, 0))",
+    in_range = F.expr(f"IF({metrics.is_probability('score')}, score, NULL)")
+    return profile.describe_groups(
+        read_table(spark, data_dir, "model_scores").withColumn("in_range", in_range),
+        "model_name",
+        "in_range",
+        n_rows="count(*)",
+        n_missing="count(*) - count(nanvl(score, NULL))",
+        n_out_of_range="count(nanvl(score, NULL)) - count(in_range)",
     )
 
 
 def subgroup_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's quality within the cohort's groups by sex, race, income class and insurance."""
-    scored = _usable_scores(spark, data_dir).join(cohort_rows(spark, data_dir), "row_id")
-    grouped = profile.stack_columns(scored, SUBGROUP_FEATURES, [*BY_MODEL, "outcome", "score"], "feature", "code")
+    traits = cohort_rows(spark, data_dir).select("row_id", *SUBGROUP_FEATURES)
+    scored = attach_columns(_usable_scores(spark, data_dir), traits, ["row_id"], "inner")
+    grouped = stack_columns(scored, SUBGROUP_FEATURES, [*BY_MODEL, "outcome", "score"], "feature", "code")
     by = [*BY_MODEL, "feature", "code"]
     sweep = metrics.threshold_sweep(grouped.where("code IS NOT NULL"), "outcome", "score", by)
     return metrics.model_comparison(sweep, by).drop("prevalence")
@@ -105,7 +107,7 @@ def subgroup_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_ranking_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each numeric year-1 input, taken alone as a score, ranks persons for high year-2 cost."""
     labelled = quantile_labels(cohort_features(spark, data_dir))
-    values = profile.stack_columns(labelled, presets.NUMERIC_INPUTS, [presets.HIGH_COST_LABEL], "feature")
+    values = stack_columns(labelled, presets.NUMERIC_INPUTS, [presets.HIGH_COST_LABEL], "feature")
     sweep = metrics.threshold_sweep(values, presets.HIGH_COST_LABEL, "value", ["feature"])
     return metrics.model_comparison(sweep, ["feature"]).select("feature", "n_rows", "n_positive", "auc_roc", "pr_auc")
 
@@ -130,8 +132,7 @@ def jumper_capture_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     is_flagged = f"score > {literal(presets.DECISION_CUT)}"
     return (
-        _valid_scores(spark, data_dir)
-        .join(paths, "row_id")
+        attach_columns(_valid_scores(spark, data_dir), paths, ["row_id"], "inner")
         .groupBy(*BY_MODEL, "cost_path")
         .agg(
             *named(

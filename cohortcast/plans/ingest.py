@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.functions.sql import literal, named
-from cohortcast.operators.conversion import IncrementalConversion, convert_archives, log_outcomes
+from cohortcast.operators.conversion import convert_archives, log_outcomes
+from cohortcast.operators.incremental_conversion import IncrementalConversion
 from cohortcast.runtime import scratch_folder
 from cohortcast.sources import archives, landing, layouts
 from cohortcast.sources.landing import Landing

@@ -74,9 +74,9 @@ def fold_preprocessing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     others = sampling.training_folds()
     encodings = fit_encodings(folded, input_spec(folded), "fold", list(others.values()))
     rows = [
-        (fold, feature, encoding.n_rows, n_missing, fill_value, mean, sd, None if levels is None else len(levels))
+        (fold, *figures, None if levels is None else len(levels))
         for fold, encoding in zip(others, encodings, strict=True)
-        for feature, n_missing, fill_value, mean, sd, levels in encoding.stats
+        for *figures, levels in encoding.stats
     ]
     return small_table(spark, rows, FOLD_STATS_SCHEMA)
 

@@ -1,5 +1,7 @@
 """Classifiers of high year-2 cost: a logistic baseline, the two-stage model and boosted trees."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,6 @@ from cohortcast import presets
 from cohortcast.operators import boosting, profile
 from cohortcast.operators.logistic import LogisticModel, fit_logistic
 from cohortcast.operators.metrics import calibration_table
-from cohortcast.operators.running_totals import value_tally
 from cohortcast.operators.sampling import stratified_split
 from cohortcast.operators.stacking import LATENT_SCORE, fit_second_stage, out_of_fold_scores
 from cohortcast.plans.inputs import cohort_features
@@ -21,14 +22,10 @@ SCORECARD = LogisticModel.from_weights(presets.SCORECARD_WEIGHTS, presets.SCOREC
 SCORED_COLUMNS = (ROW_ID, HIGH_COST_LABEL, "is_test", "score", "predicted")
 
 
-def _training_table(rows: DataFrame) -> DataFrame:
-    """The model inputs and labels as a narrow stored table, which the many passes of a fit read instead of the panel."""
-    return materialize(spread(rows.select(ROW_ID, *input_spec(rows).columns, *LABELS)), "model-inputs")
-
-
-def model_rows(features: DataFrame) -> DataFrame:
-    """The stored model inputs and labels of a feature table."""
-    return _training_table(with_labels_and_segments(features))
+def model_rows(features: DataFrame, fit_on: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """The model inputs and labels as a narrow stored table, which a fit's passes read instead of the panel."""
+    rows = with_labels_and_segments(features, fit_on)
+    return materialize(spread(rows.select(ROW_ID, *keep, *input_spec(rows).columns, *LABELS)), "model-inputs")
 
 
 def with_holdout(rows: DataFrame) -> DataFrame:
@@ -88,7 +85,7 @@ def latent_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latent_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of the latent score in each fold. Folds follow arrival order, so a gap between them is drift."""
-    return profile.describe_tally(value_tally(out_of_fold_latent_scores(spark, data_dir), ["fold"], LATENT_SCORE), ["fold"])
+    return profile.describe_groups(out_of_fold_latent_scores(spark, data_dir), "fold", LATENT_SCORE)
 
 
 def fit_two_stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +105,8 @@ def two_stage_coefficients(spark: SparkSession, data_dir: str, out_dir: str | No
 def leak_free_two_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the later panels from the earlier ones, which alone supply cuts, scales and both models."""
     features = cohort_features(spark, data_dir)
-    rows = with_labels_and_segments(features, fit_on=features.where(IS_EARLIER_PANEL))
-    earlier, spec = _training_table(rows.where(IS_EARLIER_PANEL)), input_spec(rows)
+    rows = model_rows(features, fit_on=features.where(IS_EARLIER_PANEL), keep=["panel", "start_year"])
+    earlier, spec = rows.where(IS_EARLIER_PANEL), input_spec(rows)
     first, second = concurrently(
         spark,
         lambda: fit_logistic(earlier, spec, LATENT_LABEL),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortcast import presets
 from cohortcast.functions.sql import named
 from cohortcast.operators import cohort, harmonize, profile
+from cohortcast.operators.reshape import stack_columns
 from cohortcast.operators.versions import repeated_ids
 from cohortcast.plans.inputs import cohort_rows, landed_layouts, person_rows
 from cohortcast.runtime import concurrently
@@ -91,7 +92,7 @@ def describe_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The levels of each categorical model input, with their counts and the panel in which they first appear."""
-    codes = profile.stack_columns(cohort_rows(spark, data_dir), presets.CATEGORICAL_INPUTS, ["panel"], "feature", "code")
+    codes = stack_columns(cohort_rows(spark, data_dir), presets.CATEGORICAL_INPUTS, ["panel"], "feature", "code")
     levels = codes.where("code IS NOT NULL").groupBy("feature", "code").agg(*named(n_rows="count(*)", first_panel="min(panel)"))
     code_order = named(code_order="row_number() OVER (PARTITION BY feature ORDER BY code)")
     return profile.with_share(levels, ["feature"]).select("feature", "code", *code_order, "n_rows", "share", "first_panel")

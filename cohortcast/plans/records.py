@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from cohortcast import presets
 from cohortcast.functions.cells import cell_text, has_content, is_number
 from cohortcast.functions.sql import named
-from cohortcast.operators.conversion import convert_lines, field_totals, layout_rejects
-from cohortcast.operators.features import attach_columns
+from cohortcast.operators.conversion import convert_lines, layout_rejects
 from cohortcast.operators.harmonize import resolve_aliases
+from cohortcast.operators.reshape import attach_columns
 from cohortcast.plans.inputs import cohort_rows, landed_layouts
 from cohortcast.runtime import concurrently, scratch_folder, small_table, spread
+from cohortcast.sources.column_totals import column_totals
 from cohortcast.sources.fixed_width import explode_cells, pick_fields
 from cohortcast.sources.layouts import Layouts, usable_layouts
 from cohortcast.sources.sinks import write_parquet
@@ -55,7 +56,7 @@ def convert_text_datasets(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
     if n_skipped:
         log.warning("%d dataset(s) have no usable layout; %s says why", n_skipped, skipped_path)
-    return field_totals(spark, tables)
+    return column_totals(spark, tables).withColumnsRenamed({"table": "dataset", "column": "field_name"})
 
 
 def parse_medicine_records(spark: SparkSession, data_dir: str) -> DataFrame:

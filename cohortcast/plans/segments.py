@@ -85,7 +85,7 @@ def segment_profile_by_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_cost_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box-plot figures of year-2 cost for each standing care segment."""
     features = cohort_features(spark, data_dir)
-    return profile.box_stats(standing_segments(features).assign(features), ["care_cluster"], "cost_y2_adj")
+    return profile.box_stats(standing_segments(features).assign(features), "care_cluster", "cost_y2_adj")
 
 
 def save_segment_reports(clustered: DataFrame, out_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def save_segment_reports(clustered: DataFrame, out_dir: str) -> DataFrame:
         return profiles
 
     def save_boxes() -> None:
-        write_report_csv(profile.box_stats(clustered, by, "cost_y2_adj"), f"{out_dir}/care_cluster_cost_boxes.csv", by)
+        write_report_csv(profile.box_stats(clustered, *by, "cost_y2_adj"), f"{out_dir}/care_cluster_cost_boxes.csv", by)
 
     return concurrently(clustered.sparkSession, save_profiles, save_boxes)[0]
 

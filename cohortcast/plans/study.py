@@ -138,7 +138,7 @@ def model_saved_features(
     scores = named(baseline_score=baseline.probability_sql(), two_stage_score=two_stage.probability_sql(), boosted_score="score")
     test_scores = trees.score_rows(rows.where("is_test")).select(ROW_ID, HIGH_COST_LABEL, *scores)
     comparison = _save_evaluation(write_parquet(test_scores, table_path(out_dir, "test_scores")), out_dir)
-    counts = named(n_train=f"{trees.encoding.n_rows}L", n_test="n_rows", n_test_positive="n_positive")
+    counts = named(n_train=f"{training.count()}L", n_test="n_rows", n_test_positive="n_positive")
     return write_parquet(comparison.select(*BY_MODEL, *counts, *QUALITY_COLUMNS), table_path(out_dir, "study_summary"))
 
 

@@ -6,6 +6,7 @@ implied. Lines come as a DataFrame with ``line_text`` and, where datasets are mi
 
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from cohortcast.functions.cells import NUMBER, PADDING, cell_text, coerce_numeric, has_content
 from cohortcast.functions.sql import named, quoted
 from cohortcast.runtime import small_table
-from cohortcast.sources.layouts import Field, Layout
+from cohortcast.sources.layouts import Field, Layout, Layouts
 
 # Spark finds a substring by walking the line from its start, so cutting every field takes time quadratic in
 # the record's width, and its generated code outgrows what the JVM compiles. Wider layouts are cut with Arrow.
@@ -30,11 +31,19 @@ def read_fixed_width(lines: DataFrame, layout: Layout, max_native_fields: int =
     """The records of one dataset, with all its fields as typed columns. Blank lines are skipped."""
     records = lines.where(has_content("line_text")).select("line_text")
     if len(layout.fields) > max_native_fields:
-        return records.mapInArrow(partial(_cut_batches, fields=layout.fields), layout.schema)
+        return records.mapInArrow(partial(_record_batches, fields=layout.fields), layout.schema)
     cells = records.selectExpr(*(f"substr(line_text, {f.start}, {f.width}) AS {quoted(f.name)}" for f in layout.fields))
     return _typed(cells, {field.name: field.is_string for field in layout.fields}).to(layout.schema)
 
 
+def count_missing(lines: DataFrame, layouts: Layouts, key: str) -> DataFrame:
+    """Per value of the string column ``key``: ``n_rows``, its records, and ``n_missing``, their null cells."""
+    count = partial(_missing_batches, fields={dataset: layout.fields for dataset, layout in layouts.items()}, key=key)
+    records = _records_of(lines, layouts).select(*{"dataset", key, "line_text"})
+    partials = records.mapInArrow(count, f"{quoted(key)} string, n_rows bigint, n_missing bigint")
+    return partials.groupBy(key).agg(*named(n_rows="sum(n_rows)", n_missing="sum(n_missing)"))
+
+
 def pick_fields(
     lines: DataFrame, sources: Mapping[str, Mapping[str, Field]], texts: Sequence[str], numbers: Sequence[str] = ()
 ) -> DataFrame:
@@ -44,15 +53,12 @@ def pick_fields(
     Lines of other datasets and blank lines are skipped. Columns other than ``line_text`` are kept.
     """
     is_string = dict.fromkeys(texts, True) | dict.fromkeys(numbers, False)
-    absent = Field("", 1, 0, False)
-    positions = small_table(
-        lines.sparkSession,
-        [
-            [dataset, *(n for name in is_string for n in (fields.get(name, absent).start, fields.get(name, absent).width))]
-            for dataset, fields in sources.items()
-        ],
-        ", ".join(["dataset string", *(f"start_{slot} int, width_{slot} int" for slot in range(len(is_string)))]),
-    )
+    rows = []
+    for dataset, fields in sources.items():
+        own = [(fields[name].start, fields[name].width) if name in fields else (1, 0) for name in is_string]
+        rows.append((dataset, *chain.from_iterable(own)))
+    columns = (f"start_{slot} int NOT NULL, width_{slot} int NOT NULL" for slot in range(len(is_string)))
+    positions = small_table(lines.sparkSession, rows, ", ".join(["dataset string", *columns]))
     kept = [column for column in lines.columns if column != "line_text"]
     spans = {name: f"substr(line_text, start_{slot}, width_{slot})" for slot, name in enumerate(is_string)}
     cells = _records_of(lines, sources).join(F.broadcast(positions), "dataset").select(*kept, *named(**spans))
@@ -60,7 +66,7 @@ def pick_fields(
 
 
 def explode_cells(lines: DataFrame, fields: Mapping[str, Sequence[Field]]) -> DataFrame:
-    """One row per non-blank line and listed field of its dataset: ``field_name``, ``is_string``, ``cell``.
+    """One row per non-blank line and listed field of its dataset: ``field_name`` and ``cell``.
 
     The plan has the same size however many datasets and fields there are. Cells keep their padding.
     """
@@ -68,7 +74,7 @@ def explode_cells(lines: DataFrame, fields: Mapping[str, Sequence[Field]]) -> Da
         lines.sparkSession,
         [(dataset, *stretch) for dataset, listed in fields.items() for stretch in _stretches(listed)],
         "dataset string, stretch_start int, stretch_width int,"
-        " fields array<struct<field_name: string, start: int, width: int, is_string: boolean>>",
+        " fields array<struct<field_name: string, start: int, width: int>>",
     )
     kept = [column for column in lines.columns if column != "line_text"]
     return (
@@ -76,7 +82,7 @@ def explode_cells(lines: DataFrame, fields: Mapping[str, Sequence[Field]]) -> Da
         .join(F.broadcast(stretches), "dataset")
         .selectExpr(*kept, "substr(line_text, stretch_start, stretch_width) AS stretch", "fields")
         .selectExpr(*kept, "stretch", "inline(fields)")
-        .selectExpr(*kept, "field_name", "is_string", "substr(stretch, start, width) AS cell")
+        .selectExpr(*kept, "field_name", "substr(stretch, start, width) AS cell")
     )
 
 
@@ -95,50 +101,66 @@ def _stretches(fields: Sequence[Field]) -> Iterator[tuple[int, int, list[tuple]]
         groups.setdefault(field.start // STRETCH_CHARS, []).append(field)
     for group in groups.values():
         before = min(field.start for field in group) - 1
-        relative = [(field.name, field.start - before, field.width, field.is_string) for field in group]
+        relative = [(field.name, field.start - before, field.width) for field in group]
         yield before + 1, max(field.end for field in group) - before, relative
 
 
-def _cut_batches(batches: Iterator[pa.RecordBatch], fields: Sequence[Field]) -> Iterator[pa.RecordBatch]:
-    record_width = max(field.end for field in fields)
+def _record_batches(batches: Iterator[pa.RecordBatch], fields: Sequence[Field]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lines = batch.column(0).cast(pa.large_string())
-        width = max(1, min(record_width, pc.max(pc.binary_length(lines)).as_py() or 0))
-        step = max(1, ARROW_SLAB_CHARS // max(width, len(fields)))
-        for first in range(0, len(lines), step):
-            yield _cut_slab(lines.slice(first, step), fields, width)
+        for numbers, texts in _cut(batch["line_text"], fields):
+            numbers, texts = iter(np.ascontiguousarray(numbers.T)), iter(texts)
+            yield pa.record_batch(
+                {f.name: next(texts) if f.is_string else pa.array(next(numbers), from_pandas=True) for f in fields}
+            )
 
 
-def _cut_slab(lines: pa.LargeStringArray, fields: Sequence[Field], width: int) -> pa.RecordBatch:
-    """Bring all lines to ``width`` characters, so that a field is the same stride of one buffer in each."""
-    padded = pc.utf8_rpad(pc.utf8_slice_codeunits(lines, 0, width), width)
-    _, offsets, data = padded.buffers()
-    n_bytes = int(np.frombuffer(offsets, np.int64)[len(lines)])
-    starts_character = (np.frombuffer(data, np.uint8, n_bytes) & 0xC0) != 0x80
-    byte_of = np.append(np.flatnonzero(starts_character), n_bytes)
-    line_starts = np.arange(len(lines))[:, None] * width
-    every_other = pa.array(np.arange(len(lines)) * 2)
-
-    def cells_of(field: Field) -> pa.Array:
-        edges = byte_of[line_starts + np.minimum((field.start - 1, field.end), width)].ravel()
-        cells_and_gaps = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), data)
-        return cells_and_gaps.take(every_other)
-
-    columns = {field.name: _arrow_text(cells_of(field)) for field in fields if field.is_string}
-    if numeric := [field for field in fields if not field.is_string]:
-        numbers = _arrow_numbers(pa.concat_arrays([cells_of(field) for field in numeric]))
-        columns |= {field.name: numbers.slice(slot * len(lines), len(lines)) for slot, field in enumerate(numeric)}
-    return pa.record_batch({field.name: columns[field.name] for field in fields})
-
-
-def _arrow_text(cells: pa.Array) -> pa.Array:
-    text = pc.utf8_trim(cells, PADDING).cast(pa.string())
+def _missing_batches(
+    batches: Iterator[pa.RecordBatch], fields: Mapping[str, Sequence[Field]], key: str
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for dataset in batch["dataset"].unique():
+            rows = batch.filter(pc.equal(batch["dataset"], dataset))
+            missing = [
+                sum((text.is_null().to_numpy(zero_copy_only=False) for text in texts), np.isnan(numbers).sum(axis=1))
+                for numbers, texts in _cut(rows["line_text"], fields[dataset.as_py()])
+            ]
+            per_key = pa.table({key: rows[key], "missing": np.concatenate(missing)}).group_by(key, use_threads=False)
+            totals = per_key.aggregate([("missing", "count"), ("missing", "sum")])
+            yield from totals.rename_columns([key, "n_rows", "n_missing"]).to_batches()
+
+
+def _cut(lines: pa.Array, fields: Sequence[Field]) -> Iterator[tuple[np.ndarray, list[pa.Array]]]:
+    """For one bounded slab of lines after another: the numeric fields as a matrix, and each string field."""
+    numeric = [field for field in fields if not field.is_string]
+    longest = pc.max(pc.binary_length(lines)).as_py() or 0
+    spans = [np.arange(field.start - 1, min(field.end, longest)) for field in numeric]
+    width = min(longest, max((field.end for field in numeric), default=0))
+    step = max(1, ARROW_SLAB_CHARS // max(width, sum(map(len, spans)), len(fields)))
+    for first in range(0, len(lines), step):
+        slab = lines.slice(first, step)
+        yield _slab_numbers(slab, spans, width), [_slab_text(slab, field) for field in fields if field.is_string]
+
+
+def _slab_text(lines: pa.Array, field: Field) -> pa.Array:
+    text = pc.utf8_trim(pc.utf8_slice_codeunits(lines, field.start - 1, field.end), PADDING)
     return pc.if_else(pc.equal(text, ""), None, text)
 
 
-def _arrow_numbers(cells: pa.Array) -> pa.Array:
-    """Answers are mostly short codes, so each distinct cell is checked and parsed once."""
+def _slab_numbers(lines: pa.Array, spans: Sequence[np.ndarray], width: int) -> np.ndarray:
+    """Lines by fields, with NaN for null. ``spans`` holds each field's character positions."""
+    if not any(map(len, spans)):
+        return np.full((len(lines), len(spans)), np.nan)
+    # Equally long lines with one byte per character form a matrix. No number holds a letter outside ASCII,
+    # so such a letter can be reduced to any byte that is no part of a number either.
+    padded = pc.utf8_rpad(pc.utf8_slice_codeunits(lines, 0, width), width)
+    encoded = np.frombuffer(padded.buffers()[2], np.uint8, pc.sum(pc.binary_length(padded)).as_py())
+    characters = np.minimum(encoded[encoded & 0xC0 != 0x80], 0x7F).reshape(len(lines), width)
+
+    offsets = np.append(0, np.tile([len(span) for span in spans], len(lines))).cumsum(dtype=np.int32)
+    gathered = characters.take(np.concatenate(spans), axis=1)
+    cells = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(gathered))
+    # Answers are mostly short codes, so each distinct cell is checked and parsed only once.
     coded = cells.dictionary_encode()
     text = pc.utf8_trim(coded.dictionary, PADDING)
-    numbers = pc.if_else(pc.match_substring_regex(text, rf"\A{NUMBER}\z"), text, None)
-    return numbers.cast(pa.float64()).take(coded.indices)
+    numbers = pc.if_else(pc.match_substring_regex(text, rf"\A{NUMBER}\z"), text, None).cast(pa.float64())
+    return numbers.to_numpy(zero_copy_only=False)[coded.indices.to_numpy()].reshape(len(lines), len(spans))

@@ -23,8 +23,8 @@ class KeyedTable:
     """A base folder of Parquet files, plus the few folders of changed rows written since.
 
     An update writes only the changed rows, to a new folder, and then publishes a numbered manifest that
-    lists the folders in force. A stop at any moment therefore leaves the previous state readable. Once
-    ``max_pending`` updates have gathered they are folded into a new base. There is one writer at a time.
+    lists the folders in force. A stop at any moment therefore leaves the previous state readable. When more
+    than ``max_pending`` updates have gathered they are folded into a new base. There is one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], max_pending: int = MAX_PENDING_UPDATES):
@@ -34,24 +34,17 @@ class KeyedTable:
         self.max_pending = max_pending
 
     def version(self) -> int:
-        """How many states have been published; 0 before the first write."""
+        """How many times the table has been written or changed."""
         names = filesystem.list_names(self.spark, f"{self.folder}/manifests")
         return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        schema, folders = self._manifest(self.version())
-        base, *updates = [self.spark.read.schema(schema).parquet(f"{self.folder}/{name}") for name in folders]
-        if not updates:
-            return base
-        numbered = union_all([update.withColumn("_update", F.lit(number)) for number, update in enumerate(updates)])
-        unchanged = base.join(numbered, self.keys, "left_anti")
-        changed = latest_rows(numbered, self.keys, ["_update"]).drop("_update")
-        return changed.unionByName(unchanged)
+        return self._merged(*self._manifest(self.version()))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._publish(rows, on_top_of=[])
+        self._publish(self.version() + 1, rows.schema, [self._write(rows, keep_empty=True)])
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or overwrite ``rows``, whose keys are unique and not null. No rows, no new version."""
@@ -60,20 +53,36 @@ class KeyedTable:
             self.replace(rows)
             return
         schema, folders = self._manifest(version)
-        if self._publish(rows.select(*schema.names), on_top_of=folders) and len(folders) >= self.max_pending:
-            self.replace(self.read())
+        if update := self._write(rows.to(schema), keep_empty=False):
+            folders.append(update)
+            if len(folders) - 1 > self.max_pending:
+                folders = [self._write(self._merged(schema, folders), keep_empty=True)]
+            self._publish(version + 1, schema, folders)
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that the current version does not read. Removing them is left to a retention job."""
+        in_force = self._manifest(self.version())[1]
+        names = filesystem.list_names(self.spark, self.folder)
+        return [f"{self.folder}/{name}" for name in names if name.startswith("rows-") and name not in in_force]
+
+    def _merged(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        base, *updates = [self.spark.read.schema(schema).parquet(f"{self.folder}/{name}") for name in folders]
+        if not updates:
+            return base
+        numbered = union_all([update.withColumn("_update", F.lit(number)) for number, update in enumerate(updates)])
+        changed = latest_rows(numbered, self.keys, ["_update"]).drop("_update") if len(updates) > 1 else updates[0]
+        return changed.unionByName(base.join(numbered, self.keys, "left_anti"))
 
-    def _publish(self, rows: DataFrame, on_top_of: list[str]) -> bool:
-        version = self.version() + 1
+    def _write(self, rows: DataFrame, keep_empty: bool) -> str | None:
+        """Write rows to a new folder and return its name."""
         with filesystem.draft_folder(self.spark, self.folder, "rows") as draft:
             rows.write.mode("append").parquet(draft.path)
-            written = self.spark.read.schema(rows.schema).parquet(draft.path)
-            if on_top_of and written.isEmpty():
-                return False
-            draft.keep = True
-        manifest = {"schema": written.schema.jsonValue(), "folders": [*on_top_of, draft.path.rsplit("/", 1)[1]]}
+            draft.keep = keep_empty or not self.spark.read.schema(rows.schema).parquet(draft.path).isEmpty()
+        return draft.path.rsplit("/", 1)[1] if draft.keep else None
+
+    def _publish(self, version: int, schema: StructType, folders: Sequence[str]) -> None:
+        manifest = {"schema": schema.toNullable().jsonValue(), "folders": folders}
         filesystem.publish_text(self.spark, self._manifest_path(version), json.dumps(manifest))
-        return True
 
     def _manifest(self, version: int) -> tuple[StructType, list[str]]:
         if version == 0:

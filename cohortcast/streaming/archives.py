@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from cohortcast.functions.sql import named
-from cohortcast.operators.conversion import IncrementalConversion
+from cohortcast.operators.incremental_conversion import IncrementalConversion
 from cohortcast.runtime import scratch_folder
 from cohortcast.sources.landing import Landing, archives_among
 from cohortcast.streaming.replay import ARCHIVE_FEED, replay
