@@ -24,8 +24,8 @@ def is_number(cell: str) -> Column:
 
 
 def cell_text(cell: str) -> Column:
-    """The cell without its padding; null if nothing is left."""
-    return F.expr(f"IF({quoted(cell)} RLIKE {_CONTENT}, btrim({quoted(cell)}, {literal(PADDING)}), NULL)")
+    """The cell without its padding; null if nothing is left. The much faster ``trim`` takes the spaces first."""
+    return F.expr(f"nullif(btrim(trim({quoted(cell)}), {literal(PADDING)}), '')")
 
 
 def coerce_numeric(cell: str) -> Column:

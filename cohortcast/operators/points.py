@@ -67,7 +67,8 @@ def importance_sample(
         measured = points.join(broadcast_if_small(totals), list(by))
     else:
         measured = points.withColumns({name: F.expr(literal(total)) for name, total in totals.first().asDict().items()})
-    chance = f"least(1D, greatest({size} / _points, {size} * (weight / _weight), {size} * try_divide({leverage}, _leverage)))"
+    shares = f"try_divide(1, _points), try_divide(weight, _weight), try_divide({leverage}, _leverage)"
+    chance = f"least(1D, {size} * greatest({shares}))"
     draw = f"shiftrightunsigned(xxhash64({int(seed)}, {listed(f'_{n}' for n in range(len(columns)))}), 11) / {2**53}D"
     # The draw ignores the last digits, which depend on the order in which the scaler's sums were taken.
     rounded = {f"_{n}": F.expr(f"rint({quoted(column)} * 1e6) + 0D") for n, column in enumerate(columns)}

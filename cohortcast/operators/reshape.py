@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions.sql import listed, literal, quoted
+from cohortcast.runtime import shuffle_partitions
 
 # Any key with at least this share of a sample of the rows is treated as hot.
 HOT_KEY_SHARE = 0.01
 HOT_KEY_SAMPLE = 0.01
+SALTS_PER_PARTITION = 4
 
 
 def stack_columns(
@@ -32,7 +34,7 @@ def attach_columns(frame: DataFrame, other: DataFrame, keys: Sequence[str], how:
     sample = frame.selectExpr(f"{key_hash} AS key").sample(HOT_KEY_SAMPLE, seed=0)
     hot_hashes = sample.freqItems(["key"], HOT_KEY_SHARE).first()[0]
     is_hot = f"{key_hash} IN ({', '.join(f'{hashed}L' for hashed in hot_hashes)})" if hot_hashes else "false"
-    n_salts = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    n_salts = SALTS_PER_PARTITION * shuffle_partitions(frame.sparkSession)
 
     salted = frame.selectExpr("*", f"IF({is_hot}, spark_partition_id() % {n_salts}, 0) AS _salt")
     same_types = other.withColumns({key: F.col(key).cast(frame.schema[key].dataType) for key in keys})

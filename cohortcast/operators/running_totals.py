@@ -11,8 +11,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
 from cohortcast.functions.sql import listed, named, quoted
+from cohortcast.runtime import shuffle_partitions
 
 RANGES_PER_PARTITION = 4
+MIN_RANGES = 128
 
 
 def running_totals(
@@ -33,7 +35,7 @@ def running_totals(
     direction = "DESC" if descending else "ASC"
     group = f"PARTITION BY {listed(by)}" if by else ""
     across_ranges = f"{group} ORDER BY _range {direction}"
-    within_range = f"PARTITION BY {listed([*by, '_range'])} ORDER BY {quoted(order)} {direction} NULLS FIRST"
+    within_range = f"PARTITION BY {listed(['_range', *by])} ORDER BY {quoted(order)} {direction} NULLS FIRST"
     so_far = f"OVER ({within_range} ROWS UNBOUNDED PRECEDING)"
 
     per_range, carried, results = {}, {}, {}
@@ -56,7 +58,7 @@ def running_totals(
 
 def _with_ranges(tally: DataFrame, order: str) -> DataFrame:
     """Number ranges of ``order`` that hold similar shares of the rows. Their edges affect only the speed."""
-    n_ranges = RANGES_PER_PARTITION * int(tally.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_ranges = max(MIN_RANGES, RANGES_PER_PARTITION * shuffle_partitions(tally.sparkSession))
     edges = tally.approxQuantile(order, [step / n_ranges for step in range(1, n_ranges)], 0.25 / n_ranges)
     splits = sorted({float("-inf"), 0.0, float("inf"), *edges})
     return Bucketizer(splits=splits, inputCol=order, outputCol="_range").transform(tally).withMetadata("_range", {})

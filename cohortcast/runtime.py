@@ -82,6 +82,10 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> Da
     return F.broadcast(small_table(frame.sparkSession, rows, frame.schema))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def partition_count(scan: DataFrame) -> int:
     return scan.rdd.getNumPartitions()
 

@@ -11,7 +11,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions.cells import NUMBER, PADDING, cell_text, coerce_numeric, has_content
@@ -33,7 +33,7 @@ def read_fixed_width(lines: DataFrame, layout: Layout, max_native_fields: int =
     if len(layout.fields) > max_native_fields:
         return records.mapInArrow(partial(_record_batches, fields=layout.fields), layout.schema)
     cells = records.selectExpr(*(f"substr(line_text, {f.start}, {f.width}) AS {quoted(f.name)}" for f in layout.fields))
-    return _typed(cells, {field.name: field.is_string for field in layout.fields}).to(layout.schema)
+    return cells.select(*(_typed(f.name, f.is_string).alias(f.name, metadata=f.metadata) for f in layout.fields))
 
 
 def count_missing(lines: DataFrame, layouts: Layouts, key: str) -> DataFrame:
@@ -62,7 +62,7 @@ def pick_fields(
     kept = [column for column in lines.columns if column != "line_text"]
     spans = {name: f"substr(line_text, start_{slot}, width_{slot})" for slot, name in enumerate(is_string)}
     cells = _records_of(lines, sources).join(F.broadcast(positions), "dataset").select(*kept, *named(**spans))
-    return _typed(cells, is_string)
+    return cells.withColumns({name: _typed(name, as_text) for name, as_text in is_string.items()})
 
 
 def explode_cells(lines: DataFrame, fields: Mapping[str, Sequence[Field]]) -> DataFrame:
@@ -90,8 +90,8 @@ def _records_of(lines: DataFrame, datasets: Mapping) -> DataFrame:
     return lines.where(F.col("dataset").isin(list(datasets))).where(has_content("line_text"))
 
 
-def _typed(cells: DataFrame, is_string: Mapping[str, bool]) -> DataFrame:
-    return cells.withColumns({name: (cell_text if text else coerce_numeric)(name) for name, text in is_string.items()})
+def _typed(cell: str, is_string: bool) -> Column:
+    return cell_text(cell) if is_string else coerce_numeric(cell)
 
 
 def _stretches(fields: Sequence[Field]) -> Iterator[tuple[int, int, list[tuple]]]:

@@ -35,6 +35,11 @@ class Field(NamedTuple):
         """The last position covered. Positions count characters from 1."""
         return self.start + self.width - 1
 
+    @property
+    def metadata(self) -> dict[str, str]:
+        """The label as a column comment, which Parquet keeps."""
+        return {} if self.label is None else {"comment": self.label}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -63,17 +68,9 @@ class Layout:
 
     @cached_property
     def schema(self) -> StructType:
-        """The converted table's schema. Labels become column comments, which Parquet keeps."""
-        return StructType(
-            [
-                StructField(
-                    field.name,
-                    StringType() if field.is_string else DoubleType(),
-                    metadata={} if field.label is None else {"comment": field.label},
-                )
-                for field in self.fields
-            ]
-        )
+        """The converted table's schema."""
+        types = {True: StringType(), False: DoubleType()}
+        return StructType([StructField(f.name, types[f.is_string], metadata=f.metadata) for f in self.fields])
 
 
 Layouts = dict[str, Layout]

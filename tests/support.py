@@ -1,5 +1,7 @@
 """Comparing results, and running the SQL definitions."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -42,3 +44,20 @@ def _sorted(table: pd.DataFrame) -> pd.DataFrame:
     doubles = list(table.select_dtypes("float").columns)
     keys = table.astype(dict.fromkeys(doubles, "float32"))
     return table.loc[keys.sort_values([*table.columns.difference(doubles), *doubles]).index].reset_index(drop=True)
+
+
+def read_csv_report(folder: Path) -> pd.DataFrame:
+    """The one CSV file of a report."""
+    (file,) = folder.glob("*.csv")
+    return pd.read_csv(file)
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    """Every file with its modification time, to show that a run changed nothing."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
