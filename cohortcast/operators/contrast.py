@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortcast.functions.sql import literal, named, quoted
 
@@ -30,9 +31,8 @@ def group_contrast(
     groups = frame.groupBy(*by).agg(
         *named(n_control=f"count_if({is_control})", n_case=f"count_if({is_case})", means=f"array({means})")
     )
-    return groups.selectExpr("*", "inline(means)").select(
-        *by, "feature", "n_control", "n_case", "control_avg", "case_avg", *named(ratio="try_divide(case_avg, control_avg)")
-    )
+    per_feature = groups.selectExpr("*", "inline(means)").withColumn("ratio", F.try_divide("case_avg", "control_avg"))
+    return per_feature.select(*by, "feature", "n_control", "n_case", "control_avg", "case_avg", "ratio")
 
 
 def rank_contrasts(contrast: DataFrame, top: int | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ from cohortcast.runtime import checkpoint, collect_small, concurrently, shared_f
 from cohortcast.sources.archives import block_lines, block_verdicts, read_blocks
 from cohortcast.sources.fixed_width import count_missing, read_fixed_width
 from cohortcast.sources.layouts import Layouts, usable_layouts
+from cohortcast.sources.sinks import SMALL_ROW_GROUPS
 from cohortcast.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -35,7 +36,7 @@ class _Staging:
         self._spark, self._schema, self._folder = rows.sparkSession, rows.schema, folder
         slots = {dataset: slot for slot, dataset in enumerate(datasets)}
         slotted = rows.join(F.broadcast(small_table(self._spark, slots.items(), "dataset string, slot int")), "dataset")
-        slotted.write.mode("append").partitionBy("slot").parquet(folder)
+        slotted.write.mode("append").options(**SMALL_ROW_GROUPS).partitionBy("slot").parquet(folder)
         written = set(filesystem.list_names(self._spark, folder))
         self.subfolders = {dataset: f"slot={slot}" for dataset, slot in slots.items() if f"slot={slot}" in written}
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.errors import require_columns
-from cohortcast.functions.sql import literal, named, quoted
+from cohortcast.functions.sql import literal, quoted
 from cohortcast.operators.order_statistics import OrderStatistics, Parts, Quantile
 from cohortcast.operators.reshape import stack_columns
 from cohortcast.runtime import collect_small, concurrently
@@ -121,9 +121,10 @@ class Encoding:
 
     def impute(self, frame: DataFrame) -> DataFrame:
         """Fill nulls with the training median or most frequent level, and count the filled cells in ``n_filled``."""
-        terms = [Term(stats.feature, fill_value=stats.fill_value) for stats in self.stats if stats.fill_value is not None]
-        n_filled = " + ".join(f"IF({quoted(term.feature)} IS NULL, 1, 0)" for term in terms) or "0"
-        return frame.withColumns({"n_filled": F.expr(n_filled)} | {term.feature: F.expr(term.filled_sql) for term in terms})
+        fills = {stats.feature: stats.fill_value for stats in self.stats if stats.fill_value is not None}
+        n_filled = " + ".join(f"IF({quoted(feature)} IS NULL, 1, 0)" for feature in fills) or "0"
+        filled = {feature: F.expr(Term(feature, fill_value=fill).filled_sql) for feature, fill in fills.items()}
+        return frame.withColumn("n_filled", F.expr(n_filled)).withColumns(filled)
 
     def array_sql(self) -> str:
         """A row of the design matrix as an SQL array of doubles."""
@@ -145,17 +146,19 @@ def fit_encoding(training: DataFrame, spec: InputSpec) -> Encoding:
     return fit_encodings(training, spec, None, [None])[0]
 
 
-def fit_encodings(frame: DataFrame, spec: InputSpec, part: str | None, training_sets: Sequence[Parts]) -> list[Encoding]:
+def fit_encodings(
+    frame: DataFrame, spec: InputSpec, part: str | None, training_sets: Sequence[Parts]
+) -> list[Encoding]:
     """One encoding per training set, each given as a set of values of the integer column ``part``."""
-    require_columns(frame, spec.columns, "encode the model inputs")
+    features = (*spec.numeric, *spec.categorical)
+    require_columns(frame, features, "encode the model inputs")
     numeric, categorical = concurrently(
         frame.sparkSession,
         lambda: _numeric_stats(frame, spec.numeric, part, training_sets),
         lambda: _categorical_stats(frame, spec.categorical, part, training_sets),
     )
     learned = numeric | categorical
-    features = (*spec.numeric, *spec.categorical)
-    return [Encoding(tuple(learned[feature, parts] for feature in features), spec.passthrough) for parts in training_sets]
+    return [Encoding(tuple(learned[name, parts] for name in features), spec.passthrough) for parts in training_sets]
 
 
 def _numeric_stats(
@@ -192,8 +195,9 @@ def _categorical_stats(
         for own_part, feature, level, n in counted:
             if parts is None or own_part in parts:
                 counts[feature][level] += n
-        for feature, levels in counts.items():
-            n_rows, n_missing = levels.total(), levels.pop(None, 0)
-            most_frequent = max(sorted(levels), key=levels.get, default=None)
-            learned[feature, parts] = FeatureStats(feature, n_rows, n_missing, most_frequent, levels=tuple(sorted(levels)))
+        for feature, sizes in counts.items():
+            n_rows, n_missing = sizes.total(), sizes.pop(None, 0)
+            levels = tuple(sorted(sizes))
+            most_frequent = max(levels, key=sizes.get, default=None)
+            learned[feature, parts] = FeatureStats(feature, n_rows, n_missing, most_frequent, levels=levels)
     return learned

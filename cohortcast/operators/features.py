@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast import presets
@@ -76,18 +76,30 @@ def attach_group_thresholds(frame: DataFrame, cuts: Cuts, group: str) -> DataFra
     return frame.drop(*cuts).join(grouped_quantiles(frame, group, cuts), group, "left")
 
 
-def flag_cost_paths(features: DataFrame, group: str | None = None, cuts: Cuts = COST_PATH_CUTS) -> DataFrame:
-    """Add ``is_jumper`` (low, then high) and ``is_stable_low`` (low twice), by pooled cuts or those of each group.
+def cost_path_flags(before: str = "cost_y1_adj", after: str = "cost_y2_adj") -> dict[str, Column]:
+    """``is_jumper`` (low, then high) and ``is_stable_low`` (low twice), for rows with the ``COST_PATH_CUTS``.
 
     "Low" is measured against the year-1 cut in both years, and all comparisons are strict.
     """
-    before, after = quoted(cuts["low_cut"][0]), quoted(cuts["high_cut"][0])
-    with_cuts = attach_group_thresholds(features, cuts, group) if group else attach_thresholds(features, cuts)
-    flags = {
-        "is_jumper": fn.flag(f"{before} < low_cut AND {after} > high_cut"),
-        "is_stable_low": fn.flag(f"{before} < low_cut AND {after} < low_cut"),
+    return {
+        "is_jumper": fn.flag(f"{quoted(before)} < low_cut AND {quoted(after)} > high_cut"),
+        "is_stable_low": fn.flag(f"{quoted(before)} < low_cut AND {quoted(after)} < low_cut"),
+    }
+
+
+def outcome_flags(cost: str = "cost_y2_adj") -> dict[str, Column]:
+    """The two labels, for rows with the ``LABEL_CUTS``. A cost tied with a cut is not above it."""
+    return {
+        presets.LATENT_LABEL: fn.flag(f"{quoted(cost)} > latent_cut"),
+        presets.HIGH_COST_LABEL: fn.flag(f"{quoted(cost)} > high_cut"),
     }
-    return with_cuts.withColumns(flags).drop(*cuts)
+
+
+def flag_cost_paths(features: DataFrame, group: str | None = None, cuts: Cuts = COST_PATH_CUTS) -> DataFrame:
+    """Add the ``cost_path_flags``, by pooled cuts or by those of each group."""
+    with_cuts = attach_group_thresholds(features, cuts, group) if group else attach_thresholds(features, cuts)
+    (before, _), (after, _) = cuts["low_cut"], cuts["high_cut"]
+    return with_cuts.withColumns(cost_path_flags(before, after)).drop(*cuts)
 
 
 def feature_table(cohort: DataFrame, factors: Mapping[int, float]) -> DataFrame:
@@ -101,12 +113,10 @@ def quantile_labels(
     method: QuantileMethod = exact_quantiles,
     cuts: Cuts = LABEL_CUTS,
 ) -> DataFrame:
-    """Add the two outcome labels and their cuts. A cost tied with a cut is not above it."""
-    require_columns(features, {column for column, _ in cuts.values()}, "label the outcomes")
-    labels = {presets.LATENT_LABEL: "latent_cut", presets.HIGH_COST_LABEL: "high_cut"}
-    return attach_thresholds(features, cuts, fit_on, method).withColumns(
-        {label: fn.flag(f"{quoted(cuts[cut][0])} > {cut}") for label, cut in labels.items()}
-    )
+    """Add the ``outcome_flags`` and their cuts."""
+    cost, _ = cuts["high_cut"]
+    require_columns(features, [cost], "label the outcomes")
+    return attach_thresholds(features, cuts, fit_on, method).withColumns(outcome_flags(cost))
 
 
 def indicator_columns(frame: DataFrame, column: str, prefix: str, levels: Sequence | None = None) -> DataFrame:

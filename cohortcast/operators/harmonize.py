@@ -1,7 +1,7 @@
 """One schema for panels whose column names and types drift."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,10 +54,10 @@ def tag_panel(frame: DataFrame, panel: int, start_year: int) -> DataFrame:
     return frame.withColumns({"panel": F.lit(panel), "start_year": F.lit(start_year)})
 
 
-def stack_panels(spark: SparkSession, sources: Iterable[tuple[PlannedSource, DataFrame]], aliases: Aliases) -> DataFrame:
+def stack_panels(spark: SparkSession, sources: Mapping[PlannedSource, DataFrame], aliases: Aliases) -> DataFrame:
     """All rows of all sources under one schema. A source without person ids is reported and skipped."""
     panels = [small_table(spark, [], PANEL_SCHEMA)]
-    for planned, table in sources:
+    for planned, table in sources.items():
         id_column = next((column for column in table.columns if column.lower() == presets.PERSON_ID), None)
         if id_column is None:
             log.warning("Source %s has no %s column and is skipped", planned.name, presets.PERSON_ID)
@@ -69,15 +69,13 @@ def stack_panels(spark: SparkSession, sources: Iterable[tuple[PlannedSource, Dat
     return union_all(panels)
 
 
-def schema_coverage(
-    spark: SparkSession, schemas: Iterable[tuple[PlannedSource, Sequence[str]]], aliases: Aliases
-) -> DataFrame:
+def schema_coverage(spark: SparkSession, schemas: Mapping[PlannedSource, Sequence[str]], aliases: Aliases) -> DataFrame:
     """For each source, given with its column names, and each measure: the alias that loading will use.
 
     The status is ``found``, ``optional`` or ``missing``; it is ``no_source`` for a source without columns.
     """
     rows = []
-    for planned, columns in schemas:
+    for planned, columns in schemas.items():
         for measure, found in present_aliases(columns, aliases).items():
             if found:
                 status = "found"

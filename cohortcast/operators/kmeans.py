@@ -14,22 +14,28 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortcast import presets
+from cohortcast.functions.sql import quoted
 from cohortcast.operators.block_sums import BlockSums
 from cohortcast.operators.points import Scaler, distinct_points, fit_scaler, importance_sample
-from cohortcast.runtime import concurrently
+from cohortcast.runtime import concurrently, small_table
 
 log = logging.getLogger(__name__)
 
 STARTS = 10
 MAX_ITERATIONS = 300
+# A fit shares them between its three phases: warming up, comparing the starts and finishing the best.
+PHASE_ITERATIONS = MAX_ITERATIONS // 3
 SEEDING_SAMPLE = 8192
 # Starts are compared once their centres' squared shifts add up to less than this; the best then runs to its end.
 COMPARISON_TOLERANCE = 1e-4
 # Less than the shift that one row changing cluster causes, and more than the noise of reordered sums.
 STANDSTILL = 1e-26
 
+_WARM_STARTS = pa.schema({"k": pa.int32(), "start": pa.int32(), "centers": pa.list_(pa.list_(pa.float64()))})
+
 
 @dataclass(frozen=True)
 class Segments:
@@ -69,6 +75,13 @@ class KMeans:
     def segments(self, clustering: Clustering) -> Segments:
         return Segments(self.scaler, clustering.centers.tolist())
 
+    def center_table(self, clustering: Clustering) -> DataFrame:
+        """Per ``care_cluster``: ``n_rows``, its centre in original units, and its ``inertia``."""
+        clusters = enumerate(zip(*clustering, strict=True))
+        rows = [(number, round(size), *center, inertia) for number, (center, size, inertia) in clusters]
+        center = ", ".join(f"{quoted(column)} double" for column in self.scaler.columns)
+        return small_table(self.points.sparkSession, rows, f"care_cluster int, n_rows bigint, {center}, inertia double")
+
     def refine(self, centers: Sequence[Sequence[float]], max_iterations: int = MAX_ITERATIONS) -> Clustering:
         """Move given centres until no row changes cluster. They keep their numbers; an empty one stays put."""
         return self._iterate([np.array(centers, dtype=float)], STANDSTILL, max_iterations)[0]
@@ -78,24 +91,25 @@ class KMeans:
 
         Clusters are numbered from the lightest use to the heaviest.
         """
-        candidates = self._iterate(self._seed(counts, starts, seed), COMPARISON_TOLERANCE, MAX_ITERATIONS // 3)
+        candidates = self._iterate(self._seed(counts, starts, seed), COMPARISON_TOLERANCE, PHASE_ITERATIONS)
         best = []
         for k in counts:
             own = [candidate for candidate in candidates if len(candidate.centers) == k]
             centers = min(own, key=lambda found: ((found.sizes == 0).sum(), found.inertias.sum())).centers
             best.append(centers[np.argsort(centers @ self.scaler.inverse_sds, kind="stable")])
-        return self._iterate(best, STANDSTILL, MAX_ITERATIONS // 3)
+        return self._iterate(best, STANDSTILL, PHASE_ITERATIONS)
 
     def _seed(self, counts: Sequence[int], starts: int, seed: int) -> list[np.ndarray]:
         """Pick and warm up each start in a task of its own, on a bounded sample, to save passes over all points."""
         columns = self.scaler.columns
         sample = importance_sample(self.scaler.standardize(self.points), columns, SEEDING_SAMPLE, seed=seed)
-        trials = sample.withColumn("k", F.explode(F.lit(list(counts)))).withColumn("start", F.explode(F.lit(list(range(starts)))))
+        trials = sample.withColumn("k", F.explode(F.lit(list(counts))))
+        trials = trials.withColumn("start", F.explode(F.lit(list(range(starts)))))
         n_tasks = min(len(counts) * starts, sample.sparkSession.sparkContext.defaultParallelism)
         warmed = (
             trials.repartition(n_tasks, "k", "start")
             .groupBy("k", "start")
-            .applyInArrow(lambda trial: _warm_start(trial, columns, seed), "k int, start int, centers array<array<double>>")
+            .applyInArrow(lambda trial: _warm_start(trial, columns, seed), from_arrow_schema(_WARM_STARTS))
         )
         inverse_sds = np.array(self.scaler.inverse_sds)
         sds = np.divide(1, inverse_sds, out=np.zeros(len(columns)), where=inverse_sds > 0)
@@ -110,7 +124,8 @@ class KMeans:
         for iteration in range(1, max_iterations + 1):
             trials = [states[number].centers for number in moving]
             shape = (len(trials), max(map(len, trials)), len(inverse_sds) + 2)
-            sums = self._blocks.total(partial(_member_sums_per_trial, trials=trials, scaler=self.scaler, shape=shape), shape)
+            kernel = partial(_member_sums_per_trial, trials=trials, scaler=self.scaler, shape=shape)
+            sums = self._blocks.total(kernel, shape)
             still_moving = []
             for number, centers, own in zip(moving, trials, sums, strict=True):
                 states[number], shift = _move_centers(centers, own[: len(centers)], inverse_sds)
@@ -123,7 +138,11 @@ class KMeans:
 
 
 def fit_segments(
-    frame: DataFrame, columns: Sequence[str], k: int = presets.SEGMENT_COUNT, starts: int = STARTS, seed: int = presets.SEED
+    frame: DataFrame,
+    columns: Sequence[str],
+    k: int = presets.SEGMENT_COUNT,
+    starts: int = STARTS,
+    seed: int = presets.SEED,
 ) -> Segments:
     """Standardise the columns and find ``k`` segments: the best of ``starts`` starts."""
     search = KMeans(frame, columns)
@@ -178,9 +197,8 @@ def _warm_start(trial: pa.Table, columns: Sequence[str], seed: int) -> pa.Table:
         costs = np.minimum(_squared_distances(points, options, unscaled), nearest) @ weights
         centers = np.vstack([centers, options[costs.argmin()]])
 
-    for _ in range(MAX_ITERATIONS // 3):
+    for _ in range(PHASE_ITERATIONS):
         (centers, _, _), shift = _move_centers(centers, _member_sums(points, weights, centers, unscaled), unscaled)
         if shift <= STANDSTILL:
             break
-    schema = pa.schema({"k": pa.int32(), "start": pa.int32(), "centers": pa.list_(pa.list_(pa.float64()))})
-    return pa.table({"k": [k], "start": [start], "centers": [centers.tolist()]}, schema)
+    return pa.table({"k": [k], "start": [start], "centers": [centers.tolist()]}, _WARM_STARTS)

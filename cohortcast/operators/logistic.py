@@ -10,7 +10,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +21,15 @@ from cohortcast.errors import SingleClassError, require_columns
 from cohortcast.functions.columns import threshold_flag
 from cohortcast.functions.sql import literal, named, quoted
 from cohortcast.operators.block_sums import BlockSums
-from cohortcast.operators.encoding import InputSpec, Term, encode_block, fit_encoding
+from cohortcast.operators.encoding import InputSpec, Term, encode_block, fit_encodings
 from cohortcast.operators.order_statistics import Parts
 from cohortcast.runtime import collect_small, concurrently, small_table
 
 log = logging.getLogger(__name__)
 
 MAX_PASSES = 100
+# Every task returns a square matrix with a side of this length at most, per model.
+MAX_TERMS = 400
 # Newton's method doubles its correct digits with each step, so after one this small the rest is negligible.
 LAST_STEP = 1e-3
 INTERCEPT = "intercept"
@@ -35,6 +37,8 @@ COEFFICIENTS_SCHEMA = (
     "slot int, feature string, code double, fill_value double, mean double, sd double, coefficient double"
 )
 
+_LABEL, _PART = "_label", "_part"
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -45,12 +49,13 @@ class LogisticModel:
     intercept: float
 
     @classmethod
-    def from_weights(cls, weights: Mapping[str, float], intercept: float, fills: Mapping[str, float]) -> "LogisticModel":
+    def from_weights(cls, weights: Mapping[str, float], intercept: float, fills: Mapping[str, float]) -> Self:
         """A model of unscaled inputs."""
-        return cls(tuple(Term(name, fill_value=fills.get(name)) for name in weights), tuple(weights.values()), intercept)
+        terms = tuple(Term(name, fill_value=fills.get(name)) for name in weights)
+        return cls(terms, tuple(weights.values()), intercept)
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> "LogisticModel":
+    def from_table(cls, table: DataFrame) -> Self:
         """The model that ``coefficient_table`` describes."""
         *rows, last = sorted(collect_small(table.select("slot", *Term._fields, "coefficient"), "coefficients"))
         return cls(tuple(Term(*row[1:-1]) for row in rows), tuple(row.coefficient for row in rows), last.coefficient)
@@ -58,7 +63,8 @@ class LogisticModel:
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
         """The whole model, one row per term, the intercept last."""
         weighted = zip((*self.terms, Term(INTERCEPT)), (*self.coefficients, self.intercept), strict=True)
-        return small_table(spark, [(slot, *term, weight) for slot, (term, weight) in enumerate(weighted)], COEFFICIENTS_SCHEMA)
+        rows = [(slot, *term, weight) for slot, (term, weight) in enumerate(weighted)]
+        return small_table(spark, rows, COEFFICIENTS_SCHEMA)
 
     def parameters(self) -> dict[tuple[str, str], float | dict[float, float]]:
         """The model with its scaling multiplied out, keyed by (role, input).
@@ -105,13 +111,14 @@ def score_by_part(frame: DataFrame, models: Mapping[int, LogisticModel], part: s
     generated method too long for the JVM to compile. An input that a model lacks has no effect in it.
     """
     parameters = {number: model.parameters() for number, model in models.items()}
-    columns = {key: f"_{key[0]}_{slot}" for slot, key in enumerate(sorted(set().union(*parameters.values())))}
-    kinds = {key: ("map<double, double>", {}) if key[0] == "levels" else ("double", 0.0) for key in columns}
-    table = small_table(
-        frame.sparkSession,
-        [(number, *(own.get(key, neutral) for key, (_, neutral) in kinds.items())) for number, own in parameters.items()],
-        ", ".join([f"{quoted(part)} int", *(f"{columns[key]} {kind} NOT NULL" for key, (kind, _) in kinds.items())]),
-    )
+    columns, fields, rows = {}, [f"{quoted(part)} int"], {number: [number] for number in models}
+    for role, feature in sorted(set().union(*parameters.values())):
+        kind, neutral = ("map<double, double>", {}) if role == "levels" else ("double", 0.0)
+        columns[role, feature] = quoted(f"_{role}_{feature}")
+        fields.append(f"{columns[role, feature]} {kind} NOT NULL")
+        for number, own in parameters.items():
+            rows[number].append(own.get((role, feature), neutral))
+    table = small_table(frame.sparkSession, rows.values(), ", ".join(fields))
     return frame.join(F.broadcast(table), part).select(*frame.columns, *named(**{name: _probability_sql(columns)}))
 
 
@@ -150,37 +157,71 @@ def class_sizes(
     return found
 
 
+def describe_training(
+    frame: DataFrame, spec: InputSpec, label: str, part: str | None = None, training_sets: Sequence[Parts] = (None,)
+) -> list[TrainingSet]:
+    """Learn each training set's encoding and count its classes."""
+    encodings, sizes = concurrently(
+        frame.sparkSession,
+        lambda: fit_encodings(frame, spec, part, training_sets),
+        lambda: class_sizes(frame, label, part, training_sets),
+    )
+    return list(map(TrainingSet, (encoding.terms for encoding in encodings), sizes, training_sets))
+
+
+def pack_rows(frame: DataFrame, inputs: Sequence[str], label: str, part: str | None = None) -> BlockSums:
+    """The raw inputs, the label and the part, in the form that ``fit_coefficients`` passes over."""
+    require_columns(frame, [*inputs, label], "fit a classifier")
+    roles = {_LABEL: F.col(label), _PART: F.col(part) if part else F.lit(0)}
+    return BlockSums(frame.withColumns(roles), [*inputs, *roles])
+
+
 def fit_logistic(training: DataFrame, spec: InputSpec, label: str, penalty: float = 1.0) -> LogisticModel:
     """Learn the encoding and the coefficients from the same rows, which should be cheap to read again."""
-    encoding, (sizes,) = concurrently(
-        training.sparkSession, lambda: fit_encoding(training, spec), lambda: class_sizes(training, label)
+    return fit_logistic_models(training, spec, label, None, [None], penalty)[0]
+
+
+def fit_logistic_models(
+    frame: DataFrame,
+    spec: InputSpec,
+    label: str,
+    part: str | None,
+    training_sets: Sequence[Parts],
+    penalty: float = 1.0,
+) -> list[LogisticModel]:
+    """``fit_logistic`` for several training sets, each given as a set of values of the integer column ``part``."""
+    described, blocks = concurrently(
+        frame.sparkSession,
+        lambda: describe_training(frame, spec, label, part, training_sets),
+        lambda: pack_rows(frame, spec.columns, label, part),
     )
-    return fit_coefficients(training, label, [TrainingSet(encoding.terms, sizes)], penalty=penalty)[0]
+    return fit_coefficients(blocks, described, penalty)
 
 
 def fit_coefficients(
-    frame: DataFrame, label: str, training_sets: Sequence[TrainingSet], part: str | None = None, penalty: float = 1.0
+    blocks: BlockSums, training_sets: Sequence[TrainingSet], penalty: float = 1.0
 ) -> list[LogisticModel]:
     """Fit several models in the same passes.
 
     Each minimises its class-balanced sum of log losses plus ``penalty`` times half the sum of squared
     coefficients. The intercept is not penalised.
     """
-    inputs = dict.fromkeys(term.feature for training in training_sets for term in training.terms)
-    rows = BlockSums(frame, [*inputs, label, *([part] if part else [])])
+    n_terms = max(len(training.terms) for training in training_sets)
+    if n_terms > MAX_TERMS:
+        raise ValueError(f"The encoding has {n_terms} terms, over {MAX_TERMS}; is a quantity listed as a category?")
     searches = [_NewtonSearch(training, penalty) for training in training_sets]
-    side = max(len(training.terms) for training in training_sets) + 2
     for n_passes in range(MAX_PASSES):
         active = [search for search in searches if not search.converged]
         if not active:
-            log.info("Fitted %d model(s) of %s in %d passes", len(searches), label, n_passes)
+            log.info("Fitted %d logistic model(s) in %d passes", len(searches), n_passes)
             return [search.model() for search in searches]
         trials = [(search.training, search.weights) for search in active]
-        sums = rows.total(partial(_derivatives, trials=trials, label=label, part=part, side=side), (len(active), side, side))
+        shape = (len(active), n_terms + 2, n_terms + 2)
+        sums = blocks.total(partial(_derivatives, trials=trials, shape=shape), shape)
         for search, own in zip(active, sums, strict=True):
             size = len(search.weights)
             search.advance(loss=own[-1, -1], gradient=own[-1, :size], hessian=own[:size, :size])
-    raise RuntimeError(f"The model of {label} did not converge in {MAX_PASSES} passes")
+    raise RuntimeError(f"The logistic fit did not converge in {MAX_PASSES} passes")
 
 
 class _NewtonSearch:
@@ -211,16 +252,16 @@ class _NewtonSearch:
 
 
 def _derivatives(
-    block: dict[str, np.ndarray], trials: Sequence[tuple[TrainingSet, np.ndarray]], label: str, part: str | None, side: int
+    block: dict[str, np.ndarray], trials: Sequence[tuple[TrainingSet, np.ndarray]], shape: tuple[int, ...]
 ) -> np.ndarray:
     """Per model, one square: the block's Hessian at the top left, its gradient and loss in the last row."""
-    sums = np.zeros((len(trials), side, side))
+    sums = np.zeros(shape)
     for own, (training, weights) in zip(sums, trials, strict=True):
         rows = block
         if training.parts is not None:
-            inside = np.flatnonzero(np.isin(block[part], list(training.parts)))
+            inside = np.flatnonzero(np.isin(block[_PART], list(training.parts)))
             rows = {name: values[inside] for name, values in block.items()}
-        outcome = rows[label]
+        outcome = rows[_LABEL]
         design = encode_block((*training.terms, Term(INTERCEPT)), rows | {INTERCEPT: np.ones(len(outcome))})
         sizes = np.array(training.class_sizes)
         row_weight = (sizes.sum() / (2 * sizes))[outcome.astype(int)]

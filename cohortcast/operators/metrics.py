@@ -36,8 +36,8 @@ def usable_scores(frame: DataFrame, label: str, score: str) -> DataFrame:
 
 
 def _outcomes(frame: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
-    rows = frame.select(*by, nan_as_null(score).alias("threshold"), F.col(label).alias("_label"))
-    return rows.where("threshold IS NOT NULL AND _label IN (0, 1)")
+    labelled = frame.where(f"{quoted(label)} IN (0, 1)")
+    return labelled.select(*by, nan_as_null(score).alias("threshold"), F.col(label).alias("_label"))
 
 
 def _class_counts() -> list:
@@ -51,8 +51,8 @@ def threshold_sweep(frame: DataFrame, label: str, score: str, by: Sequence[str]
     lower one; ``tp`` and ``fp`` count those with at least that score, ``positives`` and ``negatives`` all.
     """
     tally = checkpoint(_outcomes(frame, label, score, by).groupBy(*by, "threshold").agg(*_class_counts()))
-    weights = ["pos", "neg", "point"]
-    summed = running_totals(tally.withColumn("point", F.expr("1L")), by, "threshold", weights, descending=True, with_next=True)
+    tally = tally.withColumn("point", F.expr("1L"))
+    summed = running_totals(tally, by, "threshold", ["pos", "neg", "point"], descending=True, with_next=True)
     return summed.select(
         *by,
         "threshold",
@@ -60,7 +60,8 @@ def threshold_sweep(frame: DataFrame, label: str, score: str, by: Sequence[str]
         "neg",
         "pos_next",
         "neg_next",
-        *named(point_no="point_running", tp="pos_running", fp="neg_running", positives="pos_total", negatives="neg_total"),
+        *named(point_no="point_running", tp="pos_running", fp="neg_running"),
+        *named(positives="pos_total", negatives="neg_total"),
     )
 
 
@@ -89,7 +90,8 @@ def _after_start_point(points: DataFrame, by: Sequence[str], start: dict[str, st
     rows = points.withColumn("is_start", F.expr("explode(IF(point_no = 1, array(true, false), array(false)))"))
     start = {"point_no": "0L", "threshold": "NULL", **start}
     values = {"point_no": "point_no", "threshold": "threshold", **values}
-    return rows.select(*by, *named(**{name: f"IF(is_start, {start.get(name, sql)}, {sql})" for name, sql in values.items()}))
+    chosen = {name: f"IF(is_start, {start.get(name, sql)}, {sql})" for name, sql in values.items()}
+    return rows.select(*by, *named(**chosen))
 
 
 def pr_curve(sweep: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -105,14 +107,17 @@ def pr_curve(sweep: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def roc_curve(sweep: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """False and true positive rates for groups with both classes, without points in the middle of an even run."""
-    corners = sweep.where("positives > 0 AND negatives > 0 AND (point_no = 1 OR NOT (pos <=> pos_next AND neg <=> neg_next))")
-    rates = checkpoint(corners.select(*by, "threshold", *named(fpr="fp / negatives", tpr="tp / positives", corner="1L")))
-    numbered = running_totals(rates, by, "threshold", ["corner"], descending=True)
+    both_classes = sweep.where("positives > 0 AND negatives > 0")
+    corners = both_classes.where("point_no = 1 OR NOT (pos <=> pos_next AND neg <=> neg_next)")
+    rates = corners.select(*by, "threshold", *named(fpr="fp / negatives", tpr="tp / positives", corner="1L"))
+    numbered = running_totals(checkpoint(rates), by, "threshold", ["corner"], descending=True)
     numbered = numbered.withColumnRenamed("corner_running", "point_no")
     return _after_start_point(numbered, by, start={"fpr": "0D", "tpr": "0D"}, fpr="fpr", tpr="tpr")
 
 
-def _first_reaching(sweep: DataFrame, name: str, percents: Sequence[int], step: str, so_far: str, total: str) -> DataFrame:
+def _first_reaching(
+    sweep: DataFrame, name: str, percents: Sequence[int], step: str, so_far: str, total: str
+) -> DataFrame:
     """For each percentage, the one row of each group at which a running count first reaches that share."""
     targets = sweep.withColumn(name, F.expr(f"explode({literal_array(percents)})"))
     return targets.where(f"({so_far} - ({step})) * 100 < {name} * ({total}) AND {name} * ({total}) <= ({so_far}) * 100")
@@ -164,7 +169,7 @@ def estimated_areas(frame: DataFrame, label: str, score: str, by: Sequence[str])
     closely for the tolerances is ranked exactly instead.
     """
     cell = f"floor((ln(greatest(threshold, 1e-40D)) - ln(greatest(1 - threshold, 1e-40D))) * {CELLS_PER_LOG_ODDS})"
-    cells = _outcomes(frame, label, score, by).groupBy(*by, *named(cell=cell))
+    cells = _outcomes(frame, label, score, by).where("threshold IS NOT NULL").groupBy(*by, *named(cell=cell))
     cells = cells.agg(*_class_counts(), *named(blurred="IF(min(threshold) < max(threshold), 1D, 0D)"))
     group = f"PARTITION BY {listed(by)}"
     so_far = f"OVER ({group} ORDER BY cell DESC)"
@@ -194,4 +199,5 @@ def estimated_areas(frame: DataFrame, label: str, score: str, by: Sequence[str])
     if crowded.isEmpty():
         return close_enough
     rows = frame.join(broadcast_if_small(crowded), F.struct(*by) == F.col("_group"), "left_semi")
-    return close_enough.unionByName(model_comparison(threshold_sweep(rows, label, score, by), by).select(*close_enough.columns))
+    exact = model_comparison(threshold_sweep(rows, label, score, by), by)
+    return close_enough.unionByName(exact.select(*close_enough.columns))

@@ -26,10 +26,11 @@ class Scaler:
 
     def standardize(self, frame: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
         """Put the standardised values in the columns ``names``, or in place."""
-        scales = zip(names or self.columns, self.columns, self.means, self.inverse_sds, strict=True)
-        return frame.withColumns(
-            {name: F.expr(f"({quoted(column)} - {literal(mean)}) * {literal(inverse)}") for name, column, mean, inverse in scales}
-        )
+        scaled = [
+            F.expr(f"({quoted(column)} - {literal(mean)}) * {literal(inverse)}")
+            for column, mean, inverse in zip(self.columns, self.means, self.inverse_sds, strict=True)
+        ]
+        return frame.withColumns(dict(zip(names or self.columns, scaled, strict=True)))
 
     def squared_distance_sql(self, center: Sequence[float]) -> str:
         """A row's squared standardised distance from a point that is given in original units."""

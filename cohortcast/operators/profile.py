@@ -3,10 +3,10 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortcast.functions.sql import listed, literal, named, quoted
+from cohortcast.functions.sql import literal, named, quoted
 from cohortcast.operators.order_statistics import OrderStatistics, Quantile, Rank
 from cohortcast.operators.quantiles import grouped_quantiles
 from cohortcast.runtime import small_table
@@ -32,7 +32,10 @@ def predicate_rate(condition: str) -> str:
 
 def with_share(groups: DataFrame, within: Sequence[str], name: str = "share") -> DataFrame:
     """On an aggregated table: each row's ``n_rows`` as a share of the rows with the same ``within`` values."""
-    total = F.expr(f"sum(n_rows) OVER (PARTITION BY {listed(within)})") if within else groups.agg(F.sum("n_rows")).scalar()
+    if within:
+        total = F.sum("n_rows").over(Window.partitionBy(*within))
+    else:
+        total = groups.agg(F.sum("n_rows")).scalar()
     return groups.withColumn(name, F.try_divide("n_rows", total))
 
 
@@ -131,7 +134,8 @@ def concentration(frame: DataFrame, column: str, top_percents: Sequence[int]) ->
     statistics = OrderStatistics(frame, [column])
     n = statistics.count(column)
     if n == 0:
-        return small_table(frame.sparkSession, [], "top_percent int, n_top bigint, least double, top double, share double")
+        schema = "top_percent int, n_top bigint, least double, top double, share double"
+        return small_table(frame.sparkSession, [], schema)
     sizes = {percent: -(-n * percent // 100) for percent in top_percents}
     cuts = statistics.values_at(Rank(column, n - size) for size in sizes.values())
     tops = []

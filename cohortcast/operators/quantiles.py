@@ -30,7 +30,8 @@ def exact_quantiles(frame: DataFrame, cuts: Cuts) -> dict[str, float | None]:
 def estimated_quantiles(frame: DataFrame, cuts: Cuts) -> dict[str, float | None]:
     """Like ``exact_quantiles`` in a single pass, from one mergeable sketch per column."""
     probabilities = sorted({probability for _, probability in cuts.values()})
-    sketches = frame.agg(*named(**{column: quantile_sketch(column, probabilities) for column in _columns_of(cuts)})).first()
+    aggregates = {column: quantile_sketch(column, probabilities) for column in _columns_of(cuts)}
+    sketches = frame.agg(*named(**aggregates)).first()
     return {name: sketches[column] and sketches[column][probabilities.index(p)] for name, (column, p) in cuts.items()}
 
 
@@ -53,7 +54,8 @@ def grouped_quantiles(frame: DataFrame, group: str, cuts: Cuts) -> DataFrame:
     wanted = {part: [Quantile(*cut, frozenset([part])) for cut in cuts.values()] for part in statistics.parts}
     found = statistics.quantiles([quantile for own in wanted.values() for quantile in own])
     schema = StructType([frame.schema[group], *(StructField(name, DoubleType()) for name in cuts)])
-    return F.broadcast(small_table(frame.sparkSession, [(part, *map(found.get, own)) for part, own in wanted.items()], schema))
+    per_group = [(part, *(found[quantile] for quantile in own)) for part, own in wanted.items()]
+    return F.broadcast(small_table(frame.sparkSession, per_group, schema))
 
 
 def ranked_quantiles(frame: DataFrame, group: str, cuts: Cuts) -> DataFrame:
@@ -65,8 +67,10 @@ def ranked_quantiles(frame: DataFrame, group: str, cuts: Cuts) -> DataFrame:
     def quantile(column: str, probability: float) -> str:
         own = f"measure = {literal(column)}"
         position = f"(n_total - 1) * {literal(float(probability))}"
-        below, above = (f"min(value) FILTER (WHERE {own} AND n_running > {side}({position}))" for side in ("floor", "ceil"))
-        return f"IF({below} = {above}, {below}, {below} + ({above} - {below}) * max({position} % 1) FILTER (WHERE {own}))"
+        below = f"min(value) FILTER (WHERE {own} AND n_running > floor({position}))"
+        above = f"min(value) FILTER (WHERE {own} AND n_running > ceil({position}))"
+        fraction = f"max({position} % 1) FILTER (WHERE {own})"
+        return f"IF({below} = {above}, {below}, {below} + ({above} - {below}) * {fraction})"
 
     with_empty_groups = ranked.unionByName(tally.where("value IS NULL"), allowMissingColumns=True)
     return with_empty_groups.groupBy(group).agg(*named(**{name: quantile(*cut) for name, cut in cuts.items()}))

@@ -24,18 +24,20 @@ def running_totals(
     weights: Sequence[str],
     descending: bool = False,
     with_next: bool = False,
+    tie_break: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``W_running`` (this row included) and ``W_total`` for each weight ``W``, within each group.
 
-    ``tally`` has one row per group and value of the double column ``order``; rows where that is null are
-    dropped. It is read three times, so it should be checkpointed. ``with_next`` also adds ``W_next``, the
-    weight of the group's following row.
+    ``tally`` has one row per group and value of the double column ``order``, unless ``tie_break`` columns
+    tell such rows apart. Rows with a null ``order`` are dropped. The tally is read three times, so it should
+    be checkpointed. ``with_next``, for a tally without ties, also adds the next row's weight as ``W_next``.
     """
     rows = _with_ranges(tally.where(f"{quoted(order)} IS NOT NULL"), order)
     direction = "DESC" if descending else "ASC"
     group = f"PARTITION BY {listed(by)}" if by else ""
     across_ranges = f"{group} ORDER BY _range {direction}"
-    within_range = f"PARTITION BY {listed(['_range', *by])} ORDER BY {quoted(order)} {direction} NULLS FIRST"
+    sorting = ", ".join([f"{quoted(order)} {direction} NULLS FIRST", *map(quoted, tie_break)])
+    within_range = f"PARTITION BY {listed(['_range', *by])} ORDER BY {sorting}"
     so_far = f"OVER ({within_range} ROWS UNBOUNDED PRECEDING)"
 
     per_range, carried, results = {}, {}, {}

@@ -7,7 +7,7 @@ a sort or a shuffle, and the result does not depend on how they are stored.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast import presets
@@ -56,20 +56,27 @@ def holdout_quotas(class_sizes: Mapping[int, int], test_percent: int) -> dict[in
     return {value: whole + (value in favoured) for value, (whole, _) in shares.items()}
 
 
-def stratified_split(
+def holdout_flag(
     frame: DataFrame, label: str, key: str, test_percent: int = TEST_PERCENT, seed: int = presets.SEED
-) -> DataFrame:
-    """Add ``is_test``: in each class, exactly its quota of rows, those whose key draws the lowest hash.
+) -> Column:
+    """Whether a row is held out: in each class, exactly its quota of rows, those whose key draws the lowest hash.
 
     ``key`` is a unique integer. XXH64 maps 64-bit integers one to one, so no two rows draw alike.
     """
-    drawn = frame.withColumn("_draw", F.expr(f"xxhash64({int(seed)}, CAST({quoted(key)} AS BIGINT))"))
-    draws = OrderStatistics(drawn, ["_draw"], part=label)
-    quotas = holdout_quotas(draws.part_sizes("_draw"), test_percent)
-    last_drawn = {value: Rank("_draw", quota - 1, frozenset([value])) for value, quota in quotas.items() if quota}
+    draw = f"xxhash64({int(seed)}, CAST({quoted(key)} AS BIGINT))"
+    draws = OrderStatistics(frame.select(label, *named(draw=draw)), ["draw"], part=label)
+    quotas = holdout_quotas(draws.part_sizes("draw"), test_percent)
+    last_drawn = {value: Rank("draw", quota - 1, frozenset([value])) for value, quota in quotas.items() if quota}
     ends = draws.values_at(last_drawn.values())
-    chosen = " OR ".join(f"({quoted(label)} <=> {value} AND _draw <= {ends[rank]}L)" for value, rank in last_drawn.items())
-    return drawn.withColumn("is_test", F.expr(chosen or "false")).drop("_draw")
+    chosen = [f"({quoted(label)} <=> {value} AND {draw} <= {ends[rank]}L)" for value, rank in last_drawn.items()]
+    return F.expr(" OR ".join(chosen) or "false")
+
+
+def stratified_split(
+    frame: DataFrame, label: str, key: str, test_percent: int = TEST_PERCENT, seed: int = presets.SEED
+) -> DataFrame:
+    """Add the ``holdout_flag`` as ``is_test``. Unlike ``randomSplit`` and ``sampleBy``, it gives exact counts."""
+    return frame.withColumn("is_test", holdout_flag(frame, label, key, test_percent, seed))
 
 
 def balanced_weights(frame: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -85,14 +92,10 @@ def number_rows(frame: DataFrame, name: str) -> DataFrame:
     Rows are ordered by a hash of their values. Copies of a row are merged before the shuffle and
     unfolded afterwards in short runs, so that a heavily repeated row is not left to one task.
     """
-    columns = listed(frame.columns)
     distinct = frame.groupBy(*frame.columns).agg(*named(_copies="count(*)"))
-    hashed = distinct.withColumn("_hash", F.expr(f"CAST(xxhash64({columns}) AS DOUBLE)"))
-    hashed = materialize(hashed, "distinct-rows")
-    per_hash = materialize(hashed.groupBy("_hash").agg(*named(_n="sum(_copies)")), "row-hashes")
-    starts = running_totals(per_hash, [], "_hash", ["_n"]).selectExpr("_hash", "_n_running - _n AS _before")
-    among_equal_hashes = f"sum(_copies) OVER (PARTITION BY _hash ORDER BY {columns} ROWS UNBOUNDED PRECEDING)"
-    ranges = hashed.join(starts, "_hash").selectExpr("*", f"_before + {among_equal_hashes} AS _last")
+    hashed = distinct.withColumn("_hash", F.expr(f"CAST(xxhash64({listed(frame.columns)}) AS DOUBLE)"))
+    ranges = running_totals(materialize(hashed, "distinct-rows"), [], "_hash", ["_copies"], tie_break=frame.columns)
+    ranges = ranges.withColumnRenamed("_copies_running", "_last")
     runs = ranges.selectExpr("*", f"explode(sequence(_last - _copies + 1, _last, {COPIES_PER_RUN})) AS _first")
     numbers = f"explode(sequence(_first, least(_last, _first + {COPIES_PER_RUN - 1}))) AS {quoted(name)}"
     return runs.repartition("_first").selectExpr(numbers, *map(quoted, frame.columns))

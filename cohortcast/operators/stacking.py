@@ -1,40 +1,54 @@
 """The two-stage model: a score for a broad latent event becomes an input of the model for the rarer outcome."""
 
+from dataclasses import replace
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cohortcast.operators.encoding import InputSpec, fit_encodings
-from cohortcast.operators.logistic import (
-    LogisticModel,
-    TrainingSet,
-    class_sizes,
-    fit_coefficients,
-    fit_logistic,
-    score_by_part,
-)
-from cohortcast.operators.sampling import FOLD_COUNT, stratified_folds, training_folds
+from cohortcast.operators import logistic, sampling
+from cohortcast.operators.encoding import InputSpec
 from cohortcast.runtime import concurrently
 
 LATENT_SCORE = "prob_latent_risk"
 
 
-def out_of_fold_scores(frame: DataFrame, spec: InputSpec, label: str, key: str, n_folds: int = FOLD_COUNT) -> DataFrame:
+class TwoStageFit(NamedTuple):
+    """The rows, with ``fold`` and the latent score added, and the second stage's model."""
+
+    rows: DataFrame
+    model: logistic.LogisticModel
+
+
+def out_of_fold_scores(
+    frame: DataFrame, spec: InputSpec, label: str, key: str, n_folds: int = sampling.FOLD_COUNT
+) -> DataFrame:
     """Stage 1: add ``fold`` and the latent score, from an encoding and a model fitted on the other folds.
 
     A row's own label therefore never reaches its score. ``frame`` is read in several passes, which all
     folds share.
     """
-    folded = stratified_folds(frame, label, key, n_folds)
-    folds, others = zip(*training_folds(n_folds).items(), strict=True)
-    encodings, sizes = concurrently(
-        frame.sparkSession,
-        lambda: fit_encodings(folded, spec, "fold", others),
-        lambda: class_sizes(folded, label, "fold", others),
-    )
-    training_sets = list(map(TrainingSet, (encoding.terms for encoding in encodings), sizes, others))
-    models = fit_coefficients(folded, label, training_sets, part="fold")
-    return score_by_part(folded, dict(zip(folds, models, strict=True)), "fold", LATENT_SCORE)
+    folded = sampling.stratified_folds(frame, label, key, n_folds)
+    others = sampling.training_folds(n_folds)
+    models = logistic.fit_logistic_models(folded, spec, label, "fold", list(others.values()))
+    return logistic.score_by_part(folded, dict(zip(others, models, strict=True)), "fold", LATENT_SCORE)
+
 
+def fit_two_stage(
+    frame: DataFrame, spec: InputSpec, latent_label: str, label: str, key: str, holdout: str | None = None
+) -> TwoStageFit:
+    """Score all rows out of fold, then fit ``label`` on the inputs and that score, which comes last and unscaled.
 
-def fit_second_stage(training: DataFrame, spec: InputSpec, label: str) -> LogisticModel:
-    """Stage 2: the baseline model with the latent score as one more input, last and unscaled."""
-    return fit_logistic(training, InputSpec(spec.numeric, spec.categorical, (*spec.passthrough, LATENT_SCORE)), label)
+    The second model leaves out the rows marked in the boolean column ``holdout``. The first stage has seen
+    their latent labels, so a strict forecast passes only earlier rows here and scores the later ones itself.
+    """
+    is_training = ~F.col(holdout) if holdout else F.lit(True)
+    stacked_spec = replace(spec, passthrough=(*spec.passthrough, LATENT_SCORE))
+    # An unscaled input needs no statistics, so the second encoding does not have to wait for the first stage.
+    scored, training_sets = concurrently(
+        frame.sparkSession,
+        lambda: out_of_fold_scores(frame, spec, latent_label, key),
+        lambda: logistic.describe_training(frame.where(is_training), stacked_spec, label),
+    )
+    blocks = logistic.pack_rows(scored.where(is_training), stacked_spec.columns, label)
+    return TwoStageFit(scored, *logistic.fit_coefficients(blocks, training_sets))

@@ -19,7 +19,7 @@ def repeated_ids(frame: DataFrame, id_column: str, panel: str, values: Sequence[
     per_id = versions.groupBy(id_column).agg(
         *named(n_rows="sum(n_rows)", n_panels=f"count(DISTINCT {quoted(panel)})", n_versions="count(*)")
     )
-    finding = "CASE WHEN n_versions > n_panels THEN 'conflicting' WHEN n_rows > n_panels THEN 'resent' ELSE 'reused' END"
+    finding = "IF(n_versions > n_panels, 'conflicting', IF(n_rows > n_panels, 'resent', 'reused'))"
     return per_id.where("n_rows > 1").withColumn("finding", F.expr(finding))
 
 
@@ -31,10 +31,11 @@ def merge_latest(table: KeyedTable, batch: DataFrame, order: Sequence[str]) -> N
     """
     newest = latest_rows(batch, table.keys, order)
     if table.version():
-        same_key = " AND ".join(f"stored.{key} = batch.{key}" for key in map(quoted, table.keys))
-        stored = table.read().selectExpr(*map(quoted, table.keys), f"struct({listed(order)}) AS _version")
-        superseded = F.expr(f"{same_key} AND _version >= struct({', '.join(f'batch.{quoted(name)}' for name in order)})")
-        newest = newest.alias("batch").join(stored.alias("stored"), superseded, "left_anti")
+        # For a small batch Spark broadcasts these keys, and the stored table is then filtered without a shuffle.
+        known = table.read().join(batch.select(*table.keys).distinct(), table.keys, "left_semi")
+        stored = known.select(*table.keys, *named(_stored=f"struct({listed(order)})"))
+        is_newer = f"_stored IS NULL OR struct({listed(order)}) > _stored"
+        newest = newest.join(stored, table.keys, "left").where(is_newer).select(*batch.columns)
     table.upsert(newest)
 
 

@@ -73,4 +73,5 @@ def diagnosis_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
 def jumper_contrast_by_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contrast within each panel, under that panel's own cuts: do the warning signs hold over time?"""
     flagged = flag_cost_paths(cohort_features(spark, data_dir), group="panel")
-    return group_contrast(flagged, *COST_PATHS, presets.CONTRAST_FEATURES, by=["panel"]).withColumnsRenamed(REPORT_NAMES)
+    contrast = group_contrast(flagged, *COST_PATHS, presets.CONTRAST_FEATURES, by=["panel"])
+    return contrast.withColumnsRenamed(REPORT_NAMES)

@@ -7,7 +7,16 @@ from cohortcast import presets
 from cohortcast.functions.columns import bucketize, price_factor
 from cohortcast.functions.sql import literal, literal_array, named
 from cohortcast.operators import profile
-from cohortcast.operators.features import feature_table, flag_cost_paths, quantile_labels
+from cohortcast.operators.features import (
+    COST_PATH_CUTS,
+    LABEL_CUTS,
+    attach_thresholds,
+    cost_path_flags,
+    feature_table,
+    flag_cost_paths,
+    outcome_flags,
+    quantile_labels,
+)
 from cohortcast.operators.quantiles import estimated_quantiles, grouped_quantiles, quantile_sketch
 from cohortcast.plans.inputs import cohort_features, cohort_rows
 from cohortcast.runtime import scratch_folder
@@ -37,7 +46,8 @@ def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or scratch_folder(spark, "features")
     features = feature_table(cohort_rows(spark, data_dir), read_price_factors(spark, data_dir))
     saved = write_parquet(features, table_path(out_dir, "features"))
-    return saved.select("row_id", "dupersid", "panel", *(column for column in DERIVED_COLUMNS if column in saved.columns))
+    derived = [column for column in DERIVED_COLUMNS if column in saved.columns]
+    return saved.select("row_id", "dupersid", "panel", *derived)
 
 
 def outcome_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +62,9 @@ def approx_outcome_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_event_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and rate of each outcome group in every panel, under the pooled cuts."""
-    flagged = flag_cost_paths(quantile_labels(cohort_features(spark, data_dir)))
-    flags = [presets.LATENT_LABEL, presets.HIGH_COST_LABEL, "is_jumper", "is_stable_low"]
-    return profile.population_counts(flagged, presets.PERSON_ID, flags, by=["panel"])
+    with_cuts = attach_thresholds(cohort_features(spark, data_dir), LABEL_CUTS | COST_PATH_CUTS)
+    flags = outcome_flags() | cost_path_flags()
+    return profile.population_counts(with_cuts.withColumns(flags), presets.PERSON_ID, list(flags), by=["panel"])
 
 
 def risk_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:

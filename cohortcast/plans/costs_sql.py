@@ -56,7 +56,7 @@ YEARLY_COST_TREND = f"""
 WITH {COHORT},
 person_years AS (
     SELECT cost_year, cost, coalesce(factor, 1) AS factor, factor IS NOT NULL AS has_factor
-    FROM (SELECT start_year AS cost_year, cost_y1 AS cost FROM cohort UNION ALL SELECT start_year + 1, cost_y2 FROM cohort)
+    FROM (SELECT unnest([start_year, start_year + 1]) AS cost_year, unnest([cost_y1, cost_y2]) AS cost FROM cohort)
     LEFT JOIN price_index ON price_year = cost_year
 )
 SELECT cost_year, factor, has_factor, count(*) AS n_person_years, sum(cost) AS total_nominal,

@@ -128,7 +128,7 @@ def hidden_riser_watchlist(spark: SparkSession, data_dir: str, length: int = WAT
 def jumper_capture_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the persons whose cost jumped each model had flagged, against those who stayed low."""
     paths = flag_cost_paths(cohort_features(spark, data_dir)).selectExpr(
-        "row_id", "CASE WHEN is_jumper = 1 THEN 'jumper' WHEN is_stable_low = 1 THEN 'stable_low' ELSE 'other' END AS cost_path"
+        "row_id", "IF(is_jumper = 1, 'jumper', IF(is_stable_low = 1, 'stable_low', 'other')) AS cost_path"
     )
     is_flagged = f"score > {literal(presets.DECISION_CUT)}"
     return (

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortcast.functions.sql import literal, named
 from cohortcast.operators.conversion import convert_archives, log_outcomes
 from cohortcast.operators.incremental_conversion import IncrementalConversion
-from cohortcast.runtime import scratch_folder
+from cohortcast.runtime import scratch_folder, union_all
 from cohortcast.sources import archives, landing, layouts
 from cohortcast.sources.landing import Landing
-from cohortcast.sources.sinks import write_parquet
+from cohortcast.sources.sinks import SMALL_ROW_GROUPS, write_parquet
 from cohortcast.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -48,7 +48,8 @@ def archive_faults(spark: SparkSession, landing_dir: str) -> DataFrame:
 def read_zipped_lines(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """The text lines of all readable archives. The others are saved, with the reason, as ``unreadable_archives``."""
     out_dir = out_dir or scratch_folder(spark, "zipped-lines")
-    blocks = write_parquet(archives.read_blocks(Landing(spark, landing_dir).archives()), table_path(out_dir, "blocks"))
+    inflated = archives.read_blocks(Landing(spark, landing_dir).archives())
+    blocks = write_parquet(inflated, table_path(out_dir, "blocks"), SMALL_ROW_GROUPS)
     unreadable = archives.block_verdicts(blocks).dropna(subset="reason")
     report_path = table_path(out_dir, "unreadable_archives")
     if n_unreadable := write_parquet(unreadable, report_path).count():
@@ -65,14 +66,17 @@ def convert_raw_datasets(spark: SparkSession, landing_dir: str, out_dir: str | N
     out_dir = out_dir or scratch_folder(spark, "converted")
     landed = Landing(spark, landing_dir)
     layout_files, landed_archives = landed.layout_files(), landed.archives()
-    outcomes = convert_archives(landed_archives, layouts.read_layouts(layout_files), partial(table_path, f"{out_dir}/tables"))
+    path_of = partial(table_path, f"{out_dir}/tables")
+    outcomes = convert_archives(landed_archives, layouts.read_layouts(layout_files), path_of)
     waiting = landing.waiting_layouts(layout_files, landed_archives).drop("layout_file")
-    report = write_parquet(outcomes.unionByName(waiting, allowMissingColumns=True), table_path(out_dir, "conversion_report"))
+    report = write_parquet(union_all([outcomes, waiting]), table_path(out_dir, "conversion_report"))
     log_outcomes(report)
     return report.drop("reason")
 
 
-def convert_new_archives(spark: SparkSession, landing_dir: str, out_dir: str, landed_before: str | None = None) -> DataFrame:
+def convert_new_archives(
+    spark: SparkSession, landing_dir: str, out_dir: str, landed_before: str | None = None
+) -> DataFrame:
     """Add the archives that no earlier run has handled to the tables in ``out_dir``, and return the ledger.
 
     ``landed_before``, a UTC timestamp, leaves later arrivals to a later run.

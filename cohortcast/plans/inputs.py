@@ -28,7 +28,9 @@ def cohort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort with its row-level features. Spark computes only those that a job goes on to use."""
-    cohort, factors = concurrently(spark, lambda: cohort_rows(spark, data_dir), lambda: read_price_factors(spark, data_dir))
+    cohort, factors = concurrently(
+        spark, lambda: cohort_rows(spark, data_dir), lambda: read_price_factors(spark, data_dir)
+    )
     return row_features(cohort, factors)
 
 

@@ -50,7 +50,8 @@ def add_panel(table: KeyedTable, panel: DataFrame, factors: Mapping[int, float])
     saved = table.read().withColumnsRenamed({"is_jumper": "was_jumper", "is_stable_low": "was_stable_low"})
     unseen = row_features(clean_cohort(panel), factors).join(saved, table.keys, "left_anti")
     pooled = flag_cost_paths(saved.unionByName(materialize(unseen, "new-rows"), allowMissingColumns=True))
-    changes = materialize(pooled.where("NOT (is_jumper <=> was_jumper AND is_stable_low <=> was_stable_low)"), "changes")
+    is_unchanged = "is_jumper <=> was_jumper AND is_stable_low <=> was_stable_low"
+    changes = materialize(pooled.where(f"NOT ({is_unchanged})"), "changes")
     table.upsert(changes)
     return changes.withColumn("change_kind", F.expr("IF(was_jumper IS NULL, 'added', 'relabelled')"))
 

@@ -14,7 +14,8 @@ from cohortcast.runtime import concurrently, small_table
 LABELS = (LATENT_LABEL, HIGH_COST_LABEL)
 IS_EARLIER_PANEL = f"start_year < {presets.FIRST_FORECAST_YEAR}"
 FOLD_STATS_SCHEMA = (
-    "fold int, feature string, n_train bigint, n_missing bigint, fill_value double, mean double, sd double, n_levels bigint"
+    "fold int, feature string, n_train bigint, n_missing bigint,"
+    " fill_value double, mean double, sd double, n_levels bigint"
 )
 
 

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast import presets
-from cohortcast.operators import boosting, profile
+from cohortcast.operators import boosting, metrics, profile, stacking
 from cohortcast.operators.logistic import LogisticModel, fit_logistic
-from cohortcast.operators.metrics import calibration_table
 from cohortcast.operators.sampling import stratified_split
-from cohortcast.operators.stacking import LATENT_SCORE, fit_second_stage, out_of_fold_scores
+from cohortcast.operators.stacking import LATENT_SCORE
 from cohortcast.plans.inputs import cohort_features
 from cohortcast.plans.model_inputs import IS_EARLIER_PANEL, LABELS, input_spec, with_labels_and_segments
 from cohortcast.presets import HIGH_COST_LABEL, LATENT_LABEL, ROW_ID
@@ -32,21 +31,15 @@ def with_holdout(rows: DataFrame) -> DataFrame:
     return stratified_split(rows, HIGH_COST_LABEL, ROW_ID)
 
 
-def with_latent_score(rows: DataFrame) -> DataFrame:
-    return out_of_fold_scores(rows, input_spec(rows), LATENT_LABEL, ROW_ID)
-
-
-def fit_both_stages(split: DataFrame) -> tuple[DataFrame, LogisticModel]:
-    """The rows with latent scores made over all of them, and the second model, fitted on the training side."""
-    rows = materialize(with_latent_score(split), "latent-scores")
-    return rows, fit_second_stage(rows.where("NOT is_test"), input_spec(rows), HIGH_COST_LABEL)
+def fit_both_stages(rows: DataFrame, holdout: str | None = "is_test") -> stacking.TwoStageFit:
+    return stacking.fit_two_stage(rows, input_spec(rows), LATENT_LABEL, HIGH_COST_LABEL, ROW_ID, holdout)
 
 
 def save_two_stage_model(spark: SparkSession, model: LogisticModel, out_dir: str) -> DataFrame:
     """Write ``two_stage_coefficients`` and ``latent_risk_coefficient.txt``, and return the coefficients."""
     table = model.coefficient_table(spark)
     latent = table.where(F.col("feature") == LATENT_SCORE).select("feature", "coefficient")
-    write_report_text(latent, f"{out_dir}/latent_risk_coefficient.txt", "Coefficient of the latent risk score (%s): %.4f")
+    write_report_text(latent, f"{out_dir}/latent_risk_coefficient.txt", "Log-odds weight of %s: %.4f")
     write_parquet(table.coalesce(1), table_path(out_dir, "two_stage_coefficients"))
     return table
 
@@ -74,13 +67,14 @@ def fit_boosted_trees(
 
 def out_of_fold_latent_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 1: every cohort row's latent risk score, from a model that never trained on it."""
-    rows = with_latent_score(model_rows(cohort_features(spark, data_dir)))
-    return rows.select(ROW_ID, LATENT_LABEL, "fold", LATENT_SCORE)
+    rows = model_rows(cohort_features(spark, data_dir))
+    scored = stacking.out_of_fold_scores(rows, input_spec(rows), LATENT_LABEL, ROW_ID)
+    return scored.select(ROW_ID, LATENT_LABEL, "fold", LATENT_SCORE)
 
 
 def latent_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latent score against observed event rates. Class weights inflate it, so expect it to lie above them."""
-    return calibration_table(out_of_fold_latent_scores(spark, data_dir), LATENT_LABEL, LATENT_SCORE)
+    return metrics.calibration_table(out_of_fold_latent_scores(spark, data_dir), LATENT_LABEL, LATENT_SCORE)
 
 
 def latent_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,19 +92,29 @@ def two_stage_coefficients(spark: SparkSession, data_dir: str, out_dir: str | No
     """Publish the two-stage model as named coefficients. Each row's side and scores are saved as ``scores``."""
     out_dir = out_dir or scratch_folder(spark, "two-stage")
     rows, model = fit_both_stages(with_holdout(model_rows(cohort_features(spark, data_dir))))
-    write_parquet(model.score_rows(rows).select(ROW_ID, "is_test", LATENT_SCORE, "score"), table_path(out_dir, "scores"))
+    scores = model.score_rows(rows).select(ROW_ID, "is_test", LATENT_SCORE, "score")
+    write_parquet(scores, table_path(out_dir, "scores"))
     return save_two_stage_model(spark, model, out_dir)
 
 
-def leak_free_two_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the later panels from the earlier ones, which alone supply cuts, scales and both models."""
-    features = cohort_features(spark, data_dir)
+def _forecast_later_panels(features: DataFrame) -> DataFrame:
     rows = model_rows(features, fit_on=features.where(IS_EARLIER_PANEL), keep=["panel", "start_year"])
-    earlier, spec = rows.where(IS_EARLIER_PANEL), input_spec(rows)
-    first, second = concurrently(
-        spark,
-        lambda: fit_logistic(earlier, spec, LATENT_LABEL),
-        lambda: fit_second_stage(materialize(with_latent_score(earlier), "latent-scores"), spec, HIGH_COST_LABEL),
+    earlier = rows.where(IS_EARLIER_PANEL)
+    first, (_, second) = concurrently(
+        rows.sparkSession,
+        lambda: fit_logistic(earlier, input_spec(rows), LATENT_LABEL),
+        lambda: fit_both_stages(earlier, holdout=None),
     )
-    later = rows.where(f"NOT ({IS_EARLIER_PANEL})").withColumn(LATENT_SCORE, F.expr(first.probability_sql()))
-    return second.score_rows(later).select(ROW_ID, "panel", LATENT_SCORE, "score")
+    later = rows.where(f"NOT ({IS_EARLIER_PANEL})")
+    return second.score_rows(later.withColumn(LATENT_SCORE, F.expr(first.probability_sql())))
+
+
+def leak_free_two_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the later panels from the earlier ones, which alone supply cuts, scales and both models."""
+    return _forecast_later_panels(cohort_features(spark, data_dir)).select(ROW_ID, "panel", LATENT_SCORE, "score")
+
+
+def forecast_quality_by_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well those forecasts came true in each later panel, with high cost judged by the earlier panels' cut."""
+    forecasts = _forecast_later_panels(cohort_features(spark, data_dir))
+    return metrics.model_comparison(metrics.threshold_sweep(forecasts, HIGH_COST_LABEL, "score", ["panel"]), ["panel"])

@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from cohortcast import presets
 from cohortcast.functions.sql import named
@@ -28,7 +29,7 @@ def load_and_stack_panels(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: open_sources(spark, data_dir, read_load_plan(spark, data_dir, "table")),
         lambda: read_aliases(spark, data_dir),
     )
-    return harmonize.stack_panels(spark, sources.items(), aliases)
+    return harmonize.stack_panels(spark, sources, aliases)
 
 
 def schema_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def schema_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_sources(spark, data_dir, [planned for planned in plan if planned.kind == "table"])
     columns = {planned: table.columns for planned, table in tables.items()}
     columns |= {raw: list(layouts[raw.name].by_name) for raw in plan if raw.kind == "raw" and raw.name in layouts}
-    return harmonize.schema_coverage(spark, [(planned, columns.get(planned, [])) for planned in plan], aliases)
+    return harmonize.schema_coverage(spark, {planned: columns.get(planned, []) for planned in plan}, aliases)
 
 
 def panel_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +94,11 @@ def describe_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The levels of each categorical model input, with their counts and the panel in which they first appear."""
     codes = stack_columns(cohort_rows(spark, data_dir), presets.CATEGORICAL_INPUTS, ["panel"], "feature", "code")
-    levels = codes.where("code IS NOT NULL").groupBy("feature", "code").agg(*named(n_rows="count(*)", first_panel="min(panel)"))
-    code_order = named(code_order="row_number() OVER (PARTITION BY feature ORDER BY code)")
-    return profile.with_share(levels, ["feature"]).select("feature", "code", *code_order, "n_rows", "share", "first_panel")
+    return (
+        codes.where("code IS NOT NULL")
+        .groupBy("feature", "code")
+        .agg(*named(n_rows="count(*)", first_panel="min(panel)"))
+        .withColumn("code_order", F.row_number().over(Window.partitionBy("feature").orderBy("code")))
+        .transform(profile.with_share, ["feature"])
+        .select("feature", "code", "code_order", "n_rows", "share", "first_panel")
+    )

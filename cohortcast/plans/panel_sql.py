@@ -37,13 +37,15 @@ SCHEMA_COVERAGE = f"""
 WITH {CATALOG},
 source_columns AS ({_TABLE_COLUMNS} UNION ALL SELECT dataset, 'raw', field_name FROM fields),
 sources AS (
-    SELECT source_name, panel, names, unnest((SELECT list(DISTINCT canonical_name) FROM column_aliases)) AS canonical_name
+    SELECT source_name, panel, names,
+        unnest((SELECT list(DISTINCT canonical_name) FROM column_aliases)) AS canonical_name
     FROM load_plan
     LEFT JOIN (SELECT source_name, source_kind, list(lower(column_name)) AS names FROM source_columns GROUP BY ALL)
         USING (source_name, source_kind)
 ),
 candidates AS (
-    SELECT *, list_contains(names, lower(source_column)) AS present FROM sources JOIN column_aliases USING (canonical_name)
+    SELECT *, list_contains(names, lower(source_column)) AS present
+    FROM sources JOIN column_aliases USING (canonical_name)
 )
 SELECT source_name, canonical_name, panel,
     first(source_column ORDER BY preference, source_column) FILTER (present) AS source_column,

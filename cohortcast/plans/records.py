@@ -32,11 +32,15 @@ MAX_COMPARED_BYTES = 128
 ID_SKETCH_BITS = 14
 
 
-def _lines_and_layouts(spark: SparkSession, data_dir: str) -> list:
-    return concurrently(spark, lambda: read_table(spark, data_dir, "record_lines"), lambda: landed_layouts(spark, data_dir))
+def _lines_and_layouts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Layouts]:
+    return concurrently(
+        spark, lambda: read_table(spark, data_dir, "record_lines"), lambda: landed_layouts(spark, data_dir)
+    )
 
 
-def _same_named_fields(lines: DataFrame, layouts: Layouts, texts: Sequence[str], numbers: Sequence[str] = ()) -> DataFrame:
+def _same_named_fields(
+    lines: DataFrame, layouts: Layouts, texts: Sequence[str], numbers: Sequence[str] = ()
+) -> DataFrame:
     """Columns supplied by the fields of the same name in upper case."""
     sources = {dataset: {field.name.lower(): field for field in layout.fields} for dataset, layout in layouts.items()}
     return pick_fields(lines, sources, texts, numbers)
@@ -52,7 +56,9 @@ def convert_text_datasets(spark: SparkSession, data_dir: str, out_dir: str | Non
     skipped = layout_rejects(lines.groupBy("dataset").agg(*named(n_lines="count(*)")), layouts)
     skipped_path = table_path(out_dir, "skipped_datasets")
     tables, n_skipped = concurrently(
-        spark, lambda: convert_lines(lines, layouts, f"{out_dir}/tables"), lambda: write_parquet(skipped, skipped_path).count()
+        spark,
+        lambda: convert_lines(lines, layouts, f"{out_dir}/tables"),
+        lambda: write_parquet(skipped, skipped_path).count(),
     )
     if n_skipped:
         log.warning("%d dataset(s) have no usable layout; %s says why", n_skipped, skipped_path)
@@ -68,7 +74,9 @@ def parse_medicine_records(spark: SparkSession, data_dir: str) -> DataFrame:
         texts=["dupersid", "rxname", "rxcode"],
         numbers=["panel", "rxyear", "rxmonth", "rxqty", "rxpaid"],
     )
-    return purchases.select("line_id", "dataset", "dupersid", "panel", "rxyear", "rxmonth", "rxname", "rxcode", "rxqty", "rxpaid")
+    return purchases.select(
+        "line_id", "dataset", "dupersid", "panel", "rxyear", "rxmonth", "rxname", "rxcode", "rxqty", "rxpaid"
+    )
 
 
 def parse_condition_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,9 +131,8 @@ def numeric_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_length_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset: how many lines are blank, cut off, overlong or repeated, measured against its layout."""
     lines, layouts = _lines_and_layouts(spark, data_dir)
-    widths = small_table(
-        spark, [(dataset, layout.record_width) for dataset, layout in layouts.items()], "dataset string, record_width int"
-    )
+    declared = [(dataset, layout.record_width) for dataset, layout in layouts.items()]
+    widths = small_table(spark, declared, "dataset string, record_width int")
     texts = lines.groupBy(
         "dataset",
         has_content("line_text").alias("is_record"),
@@ -185,9 +192,10 @@ def attach_event_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         lines, medicine | condition, ["dupersid", "rxcode", "condcode"], ["panel", "rxyear", "rxpaid", "condyear"]
     ).withColumn("is_medicine", F.col("dataset").isin(list(medicine)))
     events = records.selectExpr(
-        "inline(array("
-        " (dupersid, panel, IF(is_medicine, rxyear, NULL) AS year, true AS is_purchase, rxcode AS code, rxpaid AS paid),"
-        " (dupersid, panel, condyear AS year, false AS is_purchase, condcode AS code, 0D AS paid)))"
+        "dupersid",
+        "panel",
+        "stack(2, true, IF(is_medicine, rxyear, NULL), rxcode, rxpaid, false, condyear, condcode, 0D)"
+        " AS (is_purchase, year, code, paid)",
     )
     person_year = ["dupersid", "panel", "year"]
     per_code = events.dropna(subset=person_year).groupBy(*person_year, "is_purchase", "code")
@@ -203,5 +211,5 @@ def attach_event_totals(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     )
-    rows = cohort.selectExpr("row_id", "dupersid", "CAST(panel AS DOUBLE) AS panel", "CAST(start_year AS DOUBLE) AS year")
+    rows = cohort.selectExpr("row_id", "dupersid", "double(panel) AS panel", "double(start_year) AS year")
     return attach_columns(rows, totals, person_year).drop(*person_year).fillna(0)

@@ -1,22 +1,19 @@
 """Styles of care use: clusters of the emergency, inpatient, office and prescription counts."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortcast.operators import profile
-from cohortcast.operators.kmeans import Clustering, KMeans, fit_segments
+from cohortcast.operators.kmeans import KMeans, fit_segments
 from cohortcast.operators.points import distinct_points, fit_scaler
+from cohortcast.operators.segment_sweep import segment_sweep
 from cohortcast.operators.silhouette import SAMPLE_POINTS, silhouette
 from cohortcast.plans.inputs import cohort_features, cohort_rows, standing_segments
 from cohortcast.presets import CARE_PROFILES, SEGMENT_FEATURES, SEGMENT_PROFILE_MEASURES
-from cohortcast.runtime import checkpoint, concurrently, freeze_report, scratch_folder, small_table, union_all
+from cohortcast.runtime import concurrently, freeze_report, scratch_folder
 from cohortcast.sources.sinks import write_parquet, write_report_csv
 from cohortcast.sources.tables import table_path
 
 ASSIGNMENT_COLUMNS = ("row_id", "care_cluster", "sq_distance")
-CENTERS_SCHEMA = f"care_cluster int, n_rows bigint, {', '.join(f'{name} double' for name in SEGMENT_FEATURES)}, inertia double"
 
 
 def standardize_use_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,33 +35,23 @@ def fit_care_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_segments(cohort, SEGMENT_FEATURES).assign(cohort).select(*ASSIGNMENT_COLUMNS)
 
 
-def _center_rows(clustering: Clustering) -> list[tuple]:
-    per_cluster = zip(*(figures.tolist() for figures in clustering), strict=True)
-    return [(number, round(size), *center, inertia) for number, (center, size, inertia) in enumerate(per_cluster)]
-
-
 def refine_segment_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the standing care profiles to this cohort. They keep their numbers, so segments stay comparable."""
-    refined = KMeans(cohort_rows(spark, data_dir), SEGMENT_FEATURES).refine(CARE_PROFILES)
-    return small_table(spark, _center_rows(refined), CENTERS_SCHEMA)
+    search = KMeans(cohort_rows(spark, data_dir), SEGMENT_FEATURES)
+    return search.center_table(search.refine(CARE_PROFILES))
 
 
-def segment_count_sweep(spark: SparkSession, data_dir: str, counts: Sequence[int] = range(2, 7)) -> DataFrame:
-    """The centres, total inertia and estimated silhouette of each cluster count, to help choose one."""
-    search = KMeans(cohort_rows(spark, data_dir), SEGMENT_FEATURES)
-    fits = dict(zip(counts, search.fit(counts), strict=True))
-    labelled = union_all([search.segments(fit).assign(search.points).withColumn("k", F.lit(k)) for k, fit in fits.items()])
-    points = checkpoint(search.scaler.standardize(labelled))
-    separation = silhouette(points, SEGMENT_FEATURES, "care_cluster", ["k"], SAMPLE_POINTS)
-    overall = separation.groupBy("k").agg(F.max("overall_silhouette").alias("silhouette"))
-    centers = small_table(spark, [(k, *row) for k, fit in fits.items() for row in _center_rows(fit)], f"k int, {CENTERS_SCHEMA}")
-    return centers.withColumn("inertia", F.expr("sum(inertia) OVER (PARTITION BY k)")).join(overall, "k", "left")
+def segment_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two to six care clusters, compared by inertia and silhouette, to help choose how many to keep."""
+    return segment_sweep(cohort_rows(spark, data_dir), SEGMENT_FEATURES)
 
 
 def segment_silhouette(spark: SparkSession, data_dir: str, sample_points: int | None = None) -> DataFrame:
     """How well the standing care segments are separated, exactly."""
     cohort = cohort_rows(spark, data_dir)
-    segments, points = concurrently(spark, lambda: standing_segments(cohort), lambda: distinct_points(cohort, SEGMENT_FEATURES))
+    segments, points = concurrently(
+        spark, lambda: standing_segments(cohort), lambda: distinct_points(cohort, SEGMENT_FEATURES)
+    )
     standardized = segments.scaler.standardize(segments.assign(points))
     return silhouette(standardized, SEGMENT_FEATURES, "care_cluster", sample_points=sample_points)
 
@@ -108,5 +95,6 @@ def care_segment_report(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or scratch_folder(spark, "segments")
     features = cohort_features(spark, data_dir)
     clustered = fit_segments(features, SEGMENT_FEATURES).assign(features)
-    saved = write_parquet(clustered.select(*ASSIGNMENT_COLUMNS, *SEGMENT_PROFILE_MEASURES), table_path(out_dir, "care_clusters"))
+    members = clustered.select(*ASSIGNMENT_COLUMNS, *SEGMENT_PROFILE_MEASURES)
+    saved = write_parquet(members, table_path(out_dir, "care_clusters"))
     return save_segment_reports(saved, out_dir)

@@ -19,7 +19,7 @@ from cohortcast.operators.features import feature_table
 from cohortcast.operators.kmeans import fit_segments
 from cohortcast.operators.logistic import fit_logistic
 from cohortcast.operators.sampling import number_rows
-from cohortcast.operators.stacking import LATENT_SCORE
+from cohortcast.operators.stacking import LATENT_SCORE, TwoStageFit
 from cohortcast.plans.contrasts import save_jumper_contrast
 from cohortcast.plans.costs import DERIVED_COLUMNS, build_feature_table
 from cohortcast.plans.evaluation import BY_MODEL, save_model_comparison
@@ -55,8 +55,10 @@ QUALITY_COLUMNS = ("auc_roc", "pr_auc", "recall", "precision")
 def prepare_panel_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """From the drifting survey tables to the saved ``features``, with fitted care clusters and the reports on them."""
     plan = read_load_plan(spark, data_dir, "table")
-    saved = _prepare(spark, plan, open_sources(spark, data_dir, plan), data_dir, out_dir or scratch_folder(spark, "prepared"))
-    return saved.select("dupersid", "panel", "start_year", "age_y1", *presets.SEGMENT_FEATURES, *DERIVED_COLUMNS, "care_cluster")
+    out_dir = out_dir or scratch_folder(spark, "prepared")
+    saved = _prepare(spark, plan, open_sources(spark, data_dir, plan), data_dir, out_dir)
+    cleaned = ("dupersid", "panel", "start_year", "age_y1", *presets.SEGMENT_FEATURES)
+    return saved.select(*cleaned, *DERIVED_COLUMNS, "care_cluster")
 
 
 def prepare_converted(spark: SparkSession, converted_dir: str, settings_dir: str, out_dir: str) -> DataFrame:
@@ -78,11 +80,11 @@ def _prepare(
     out_dir: str,
 ) -> DataFrame:
     aliases, factors = read_aliases(spark, settings_dir), read_price_factors(spark, settings_dir)
-    stacked = harmonize.stack_panels(spark, sources.items(), aliases)
+    stacked = harmonize.stack_panels(spark, sources, aliases)
     # Later passes read this narrow copy instead of opening every wide source again.
     panel = write_parquet(stacked, table_path(out_dir, "stacked_panel"))
     cohort = clean_cohort(panel)
-    schemas = [(planned, sources[planned].columns if planned in sources else []) for planned in plan]
+    schemas = {planned: sources[planned].columns if planned in sources else [] for planned in plan}
     coverage = harmonize.schema_coverage(spark, schemas, aliases)
     features, segments, *_ = concurrently(
         spark,
@@ -119,31 +121,39 @@ def model_saved_features(
     require_columns(features, ["cost_y2_adj"], "label the outcomes")
     if ROW_ID not in features.columns:
         features = write_parquet(number_rows(features, ROW_ID), table_path(out_dir, "numbered_features"))
-    split = with_holdout(model_rows(features))
-    training, spec = split.where("NOT is_test"), input_spec(split)
-
-    def fit_and_save_two_stages() -> tuple:
-        rows, model = fit_both_stages(split)
-        calibration = metrics.calibration_table(rows, LATENT_LABEL, LATENT_SCORE)
-        write_report_csv(calibration, f"{out_dir}/latent_score_calibration.csv", ["bin"])
-        save_two_stage_model(spark, model, out_dir)
-        return rows, model
-
-    trees, baseline, (rows, two_stage) = concurrently(
+    rows = with_holdout(model_rows(features))
+    training, spec = rows.where("NOT is_test"), input_spec(rows)
+    trees, baseline, two_stage = concurrently(
         spark,
         lambda: fit_boosted_trees(training, spec, HIGH_COST_LABEL, boosting),
         lambda: fit_logistic(training, spec, HIGH_COST_LABEL),
-        fit_and_save_two_stages,
+        lambda: _fit_and_save_both_stages(rows, out_dir),
+    )
+    test_scores = trees.score_rows(two_stage.rows.where("is_test")).select(
+        ROW_ID,
+        HIGH_COST_LABEL,
+        *named(
+            baseline_score=baseline.probability_sql(),
+            two_stage_score=two_stage.model.probability_sql(),
+            boosted_score="score",
+        ),
     )
-    scores = named(baseline_score=baseline.probability_sql(), two_stage_score=two_stage.probability_sql(), boosted_score="score")
-    test_scores = trees.score_rows(rows.where("is_test")).select(ROW_ID, HIGH_COST_LABEL, *scores)
     comparison = _save_evaluation(write_parquet(test_scores, table_path(out_dir, "test_scores")), out_dir)
     counts = named(n_train=f"{training.count()}L", n_test="n_rows", n_test_positive="n_positive")
     return write_parquet(comparison.select(*BY_MODEL, *counts, *QUALITY_COLUMNS), table_path(out_dir, "study_summary"))
 
 
+def _fit_and_save_both_stages(rows: DataFrame, out_dir: str) -> TwoStageFit:
+    fit = fit_both_stages(rows)
+    calibration = metrics.calibration_table(fit.rows, LATENT_LABEL, LATENT_SCORE)
+    write_report_csv(calibration, f"{out_dir}/latent_score_calibration.csv", ["bin"])
+    save_two_stage_model(rows.sparkSession, fit.model, out_dir)
+    return fit
+
+
 def _save_evaluation(test_scores: DataFrame, out_dir: str) -> DataFrame:
-    per_model = test_scores.withColumnsRenamed(MODEL_NAMES).unpivot(HIGH_COST_LABEL, list(MODEL_NAMES.values()), *BY_MODEL, "score")
+    renamed = test_scores.withColumnsRenamed(MODEL_NAMES)
+    per_model = renamed.unpivot(HIGH_COST_LABEL, list(MODEL_NAMES.values()), "model_name", "score")
     sweep = checkpoint(metrics.threshold_sweep(per_model, HIGH_COST_LABEL, "score", BY_MODEL))
     return concurrently(
         test_scores.sparkSession,
@@ -163,7 +173,11 @@ def risk_study(
 
 
 def run_study(
-    spark: SparkSession, landing_dir: str, out_dir: str, until: str = STAGES[-1], boosting: BoostingSettings = STUDY_BOOSTING
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    until: str = STAGES[-1],
+    boosting: BoostingSettings = STUDY_BOOSTING,
 ) -> list[str]:
     """Run the ``STAGES`` up to ``until``, each into its own subfolder, and return those that had to run.
 

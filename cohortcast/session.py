@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # HotSpot does not compile longer methods, so above this size per-operator code is the faster kind.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job's passes repeat a few hundred generated classes; the default cache would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streaming state on disk instead of on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

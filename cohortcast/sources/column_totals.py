@@ -47,7 +47,7 @@ def _total_files(batches: Iterator[pa.RecordBatch], table_of: Mapping[str, str])
             table = table_of[path.rsplit("/", 1)[0]]
             file = pq.ParquetFile(pa.BufferReader(content.as_buffer()))
             for rows in file.iter_batches(max(1, BATCH_CELLS // len(file.schema)), use_threads=False):
-                totals = [_total_cells(table, name, cells) for name, cells in zip(rows.schema.names, rows.columns, strict=True)]
+                totals = [_total_cells(table, name, rows[name]) for name in rows.schema.names]
                 yield pa.RecordBatch.from_pylist(totals, _TOTALS)
 
 

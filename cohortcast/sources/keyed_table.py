@@ -1,6 +1,7 @@
 """A Parquet table with one row per key that can be updated safely, for jobs that run again and again."""
 
 import json
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,9 +35,15 @@ class KeyedTable:
         self.max_pending = max_pending
 
     def version(self) -> int:
-        """How many times the table has been written or changed."""
-        names = filesystem.list_names(self.spark, f"{self.folder}/manifests")
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        """How many times the table has been written or changed. Bisection spares listing a long history."""
+
+        def is_unpublished(version: int) -> bool:
+            return not filesystem.exists(self.spark, self._manifest_path(version))
+
+        beyond = 1
+        while not is_unpublished(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_unpublished)
 
     def read(self) -> DataFrame:
         """The current rows."""

@@ -1,17 +1,20 @@
 """Writers for tables and reports. Each replaces its own earlier output, so a job can be run again."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
+# For raw text, which takes far longer to parse than to read: many tasks can then share what one task wrote.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(4 << 20)}
 
-def write_parquet(frame: DataFrame, path: str) -> DataFrame:
+
+def write_parquet(frame: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Save a table of any size and return the saved rows."""
-    frame.write.mode("overwrite").parquet(path)
+    frame.write.mode("overwrite").options(**options or {}).parquet(path)
     log.info("Wrote %s", path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

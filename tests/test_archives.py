@@ -24,7 +24,9 @@ def test_lines_do_not_depend_on_where_blocks_end(spark, block_chars):
 
 def test_the_first_data_member_is_read(spark):
     members = {"readme.txt": b"no", "mixed.Dat": b"no", "z/first.DAT": b"yes", "a.dat": b"no"}
-    lines = block_lines(read_blocks(archive_files(spark, {"adat.zip": zipped(members), "adat.zip.tmp": zipped(members)})))
+    lines = block_lines(
+        read_blocks(archive_files(spark, {"adat.zip": zipped(members), "adat.zip.tmp": zipped(members)}))
+    )
     assert rows_of(lines) == [("a", "adat.zip", 1, "z/first.DAT", "yes")]
 
 
@@ -62,8 +64,13 @@ def test_delivered_archives_match_a_plain_unzip(spark, data, tmp_path):
     files = pd.read_parquet(f"{data}/data_archives.parquet").set_index("file_path")["file_bytes"]
     read = {path: brute_force.archive_lines(content) for path, content in files.items() if path.endswith("dat.zip")}
     assert rows_of(ingest.read_zipped_lines(spark, data, str(tmp_path))) == sorted(
-        (path, number, found[0], line) for path, found in read.items() if found for number, line in enumerate(found[1], 1)
+        (path, number, found[0], line)
+        for path, found in read.items()
+        if found
+        for number, line in enumerate(found[1], 1)
     )
     faults = ingest.archive_faults(spark, data)
-    assert sorted(row.file_path for row in faults.collect()) == sorted(path for path, found in read.items() if not found)
+    assert sorted(row.file_path for row in faults.collect()) == sorted(
+        path for path, found in read.items() if not found
+    )
     assert rows_of(spark.read.parquet(str(tmp_path / "unreadable_archives.parquet"))) == rows_of(faults)

@@ -41,7 +41,9 @@ def test_delivered_archives_convert_like_the_plain_version(spark, data, tmp_path
     expected, tables = convert_by_hand(spark, data)
     report = ingest.convert_raw_datasets(spark, data, str(tmp_path))
     assert_same_rows(report.where("status != 'no_archive'"), expected[report.columns])
-    assert_same_rows(report.select("dataset", "file_path"), ingest.pair_raw_files(spark, data).select("dataset", "file_path"))
+    assert_same_rows(
+        report.select("dataset", "file_path"), ingest.pair_raw_files(spark, data).select("dataset", "file_path")
+    )
     assert {path.stem for path in (tmp_path / "tables").iterdir()} == set(tables)
     for dataset, rows in tables.items():
         assert Counter(map(tuple, read_table(spark, f"{tmp_path}/tables", dataset).collect())) == rows
@@ -105,7 +107,9 @@ def test_a_stopped_run_is_redone_without_loss_or_doubling(spark, tmp_path, monke
     conversion.run(archive_files(spark, first | resent), layouts)
     assert rows_of(conversion.read("a")) == [("0001", 1.0), ("0001", 1.0)]
     assert rows_of(conversion.read("b")) == [("0005", 5.0)]
-    assert rows_of(conversion.ledger().select("file_path", "run_no")) == [("1/adat.zip", 1), ("1/bdat.zip", 1), ("2/adat.zip", 2)]
+    assert rows_of(conversion.ledger().select("file_path", "run_no")) == [
+        ("1/adat.zip", 1), ("1/bdat.zip", 1), ("2/adat.zip", 2)
+    ]
 
     finished = files_under(tmp_path)
     conversion.run(archive_files(spark, first | resent), layouts)
@@ -114,7 +118,9 @@ def test_a_stopped_run_is_redone_without_loss_or_doubling(spark, tmp_path, monke
 
 def test_resumed_runs_add_up_to_one_conversion(spark, small_data, tmp_path):
     expected, tables = convert_by_hand(spark, small_data)
-    expected = expected.assign(run_no=1 + (expected.landed_at >= datetime(2024, 7, 1)), n_rows=expected.n_rows.fillna(0).astype(int))
+    expected = expected.assign(
+        run_no=1 + (expected.landed_at >= datetime(2024, 7, 1)), n_rows=expected.n_rows.fillna(0).astype(int)
+    )
     report = ingest.resume_conversion(spark, small_data, str(tmp_path))
     assert_same_rows(report, expected[report.columns])
     for dataset, rows in tables.items():

@@ -15,22 +15,30 @@ OVERLAPPING = Layout(
 
 
 def lines_table(spark, lines, dataset="a"):
-    return small_table(spark, [(n, dataset, line) for n, line in enumerate(lines)], "line_id int, dataset string, line_text string")
+    return small_table(
+        spark, [(n, dataset, line) for n, line in enumerate(lines)], "line_id int, dataset string, line_text string"
+    )
 
 
 def garbled_lines() -> list[str]:
     """Made-up lines of any length, from characters of one to four bytes that do and do not form numbers."""
     random = np.random.default_rng(0)
     alphabet = [*"0123456789" * 3, *"      \t.-+eEd", "é", "٣", "😀", "\n", "\0"]
-    return ["", " \t "] + ["".join(alphabet[n] for n in random.integers(len(alphabet), size=size)) for size in range(260)]
+    return ["", " \t "] + [
+        "".join(alphabet[n] for n in random.integers(len(alphabet), size=size)) for size in range(260)
+    ]
 
 
 @BOTH_CUTTERS
 def test_only_plain_decimal_numbers_are_numbers(spark, max_native_fields):
-    numbers = {"+3": 3.0, "4.": 4.0, " 08\t": 8.0, "1E1": 10.0, "-.5": -0.5, "-8": -8.0, "1e999": float("inf"), "1e-999": 0.0}
+    numbers = {
+        "+3": 3.0, "4.": 4.0, " 08\t": 8.0, "1E1": 10.0, "-.5": -0.5, "-8": -8.0, "1e999": float("inf"), "1e-999": 0.0
+    }
     others = [".", "*", "NA", "NaN", "Infinity", "1d", "1f", "1,200", "0x1p3", "1 2", "1e", "--1", "٣", "1\n"]
     layout = Layout((Field("MARK", 1, 1, True), Field("N", 2, 8, False)))
-    records = read_fixed_width(lines_table(spark, [f"x{text}" for text in (*numbers, *others)]), layout, max_native_fields)
+    records = read_fixed_width(
+        lines_table(spark, [f"x{text}" for text in (*numbers, *others)]), layout, max_native_fields
+    )
     assert [row.N for row in records.collect()] == [*numbers.values(), *[None] * len(others)]
 
 
@@ -60,7 +68,9 @@ def test_missing_cells_are_counted_per_key(spark):
 
 
 def test_each_dataset_is_cut_at_its_own_positions(spark):
-    lines = lines_table(spark, ["é1 25", "  "]).union(lines_table(spark, ["9 007"], "b")).union(lines_table(spark, ["1"], "c"))
+    lines = lines_table(spark, ["é1 25", "  "]).union(lines_table(spark, ["9 007"], "b")).union(
+        lines_table(spark, ["1"], "c")
+    )
     sources = {"a": {"id": Field("A", 1, 2, True), "n": Field("B", 3, 9, False)}, "b": {"id": Field("C", 3, 3, False)}}
     assert rows_of(pick_fields(lines, sources, ["id"], ["n"])) == [(0, "a", "é1", 25.0), (0, "b", "007", None)]
     assert pick_fields(lines, {}, ["id"], ["n"]).isEmpty()

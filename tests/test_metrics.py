@@ -42,17 +42,22 @@ def test_areas_match_counting_all_pairs_and_the_area_under_the_thinned_curve(spa
 def test_calibration_bins_are_closed_on_the_right(spark):
     rows = [(0.0, 0), (0.1, 1), (0.3, 0), (0.1 + 0.2, 0), (1.0, 1)]
     bins = metrics.calibration_table(scored(spark, rows), "label", "score")
-    assert rows_of(bins.select("bin", "n_rows", "positive_share")) == [(1, 2, 0.5), (3, 1, 0.0), (4, 1, 0.0), (10, 1, 1.0)]
+    assert rows_of(bins.select("bin", "n_rows", "positive_share")) == [
+        (1, 2, 0.5), (3, 1, 0.0), (4, 1, 0.0), (10, 1, 1.0)
+    ]
 
 
 def test_estimated_areas_keep_their_bounds_however_scores_crowd(spark):
     rows = spark.range(40_000).selectExpr("rand(1) AS risk", "rand(2) AS luck")
     rows = rows.selectExpr(
         "int(luck < risk * risk / 3) AS label",
-        "stack(4, 'even', risk, 'near 0', pow(risk, 8) / 1e9, 'crowded', 0.5 + risk / 1e9, NULL, round(risk, 1)) AS (model, score)",
+        "stack(4, 'even', risk, 'near 0', pow(risk, 8) / 1e9, 'crowded', 0.5 + risk / 1e9, NULL, round(risk, 1))"
+        " AS (model, score)",
     )
     exact = to_pandas(metrics.model_comparison(metrics.threshold_sweep(rows, "label", "score", ["model"]), ["model"]))
-    both = to_pandas(metrics.estimated_areas(rows, "label", "score", ["model"])).merge(exact, on=["model", "n_rows", "n_positive"])
+    both = to_pandas(metrics.estimated_areas(rows, "label", "score", ["model"])).merge(
+        exact, on=["model", "n_rows", "n_positive"]
+    )
     assert len(both) == 4
     assert ((both.auc_roc_x - both.auc_roc_y).abs() <= metrics.ROC_TOLERANCE).all()
     assert ((both.pr_auc_x - both.pr_auc_y).abs() <= metrics.PRECISION_TOLERANCE).all()

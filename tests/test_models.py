@@ -69,7 +69,9 @@ def test_encoding_fills_scales_and_ignores_unseen_levels(spark):
 @pytest.mark.parametrize("fan_in", [2, 100], ids=["two steps", "one step"])
 def test_block_sums_cover_every_row_once(spark, fan_in):
     rows = spark.range(0, 30_000, numPartitions=5).where("id >= 6000").selectExpr("id", "nullif(id % 2, 0) AS odd")
-    total = BlockSums(rows, ["id", "odd"], fan_in).total(lambda block: [block["id"].sum(), np.isnan(block["odd"]).sum()], (2,))
+    total = BlockSums(rows, ["id", "odd"], fan_in).total(
+        lambda block: [block["id"].sum(), np.isnan(block["odd"]).sum()], (2,)
+    )
     assert list(total) == [sum(range(6000, 30_000)), 12_000]
 
 
@@ -100,7 +102,9 @@ def test_a_label_other_than_0_or_1_is_refused(odd_rows):
 def test_trees_learn_an_interaction_that_holds_on_unseen_rows(spark):
     rows = spark.range(2000).selectExpr("id", "IF(id % 50 = 0, NULL, rand(1)) AS x", "double(id % 3) AS kind")
     rows = rows.selectExpr("*", "int(nvl(x > 0.7, false) != (kind = 1)) AS label").coalesce(1)
-    model = fit_boosted_trees(rows.where("id < 1500"), InputSpec(("x",), ("kind",)), "label", BoostingSettings(n_trees=3))
+    model = fit_boosted_trees(
+        rows.where("id < 1500"), InputSpec(("x",), ("kind",)), "label", BoostingSettings(n_trees=3)
+    )
     assert model.score_rows(rows.where("id >= 1500")).where("predicted = label").count() >= 490
 
 
@@ -151,9 +155,11 @@ def test_forecasts_use_nothing_but_the_earlier_panels(spark, small_data):
     rows = by_row(cohort_features(spark, small_data))
     is_earlier, counts = rows.start_year < 2018, list(presets.SEGMENT_FEATURES)
     sds = rows.loc[is_earlier, counts].std(ddof=0).to_numpy()
-    nearest = brute_force.squared_distances(rows[counts].to_numpy() / sds, np.array(presets.CARE_PROFILES) / sds).argmin(axis=1)
+    profiles = np.array(presets.CARE_PROFILES)
+    nearest = brute_force.squared_distances(rows[counts].to_numpy() / sds, profiles / sds).argmin(axis=1)
     rows[list(STUDY_SPEC.passthrough)] = np.eye(4)[nearest]
     earlier, later = rows[is_earlier].copy(), rows[~is_earlier].drop(columns="cost_y2_adj")
+    came_true = rows.cost_y2_adj[~is_earlier] > earlier.cost_y2_adj.quantile(0.9)
     for label, share in ((LATENT_LABEL, 0.85), (HIGH_COST_LABEL, 0.9)):
         earlier[label] = (earlier.cost_y2_adj > earlier.cost_y2_adj.quantile(share)).astype(int)
     earlier[LATENT_SCORE] = brute_force.out_of_fold_scores(earlier, STUDY_SPEC, LATENT_LABEL)
@@ -162,11 +168,21 @@ def test_forecasts_use_nothing_but_the_earlier_panels(spark, small_data):
     found = by_row(models.leak_free_two_stage(spark, small_data))
     assert list(found.row_id) == list(later.row_id)
     np.testing.assert_allclose(found[LATENT_SCORE], later[LATENT_SCORE], rtol=1e-4)
-    np.testing.assert_allclose(found.score, brute_force.logistic_scores(later, earlier, STACKED_SPEC, HIGH_COST_LABEL), rtol=1e-4)
+    np.testing.assert_allclose(
+        found.score, brute_force.logistic_scores(later, earlier, STACKED_SPEC, HIGH_COST_LABEL), rtol=1e-4
+    )
+
+    quality = to_pandas(models.forecast_quality_by_panel(spark, small_data)).set_index("panel")
+    assert quality.n_rows.sum() == len(later)
+    for panel, own in found.assign(label=came_true.to_numpy()).groupby("panel"):
+        expected = brute_force.quality(own.label, own.score)
+        assert quality.loc[panel, list(expected)].to_dict() == pytest.approx(expected)
 
 
 def test_the_full_boosted_benchmark_ranks_held_out_rows_and_is_calibrated(spark, data):
-    rows, found = by_row(run_sql(model_inputs_sql.SELECT_MODEL_INPUTS, data)), by_row(models.fit_boosted_trees(spark, data))
+    rows, found = by_row(run_sql(model_inputs_sql.SELECT_MODEL_INPUTS, data)), by_row(
+        models.fit_boosted_trees(spark, data)
+    )
     assert found[["row_id", HIGH_COST_LABEL]].equals(rows[["row_id", HIGH_COST_LABEL]])
     held_out, training = found[found.is_test], found[~found.is_test]
     cost_alone = brute_force.quality(rows.high_cost_y2, rows.cost_y1_adj)["auc_roc"]

@@ -19,7 +19,8 @@ FACTORS = presets.DEFAULT_PRICE_FACTORS
 
 @pytest.fixture
 def six_persons(spark):
-    names = "start_year age_y1 cancer_y1 cost_y1 cost_y2 mnhlth_rd1 mnhlth_rd5 diab_y1 hibp_y1 util_er_y1 util_ob_y1".split()
+    names = ["start_year", "age_y1", "cancer_y1", "cost_y1", "cost_y2", "mnhlth_rd1", "mnhlth_rd5"]
+    names += ["diab_y1", "hibp_y1", "util_er_y1", "util_ob_y1"]
     rows = [
         (2013, 18, 2, 1000, 1000, 3, 5, 1, 1, 2, 0),
         (2018, 40, None, -8, 20000, 4, -1, 1, -8, 1, 3),
@@ -33,8 +34,8 @@ def six_persons(spark):
 
 def test_features_of_a_worked_example(six_persons):
     features = row_features(clean_cohort(six_persons), FACTORS)
-    shown = "cost_y1_adj cost_y2_adj risk_bucket mnhlth_change chronic_count mh_adverse interact_chronic_mental ratio_er_office"
-    assert rows_of(features.select("row_id", *shown.split())) == [
+    shown = ["row_id", "cost_y1_adj", "cost_y2_adj", "risk_bucket", "mnhlth_change", "chronic_count", "mh_adverse"]
+    assert rows_of(features.select(*shown, "interact_chronic_mental", "ratio_er_office")) == [
         (1, 1450.0, 1410.0, 0, 2.0, 2, 1, 0, 2.0),
         (2, 0.0, 24000.0, 2, None, 1, 1, 1, 0.25),
         (3, 120.0, 5000.0, 1, None, 0, 0, 0, 0.0),
@@ -80,7 +81,9 @@ def test_every_observed_level_gets_an_indicator(spark):
 
 
 def test_undefined_ratios_rank_last_and_a_row_with_both_flags_is_a_case(spark):
-    rows = small_table(spark, [(1, 1, 6, 4, 1), (0, 1, 3, 2, 0), (0, 0, 9, 9, 9)], "case int, control int, c int, b int, a int")
+    rows = small_table(
+        spark, [(1, 1, 6, 4, 1), (0, 1, 3, 2, 0), (0, 0, 9, 9, 9)], "case int, control int, c int, b int, a int"
+    )
     ranked = rank_contrasts(group_contrast(rows, "case", "control", ["c", "b", "a"]))
     assert rows_of(ranked.select("ratio_rank", "feature", "ratio")) == [(1, "b", 2.0), (2, "c", 2.0), (3, "a", None)]
 
@@ -89,12 +92,16 @@ def test_undefined_ratios_rank_last_and_a_row_with_both_flags_is_a_case(spark):
 def test_salting_hot_keys_does_not_change_a_join(spark, how):
     rows = spark.range(6000).selectExpr("id", "int(CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END) AS key")
     other = spark.range(0, 3000, 7).selectExpr("id AS key", "-id AS partner")
-    assert rows_of(attach_columns(rows, other, ["key"], how)) == rows_of(rows.join(other, "key", how).select("id", "key", "partner"))
+    assert rows_of(attach_columns(rows, other, ["key"], how)) == rows_of(
+        rows.join(other, "key", how).select("id", "key", "partner")
+    )
 
 
 def test_stacking_resolves_aliases_per_table_and_skips_bad_sources(spark, tmp_path, caplog):
     tables = {
-        "both": small_table(spark, [("007", None, 30, 5)], "DUPERSID string, AGEY1X double, AGE1X bigint, TOTEXPY1 bigint"),
+        "both": small_table(
+            spark, [("007", None, 30, 5)], "DUPERSID string, AGEY1X double, AGE1X bigint, TOTEXPY1 bigint"
+        ),
         "second": small_table(spark, [(100000001.0, 41, NAN)], "dupersid double, age1x bigint, totexpy1 double"),
         "anonymous": small_table(spark, [(50,)], "age1x double"),
     }
@@ -105,8 +112,12 @@ def test_stacking_resolves_aliases_per_table_and_skips_bad_sources(spark, tmp_pa
     (tmp_path / "load_plan.csv").write_text("\n".join(["source_name,source_kind,panel,start_year", *plan]))
 
     stacked = panel.load_and_stack_panels(spark, str(tmp_path))
-    assert rows_of(stacked.select("dupersid", "panel", "age_y1", "cost_y1")) == [("007", 18, None, 5.0), ("100000001", 19, 41.0, None)]
-    for warning in ("anonymous has no dupersid", "broken is unreadable", "absent is absent", "no column for wgt_y1, cost_y2"):
+    assert rows_of(stacked.select("dupersid", "panel", "age_y1", "cost_y1")) == [
+        ("007", 18, None, 5.0), ("100000001", 19, 41.0, None)
+    ]
+    for warning in (
+        "anonymous has no dupersid", "broken is unreadable", "absent is absent", "no column for wgt_y1, cost_y2"
+    ):
         assert warning in caplog.text
     assert "bmi_rd1" not in caplog.text
     assert "util_ip_y1" not in caplog.text

@@ -59,12 +59,18 @@ def test_questions_can_be_limited_to_sets_of_parts(spark):
     random = np.random.default_rng(0)
     rows = pd.DataFrame({"part": random.integers(3, size=20_000), "x": random.normal(50, 1, 20_000)})
     rows.loc[::3, "x"] = 50.0
-    statistics = OrderStatistics(small_table(spark, rows.itertuples(index=False), "part int, x double"), ["x"], "part", True)
-    wanted = [Quantile("x", share, parts) for share in (0.1, 0.5, 0.85) for parts in (frozenset([0, 2]), frozenset([1]))]
+    statistics = OrderStatistics(
+        small_table(spark, rows.itertuples(index=False), "part int, x double"), ["x"], "part", True
+    )
+    wanted = [
+        Quantile("x", share, parts) for share in (0.1, 0.5, 0.85) for parts in (frozenset([0, 2]), frozenset([1]))
+    ]
     for (_, share, parts), found in statistics.quantiles(wanted).items():
         own = rows.x[rows.part.isin(parts)]
         assert found == pytest.approx(own.quantile(share), rel=1e-14)
-        assert statistics.moments("x", parts) == pytest.approx((0, len(own), own.mean(), own.var() * (len(own) - 1), own.min(), own.max()))
+        assert statistics.moments("x", parts) == pytest.approx(
+            (0, len(own), own.mean(), own.var() * (len(own) - 1), own.min(), own.max())
+        )
 
 
 @pytest.mark.parametrize("n_groups", [3, order_statistics.MAX_PARTS + 50], ids=["few", "many"])

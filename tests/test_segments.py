@@ -31,13 +31,17 @@ def plane(spark, rows):
 def test_a_tie_goes_to_the_lower_centre_and_a_constant_column_is_ignored(spark):
     rows = plane(spark, [(0, 0.1), (1, 0.1), (2, 0.1)])
     assigned = Segments(fit_scaler(rows, "xy"), [(2, 50), (0, 0.1)]).assign(rows)
-    assert rows_of(assigned.select("x", "care_cluster", "sq_distance")) == [(0, 1, 0), (1, 0, pytest.approx(1.5)), (2, 0, 0)]
+    assert rows_of(assigned.select("x", "care_cluster", "sq_distance")) == [
+        (0, 1, 0), (1, 0, pytest.approx(1.5)), (2, 0, 0)
+    ]
 
 
 def test_planted_clusters_are_recovered_from_more_points_than_the_seeding_sample(spark):
     planted = "CASE WHEN id < 5 THEN 3 WHEN id < 3000 THEN 2 WHEN id < 12000 THEN 1 ELSE 0 END AS planted"
     rows = spark.range(40_000).selectExpr(planted)
-    rows = rows.selectExpr("planted", "array(0, 30, 0, 3000)[planted] + randn(1) AS x", "array(0, 0, 90, 900)[planted] + randn(2) AS y")
+    rows = rows.selectExpr(
+        "planted", "array(0, 30, 0, 3000)[planted] + randn(1) AS x", "array(0, 0, 90, 900)[planted] + randn(2) AS y"
+    )
     assigned = fit_segments(rows, ["x", "y"]).assign(rows)
     assert rows_of(assigned.select("planted", "care_cluster").distinct()) == [(0, 0), (1, 1), (2, 2), (3, 3)]
 
@@ -62,13 +66,17 @@ def test_refined_profiles_follow_plain_lloyd(spark, small_data, cohort):
     refined = to_pandas(segments.refine_segment_centers(spark, small_data)).sort_values("care_cluster")
     assert list(refined.n_rows) == list(np.bincount(labels))
     np.testing.assert_allclose(on_cohort_scale(refined[COUNTS], cohort), centers, rtol=1e-9)
-    np.testing.assert_allclose(refined.inertia, np.bincount(labels, ((points - centers[labels]) ** 2).sum(axis=1)), rtol=1e-9)
+    np.testing.assert_allclose(
+        refined.inertia, np.bincount(labels, ((points - centers[labels]) ** 2).sum(axis=1)), rtol=1e-9
+    )
 
 
 def test_fitted_segments_are_converged_and_as_tight_as_plain_restarts(spark, small_data, cohort):
     points = brute_force.standardized(cohort[COUNTS])
     fitted = to_pandas(segments.fit_care_segments(spark, small_data)).set_index("row_id").loc[cohort.index]
-    distances = brute_force.squared_distances(points, np.array([points[fitted.care_cluster == n].mean(axis=0) for n in range(4)]))
+    distances = brute_force.squared_distances(
+        points, np.array([points[fitted.care_cluster == n].mean(axis=0) for n in range(4)])
+    )
     assert (distances.argmin(axis=1) == fitted.care_cluster).all()
     np.testing.assert_allclose(fitted.sq_distance, distances.min(axis=1), rtol=1e-9)
     assert fitted.sq_distance.sum() <= 1.1 * brute_force.best_inertia(points, 4)
@@ -83,27 +91,37 @@ def test_the_sweep_reports_each_cluster_count_truly(spark, small_data, cohort):
         assert list(clusters.n_rows) == list(np.bincount(distances.argmin(axis=1)))
         np.testing.assert_allclose(clusters.inertia, distances.min(axis=1).sum())
         assert clusters.inertia.max() <= 1.1 * brute_force.best_inertia(points, k)
-        np.testing.assert_allclose(clusters.silhouette, brute_force.silhouettes(points, distances.argmin(axis=1)).mean(), atol=0.02)
+        np.testing.assert_allclose(
+            clusters.silhouette, brute_force.silhouettes(points, distances.argmin(axis=1)).mean(), atol=0.02
+        )
 
 
 def test_the_segment_report_describes_the_saved_clusters(spark, small_data, cohort, tmp_path):
     report = segments.care_segment_report(spark, small_data, str(tmp_path))
     clusters = pd.read_parquet(tmp_path / "care_clusters.parquet").set_index("row_id").care_cluster
     members = cohort.join(clusters).groupby("care_cluster")
-    expected = members[list(SEGMENT_PROFILE_MEASURES)].mean().assign(n_rows=members.size()).reset_index()[report.columns]
+    profiles = members[list(SEGMENT_PROFILE_MEASURES)].mean().assign(n_rows=members.size())
+    expected = profiles.reset_index()[report.columns]
     assert expected.n_rows.sum() == len(cohort)
     assert_same_rows(report, expected)
     assert_same_rows(read_csv_report(tmp_path / "care_cluster_profiles.csv"), expected)
-    np.testing.assert_allclose(read_csv_report(tmp_path / "care_cluster_cost_boxes.csv")["median"], members.cost_y2_adj.median())
+    np.testing.assert_allclose(
+        read_csv_report(tmp_path / "care_cluster_cost_boxes.csv")["median"], members.cost_y2_adj.median()
+    )
 
 
-@pytest.mark.parametrize(("job", "tolerance"), [(segments.segment_silhouette, 1e-12), (segments.approx_segment_silhouette, 0.02)])
+@pytest.mark.parametrize(
+    ("job", "tolerance"), [(segments.segment_silhouette, 1e-12), (segments.approx_segment_silhouette, 0.02)]
+)
 def test_cohort_silhouettes_match_comparing_all_rows(spark, small_data, cohort, job, tolerance):
     points = brute_force.standardized(cohort[COUNTS])
     labels = brute_force.squared_distances(points, on_cohort_scale(CARE_PROFILES, cohort)).argmin(axis=1)
-    scores, found = brute_force.silhouettes(points, labels), to_pandas(job(spark, small_data)).sort_values("care_cluster")
+    scores = brute_force.silhouettes(points, labels)
+    found = to_pandas(job(spark, small_data)).sort_values("care_cluster")
     assert list(found.n_rows) == list(np.bincount(labels))
-    np.testing.assert_allclose(found.cluster_silhouette, np.bincount(labels, scores) / np.bincount(labels), atol=tolerance)
+    np.testing.assert_allclose(
+        found.cluster_silhouette, np.bincount(labels, scores) / np.bincount(labels), atol=tolerance
+    )
     np.testing.assert_allclose(found.overall_silhouette, scores.mean(), atol=tolerance)
 
 
@@ -123,7 +141,9 @@ def test_a_single_cluster_has_no_silhouette(spark):
 
 
 def test_a_sample_estimates_the_silhouette_of_large_and_tiny_clusters(spark):
-    points = spark.range(30_000).selectExpr("randn(1) AS x", "exp(randn(2)) AS y", "IF(id = 0, 15000, 1 + id % 2) AS weight")
+    points = spark.range(30_000).selectExpr(
+        "randn(1) AS x", "exp(randn(2)) AS y", "IF(id = 0, 15000, 1 + id % 2) AS weight"
+    )
     points = points.selectExpr("*", "IF(y > 30, 2, int(x > 0.5)) AS label")
     assert importance_sample(points, "xy", 4096, ["label"]).count() < 15_000
     exact = to_pandas(silhouette(points, "xy", "label")).sort_values("label")
