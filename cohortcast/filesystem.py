@@ -64,6 +64,10 @@ class DraftFolder:
     path: str
     keep: bool = False
 
+    @property
+    def name(self) -> str:
+        return self.path.rsplit("/", 1)[1]
+
 
 @contextmanager
 def draft_folder(spark: SparkSession, parent: str, label: str) -> Iterator[DraftFolder]:

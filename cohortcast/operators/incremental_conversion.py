@@ -59,5 +59,5 @@ class IncrementalConversion:
                 log.warning("Discarding what a stopped run wrote to %s", path_of(dataset))
                 write_parquet(small_table(self.spark, [], layout.schema), path_of(dataset))
         report = convert_archives(archives, layouts, path_of)
-        self._ledger.upsert(report.withColumn("run_no", F.lit(run_no)))
+        self._ledger.upsert(report.withColumn("run_no", F.lit(run_no)), overwrites=False)
         log_outcomes(report)

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.functions.sql import listed, named, quoted
-from cohortcast.sources.keyed_table import KeyedTable, latest_rows
+from cohortcast.runtime import SMALL_TABLE_ROWS
+from cohortcast.sources.keyed_table import KeyedTable
 
 
 def repeated_ids(frame: DataFrame, id_column: str, panel: str, values: Sequence[str]) -> DataFrame:
@@ -23,6 +24,12 @@ def repeated_ids(frame: DataFrame, id_column: str, panel: str, values: Sequence[
     return per_id.where("n_rows > 1").withColumn("finding", F.expr(finding))
 
 
+def latest_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key, the row that is greatest in ``order``. Spark drops each task's losers before the shuffle."""
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    return frame.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
+
+
 def merge_latest(table: KeyedTable, batch: DataFrame, order: Sequence[str]) -> None:
     """Merge versions into a table that keeps, per key, the one that is greatest in ``order``.
 
@@ -30,17 +37,18 @@ def merge_latest(table: KeyedTable, batch: DataFrame, order: Sequence[str]) -> N
     written. So the result is the same however the versions are batched, and a replay changes nothing.
     """
     newest = latest_rows(batch, table.keys, order)
-    if table.version():
-        # For a small batch Spark broadcasts these keys, and the stored table is then filtered without a shuffle.
-        known = table.read().join(batch.select(*table.keys).distinct(), table.keys, "left_semi")
-        stored = known.select(*table.keys, *named(_stored=f"struct({listed(order)})"))
-        is_newer = f"_stored IS NULL OR struct({listed(order)}) > _stored"
-        newest = newest.join(stored, table.keys, "left").where(is_newer).select(*batch.columns)
-    table.upsert(newest)
-
-
-def arrival_batches(history: DataFrame, arrival: Column, n_batches: int) -> list[DataFrame]:
-    """Cut a table into consecutive batches by a whole number, never null, that grows with arrival."""
+    if table.version() == 0:
+        table.replace(newest)
+        return
+    stored = table.read().select(*table.keys, *named(_stored=f"struct({listed(order)})"))
+    if batch.count() <= SMALL_TABLE_ROWS:
+        stored = stored.join(F.broadcast(batch), table.keys, "left_semi")
+    changes = newest.join(stored, table.keys, "left").where(f"_stored IS NULL OR struct({listed(order)}) > _stored")
+    table.upsert(changes, overwrites=F.col("_stored").isNotNull())
+
+
+def arrival_batches(history: DataFrame, arrival: str, n_batches: int) -> list[DataFrame]:
+    """Cut a table into consecutive batches by an integer column, never null, that grows with arrival."""
     first, last = (end or 0 for end in history.agg(F.min(arrival), F.max(arrival)).first())
     edges = [first + (last + 1 - first) * batch // n_batches for batch in range(n_batches + 1)]
-    return [history.where(arrival.between(start, stop - 1)) for start, stop in pairwise(edges)]
+    return [history.where(F.col(arrival).between(start, stop - 1)) for start, stop in pairwise(edges)]

@@ -35,7 +35,7 @@ class PersonStore:
 def upsert_person_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = 3) -> DataFrame:
     """Merge the delivered person rows, batch by batch, into a stored panel, and return its current rows."""
     store = PersonStore(spark, out_dir or scratch_folder(spark, "persons"))
-    for batch in arrival_batches(person_rows(spark, data_dir), F.col(ROW_ID), n_batches):
+    for batch in arrival_batches(person_rows(spark, data_dir), ROW_ID, n_batches):
         store.merge(batch)
     current = store.current.read().drop("recorded_at")
     return current.select(*PERSON_KEY, *current.drop(*PERSON_KEY).columns)
@@ -52,7 +52,7 @@ def add_panel(table: KeyedTable, panel: DataFrame, factors: Mapping[int, float])
     pooled = flag_cost_paths(saved.unionByName(materialize(unseen, "new-rows"), allowMissingColumns=True))
     is_unchanged = "is_jumper <=> was_jumper AND is_stable_low <=> was_stable_low"
     changes = materialize(pooled.where(f"NOT ({is_unchanged})"), "changes")
-    table.upsert(changes)
+    table.upsert(changes, overwrites=F.col("was_jumper").isNotNull())
     return changes.withColumn("change_kind", F.expr("IF(was_jumper IS NULL, 'added', 'relabelled')"))
 
 

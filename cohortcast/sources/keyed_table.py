@@ -4,35 +4,33 @@ import json
 from bisect import bisect_left
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortcast import filesystem
+from cohortcast.functions.sql import quoted
 from cohortcast.runtime import union_all
 
-MAX_PENDING_UPDATES = 8
-
-
-def latest_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the row that is greatest in ``order``. Spark drops each task's losers before the shuffle."""
-    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
-    return frame.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
+MAX_FOLDERS = 16
+# Data folders are named like partitions: written=VERSION-ID/overwrites=BOOLEAN. Only the rows of a folder
+# where the latter is true can hide rows that were written earlier.
+WRITTEN, OVERWRITES = "written", "overwrites"
 
 
 class KeyedTable:
-    """A base folder of Parquet files, plus the few folders of changed rows written since.
+    """A base folder of Parquet files, plus the few folders of new and changed rows written since.
 
-    An update writes only the changed rows, to a new folder, and then publishes a numbered manifest that
-    lists the folders in force. A stop at any moment therefore leaves the previous state readable. When more
-    than ``max_pending`` updates have gathered they are folded into a new base. There is one writer at a time.
+    An update writes only its own rows, to a new folder, and then publishes a numbered manifest that lists
+    the folders in force. A stop at any moment therefore leaves the previous state readable. When more than
+    ``max_folders`` have gathered they are folded into a new base. There is one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], max_pending: int = MAX_PENDING_UPDATES):
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], max_folders: int = MAX_FOLDERS):
         self.spark = spark
         self.folder = folder
         self.keys = list(keys)
-        self.max_pending = max_pending
+        self.max_folders = max_folders
 
     def version(self) -> int:
         """How many times the table has been written or changed. Bisection spares listing a long history."""
@@ -46,46 +44,61 @@ class KeyedTable:
         return bisect_left(range(1, beyond), True, key=is_unpublished)
 
     def read(self) -> DataFrame:
-        """The current rows."""
+        """The current rows. While the overwriting rows are few, Spark broadcasts their keys and shuffles nothing."""
         return self._merged(*self._manifest(self.version()))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._publish(self.version() + 1, rows.schema, [self._write(rows, keep_empty=True)])
+        version = self.version() + 1
+        self._publish(version, rows.schema, self._write_base(rows, version))
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or overwrite ``rows``, whose keys are unique and not null. No rows, no new version."""
-        version = self.version()
-        if version == 0:
+    def upsert(self, rows: DataFrame, overwrites: Column | bool = True) -> None:
+        """Insert or overwrite ``rows``, whose keys are unique and not null. No rows, no new version.
+
+        ``overwrites`` may be false for rows whose key is known to be new, which spares readers the lookup.
+        """
+        version = self.version() + 1
+        if version == 1:
             self.replace(rows)
             return
-        schema, folders = self._manifest(version)
-        if update := self._write(rows.to(schema), keep_empty=False):
-            folders.append(update)
-            if len(folders) - 1 > self.max_pending:
-                folders = [self._write(self._merged(schema, folders), keep_empty=True)]
-            self._publish(version + 1, schema, folders)
+        schema, folders = self._manifest(version - 1)
+        marked = rows.withColumn(OVERWRITES, F.lit(overwrites)).to(StructType(list(schema)).add(OVERWRITES, "boolean"))
+        if added := self._write_update(marked, version):
+            folders += added
+            if len(folders) > self.max_folders:
+                folders = self._write_base(self._merged(schema, folders), version)
+            self._publish(version, schema, folders)
 
     def unused_folders(self) -> list[str]:
         """The data folders that the current version does not read. Removing them is left to a retention job."""
-        in_force = self._manifest(self.version())[1]
+        in_force = {name.split("/")[0] for name in self._manifest(self.version())[1]}
         names = filesystem.list_names(self.spark, self.folder)
-        return [f"{self.folder}/{name}" for name in names if name.startswith("rows-") and name not in in_force]
+        return [f"{self.folder}/{name}" for name in names if name.startswith(WRITTEN) and name not in in_force]
 
     def _merged(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        base, *updates = [self.spark.read.schema(schema).parquet(f"{self.folder}/{name}") for name in folders]
-        if not updates:
-            return base
-        numbered = union_all([update.withColumn("_update", F.lit(number)) for number, update in enumerate(updates)])
-        changed = latest_rows(numbered, self.keys, ["_update"]).drop("_update") if len(updates) > 1 else updates[0]
-        return changed.unionByName(base.join(numbered, self.keys, "left_anti"))
-
-    def _write(self, rows: DataFrame, keep_empty: bool) -> str | None:
-        """Write rows to a new folder and return its name."""
-        with filesystem.draft_folder(self.spark, self.folder, "rows") as draft:
-            rows.write.mode("append").parquet(draft.path)
-            draft.keep = keep_empty or not self.spark.read.schema(rows.schema).parquet(draft.path).isEmpty()
-        return draft.path.rsplit("/", 1)[1] if draft.keep else None
+        def scan(names: Sequence[str]) -> DataFrame:
+            reader = self.spark.read.schema(schema).option("basePath", self.folder)
+            return reader.parquet(*(f"{self.folder}/{name}" for name in names))
+
+        rows = scan(folders).alias("earlier")
+        if overwriting := [name for name in folders if name.endswith(f"{OVERWRITES}=true")]:
+            same_key = " AND ".join(f"earlier.{key} = later.{key}" for key in map(quoted, self.keys))
+            is_overwritten = F.expr(f"{same_key} AND earlier.{WRITTEN} < later.{WRITTEN}")
+            rows = rows.join(scan(overwriting).alias("later"), is_overwritten, "left_anti")
+        return rows.drop(WRITTEN, OVERWRITES)
+
+    def _write_base(self, rows: DataFrame, version: int) -> list[str]:
+        with filesystem.draft_folder(self.spark, self.folder, f"{WRITTEN}={version:010d}") as draft:
+            rows.write.parquet(f"{draft.path}/{OVERWRITES}=false")
+            draft.keep = True
+        return [f"{draft.name}/{OVERWRITES}=false"]
+
+    def _write_update(self, rows: DataFrame, version: int) -> list[str]:
+        with filesystem.draft_folder(self.spark, self.folder, f"{WRITTEN}={version:010d}") as draft:
+            rows.write.mode("append").partitionBy(OVERWRITES).parquet(draft.path)
+            filled = [name for name in filesystem.list_names(self.spark, draft.path) if name.startswith(OVERWRITES)]
+            draft.keep = bool(filled)
+        return [f"{draft.name}/{name}" for name in filled]
 
     def _publish(self, version: int, schema: StructType, folders: Sequence[str]) -> None:
         manifest = {"schema": schema.toNullable().jsonValue(), "folders": folders}

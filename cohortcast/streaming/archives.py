@@ -7,7 +7,7 @@ from cohortcast.functions.sql import named
 from cohortcast.operators.incremental_conversion import IncrementalConversion
 from cohortcast.runtime import scratch_folder
 from cohortcast.sources.landing import Landing, archives_among
-from cohortcast.streaming.replay import ARCHIVE_FEED, replay
+from cohortcast.streaming.feeds import ARCHIVE_FEED, backfill
 
 
 def conversion_job(files: DataFrame, layouts_dir: str, out_dir: str) -> DataStreamWriter:
@@ -26,7 +26,7 @@ def conversion_job(files: DataFrame, layouts_dir: str, out_dir: str) -> DataStre
 def stream_convert_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the landed archives through conversion, and total the outcome per dataset."""
     out_dir = out_dir or scratch_folder(spark, "streamed-archives")
-    replay(spark, data_dir, ARCHIVE_FEED, lambda files: conversion_job(files, data_dir, out_dir))
+    backfill(spark, data_dir, out_dir, ARCHIVE_FEED, lambda files: conversion_job(files, data_dir, out_dir))
     return (
         IncrementalConversion(spark, out_dir)
         .ledger()

@@ -15,7 +15,7 @@ from cohortcast.operators.cohort import cohort_condition
 from cohortcast.operators.metrics import precision_recall, usable_scores
 from cohortcast.runtime import scratch_folder
 from cohortcast.sources.keyed_table import KeyedTable
-from cohortcast.streaming.replay import PERSON_FEED, SCORE_FEED, replay
+from cohortcast.streaming.feeds import PERSON_FEED, SCORE_FEED, backfill
 
 
 def intake_quality(persons: DataFrame) -> DataFrame:
@@ -63,18 +63,19 @@ def monitor_job(totals: DataFrame, out_dir: str) -> DataStreamWriter:
 
 
 def read_monitor(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The state that a monitor last published."""
     return _monitor_table(spark, out_dir).read()
 
 
 def stream_intake_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the person rows through the intake monitor, and return its final state."""
     out_dir = out_dir or scratch_folder(spark, "intake-monitor")
-    replay(spark, data_dir, PERSON_FEED, lambda persons: monitor_job(intake_quality(persons), out_dir))
+    backfill(spark, data_dir, out_dir, PERSON_FEED, lambda persons: monitor_job(intake_quality(persons), out_dir))
     return read_monitor(spark, out_dir)
 
 
 def stream_score_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the delivered scores through the model monitor, and return its final state."""
     out_dir = out_dir or scratch_folder(spark, "score-monitor")
-    replay(spark, data_dir, SCORE_FEED, lambda scores: monitor_job(monthly_model_quality(scores), out_dir))
+    backfill(spark, data_dir, out_dir, SCORE_FEED, lambda scores: monitor_job(monthly_model_quality(scores), out_dir))
     return read_monitor(spark, out_dir)

@@ -15,7 +15,7 @@ from cohortcast.presets import PERSON_KEY, ROW_ID, VERSION_ORDER
 from cohortcast.runtime import scratch_folder
 from cohortcast.sources.keyed_table import KeyedTable
 from cohortcast.sources.tables import read_price_factors, read_table, table_path
-from cohortcast.streaming.replay import PERSON_FEED, replay
+from cohortcast.streaming.feeds import PERSON_FEED, backfill
 
 STREAMED_FEATURES = (
     "cost_y1_adj",
@@ -43,7 +43,7 @@ def stream_cohort_features(spark: SparkSession, data_dir: str, out_dir: str | No
     """Stream the person rows through cleaning, and return the table of their row-level features."""
     out_dir = out_dir or scratch_folder(spark, "streamed-features")
     factors = read_price_factors(spark, data_dir)
-    replay(spark, data_dir, PERSON_FEED, lambda persons: cohort_features_job(persons, factors, out_dir))
+    backfill(spark, data_dir, out_dir, PERSON_FEED, lambda persons: cohort_features_job(persons, factors, out_dir))
     return read_table(spark, out_dir, "cohort_features")
 
 
@@ -78,5 +78,5 @@ def stream_current_risk(spark: SparkSession, data_dir: str, out_dir: str | None
     """Stream new and corrected person rows through the scorecard, and return every person's current risk."""
     out_dir = out_dir or scratch_folder(spark, "streamed-risk")
     factors = read_price_factors(spark, data_dir)
-    replay(spark, data_dir, PERSON_FEED, lambda persons: current_risk_job(persons, factors, out_dir))
+    backfill(spark, data_dir, out_dir, PERSON_FEED, lambda persons: current_risk_job(persons, factors, out_dir))
     return read_current_risk(spark, out_dir)

@@ -89,7 +89,7 @@ def test_a_folder_of_loose_files_converts_twice_to_the_same_tables(spark, tmp_pa
 
 
 def test_a_stopped_run_is_redone_without_loss_or_doubling(spark, tmp_path, monkeypatch):
-    def stop(*_):
+    def stop(*_, **__):
         raise InterruptedError
 
     layouts = layout_files(spark, {"asp.txt": VISITS_LAYOUT, "bsp.txt": VISITS_LAYOUT})

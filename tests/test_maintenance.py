@@ -1,5 +1,6 @@
 """Stored tables that are updated in batches or from streams."""
 
+import os
 from datetime import date, datetime
 
 import pytest
@@ -13,9 +14,9 @@ from cohortcast.runtime import small_table
 from cohortcast.sources.keyed_table import KeyedTable
 from cohortcast.sources.tables import SCORES_SCHEMA
 from cohortcast.streaming import monitors
-from cohortcast.streaming.persons import current_risk_job, read_current_risk
-from cohortcast.streaming.replay import PERSON_FEED, SCORE_FEED, catch_up
-from tests.samples import NAN, persons
+from cohortcast.streaming.feeds import PERSON_FEED, SCORE_FEED, catch_up
+from cohortcast.streaming.persons import current_risk_job, read_current_risk, stream_cohort_features
+from tests.samples import NAN, persons, random_persons
 from tests.support import assert_same_rows, files_under, rows_of
 
 
@@ -28,7 +29,7 @@ def stop(*_):
 
 
 def test_updates_are_folded_into_a_new_base_without_changing_the_rows(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], max_pending=2), {}
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"], max_folders=3), {}
     for step in range(5):
         changes = {step: step, step // 2: -step}
         table.upsert(small_table(spark, [(value, key) for key, value in changes.items()], "value int, key int"))
@@ -117,3 +118,15 @@ def test_a_monitor_that_stops_after_publishing_counts_nothing_twice(spark, tmp_p
         ("m", date(2015, 1, 1), 1, 1, 0, 0.25, 0.0, None),
         ("m", date(2020, 5, 1), 1, 1, 1, 0.75, 1.0, 1.0),
     ]
+
+
+@pytest.mark.parametrize("n_files", [1, 7], ids=["copied into files", "read in place"])
+def test_a_backfill_takes_every_row_once_however_old_its_file_and_however_often_it_runs(spark, tmp_path, n_files):
+    history, out = persons(spark, *random_persons(60)), tmp_path / "out"
+    history.repartition(n_files).write.parquet(str(tmp_path / "person_panel.parquet"))
+    os.utime(max((tmp_path / "person_panel.parquet").glob("part-*")), (0, 0))
+    for _ in range(2):
+        streamed = stream_cohort_features(spark, str(tmp_path), str(out))
+        assert rows_of(streamed.select("row_id")) == rows_of(clean_cohort(history).select("row_id"))
+    assert (out / "history").exists() == (n_files == 1)
+    assert len(list((out / "progress/commits").glob("[0-9]"))) == 3
