@@ -1,6 +1,6 @@
 """Row-level features. Each function takes column names and returns a native Spark expression.
 
-A missing value fails every test, so flags are 0 or 1 and never null.
+Cleaning has turned NaN into null by the time these apply. A null fails every test, so flags are always 0 or 1.
 """
 
 from collections.abc import Mapping, Sequence

@@ -87,7 +87,7 @@ class KMeans:
         return self._iterate([np.array(centers, dtype=float)], STANDSTILL, max_iterations)[0]
 
     def fit(self, counts: Sequence[int], starts: int = STARTS, seed: int = presets.SEED) -> list[Clustering]:
-        """The best of ``starts`` k-means++ starts for each cluster count, judged on all rows.
+        """The best of ``starts`` k-means++ starts for each cluster count, by inertia over all rows.
 
         Clusters are numbered from the lightest use to the heaviest.
         """
@@ -102,7 +102,7 @@ class KMeans:
     def _seed(self, counts: Sequence[int], starts: int, seed: int) -> list[np.ndarray]:
         """Pick and warm up each start in a task of its own, on a bounded sample, to save passes over all points."""
         columns = self.scaler.columns
-        sample = importance_sample(self.scaler.standardize(self.points), columns, SEEDING_SAMPLE, seed=seed)
+        sample = self.scaler.standardize(importance_sample(self.points, self.scaler, SEEDING_SAMPLE, seed=seed))
         trials = sample.withColumn("k", F.explode(F.lit(list(counts))))
         trials = trials.withColumn("start", F.explode(F.lit(list(range(starts)))))
         n_tasks = min(len(counts) * starts, sample.sparkSession.sparkContext.defaultParallelism)

@@ -1,7 +1,7 @@
 """Rows as weighted points in standardised space, the form in which they are clustered.
 
 Use counts are small whole numbers, so billions of rows fall on comparatively few distinct points. Merging
-equal rows first shrinks every later pass, and the third of all people who use no care become one point.
+equal rows first shrinks every later pass, and the many persons who use no care become one point.
 """
 
 from collections.abc import Sequence
@@ -42,9 +42,10 @@ class Scaler:
 
 def fit_scaler(frame: DataFrame, columns: Sequence[str]) -> Scaler:
     require_columns(frame, columns, "standardise")
-    moments = frame.agg(*map(F.avg, columns), *map(F.stddev_pop, columns)).first()
-    means, sds = moments[: len(columns)], moments[len(columns) :]
-    return Scaler(tuple(columns), tuple(mean or 0.0 for mean in means), tuple(1 / sd if sd else 0.0 for sd in sds))
+    # Merging partial moments can leave a constant column with a deviation just above 0, so its range decides.
+    inverses = [f"IF(min({name}) < max({name}), try_divide(1, stddev_pop({name})), 0)" for name in map(quoted, columns)]
+    found = [value or 0.0 for value in frame.agg(*map(F.avg, columns), *map(F.expr, inverses)).first()]
+    return Scaler(tuple(columns), tuple(found[: len(columns)]), tuple(found[len(columns) :]))
 
 
 def distinct_points(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -53,25 +54,22 @@ def distinct_points(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def importance_sample(
-    points: DataFrame, columns: Sequence[str], size: int, by: Sequence[str] = (), seed: int = presets.SEED
+    points: DataFrame, scaler: Scaler, size: int, by: Sequence[str] = (), seed: int = presets.SEED
 ) -> DataFrame:
-    """A repeatable sample of standardised distinct points whose reweighted sums are unbiased.
+    """A repeatable sample of distinct points, reweighted so that sums over it are unbiased.
 
-    A point's chance grows with its weight and with its distance from the origin, so neither common points
+    A point's chance grows with its weight and with its distance from the mean, so neither common points
     nor outliers are missed (after Bachem, Lucic and Krause, "Scalable k-Means Clustering via Lightweight
     Coresets", 2018). A group of at most ``size`` points is kept whole. Of a larger one, between ``size``
     and three times ``size`` points are expected, however large it is.
     """
-    leverage = f"weight * ({' + '.join(f'{name} * {name}' for name in map(quoted, columns))})"
-    totals = points.groupBy(*by).agg(*named(_points="count(*)", _weight="sum(weight)", _leverage=f"sum({leverage})"))
+    rows = points.withColumn("_leverage", F.expr(f"weight * ({scaler.squared_distance_sql(scaler.means)})"))
+    totals = rows.groupBy(*by).agg(*named(_points="count(*)", _weights="sum(weight)", _leverages="sum(_leverage)"))
     if by:
-        measured = points.join(broadcast_if_small(totals), list(by))
+        rows = rows.join(broadcast_if_small(totals), list(by))
     else:
-        measured = points.withColumns({name: F.expr(literal(total)) for name, total in totals.first().asDict().items()})
-    shares = f"try_divide(1, _points), try_divide(weight, _weight), try_divide({leverage}, _leverage)"
-    chance = f"least(1D, {size} * greatest({shares}))"
-    draw = f"shiftrightunsigned(xxhash64({int(seed)}, {listed(f'_{n}' for n in range(len(columns)))}), 11) / {2**53}D"
-    # The draw ignores the last digits, which depend on the order in which the scaler's sums were taken.
-    rounded = {f"_{n}": F.expr(f"rint({quoted(column)} * 1e6) + 0D") for n, column in enumerate(columns)}
-    drawn = measured.withColumns({"_chance": F.expr(chance), **rounded}).where(f"{draw} < _chance")
+        rows = rows.withColumns({name: F.expr(literal(total)) for name, total in totals.first().asDict().items()})
+    share = "greatest(try_divide(1, _points), try_divide(weight, _weights), try_divide(_leverage, _leverages))"
+    draw = f"shiftrightunsigned(xxhash64({int(seed)}, {listed(scaler.columns)}), 11) / {2**53}D"
+    drawn = rows.withColumn("_chance", F.expr(f"least(1D, {size} * {share})")).where(f"{draw} < _chance")
     return drawn.withColumn("weight", F.expr("weight / _chance")).select(*points.columns)

@@ -22,8 +22,7 @@ def segment_sweep(frame: DataFrame, columns: Sequence[str], counts: Sequence[int
     for k, found in zip(counts, search.fit(counts), strict=True):
         centers.append(search.center_table(found).withColumns({"k": F.lit(k), "inertia": F.lit(found.inertias.sum())}))
         points.append(search.segments(found).assign(search.points).withColumn("k", F.lit(k)))
-    labelled = checkpoint(search.scaler.standardize(union_all(points)))
-    per_cluster = silhouette(labelled, columns, "care_cluster", ["k"], SAMPLE_POINTS)
+    per_cluster = silhouette(checkpoint(union_all(points)), search.scaler, "care_cluster", ["k"], SAMPLE_POINTS)
     overall = per_cluster.groupBy("k").agg(F.max("overall_silhouette").alias("silhouette"))
     compared = union_all(centers).join(overall, "k", "left")
     return compared.select("k", "care_cluster", "n_rows", *columns, "inertia", "silhouette")

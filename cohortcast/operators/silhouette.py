@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortcast.functions.sql import listed, named, quoted
-from cohortcast.operators.points import importance_sample
+from cohortcast.operators.points import Scaler, importance_sample
 from cohortcast.runtime import checkpoint
 
 BLOCK_POINTS = 4096
@@ -26,7 +26,7 @@ _STRIP_POINTS = 16
 
 def silhouette(
     points: DataFrame,
-    columns: Sequence[str],
+    scaler: Scaler,
     cluster: str,
     by: Sequence[str] = (),
     sample_points: int | None = None,
@@ -34,19 +34,20 @@ def silhouette(
 ) -> DataFrame:
     """Per cluster: ``n_rows``, its mean ``cluster_silhouette``, and its clustering's ``overall_silhouette``.
 
-    ``points`` holds standardised distinct points with their number of rows in ``weight``; each group of
+    ``points`` holds distinct points in original units, with their number of rows in ``weight``. Each group of
     ``by`` is a clustering of its own. A row alone in its cluster scores 0, and a single cluster gives null.
     With ``sample_points`` the silhouettes are estimates whose cost does not grow with the square of the input.
     """
+    columns = scaler.columns
     points = points.select(*by, cluster, *columns, "weight")
     sizes = points.groupBy(*by, cluster).agg(*named(n_rows="sum(weight)"))
     if sample_points:
-        points = importance_sample(points, columns, sample_points, [*by, cluster])
+        points = importance_sample(points, scaler, sample_points, [*by, cluster])
 
     point = [*by, cluster, *columns, "weight"]
     own = f"FILTER (WHERE other = {quoted(cluster)})"
     per_point = (
-        _distance_sums(checkpoint(points), columns, cluster, by, block_points)
+        _distance_sums(checkpoint(scaler.standardize(points)), columns, cluster, by, block_points)
         .groupBy(*point, "other")
         .agg(*named(distance="sum(distance)", other_size="sum(other_weight)"))
         .groupBy(*point)

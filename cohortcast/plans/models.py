@@ -115,6 +115,6 @@ def leak_free_two_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_quality_by_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well those forecasts came true in each later panel, with high cost judged by the earlier panels' cut."""
+    """How well those forecasts came true in each later panel, with high cost defined by the earlier panels' cut."""
     forecasts = _forecast_later_panels(cohort_features(spark, data_dir))
     return metrics.model_comparison(metrics.threshold_sweep(forecasts, HIGH_COST_LABEL, "score", ["panel"]), ["panel"])

@@ -52,8 +52,7 @@ def segment_silhouette(spark: SparkSession, data_dir: str, sample_points: int |
     segments, points = concurrently(
         spark, lambda: standing_segments(cohort), lambda: distinct_points(cohort, SEGMENT_FEATURES)
     )
-    standardized = segments.scaler.standardize(segments.assign(points))
-    return silhouette(standardized, SEGMENT_FEATURES, "care_cluster", sample_points=sample_points)
+    return silhouette(segments.assign(points), segments.scaler, "care_cluster", sample_points=sample_points)
 
 
 def approx_segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:

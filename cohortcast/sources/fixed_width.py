@@ -2,27 +2,25 @@
 
 Positions count characters, not bytes. A short line gives the characters it has, and no decimals are
 implied. Lines come as a DataFrame with ``line_text`` and, where datasets are mixed, ``dataset``.
+The tables of positions that are broadcast here are bounded by the size check in ``read_layouts``.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import chain
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.functions.cells import NUMBER, PADDING, cell_text, coerce_numeric, has_content
+from cohortcast.functions.cells import cell_text, coerce_numeric, has_content
 from cohortcast.functions.sql import named, quoted
 from cohortcast.runtime import small_table
+from cohortcast.sources.arrow_cutting import missing_counts, typed_records
 from cohortcast.sources.layouts import Field, Layout, Layouts
 
 # Spark finds a substring by walking the line from its start, so cutting every field takes time quadratic in
 # the record's width, and its generated code outgrows what the JVM compiles. Wider layouts are cut with Arrow.
 MAX_NATIVE_FIELDS = 32
-ARROW_SLAB_CHARS = 1 << 22
 # For the same reason, the cell-by-cell view first cuts a line into stretches of about this many characters.
 STRETCH_CHARS = 96
 
@@ -31,14 +29,14 @@ def read_fixed_width(lines: DataFrame, layout: Layout, max_native_fields: int =
     """The records of one dataset, with all its fields as typed columns. Blank lines are skipped."""
     records = lines.where(has_content("line_text")).select("line_text")
     if len(layout.fields) > max_native_fields:
-        return records.mapInArrow(partial(_record_batches, fields=layout.fields), layout.schema)
+        return records.mapInArrow(partial(typed_records, fields=layout.fields), layout.schema)
     cells = records.selectExpr(*(f"substr(line_text, {f.start}, {f.width}) AS {quoted(f.name)}" for f in layout.fields))
     return cells.select(*(_typed(f.name, f.is_string).alias(f.name, metadata=f.metadata) for f in layout.fields))
 
 
 def count_missing(lines: DataFrame, layouts: Layouts, key: str) -> DataFrame:
     """Per value of the string column ``key``: ``n_rows``, its records, and ``n_missing``, their null cells."""
-    count = partial(_missing_batches, fields={dataset: layout.fields for dataset, layout in layouts.items()}, key=key)
+    count = partial(missing_counts, fields={dataset: layout.fields for dataset, layout in layouts.items()}, key=key)
     records = _records_of(lines, layouts).select(*{"dataset", key, "line_text"})
     partials = records.mapInArrow(count, f"{quoted(key)} string, n_rows bigint, n_missing bigint")
     return partials.groupBy(key).agg(*named(n_rows="sum(n_rows)", n_missing="sum(n_missing)"))
@@ -103,64 +101,3 @@ def _stretches(fields: Sequence[Field]) -> Iterator[tuple[int, int, list[tuple]]
         before = min(field.start for field in group) - 1
         relative = [(field.name, field.start - before, field.width) for field in group]
         yield before + 1, max(field.end for field in group) - before, relative
-
-
-def _record_batches(batches: Iterator[pa.RecordBatch], fields: Sequence[Field]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for numbers, texts in _cut(batch["line_text"], fields):
-            numbers, texts = iter(np.ascontiguousarray(numbers.T)), iter(texts)
-            yield pa.record_batch(
-                {f.name: next(texts) if f.is_string else pa.array(next(numbers), from_pandas=True) for f in fields}
-            )
-
-
-def _missing_batches(
-    batches: Iterator[pa.RecordBatch], fields: Mapping[str, Sequence[Field]], key: str
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for dataset in batch["dataset"].unique():
-            rows = batch.filter(pc.equal(batch["dataset"], dataset))
-            missing = [
-                sum((text.is_null().to_numpy(zero_copy_only=False) for text in texts), np.isnan(numbers).sum(axis=1))
-                for numbers, texts in _cut(rows["line_text"], fields[dataset.as_py()])
-            ]
-            per_key = pa.table({key: rows[key], "missing": np.concatenate(missing)}).group_by(key, use_threads=False)
-            totals = per_key.aggregate([("missing", "count"), ("missing", "sum")])
-            yield from totals.rename_columns([key, "n_rows", "n_missing"]).to_batches()
-
-
-def _cut(lines: pa.Array, fields: Sequence[Field]) -> Iterator[tuple[np.ndarray, list[pa.Array]]]:
-    """For one bounded slab of lines after another: the numeric fields as a matrix, and each string field."""
-    numeric = [field for field in fields if not field.is_string]
-    longest = pc.max(pc.binary_length(lines)).as_py() or 0
-    spans = [np.arange(field.start - 1, min(field.end, longest)) for field in numeric]
-    width = min(longest, max((field.end for field in numeric), default=0))
-    step = max(1, ARROW_SLAB_CHARS // max(width, sum(map(len, spans)), len(fields)))
-    for first in range(0, len(lines), step):
-        slab = lines.slice(first, step)
-        yield _slab_numbers(slab, spans, width), [_slab_text(slab, field) for field in fields if field.is_string]
-
-
-def _slab_text(lines: pa.Array, field: Field) -> pa.Array:
-    text = pc.utf8_trim(pc.utf8_slice_codeunits(lines, field.start - 1, field.end), PADDING)
-    return pc.if_else(pc.equal(text, ""), None, text)
-
-
-def _slab_numbers(lines: pa.Array, spans: Sequence[np.ndarray], width: int) -> np.ndarray:
-    """Lines by fields, with NaN for null. ``spans`` holds each field's character positions."""
-    if not any(map(len, spans)):
-        return np.full((len(lines), len(spans)), np.nan)
-    # Equally long lines with one byte per character form a matrix. No number holds a letter outside ASCII,
-    # so such a letter can be reduced to any byte that is no part of a number either.
-    padded = pc.utf8_rpad(pc.utf8_slice_codeunits(lines, 0, width), width)
-    encoded = np.frombuffer(padded.buffers()[2], np.uint8, pc.sum(pc.binary_length(padded)).as_py())
-    characters = np.minimum(encoded[encoded & 0xC0 != 0x80], 0x7F).reshape(len(lines), width)
-
-    offsets = np.append(0, np.tile([len(span) for span in spans], len(lines))).cumsum(dtype=np.int32)
-    gathered = characters.take(np.concatenate(spans), axis=1)
-    cells = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(gathered))
-    # Answers are mostly short codes, so each distinct cell is checked and parsed only once.
-    coded = cells.dictionary_encode()
-    text = pc.utf8_trim(coded.dictionary, PADDING)
-    numbers = pc.if_else(pc.match_substring_regex(text, rf"\A{NUMBER}\z"), text, None).cast(pa.float64())
-    return numbers.to_numpy(zero_copy_only=False)[coded.indices.to_numpy()].reshape(len(lines), len(spans))

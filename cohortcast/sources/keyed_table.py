@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from cohortcast import filesystem
 from cohortcast.functions.sql import quoted
-from cohortcast.runtime import union_all
 
 MAX_FOLDERS = 16
 # Data folders are named like partitions: written=VERSION-ID/overwrites=BOOLEAN. Only the rows of a folder

@@ -52,20 +52,20 @@ class Landing(NamedTuple):
         )
 
 
-def _dataset_of(path: str, suffix: str) -> Column:
-    return F.expr(f"substring_index(left({path}, length({path}) - {len(suffix)}), '/', -1)")
+def _without_suffix(name: str, suffix: str) -> Column:
+    return F.expr(f"left({name}, length({name}) - {len(suffix)})")
 
 
 def layout_files_among(files: DataFrame) -> DataFrame:
     """Keep the files whose ``file_name`` is a layout's, and add their ``dataset``."""
     layouts = files.where(F.col("file_name").endswith(LAYOUT_SUFFIX))
-    return layouts.withColumn("dataset", _dataset_of("file_name", LAYOUT_SUFFIX))
+    return layouts.withColumn("dataset", _without_suffix("file_name", LAYOUT_SUFFIX))
 
 
 def archives_among(files: DataFrame) -> DataFrame:
     """Keep the files whose ``file_path`` is an archive's, and add their ``dataset``."""
     archives = files.where(F.col("file_path").endswith(ARCHIVE_SUFFIX))
-    return archives.withColumn("dataset", _dataset_of("file_path", ARCHIVE_SUFFIX))
+    return archives.withColumn("dataset", F.substring_index(_without_suffix("file_path", ARCHIVE_SUFFIX), "/", -1))
 
 
 def pair_raw_files(layout_files: DataFrame, archives: DataFrame) -> DataFrame:

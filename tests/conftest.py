@@ -4,10 +4,17 @@ import pytest
 
 from cohortcast.session import build_session
 
+SMALL_TABLE_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session("local[*]", SMALL_TABLE_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 
 from cohortcast.operators.kmeans import KMeans, Segments, fit_segments
-from cohortcast.operators.points import distinct_points, fit_scaler, importance_sample
+from cohortcast.operators.points import Scaler, distinct_points, fit_scaler, importance_sample
 from cohortcast.operators.silhouette import silhouette
 from cohortcast.plans import segments
 from cohortcast.plans.inputs import cohort_features
@@ -13,6 +13,7 @@ from tests import brute_force
 from tests.support import assert_same_rows, read_csv_report, rows_of, to_pandas
 
 COUNTS = list(SEGMENT_FEATURES)
+UNSCALED = Scaler(("x", "y"), means=(0.0, 0.0), inverse_sds=(1.0, 1.0))
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +37,11 @@ def test_a_tie_goes_to_the_lower_centre_and_a_constant_column_is_ignored(spark):
     ]
 
 
+def test_a_constant_column_stays_constant_when_partial_moments_are_merged(spark):
+    rows = spark.range(0, 343, numPartitions=7).selectExpr("double(sign(id + 1)) AS x")
+    assert fit_scaler(rows, "x").inverse_sds == (0.0,)
+
+
 def test_planted_clusters_are_recovered_from_more_points_than_the_seeding_sample(spark):
     planted = "CASE WHEN id < 5 THEN 3 WHEN id < 3000 THEN 2 WHEN id < 12000 THEN 1 ELSE 0 END AS planted"
     rows = spark.range(40_000).selectExpr(planted)
@@ -130,14 +136,15 @@ def test_silhouettes_do_not_depend_on_the_blocks(spark, block_points):
     coordinates = np.random.default_rng(0).poisson(3, (300, 2)).astype(float)
     labels = np.append(2, coordinates[1:].sum(axis=1) > 6)
     rows = small_table(spark, zip(*coordinates.T, labels, strict=True), "x double, y double, label int")
-    found = silhouette(distinct_points(rows, rows.columns), "xy", "label", block_points=block_points).orderBy("label")
+    points = distinct_points(rows, rows.columns)
+    found = silhouette(points, UNSCALED, "label", block_points=block_points).orderBy("label")
     expected = np.bincount(labels, brute_force.silhouettes(coordinates, labels)) / np.bincount(labels)
     assert [row.cluster_silhouette for row in found.collect()] == pytest.approx(list(expected), abs=1e-12)
 
 
 def test_a_single_cluster_has_no_silhouette(spark):
-    points = small_table(spark, [(0, 0, 2), (0, 1, 1)], "label int, x double, weight bigint")
-    assert rows_of(silhouette(points, "x", "label")) == [(0, 3, None, None)]
+    points = small_table(spark, [(0, 0, 0, 2), (0, 1, 0, 1)], "label int, x double, y double, weight bigint")
+    assert rows_of(silhouette(points, UNSCALED, "label")) == [(0, 3, None, None)]
 
 
 def test_a_sample_estimates_the_silhouette_of_large_and_tiny_clusters(spark):
@@ -145,10 +152,10 @@ def test_a_sample_estimates_the_silhouette_of_large_and_tiny_clusters(spark):
         "randn(1) AS x", "exp(randn(2)) AS y", "IF(id = 0, 15000, 1 + id % 2) AS weight"
     )
     points = points.selectExpr("*", "IF(y > 30, 2, int(x > 0.5)) AS label")
-    assert importance_sample(points, "xy", 4096, ["label"]).count() < 15_000
-    exact = to_pandas(silhouette(points, "xy", "label")).sort_values("label")
-    estimate = to_pandas(silhouette(points, "xy", "label", sample_points=4096)).sort_values("label")
+    assert importance_sample(points, UNSCALED, 4096, ["label"]).count() < 15_000
+    exact = to_pandas(silhouette(points, UNSCALED, "label")).sort_values("label")
+    estimate = to_pandas(silhouette(points, UNSCALED, "label", sample_points=4096)).sort_values("label")
     assert list(estimate.n_rows) == list(exact.n_rows)
     np.testing.assert_allclose(estimate.cluster_silhouette, exact.cluster_silhouette, atol=0.03)
     np.testing.assert_allclose(estimate.overall_silhouette, exact.overall_silhouette, atol=0.02)
-    assert_same_rows(silhouette(points.repartition(3), "xy", "label", sample_points=4096), estimate)
+    assert_same_rows(silhouette(points.repartition(3), UNSCALED, "label", sample_points=4096), estimate)
