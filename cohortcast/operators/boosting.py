@@ -12,6 +12,10 @@ from cohortcast.operators.encoding import Encoding, InputSpec, fit_encoding
 from cohortcast.operators.logistic import class_sizes, with_prediction
 from cohortcast.runtime import checkpoint
 
+# Every level of every tree is a Spark job, so tiny tasks and a long lineage are paid for 600 times over.
+MIN_ROWS_PER_TASK = 16_000
+TREES_PER_CHECKPOINT = 5
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -42,7 +46,7 @@ def fit_boosted_trees(
     training: DataFrame, spec: InputSpec, label: str, settings: BoostingSettings = STUDY_BOOSTING
 ) -> BoostedTrees:
     """Fit MLlib's gradient-boosted trees, with log loss and without class weights, on all given rows."""
-    class_sizes(training, label)
+    (sizes,) = class_sizes(training, label)
     encoding = fit_encoding(training, spec)
     learner = GBTClassifier(
         featuresCol="_vector",
@@ -53,9 +57,10 @@ def fit_boosted_trees(
         maxBins=settings.max_bins,
         minInstancesPerNode=settings.min_rows_per_leaf,
         seed=settings.seed,
+        checkpointInterval=TREES_PER_CHECKPOINT,
     )
-    # Every tree level is a job that ships its input's lineage to the tasks, so that lineage is cut first.
-    trees = learner.fit(checkpoint(_with_vector(training, encoding).select("_vector", label)))
+    vectors = _with_vector(training, encoding).select("_vector", label)
+    trees = learner.fit(checkpoint(vectors.coalesce(max(1, sum(sizes) // MIN_ROWS_PER_TASK))))
     return BoostedTrees(encoding, trees.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol(""))
 
 

@@ -14,10 +14,6 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A job's passes repeat a few hundred generated classes; the default cache would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Streaming state on disk instead of on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column operation is slow on tables this wide.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

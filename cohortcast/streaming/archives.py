@@ -1,16 +1,16 @@
 """Converting archives as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from cohortcast.functions.sql import named
 from cohortcast.operators.incremental_conversion import IncrementalConversion
 from cohortcast.runtime import scratch_folder
 from cohortcast.sources.landing import Landing, archives_among
 from cohortcast.streaming.feeds import ARCHIVE_FEED, backfill
+from cohortcast.streaming.job import StreamingJob
 
 
-def conversion_job(files: DataFrame, layouts_dir: str, out_dir: str) -> DataStreamWriter:
+def conversion_job(files: DataFrame, layouts_dir: str, out_dir: str) -> StreamingJob:
     """Add each batch's records to the per-dataset tables, and list every archive, rejected or not, in the ledger.
 
     The ledger makes a batch that is repeated after a stop harmless. Layouts are read anew for each batch.
@@ -20,7 +20,7 @@ def conversion_job(files: DataFrame, layouts_dir: str, out_dir: str) -> DataStre
         spark = batch.sparkSession
         IncrementalConversion(spark, out_dir).run(batch, Landing(spark, layouts_dir).layout_files())
 
-    return archives_among(files).writeStream.foreachBatch(convert).option("checkpointLocation", f"{out_dir}/progress")
+    return StreamingJob(files.sparkSession, archives_among(files).writeStream.foreachBatch(convert), out_dir)
 
 
 def stream_convert_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,12 +4,12 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from cohortcast import filesystem
 from cohortcast.functions.sql import named
 from cohortcast.sources import tables
 from cohortcast.sources.sinks import write_parquet
+from cohortcast.streaming.job import StreamingJob
 
 MIN_BACKFILL_BATCHES = 3
 MAX_FILES_PER_BATCH = 4000
@@ -34,13 +34,8 @@ PERSON_FEED = Feed("person_panel", tables.PERSON_ROWS_SCHEMA)
 SCORE_FEED = Feed("model_scores", tables.SCORES_SCHEMA)
 
 
-def catch_up(job: DataStreamWriter) -> None:
-    """Start a job from its saved progress, let it handle everything that has arrived, and stop it."""
-    job.trigger(availableNow=True).start().awaitTermination()
-
-
 def backfill(
-    spark: SparkSession, data_dir: str, out_dir: str, feed: Feed, job: Callable[[DataFrame], DataStreamWriter]
+    spark: SparkSession, data_dir: str, out_dir: str, feed: Feed, job: Callable[[DataFrame], StreamingJob]
 ) -> None:
     """Run a job over a feed's whole stored history. Calling this again resumes it.
 
@@ -53,8 +48,8 @@ def backfill(
         folder = _split_into_files(tables.read_table(spark, data_dir, feed.table, feed.schema), f"{out_dir}/history")
         n_files, first_file = _count_files(spark, folder)
     files_per_batch = min(MAX_FILES_PER_BATCH, max(1, n_files // (MIN_BACKFILL_BATCHES - 1)))
-    catch_up(job(feed.stream(spark, folder, pathGlobFilter=first_file)))
-    catch_up(job(feed.stream(spark, folder, maxFilesPerTrigger=files_per_batch)))
+    job(feed.stream(spark, folder, pathGlobFilter=first_file)).catch_up()
+    job(feed.stream(spark, folder, maxFilesPerTrigger=files_per_batch)).catch_up()
 
 
 def _count_files(spark: SparkSession, table_path: str) -> tuple[int, str]:

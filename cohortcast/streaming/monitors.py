@@ -2,11 +2,10 @@
 
 Neither sets a watermark: a row counts in its own month however late it comes, and a copy is recognised
 however long after the original. The monthly totals are tiny. The score monitor's record of seen rows grows
-with the stream, so it wants the RocksDB state store, which ``build_session`` selects.
+with the stream, so state is kept in RocksDB rather than on the heap.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from cohortcast import presets
 from cohortcast.functions.columns import month_start, non_negative
@@ -15,7 +14,17 @@ from cohortcast.operators.cohort import cohort_condition
 from cohortcast.operators.metrics import precision_recall, usable_scores
 from cohortcast.runtime import scratch_folder
 from cohortcast.sources.keyed_table import KeyedTable
+from cohortcast.sources.tables import read_table
 from cohortcast.streaming.feeds import PERSON_FEED, SCORE_FEED, backfill
+from cohortcast.streaming.job import StreamingJob
+
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+ROWS_PER_STATE_STORE = 20_000_000
 
 
 def intake_quality(persons: DataFrame) -> DataFrame:
@@ -52,14 +61,19 @@ def _monitor_table(spark: SparkSession, out_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{out_dir}/monitor", keys=[])
 
 
-def monitor_job(totals: DataFrame, out_dir: str) -> DataStreamWriter:
-    """Publish a streaming aggregate after every batch. Readers always see one whole state of it."""
+def monitor_job(totals: DataFrame, out_dir: str, n_state_stores: int = 1) -> StreamingJob:
+    """Publish a streaming aggregate after every batch. Readers always see one whole state of it.
+
+    Spark fixes the number of state stores at the first start. One is enough for monthly totals alone,
+    because every task aggregates its rows before the shuffle.
+    """
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
         _monitor_table(batch.sparkSession, out_dir).replace(batch)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
-    return writer.option("checkpointLocation", f"{out_dir}/progress")
+    settings = STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(n_state_stores)}
+    return StreamingJob(totals.sparkSession, writer, out_dir, settings)
 
 
 def read_monitor(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -77,5 +91,11 @@ def stream_intake_quality(spark: SparkSession, data_dir: str, out_dir: str | Non
 def stream_score_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the delivered scores through the model monitor, and return its final state."""
     out_dir = out_dir or scratch_folder(spark, "score-monitor")
-    backfill(spark, data_dir, out_dir, SCORE_FEED, lambda scores: monitor_job(monthly_model_quality(scores), out_dir))
+    n_scores = read_table(spark, data_dir, SCORE_FEED.table, SCORE_FEED.schema).count()
+    n_state_stores = max(spark.sparkContext.defaultParallelism, n_scores // ROWS_PER_STATE_STORE)
+
+    def job(scores: DataFrame) -> StreamingJob:
+        return monitor_job(monthly_model_quality(scores), out_dir, n_state_stores)
+
+    backfill(spark, data_dir, out_dir, SCORE_FEED, job)
     return read_monitor(spark, out_dir)

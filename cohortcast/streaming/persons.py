@@ -4,7 +4,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from cohortcast.operators.cohort import clean_cohort, clean_values, cohort_condition
 from cohortcast.operators.features import row_features
@@ -16,6 +15,7 @@ from cohortcast.runtime import scratch_folder
 from cohortcast.sources.keyed_table import KeyedTable
 from cohortcast.sources.tables import read_price_factors, read_table, table_path
 from cohortcast.streaming.feeds import PERSON_FEED, backfill
+from cohortcast.streaming.job import StreamingJob
 
 STREAMED_FEATURES = (
     "cost_y1_adj",
@@ -29,14 +29,14 @@ STREAMED_FEATURES = (
 )
 
 
-def cohort_features_job(persons: DataFrame, factors: Mapping[int, float], out_dir: str) -> DataStreamWriter:
+def cohort_features_job(persons: DataFrame, factors: Mapping[int, float], out_dir: str) -> StreamingJob:
     """Append each cohort row's features to ``cohort_features``, exactly once.
 
     Flags that depend on the whole cohort's quantiles are left to the batch jobs.
     """
     features = row_features(clean_cohort(persons), factors).select(ROW_ID, "dupersid", "panel", *STREAMED_FEATURES)
     writer = features.writeStream.format("parquet").option("path", table_path(out_dir, "cohort_features"))
-    return writer.option("checkpointLocation", f"{out_dir}/progress")
+    return StreamingJob(persons.sparkSession, writer, out_dir)
 
 
 def stream_cohort_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -53,7 +53,7 @@ def _risk_table(spark: SparkSession, out_dir: str) -> KeyedTable:
 
 def current_risk_job(
     persons: DataFrame, factors: Mapping[int, float], out_dir: str, model: LogisticModel = SCORECARD
-) -> DataStreamWriter:
+) -> StreamingJob:
     """Keep the score of each person's current version in a stored table.
 
     A person who leaves the cohort stays there as a marked row, so that an older version arriving later
@@ -66,7 +66,7 @@ def current_risk_job(
         merge_latest(_risk_table(batch.sparkSession, out_dir), batch, VERSION_ORDER)
 
     writer = scored.select(*PERSON_KEY, *VERSION_ORDER, "in_cohort", "score", "predicted").writeStream
-    return writer.foreachBatch(merge).option("checkpointLocation", f"{out_dir}/progress")
+    return StreamingJob(persons.sparkSession, writer.foreachBatch(merge), out_dir)
 
 
 def read_current_risk(spark: SparkSession, out_dir: str) -> DataFrame:

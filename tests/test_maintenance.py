@@ -14,7 +14,7 @@ from cohortcast.runtime import small_table
 from cohortcast.sources.keyed_table import KeyedTable
 from cohortcast.sources.tables import SCORES_SCHEMA
 from cohortcast.streaming import monitors
-from cohortcast.streaming.feeds import PERSON_FEED, SCORE_FEED, catch_up
+from cohortcast.streaming.feeds import PERSON_FEED, SCORE_FEED
 from cohortcast.streaming.persons import current_risk_job, read_current_risk, stream_cohort_features
 from tests.samples import NAN, persons, random_persons
 from tests.support import assert_same_rows, files_under, rows_of
@@ -92,7 +92,7 @@ def test_a_removed_person_is_not_brought_back_by_an_older_version(spark, tmp_pat
 
     def deliver(*rows) -> list[tuple]:
         persons(spark, *rows).write.mode("append").parquet(inbox)
-        catch_up(current_risk_job(PERSON_FEED.stream(spark, inbox), {}, out))
+        current_risk_job(PERSON_FEED.stream(spark, inbox), {}, out).catch_up()
         return rows_of(read_current_risk(spark, out).select("dupersid", "row_id"))
 
     assert deliver(version(1, "a", 3), version(2, "b", 3, age_y1=17), version(3, None, 3)) == [("a", 1)]
@@ -103,10 +103,10 @@ def test_a_removed_person_is_not_brought_back_by_an_older_version(spark, tmp_pat
 def test_a_monitor_that_stops_after_publishing_counts_nothing_twice(spark, tmp_path, monkeypatch):
     inbox, out = str(tmp_path / "inbox"), str(tmp_path / "out")
     resent, late = (1, "m", 0.75, 1, datetime(2020, 5, 31, 23, 59)), (2, "m", 0.25, 1, datetime(2015, 1, 1))
-    replace = KeyedTable.replace
+    replace, settings = KeyedTable.replace, spark.conf.getAll
 
     def run() -> None:
-        catch_up(monitors.monitor_job(monitors.monthly_model_quality(SCORE_FEED.stream(spark, inbox)), out))
+        monitors.monitor_job(monitors.monthly_model_quality(SCORE_FEED.stream(spark, inbox)), out, 3).catch_up()
 
     small_table(spark, [resent], SCORES_SCHEMA).write.parquet(inbox)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -118,6 +118,8 @@ def test_a_monitor_that_stops_after_publishing_counts_nothing_twice(spark, tmp_p
         ("m", date(2015, 1, 1), 1, 1, 0, 0.25, 0.0, None),
         ("m", date(2020, 5, 1), 1, 1, 1, 0.75, 1.0, 1.0),
     ]
+    assert len(list((tmp_path / "out/progress/state/0").glob("[0-9]*"))) == 3
+    assert spark.conf.getAll == settings
 
 
 @pytest.mark.parametrize("n_files", [1, 7], ids=["copied into files", "read in place"])
