@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cohortcast import presets
 from cohortcast.operators.encoding import Encoding, InputSpec, fit_encoding
-from cohortcast.operators.logistic import class_sizes, with_prediction
+from cohortcast.operators.sampling import class_sizes
+from cohortcast.operators.scoring import with_prediction
 from cohortcast.runtime import checkpoint
 
 # Every level of every tree is a Spark job, so tiny tasks and a long lineage are paid for 600 times over.

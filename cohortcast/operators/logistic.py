@@ -1,29 +1,26 @@
 """Class-balanced logistic regression with an L2 penalty.
 
-The design matrix is long and narrow, and its complete sets of indicators are collinear. L-BFGS needs a
-hundred or more passes over such a table for each model. Newton's method needs about seven, and here
-the models of all folds share them.
+The design matrix is long and narrow, and its complete sets of indicators are collinear. MLlib's L-BFGS
+needs dozens of passes over such a table for each model. Newton's method needs about six, and here the
+models of all folds share them.
 """
 
 import logging
-from collections import Counter
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import partial
-from typing import NamedTuple, Self
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast import presets
-from cohortcast.errors import SingleClassError, require_columns
-from cohortcast.functions.columns import threshold_flag
-from cohortcast.functions.sql import literal, named, quoted
+from cohortcast.errors import require_columns
 from cohortcast.operators.block_sums import BlockSums
 from cohortcast.operators.encoding import InputSpec, Term, encode_block, fit_encodings
 from cohortcast.operators.order_statistics import Parts
-from cohortcast.runtime import collect_small, concurrently, small_table
+from cohortcast.operators.sampling import class_sizes
+from cohortcast.operators.scoring import INTERCEPT, LogisticModel
+from cohortcast.runtime import concurrently
 
 log = logging.getLogger(__name__)
 
@@ -32,100 +29,10 @@ MAX_PASSES = 100
 MAX_TERMS = 400
 # Newton's method doubles its correct digits with each step, so after one this small the rest is negligible.
 LAST_STEP = 1e-3
-INTERCEPT = "intercept"
-COEFFICIENTS_SCHEMA = (
-    "slot int, feature string, code double, fill_value double, mean double, sd double, coefficient double"
-)
 
 _LABEL, _PART = "_label", "_part"
 
 
-@dataclass(frozen=True)
-class LogisticModel:
-    """A fitted model with its encoding. Scoring is a plain expression, so it also works on a stream."""
-
-    terms: tuple[Term, ...]
-    coefficients: tuple[float, ...]
-    intercept: float
-
-    @classmethod
-    def from_weights(cls, weights: Mapping[str, float], intercept: float, fills: Mapping[str, float]) -> Self:
-        """A model of unscaled inputs."""
-        terms = tuple(Term(name, fill_value=fills.get(name)) for name in weights)
-        return cls(terms, tuple(weights.values()), intercept)
-
-    @classmethod
-    def from_table(cls, table: DataFrame) -> Self:
-        """The model that ``coefficient_table`` describes."""
-        *rows, last = sorted(collect_small(table.select("slot", *Term._fields, "coefficient"), "coefficients"))
-        return cls(tuple(Term(*row[1:-1]) for row in rows), tuple(row.coefficient for row in rows), last.coefficient)
-
-    def coefficient_table(self, spark: SparkSession) -> DataFrame:
-        """The whole model, one row per term, the intercept last."""
-        weighted = zip((*self.terms, Term(INTERCEPT)), (*self.coefficients, self.intercept), strict=True)
-        rows = [(slot, *term, weight) for slot, (term, weight) in enumerate(weighted)]
-        return small_table(spark, rows, COEFFICIENTS_SCHEMA)
-
-    def parameters(self) -> dict[tuple[str, str], float | dict[float, float]]:
-        """The model with its scaling multiplied out, keyed by (role, input).
-
-        An input has a ``slope`` or a map of ``levels`` to log-odds, and may have a ``fill`` value.
-        """
-        parameters = {("constant", INTERCEPT): self.intercept}
-        for term, weight in zip(self.terms, self.coefficients, strict=True):
-            if term.fill_value is not None:
-                parameters["fill", term.feature] = term.fill_value
-            if term.code is None:
-                parameters["slope", term.feature] = slope = weight / (term.sd or 1.0)
-                parameters["constant", INTERCEPT] -= slope * (term.mean or 0.0)
-            else:
-                parameters.setdefault(("levels", term.feature), {})[term.code] = weight
-        return parameters
-
-    def probability_sql(self) -> str:
-        """The probability of class 1."""
-        return _probability_sql({key: literal(value) for key, value in self.parameters().items()})
-
-    def score_rows(self, frame: DataFrame) -> DataFrame:
-        """Add ``score``, the probability of class 1, and the 0/1 decision ``predicted``."""
-        require_columns(frame, [term.feature for term in self.terms], "apply the model")
-        return with_prediction(frame.withColumn("score", F.expr(self.probability_sql())))
-
-
-def _probability_sql(parameters: Mapping[tuple[str, str], str]) -> str:
-    """The logistic function of the log-odds, given SQL for each of a model's ``parameters``."""
-    addends = [parameters["constant", INTERCEPT]]
-    for (role, feature), parameter in parameters.items():
-        value = f"coalesce({quoted(feature)}, {parameters.get(('fill', feature), literal(None))})"
-        if role == "slope":
-            addends.append(f"{value} * {parameter}")
-        elif role == "levels":
-            addends.append(f"coalesce(try_element_at({parameter}, {value}), 0D)")
-    return f"1 / (1 + exp(-({' + '.join(addends)})))"
-
-
-def score_by_part(frame: DataFrame, models: Mapping[int, LogisticModel], part: str, name: str) -> DataFrame:
-    """Add the probability that the model of each row's ``part`` gives it.
-
-    Rows look their parameters up in a table of one row per model. One expression per model would make the
-    generated method too long for the JVM to compile. An input that a model lacks has no effect in it.
-    """
-    parameters = {number: model.parameters() for number, model in models.items()}
-    columns, fields, rows = {}, [f"{quoted(part)} int"], {number: [number] for number in models}
-    for role, feature in sorted(set().union(*parameters.values())):
-        kind, neutral = ("map<double, double>", {}) if role == "levels" else ("double", 0.0)
-        columns[role, feature] = quoted(f"_{role}_{feature}")
-        fields.append(f"{columns[role, feature]} {kind} NOT NULL")
-        for number, own in parameters.items():
-            rows[number].append(own.get((role, feature), neutral))
-    table = small_table(frame.sparkSession, rows.values(), ", ".join(fields))
-    return frame.join(F.broadcast(table), part).select(*frame.columns, *named(**{name: _probability_sql(columns)}))
-
-
-def with_prediction(scored: DataFrame) -> DataFrame:
-    return scored.withColumn("predicted", threshold_flag("score", presets.DECISION_CUT))
-
-
 class TrainingSet(NamedTuple):
     """One model to fit: its terms, its rows' class sizes, and the parts of the table that those rows are in."""
 
@@ -134,29 +41,6 @@ class TrainingSet(NamedTuple):
     parts: Parts = None
 
 
-def class_sizes(
-    frame: DataFrame, label: str, part: str | None = None, training_sets: Sequence[Parts] = (None,)
-) -> list[tuple[int, int]]:
-    """The number of rows of class 0 and of class 1 in each training set. Fails unless both occur."""
-    require_columns(frame, [label], "fit a classifier")
-    counted = frame.groupBy(*named(part=quoted(part) if part else "0", label=quoted(label))).agg(*named(n="count(*)"))
-    counts = collect_small(counted, "classes")
-    if strange := {row.label for row in counts} - {0, 1}:
-        raise ValueError(f"The label {label} must be 0 or 1, but also holds {strange.pop()}")
-    found = []
-    for parts in training_sets:
-        sizes = Counter()
-        for row in counts:
-            sizes[row.label] += row.n if parts is None or row.part in parts else 0
-        if not (sizes[0] and sizes[1]):
-            raise SingleClassError(
-                f"Cannot fit a model of {label}: the training rows must hold both classes,"
-                f" but {sizes[0]} are of class 0 and {sizes[1]} of class 1"
-            )
-        found.append((sizes[0], sizes[1]))
-    return found
-
-
 def describe_training(
     frame: DataFrame, spec: InputSpec, label: str, part: str | None = None, training_sets: Sequence[Parts] = (None,)
 ) -> list[TrainingSet]:

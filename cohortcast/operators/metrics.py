@@ -1,12 +1,12 @@
 """Exact evaluation of scores against a rare 0/1 outcome, per group.
 
 Rows are first merged per distinct score, so scores are never binned and ties are handled exactly. Curves
-and areas all derive from the ``threshold_sweep``. Rows without a score or with another label are ignored.
+and areas all derive from the ``threshold_sweep``, which ignores rows without a score or with another label.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast import presets
@@ -40,7 +40,7 @@ def _outcomes(frame: DataFrame, label: str, score: str, by: Sequence[str]) -> Da
     return labelled.select(*by, nan_as_null(score).alias("threshold"), F.col(label).alias("_label"))
 
 
-def _class_counts() -> list:
+def _class_counts() -> list[Column]:
     return named(pos="count_if(_label = 1)", neg="count_if(_label = 0)")
 
 
@@ -149,7 +149,7 @@ def screening_lift(sweep: DataFrame, top_percents: Sequence[int], by: Sequence[s
 
 
 def calibration_table(frame: DataFrame, label: str, score: str, by: Sequence[str] = (), n_bins: int = 10) -> DataFrame:
-    """Mean score against observed share, in equal-width, right-closed bins of [0, 1] numbered from 1."""
+    """Mean score against observed share of ``usable_scores``, in equal, right-closed bins numbered from 1."""
     bin_number = bucketize(score, [edge / n_bins for edge in range(1, n_bins)], right_closed=True) + 1
     return frame.groupBy(*by, bin_number.alias("bin")).agg(
         *named(

@@ -5,16 +5,18 @@ Those few keys are found exactly by ``OrderStatistics``; rows are then assigned
 a sort or a shuffle, and the result does not depend on how they are stored.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast import presets
+from cohortcast.errors import SingleClassError, require_columns
 from cohortcast.functions.sql import listed, literal, named, quoted
-from cohortcast.operators.order_statistics import OrderStatistics, Rank
+from cohortcast.operators.order_statistics import OrderStatistics, Parts, Rank
 from cohortcast.operators.running_totals import running_totals
-from cohortcast.runtime import materialize
+from cohortcast.runtime import collect_small, materialize
 
 FOLD_COUNT = 5
 TEST_PERCENT = 20
@@ -79,6 +81,29 @@ def stratified_split(
     return frame.withColumn("is_test", holdout_flag(frame, label, key, test_percent, seed))
 
 
+def class_sizes(
+    frame: DataFrame, label: str, part: str | None = None, training_sets: Sequence[Parts] = (None,)
+) -> list[tuple[int, int]]:
+    """The number of rows of class 0 and of class 1 in each training set. Fails unless both occur."""
+    require_columns(frame, [label], "fit a classifier")
+    counted = frame.groupBy(*named(part=quoted(part) if part else "0", label=quoted(label))).agg(*named(n="count(*)"))
+    counts = collect_small(counted, "classes")
+    if strange := {row.label for row in counts} - {0, 1}:
+        raise ValueError(f"The label {label} must be 0 or 1, but also holds {strange.pop()}")
+    found = []
+    for parts in training_sets:
+        sizes = Counter()
+        for row in counts:
+            sizes[row.label] += row.n if parts is None or row.part in parts else 0
+        if not (sizes[0] and sizes[1]):
+            raise SingleClassError(
+                f"Cannot fit a model of {label}: the training rows must hold both classes,"
+                f" but {sizes[0]} are of class 0 and {sizes[1]} of class 1"
+            )
+        found.append((sizes[0], sizes[1]))
+    return found
+
+
 def balanced_weights(frame: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Per label and class: ``n_rows`` and the ``class_weight`` that gives all classes the same total weight."""
     classes = frame.unpivot([], list(labels), "label_name", "class_value")

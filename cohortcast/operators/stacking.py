@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.operators import logistic, sampling
 from cohortcast.operators.encoding import InputSpec
+from cohortcast.operators.scoring import LogisticModel, score_by_part
 from cohortcast.runtime import concurrently
 
 LATENT_SCORE = "prob_latent_risk"
@@ -17,7 +18,7 @@ class TwoStageFit(NamedTuple):
     """The rows, with ``fold`` and the latent score added, and the second stage's model."""
 
     rows: DataFrame
-    model: logistic.LogisticModel
+    model: LogisticModel
 
 
 def out_of_fold_scores(
@@ -31,7 +32,7 @@ def out_of_fold_scores(
     folded = sampling.stratified_folds(frame, label, key, n_folds)
     others = sampling.training_folds(n_folds)
     models = logistic.fit_logistic_models(folded, spec, label, "fold", list(others.values()))
-    return logistic.score_by_part(folded, dict(zip(others, models, strict=True)), "fold", LATENT_SCORE)
+    return score_by_part(folded, dict(zip(others, models, strict=True)), "fold", LATENT_SCORE)
 
 
 def fit_two_stage(

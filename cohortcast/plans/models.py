@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cohortcast import presets
 from cohortcast.operators import boosting, metrics, profile, stacking
-from cohortcast.operators.logistic import LogisticModel, fit_logistic
+from cohortcast.operators.logistic import fit_logistic
 from cohortcast.operators.sampling import stratified_split
+from cohortcast.operators.scoring import LogisticModel
 from cohortcast.operators.stacking import LATENT_SCORE
 from cohortcast.plans.inputs import cohort_features
 from cohortcast.plans.model_inputs import IS_EARLIER_PANEL, LABELS, input_spec, with_labels_and_segments

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.operators.cohort import clean_cohort, clean_values, cohort_condition
 from cohortcast.operators.features import row_features
-from cohortcast.operators.logistic import LogisticModel
+from cohortcast.operators.scoring import LogisticModel
 from cohortcast.operators.versions import merge_latest
 from cohortcast.plans.models import SCORECARD
 from cohortcast.presets import PERSON_KEY, ROW_ID, VERSION_ORDER

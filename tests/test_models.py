@@ -3,6 +3,8 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from cohortcast import presets
@@ -10,7 +12,8 @@ from cohortcast.errors import SingleClassError
 from cohortcast.operators.block_sums import BlockSums
 from cohortcast.operators.boosting import BoostingSettings, fit_boosted_trees
 from cohortcast.operators.encoding import InputSpec, Term, fit_encoding
-from cohortcast.operators.logistic import LogisticModel, fit_logistic
+from cohortcast.operators.logistic import fit_logistic
+from cohortcast.operators.scoring import LogisticModel
 from cohortcast.operators.stacking import LATENT_SCORE, out_of_fold_scores
 from cohortcast.plans import model_inputs, model_inputs_sql, models
 from cohortcast.plans.inputs import cohort_features
@@ -81,6 +84,18 @@ def test_out_of_fold_scores_of_odd_rows_match_five_separate_fits(odd_rows):
     np.testing.assert_allclose(found[LATENT_SCORE], brute_force.out_of_fold_scores(found, ODD_SPEC, "label"), rtol=1e-4)
 
 
+def test_mllib_finds_the_same_optimum(odd_rows):
+    rows = odd_rows.coalesce(1)
+    model = fit_logistic(rows, ODD_SPEC, "label")
+    vectors = rows.withColumn("features", array_to_vector(F.expr(fit_encoding(rows, ODD_SPEC).array_sql())))
+    balanced = vectors.withColumn("weight", F.expr("IF(label = 1, 2, 2 / 3)"))
+    # MLlib penalises the mean loss, not the sum.
+    other = LogisticRegression(weightCol="weight", regParam=1 / 200, standardization=False, tol=1e-12).fit(balanced)
+    np.testing.assert_allclose(
+        [*model.coefficients, model.intercept], [*other.coefficients, other.intercept], atol=1e-3
+    )
+
+
 def test_separable_classes_converge(spark):
     rows = spark.range(5000).selectExpr("id AS row_id", "pow(id, 3) AS x", "int(id >= 4990) AS label")
     model = fit_logistic(rows, InputSpec(("x",)), "label")
