@@ -1,13 +1,15 @@
 """The landing folder: layouts named ``DATASETsp.txt`` and archives named ``DATASETdat.zip``."""
 
+import re
 from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast import filesystem
 from cohortcast.functions.sql import named
-from cohortcast.runtime import broadcast_if_small
+from cohortcast.runtime import broadcast_if_small, small_table, union_all
 from cohortcast.sources.tables import read_table, table_path
 
 LAYOUT_SUFFIX = "sp.txt"
@@ -44,12 +46,18 @@ class Landing(NamedTuple):
     def _loose(self, suffix: str) -> DataFrame:
         root = filesystem.qualified(self.spark, self.folder).rstrip("/") + "/"
         reader = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
-        return reader.load(self.folder).selectExpr(
+        scan = reader.load(self.folder)
+        files = scan.selectExpr(
             f"substr(path, {len(root) + 1}) AS file_path",
             "convert_timezone('UTC', modificationTime) AS landed_at",
             "length AS n_bytes",
             "content AS file_bytes",
         )
+        # Spark lists an empty file but reads no row for it, and a failed download must not go unreported.
+        root_path = re.sub(r"^\w+:(//[^/]*)?", "", root)
+        listing = [(unquote(urlsplit(uri).path).removeprefix(root_path),) for uri in scan.inputFiles()]
+        empty = small_table(self.spark, listing, "file_path string").join(files, "file_path", "left_anti")
+        return union_all([files, empty.selectExpr("file_path", "0L AS n_bytes", "X'' AS file_bytes")])
 
 
 def _without_suffix(name: str, suffix: str) -> Column:

@@ -50,6 +50,7 @@ def test_delivered_archives_convert_like_the_plain_version(spark, data, tmp_path
 
 
 def test_a_folder_of_loose_files_converts_twice_to_the_same_tables(spark, tmp_path):
+    # A made-up landing folder with awkward names and deliberately broken files.
     files = {
         "visitssp.txt": VISITS_LAYOUT,
         "odd [1]%sp.txt": VISITS_LAYOUT,
@@ -59,6 +60,7 @@ def test_a_folder_of_loose_files_converts_twice_to_the_same_tables(spark, tmp_pa
         "may/visitsdat.zip": zipped({"v.dat": b"0001  2\n \n0002 NA\n"}),
         "june again/visitsdat.zip": zipped({"v.dat": b"0001  2\n"}),
         "july/visitsdat.zip": b"not an archive",
+        "july +#/visitsdat.zip": b"",
         "may/odd [1]%dat.zip": zipped({"v.dat": b"0009  9"}),
         "may/hollowdat.zip": zipped({"v.dat": b""}),
         "may/pagedat.zip": b"not an archive",
@@ -76,6 +78,7 @@ def test_a_folder_of_loose_files_converts_twice_to_the_same_tables(spark, tmp_pa
             ("odd [1]%", "may/odd [1]%dat.zip", "converted", 1, 2, 0),
             ("orphan", "may/orphandat.zip", "no_layout", None, None, None),
             ("page", "may/pagedat.zip", "bad_layout", None, None, None),
+            ("visits", "july +#/visitsdat.zip", "bad_archive", None, None, None),
             ("visits", "july/visitsdat.zip", "bad_archive", None, None, None),
             ("visits", "june again/visitsdat.zip", "converted", 1, 2, 0),
             ("visits", "may/visitsdat.zip", "converted", 2, 2, 1),

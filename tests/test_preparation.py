@@ -91,7 +91,7 @@ def test_undefined_ratios_rank_last_and_a_row_with_both_flags_is_a_case(spark):
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_salting_hot_keys_does_not_change_a_join(spark, how):
     rows = spark.range(6000).selectExpr("id", "int(CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END) AS key")
-    other = spark.range(0, 3000, 7).selectExpr("id AS key", "-id AS partner")
+    other = spark.range(0, 3000, 7).selectExpr("id / 2 AS key", "-id AS partner")
     assert rows_of(attach_columns(rows, other, ["key"], how)) == rows_of(
         rows.join(other, "key", how).select("id", "key", "partner")
     )
