@@ -28,7 +28,7 @@ MAX_PASSES = 100
 # Every task returns a square matrix with a side of this length at most, per model.
 MAX_TERMS = 400
 # Newton's method doubles its correct digits with each step, so after one this small the rest is negligible.
-LAST_STEP = 1e-3
+LAST_STEP = 1e-4
 
 _LABEL, _PART = "_label", "_part"
 

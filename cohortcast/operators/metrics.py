@@ -13,7 +13,7 @@ from cohortcast import presets
 from cohortcast.functions.columns import bucketize, nan_as_null
 from cohortcast.functions.sql import listed, literal, literal_array, named, quoted
 from cohortcast.operators.running_totals import running_totals
-from cohortcast.runtime import broadcast_if_small, checkpoint
+from cohortcast.runtime import broadcast_if_small, checkpoint, materialize
 
 # Aggregates over a sweep. The first counts tied pairs half. The second is the step sum; MLlib's
 # areaUnderPR is a trapezoid and gives another number.
@@ -50,8 +50,8 @@ def threshold_sweep(frame: DataFrame, label: str, score: str, by: Sequence[str]
     ``pos`` and ``neg`` count the rows with that score and ``pos_next`` and ``neg_next`` those with the next
     lower one; ``tp`` and ``fp`` count those with at least that score, ``positives`` and ``negatives`` all.
     """
-    tally = checkpoint(_outcomes(frame, label, score, by).groupBy(*by, "threshold").agg(*_class_counts()))
-    tally = tally.withColumn("point", F.expr("1L"))
+    per_score = _outcomes(frame, label, score, by).groupBy(*by, "threshold").agg(*_class_counts())
+    tally = materialize(per_score, "score-tally").withColumn("point", F.expr("1L"))
     summed = running_totals(tally, by, "threshold", ["pos", "neg", "point"], descending=True, with_next=True)
     return summed.select(
         *by,

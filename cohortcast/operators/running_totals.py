@@ -30,7 +30,7 @@ def running_totals(
 
     ``tally`` has one row per group and value of the double column ``order``, unless ``tie_break`` columns
     tell such rows apart. Rows with a null ``order`` are dropped. The tally is read three times, so it should
-    be checkpointed. ``with_next``, for a tally without ties, also adds the next row's weight as ``W_next``.
+    be stored. ``with_next``, for a tally without ties, also adds the next row's weight as ``W_next``.
     """
     rows = _with_ranges(tally.where(f"{quoted(order)} IS NOT NULL"), order)
     direction = "DESC" if descending else "ASC"

@@ -191,12 +191,10 @@ def attach_event_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     records = _same_named_fields(
         lines, medicine | condition, ["dupersid", "rxcode", "condcode"], ["panel", "rxyear", "rxpaid", "condyear"]
     ).withColumn("is_medicine", F.col("dataset").isin(list(medicine)))
-    events = records.selectExpr(
-        "dupersid",
-        "panel",
-        "stack(2, true, IF(is_medicine, rxyear, NULL), rxcode, rxpaid, false, condyear, condcode, 0D)"
-        " AS (is_purchase, year, code, paid)",
-    )
+    # Each record is read both ways. The reading that does not apply has no year, and is dropped for that.
+    as_purchase = named(is_purchase="true", year="IF(is_medicine, rxyear, NULL)", code="rxcode", paid="rxpaid")
+    as_condition = named(is_purchase="false", year="condyear", code="condcode", paid="0D")
+    events = records.select("dupersid", "panel", F.inline(F.array(F.struct(*as_purchase), F.struct(*as_condition))))
     person_year = ["dupersid", "panel", "year"]
     per_code = events.dropna(subset=person_year).groupBy(*person_year, "is_purchase", "code")
     totals = (

@@ -47,7 +47,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
-    """Like ``checkpoint``, for row-level tables: as Parquet they are compact and later passes prune columns."""
+    """Like ``checkpoint``, for large tables: as Parquet they are compact and later passes prune columns."""
     spark = frame.sparkSession
     path = scratch_folder(spark, label)
     frame.write.parquet(path)

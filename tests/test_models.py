@@ -81,7 +81,7 @@ def test_block_sums_cover_every_row_once(spark, fan_in):
 def test_out_of_fold_scores_of_odd_rows_match_five_separate_fits(odd_rows):
     found = by_row(out_of_fold_scores(odd_rows, ODD_SPEC, "label", "row_id"))
     assert list(found.fold) == list(brute_force.folds(found, "label"))
-    np.testing.assert_allclose(found[LATENT_SCORE], brute_force.out_of_fold_scores(found, ODD_SPEC, "label"), rtol=1e-4)
+    np.testing.assert_allclose(found[LATENT_SCORE], brute_force.out_of_fold_scores(found, ODD_SPEC, "label"), rtol=1e-7)
 
 
 def test_mllib_finds_the_same_optimum(odd_rows):
@@ -100,7 +100,7 @@ def test_separable_classes_converge(spark):
     rows = spark.range(5000).selectExpr("id AS row_id", "pow(id, 3) AS x", "int(id >= 4990) AS label")
     model = fit_logistic(rows, InputSpec(("x",)), "label")
     expected = brute_force.logistic_weights(by_row(rows), InputSpec(("x",)), "label")
-    np.testing.assert_allclose([*model.coefficients, model.intercept], expected, atol=1e-4)
+    np.testing.assert_allclose([*model.coefficients, model.intercept], expected, atol=1e-7)
 
 
 @pytest.mark.parametrize("fit", [fit_logistic, fit_boosted_trees, lambda *given: out_of_fold_scores(*given, "row_id")])
@@ -127,13 +127,13 @@ def test_the_baseline_is_the_optimum_for_its_training_rows(spark, small_data, in
     found = by_row(models.fit_baseline_logistic(spark, small_data))
     assert found[["row_id", HIGH_COST_LABEL, "is_test"]].equals(inputs[["row_id", HIGH_COST_LABEL, "is_test"]])
     expected = brute_force.logistic_scores(inputs, inputs[~inputs.is_test], STUDY_SPEC, HIGH_COST_LABEL)
-    np.testing.assert_allclose(found.score, expected, rtol=1e-4)
+    np.testing.assert_allclose(found.score, expected, rtol=1e-7)
     assert (found.predicted == (found.score > 0.5)).all()
 
 
 def test_latent_scores_their_calibration_and_their_summary(spark, small_data, inputs):
     found = by_row(models.out_of_fold_latent_scores(spark, small_data))
-    np.testing.assert_allclose(found[LATENT_SCORE], inputs[LATENT_SCORE], rtol=1e-4)
+    np.testing.assert_allclose(found[LATENT_SCORE], inputs[LATENT_SCORE], rtol=1e-7)
 
     bins = found.groupby(np.ceil(found[LATENT_SCORE] * 10))
     calibration = to_pandas(models.latent_score_calibration(spark, small_data)).set_index("bin").sort_index()
@@ -146,16 +146,16 @@ def test_latent_scores_their_calibration_and_their_summary(spark, small_data, in
 
 def test_the_second_stage_is_the_optimum_given_the_latent_scores(spark, small_data, inputs):
     found = by_row(models.fit_two_stage(spark, small_data))
-    np.testing.assert_allclose(found[LATENT_SCORE], inputs[LATENT_SCORE], rtol=1e-4)
+    np.testing.assert_allclose(found[LATENT_SCORE], inputs[LATENT_SCORE], rtol=1e-7)
     expected = brute_force.logistic_scores(inputs, inputs[~inputs.is_test], STACKED_SPEC, HIGH_COST_LABEL)
-    np.testing.assert_allclose(found.score, expected, rtol=1e-4)
+    np.testing.assert_allclose(found.score, expected, rtol=1e-7)
 
 
 def test_the_published_coefficients_are_the_whole_model(spark, small_data, inputs, tmp_path):
     table = to_pandas(models.two_stage_coefficients(spark, small_data, str(tmp_path))).sort_values("slot")
     assert list(table.feature[-2:]) == [LATENT_SCORE, "intercept"]
     expected = brute_force.logistic_weights(inputs[~inputs.is_test], STACKED_SPEC, HIGH_COST_LABEL)
-    np.testing.assert_allclose(table.coefficient, expected, atol=1e-4)
+    np.testing.assert_allclose(table.coefficient, expected, atol=1e-7)
     (text,) = (tmp_path / "latent_risk_coefficient.txt").glob("*.txt")
     assert text.read_text().endswith(f": {table.coefficient.iloc[-2]:.4f}\n")
 
@@ -182,9 +182,9 @@ def test_forecasts_use_nothing_but_the_earlier_panels(spark, small_data):
 
     found = by_row(models.leak_free_two_stage(spark, small_data))
     assert list(found.row_id) == list(later.row_id)
-    np.testing.assert_allclose(found[LATENT_SCORE], later[LATENT_SCORE], rtol=1e-4)
+    np.testing.assert_allclose(found[LATENT_SCORE], later[LATENT_SCORE], rtol=1e-7)
     np.testing.assert_allclose(
-        found.score, brute_force.logistic_scores(later, earlier, STACKED_SPEC, HIGH_COST_LABEL), rtol=1e-4
+        found.score, brute_force.logistic_scores(later, earlier, STACKED_SPEC, HIGH_COST_LABEL), rtol=1e-7
     )
 
     quality = to_pandas(models.forecast_quality_by_panel(spark, small_data)).set_index("panel")
