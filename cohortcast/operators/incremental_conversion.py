@@ -42,13 +42,10 @@ class IncrementalConversion:
     def run(self, archives: DataFrame, layout_files: DataFrame) -> None:
         """Convert the archives whose path no earlier run has finished with. Without any, nothing changes."""
         run_no = self._ledger.version() + 1
-        if run_no > 1:
-            # Paths are compared on their own, so that the archives' bytes usually need no shuffle.
-            new_paths = broadcast_if_small(archives.select("file_path").join(self.ledger(), "file_path", "left_anti"))
-            if new_paths.isEmpty():
-                log.info("No new archives")
-                return
-            archives = archives.join(new_paths, "file_path", "left_semi")
+        fresh = archives if run_no == 1 else self._unhandled(archives)
+        if fresh is None:
+            log.info("No new archives")
+            return
 
         def path_of(dataset: str) -> str:
             return f"{table_path(self.tables_dir, dataset)}/run_no={run_no}"
@@ -58,6 +55,20 @@ class IncrementalConversion:
             if filesystem.exists(self.spark, path_of(dataset)):
                 log.warning("Discarding what a stopped run wrote to %s", path_of(dataset))
                 write_parquet(small_table(self.spark, [], layout.schema), path_of(dataset))
-        report = convert_archives(archives, layouts, path_of)
+        report = convert_archives(fresh, layouts, path_of)
         self._ledger.upsert(report.withColumn("run_no", F.lit(run_no)), overwrites=False)
         log_outcomes(report)
+
+    def _unhandled(self, archives: DataFrame) -> DataFrame | None:
+        """The archives that are not in the ledger; None if there are none.
+
+        They are found by their paths alone. A filter on the earliest of their arrival times then lets the
+        scan skip the bytes of older archives.
+        """
+        new = archives.select("file_path", "landed_at").join(self.ledger(), "file_path", "left_anti")
+        new = broadcast_if_small(new.selectExpr("file_path", "string(landed_at) AS arrival"))
+        n_new, earliest = new.agg(F.count("*"), F.min("arrival")).first()
+        if n_new == 0:
+            return None
+        recent = archives.where(F.col("landed_at").isNull() | (F.col("landed_at") >= earliest))
+        return recent.join(new, "file_path", "left_semi")

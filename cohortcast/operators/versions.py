@@ -33,15 +33,19 @@ def latest_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def merge_latest(table: KeyedTable, batch: DataFrame, order: Sequence[str]) -> None:
     """Merge versions into a table that keeps, per key, the one that is greatest in ``order``.
 
-    Only the key and order columns of the stored rows are read, and only rows that change the table are
-    written. So the result is the same however the versions are batched, and a replay changes nothing.
+    Only rows that change the table are written, so the result is the same however the versions are batched,
+    and a replay changes nothing. Of the stored rows, only the key and order columns are read, and only
+    within the batch's range of the leading key, such as the panels that it touches.
     """
     newest = latest_rows(batch, table.keys, order)
     if table.version() == 0:
         table.replace(newest)
         return
-    stored = table.read().select(*table.keys, *named(_stored=f"struct({listed(order)})"))
-    if batch.count() <= SMALL_TABLE_ROWS:
+    leading_key = F.col(table.keys[0])
+    n_rows, lowest, highest = batch.agg(F.count("*"), F.min(leading_key), F.max(leading_key)).first()
+    within_reach = table.read().where(leading_key.between(lowest, highest))
+    stored = within_reach.select(*table.keys, *named(_stored=f"struct({listed(order)})"))
+    if n_rows <= SMALL_TABLE_ROWS:
         stored = stored.join(F.broadcast(batch), table.keys, "left_semi")
     changes = newest.join(stored, table.keys, "left").where(f"_stored IS NULL OR struct({listed(order)}) > _stored")
     table.upsert(changes, overwrites=F.col("_stored").isNotNull())

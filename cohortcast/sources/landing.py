@@ -49,7 +49,7 @@ class Landing(NamedTuple):
         scan = reader.load(self.folder)
         files = scan.selectExpr(
             f"substr(path, {len(root) + 1}) AS file_path",
-            "convert_timezone('UTC', modificationTime) AS landed_at",
+            "convert_timezone('UTC', _metadata.file_modification_time) AS landed_at",
             "length AS n_bytes",
             "content AS file_bytes",
         )

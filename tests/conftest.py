@@ -14,7 +14,8 @@ SMALL_TABLE_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("local[*]", SMALL_TABLE_SETTINGS)
+    """All cores, and two attempts per task so that retries can be tested."""
+    session = build_session("local[*,2]", SMALL_TABLE_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

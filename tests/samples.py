@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortcast import presets
 from cohortcast.runtime import small_table
 from cohortcast.sources.landing import archives_among, layout_files_among
-from cohortcast.sources.tables import PERSON_ROWS_SCHEMA
+from cohortcast.sources.tables import ARCHIVES_SCHEMA, PERSON_ROWS_SCHEMA
 
 NAN = float("nan")
 
@@ -37,7 +37,8 @@ def layout_files(spark: SparkSession, files: dict[str, bytes]) -> DataFrame:
 
 
 def archive_files(spark: SparkSession, files: dict[str, bytes]) -> DataFrame:
-    return archives_among(small_table(spark, files.items(), "file_path string, file_bytes binary"))
+    rows = [(path, datetime(2024, 1, 1), content) for path, content in files.items()]
+    return archives_among(small_table(spark, rows, ARCHIVES_SCHEMA))
 
 
 def persons(spark: SparkSession, *rows: dict) -> DataFrame:

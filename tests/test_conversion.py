@@ -1,3 +1,5 @@
+import os
+import zipfile
 from collections import Counter, defaultdict
 from datetime import datetime
 
@@ -119,6 +121,33 @@ def test_a_stopped_run_is_redone_without_loss_or_doubling(spark, tmp_path, monke
     assert files_under(tmp_path) == finished
 
 
+def test_a_later_run_does_not_read_the_bytes_of_older_archives(spark, tmp_path):
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+
+    def land(name: str, content: bytes, day: int) -> None:
+        (landing / name).parent.mkdir(parents=True, exist_ok=True)
+        (landing / name).write_bytes(content)
+        os.utime(landing / name, (86_400 * day, 86_400 * day))
+
+    land("asp.txt", VISITS_LAYOUT, day=1)
+    land("old/adat.zip", zipped({"a.dat": b"0001  1\n" * 1000}, zipfile.ZIP_STORED), day=2)
+    ingest.convert_new_archives(spark, str(landing), out)
+
+    land("new/adat.zip", zipped({"a.dat": b"0002  2"}), day=3)
+    land("failed/adat.zip", b"", day=3)
+    unable_to_read_the_old_one = spark.newSession()
+    unable_to_read_the_old_one.conf.set("spark.sql.sources.binaryFile.maxLength", "1000")
+    ingest.convert_new_archives(unable_to_read_the_old_one, str(landing), out)
+
+    land("backdated/adat.zip", zipped({"a.dat": b"0003  3"}), day=1)
+    assert rows_of(ingest.convert_new_archives(spark, str(landing), out).select("run_no", "file_path", "n_rows")) == [
+        (1, "old/adat.zip", 1000),
+        (2, "failed/adat.zip", None),
+        (2, "new/adat.zip", 1),
+        (3, "backdated/adat.zip", 1),
+    ]
+
+
 def test_resumed_runs_add_up_to_one_conversion(spark, small_data, tmp_path):
     expected, tables = convert_by_hand(spark, small_data)
     expected = expected.assign(
