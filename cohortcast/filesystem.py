@@ -73,7 +73,7 @@ class DraftFolder:
 def draft_folder(spark: SparkSession, parent: str, label: str) -> Iterator[DraftFolder]:
     """A new, uniquely named folder that is removed on exit unless ``keep`` has been set.
 
-    This is the only place where the library removes anything, and it is only ever the folder made here.
+    Apart from Spark replacing a named output, nothing else in the library removes files.
     """
     path = f"{parent}/{label}-{uuid.uuid4().hex}"
     system, location = _locate(spark, path)

@@ -20,6 +20,8 @@ TREES_PER_CHECKPOINT = 5
 
 @dataclass(frozen=True)
 class BoostingSettings:
+    """The size and pace of boosting. The defaults are the study's benchmark."""
+
     n_trees: int = 100
     max_depth: int = 6
     learning_rate: float = 0.3
@@ -34,6 +36,8 @@ STUDY_BOOSTING = BoostingSettings()
 
 @dataclass(frozen=True)
 class BoostedTrees:
+    """Fitted trees with the encoding that they expect."""
+
     encoding: Encoding
     trees: GBTClassificationModel
 

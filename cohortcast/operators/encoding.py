@@ -72,6 +72,7 @@ class Term(NamedTuple):
 
     @property
     def sql(self) -> str:
+        """The term's value as an SQL expression. A deviation of 0 counts as 1."""
         if self.code is not None:
             return f"IF({self.filled_sql} = {literal(self.code)}, 1D, 0D)"
         if self.mean is None:
@@ -143,6 +144,7 @@ class Encoding:
 
 
 def fit_encoding(training: DataFrame, spec: InputSpec) -> Encoding:
+    """Learn fill values, scales and levels from the given rows."""
     return fit_encodings(training, spec, None, [None])[0]
 
 

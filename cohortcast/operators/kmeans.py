@@ -73,6 +73,7 @@ class KMeans:
         self._blocks = BlockSums(self.points, [*columns, "weight"])
 
     def segments(self, clustering: Clustering) -> Segments:
+        """A found clustering in the form that assigns rows."""
         return Segments(self.scaler, clustering.centers.tolist())
 
     def center_table(self, clustering: Clustering) -> DataFrame:

@@ -38,6 +38,8 @@ class Rank(NamedTuple):
 
 
 class Quantile(NamedTuple):
+    """A quantile of a column's values, within some ``parts`` or the whole table."""
+
     column: str
     probability: float
     parts: Parts = None
@@ -134,6 +136,7 @@ class OrderStatistics:
         return Moments(n_missing, n_values, mean, squares, low, high)
 
     def values_at(self, ranks: Iterable[Rank]) -> dict[Rank, float]:
+        """The exact value at each rank. Every pass narrows all unsettled ranks at once."""
         ranks = set(ranks)
         coarse = {key: self._coarse_cells(*key) for key in {(rank.column, rank.parts) for rank in ranks}}
         bounds = {rank: coarse[rank.column, rank.parts].locate(rank.position) for rank in ranks}

@@ -41,6 +41,7 @@ class Scaler:
 
 
 def fit_scaler(frame: DataFrame, columns: Sequence[str]) -> Scaler:
+    """Learn each column's mean and population deviation. MLlib's scaler would use the sample deviation."""
     require_columns(frame, columns, "standardise")
     # Merging partial moments can leave a constant column with a deviation just above 0, so its range decides.
     inverses = [f"IF(min({name}) < max({name}), try_divide(1, stddev_pop({name})), 0)" for name in map(quoted, columns)]

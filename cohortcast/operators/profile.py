@@ -130,19 +130,27 @@ def box_stats(frame: DataFrame, group: str, column: str, reach: float = 1.5) ->
 
 
 def concentration(frame: DataFrame, column: str, top_percents: Sequence[int]) -> DataFrame:
-    """For each top share of the rows: their number, least value, sum, and share of the column's total."""
+    """How much of a column's total lies in its highest values, for percentages of the rows from 1 to 100.
+
+    Gives ``top_percent``, ``n_top`` (rounded up), their ``min_value`` and ``top_sum``, and its ``top_share``.
+    """
     statistics = OrderStatistics(frame, [column])
-    n = statistics.count(column)
-    if n == 0:
-        schema = "top_percent int, n_top bigint, least double, top double, share double"
+    n_values = statistics.count(column)
+    if n_values == 0:
+        schema = "top_percent int, n_top bigint, min_value double, top_sum double, top_share double"
         return small_table(frame.sparkSession, [], schema)
-    sizes = {percent: -(-n * percent // 100) for percent in top_percents}
-    cuts = statistics.values_at(Rank(column, n - size) for size in sizes.values())
+    sizes = {percent: -(-n_values * percent // 100) for percent in top_percents}
+    cuts = statistics.values_at(Rank(column, n_values - n_top) for n_top in sizes.values())
     tops = []
-    for percent, size in sizes.items():
-        least = literal(float(cuts[Rank(column, n - size)]))
-        # Every value in the top holds at least `least`, and only values above it hold more.
-        top = f"{size} * {least} + sum(greatest({quoted(column)} - {least}, 0))"
-        tops.append(f"({percent} AS top_percent, {size}L AS n_top, {least} AS least, {top} AS top)")
-    totals = frame.dropna(subset=[column]).agg(*named(total=f"sum({quoted(column)})", tops=f"array({', '.join(tops)})"))
-    return totals.selectExpr("inline(tops)", "total").withColumn("share", F.try_divide("top", "total")).drop("total")
+    for percent, n_top in sizes.items():
+        cut = literal(float(cuts[Rank(column, n_values - n_top)]))
+        # Each top row holds the cut, and only the rows above the cut hold more. So ties need no choosing.
+        top_sum = f"{n_top} * {cut} + sum(greatest({quoted(column)} - {cut}, 0))"
+        tops.append(f"({percent} AS top_percent, {n_top}L AS n_top, {cut} AS min_value, {top_sum} AS top_sum)")
+    return (
+        frame.dropna(subset=[column])
+        .agg(*named(total=f"sum({quoted(column)})", tops=f"array({', '.join(tops)})"))
+        .selectExpr("inline(tops)", "total")
+        .withColumn("top_share", F.try_divide("top_sum", "total"))
+        .drop("total")
+    )

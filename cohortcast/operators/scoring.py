@@ -103,4 +103,5 @@ def score_by_part(frame: DataFrame, models: Mapping[int, LogisticModel], part: s
 
 
 def with_prediction(scored: DataFrame) -> DataFrame:
+    """Add ``predicted``: 1 where ``score`` is strictly above the decision cut."""
     return scored.withColumn("predicted", threshold_flag("score", presets.DECISION_CUT))

@@ -106,6 +106,7 @@ def _measure_tile(tile: pa.Table, columns: Sequence[str], cluster: str, kept: Se
         low_sums[first : first + _STRIP_POINTS] = distances @ high_membership
         high_sums += distances.T @ membership[strip]
 
+    # Within a single block, low and high are the same points and both assignments say the same.
     distance, other_weight = np.zeros_like(membership), np.zeros_like(membership)
     distance[high], other_weight[high] = high_sums, membership[low].sum(axis=0)
     distance[low], other_weight[low] = low_sums, high_membership.sum(axis=0)

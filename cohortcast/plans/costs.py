@@ -147,4 +147,4 @@ def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def cost_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of all year-2 spending that falls on the most expensive persons."""
     tops = profile.concentration(cohort_features(spark, data_dir), "cost_y2_adj", TOP_PERCENTS)
-    return tops.withColumnsRenamed({"least": "min_cost", "top": "top_cost", "share": "cost_share"})
+    return tops.withColumnsRenamed({"min_value": "min_cost", "top_sum": "top_cost", "top_share": "cost_share"})

@@ -14,6 +14,7 @@ from cohortcast.sources.tables import read_price_factors, read_table
 
 
 def landed_layouts(spark: SparkSession, data_dir: str) -> Layouts:
+    """Every dataset's layout, the faulty ones included."""
     return read_layouts(Landing(spark, data_dir).layout_files())
 
 
@@ -23,6 +24,7 @@ def person_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned rows of adults without cancer. Repeated persons stay."""
     return clean_cohort(person_rows(spark, data_dir))
 
 

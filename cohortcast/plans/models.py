@@ -29,10 +29,12 @@ def model_rows(features: DataFrame, fit_on: DataFrame | None = None, keep: Seque
 
 
 def with_holdout(rows: DataFrame) -> DataFrame:
+    """Add ``is_test``, the one split that all models of high cost share."""
     return stratified_split(rows, HIGH_COST_LABEL, ROW_ID)
 
 
 def fit_both_stages(rows: DataFrame, holdout: str | None = "is_test") -> stacking.TwoStageFit:
+    """The two-stage fit with the study's inputs and labels."""
     return stacking.fit_two_stage(rows, input_spec(rows), LATENT_LABEL, HIGH_COST_LABEL, ROW_ID, holdout)
 
 

@@ -87,6 +87,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def partition_count(scan: DataFrame) -> int:
+    """The number of tasks of a plan without a shuffle. For any other plan, asking would run it."""
     return scan.rdd.getNumPartitions()
 
 

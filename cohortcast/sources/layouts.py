@@ -24,6 +24,8 @@ MAX_CATALOG_FIELDS = 1_000_000
 
 
 class Field(NamedTuple):
+    """A span of characters in a record, read as text or as a number."""
+
     name: str
     start: int
     width: int

@@ -40,6 +40,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
+    """A folder's table ``NAME.parquet``, with its own schema or a declared one."""
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(table_path(folder, name))
 
