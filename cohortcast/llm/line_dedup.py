@@ -45,8 +45,9 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 3, long_line_ch
     matches = _extend_from_earliest(occurrences, min_lines)
     rematches = _extend_from_earliest(store(_unmatched_windows(matches, min_lines), "line-windows"), min_lines)
 
-    runs = matches.unionByName(rematches).where(f"is_long OR n_above + 1 + n_below >= {min_lines}")
-    places = runs.selectExpr(*DOCUMENT_KEY, "explode(sequence(place - n_above, place + n_below)) AS place")
+    run = f"IF(n_above + 1 + n_below >= {min_lines}, sequence(place - n_above, place + n_below), NULL)"
+    matched_places = f"explode(coalesce({run}, IF(is_long, array(place), NULL))) AS place"
+    places = matches.unionByName(rematches).selectExpr(*DOCUMENT_KEY, matched_places)
     deletions = places.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set("place")).alias("removed_lines"))
     joined = set_aside(documents, *document_key()).join(deletions, DOCUMENT_KEY, "left")
     return _delete(restore(joined, documents, ["removed_lines"]))
