@@ -36,12 +36,12 @@ def plan_mixture(
     block_words: int | None = None,
     shard_documents: int = SHARD_DOCUMENTS,
 ) -> DataFrame:
-    """Decide which words of which documents make up a mix of ``share`` times the corpus's words.
+    """Decide how many words of which documents make up a mix of ``share`` times the corpus's words.
 
     Sources share it by their ``weight``; one without a positive weight gets nothing. A target stops at
     ``max_epochs`` times its source, and the excess is shared out again. Adds ``size`` (words), ``source_size``,
-    ``target``, ``shard``, ``quota`` (that shard's blocks), ``pieces`` (the ranges of words taken, one per pass) and
-    ``taken``, their total. The result depends on the rows and the seed, never on their order or partitioning.
+    ``target``, ``shard``, ``quota`` (that shard's blocks) and ``taken``, the words that the mix takes of the
+    document, repeats counted. The result depends on the rows and the seed, never on their order or partitioning.
 
     A null source is a source of its own. A null or wordless text has size 0 and is not taken. Repeated rows count
     as so many documents, which may be taken differently. Equal quotients are settled by a hash of the source.
@@ -58,24 +58,22 @@ def plan_mixture(
 
     in_ring = Window.partitionBy(*SHARD).orderBy("draw").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = look_up(rows, quotas, SHARD).withColumn("start", F.sum("size").over(in_ring) - F.col("size"))
-    planned = placed.withColumn("pieces", _pieces(max_epochs, seed)).withColumn(
-        "taken", F.aggregate("pieces", F.lit(0).cast("long"), lambda total, piece: total + piece["n_words"])
-    )
-    return restore(planned, documents, ["size", "source_size", "target", "shard", "quota", "pieces", "taken"])
+    planned = placed.withColumn("taken", _words_in_selected_blocks(max_epochs, seed))
+    return restore(planned, documents, ["size", "source_size", "target", "shard", "quota", "taken"])
 
 
 def mix_documents(documents: DataFrame, weights: DataFrame, **settings) -> DataFrame:
     """The mix that ``plan_mixture`` decides, in the input's columns: a row for each time that a document is taken.
 
-    A text taken whole is unchanged. One taken in part holds just those words, with the white space between them.
+    Texts are unchanged, except that one whose last copy is taken in part ends after that many words.
     """
-    words_and_gaps = F.regexp_extract_all("text", F.lit(f"{WORD}|[{BLANKS}]+"), 0)
-    first = 2 * F.col("first_word") + F.when(F.left("text", F.lit(1)).rlike(WORD), 1).otherwise(2)
-    part = F.array_join(F.slice(words_and_gaps, first, 2 * F.col("n_words") - 1), "")
+    n_words = F.least("size", F.col("taken") - F.col("n_before"))
+    spaced_words = F.regexp_extract_all("text", F.lit(rf"\G[{BLANKS}]*+{WORD}"), 0)
+    text = F.when(n_words < F.col("size"), F.array_join(F.slice(spaced_words, 1, n_words), "")).otherwise(F.col("text"))
 
     def take(rows: DataFrame) -> DataFrame:
-        pieces = plan_mixture(rows, weights, **settings).select("*", F.inline("pieces"))
-        return pieces.withColumn("text", F.when(F.col("n_words") < F.col("size"), part).otherwise(F.col("text")))
+        chosen = plan_mixture(rows, weights, **settings).where("taken > 0")
+        return chosen.withColumn("n_before", F.expr("explode(sequence(0, taken - 1, size))")).withColumn("text", text)
 
     return revise(documents, ["doc_id", "source"], take)
 
@@ -145,17 +143,16 @@ def _quotas(sources: DataFrame, shards: DataFrame, block_words: int | None) -> D
     return apportion(within_sources, ["source_key"], "shard").drop("votes", "seats")
 
 
-def _pieces(max_epochs: int, seed: int) -> Column:
-    """Where a document overlaps its shard's selected blocks, on each lap of the ring."""
+def _words_in_selected_blocks(max_epochs: int, seed: int) -> Column:
+    """How far a document overlaps its shard's selected blocks, summed over the laps of the ring."""
     ring, block = F.col("shard_size"), F.col("block_words")
     n_blocks = F.greatest(F.ceil(ring / block), F.lit(1))
     selected_from = F.pmod(F.xxhash64(F.lit(seed), *SHARD), n_blocks) * block
     selected_to = selected_from + F.least(F.col("quota") * block, max_epochs * ring)
 
-    def piece(lap: Column) -> Column:
+    def add_lap(total: Column, lap: Column) -> Column:
         start = F.col("start") + lap * ring
-        first, end = F.greatest(start, selected_from), F.least(start + F.col("size"), selected_to)
-        return F.struct((first - start).alias("first_word"), (end - first).alias("n_words"))
+        overlap = F.least(start + F.col("size"), selected_to) - F.greatest(start, selected_from)
+        return total + F.greatest(overlap, F.lit(0))
 
-    laps = F.sequence(F.lit(0), F.lit(max_epochs))
-    return F.filter(F.transform(laps, piece), lambda taken: taken["n_words"] > 0)
+    return F.aggregate(F.sequence(F.lit(0), F.lit(max_epochs)), F.lit(0).cast("long"), add_lap)
