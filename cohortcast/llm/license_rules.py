@@ -62,8 +62,8 @@ NAMES = {
     "GPL": ("copyleft", _GPL),
     "Apache-2.0": ("permissive", f"apache{_LICENSE}{_version(2)}"),
     "Apache": ("permissive", "apache (?:software )?license"),
-    "MIT": ("permissive", "(?:mit|expat)(?: license|$| or | and )"),
-    "ISC": ("permissive", "isc(?: license|$)"),
+    "MIT": ("permissive", "(?:mit|expat)(?: license|$| or | and )|(?<=identifier )mit"),
+    "ISC": ("permissive", "isc(?: license|$)|(?<=identifier )isc"),
     "BSD-3-Clause": ("permissive", "bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd"),
     "BSD-2-Clause": ("permissive", "bsd 2 clause|2 clause bsd|simplified bsd"),
     "BSD": ("permissive", "bsd (?:style )?license"),

@@ -26,3 +26,37 @@ SELECT doc_id, coalesce(n_lines, 0) AS n_lines, coalesce(n_removed_lines, 0) AS
     coalesce(rebuilt.text, documents.text) AS text
 FROM documents LEFT JOIN rebuilt USING (doc_id)
 """
+
+QUALITY_COUNTS = r"""
+WITH parsed AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^ \t-\r]+') AS words,
+        list_filter(string_split(whole, chr(10)), lambda line: regexp_matches(line, '[^ \t-\r]')) AS lines
+    FROM documents
+), windows AS (
+    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS 4 PRECEDING) AS five
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM parsed)
+), repeats AS (
+    SELECT doc_id, count(DISTINCT covered) AS n
+    FROM (
+        SELECT doc_id, unnest(range(place - 4, place + 1)) AS covered
+        FROM (FROM windows WHERE place >= 5 QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1)
+    )
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(whole, '[ \t-\r]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+    coalesce(n, 0) AS n_repeat_words, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+FROM parsed LEFT JOIN repeats USING (doc_id)
+"""
+
+URL_RULE_MATCHES = """
+WITH rules(rule_host, rule_path) AS (
+    VALUES ('net', '/'), ('example.net', '/en/'), ('example.com', '/de/'), ('org', '/fr/')
+), parsed AS (
+    SELECT page_id, translate(parts.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host, parts.path
+    FROM (SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS parts FROM pages)
+)
+SELECT page_id, host, path, arg_max(rule_host || rule_path, length(rule_host || rule_path)) AS rule
+FROM parsed LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+GROUP BY ALL
+"""
