@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -18,6 +18,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its scheme, as Spark's file sources report it."""
     system, location = _locate(spark, path)
@@ -32,6 +37,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def write_listing(scan: DataFrame, path: str) -> None:
+    """Write the URI of each file behind a scan, one per line, straight from the listing that Spark holds."""
+    java = scan.sparkSession._jvm
+    system, location = _locate(scan.sparkSession, path)
+    stream = system.create(location, False)
+    try:
+        uris = java.scala.Predef.genericWrapArray(scan._jdf.inputFiles())
+        lines = java.scala.jdk.javaapi.CollectionConverters.asJavaCollection(uris)
+        java.org.apache.commons.io.IOUtils.writeLines(lines, "\n", stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

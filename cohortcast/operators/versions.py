@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.functions.sql import listed, named, quoted
-from cohortcast.runtime import SMALL_TABLE_ROWS
+from cohortcast.runtime import SMALL_TABLE_ROWS, collect_small
 from cohortcast.sources.keyed_table import KeyedTable
 
 
@@ -35,17 +35,15 @@ def merge_latest(table: KeyedTable, batch: DataFrame, order: Sequence[str]) -> N
 
     Only rows that change the table are written, so the result is the same however the versions are batched,
     and a replay changes nothing. Of the stored rows, only the key and order columns are read, and only
-    within the batch's range of the leading key, such as the panels that it touches.
+    in the partitions that the batch touches.
     """
     newest = latest_rows(batch, table.keys, order)
     if table.version() == 0:
         table.replace(newest)
         return
-    leading_key = F.col(table.keys[0])
-    n_rows, lowest, highest = batch.agg(F.count("*"), F.min(leading_key), F.max(leading_key)).first()
-    within_reach = table.read().where(leading_key.between(lowest, highest))
-    stored = within_reach.select(*table.keys, *named(_stored=f"struct({listed(order)})"))
-    if n_rows <= SMALL_TABLE_ROWS:
+    touched = dict(collect_small(batch.select(table.partition.alias("part")).groupBy("part").count(), "partitions"))
+    stored = table.read(touched).select(*table.keys, *named(_stored=f"struct({listed(order)})"))
+    if sum(touched.values()) <= SMALL_TABLE_ROWS:
         stored = stored.join(F.broadcast(batch), table.keys, "left_semi")
     changes = newest.join(stored, table.keys, "left").where(f"_stored IS NULL OR struct({listed(order)}) > _stored")
     table.upsert(changes, overwrites=F.col("_stored").isNotNull())

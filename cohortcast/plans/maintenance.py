@@ -19,7 +19,7 @@ class PersonStore:
     """The stored panel with one ``current`` row per person, and the ``quarantine`` for rows without an id."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.current = KeyedTable(spark, f"{folder}/current", PERSON_KEY)
+        self.current = KeyedTable(spark, f"{folder}/current", PERSON_KEY, partition="panel")
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", [ROW_ID])
 
     def merge(self, batch: DataFrame) -> None:

@@ -2,7 +2,9 @@
 
 import json
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,26 +12,45 @@ from pyspark.sql.types import StructType
 
 from cohortcast import filesystem
 from cohortcast.functions.sql import quoted
+from cohortcast.runtime import small_table
 
-MAX_FOLDERS = 16
-# Data folders are named like partitions: written=VERSION-ID/overwrites=BOOLEAN. Only the rows of a folder
-# where the latter is true can hide rows that were written earlier.
-WRITTEN, OVERWRITES = "written", "overwrites"
+MAX_WRITES = 12
+# Data folders are named like partitions: written=VERSION-ID/part=NUMBER/overwrites=BOOLEAN. Only the rows of a
+# folder where the last is true can hide rows that were written earlier.
+WRITTEN, PART, OVERWRITES = "written", "part", "overwrites"
+
+
+class _Folder(NamedTuple):
+    """The three path segments of a data folder."""
+
+    written: str
+    part: str
+    overwrites: str
 
 
 class KeyedTable:
-    """A base folder of Parquet files, plus the few folders of new and changed rows written since.
+    """Per partition, a base folder of Parquet files plus the few folders of new and changed rows written since.
+
+    An update writes only its own rows, to new folders, and then publishes a numbered manifest that lists the
+    folders in force. A stop at any moment therefore leaves the previous state readable. When a partition holds more
+    than ``max_writes`` writes, its newer ones are folded into one. There is one writer at a time.
 
-    An update writes only its own rows, to a new folder, and then publishes a numbered manifest that lists
-    the folders in force. A stop at any moment therefore leaves the previous state readable. When more than
-    ``max_folders`` have gathered they are folded into a new base. There is one writer at a time.
+    ``partition`` names an integer column among the keys. Without it the table is a single partition.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], max_folders: int = MAX_FOLDERS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        partition: str | None = None,
+        max_writes: int = MAX_WRITES,
+    ):
         self.spark = spark
         self.folder = folder
         self.keys = list(keys)
-        self.max_folders = max_folders
+        self.partition = F.col(partition) if partition else F.lit(0)
+        self.max_writes = max_writes
 
     def version(self) -> int:
         """How many times the table has been written or changed. Bisection spares listing a long history."""
@@ -42,14 +63,21 @@ class KeyedTable:
             beyond *= 2
         return bisect_left(range(1, beyond), True, key=is_unpublished)
 
-    def read(self) -> DataFrame:
-        """The current rows. While the overwriting rows are few, Spark broadcasts their keys and shuffles nothing."""
-        return self._merged(*self._manifest(self.version()))
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or those of some partitions, in which case the others' files are not even listed.
+
+        While the overwriting rows are few, Spark broadcasts their keys and shuffles nothing.
+        """
+        schema, folders = self._manifest(self.version())
+        if partitions is not None:
+            wanted = {f"{PART}={number}" for number in partitions}
+            folders = [folder for folder in folders if folder.part in wanted]
+        return self._merged(schema, folders).drop(WRITTEN, PART, OVERWRITES)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         version = self.version() + 1
-        self._publish(version, rows.schema, self._write_base(rows, version))
+        self._publish(version, rows.schema, self._write(rows.withColumn(OVERWRITES, F.lit(False)), version))
 
     def upsert(self, rows: DataFrame, overwrites: Column | bool = True) -> None:
         """Insert or overwrite ``rows``, whose keys are unique and not null. No rows, no new version.
@@ -62,52 +90,79 @@ class KeyedTable:
             return
         schema, folders = self._manifest(version - 1)
         marked = rows.withColumn(OVERWRITES, F.lit(overwrites)).to(StructType(list(schema)).add(OVERWRITES, "boolean"))
-        if added := self._write_update(marked, version):
-            folders += added
-            if len(folders) > self.max_folders:
-                folders = self._write_base(self._merged(schema, folders), version)
-            self._publish(version, schema, folders)
+        if added := self._write(marked, version):
+            by_partition = groupby(sorted(folders + added, key=lambda folder: folder.part), lambda folder: folder.part)
+            kept = [folder for _, own in by_partition for folder in self._fold(schema, list(own), version)]
+            self._publish(version, schema, kept)
 
     def unused_folders(self) -> list[str]:
         """The data folders that the current version does not read. Removing them is left to a retention job."""
-        in_force = {name.split("/")[0] for name in self._manifest(self.version())[1]}
-        names = filesystem.list_names(self.spark, self.folder)
-        return [f"{self.folder}/{name}" for name in names if name.startswith(WRITTEN) and name not in in_force]
-
-    def _merged(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        def scan(names: Sequence[str]) -> DataFrame:
-            reader = self.spark.read.schema(schema).option("basePath", self.folder)
-            return reader.parquet(*(f"{self.folder}/{name}" for name in names))
-
+        in_force = {(folder.written, folder.part) for folder in self._manifest(self.version())[1]}
+        return [
+            f"{self.folder}/{written}/{part}"
+            for written in self._names(self.folder, WRITTEN)
+            for part in self._names(f"{self.folder}/{written}", PART)
+            if (written, part) not in in_force
+        ]
+
+    def _fold(self, schema: StructType, folders: list[_Folder], version: int) -> list[_Folder]:
+        """One partition's folders, with the newer ones rewritten as one write if there are too many.
+
+        An older write takes part only if it is at most twice the size of those after it. So a large base is left
+        alone by small corrections, and a row is rewritten a logarithmic number of times as the table grows.
+        """
+        if len({folder.written for folder in folders}) <= self.max_writes:
+            return folders
+        newer, n_bytes = [], 0
+        for number, (_, write) in enumerate(groupby(sorted(folders, reverse=True), lambda folder: folder.written)):
+            own = list(write)
+            own_bytes = sum(filesystem.size(self.spark, self._path(folder)) for folder in own)
+            if number >= 2 and own_bytes > 2 * n_bytes:
+                break
+            newer, n_bytes = newer + own, n_bytes + own_bytes
+        older = [folder for folder in folders if folder not in newer]
+        hides_older = F.col(OVERWRITES).cast("boolean") & F.lit(bool(older))
+        return older + self._write(self._merged(schema, newer).drop(WRITTEN).withColumn(OVERWRITES, hides_older), version)
+
+    def _merged(self, schema: StructType, folders: Sequence[_Folder]) -> DataFrame:
+        def scan(chosen: Sequence[_Folder]) -> DataFrame:
+            return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*map(self._path, chosen))
+
+        if not folders:
+            return small_table(self.spark, [], schema)
         rows = scan(folders).alias("earlier")
-        if overwriting := [name for name in folders if name.endswith(f"{OVERWRITES}=true")]:
+        if overwriting := [folder for folder in folders if folder.overwrites == f"{OVERWRITES}=true"]:
             same_key = " AND ".join(f"earlier.{key} = later.{key}" for key in map(quoted, self.keys))
             is_overwritten = F.expr(f"{same_key} AND earlier.{WRITTEN} < later.{WRITTEN}")
             rows = rows.join(scan(overwriting).alias("later"), is_overwritten, "left_anti")
-        return rows.drop(WRITTEN, OVERWRITES)
-
-    def _write_base(self, rows: DataFrame, version: int) -> list[str]:
-        with filesystem.draft_folder(self.spark, self.folder, f"{WRITTEN}={version:010d}") as draft:
-            rows.write.parquet(f"{draft.path}/{OVERWRITES}=false")
-            draft.keep = True
-        return [f"{draft.name}/{OVERWRITES}=false"]
+        return rows
 
-    def _write_update(self, rows: DataFrame, version: int) -> list[str]:
+    def _write(self, rows: DataFrame, version: int) -> list[_Folder]:
         with filesystem.draft_folder(self.spark, self.folder, f"{WRITTEN}={version:010d}") as draft:
-            rows.write.mode("append").partitionBy(OVERWRITES).parquet(draft.path)
-            filled = [name for name in filesystem.list_names(self.spark, draft.path) if name.startswith(OVERWRITES)]
+            rows.withColumn(PART, self.partition).write.mode("append").partitionBy(PART, OVERWRITES).parquet(draft.path)
+            filled = [
+                _Folder(draft.name, part, overwrites)
+                for part in self._names(draft.path, PART)
+                for overwrites in self._names(f"{draft.path}/{part}", OVERWRITES)
+            ]
             draft.keep = bool(filled)
-        return [f"{draft.name}/{name}" for name in filled]
+        return filled
+
+    def _names(self, parent: str, column: str) -> list[str]:
+        return [name for name in filesystem.list_names(self.spark, parent) if name.startswith(f"{column}=")]
+
+    def _path(self, folder: _Folder) -> str:
+        return "/".join([self.folder, *folder])
 
-    def _publish(self, version: int, schema: StructType, folders: Sequence[str]) -> None:
+    def _publish(self, version: int, schema: StructType, folders: Sequence[_Folder]) -> None:
         manifest = {"schema": schema.toNullable().jsonValue(), "folders": folders}
         filesystem.publish_text(self.spark, self._manifest_path(version), json.dumps(manifest))
 
-    def _manifest(self, version: int) -> tuple[StructType, list[str]]:
+    def _manifest(self, version: int) -> tuple[StructType, list[_Folder]]:
         if version == 0:
             raise FileNotFoundError(f"No table has been published in {self.folder}")
         manifest = json.loads(filesystem.read_text(self.spark, self._manifest_path(version)))
-        return StructType.fromJson(manifest["schema"]), manifest["folders"]
+        return StructType.fromJson(manifest["schema"]), list(map(_Folder._make, manifest["folders"]))
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.folder}/manifests/{version:010d}.json"

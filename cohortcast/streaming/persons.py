@@ -48,7 +48,7 @@ def stream_cohort_features(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def _risk_table(spark: SparkSession, out_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{out_dir}/current_risk", PERSON_KEY)
+    return KeyedTable(spark, f"{out_dir}/current_risk", PERSON_KEY, partition="panel")
 
 
 def current_risk_job(

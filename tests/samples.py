@@ -2,18 +2,26 @@
 
 import io
 import zipfile
+from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast import presets
+from cohortcast.operators.encoding import InputSpec
+from cohortcast.operators.stacking import LATENT_SCORE
 from cohortcast.runtime import small_table
 from cohortcast.sources.landing import archives_among, layout_files_among
 from cohortcast.sources.tables import ARCHIVES_SCHEMA, PERSON_ROWS_SCHEMA
 
 NAN = float("nan")
 
+STUDY_SPEC = InputSpec(presets.NUMERIC_INPUTS, presets.CATEGORICAL_INPUTS, tuple(f"cluster_{n}" for n in range(4)))
+STACKED_SPEC = replace(STUDY_SPEC, passthrough=(*STUDY_SPEC.passthrough, LATENT_SCORE))
+
 VISITS_LAYOUT = b"""INPUT
   @1 DUPERSID $4.
   @5 VISITS 3.
@@ -24,6 +32,13 @@ LABEL
 """
 
 
+def save_tables(folder: Path, **tables: DataFrame) -> str:
+    """Make an input folder with one Parquet file per table."""
+    for name, table in tables.items():
+        pq.write_table(table.toArrow(), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def zipped(members: dict[str, bytes], method: int = zipfile.ZIP_DEFLATED) -> bytes:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", method) as archive:

@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cohortcast import filesystem, presets
 from cohortcast.operators.cohort import clean_cohort
@@ -29,7 +30,7 @@ def stop(*_):
 
 
 def test_updates_are_folded_into_a_new_base_without_changing_the_rows(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], max_folders=3), {}
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"], max_writes=3), {}
     for step in range(5):
         changes = {step: step, step // 2: -step}
         table.upsert(small_table(spark, [(value, key) for key, value in changes.items()], "value int, key int"))
@@ -39,6 +40,33 @@ def test_updates_are_folded_into_a_new_base_without_changing_the_rows(spark, tmp
     assert len(table.unused_folders()) == 4
 
 
+def test_small_corrections_are_folded_without_rewriting_a_large_base(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_writes=2)
+    table.replace(spark.range(50_000).selectExpr("id", "0 AS step"))
+    base = set(table.read().inputFiles())
+    for step in range(1, 5):
+        table.upsert(small_table(spark, [(0, step), (step, step), (-step, step)], "id long, step int"), F.col("id") >= 0)
+    assert base < set(table.read().inputFiles())
+    assert table.read().count() == 50_004
+    assert rows_of(table.read().where("step > 0")) == [(key, abs(key) or 4) for key in range(-4, 5)]
+
+
+def test_a_merge_neither_reads_nor_rewrites_the_panels_between_those_it_touches(spark, tmp_path):
+    store = PersonStore(spark, str(tmp_path))
+    store.current.max_writes = 1
+    store.merge(persons(spark, *(version(panel, "a", 1, panel=panel) for panel in range(18, 26))))
+    others = {path: path.read_bytes() for n in range(19, 25) for path in tmp_path.glob(f"current/*/part={n}/*/*.parquet")}
+    assert len(others) == 6
+    for path in others:
+        path.write_bytes(b"unreadable for the time of the merge")
+    store.merge(persons(spark, version(1, "a", 2, panel=18), version(2, "b", 2, panel=25)))
+    for path, content in others.items():
+        path.write_bytes(content)
+
+    assert [row_id for (row_id,) in rows_of(store.current.read().select("row_id"))] == [1, 2, *range(19, 26)]
+    assert {folder.rsplit("=", 1)[1] for folder in store.current.unused_folders()} == {"18", "25"}
+
+
 def test_two_writers_cannot_publish_the_same_version(spark, tmp_path):
     filesystem.publish_text(spark, f"{tmp_path}/1.json", "first")
     with pytest.raises(FileExistsError):
@@ -122,7 +150,7 @@ def test_a_monitor_that_stops_after_publishing_counts_nothing_twice(spark, tmp_p
     assert spark.conf.getAll == settings
 
 
-@pytest.mark.parametrize("n_files", [1, 7], ids=["copied into files", "read in place"])
+@pytest.mark.parametrize("n_files", [1, 7])
 def test_a_backfill_takes_every_row_once_however_old_its_file_and_however_often_it_runs(spark, tmp_path, n_files):
     history, out = persons(spark, *random_persons(60)), tmp_path / "out"
     history.repartition(n_files).write.parquet(str(tmp_path / "person_panel.parquet"))
@@ -130,5 +158,4 @@ def test_a_backfill_takes_every_row_once_however_old_its_file_and_however_often_
     for _ in range(2):
         streamed = stream_cohort_features(spark, str(tmp_path), str(out))
         assert rows_of(streamed.select("row_id")) == rows_of(clean_cohort(history).select("row_id"))
-    assert (out / "history").exists() == (n_files == 1)
     assert len(list((out / "progress/commits").glob("[0-9]"))) == 3
