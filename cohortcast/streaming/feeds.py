@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortcast import filesystem
 from cohortcast.functions.sql import named
 from cohortcast.sources import tables
-from cohortcast.sources.sinks import write_parquet
 from cohortcast.streaming.job import StreamingJob
 
 MIN_BACKFILL_BATCHES = 3
@@ -37,30 +36,31 @@ SCORE_FEED = Feed("model_scores", tables.SCORES_SCHEMA)
 def backfill(
     spark: SparkSession, data_dir: str, out_dir: str, feed: Feed, job: Callable[[DataFrame], StreamingJob]
 ) -> None:
-    """Run a job over a feed's whole stored history. Calling this again resumes it.
+    """Run a job over a feed's whole stored history. Calling this again resumes it and takes in new files.
 
-    The job first takes a single file and stops, so that a mistake shows early. It is then restarted from its
+    A new job first takes a single file and stops, so that a mistake shows early. It is then restarted from its
     saved progress and takes the other files in batches.
     """
-    folder = tables.table_path(data_dir, feed.table)
-    n_files, first_file = _count_files(spark, folder)
-    if n_files < MIN_BACKFILL_BATCHES:
-        folder = _split_into_files(tables.read_table(spark, data_dir, feed.table, feed.schema), f"{out_dir}/history")
-        n_files, first_file = _count_files(spark, folder)
+    inbox = _deliver_history(spark, data_dir, feed, f"{out_dir}/history")
+    files = spark.read.format("binaryFile").load(inbox)
+    n_files, first_file = files.agg(*named(n_files="count(*)", first="min(substring_index(path, '/', -1))")).first()
     files_per_batch = min(MAX_FILES_PER_BATCH, max(1, n_files // (MIN_BACKFILL_BATCHES - 1)))
-    job(feed.stream(spark, folder, pathGlobFilter=first_file)).catch_up()
-    job(feed.stream(spark, folder, maxFilesPerTrigger=files_per_batch)).catch_up()
+    whole = job(feed.stream(spark, inbox, maxFilesPerTrigger=files_per_batch))
+    # The filter would also apply to a batch that is redone after a stop, and so hide that batch's other files.
+    if n_files and not whole.has_progress():
+        job(feed.stream(spark, inbox, pathGlobFilter=first_file)).catch_up()
+    whole.catch_up()
 
 
-def _count_files(spark: SparkSession, table_path: str) -> tuple[int, str]:
-    """A table's number of files, and the first of their names."""
-    files = spark.read.format("binaryFile").load(table_path)
-    return files.agg(*named(n_files="count(*)", first_file="min(substring_index(path, '/', -1))")).first()
+def _deliver_history(spark: SparkSession, data_dir: str, feed: Feed, folder: str) -> str:
+    """Copy the rows of a table's new files into one flat inbox, cut so that even one file gives several batches.
 
-
-def _split_into_files(history: DataFrame, folder: str) -> str:
-    """A batch is made of whole files, so a table of one or two is copied, once and unchanged, into more."""
-    if not filesystem.exists(history.sparkSession, f"{folder}/_SUCCESS"):
-        rows_per_file = -(-history.count() // MIN_BACKFILL_BATCHES)
-        write_parquet(history, folder, {"maxRecordsPerFile": str(rows_per_file)})
-    return folder
+    The copy is a stream itself, so Spark records which files it has taken and delivers each row exactly once.
+    """
+    rows_per_file = -(-tables.read_table(spark, data_dir, feed.table, feed.schema).count() // MIN_BACKFILL_BATCHES)
+    table, inbox = tables.table_path(data_dir, feed.table), f"{folder}/inbox"
+    # Spark streams folders and patterns only, so a table that is a bare file is named by a pattern of itself.
+    source = f"{table[:-1]}[{table[-1]}]" if filesystem.is_file(spark, table) else table
+    writer = feed.stream(spark, source).writeStream.format("parquet")
+    StreamingJob(spark, writer.options(path=inbox, maxRecordsPerFile=rows_per_file), folder).catch_up()
+    return inbox

@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cohortcast import filesystem
+
 
 @dataclass(frozen=True)
 class StreamingJob:
@@ -16,9 +18,17 @@ class StreamingJob:
     out_dir: str
     settings: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def progress_dir(self) -> str:
+        return f"{self.out_dir}/progress"
+
+    def has_progress(self) -> bool:
+        """Whether the job has been started before."""
+        return filesystem.exists(self.spark, self.progress_dir)
+
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Carry on from the saved progress. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
-        writer = self.writer.option("checkpointLocation", f"{self.out_dir}/progress")
+        writer = self.writer.option("checkpointLocation", self.progress_dir)
         conf = self.spark.conf
         before = {name: conf.get(name, None) for name in self.settings}
         # A stream copies the session's settings as it starts, so they can be put back at once.

@@ -61,11 +61,12 @@ def _monitor_table(spark: SparkSession, out_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{out_dir}/monitor", keys=[])
 
 
-def monitor_job(totals: DataFrame, out_dir: str, n_state_stores: int = 1) -> StreamingJob:
+def monitor_job(totals: DataFrame, out_dir: str, n_state_stores: int) -> StreamingJob:
     """Publish a streaming aggregate after every batch. Readers always see one whole state of it.
 
-    Spark fixes the number of state stores at the first start. One is enough for monthly totals alone,
-    because every task aggregates its rows before the shuffle.
+    Spark fixes the number of state stores at the first start, for good. One is enough for monthly totals alone,
+    because every task aggregates its rows before the shuffle. A monitor that drops copies sends every row to a
+    store, so give it one per ``ROWS_PER_STATE_STORE`` rows that it will ever see.
     """
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
@@ -84,7 +85,7 @@ def read_monitor(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_intake_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the person rows through the intake monitor, and return its final state."""
     out_dir = out_dir or scratch_folder(spark, "intake-monitor")
-    backfill(spark, data_dir, out_dir, PERSON_FEED, lambda persons: monitor_job(intake_quality(persons), out_dir))
+    backfill(spark, data_dir, out_dir, PERSON_FEED, lambda persons: monitor_job(intake_quality(persons), out_dir, 1))
     return read_monitor(spark, out_dir)
 
 
