@@ -1,11 +1,13 @@
 """The pass that iterative fits repeat: every task sums small matrices over its rows, and the sums are added."""
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
+from math import prod
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from cohortcast.functions.sql import quoted
 from cohortcast.runtime import checkpoint, partition_count
@@ -14,8 +16,13 @@ from cohortcast.runtime import checkpoint, partition_count
 BLOCK_ROWS = 2500
 # With more tasks than this, their sums are first added up in this many tasks.
 FAN_IN = 128
+# Fewer still take part where their sums together would be larger than this.
+COLLECTED_BYTES = 128 << 20
+
+_SUMS = StructType().add("sums", "binary")
 
 Kernel = Callable[[dict[str, np.ndarray]], np.ndarray]
+Combine = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 class BlockSums:
@@ -29,15 +36,22 @@ class BlockSums:
         self._columns = list(columns)
         rows = frame.selectExpr(f"array({', '.join(f'CAST({quoted(name)} AS DOUBLE)' for name in columns)}) AS row")
         self._blocks = checkpoint(rows.mapInArrow(partial(_pack, width=len(columns)), "n_rows bigint, block binary"))
-        self._fan_in = fan_in if partition_count(self._blocks) > fan_in else None
+        self._fan_in, self._n_tasks = fan_in, partition_count(self._blocks)
+
+    def total(self, kernel: Kernel, shape: tuple[int, ...], combine: Combine = np.add, neutral: float = 0) -> np.ndarray:
+        """The sum of ``kernel(block)`` over all blocks. A block maps column names to arrays; NaN is null.
+
+        ``combine`` may be another associative and commutative operation, with its ``neutral`` value.
+        """
 
-    def total(self, kernel: Kernel, shape: tuple[int, ...]) -> np.ndarray:
-        """The sum of ``kernel(block)`` over all blocks. A block maps column names to arrays; NaN is null."""
-        sum_blocks = partial(_sum_blocks, columns=self._columns, kernel=kernel, shape=shape)
-        sums = self._blocks.mapInArrow(sum_blocks, "sums binary")
-        if self._fan_in:
-            sums = sums.repartition(self._fan_in).mapInArrow(partial(_add_sums, shape=shape), "sums binary")
-        return sum((np.frombuffer(row.sums).reshape(shape) for row in sums.collect()), np.zeros(shape))
+        def fold(parts: Iterator[np.ndarray]) -> np.ndarray:
+            return reduce(combine, (np.reshape(part, shape) for part in parts), np.full(shape, float(neutral)))
+
+        sums = self._blocks.mapInArrow(partial(_sum_blocks, columns=self._columns, kernel=kernel, fold=fold), _SUMS)
+        fan_in = max(1, min(self._fan_in, COLLECTED_BYTES // (8 * prod(shape))))
+        if self._n_tasks > fan_in:
+            sums = sums.repartition(fan_in).mapInArrow(partial(_add_sums, fold=fold), _SUMS)
+        return fold(np.frombuffer(row.sums) for row in sums.collect())
 
 
 def _pack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -48,17 +62,19 @@ def _pack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
             yield pa.record_batch({"n_rows": [len(block)], "block": [pa.compress(block.T.tobytes(), asbytes=True)]})
 
 
-def _sum_blocks(
-    batches: Iterator[pa.RecordBatch], columns: Sequence[str], kernel: Kernel, shape: tuple[int, ...]
-) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(shape)
+def _unpack(batches: Iterator[pa.RecordBatch], columns: Sequence[str]) -> Iterator[dict[str, np.ndarray]]:
     for batch in batches:
         for n_rows, block in zip(batch["n_rows"].to_pylist(), batch["block"], strict=True):
             values = np.frombuffer(pa.decompress(block.as_buffer(), 8 * n_rows * len(columns)))
-            total += kernel(dict(zip(columns, values.reshape(-1, n_rows), strict=True)))
-    yield pa.record_batch({"sums": [total.tobytes()]})
+            yield dict(zip(columns, values.reshape(-1, n_rows), strict=True))
+
+
+def _sum_blocks(
+    batches: Iterator[pa.RecordBatch], columns: Sequence[str], kernel: Kernel, fold: Callable
+) -> Iterator[pa.RecordBatch]:
+    yield pa.record_batch({"sums": [fold(map(kernel, _unpack(batches, columns))).tobytes()]})
 
 
-def _add_sums(batches: Iterator[pa.RecordBatch], shape: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
-    sums = (np.frombuffer(packed.as_py()).reshape(shape) for batch in batches for packed in batch["sums"])
-    yield pa.record_batch({"sums": [sum(sums, np.zeros(shape)).tobytes()]})
+def _add_sums(batches: Iterator[pa.RecordBatch], fold: Callable) -> Iterator[pa.RecordBatch]:
+    sums = (np.frombuffer(packed.as_py()) for batch in batches for packed in batch["sums"])
+    yield pa.record_batch({"sums": [fold(sums).tobytes()]})

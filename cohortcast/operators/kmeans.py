@@ -11,56 +11,63 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortcast import presets
 from cohortcast.functions.sql import quoted
 from cohortcast.operators.block_sums import BlockSums
-from cohortcast.operators.points import Scaler, distinct_points, fit_scaler, importance_sample
+from cohortcast.operators.points import Scaler, distinct_points, fit_scaler
 from cohortcast.runtime import concurrently, small_table
 
 log = logging.getLogger(__name__)
 
 STARTS = 10
 MAX_ITERATIONS = 300
-# A fit shares them between its three phases: warming up, comparing the starts and finishing the best.
-PHASE_ITERATIONS = MAX_ITERATIONS // 3
-SEEDING_SAMPLE = 8192
 # Starts are compared once their centres' squared shifts add up to less than this; the best then runs to its end.
 COMPARISON_TOLERANCE = 1e-4
 # Less than the shift that one row changing cluster causes, and more than the noise of reordered sums.
 STANDSTILL = 1e-26
 
-_WARM_STARTS = pa.schema({"k": pa.int32(), "start": pa.int32(), "centers": pa.list_(pa.list_(pa.float64()))})
-
 
 @dataclass(frozen=True)
 class Segments:
-    """Centres in original units, numbered from 0, and the scaling under which distances are measured."""
+    """Centres in original units, numbered from 0, and the scaling under which distances are measured.
+
+    ``means`` are the clusters' means where they differ from the centres, as they do if a search was cut short.
+    """
 
     scaler: Scaler
     centers: Sequence[Sequence[float]]
+    means: Sequence[Sequence[float]] | None = None
 
     def assign(self, frame: DataFrame) -> DataFrame:
-        """Add ``care_cluster``, the nearest centre (the lowest on a tie), and ``sq_distance`` to it."""
-        distances = ", ".join(self.scaler.squared_distance_sql(center) for center in self.centers)
-        return (
-            frame.withColumn("_distances", F.expr(f"array({distances})"))
+        """Add ``care_cluster``, the nearest centre (the lowest on a tie), and ``sq_distance`` to it or to its mean."""
+        assigned = (
+            frame.withColumn("_distances", self._distances(self.centers))
             .withColumn("sq_distance", F.array_min("_distances"))
             .withColumn("care_cluster", F.expr("coalesce(CAST(array_position(_distances, sq_distance) AS INT) - 1, 0)"))
             .drop("_distances")
         )
+        if self.means is None:
+            return assigned
+        return assigned.withColumn("sq_distance", self._distances(self.means)[F.col("care_cluster")])
+
+    def _distances(self, points: Sequence[Sequence[float]]) -> Column:
+        return F.expr(f"array({', '.join(map(self.scaler.squared_distance_sql, points))})")
 
 
 class Clustering(NamedTuple):
-    """A state of the search: the centres in original units, and each cluster's size and inertia."""
+    """A state of the search. Rows were last given to the nearest of ``assigned_by``; ``centers`` are the means of
+    the resulting clusters, in original units, and ``sizes`` and ``inertias`` describe those same clusters.
+    """
 
     centers: np.ndarray
-    sizes: np.ndarray
-    inertias: np.ndarray
+    sizes: np.ndarray | None = None
+    inertias: np.ndarray | None = None
+    assigned_by: np.ndarray | None = None
+    shift: float = np.inf
+    n_iterations: int = 0
 
 
 class KMeans:
@@ -70,73 +77,80 @@ class KMeans:
         self.scaler, self.points = concurrently(
             frame.sparkSession, lambda: fit_scaler(frame, columns), lambda: distinct_points(frame, columns)
         )
-        self._blocks = BlockSums(self.points, [*columns, "weight"])
+        # Random draws come from a hash of the point, cut to what a double holds, so partitioning cannot change them.
+        hashed = self.points.withColumn("_hash", F.shiftrightunsigned(F.xxhash64(*columns), 11))
+        self._blocks = BlockSums(hashed, [*columns, "weight", "_hash"])
 
     def segments(self, clustering: Clustering) -> Segments:
         """A found clustering in the form that assigns rows."""
-        return Segments(self.scaler, clustering.centers.tolist())
+        if clustering.shift <= STANDSTILL:
+            return Segments(self.scaler, clustering.centers.tolist())
+        return Segments(self.scaler, clustering.assigned_by.tolist(), clustering.centers.tolist())
 
     def center_table(self, clustering: Clustering) -> DataFrame:
         """Per ``care_cluster``: ``n_rows``, its centre in original units, and its ``inertia``."""
-        clusters = enumerate(zip(*clustering, strict=True))
+        clusters = enumerate(zip(clustering.centers, clustering.sizes, clustering.inertias, strict=True))
         rows = [(number, round(size), *center, inertia) for number, (center, size, inertia) in clusters]
         center = ", ".join(f"{quoted(column)} double" for column in self.scaler.columns)
         return small_table(self.points.sparkSession, rows, f"care_cluster int, n_rows bigint, {center}, inertia double")
 
     def refine(self, centers: Sequence[Sequence[float]], max_iterations: int = MAX_ITERATIONS) -> Clustering:
         """Move given centres until no row changes cluster. They keep their numbers; an empty one stays put."""
-        return self._iterate([np.array(centers, dtype=float)], STANDSTILL, max_iterations)[0]
+        return self._finish([Clustering(np.array(centers, dtype=float))], max_iterations)[0]
 
-    def fit(self, counts: Sequence[int], starts: int = STARTS, seed: int = presets.SEED) -> list[Clustering]:
-        """The best of ``starts`` k-means++ starts for each cluster count, by inertia over all rows.
+    def fit(
+        self, counts: Sequence[int], starts: int = STARTS, seed: int = presets.SEED, max_iterations: int = MAX_ITERATIONS
+    ) -> list[Clustering]:
+        """The best of ``starts`` k-means++ starts for each cluster count. Every step uses all points.
 
-        Clusters are numbered from the lightest use to the heaviest.
+        Each start has ``max_iterations`` in all. Clusters are numbered from the lightest use to the heaviest.
         """
-        candidates = self._iterate(self._seed(counts, starts, seed), COMPARISON_TOLERANCE, PHASE_ITERATIONS)
-        best = []
-        for k in counts:
-            own = [candidate for candidate in candidates if len(candidate.centers) == k]
-            centers = min(own, key=lambda found: ((found.sizes == 0).sum(), found.inertias.sum())).centers
-            best.append(centers[np.argsort(centers @ self.scaler.inverse_sds, kind="stable")])
-        return self._iterate(best, STANDSTILL, PHASE_ITERATIONS)
-
-    def _seed(self, counts: Sequence[int], starts: int, seed: int) -> list[np.ndarray]:
-        """Pick and warm up each start in a task of its own, on a bounded sample, to save passes over all points."""
-        columns = self.scaler.columns
-        sample = self.scaler.standardize(importance_sample(self.points, self.scaler, SEEDING_SAMPLE, seed=seed))
-        trials = sample.withColumn("k", F.explode(F.lit(list(counts))))
-        trials = trials.withColumn("start", F.explode(F.lit(list(range(starts)))))
-        n_tasks = min(len(counts) * starts, sample.sparkSession.sparkContext.defaultParallelism)
-        warmed = (
-            trials.repartition(n_tasks, "k", "start")
-            .groupBy("k", "start")
-            .applyInArrow(lambda trial: _warm_start(trial, columns, seed), from_arrow_schema(_WARM_STARTS))
-        )
-        inverse_sds = np.array(self.scaler.inverse_sds)
-        sds = np.divide(1, inverse_sds, out=np.zeros(len(columns)), where=inverse_sds > 0)
-        found = [np.array(row.centers) * sds + self.scaler.means for row in sorted(warmed.collect())]
-        return found or [np.zeros((k, len(columns))) for k in counts]
-
-    def _iterate(self, starts: Sequence[np.ndarray], tolerance: float, max_iterations: int) -> list[Clustering]:
+        seeded = self._seed([k for k in counts for _ in range(starts)], np.random.default_rng(seed))
+        candidates = self._iterate(list(map(Clustering, seeded)), COMPARISON_TOLERANCE, max_iterations)
+        by_count = ([found for found in candidates if len(found.centers) == k] for k in counts)
+        best = [min(own, key=lambda found: ((found.sizes == 0).sum(), found.inertias.sum())) for own in by_count]
+        return [self._renumbered(found) for found in self._finish(best, max_iterations)]
+
+    def _seed(self, counts: Sequence[int], random: np.random.Generator) -> list[np.ndarray]:
+        """Greedy k-means++ for all starts at once. Per centre, one pass draws a few options and one rates them."""
+        n_columns, n_options = len(self.scaler.columns), 2 + int(np.log(max(counts)))
+        starts = [np.empty((0, n_columns)) for _ in counts]
+        for n_chosen in range(max(counts)):
+            growing = [number for number, k in enumerate(counts) if k > n_chosen]
+            chosen = [starts[number] for number in growing]
+            salts = random.integers(2**64, size=(len(growing), n_options if n_chosen else 1), dtype=np.uint64)
+            draw = partial(_draw_options, chosen=chosen, salts=salts, scaler=self.scaler)
+            drawn = self._blocks.total(draw, (*salts.shape, 1 + n_columns), _earlier_draws, np.inf)
+            options = np.nan_to_num(drawn[..., 1:], posinf=0)
+            rate = partial(_inertias_with_options, chosen=chosen, options=options, scaler=self.scaler)
+            inertias = self._blocks.total(rate, salts.shape) if n_chosen else np.zeros(salts.shape)
+            for number, own, best in zip(growing, options, inertias.argmin(axis=1), strict=True):
+                starts[number] = np.vstack([starts[number], own[best]])
+        return starts
+
+    def _iterate(self, starts: Sequence[Clustering], tolerance: float, max_iterations: int) -> list[Clustering]:
         """Lloyd's algorithm for all starts at once; one pass over the points is one iteration of each."""
-        inverse_sds = np.array(self.scaler.inverse_sds)
-        states = [Clustering(centers, np.zeros(len(centers)), np.zeros(len(centers))) for centers in starts]
-        moving = list(range(len(states)))
-        for iteration in range(1, max_iterations + 1):
+        inverse_sds, states = np.array(self.scaler.inverse_sds), list(starts)
+        while moving := [n for n, own in enumerate(states) if own.shift > tolerance and own.n_iterations < max_iterations]:
             trials = [states[number].centers for number in moving]
             shape = (len(trials), max(map(len, trials)), len(inverse_sds) + 2)
             kernel = partial(_member_sums_per_trial, trials=trials, scaler=self.scaler, shape=shape)
-            sums = self._blocks.total(kernel, shape)
-            still_moving = []
-            for number, centers, own in zip(moving, trials, sums, strict=True):
-                states[number], shift = _move_centers(centers, own[: len(centers)], inverse_sds)
-                if shift > tolerance:
-                    still_moving.append(number)
-            if not (moving := still_moving):
-                break
-        log.info("K-means: %d start(s) took %d passes", len(starts), iteration)
+            for number, sums in zip(moving, self._blocks.total(kernel, shape), strict=True):
+                states[number] = _move_centers(states[number], sums, inverse_sds)
         return states
 
+    def _finish(self, starts: Sequence[Clustering], max_iterations: int) -> list[Clustering]:
+        finished = self._iterate(starts, STANDSTILL, max_iterations)
+        for found in finished:
+            if found.shift > STANDSTILL:
+                log.warning("K-means with %d clusters still moved after %d iterations", len(found.centers), max_iterations)
+        return finished
+
+    def _renumbered(self, found: Clustering) -> Clustering:
+        order = np.argsort(found.centers @ self.scaler.inverse_sds, kind="stable")
+        per_cluster = ("centers", "sizes", "inertias", "assigned_by")
+        return found._replace(**{name: getattr(found, name)[order] for name in per_cluster})
+
 
 def fit_segments(
     frame: DataFrame,
@@ -173,33 +187,49 @@ def _member_sums_per_trial(
     return sums
 
 
-def _move_centers(centers: np.ndarray, sums: np.ndarray, inverse_sds: np.ndarray) -> tuple[Clustering, float]:
-    """Move each centre to its members' mean. Returns the new state and the summed squared shift."""
-    sizes, old_inertias = sums[:, -2], sums[:, -1]
-    means = np.divide(sums[:, :-2], sizes[:, None], out=centers.copy(), where=sizes[:, None] > 0)
+def _move_centers(state: Clustering, sums: np.ndarray, inverse_sds: np.ndarray) -> Clustering:
+    """Move each centre to its members' mean."""
+    centers, own = state.centers, sums[: len(state.centers)]
+    sizes, old_inertias = own[:, -2], own[:, -1]
+    means = np.divide(own[:, :-2], sizes[:, None], out=centers.copy(), where=sizes[:, None] > 0)
     shifts = np.square((means - centers) * inverse_sds).sum(axis=1)
-    return Clustering(means, sizes, np.maximum(old_inertias - sizes * shifts, 0)), shifts.sum()
-
-
-def _warm_start(trial: pa.Table, columns: Sequence[str], seed: int) -> pa.Table:
-    """Greedy k-means++ seeding and Lloyd's algorithm on the standardised sample."""
-    k, start = trial["k"][0].as_py(), trial["start"][0].as_py()
-    sample = trial.sort_by([(column, "ascending") for column in columns])
-    points = np.array([sample[column].to_numpy() for column in columns])
-    weights = sample["weight"].to_numpy()
-    unscaled = np.ones(len(columns))
-    random = np.random.default_rng([seed, k, start])
-
-    centers = points[:, random.choice(len(weights), 1, p=weights / weights.sum())].T
-    while len(centers) < k:
-        nearest = _squared_distances(points, centers, unscaled).min(axis=0)
-        appeal = weights * nearest if nearest.any() else weights
-        options = points[:, random.choice(len(weights), 2 + int(np.log(k)), p=appeal / appeal.sum())].T
-        costs = np.minimum(_squared_distances(points, options, unscaled), nearest) @ weights
-        centers = np.vstack([centers, options[costs.argmin()]])
-
-    for _ in range(PHASE_ITERATIONS):
-        (centers, _, _), shift = _move_centers(centers, _member_sums(points, weights, centers, unscaled), unscaled)
-        if shift <= STANDSTILL:
-            break
-    return pa.table({"k": [k], "start": [start], "centers": [centers.tolist()]}, _WARM_STARTS)
+    inertias = np.maximum(old_inertias - sizes * shifts, 0)
+    return Clustering(means, sizes, inertias, centers, shifts.sum(), state.n_iterations + 1)
+
+
+def _draw_options(
+    block: dict[str, np.ndarray], chosen: Sequence[np.ndarray], salts: np.ndarray, scaler: Scaler
+) -> np.ndarray:
+    """Per start and option, the block's first point to arrive in a race: its time, then its coordinates.
+
+    A point's time is exponential, at a rate of its weight times its squared distance from the chosen centres.
+    The first to arrive among all blocks is therefore drawn with just the chance that k-means++ asks for.
+    """
+    points, hashes = np.array([block[column] for column in scaler.columns]), block["_hash"].astype(np.uint64)
+    winners = []
+    for centers, own_salts in zip(chosen, salts, strict=True):
+        gaps = _squared_distances(points, centers, np.array(scaler.inverse_sds)).min(axis=0) if len(centers) else 1.0
+        times = -np.log(_uniform(hashes ^ own_salts[:, None])) / (block["weight"] * np.maximum(gaps, STANDSTILL))
+        winners.append(np.column_stack([times.min(axis=1), points.T[times.argmin(axis=1)]]))
+    return np.array(winners)
+
+
+def _uniform(numbers: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers, mixed by SplitMix64's finaliser and mapped into (0, 1]."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        numbers = (numbers ^ numbers >> np.uint64(shift)) * np.uint64(factor)
+    return ((numbers >> np.uint64(11)) + 1) / 2**53
+
+
+def _earlier_draws(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return np.where(first[..., :1] <= second[..., :1], first, second)
+
+
+def _inertias_with_options(
+    block: dict[str, np.ndarray], chosen: Sequence[np.ndarray], options: np.ndarray, scaler: Scaler
+) -> np.ndarray:
+    """Per start and option, the block's inertia if that option joined the chosen centres."""
+    points = np.array([block[column] for column in scaler.columns])
+    distances = partial(_squared_distances, points, inverse_sds=np.array(scaler.inverse_sds))
+    nearest = (np.minimum(distances(new), distances(old).min(axis=0)) for old, new in zip(chosen, options, strict=True))
+    return np.array([gaps @ block["weight"] for gaps in nearest])

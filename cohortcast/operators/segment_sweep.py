@@ -5,24 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.operators.kmeans import KMeans
-from cohortcast.operators.silhouette import SAMPLE_POINTS, silhouette
+from cohortcast.functions.sql import named
+from cohortcast.operators.kmeans import KMeans, Segments
+from cohortcast.operators.silhouette import silhouette
 from cohortcast.runtime import checkpoint, union_all
 
 CLUSTER_COUNTS = (2, 3, 4, 5, 6)
 
 
-def segment_sweep(frame: DataFrame, columns: Sequence[str], counts: Sequence[int] = CLUSTER_COUNTS) -> DataFrame:
-    """Per count ``k`` and cluster: its size and centre, and the count's total ``inertia`` and ``silhouette``.
+def segment_sweep(
+    frame: DataFrame, columns: Sequence[str], counts: Sequence[int] = CLUSTER_COUNTS, sample_points: int | None = None
+) -> DataFrame:
+    """Per count ``k`` and cluster: its centre and the rows nearest to it, and the count's ``inertia`` and ``silhouette``.
 
-    The silhouette is an estimate wherever a cluster has more than ``SAMPLE_POINTS`` distinct points.
+    The silhouette is exact, and so quadratic in the distinct points. With ``sample_points`` it is estimated from
+    about that many per cluster.
     """
     search = KMeans(frame, columns)
     centers, points = [], []
     for k, found in zip(counts, search.fit(counts), strict=True):
-        centers.append(search.center_table(found).withColumns({"k": F.lit(k), "inertia": F.lit(found.inertias.sum())}))
-        points.append(search.segments(found).assign(search.points).withColumn("k", F.lit(k)))
-    per_cluster = silhouette(checkpoint(union_all(points)), search.scaler, "care_cluster", ["k"], SAMPLE_POINTS)
+        centers.append(search.center_table(found).drop("n_rows", "inertia").withColumn("k", F.lit(k)))
+        points.append(Segments(search.scaler, found.centers.tolist()).assign(search.points).withColumn("k", F.lit(k)))
+    assigned, cluster = checkpoint(union_all(points)), ["k", "care_cluster"]
+    members = assigned.groupBy(*cluster).agg(*named(n_rows="sum(weight)", inertia="sum(weight * sq_distance)"))
+    per_cluster = silhouette(assigned, search.scaler, "care_cluster", ["k"], sample_points)
     overall = per_cluster.groupBy("k").agg(F.max("overall_silhouette").alias("silhouette"))
-    compared = union_all(centers).join(overall, "k", "left")
-    return compared.select("k", "care_cluster", "n_rows", *columns, "inertia", "silhouette")
+    compared = union_all(centers).join(members, cluster, "left").fillna(0).join(overall, "k", "left")
+    return compared.select(*cluster, "n_rows", *columns, *named(inertia="sum(inertia) OVER (PARTITION BY k)"), "silhouette")

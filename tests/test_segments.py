@@ -42,7 +42,7 @@ def test_a_constant_column_stays_constant_when_partial_moments_are_merged(spark)
     assert fit_scaler(rows, "x").inverse_sds == (0.0,)
 
 
-def test_planted_clusters_are_recovered_from_more_points_than_the_seeding_sample(spark):
+def test_planted_clusters_are_recovered_even_if_one_has_only_five_of_many_points(spark):
     planted = "CASE WHEN id < 5 THEN 3 WHEN id < 3000 THEN 2 WHEN id < 12000 THEN 1 ELSE 0 END AS planted"
     rows = spark.range(40_000).selectExpr(planted)
     rows = rows.selectExpr(
@@ -52,6 +52,22 @@ def test_planted_clusters_are_recovered_from_more_points_than_the_seeding_sample
     assert rows_of(assigned.select("planted", "care_cluster").distinct()) == [(0, 0), (1, 1), (2, 2), (3, 3)]
 
 
+@pytest.mark.parametrize("max_iterations", [4, 300], ids=["cut short", "to the end"])
+def test_figures_describe_the_final_assignment_of_many_points_without_clusters(spark, caplog, max_iterations):
+    rows = spark.range(0, 110_000, numPartitions=4).selectExpr("rand(1) AS x", "pow(rand(2), 2) AS y")
+    search = KMeans(rows, ["x", "y"])
+    (found,) = search.fit([4], max_iterations=max_iterations)
+    assert ("still moved" in caplog.text) == (max_iterations == 4)
+
+    assigned = to_pandas(search.segments(found).assign(rows))
+    points, labels = brute_force.standardized(assigned[["x", "y"]]), assigned.care_cluster.to_numpy()
+    means = np.array([points[labels == n].mean(axis=0) for n in range(4)])
+    np.testing.assert_allclose(assigned.sq_distance, np.square(points - means[labels]).sum(axis=1), atol=1e-9)
+    assert list(found.sizes) == list(np.bincount(labels))
+    assert found.inertias.sum() == pytest.approx(assigned.sq_distance.sum())
+    assert max_iterations == 4 or found.inertias.sum() <= 1.1 * brute_force.best_inertia(points, 4)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, 1)], [(1, 1), (1, 1), (5, 1)]], ids=["none", "one", "two"])
 def test_fewer_points_than_clusters(spark, rows):
     assigned = fit_segments(plane(spark, rows), ["x", "y"]).assign(plane(spark, rows)).collect()
@@ -98,7 +114,7 @@ def test_the_sweep_reports_each_cluster_count_truly(spark, small_data, cohort):
         np.testing.assert_allclose(clusters.inertia, distances.min(axis=1).sum())
         assert clusters.inertia.max() <= 1.1 * brute_force.best_inertia(points, k)
         np.testing.assert_allclose(
-            clusters.silhouette, brute_force.silhouettes(points, distances.argmin(axis=1)).mean(), atol=0.02
+            clusters.silhouette, brute_force.silhouettes(points, distances.argmin(axis=1)).mean(), atol=1e-9
         )
 
 
