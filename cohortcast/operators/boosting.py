@@ -1,6 +1,6 @@
 """The boosted-tree benchmark: what a flexible model gets out of the same inputs as the logistic ones."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -11,10 +11,14 @@ from cohortcast import presets
 from cohortcast.operators.encoding import Encoding, InputSpec, fit_encoding
 from cohortcast.operators.sampling import class_sizes
 from cohortcast.operators.scoring import with_prediction
-from cohortcast.runtime import checkpoint
+from cohortcast.runtime import checkpoint, concurrently
 
 # Every level of every tree is a Spark job, so tiny tasks and a long lineage are paid for 600 times over.
-MIN_ROWS_PER_TASK = 16_000
+MIN_ROWS_PER_TASK = 8000
+# Beyond this many tasks, they grow to their full size before there are more of them.
+SMALL_TASKS = 8
+ROWS_PER_TASK = 250_000
+COPIES_PER_BATCH = 4096
 TREES_PER_CHECKPOINT = 5
 
 
@@ -50,9 +54,16 @@ class BoostedTrees:
 def fit_boosted_trees(
     training: DataFrame, spec: InputSpec, label: str, settings: BoostingSettings = STUDY_BOOSTING
 ) -> BoostedTrees:
-    """Fit MLlib's gradient-boosted trees, with log loss and without class weights, on all given rows."""
-    (sizes,) = class_sizes(training, label)
-    encoding = fit_encoding(training, spec)
+    """Fit MLlib's gradient-boosted trees, with log loss and without class weights, on all given rows.
+
+    MLlib's candidate splits depend on how rows are partitioned and ordered. Both are set here from the rows alone,
+    so the same rows give the same trees on any cluster.
+    """
+    (sizes,), scaled = concurrently(
+        training.sparkSession, lambda: class_sizes(training, label), lambda: fit_encoding(training, spec)
+    )
+    # Scaling cannot change a tree, but its last bits vary with the partitioning and could move a row across a split.
+    encoding = replace(scaled, stats=tuple(stats._replace(mean=None, sd=None) for stats in scaled.stats))
     learner = GBTClassifier(
         featuresCol="_vector",
         labelCol=label,
@@ -64,10 +75,20 @@ def fit_boosted_trees(
         seed=settings.seed,
         checkpointInterval=TREES_PER_CHECKPOINT,
     )
-    vectors = _with_vector(training, encoding).select("_vector", label)
-    trees = learner.fit(checkpoint(vectors.coalesce(max(1, sum(sizes) // MIN_ROWS_PER_TASK))))
+    n_tasks = max(1, min(sum(sizes) // MIN_ROWS_PER_TASK, SMALL_TASKS), sum(sizes) // ROWS_PER_TASK)
+    rows = training.select(F.expr(encoding.array_sql()).alias("_terms"), label)
+    trees = learner.fit(checkpoint(_dealt(rows, n_tasks).select(array_to_vector("_terms").alias("_vector"), label)))
     return BoostedTrees(encoding, trees.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol(""))
 
 
+def _dealt(rows: DataFrame, n_tasks: int) -> DataFrame:
+    """The rows in a partitioning and order that their values fix. Equal rows are counted and dealt out in batches."""
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    batches = counted.withColumn("_first", F.expr(f"explode(sequence(1, _copies, {COPIES_PER_BATCH}))"))
+    placed = batches.repartition(n_tasks, *rows.columns, "_first").sortWithinPartitions(*rows.columns, "_first")
+    copies = f"explode(sequence(_first, least(_copies, _first + {COPIES_PER_BATCH - 1})))"
+    return placed.withColumn("_copy", F.expr(copies)).select(*rows.columns)
+
+
 def _with_vector(frame: DataFrame, encoding: Encoding) -> DataFrame:
     return frame.withColumn("_vector", array_to_vector(F.expr(encoding.array_sql())))

@@ -25,8 +25,6 @@ from cohortcast.runtime import concurrently
 log = logging.getLogger(__name__)
 
 MAX_PASSES = 100
-# Every task returns a square matrix with a side of this length at most, per model.
-MAX_TERMS = 400
 # Newton's method doubles its correct digits with each step, so after one this small the rest is negligible.
 LAST_STEP = 1e-4
 
@@ -91,8 +89,6 @@ def fit_coefficients(
     coefficients. The intercept is not penalised.
     """
     n_terms = max(len(training.terms) for training in training_sets)
-    if n_terms > MAX_TERMS:
-        raise ValueError(f"The encoding has {n_terms} terms, over {MAX_TERMS}; is a quantity listed as a category?")
     searches = [_NewtonSearch(training, penalty) for training in training_sets]
     for n_passes in range(MAX_PASSES):
         active = [search for search in searches if not search.converged]

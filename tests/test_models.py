@@ -1,5 +1,3 @@
-from dataclasses import replace
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -20,10 +18,9 @@ from cohortcast.plans.inputs import cohort_features
 from cohortcast.presets import HIGH_COST_LABEL, LATENT_LABEL
 from cohortcast.runtime import small_table
 from tests import brute_force
+from tests.samples import STACKED_SPEC, STUDY_SPEC
 from tests.support import rows_of, run_sql, to_pandas
 
-STUDY_SPEC = InputSpec(presets.NUMERIC_INPUTS, presets.CATEGORICAL_INPUTS, tuple(f"cluster_{n}" for n in range(4)))
-STACKED_SPEC = replace(STUDY_SPEC, passthrough=(*STUDY_SPEC.passthrough, LATENT_SCORE))
 ODD_SPEC = InputSpec(("x", "constant", "hollow", "once"), ("kind",), ("flag",))
 
 
@@ -103,6 +100,14 @@ def test_separable_classes_converge(spark):
     np.testing.assert_allclose([*model.coefficients, model.intercept], expected, atol=1e-7)
 
 
+def test_a_category_of_500_levels_is_fitted_to_its_optimum(spark):
+    rows = spark.range(4000).selectExpr("id AS row_id", "sin(id) AS x", "double(id % 500) AS kind")
+    rows = rows.selectExpr("*", "int(x + cos(kind) + cos(row_id * row_id) > 1) AS label")
+    spec = InputSpec(("x",), ("kind",))
+    scored = by_row(fit_logistic(rows, spec, "label").score_rows(rows))
+    np.testing.assert_allclose(scored.score, brute_force.logistic_scores(scored, scored, spec, "label"), rtol=1e-7)
+
+
 @pytest.mark.parametrize("fit", [fit_logistic, fit_boosted_trees, lambda *given: out_of_fold_scores(*given, "row_id")])
 def test_one_class_is_refused(odd_rows, fit):
     with pytest.raises(SingleClassError, match="both classes"):
@@ -123,6 +128,18 @@ def test_trees_learn_an_interaction_that_holds_on_unseen_rows(spark):
     assert model.score_rows(rows.where("id >= 1500")).where("predicted = label").count() >= 490
 
 
+def test_trees_do_not_depend_on_the_partitioning_or_order_of_their_rows(spark):
+    rows = spark.range(90_000).selectExpr("id AS row_id", "IF(id % 3 = 0, 0, sin(id)) AS x", "double(id % 3) AS kind")
+    rows = rows.selectExpr("*", "int(x * kind + cos(row_id * row_id) > 1) AS label")
+    spec, settings = InputSpec(("x",), ("kind",)), BoostingSettings(n_trees=5)
+    first, second = (
+        by_row(fit_boosted_trees(layout, spec, "label", settings).score_rows(rows))
+        for layout in (rows.repartition(2), rows.repartition(5, "x").sortWithinPartitions("x"))
+    )
+    assert first.predicted.equals(second.predicted)
+    np.testing.assert_allclose(first.score, second.score, rtol=1e-12)
+
+
 def test_the_baseline_is_the_optimum_for_its_training_rows(spark, small_data, inputs):
     found = by_row(models.fit_baseline_logistic(spark, small_data))
     assert found[["row_id", HIGH_COST_LABEL, "is_test"]].equals(inputs[["row_id", HIGH_COST_LABEL, "is_test"]])
