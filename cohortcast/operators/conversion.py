@@ -1,7 +1,7 @@
 """Fixed-width deliveries of many datasets, converted into one typed Parquet table per dataset.
 
 Each table has its own schema and so needs its own write. To keep those writes from each scanning the
-whole delivery, one pass first sorts the text into a staging folder per dataset. Nothing is shuffled, so a
+whole delivery, one pass first sorts the records into a staging folder per dataset. Nothing is shuffled, so a
 dataset that holds a third of all lines simply gets a third of the tasks.
 """
 
@@ -9,7 +9,7 @@ import logging
 from collections.abc import Callable, Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast import filesystem
@@ -17,9 +17,9 @@ from cohortcast.functions.cells import has_content
 from cohortcast.functions.sql import named
 from cohortcast.runtime import checkpoint, collect_small, concurrently, shared_folder, small_table, union_all
 from cohortcast.sources.archives import block_lines, block_verdicts, read_blocks
-from cohortcast.sources.fixed_width import count_missing, read_fixed_width
+from cohortcast.sources.fixed_width import cut_slabs, read_fixed_width, slab_counts, slab_records
 from cohortcast.sources.layouts import Layouts, usable_layouts
-from cohortcast.sources.sinks import SMALL_ROW_GROUPS
+from cohortcast.sources.sinks import SMALL_ROW_GROUPS, write_parquet
 from cohortcast.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -44,48 +44,78 @@ class _Staging:
         return self._spark.read.schema(self._schema).parquet(self._folder).drop("slot")
 
     def rows_of(self, dataset: str) -> DataFrame:
+        if dataset not in self.subfolders:
+            return small_table(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(f"{self._folder}/{self.subfolders[dataset]}")
 
 
 def _table_writers(
-    datasets: Iterable[str], layouts: Layouts, lines_of: Callable[[str], DataFrame], path_of: Callable[[str], str]
+    datasets: Iterable[str], layouts: Layouts, records_of: Callable[[str], DataFrame], path_of: Callable[[str], str]
 ) -> list[Callable[[], None]]:
     """An action per dataset that writes its table. The widest come first, because they take longest."""
 
     def write(dataset: str) -> None:
-        read_fixed_width(lines_of(dataset), layouts[dataset]).write.mode("overwrite").parquet(path_of(dataset))
+        records_of(dataset).write.mode("overwrite").parquet(path_of(dataset))
 
     return [partial(write, dataset) for dataset in sorted(datasets, key=lambda name: -len(layouts[name].fields))]
 
 
-def convert_lines(lines: DataFrame, layouts: Layouts, tables_dir: str) -> dict[str, str]:
-    """Convert plain-text lines, and return each written table's path. Datasets without a usable layout get none."""
+def convert_lines(lines: DataFrame, layouts: Layouts, tables_dir: str) -> dict[str, DataFrame]:
+    """Convert plain-text lines, and return the written tables. Datasets without a usable layout get none."""
     spark = lines.sparkSession
     records = lines.select("dataset", "line_text").where(has_content("line_text"))
     path_of = partial(table_path, tables_dir)
     with filesystem.draft_folder(spark, shared_folder(spark), "staging") as folder:
         staging = _Staging(records, usable_layouts(layouts), folder.path)
-        concurrently(spark, *_table_writers(staging.subfolders, layouts, staging.rows_of, path_of))
-    return {dataset: path_of(dataset) for dataset in staging.subfolders}
+        datasets = list(staging.subfolders)
 
+        def records_of(dataset: str) -> DataFrame:
+            return read_fixed_width(staging.rows_of(dataset), layouts[dataset])
 
-def convert_archives(archives: DataFrame, layouts: Layouts, path_of: Callable[[str], str]) -> DataFrame:
-    """Convert archives into the table ``path_of(dataset)`` of each dataset, and report on every archive.
+        concurrently(spark, *_table_writers(datasets, layouts, records_of, path_of))
+    return {dataset: spark.read.schema(layouts[dataset].schema).parquet(path_of(dataset)) for dataset in datasets}
+
+
+def convert_archives(
+    archives: DataFrame, layouts: Layouts, path_of: Callable[[str], str]
+) -> tuple[DataFrame, list[str]]:
+    """Convert archives into the tables ``path_of(dataset)``. Returns a row per archive, and the datasets written.
 
     The status is ``converted``, ``bad_archive``, ``bad_layout`` or ``no_layout``. A converted archive has
     its numbers of records, fields and null cells; any other has a ``reason`` and contributes nothing.
+    Each cell is parsed once, and both the tables and the report come from the parsed cells.
     """
     spark = archives.sparkSession
     usable = usable_layouts(layouts)
     rejects = layout_rejects(archives.select("dataset", "file_path"), layouts)
     with filesystem.draft_folder(spark, shared_folder(spark), "staging") as folder:
-        staging = _Staging(read_blocks(archives.where(F.col("dataset").isin(list(usable)))), usable, folder.path)
-        blocks = staging.all_rows()
+        inflated = read_blocks(archives.where(F.col("dataset").isin(list(usable))))
+        blocks = write_parquet(inflated, f"{folder.path}/text", SMALL_ROW_GROUPS)
         sound = block_verdicts(blocks).where("reason IS NULL").select("dataset").distinct()
-        datasets = [row.dataset for row in collect_small(sound, "datasets")]
-        writers = _table_writers(datasets, usable, lambda dataset: block_lines(staging.rows_of(dataset)), path_of)
-        report = union_all([small_table(spark, [], REPORT_SCHEMA), _archive_outcomes(blocks, usable), rejects])
-        return concurrently(spark, partial(checkpoint, report), *writers)[0]
+        staging, datasets = concurrently(
+            spark,
+            lambda: _Staging(cut_slabs(block_lines(blocks), usable, "file_path"), usable, f"{folder.path}/cells"),
+            lambda: [row.dataset for row in collect_small(sound, "datasets")],
+        )
+        writers = _table_writers(datasets, usable, lambda name: slab_records(staging.rows_of(name), usable[name]), path_of)
+        outcomes = _archive_outcomes(block_verdicts(blocks), staging.all_rows(), usable)
+        report = union_all([small_table(spark, [], REPORT_SCHEMA), outcomes, rejects])
+        return concurrently(spark, partial(checkpoint, report), *writers)[0], datasets
+
+
+def report_stale_tables(spark: SparkSession, out_dir: str, written: Iterable[str]) -> None:
+    """List in ``stale_tables`` what lies under ``tables/`` but was not written by this run.
+
+    Such a table may be the last good copy of its dataset, so it is kept, with a file ``_STALE`` that says so.
+    """
+    tables_dir = f"{out_dir}/tables"
+    present = {f"{tables_dir}/{name}" for name in filesystem.list_names(spark, tables_dir)}
+    others = present.difference(table_path(tables_dir, dataset) for dataset in written)
+    stale = sorted(path for path in others if filesystem.exists(spark, f"{path}/_SUCCESS"))
+    for path in stale:
+        log.warning("%s is left from an earlier run; this one converted nothing for it", path)
+        filesystem.write_text(spark, f"{path}/_STALE", "The latest conversion did not write this table.\n")
+    write_parquet(small_table(spark, zip(stale), "path string").coalesce(1), table_path(out_dir, "stale_tables"))
 
 
 def layout_rejects(rows: DataFrame, layouts: Layouts) -> DataFrame:
@@ -101,12 +131,12 @@ def layout_rejects(rows: DataFrame, layouts: Layouts) -> DataFrame:
     )
 
 
-def _archive_outcomes(blocks: DataFrame, layouts: Layouts) -> DataFrame:
+def _archive_outcomes(verdicts: DataFrame, slabs: DataFrame, layouts: Layouts) -> DataFrame:
     n_fields = [(dataset, len(layout.fields)) for dataset, layout in layouts.items()]
+    widths = small_table(verdicts.sparkSession, n_fields, "dataset string, n_fields int")
     return (
-        block_verdicts(blocks)
-        .join(F.broadcast(small_table(blocks.sparkSession, n_fields, "dataset string, n_fields int")), "dataset")
-        .join(count_missing(block_lines(blocks), layouts, "file_path"), "file_path", "left")
+        verdicts.join(F.broadcast(widths), "dataset")
+        .join(slab_counts(slabs, "file_path"), "file_path", "left")
         .select(
             "dataset",
             "file_path",

@@ -1,25 +1,33 @@
 """Conversion that can be stopped and resumed without losing or doubling a record."""
 
+import json
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortcast import filesystem
 from cohortcast.operators.conversion import REPORT_SCHEMA, convert_archives, log_outcomes
 from cohortcast.runtime import broadcast_if_small, small_table
 from cohortcast.sources.keyed_table import KeyedTable
-from cohortcast.sources.layouts import read_layouts, usable_layouts
+from cohortcast.sources.layouts import Layout, read_layouts
 from cohortcast.sources.sinks import write_parquet
 from cohortcast.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
+# No field's name holds a hyphen, so none can collide with this partition column.
+RUN = "run-no"
+SCHEMA_FILE = "_schema.json"
+DISCARDED_FILE = "_DISCARDED"
+
 
 class IncrementalConversion:
     """Per-dataset tables that grow run by run, and a ledger of the archives that they have taken in.
 
-    Run N writes to ``tables/DATASET.parquet/run_no=N`` and enters its archives in the ledger last. A run
+    Run N writes to ``tables/DATASET.parquet/run-no=N`` and enters its archives in the ledger last. A run
     that stops earlier is therefore repeated under the same number, over whatever it left behind.
     """
 
@@ -35,30 +43,61 @@ class IncrementalConversion:
         return self._ledger.read()
 
     def read(self, dataset: str) -> DataFrame:
-        """A dataset's records from all finished runs."""
-        table = self.spark.read.parquet(table_path(self.tables_dir, dataset), mergeSchema=True)
-        return table.where(F.col("run_no") <= self._ledger.version()).drop("run_no")
+        """A dataset's records from all finished runs. A field that a run's layout lacked is null in its records."""
+        n_finished = self._ledger.version()
+        schema = self._stored_schema(dataset, n_finished)
+        if not schema:
+            raise FileNotFoundError(f"No archive of {dataset} has been converted into {self.tables_dir}")
+        table = self.spark.read.schema(schema).parquet(table_path(self.tables_dir, dataset))
+        return table.where(F.col(RUN) <= n_finished).drop(RUN)
 
     def run(self, archives: DataFrame, layout_files: DataFrame) -> None:
-        """Convert the archives whose path no earlier run has finished with. Without any, nothing changes."""
+        """Convert the archives whose path no earlier run has finished with. Without any, nothing changes.
+
+        A layout may gain and lose fields between runs. If it changes a stored field's type, its archives are
+        rejected as ``bad_layout``, with that reason.
+        """
         run_no = self._ledger.version() + 1
+        self._discard_leftovers(run_no)
         fresh = archives if run_no == 1 else self._unhandled(archives)
         if fresh is None:
             log.info("No new archives")
             return
 
         def path_of(dataset: str) -> str:
-            return f"{table_path(self.tables_dir, dataset)}/run_no={run_no}"
+            return f"{table_path(self.tables_dir, dataset)}/{RUN}={run_no}"
 
         layouts = read_layouts(layout_files)
-        for dataset, layout in usable_layouts(layouts).items():
-            if filesystem.exists(self.spark, path_of(dataset)):
-                log.warning("Discarding what a stopped run wrote to %s", path_of(dataset))
-                write_parquet(small_table(self.spark, [], layout.schema), path_of(dataset))
-        report = convert_archives(fresh, layouts, path_of)
+        stored = {dataset: self._stored_schema(dataset, run_no - 1) for dataset in layouts}
+        checked = {name: replace(own, conflict=_type_conflict(stored[name], own)) for name, own in layouts.items()}
+        report, converted = convert_archives(fresh, checked, path_of)
+        for dataset in converted:
+            added = [field for field in layouts[dataset].schema if field.name not in stored[dataset].names]
+            widened = StructType([*stored[dataset], *added])
+            filesystem.write_text(self.spark, f"{path_of(dataset)}/{SCHEMA_FILE}", widened.json())
         self._ledger.upsert(report.withColumn("run_no", F.lit(run_no)), overwrites=False)
         log_outcomes(report)
 
+    def _stored_schema(self, dataset: str, last_run: int) -> StructType:
+        """All fields that runs up to ``last_run`` have written for a dataset; none if they wrote nothing."""
+        table = table_path(self.tables_dir, dataset)
+        folders = (name.partition("=") for name in filesystem.list_names(self.spark, table))
+        for run_no in sorted((int(number) for column, _, number in folders if column == RUN), reverse=True):
+            path = f"{table}/{RUN}={run_no}/{SCHEMA_FILE}"
+            if run_no <= last_run and filesystem.exists(self.spark, path):
+                return StructType.fromJson(json.loads(filesystem.read_text(self.spark, path)))
+        return StructType()
+
+    def _discard_leftovers(self, run_no: int) -> None:
+        """Replace what a stopped run of this number wrote by no rows, whatever has become of the layouts since."""
+        for table in filesystem.list_names(self.spark, self.tables_dir):
+            folder = f"{self.tables_dir}/{table}/{RUN}={run_no}"
+            names = filesystem.list_names(self.spark, folder)
+            if names and DISCARDED_FILE not in names:
+                log.warning("Discarding what a stopped run wrote to %s", folder)
+                write_parquet(small_table(self.spark, [], "`no-field` int"), folder)
+                filesystem.write_text(self.spark, f"{folder}/{DISCARDED_FILE}", "")
+
     def _unhandled(self, archives: DataFrame) -> DataFrame | None:
         """The archives that are not in the ledger; None if there are none.
 
@@ -72,3 +111,9 @@ class IncrementalConversion:
             return None
         recent = archives.where(F.col("landed_at").isNull() | (F.col("landed_at") >= earliest))
         return recent.join(new, "file_path", "left_semi")
+
+
+def _type_conflict(stored: StructType, layout: Layout) -> str | None:
+    stored_types = {field.name: field.dataType for field in stored}
+    changed = [field.name for field in layout.schema if stored_types.get(field.name, field.dataType) != field.dataType]
+    return f"the layout changes the stored type of {', '.join(changed)}" if changed else None

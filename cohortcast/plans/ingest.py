@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.functions.sql import literal, named
-from cohortcast.operators.conversion import convert_archives, log_outcomes
+from cohortcast.operators.conversion import convert_archives, log_outcomes, report_stale_tables
 from cohortcast.operators.incremental_conversion import IncrementalConversion
 from cohortcast.runtime import scratch_folder, union_all
 from cohortcast.sources import archives, landing, layouts
@@ -42,7 +42,8 @@ def layout_unmatched_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def archive_faults(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Test every archive to its last byte without converting anything, and list those to ask for again."""
-    return archives.block_verdicts(archives.read_blocks(Landing(spark, landing_dir).archives())).dropna(subset="reason")
+    checked = archives.read_blocks(Landing(spark, landing_dir).archives(), with_text=False)
+    return archives.block_verdicts(checked).dropna(subset="reason")
 
 
 def read_zipped_lines(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -61,13 +62,14 @@ def convert_raw_datasets(spark: SparkSession, landing_dir: str, out_dir: str | N
     """Turn all landed archives into one typed table per dataset, under ``tables/``. No bad file stops the rest.
 
     Returns a row per archive and per layout without one. It is saved, with the reason for each failure,
-    as ``conversion_report``.
+    as ``conversion_report``. Earlier tables that this run does not replace are listed in ``stale_tables``.
     """
     out_dir = out_dir or scratch_folder(spark, "converted")
     landed = Landing(spark, landing_dir)
     layout_files, landed_archives = landed.layout_files(), landed.archives()
     path_of = partial(table_path, f"{out_dir}/tables")
-    outcomes = convert_archives(landed_archives, layouts.read_layouts(layout_files), path_of)
+    outcomes, converted = convert_archives(landed_archives, layouts.read_layouts(layout_files), path_of)
+    report_stale_tables(spark, out_dir, converted)
     waiting = landing.waiting_layouts(layout_files, landed_archives).drop("layout_file")
     report = write_parquet(union_all([outcomes, waiting]), table_path(out_dir, "conversion_report"))
     log_outcomes(report)

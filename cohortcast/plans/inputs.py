@@ -18,6 +18,13 @@ def landed_layouts(spark: SparkSession, data_dir: str) -> Layouts:
     return read_layouts(Landing(spark, data_dir).layout_files())
 
 
+def lines_and_layouts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Layouts]:
+    """The records that were delivered as plain text, and every dataset's layout."""
+    return concurrently(
+        spark, lambda: read_table(spark, data_dir, "record_lines"), lambda: landed_layouts(spark, data_dir)
+    )
+
+
 def person_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stacked panel before cleaning: one row per delivered version of a person."""
     return read_table(spark, data_dir, "person_panel")

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from cohortcast import presets
 from cohortcast.functions.cells import cell_text, has_content, is_number
 from cohortcast.functions.sql import named
-from cohortcast.operators.conversion import convert_lines, layout_rejects
+from cohortcast.operators.conversion import convert_lines, layout_rejects, report_stale_tables
 from cohortcast.operators.harmonize import resolve_aliases
-from cohortcast.operators.reshape import attach_columns
-from cohortcast.plans.inputs import cohort_rows, landed_layouts
+from cohortcast.plans.inputs import lines_and_layouts
 from cohortcast.runtime import concurrently, scratch_folder, small_table, spread
 from cohortcast.sources.column_totals import column_totals
 from cohortcast.sources.fixed_width import explode_cells, pick_fields
@@ -32,13 +31,7 @@ MAX_COMPARED_BYTES = 128
 ID_SKETCH_BITS = 14
 
 
-def _lines_and_layouts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Layouts]:
-    return concurrently(
-        spark, lambda: read_table(spark, data_dir, "record_lines"), lambda: landed_layouts(spark, data_dir)
-    )
-
-
-def _same_named_fields(
+def same_named_fields(
     lines: DataFrame, layouts: Layouts, texts: Sequence[str], numbers: Sequence[str] = ()
 ) -> DataFrame:
     """Columns supplied by the fields of the same name in upper case."""
@@ -46,29 +39,35 @@ def _same_named_fields(
     return pick_fields(lines, sources, texts, numbers)
 
 
+def report_skipped_datasets(lines: DataFrame, layouts: Layouts, out_dir: str) -> None:
+    """Save the datasets that have lines but no usable layout, with the reason, as ``skipped_datasets``."""
+    skipped = layout_rejects(lines.groupBy("dataset").agg(*named(n_lines="count(*)")), layouts)
+    path = table_path(out_dir, "skipped_datasets")
+    if n_skipped := write_parquet(skipped, path).count():
+        log.warning("%d dataset(s) have no usable layout; %s says why", n_skipped, path)
+
+
 def convert_text_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Convert the lines into one typed table per dataset, under ``tables/``, and total each written column.
 
-    Datasets without a usable layout are saved, with the reason, as ``skipped_datasets``.
+    Datasets without a usable layout are saved, with the reason, as ``skipped_datasets``. Earlier tables that this
+    run does not replace are listed in ``stale_tables``.
     """
     out_dir = out_dir or scratch_folder(spark, "converted-text")
-    lines, layouts = _lines_and_layouts(spark, data_dir)
-    skipped = layout_rejects(lines.groupBy("dataset").agg(*named(n_lines="count(*)")), layouts)
-    skipped_path = table_path(out_dir, "skipped_datasets")
-    tables, n_skipped = concurrently(
+    lines, layouts = lines_and_layouts(spark, data_dir)
+    tables, _ = concurrently(
         spark,
         lambda: convert_lines(lines, layouts, f"{out_dir}/tables"),
-        lambda: write_parquet(skipped, skipped_path).count(),
+        lambda: report_skipped_datasets(lines, layouts, out_dir),
     )
-    if n_skipped:
-        log.warning("%d dataset(s) have no usable layout; %s says why", n_skipped, skipped_path)
+    report_stale_tables(spark, out_dir, tables)
     return column_totals(spark, tables).withColumnsRenamed({"table": "dataset", "column": "field_name"})
 
 
 def parse_medicine_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed table of medicine purchases, from all medicine datasets, whose positions and widths differ."""
-    lines, layouts = _lines_and_layouts(spark, data_dir)
-    purchases = _same_named_fields(
+    lines, layouts = lines_and_layouts(spark, data_dir)
+    purchases = same_named_fields(
         lines,
         usable_layouts(layouts, having=MEDICINE_FIELD),
         texts=["dupersid", "rxname", "rxcode"],
@@ -81,8 +80,8 @@ def parse_medicine_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_condition_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed table of reported conditions, from all condition datasets."""
-    lines, layouts = _lines_and_layouts(spark, data_dir)
-    conditions = _same_named_fields(
+    lines, layouts = lines_and_layouts(spark, data_dir)
+    conditions = same_named_fields(
         lines,
         usable_layouts(layouts, having=CONDITION_FIELD),
         texts=["dupersid", "condcode"],
@@ -97,7 +96,7 @@ def fixed_width_to_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stacked panel straight from the planned raw datasets, cutting only the fields that it needs."""
     (lines, layouts), plan, aliases = concurrently(
         spark,
-        lambda: _lines_and_layouts(spark, data_dir),
+        lambda: lines_and_layouts(spark, data_dir),
         lambda: read_load_plan(spark, data_dir, "raw"),
         lambda: read_aliases(spark, data_dir),
     )
@@ -117,7 +116,7 @@ def fixed_width_to_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts in numeric fields that conversion silently turns into nulls, and how often each occurs."""
-    lines, layouts = _lines_and_layouts(spark, data_dir)
+    lines, layouts = lines_and_layouts(spark, data_dir)
     numeric = {
         dataset: [field for field in layout.fields if not field.is_string]
         for dataset, layout in usable_layouts(layouts).items()
@@ -130,7 +129,7 @@ def numeric_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_length_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset: how many lines are blank, cut off, overlong or repeated, measured against its layout."""
-    lines, layouts = _lines_and_layouts(spark, data_dir)
+    lines, layouts = lines_and_layouts(spark, data_dir)
     declared = [(dataset, layout.record_width) for dataset, layout in layouts.items()]
     widths = small_table(spark, declared, "dataset string, record_width int")
     texts = lines.groupBy(
@@ -164,8 +163,8 @@ def record_length_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of distinct person ids, per dataset and in all of them, from mergeable sketches."""
-    lines, layouts = _lines_and_layouts(spark, data_dir)
-    ids = _same_named_fields(lines, usable_layouts(layouts, having=ID_FIELD), ["dupersid"])
+    lines, layouts = lines_and_layouts(spark, data_dir)
+    ids = same_named_fields(lines, usable_layouts(layouts, having=ID_FIELD), ["dupersid"])
     sketches = ids.groupBy("dataset").agg(
         *named(n_lines="count(dupersid)", sketch=f"hll_sketch_agg(dupersid, {ID_SKETCH_BITS})")
     )
@@ -176,38 +175,3 @@ def approx_distinct_persons(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*named(scope="IF(dataset IS NULL, 'all', 'dataset')"), "dataset")
         .agg(*named(n_lines="sum(n_lines)", approx_ids="hll_sketch_estimate(hll_union_agg(sketch, true))"))
     )
-
-
-def attach_event_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cohort row's year-1 medicine purchases, distinct medicines, amount paid and distinct conditions.
-
-    Both kinds of record come from one scan and are reduced to a row per person and year before the join,
-    so an id that many records share, such as the placeholder for "nobody", reaches it only once.
-    """
-    (lines, layouts), cohort = concurrently(
-        spark, lambda: _lines_and_layouts(spark, data_dir), lambda: cohort_rows(spark, data_dir)
-    )
-    medicine, condition = (usable_layouts(layouts, having=field) for field in (MEDICINE_FIELD, CONDITION_FIELD))
-    records = _same_named_fields(
-        lines, medicine | condition, ["dupersid", "rxcode", "condcode"], ["panel", "rxyear", "rxpaid", "condyear"]
-    ).withColumn("is_medicine", F.col("dataset").isin(list(medicine)))
-    # Each record is read both ways. The reading that does not apply has no year, and is dropped for that.
-    as_purchase = named(is_purchase="true", year="IF(is_medicine, rxyear, NULL)", code="rxcode", paid="rxpaid")
-    as_condition = named(is_purchase="false", year="condyear", code="condcode", paid="0D")
-    events = records.select("dupersid", "panel", F.inline(F.array(F.struct(*as_purchase), F.struct(*as_condition))))
-    person_year = ["dupersid", "panel", "year"]
-    per_code = events.dropna(subset=person_year).groupBy(*person_year, "is_purchase", "code")
-    totals = (
-        per_code.agg(*named(n="count(*)", paid="sum(IF(paid >= 0, paid, 0))"))
-        .groupBy(*person_year)
-        .agg(
-            *named(
-                n_purchases="sum(IF(is_purchase, n, 0))",
-                n_medicines="count(IF(is_purchase, code, NULL))",
-                paid="sum(paid)",
-                n_conditions="count(IF(is_purchase, NULL, code))",
-            )
-        )
-    )
-    rows = cohort.selectExpr("row_id", "dupersid", "double(panel) AS panel", "double(start_year) AS year")
-    return attach_columns(rows, totals, person_year).drop(*person_year).fillna(0)

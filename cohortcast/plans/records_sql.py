@@ -2,7 +2,6 @@
 
 from cohortcast import presets
 from cohortcast.plans.ingest_sql import CATALOG
-from cohortcast.plans.inputs_sql import COHORT
 
 CELLS = rf"""{CATALOG},
 usable_fields AS (
@@ -24,7 +23,7 @@ def _records(marker: str, **kinds: str) -> str:
     return f"SELECT line_id, dataset, {columns} FROM cells GROUP BY ALL HAVING bool_or(field_name = '{marker}')"
 
 
-_MEDICINES = _records(
+MEDICINES = _records(
     "RXNAME",
     dupersid="text",
     panel="number",
@@ -35,7 +34,7 @@ _MEDICINES = _records(
     rxqty="number",
     rxpaid="number",
 )
-_CONDITIONS = _records(
+CONDITIONS = _records(
     "CONDCODE",
     dupersid="text",
     panel="number",
@@ -47,9 +46,9 @@ _CONDITIONS = _records(
     agediag="number",
 )
 
-PARSE_MEDICINE_RECORDS = f"WITH {CELLS} {_MEDICINES}"
+PARSE_MEDICINE_RECORDS = f"WITH {CELLS} {MEDICINES}"
 
-PARSE_CONDITION_RECORDS = f"WITH {CELLS} {_CONDITIONS}"
+PARSE_CONDITION_RECORDS = f"WITH {CELLS} {CONDITIONS}"
 
 CONVERT_TEXT_DATASETS = f"""
 WITH {CELLS}
@@ -96,21 +95,3 @@ WITH {CELLS}
 SELECT if(grouping(dataset) = 1, 'all', 'dataset') AS scope, dataset, count(*) AS n_lines, count(DISTINCT text) AS n_ids
 FROM cells WHERE field_name = 'DUPERSID' AND text IS NOT NULL GROUP BY ROLLUP (dataset)
 """
-
-ATTACH_EVENT_TOTALS = f"""
-WITH {CELLS}, {COHORT},
-medicines AS (
-    SELECT dupersid, panel, rxyear AS start_year, count(*) AS n_purchases, count(DISTINCT rxcode) AS n_medicines,
-        sum(rxpaid) FILTER (rxpaid >= 0) AS paid
-    FROM ({_MEDICINES}) GROUP BY ALL
-),
-conditions AS (
-    SELECT dupersid, panel, condyear AS start_year, count(DISTINCT condcode) AS n_conditions
-    FROM ({_CONDITIONS}) GROUP BY ALL
-)
-SELECT row_id, coalesce(n_purchases, 0) AS n_purchases, coalesce(n_medicines, 0) AS n_medicines,
-    coalesce(paid, 0) AS paid, coalesce(n_conditions, 0) AS n_conditions
-FROM cohort
-LEFT JOIN medicines USING (dupersid, panel, start_year)
-LEFT JOIN conditions USING (dupersid, panel, start_year)
-"""

@@ -8,7 +8,7 @@ import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -32,6 +32,8 @@ _BLOCKS = pa.schema(
 # What zipfile and its decompressors raise on damaged, encrypted or unsupported content.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, OverflowError, RuntimeError, ValueError)
 
+_Opener = Callable[[bytes], tuple[str, Iterable[str]]]
+
 
 def _inflate(archive: zipfile.ZipFile, member: zipfile.ZipInfo, block_chars: int) -> Iterator[str]:
     """A member's text in blocks of whole lines, with every line end turned into LF."""
@@ -40,23 +42,25 @@ def _inflate(archive: zipfile.ZipFile, member: zipfile.ZipInfo, block_chars: int
             yield block
 
 
-def _open_member(content: bytes, suffixes: tuple[str, ...], block_chars: int) -> tuple[str, Iterator[str]]:
+def _open_member(
+    content: bytes, suffixes: tuple[str, ...], block_chars: int, with_text: bool
+) -> tuple[str, Iterable[str]]:
     """The data member's name and blocks, returned only after its last byte has passed the checks."""
     archive = zipfile.ZipFile(io.BytesIO(content))
     member = next((entry for entry in archive.infolist() if entry.filename.endswith(suffixes)), None)
     if member is None:
         raise zipfile.BadZipFile("the archive has no data member")
-    if member.file_size <= 256 * block_chars:
-        return member.filename, iter(list(_inflate(archive, member, block_chars)))
-    # Too large to hold: inflate it once for the checks, and again for the caller.
+    if with_text and member.file_size <= 256 * block_chars:
+        return member.filename, list(_inflate(archive, member, block_chars))
+    # Unwanted or too large to hold: inflate it once for the checks, and again if the caller wants it.
     for _ in _inflate(archive, member, block_chars):
         pass
-    return member.filename, _inflate(archive, member, block_chars)
+    return member.filename, _inflate(archive, member, block_chars) if with_text else ()
 
 
-def _archive_rows(content: bytes, suffixes: tuple[str, ...], block_chars: int) -> Iterator[dict]:
+def _archive_rows(content: bytes, open_member: _Opener) -> Iterator[dict]:
     try:
-        member_name, blocks = _open_member(content, suffixes, block_chars)
+        member_name, blocks = open_member(content)
     except _DAMAGE as error:
         yield {"reason": f"{type(error).__name__}: {error}"}
         return
@@ -67,12 +71,12 @@ def _archive_rows(content: bytes, suffixes: tuple[str, ...], block_chars: int) -
     yield {"member_name": member_name}
 
 
-def _unzip(batches: Iterator[pa.RecordBatch], suffixes: tuple[str, ...], block_chars: int) -> Iterator[pa.RecordBatch]:
+def _unzip(batches: Iterator[pa.RecordBatch], open_member: _Opener) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, held_chars = [], 0
         for dataset, file_path, content in zip(*batch.columns, strict=True):
             source = {"dataset": dataset.as_py(), "file_path": file_path.as_py()}
-            for row in _archive_rows(content.as_py(), suffixes, block_chars):
+            for row in _archive_rows(content.as_py(), open_member):
                 rows.append(source | row)
                 held_chars += len(row.get("block", ""))
                 if held_chars >= BATCH_CHARS:
@@ -82,14 +86,19 @@ def _unzip(batches: Iterator[pa.RecordBatch], suffixes: tuple[str, ...], block_c
 
 
 def read_blocks(
-    archives: DataFrame, suffixes: Sequence[str] = DATA_MEMBER_SUFFIXES, block_chars: int = BLOCK_CHARS
+    archives: DataFrame,
+    suffixes: Sequence[str] = DATA_MEMBER_SUFFIXES,
+    block_chars: int = BLOCK_CHARS,
+    with_text: bool = True,
 ) -> DataFrame:
     """The first data member of each archive, as blocks of whole lines.
 
     Every archive also gives exactly one verdict row, whose ``block`` is null. Its ``reason`` is null for
     a sound archive and otherwise says why the archive is unreadable; such an archive gives no block.
+    Without ``with_text`` archives are checked just as fully, but only the verdicts leave the task.
     """
-    unzip = partial(_unzip, suffixes=tuple(suffixes), block_chars=block_chars)
+    open_member = partial(_open_member, suffixes=tuple(suffixes), block_chars=block_chars, with_text=with_text)
+    unzip = partial(_unzip, open_member=open_member)
     return archives.select("dataset", "file_path", "file_bytes").mapInArrow(unzip, from_arrow_schema(_BLOCKS))
 
 

@@ -11,31 +11,56 @@ from cohortcast.sources.layouts import Field
 
 SLAB_CHARS = 1 << 22
 
+_COUNTS = pa.struct({"origin": pa.string(), "n_rows": pa.int64(), "n_missing": pa.int64()})
+SLABS = pa.schema({"dataset": pa.string(), "counts": pa.list_(_COUNTS), "cells": pa.binary()})
+
 
 def typed_records(batches: Iterator[pa.RecordBatch], fields: Sequence[Field]) -> Iterator[pa.RecordBatch]:
     """Batches of ``line_text`` as batches of records."""
     for batch in batches:
         for numbers, texts in _cut(batch["line_text"], fields):
-            numbers, texts = iter(np.ascontiguousarray(numbers.T)), iter(texts)
-            yield pa.record_batch(
-                {f.name: next(texts) if f.is_string else pa.array(next(numbers), from_pandas=True) for f in fields}
-            )
+            yield _records(numbers, texts, fields)
 
 
-def missing_counts(
-    batches: Iterator[pa.RecordBatch], fields: Mapping[str, Sequence[Field]], key: str
+def pack_slabs(
+    batches: Iterator[pa.RecordBatch], fields: Mapping[str, Sequence[Field]], origin: str
 ) -> Iterator[pa.RecordBatch]:
-    """For batches that mix datasets: the numbers of records and null cells per batch and value of ``key``."""
+    """Batches of lines that mix datasets, as ``SLABS``: typed cells, and their counts per value of ``origin``."""
     for batch in batches:
-        for dataset in batch["dataset"].unique():
+        for dataset in batch["dataset"].unique().to_pylist():
             rows = batch.filter(pc.equal(batch["dataset"], dataset))
-            missing = [
-                sum((text.is_null().to_numpy(zero_copy_only=False) for text in texts), np.isnan(numbers).sum(axis=1))
-                for numbers, texts in _cut(rows["line_text"], fields[dataset.as_py()])
-            ]
-            per_key = pa.table({key: rows[key], "missing": np.concatenate(missing)}).group_by(key, use_threads=False)
-            totals = per_key.aggregate([("missing", "count"), ("missing", "sum")])
-            yield from totals.rename_columns([key, "n_rows", "n_missing"]).to_batches()
+            origins = rows[origin]
+            for numbers, texts in _cut(rows["line_text"], fields[dataset]):
+                nulls = (text.is_null().to_numpy(zero_copy_only=False) for text in texts)
+                tally = pa.table({"origin": origins[: len(numbers)], "n": sum(nulls, np.isnan(numbers).sum(axis=1))})
+                totals = tally.group_by("origin", use_threads=False).aggregate([("n", "count"), ("n", "sum")])
+                counts = totals.rename_columns([field.name for field in _COUNTS]).to_pylist()
+                yield pa.record_batch([[dataset], [counts], [_serialize(numbers, texts)]], schema=SLABS)
+                origins = origins[len(numbers) :]
+
+
+def unpack_slabs(batches: Iterator[pa.RecordBatch], fields: Sequence[Field]) -> Iterator[pa.RecordBatch]:
+    """The slabs of one dataset as batches of records."""
+    for batch in batches:
+        for cells in batch["cells"]:
+            numbers, *texts = pa.ipc.open_stream(cells.as_buffer()).read_next_batch().columns
+            yield _records(numbers.flatten().to_numpy().reshape(len(numbers), -1), texts, fields)
+
+
+def _serialize(numbers: np.ndarray, texts: Sequence[pa.Array]) -> bytes:
+    lists = pa.ListArray.from_arrays(np.arange(len(numbers) + 1) * numbers.shape[1], numbers.ravel())
+    cells = pa.record_batch({str(position): column for position, column in enumerate([lists, *texts])})
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, cells.schema, options=options) as writer:
+        writer.write_batch(cells)
+    return sink.getvalue().to_pybytes()
+
+
+def _records(numbers: np.ndarray, texts: Sequence[pa.Array], fields: Sequence[Field]) -> pa.RecordBatch:
+    numbers, texts = iter(np.ascontiguousarray(numbers.T)), iter(texts)
+    return pa.record_batch(
+        {f.name: next(texts) if f.is_string else pa.array(next(numbers), from_pandas=True) for f in fields}
+    )
 
 
 def _cut(lines: pa.Array, fields: Sequence[Field]) -> Iterator[tuple[np.ndarray, list[pa.Array]]]:

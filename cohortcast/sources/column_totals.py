@@ -1,58 +1,29 @@
-"""Control totals of written Parquet tables, for reconciling a conversion with what was delivered."""
+"""Control totals of written tables, for reconciling a conversion with what was delivered."""
 
-from collections.abc import Iterator, Mapping
-from functools import partial
+from collections.abc import Mapping
 
-import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from cohortcast import filesystem
-from cohortcast.functions.sql import named
-from cohortcast.runtime import small_table
+from cohortcast.functions.sql import named, quoted
+from cohortcast.runtime import small_table, union_all
 
-BATCH_CELLS = 1 << 22
 
-_TOTALS = pa.schema(
-    {
-        "table": pa.string(),
-        "column": pa.string(),
-        "n_rows": pa.int64(),
-        "n_missing": pa.int64(),
-        "number_sum": pa.float64(),
-        "text_chars": pa.int64(),
-    }
-)
-
-
-def column_totals(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def column_totals(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per named table and column: its rows, its null cells, and the sum of its numbers or of its text lengths.
 
-    One job takes the part files of all tables, whatever their schemas, and Arrow totals each file. As SQL
-    this would be thousands of aggregates, which take longer to plan and compile than to run.
+    Each row becomes one array of amounts, which is exploded and summed by position. An aggregate per column
+    would be thousands, which take longer to plan and compile than to run.
     """
-    if not paths:
-        return small_table(spark, [], from_arrow_schema(_TOTALS))
-    table_of = {filesystem.qualified(spark, path): table for table, path in paths.items()}
-    files = spark.read.format("binaryFile").load(list(table_of)).select("path", "content")
-    per_file = files.mapInArrow(partial(_total_files, table_of=table_of), from_arrow_schema(_TOTALS))
-    return per_file.groupBy("table", "column").agg(*named(**{name: f"sum({name})" for name in _TOTALS.names[2:]}))
-
-
-def _total_files(batches: Iterator[pa.RecordBatch], table_of: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
-    for files in batches:
-        for path, content in zip(files["path"].to_pylist(), files["content"], strict=True):
-            table = table_of[path.rsplit("/", 1)[0]]
-            file = pq.ParquetFile(pa.BufferReader(content.as_buffer()))
-            for rows in file.iter_batches(max(1, BATCH_CELLS // len(file.schema)), use_threads=False):
-                totals = [_total_cells(table, name, rows[name]) for name in rows.schema.names]
-                yield pa.RecordBatch.from_pylist(totals, _TOTALS)
-
-
-def _total_cells(table: str, column: str, cells: pa.Array) -> dict:
-    counts = {"table": table, "column": column, "n_rows": len(cells), "n_missing": cells.null_count}
-    if pa.types.is_string(cells.type):
-        return counts | {"text_chars": pc.sum(pc.utf8_length(cells)).as_py()}
-    return counts | {"number_sum": pc.sum(cells).as_py()}
+    columns, cells = [], [small_table(spark, [], "slot int, amount double")]
+    for name, table in tables.items():
+        amounts = (f"double(length({quoted(c)}))" if kind == "string" else quoted(c) for c, kind in table.dtypes)
+        exploded = table.selectExpr(f"posexplode(array({', '.join(amounts)})) AS (position, amount)")
+        cells.append(exploded.selectExpr(f"position + {len(columns)} AS slot", "amount"))
+        columns += [(name, column, kind == "string") for column, kind in table.dtypes]
+
+    by_slot = union_all(cells).groupBy("slot")
+    totals = by_slot.agg(*named(n_rows="count(*)", n_missing="count(*) - count(amount)", total="sum(amount)"))
+    numbered = [(slot, *column) for slot, column in enumerate(columns)]
+    described = totals.join(small_table(spark, numbered, "slot int, table string, column string, is_text boolean"), "slot")
+    sums = named(number_sum="IF(is_text, NULL, total)", text_chars="IF(is_text, bigint(total), NULL)")
+    return described.select("table", "column", "n_rows", "n_missing", *sums)

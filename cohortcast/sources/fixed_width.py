@@ -11,11 +11,12 @@ from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortcast.functions.cells import cell_text, coerce_numeric, has_content
 from cohortcast.functions.sql import named, quoted
 from cohortcast.runtime import small_table
-from cohortcast.sources.arrow_cutting import missing_counts, typed_records
+from cohortcast.sources.arrow_cutting import SLABS, pack_slabs, typed_records, unpack_slabs
 from cohortcast.sources.layouts import Field, Layout, Layouts
 
 # Spark finds a substring by walking the line from its start, so cutting every field takes time quadratic in
@@ -34,12 +35,25 @@ def read_fixed_width(lines: DataFrame, layout: Layout, max_native_fields: int =
     return cells.select(*(_typed(f.name, f.is_string).alias(f.name, metadata=f.metadata) for f in layout.fields))
 
 
-def count_missing(lines: DataFrame, layouts: Layouts, key: str) -> DataFrame:
-    """Per value of the string column ``key``: ``n_rows``, its records, and ``n_missing``, their null cells."""
-    count = partial(missing_counts, fields={dataset: layout.fields for dataset, layout in layouts.items()}, key=key)
-    records = _records_of(lines, layouts).select(*{"dataset", key, "line_text"})
-    partials = records.mapInArrow(count, f"{quoted(key)} string, n_rows bigint, n_missing bigint")
-    return partials.groupBy(key).agg(*named(n_rows="sum(n_rows)", n_missing="sum(n_missing)"))
+def cut_slabs(lines: DataFrame, layouts: Layouts, origin: str) -> DataFrame:
+    """Cut and parse lines of mixed datasets once, into rows that each hold many records of one ``dataset``.
+
+    ``slab_records`` gives those records and ``slab_counts`` their totals per value of the string column ``origin``.
+    """
+    pack = partial(pack_slabs, fields={dataset: layout.fields for dataset, layout in layouts.items()}, origin=origin)
+    records = _records_of(lines, layouts).select(*{"dataset", origin, "line_text"})
+    return records.mapInArrow(pack, from_arrow_schema(SLABS))
+
+
+def slab_records(slabs: DataFrame, layout: Layout) -> DataFrame:
+    """The records in one dataset's slabs, with all its fields as typed columns."""
+    return slabs.select("cells").mapInArrow(partial(unpack_slabs, fields=layout.fields), layout.schema)
+
+
+def slab_counts(slabs: DataFrame, origin: str) -> DataFrame:
+    """Per value of ``origin``: ``n_rows``, its records, and ``n_missing``, their null cells."""
+    by_origin = slabs.selectExpr("inline(counts)").groupBy(F.col("origin").alias(origin))
+    return by_origin.agg(*named(n_rows="sum(n_rows)", n_missing="sum(n_missing)"))
 
 
 def pick_fields(

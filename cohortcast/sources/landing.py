@@ -2,18 +2,18 @@
 
 import re
 from typing import NamedTuple
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast import filesystem
 from cohortcast.functions.sql import named
-from cohortcast.runtime import broadcast_if_small, small_table, union_all
+from cohortcast.runtime import broadcast_if_small, scratch_folder, union_all
 from cohortcast.sources.tables import read_table, table_path
 
 LAYOUT_SUFFIX = "sp.txt"
 ARCHIVE_SUFFIX = "dat.zip"
+SCHEME_AND_HOST = r"^\w+:(//[^/]*)?"
 
 
 class Landing(NamedTuple):
@@ -54,9 +54,11 @@ class Landing(NamedTuple):
             "content AS file_bytes",
         )
         # Spark lists an empty file but reads no row for it, and a failed download must not go unreported.
-        root_path = re.sub(r"^\w+:(//[^/]*)?", "", root)
-        listing = [(unquote(urlsplit(uri).path).removeprefix(root_path),) for uri in scan.inputFiles()]
-        empty = small_table(self.spark, listing, "file_path string").join(files, "file_path", "left_anti")
+        listing = scratch_folder(self.spark, "listing")
+        filesystem.write_listing(scan, listing)
+        path = F.url_decode(F.replace(F.regexp_replace("value", SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
+        below_root = F.substr(path, F.lit(len(re.sub(SCHEME_AND_HOST, "", root)) + 1))
+        empty = self.spark.read.text(listing).select(below_root.alias("file_path")).join(files, "file_path", "left_anti")
         return union_all([files, empty.selectExpr("file_path", "0L AS n_bytes", "X'' AS file_bytes")])
 
 

@@ -45,9 +45,10 @@ class Field(NamedTuple):
 
 @dataclass(frozen=True)
 class Layout:
-    """The fields of one dataset's records, in file order."""
+    """The fields of one dataset's records, in file order. ``conflict`` says why they do not fit its stored table."""
 
     fields: tuple[Field, ...]
+    conflict: str | None = None
 
     @cached_property
     def by_name(self) -> dict[str, Field]:
@@ -62,7 +63,7 @@ class Layout:
             return "the layout names a field twice"
         if any(field.start < 1 or field.width < 0 for field in self.fields):
             return "the layout puts a field at an impossible position"
-        return None
+        return self.conflict
 
     @property
     def record_width(self) -> int | None:

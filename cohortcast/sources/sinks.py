@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 # For raw text, which takes far longer to parse than to read: many tasks can then share what one task wrote.
-SMALL_ROW_GROUPS = {"parquet.block.size": str(4 << 20)}
+# Rows can be large, so a group's size is checked from its first row on.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(4 << 20), "parquet.page.size.row.check.min": "1"}
 
 
 def write_parquet(frame: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:

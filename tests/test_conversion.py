@@ -19,6 +19,10 @@ from tests.samples import VISITS_LAYOUT, archive_files, layout_files, zipped
 from tests.support import assert_same_rows, files_under, rows_of, run_sql, to_pandas
 
 
+def stop(*_, **__):
+    raise InterruptedError
+
+
 def convert_by_hand(spark, data_dir: str) -> tuple[pd.DataFrame, dict[str, Counter]]:
     """The report on every delivered archive, and the records of every dataset."""
     layouts, report, tables = landed_layouts(spark, data_dir), [], defaultdict(Counter)
@@ -94,9 +98,6 @@ def test_a_folder_of_loose_files_converts_twice_to_the_same_tables(spark, tmp_pa
 
 
 def test_a_stopped_run_is_redone_without_loss_or_doubling(spark, tmp_path, monkeypatch):
-    def stop(*_, **__):
-        raise InterruptedError
-
     layouts = layout_files(spark, {"asp.txt": VISITS_LAYOUT, "bsp.txt": VISITS_LAYOUT})
     first = {"1/adat.zip": zipped({"a.dat": b"0001  1"}), "1/bdat.zip": zipped({"b.dat": b"0005  5"})}
     resent = {"2/adat.zip": first["1/adat.zip"]}
@@ -121,6 +122,47 @@ def test_a_stopped_run_is_redone_without_loss_or_doubling(spark, tmp_path, monke
     assert files_under(tmp_path) == finished
 
 
+def test_a_layout_that_breaks_after_a_stop_leaves_no_record_of_the_stopped_run(spark, tmp_path, monkeypatch):
+    first, second = ({f"{n}/adat.zip": zipped({"a.dat": f"000{n}  {n}".encode()})} for n in (1, 2))
+    conversion, sound = IncrementalConversion(spark, str(tmp_path)), layout_files(spark, {"asp.txt": VISITS_LAYOUT})
+    conversion.run(archive_files(spark, first), sound)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "upsert", stop)
+        conversion.run(archive_files(spark, first | second), sound)
+
+    conversion.run(archive_files(spark, first | second), layout_files(spark, {"asp.txt": b"<html></html>"}))
+    assert rows_of(conversion.ledger().select("run_no", "status")) == [(1, "converted"), (2, "bad_layout")]
+    assert rows_of(conversion.read("a")) == [("0001", 1.0)]
+    assert read_table(spark, conversion.tables_dir, "a").count() == 1
+
+
+def test_fields_may_come_and_go_under_any_name_but_not_change_their_type(spark, tmp_path):
+    conversion = IncrementalConversion(spark, str(tmp_path))
+    for number, fields in enumerate(["@1 X 1.\n@2 RUN_NO 1.", "@1 Y $1.", "@1 X $1.", "@2 X 1."]):
+        archives = archive_files(spark, {f"{number}/adat.zip": zipped({"a.dat": b"78"})})
+        conversion.run(archives, layout_files(spark, {"asp.txt": f"INPUT\n{fields}\n;".encode()}))
+    assert rows_of(conversion.ledger().select("run_no", "n_rows", "reason")) == [
+        (1, 1, None),
+        (2, 1, None),
+        (3, None, "the layout changes the stored type of X"),
+        (4, 1, None),
+    ]
+    assert conversion.read("a").columns == ["X", "RUN_NO", "Y"]
+    assert rows_of(conversion.read("a")) == [(None, None, "7"), (7.0, 8.0, None), (8.0, None, None)]
+
+
+def test_a_table_whose_archives_have_turned_bad_is_reported_as_stale_until_they_are_mended(spark, tmp_path):
+    landing, out = tmp_path / "landing", tmp_path / "out"
+    landing.mkdir()
+    (landing / "asp.txt").write_bytes(VISITS_LAYOUT)
+    for is_sound in (True, False, True):
+        (landing / "adat.zip").write_bytes(zipped({"a.dat": b"0001  1"}) if is_sound else b"not an archive")
+        report = ingest.convert_raw_datasets(spark, str(landing), str(out))
+        assert (report.first().status == "converted") == is_sound
+        assert rows_of(read_table(spark, str(out), "stale_tables")) == ([] if is_sound else [(f"{out}/tables/a.parquet",)])
+        assert (out / "tables/a.parquet/_STALE").exists() != is_sound
+
+
 def test_a_later_run_does_not_read_the_bytes_of_older_archives(spark, tmp_path):
     landing, out = tmp_path / "landing", str(tmp_path / "out")
 

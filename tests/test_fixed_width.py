@@ -3,7 +3,14 @@ import pandas as pd
 import pytest
 
 from cohortcast.runtime import small_table
-from cohortcast.sources.fixed_width import count_missing, explode_cells, pick_fields, read_fixed_width
+from cohortcast.sources.fixed_width import (
+    cut_slabs,
+    explode_cells,
+    pick_fields,
+    read_fixed_width,
+    slab_counts,
+    slab_records,
+)
 from cohortcast.sources.layouts import Field, Layout
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of
@@ -58,13 +65,17 @@ def test_labels_survive_parquet_as_comments(spark, tmp_path, max_native_fields):
     assert rows_of(saved) == [("007",)]
 
 
-def test_missing_cells_are_counted_per_key(spark):
-    lines = lines_table(spark, garbled_lines()).union(lines_table(spark, ["1", "x"], "b")).coalesce(1)
+@pytest.mark.parametrize("slab_chars", [5000, 1 << 22])
+def test_slabs_give_both_the_records_and_their_missing_cells_per_key(spark, monkeypatch, slab_chars):
+    monkeypatch.setattr("cohortcast.sources.arrow_cutting.SLAB_CHARS", slab_chars)
+    lines = lines_table(spark, garbled_lines()).union(lines_table(spark, ["1", "x"], "b"))
+    layouts = {"a": OVERLAPPING, "b": Layout((Field("N", 1, 1, False),)), "c": Layout((Field("T", 1, 1, True),))}
+    slabs = cut_slabs(lines.union(lines_table(spark, ["y"], "c")).coalesce(1), layouts, "dataset")
     expected = brute_force.records(garbled_lines(), OVERLAPPING.fields)
-    assert rows_of(count_missing(lines, {"a": OVERLAPPING, "b": Layout((Field("N", 1, 1, False),))}, "dataset")) == [
-        ("a", len(expected), sum(record.count(None) for record in expected)),
-        ("b", 2, 1),
-    ]
+    n_missing = sum(record.count(None) for record in expected)
+    assert rows_of(slab_counts(slabs, "dataset")) == [("a", len(expected), n_missing), ("b", 2, 1), ("c", 1, 0)]
+    for dataset, records in {"a": expected, "b": [(1.0,), (None,)], "c": [("y",)]}.items():
+        assert slab_records(slabs.where(f"dataset = '{dataset}'"), layouts[dataset]).collect() == records
 
 
 def test_each_dataset_is_cut_at_its_own_positions(spark):

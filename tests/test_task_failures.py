@@ -43,6 +43,6 @@ def test_operators_give_the_same_rows(spark, operator):
 def test_conversion_neither_loses_nor_doubles_a_record(spark, tmp_path):
     files = archive_files(spark, {f"{n}/adat.zip": zipped({"a.dat": b"%04d  1" % n}) for n in range(20)})
     layouts = read_layouts(layout_files(spark, {"asp.txt": VISITS_LAYOUT}))
-    report = convert_archives(dying_once(files), layouts, lambda dataset: f"{tmp_path}/{dataset}")
+    report, _ = convert_archives(dying_once(files), layouts, lambda dataset: f"{tmp_path}/{dataset}")
     assert rows_of(report.select("status", "n_rows")) == [("converted", 1)] * 20
     assert rows_of(spark.read.parquet(f"{tmp_path}/a")) == [(f"{n:04d}", 1.0) for n in range(20)]
