@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from cohortcast.plans import (
     contrasts,
     costs,
+    deployment,
     evaluation,
+    events,
     ingest,
     maintenance,
     model_inputs,
@@ -23,7 +25,8 @@ from cohortcast.plans import (
 from cohortcast.session import build_session
 from cohortcast.streaming import archives, monitors, persons
 
-BATCH_MODULES = (study, ingest, records, panel, costs, contrasts, segments, model_inputs, models, evaluation)
+DATA_MODULES = (study, ingest, records, events, panel, costs, contrasts, segments)
+MODEL_MODULES = (model_inputs, models, deployment, evaluation)
 UPDATING_MODULES = (maintenance, archives, persons, monitors)
 ARGUMENT_TYPES = {str: str, str | None: str, int: int, int | None: int}
 
@@ -31,7 +34,7 @@ ARGUMENT_TYPES = {str: str, str | None: str, int: int, int | None: int}
 def find_jobs() -> dict[str, Callable]:
     """The public functions that need nothing but a session and folder names."""
     jobs = {}
-    for module in (*BATCH_MODULES, *UPDATING_MODULES):
+    for module in (*DATA_MODULES, *MODEL_MODULES, *UPDATING_MODULES):
         for name, function in vars(module).items():
             if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):
                 session, *others = inspect.signature(function).parameters.values()

@@ -17,6 +17,10 @@ class TooManyRowsError(ValueError):
     """A table that has to be small, such as settings or category levels, is not."""
 
 
+class UnusableModelError(ValueError):
+    """A published model is absent or incomplete."""
+
+
 def require_columns(frame: DataFrame, columns: Iterable[str], purpose: str) -> None:
     """Fail, naming every absent column, unless ``frame`` has all of ``columns``."""
     present = set(frame.columns)

@@ -35,22 +35,26 @@ def usable_scores(frame: DataFrame, label: str, score: str) -> DataFrame:
     return frame.where(f"{quoted(label)} IN (0, 1) AND {is_probability(score)}")
 
 
-def _outcomes(frame: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
+def _outcomes(frame: DataFrame, label: str, score: str, by: Sequence[str], weight: str | None = None) -> DataFrame:
     labelled = frame.where(f"{quoted(label)} IN (0, 1)")
-    return labelled.select(*by, nan_as_null(score).alias("threshold"), F.col(label).alias("_label"))
+    roles = named(_label=quoted(label), _weight=quoted(weight) if weight else "1")
+    return labelled.select(*by, nan_as_null(score).alias("threshold"), *roles)
 
 
 def _class_counts() -> list[Column]:
-    return named(pos="count_if(_label = 1)", neg="count_if(_label = 0)")
+    return named(pos="sum(IF(_label = 1, _weight, 0))", neg="sum(IF(_label = 0, _weight, 0))")
 
 
-def threshold_sweep(frame: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+def threshold_sweep(
+    frame: DataFrame, label: str, score: str, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """One row per group and distinct score, ``threshold``, numbered from the highest in ``point_no``.
 
     ``pos`` and ``neg`` count the rows with that score and ``pos_next`` and ``neg_next`` those with the next
     lower one; ``tp`` and ``fp`` count those with at least that score, ``positives`` and ``negatives`` all.
+    ``weight`` names an integer column that says how many rows each stands for.
     """
-    per_score = _outcomes(frame, label, score, by).groupBy(*by, "threshold").agg(*_class_counts())
+    per_score = _outcomes(frame, label, score, by, weight).groupBy(*by, "threshold").agg(*_class_counts())
     tally = materialize(per_score, "score-tally").withColumn("point", F.expr("1L"))
     summed = running_totals(tally, by, "threshold", ["pos", "neg", "point"], descending=True, with_next=True)
     return summed.select(

@@ -9,7 +9,7 @@ from cohortcast import presets
 from cohortcast.operators.contrast import contrast_population, group_contrast, rank_contrasts
 from cohortcast.operators.features import flag_cost_paths
 from cohortcast.plans.inputs import cohort_features
-from cohortcast.runtime import freeze_report, scratch_folder
+from cohortcast.runtime import checkpoint, scratch_folder
 from cohortcast.sources.sinks import write_report_csv
 
 log = logging.getLogger(__name__)
@@ -44,7 +44,7 @@ def _pooled_contrast(flagged: DataFrame, features: Sequence[str]) -> DataFrame:
 def save_jumper_contrast(flagged: DataFrame, out_dir: str) -> DataFrame:
     """Write the ranked contrast of a feature table as ``feature_risk_ratios.csv``, and return it."""
     ranked = rank_contrasts(_pooled_contrast(flagged, presets.CONTRAST_FEATURES))
-    ranked = freeze_report(ranked.withColumnsRenamed(REPORT_NAMES))
+    ranked = checkpoint(ranked.withColumnsRenamed(REPORT_NAMES))
     log.info("Comparing %d jumpers with %d stable-low rows", *ranked.select("n_jumpers", "n_stable_low").first())
     report = ranked.drop("n_jumpers", "n_stable_low")
     write_report_csv(report, f"{out_dir}/feature_risk_ratios.csv", ["ratio_rank"])

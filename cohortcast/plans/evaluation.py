@@ -7,9 +7,11 @@ from cohortcast import presets
 from cohortcast.functions.sql import literal, named
 from cohortcast.operators import metrics, profile
 from cohortcast.operators.features import COST_PATH_CUTS, attach_thresholds, flag_cost_paths, quantile_labels
+from cohortcast.operators.paired_comparison import paired_gains
 from cohortcast.operators.reshape import attach_columns, stack_columns
+from cohortcast.operators.versions import latest_rows
 from cohortcast.plans.inputs import cohort_features, cohort_rows
-from cohortcast.runtime import freeze_report, scratch_folder
+from cohortcast.runtime import checkpoint, scratch_folder
 from cohortcast.sources.sinks import write_report_csv
 from cohortcast.sources.tables import read_table
 
@@ -34,7 +36,7 @@ def _sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_model_comparison(sweep: DataFrame, out_dir: str) -> DataFrame:
     """Write the comparison of the swept models as ``model_performance_comparison.csv``, and return it."""
-    comparison = freeze_report(metrics.model_comparison(sweep, BY_MODEL))
+    comparison = checkpoint(metrics.model_comparison(sweep, BY_MODEL))
     write_report_csv(comparison, f"{out_dir}/model_performance_comparison.csv", BY_MODEL)
     return comparison
 
@@ -44,6 +46,15 @@ def model_comparison_report(spark: SparkSession, data_dir: str, out_dir: str | N
     return save_model_comparison(_sweep(spark, data_dir), out_dir or scratch_folder(spark, "comparison"))
 
 
+def model_gain_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one model's gain over another, on the rows that both scored, is larger than sampling noise.
+
+    Of a model's scores for one row the latest counts, then the highest, then that with the higher outcome.
+    """
+    current = latest_rows(_usable_scores(spark, data_dir), ["row_id", *BY_MODEL], ["scored_at", "score", "outcome"])
+    return paired_gains(current, "row_id", *BY_MODEL, "outcome", "score")
+
+
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's ROC area and average precision, within a proven error, without ranking every distinct score."""
     return metrics.estimated_areas(_usable_scores(spark, data_dir), "outcome", "score", BY_MODEL)

@@ -38,6 +38,16 @@ def fit_both_stages(rows: DataFrame, holdout: str | None = "is_test") -> stackin
     return stacking.fit_two_stage(rows, input_spec(rows), LATENT_LABEL, HIGH_COST_LABEL, ROW_ID, holdout)
 
 
+def fit_for_forecasts(rows: DataFrame) -> tuple[LogisticModel, LogisticModel]:
+    """Both stages, for scoring other rows: the first on all of these, the second on their out-of-fold latent scores."""
+    first, (_, second) = concurrently(
+        rows.sparkSession,
+        lambda: fit_logistic(rows, input_spec(rows), LATENT_LABEL),
+        lambda: fit_both_stages(rows, holdout=None),
+    )
+    return first, second
+
+
 def save_two_stage_model(spark: SparkSession, model: LogisticModel, out_dir: str) -> DataFrame:
     """Write ``two_stage_coefficients`` and ``latent_risk_coefficient.txt``, and return the coefficients."""
     table = model.coefficient_table(spark)
@@ -102,12 +112,7 @@ def two_stage_coefficients(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def _forecast_later_panels(features: DataFrame) -> DataFrame:
     rows = model_rows(features, fit_on=features.where(IS_EARLIER_PANEL), keep=["panel", "start_year"])
-    earlier = rows.where(IS_EARLIER_PANEL)
-    first, (_, second) = concurrently(
-        rows.sparkSession,
-        lambda: fit_logistic(earlier, input_spec(rows), LATENT_LABEL),
-        lambda: fit_both_stages(earlier, holdout=None),
-    )
+    first, second = fit_for_forecasts(rows.where(IS_EARLIER_PANEL))
     later = rows.where(f"NOT ({IS_EARLIER_PANEL})")
     return second.score_rows(later.withColumn(LATENT_SCORE, F.expr(first.probability_sql())))
 

@@ -9,7 +9,7 @@ from cohortcast.operators.segment_sweep import segment_sweep
 from cohortcast.operators.silhouette import SAMPLE_POINTS, silhouette
 from cohortcast.plans.inputs import cohort_features, cohort_rows, standing_segments
 from cohortcast.presets import CARE_PROFILES, SEGMENT_FEATURES, SEGMENT_PROFILE_MEASURES
-from cohortcast.runtime import concurrently, freeze_report, scratch_folder
+from cohortcast.runtime import checkpoint, concurrently, scratch_folder
 from cohortcast.sources.sinks import write_parquet, write_report_csv
 from cohortcast.sources.tables import table_path
 
@@ -41,9 +41,12 @@ def refine_segment_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.center_table(search.refine(CARE_PROFILES))
 
 
-def segment_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two to six care clusters, compared by inertia and silhouette, to help choose how many to keep."""
-    return segment_sweep(cohort_rows(spark, data_dir), SEGMENT_FEATURES)
+def segment_count_sweep(spark: SparkSession, data_dir: str, sample_points: int | None = None) -> DataFrame:
+    """Two to six care clusters, compared by inertia and silhouette, to help choose how many to keep.
+
+    Silhouettes are exact unless ``sample_points`` asks for estimates from about that many points per cluster.
+    """
+    return segment_sweep(cohort_rows(spark, data_dir), SEGMENT_FEATURES, sample_points=sample_points)
 
 
 def segment_silhouette(spark: SparkSession, data_dir: str, sample_points: int | None = None) -> DataFrame:
@@ -79,7 +82,7 @@ def save_segment_reports(clustered: DataFrame, out_dir: str) -> DataFrame:
     by = ["care_cluster"]
 
     def save_profiles() -> DataFrame:
-        profiles = freeze_report(profile.group_means(clustered, by, SEGMENT_PROFILE_MEASURES))
+        profiles = checkpoint(profile.group_means(clustered, by, SEGMENT_PROFILE_MEASURES))
         write_report_csv(profiles, f"{out_dir}/care_cluster_profiles.csv", by)
         return profiles
 

@@ -29,7 +29,7 @@ from cohortcast.plans.models import fit_both_stages, model_rows, save_two_stage_
 from cohortcast.plans.panel import open_sources
 from cohortcast.plans.segments import save_segment_reports
 from cohortcast.presets import HIGH_COST_LABEL, LATENT_LABEL, ROW_ID
-from cohortcast.runtime import checkpoint, collect_small, concurrently, freeze_report, scratch_folder
+from cohortcast.runtime import checkpoint, collect_small, concurrently, scratch_folder
 from cohortcast.sources.sinks import write_parquet, write_report_csv
 from cohortcast.sources.tables import (
     PlannedSource,
@@ -100,7 +100,7 @@ def _prepare(
 
 
 def _save_attrition(panel: DataFrame, out_dir: str) -> None:
-    attrition = freeze_report(cohort_attrition(panel, ["panel"]))
+    attrition = checkpoint(cohort_attrition(panel, ["panel"]))
     write_report_csv(attrition, f"{out_dir}/cohort_attrition.csv", ["panel"])
     for row in sorted(attrition.collect()):
         log.log(
@@ -123,11 +123,12 @@ def model_saved_features(
         features = write_parquet(number_rows(features, ROW_ID), table_path(out_dir, "numbered_features"))
     rows = with_holdout(model_rows(features))
     training, spec = rows.where("NOT is_test"), input_spec(rows)
-    trees, baseline, two_stage = concurrently(
+    trees, baseline, two_stage, n_training = concurrently(
         spark,
         lambda: fit_boosted_trees(training, spec, HIGH_COST_LABEL, boosting),
         lambda: fit_logistic(training, spec, HIGH_COST_LABEL),
         lambda: _fit_and_save_both_stages(rows, out_dir),
+        training.count,
     )
     test_scores = trees.score_rows(two_stage.rows.where("is_test")).select(
         ROW_ID,
@@ -139,7 +140,7 @@ def model_saved_features(
         ),
     )
     comparison = _save_evaluation(write_parquet(test_scores, table_path(out_dir, "test_scores")), out_dir)
-    counts = named(n_train=f"{training.count()}L", n_test="n_rows", n_test_positive="n_positive")
+    counts = named(n_train=f"{n_training}L", n_test="n_rows", n_test_positive="n_positive")
     return write_parquet(comparison.select(*BY_MODEL, *counts, *QUALITY_COLUMNS), table_path(out_dir, "study_summary"))
 
 

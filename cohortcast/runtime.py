@@ -1,9 +1,11 @@
 """How jobs use the cluster: shared scratch space, size-checked collects and concurrent actions."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -14,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from cohortcast.errors import TooManyRowsError
 
+log = logging.getLogger(__name__)
+
 # The most rows that are ever collected or broadcast as one table, unless a caller states its own bound.
 SMALL_TABLE_ROWS = 100_000
 CONCURRENT_ACTIONS = 8
@@ -30,11 +34,18 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="cohortcast-")
+    if folder.startswith("file:") and not context.master.startswith("local"):
+        _warn_of_local_folder(folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+@cache
+def _warn_of_local_folder(folder: str) -> None:
+    log.warning("The scratch folder %s is a local path; rows are lost unless every machine mounts it", folder)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
@@ -69,11 +80,6 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def freeze_report(report: DataFrame) -> DataFrame:
-    """Compute a short report once, so that saving, logging and returning it do not each scan the input."""
-    return small_table(report.sparkSession, collect_small(report, "a report"), report.schema)
-
-
 def broadcast_if_small(frame: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """Mark a join side for broadcast if it proves small; a larger one is left to a shuffle join."""
     rows = frame.take(max_rows + 1)

@@ -25,6 +25,11 @@ def test_a_cluster_must_name_its_shared_folder():
         runtime.shared_folder(cluster_session({}))
 
 
+def test_a_machine_local_folder_on_a_cluster_is_warned_of(caplog):
+    runtime.shared_folder(cluster_session({"spark.checkpoint.dir": "file:///scratch"}))
+    assert "unless every machine mounts it" in caplog.text
+
+
 def test_a_table_that_should_be_small_is_never_cut_short(spark):
     assert len(runtime.collect_small(spark.range(5), "numbers", max_rows=5)) == 5
     with pytest.raises(TooManyRowsError):
