@@ -84,10 +84,10 @@ def _winnow(text: Column, width: int, long_line_chars: int | None) -> Column:
 
         return F.filter(F.transform(hashes, describe), lambda line: line["is_long"] | (F.size(line["windows"]) > 0))
 
-    return bind(
-        F.array_remove(F.transform(F.split(text, "\n"), _trimmed), ""),
-        lambda lines: bind(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: fingerprints(lines, hashes)),
-    )
+    def hashed(lines: Column) -> Column:
+        return bind(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: fingerprints(lines, hashes))
+
+    return bind(F.array_remove(F.transform(F.split(text, "\n"), _trimmed), ""), hashed)
 
 
 def _trimmed(line: Column) -> Column:

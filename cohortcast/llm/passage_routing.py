@@ -161,7 +161,8 @@ def _settle(claims: pa.Table) -> pa.Table:
     repeats = np.bincount(groups, shared[order] | (ordinals[order] != ordinals[homes]))[groups] > 0
     by_block = np.flatnonzero(repeats)[np.argsort(blocks[order[repeats]], kind="stable")]
     order, homes = order[by_block], homes[by_block]
-    told, lists = _lists_by(blocks[order], anchors=anchors.values[order], ordinals=ordinals[homes], pieces=pieces[homes])
+    answers = {"anchors": anchors.values[order], "ordinals": ordinals[homes], "pieces": pieces[homes]}
+    told, lists = _lists_by(blocks[order], **answers)
     return pa.table({"block": told, "bucket": np.full(len(told), claims["bucket"][0].as_py()), **lists})
 
 

@@ -1,8 +1,6 @@
 import random
 from collections import Counter
 
-import pytest
-
 from cohortcast.llm.mixing import apportion, cyclic_weights, mix_documents, plan_mixture
 from cohortcast.runtime import small_table
 from tests.llm import brute_force
@@ -68,7 +66,8 @@ def test_only_the_seed_changes_the_choice(spark, without_broadcasts):
     documents = corpus(spark, {"a": 200, "b": 50})
 
     def taken(rows, seed):
-        return rows_of(plan_mixture(rows, cyclic_weights(rows), seed=seed, shard_documents=64).select("doc_id", "taken"))
+        planned = plan_mixture(rows, cyclic_weights(rows), seed=seed, shard_documents=64)
+        return rows_of(planned.select("doc_id", "taken"))
 
     assert taken(documents.repartition(5), 1) == taken(documents.orderBy("text"), 1) != taken(documents, 2)
 

@@ -41,7 +41,8 @@ def test_truncation_keeps_the_longest_prefix_that_fits(spark, piece_vocabulary,
     for text, row in zip(texts, cut.orderBy("doc_id").collect(), strict=True):
         counts = prefix_counts(library, text)
         length = max(end for end, count in enumerate(counts) if count <= budget)
-        assert (row.text, row.n_tokens, row.prefix_tokens) == (text and text[:length], counts[length], counts[: length + 1])
+        assert row.text == (text and text[:length])
+        assert (row.n_tokens, row.prefix_tokens) == (counts[length], counts[: length + 1])
 
 
 def test_pieces_that_span_words_are_refused():

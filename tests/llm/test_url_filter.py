@@ -66,7 +66,7 @@ def test_scores_equal_those_of_smoothing_by_hand(spark, without_broadcasts):
 
 def test_urls_of_unseen_hosts_are_judged_by_their_wording(spark):
     draw = random.Random(2)
-    ruled = [themed_url(draw, is_spam, "spam.test" if is_spam else "good.test") for is_spam in [True, False, False] * 150]
+    ruled = [themed_url(draw, spam, "spam.test" if spam else "good.test") for spam in [True, False, False] * 150]
     truth = [True, False] * 100
     urls = [*(themed_url(draw, is_spam, "other.test") for is_spam in truth), *ruled]
     judged = filter_urls(pages(spark, urls), [UrlRule("block", "spam.test"), UrlRule("allow", "good.test")])
@@ -77,4 +77,5 @@ def test_urls_of_unseen_hosts_are_judged_by_their_wording(spark):
 
 def test_without_examples_of_both_classes_only_rules_block(spark):
     judged = filter_urls(pages(spark, ["http://a.net/1", "http://a.net/2", "http://a.com/1"]), URL_RULES)
-    assert rows_of(judged.select("page_id", "verdict", "score")) == [(0, "block", None), (1, "block", None), (2, "allow", None)]
+    expected = [(0, "block", None), (1, "block", None), (2, "allow", None)]
+    assert rows_of(judged.select("page_id", "verdict", "score")) == expected
