@@ -9,9 +9,9 @@ from typing import NamedTuple
 
 # From the fewest restrictions on reuse to the most.
 CATEGORIES = ("public_domain", "permissive", "weak_copyleft", "copyleft", "restricted", "proprietary")
-# Every notice that the rules recognise holds one of these, so other texts need no closer look.
-CUES = ("licens", "licenc", "copyright", "rights", "permission", "redistribution", "domain", "commons", "cc0")
-CUES += ("cc by", "cc-by", "gpl", "apache", "bsd", "under mit", "under mpl", "under epl", "under isc")
+# Every sentence that is known or speaks of licensing holds one of these, so other text needs no closer look.
+CUES = ("licen", "copy", "©", "rights", "permission", "redistribution", "software", "domain")
+CUES += ("under", "governed", "subject")
 # A sentence that is not known but speaks of licensing is reported as unknown.
 LEGAL_WORDS = "licensed|licenses?|copyleft|sublicense"
 

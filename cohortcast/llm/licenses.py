@@ -13,6 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast.functions.sql import literal
 from cohortcast.llm import license_rules
 from cohortcast.llm.frames import add_fields, bind, text_or_empty
 from cohortcast.llm.license_rules import Rule
@@ -33,7 +34,7 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = license_rules.RU
     """
 
     def summary(identifiers: Column, licenses: Column) -> Column:
-        strictest = F.array_max(F.transform(licenses, lambda name: F.struct(_strictness(name, rules), name.alias("name"))))
+        strictest = F.array_max(F.transform(licenses, lambda name: _by_strictness(name, rules)))
         evidence = F.array_remove(identifiers, OTHER)
         unexplained = F.size(F.array_remove(evidence, "copyright")) > 0
         category = F.get(F.lit(list(license_rules.CATEGORIES)), strictest["strictness"])
@@ -50,9 +51,17 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = license_rules.RU
 
 
 def _sentence_identifiers(lower_text: Column) -> Column:
-    has_cue = reduce(or_, (lower_text.contains(cue) for cue in license_rules.CUES))
-    sentences = F.filter(F.transform(F.split(lower_text, SENTENCE_END), _normalised), lambda text: text.rlike(r"\p{L}"))
-    return F.when(has_cue, F.flatten(F.transform(sentences, _identify))).otherwise(F.array())
+    def identifiers(sentence: Column) -> Column:
+        # A sentence without a letter, such as a clause's number, does not break a sequence.
+        plain = F.when(sentence.rlike(r"\p{L}"), F.array(F.lit(OTHER))).otherwise(F.array())
+        return F.when(_has_cue(sentence), bind(_normalised(sentence), _identify)).otherwise(plain)
+
+    sentences = F.split(lower_text, SENTENCE_END)
+    return F.when(_has_cue(lower_text), F.flatten(F.transform(sentences, identifiers))).otherwise(F.array())
+
+
+def _has_cue(lower_text: Column) -> Column:
+    return reduce(or_, map(lower_text.contains, license_rules.CUES))
 
 
 def _normalised(sentence: Column) -> Column:
@@ -66,12 +75,8 @@ def _identify(sentence: Column) -> Column:
     grants = {f"grant:{name}": f"{license_rules.GRANT} (?:{text})" for name, (_, text) in license_rules.NAMES.items()}
 
     def positions(patterns: dict[str, str], first_number: int) -> Column:
-        return F.array(
-            *(
-                F.struct(F.regexp_instr(sentence, F.lit(_whole_words(pattern))).alias("at"), F.lit(number).alias("number"))
-                for number, pattern in enumerate(patterns.values(), first_number)
-            )
-        )
+        starts = (F.regexp_instr(sentence, F.lit(_whole_words(pattern))).alias("at") for pattern in patterns.values())
+        return F.array(*(F.struct(start, F.lit(n).alias("number")) for n, start in enumerate(starts, first_number)))
 
     def names(found: Column) -> Column:
         firsts = F.filter(found, lambda match, index: ~match["at"].eqNullSafe(F.get(found, index - 1)["at"]))
@@ -98,6 +103,6 @@ def _match_rules(identifiers: Column, rules: Sequence[Rule]) -> Column:
     return F.array_distinct(F.regexp_extract_all(sequence, F.lit(r"\[([^\]]+)\]"), 1))
 
 
-def _strictness(name: Column, rules: Sequence[Rule]) -> Column:
+def _by_strictness(name: Column, rules: Sequence[Rule]) -> Column:
     levels = {rule.license: license_rules.CATEGORIES.index(rule.category) for rule in rules}
-    return F.map_from_arrays(F.lit(list(levels)), F.lit(list(levels.values())))[name].alias("strictness")
+    return F.struct(F.expr(literal(levels))[name].alias("strictness"), name.alias("name"))
