@@ -38,7 +38,9 @@ class BlockSums:
         self._blocks = checkpoint(rows.mapInArrow(partial(_pack, width=len(columns)), "n_rows bigint, block binary"))
         self._fan_in, self._n_tasks = fan_in, partition_count(self._blocks)
 
-    def total(self, kernel: Kernel, shape: tuple[int, ...], combine: Combine = np.add, neutral: float = 0) -> np.ndarray:
+    def total(
+        self, kernel: Kernel, shape: tuple[int, ...], combine: Combine = np.add, neutral: float = 0
+    ) -> np.ndarray:
         """The sum of ``kernel(block)`` over all blocks. A block maps column names to arrays; NaN is null.
 
         ``combine`` may be another associative and commutative operation, with its ``neutral`` value.

@@ -97,7 +97,11 @@ def convert_archives(
             lambda: _Staging(cut_slabs(block_lines(blocks), usable, "file_path"), usable, f"{folder.path}/cells"),
             lambda: [row.dataset for row in collect_small(sound, "datasets")],
         )
-        writers = _table_writers(datasets, usable, lambda name: slab_records(staging.rows_of(name), usable[name]), path_of)
+
+        def records_of(dataset: str) -> DataFrame:
+            return slab_records(staging.rows_of(dataset), usable[dataset])
+
+        writers = _table_writers(datasets, usable, records_of, path_of)
         outcomes = _archive_outcomes(block_verdicts(blocks), staging.all_rows(), usable)
         report = union_all([small_table(spark, [], REPORT_SCHEMA), outcomes, rejects])
         return concurrently(spark, partial(checkpoint, report), *writers)[0], datasets

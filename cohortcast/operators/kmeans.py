@@ -99,7 +99,11 @@ class KMeans:
         return self._finish([Clustering(np.array(centers, dtype=float))], max_iterations)[0]
 
     def fit(
-        self, counts: Sequence[int], starts: int = STARTS, seed: int = presets.SEED, max_iterations: int = MAX_ITERATIONS
+        self,
+        counts: Sequence[int],
+        starts: int = STARTS,
+        seed: int = presets.SEED,
+        max_iterations: int = MAX_ITERATIONS,
     ) -> list[Clustering]:
         """The best of ``starts`` k-means++ starts for each cluster count. Every step uses all points.
 
@@ -131,7 +135,11 @@ class KMeans:
     def _iterate(self, starts: Sequence[Clustering], tolerance: float, max_iterations: int) -> list[Clustering]:
         """Lloyd's algorithm for all starts at once; one pass over the points is one iteration of each."""
         inverse_sds, states = np.array(self.scaler.inverse_sds), list(starts)
-        while moving := [n for n, own in enumerate(states) if own.shift > tolerance and own.n_iterations < max_iterations]:
+
+        def is_moving(state: Clustering) -> bool:
+            return state.shift > tolerance and state.n_iterations < max_iterations
+
+        while moving := [number for number, state in enumerate(states) if is_moving(state)]:
             trials = [states[number].centers for number in moving]
             shape = (len(trials), max(map(len, trials)), len(inverse_sds) + 2)
             kernel = partial(_member_sums_per_trial, trials=trials, scaler=self.scaler, shape=shape)
@@ -143,7 +151,7 @@ class KMeans:
         finished = self._iterate(starts, STANDSTILL, max_iterations)
         for found in finished:
             if found.shift > STANDSTILL:
-                log.warning("K-means with %d clusters still moved after %d iterations", len(found.centers), max_iterations)
+                log.warning("%d centres still moved after %d iterations", len(found.centers), max_iterations)
         return finished
 
     def _renumbered(self, found: Clustering) -> Clustering:

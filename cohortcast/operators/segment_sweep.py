@@ -16,7 +16,7 @@ CLUSTER_COUNTS = (2, 3, 4, 5, 6)
 def segment_sweep(
     frame: DataFrame, columns: Sequence[str], counts: Sequence[int] = CLUSTER_COUNTS, sample_points: int | None = None
 ) -> DataFrame:
-    """Per count ``k`` and cluster: its centre and the rows nearest to it, and the count's ``inertia`` and ``silhouette``.
+    """Per count ``k`` and cluster: its centre and size, and the count's total ``inertia`` and ``silhouette``.
 
     The silhouette is exact, and so quadratic in the distinct points. With ``sample_points`` it is estimated from
     about that many per cluster.
@@ -31,4 +31,5 @@ def segment_sweep(
     per_cluster = silhouette(assigned, search.scaler, "care_cluster", ["k"], sample_points)
     overall = per_cluster.groupBy("k").agg(F.max("overall_silhouette").alias("silhouette"))
     compared = union_all(centers).join(members, cluster, "left").fillna(0).join(overall, "k", "left")
-    return compared.select(*cluster, "n_rows", *columns, *named(inertia="sum(inertia) OVER (PARTITION BY k)"), "silhouette")
+    inertia = named(inertia="sum(inertia) OVER (PARTITION BY k)")
+    return compared.select(*cluster, "n_rows", *columns, *inertia, "silhouette")

@@ -36,7 +36,9 @@ def attach_event_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     Records are reduced to a row per person and year before the join, so an id that many of them share, such as
     the placeholder for "nobody", reaches it only once.
     """
-    delivery, cohort = concurrently(spark, lambda: lines_and_layouts(spark, data_dir), lambda: cohort_rows(spark, data_dir))
+    delivery, cohort = concurrently(
+        spark, lambda: lines_and_layouts(spark, data_dir), lambda: cohort_rows(spark, data_dir)
+    )
     per_code = _events(*delivery).groupBy(*PERSON_YEAR, *named(is_purchase="event_kind = 'medicine'"), "code")
     totals = (
         per_code.agg(*named(n="count(*)", paid="sum(IF(paid >= 0, paid, 0))"))
@@ -78,7 +80,8 @@ def event_code_risk_report(spark: SparkSession, data_dir: str, out_dir: str | No
         mean_cost_y2_adj="sum(cost) / sum(n_rows)",
         relative_risk=f"try_divide(sum(n_high_cost) / sum(n_rows), {share_elsewhere})",
     )
-    report = checkpoint(attach_columns(codes, outcomes, PERSON_YEAR, "inner").groupBy("event_kind", "code").agg(*figures))
+    linked = attach_columns(codes, outcomes, PERSON_YEAR, "inner")
+    report = checkpoint(linked.groupBy("event_kind", "code").agg(*figures))
     write_report_csv(report, f"{out_dir}/event_code_risks.csv", ["event_kind", "code"])
     return report
 

@@ -17,7 +17,7 @@ from cohortcast.sources.column_totals import column_totals
 from cohortcast.sources.fixed_width import explode_cells, pick_fields
 from cohortcast.sources.layouts import Layouts, usable_layouts
 from cohortcast.sources.sinks import write_parquet
-from cohortcast.sources.tables import read_aliases, read_load_plan, read_table, table_path
+from cohortcast.sources.tables import read_aliases, read_load_plan, table_path
 
 log = logging.getLogger(__name__)
 

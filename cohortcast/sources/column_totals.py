@@ -24,6 +24,6 @@ def column_totals(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataF
     by_slot = union_all(cells).groupBy("slot")
     totals = by_slot.agg(*named(n_rows="count(*)", n_missing="count(*) - count(amount)", total="sum(amount)"))
     numbered = [(slot, *column) for slot, column in enumerate(columns)]
-    described = totals.join(small_table(spark, numbered, "slot int, table string, column string, is_text boolean"), "slot")
+    names = small_table(spark, numbered, "slot int, table string, column string, is_text boolean")
     sums = named(number_sum="IF(is_text, NULL, total)", text_chars="IF(is_text, bigint(total), NULL)")
-    return described.select("table", "column", "n_rows", "n_missing", *sums)
+    return totals.join(names, "slot").select("table", "column", "n_rows", "n_missing", *sums)

@@ -122,7 +122,8 @@ class KeyedTable:
             newer, n_bytes = newer + own, n_bytes + own_bytes
         older = [folder for folder in folders if folder not in newer]
         hides_older = F.col(OVERWRITES).cast("boolean") & F.lit(bool(older))
-        return older + self._write(self._merged(schema, newer).drop(WRITTEN).withColumn(OVERWRITES, hides_older), version)
+        folded = self._merged(schema, newer).drop(WRITTEN).withColumn(OVERWRITES, hides_older)
+        return older + self._write(folded, version)
 
     def _merged(self, schema: StructType, folders: Sequence[_Folder]) -> DataFrame:
         def scan(chosen: Sequence[_Folder]) -> DataFrame:

@@ -58,7 +58,8 @@ class Landing(NamedTuple):
         filesystem.write_listing(scan, listing)
         path = F.url_decode(F.replace(F.regexp_replace("value", SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
         below_root = F.substr(path, F.lit(len(re.sub(SCHEME_AND_HOST, "", root)) + 1))
-        empty = self.spark.read.text(listing).select(below_root.alias("file_path")).join(files, "file_path", "left_anti")
+        listed = self.spark.read.text(listing).select(below_root.alias("file_path"))
+        empty = listed.join(files, "file_path", "left_anti")
         return union_all([files, empty.selectExpr("file_path", "0L AS n_bytes", "X'' AS file_bytes")])
 
 

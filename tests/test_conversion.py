@@ -159,7 +159,8 @@ def test_a_table_whose_archives_have_turned_bad_is_reported_as_stale_until_they_
         (landing / "adat.zip").write_bytes(zipped({"a.dat": b"0001  1"}) if is_sound else b"not an archive")
         report = ingest.convert_raw_datasets(spark, str(landing), str(out))
         assert (report.first().status == "converted") == is_sound
-        assert rows_of(read_table(spark, str(out), "stale_tables")) == ([] if is_sound else [(f"{out}/tables/a.parquet",)])
+        stale = [row.path for row in read_table(spark, str(out), "stale_tables").collect()]
+        assert stale == ([] if is_sound else [f"{out}/tables/a.parquet"])
         assert (out / "tables/a.parquet/_STALE").exists() != is_sound
 
 

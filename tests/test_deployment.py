@@ -45,7 +45,7 @@ def test_scores_are_those_of_both_optima_on_the_training_scale(spark, small_data
     assert_same_rows(pd.read_parquet(deployed / "scores.parquet"), expected, rtol=1e-6)
 
 
-def test_scoring_needs_no_training_rows_no_second_year_and_no_other_table(spark, small_data, deployed, tmp_path, caplog):
+def test_scoring_needs_no_training_rows_second_year_or_other_table(spark, small_data, deployed, tmp_path, caplog):
     shutil.copy(f"{small_data}/load_plan.parquet", tmp_path)
     survey = pd.read_parquet(f"{small_data}/survey_p23.parquet")
     second_year = ["totexpy2", "povcaty2", "inscovy2", "age2x", "mnhlth5", "rthlth5"]

@@ -45,7 +45,8 @@ def test_small_corrections_are_folded_without_rewriting_a_large_base(spark, tmp_
     table.replace(spark.range(50_000).selectExpr("id", "0 AS step"))
     base = set(table.read().inputFiles())
     for step in range(1, 5):
-        table.upsert(small_table(spark, [(0, step), (step, step), (-step, step)], "id long, step int"), F.col("id") >= 0)
+        changes = small_table(spark, [(0, step), (step, step), (-step, step)], "id long, step int")
+        table.upsert(changes, overwrites=F.col("id") >= 0)
     assert base < set(table.read().inputFiles())
     assert table.read().count() == 50_004
     assert rows_of(table.read().where("step > 0")) == [(key, abs(key) or 4) for key in range(-4, 5)]
@@ -55,7 +56,8 @@ def test_a_merge_neither_reads_nor_rewrites_the_panels_between_those_it_touches(
     store = PersonStore(spark, str(tmp_path))
     store.current.max_writes = 1
     store.merge(persons(spark, *(version(panel, "a", 1, panel=panel) for panel in range(18, 26))))
-    others = {path: path.read_bytes() for n in range(19, 25) for path in tmp_path.glob(f"current/*/part={n}/*/*.parquet")}
+    between = (path for panel in range(19, 25) for path in tmp_path.glob(f"current/*/part={panel}/*/*.parquet"))
+    others = {path: path.read_bytes() for path in between}
     assert len(others) == 6
     for path in others:
         path.write_bytes(b"unreadable for the time of the merge")

@@ -25,7 +25,7 @@ def gains(positives: np.ndarray, negatives: np.ndarray) -> np.ndarray:
 
 def test_gains_are_exact_and_their_errors_agree_with_resampling(spark, data):
     scores = pd.read_parquet(f"{data}/model_scores.parquet").query("0 <= score <= 1 and outcome in (0, 1)")
-    scores = scores.sort_values(["scored_at", "score", "outcome"]).drop_duplicates(["row_id", "model_name"], keep="last")
+    scores = scores.sort_values(["scored_at", "score", "outcome"]).groupby(["row_id", "model_name"]).tail(1)
     shared = scores.merge(scores, on=["row_id", "outcome"]).query("model_name_x < model_name_y")
     found = to_pandas(model_gain_uncertainty(spark, data)).set_index(["model_a", "model_b"])
     assert found.n_rows.to_dict() == shared.groupby(["model_name_x", "model_name_y"]).size().to_dict()

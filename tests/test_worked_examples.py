@@ -124,7 +124,11 @@ def test_repeated_ids_are_told_apart(spark, tmp_path):
     rows += [{"dupersid": "both", "panel": number} for number in (18, 19)]
     rows += [{"dupersid": "changed", "cost_y1": cost} for cost in (1, 1, 2)]
     audit = panel.repeated_person_audit(spark, save_tables(tmp_path, person_panel=persons(spark, *rows)))
-    assert rows_of(audit) == [("again", 2, 1, 1, "resent"), ("both", 2, 2, 2, "reused"), ("changed", 3, 1, 2, "conflicting")]
+    assert rows_of(audit) == [
+        ("again", 2, 1, 1, "resent"),
+        ("both", 2, 2, 2, "reused"),
+        ("changed", 3, 1, 2, "conflicting"),
+    ]
 
 
 def test_counts_rates_and_previews(spark):
@@ -139,7 +143,8 @@ def test_counts_rates_and_previews(spark):
 
 def test_schema_coverage(spark):
     aliases = {"age_y1": ["age1x", "agey1x"], "sex": ["sex"], "bmi_rd1": ["bmindx53"]}
-    schemas = {PlannedSource("here", "table", 18, 2013): ["AGEY1X", "AGE1X"], PlannedSource("lost", "raw", 19, 2014): []}
+    here, lost = PlannedSource("here", "table", 18, 2013), PlannedSource("lost", "raw", 19, 2014)
+    schemas = {here: ["AGEY1X", "AGE1X"], lost: []}
     assert rows_of(harmonize.schema_coverage(spark, schemas, aliases)) == [
         ("here", "age_y1", 18, "age1x", 2, "found"),
         ("here", "bmi_rd1", 18, None, 0, "optional"),
@@ -162,7 +167,8 @@ def test_the_audits_of_lengths_and_numbers(spark, folder):
         ("med", 18, 7, 1, 1, 4, 1, 1, 19),
         ("page", None, 1, 0, None, None, None, 0, 8),
     ]
-    assert rows_of(records.numeric_field_audit(spark, folder)) == [("con", "VISITS", "*", 1, 8), ("med", "RXPAID", "NA", 2, 4)]
+    rejected = records.numeric_field_audit(spark, folder)
+    assert rows_of(rejected) == [("con", "VISITS", "*", 1, 8), ("med", "RXPAID", "NA", 2, 4)]
 
 
 def test_text_conversion_totals_its_tables_through_a_splittable_scan(spark, folder):
