@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cohortcast import filesystem
+from cohortcast.runtime import session_settings
 
 
 @dataclass(frozen=True)
@@ -29,19 +30,9 @@ class StreamingJob:
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Carry on from the saved progress. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
         writer = self.writer.option("checkpointLocation", self.progress_dir)
-        conf = self.spark.conf
-        before = {name: conf.get(name, None) for name in self.settings}
         # A stream copies the session's settings as it starts, so they can be put back at once.
-        try:
-            for name, value in self.settings.items():
-                conf.set(name, value)
+        with session_settings(self.spark, self.settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    conf.unset(name)
-                else:
-                    conf.set(name, value)
 
     def catch_up(self) -> None:
         """Handle everything that has arrived, and stop."""
