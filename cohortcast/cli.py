@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -28,13 +29,14 @@ from cohortcast.streaming import archives, monitors, persons
 DATA_MODULES = (study, ingest, records, events, panel, costs, contrasts, segments)
 MODEL_MODULES = (model_inputs, models, deployment, evaluation)
 UPDATING_MODULES = (maintenance, archives, persons, monitors)
+JOB_MODULES = (*DATA_MODULES, *MODEL_MODULES, *UPDATING_MODULES)
 ARGUMENT_TYPES = {str: str, str | None: str, int: int, int | None: int}
 
 
-def find_jobs() -> dict[str, Callable]:
+def find_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable]:
     """The public functions that need nothing but a session and folder names."""
     jobs = {}
-    for module in (*DATA_MODULES, *MODEL_MODULES, *UPDATING_MODULES):
+    for module in modules:
         for name, function in vars(module).items():
             if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):
                 session, *others = inspect.signature(function).parameters.values()
@@ -60,8 +62,8 @@ def build_parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = find_jobs()
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    jobs = find_jobs(modules)
     arguments = vars(build_parser(jobs).parse_args(argv))
     job, save_path = jobs[arguments.pop("job")], arguments.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
