@@ -15,8 +15,8 @@ from cohortcast.llm.frames import BLANKS, WORD, document_key, look_up, restore,
 
 SHARD_DOCUMENTS = 2048
 MAX_BLOCK_WORDS = 1024
-# Blocks shrink below their full size until an average source has this many, so that small corpora mix as precisely.
-BLOCKS_PER_SOURCE = 2000
+# Blocks shrink below their full size until the smallest target has this many, so that every source comes close.
+MIN_BLOCKS_PER_SOURCE = 500
 SHARD = ["source_key", "shard"]
 
 
@@ -133,7 +133,7 @@ def _targets(shards: DataFrame, weights: DataFrame, share: float, max_epochs: in
 def _quotas(sources: DataFrame, shards: DataFrame, block_words: int | None) -> DataFrame:
     """One row per shard with its source's figures, the ``block_words`` in use and its ``quota`` of blocks."""
     everyone = Window.partitionBy()
-    fitting = F.floor(F.avg("target").over(everyone) / BLOCKS_PER_SOURCE)
+    fitting = F.floor(F.min(F.nullifzero("target")).over(everyone) / MIN_BLOCKS_PER_SOURCE)
     block = F.lit(block_words) if block_words else F.least(F.greatest(fitting, F.lit(1)), F.lit(MAX_BLOCK_WORDS))
     house = sources.withColumns({"block_words": block, "votes": F.col("target")}).withColumn(
         "seats", F.round(F.sum("target").over(everyone) / F.col("block_words"))

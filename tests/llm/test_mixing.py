@@ -62,6 +62,12 @@ def test_the_mix_holds_just_the_planned_words_and_repeats_none_before_all_are_us
     assert Counter((source, n) for (source, _), n in uses.items()) == {("a", 1): 350, ("b", 2): 152, ("b", 3): 48}
 
 
+def test_a_tiny_source_beside_a_large_one_still_meets_its_target(spark):
+    documents = corpus(spark, {"large": 30_000, "tiny": 1})
+    taken = plan_mixture(documents, cyclic_weights(documents)).groupBy("source").sum("taken")
+    assert dict(taken.collect()) == {"large": 299_980, "tiny": 30}
+
+
 def test_only_the_seed_changes_the_choice(spark, without_broadcasts):
     documents = corpus(spark, {"a": 200, "b": 50})
 
