@@ -11,7 +11,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.llm.frames import BITS, DOCUMENT_KEY, bind, document_key, look_up, store, text_or_empty, words
+from cohortcast.llm.frames import BITS, DOCUMENT_KEY, bind, document_key, look_up, store, stored, text_or_empty, words
 
 KEY_BLOCKS = 3
 # Long words are rarer and say more, up to about this many characters.
@@ -117,6 +117,13 @@ def count_neighbours(prints: DataFrame, radius: int = 3) -> DataFrame:
     """To stored rows of ``doc_id`` and ``fingerprint``, add ``n_near``, the number of other rows within ``radius``
     bits, and ``first_near_id``, the smallest id within it, the row's own included.
     """
+    counted = look_up(prints.drop("n_near", "first_near_id"), _neighbourhoods(prints, radius), ["fingerprint"])
+    return counted.fillna({"n_near": 0}).withColumn("first_near_id", F.coalesce("first_near_id", "doc_id"))
+
+
+@stored
+def _neighbourhoods(prints: DataFrame, radius: int) -> DataFrame:
+    """``n_near`` and ``first_near_id`` of each fingerprint whose rows have a neighbour."""
     holders = prints.groupBy("fingerprint").agg(F.count("*").alias("n_rows"), F.min("doc_id").alias("first_id"))
     holders = store(holders, "fingerprint-holders")
     pairs = near_fingerprints(holders, radius)
@@ -126,6 +133,4 @@ def count_neighbours(prints: DataFrame, radius: int = 3) -> DataFrame:
     totals = reached.groupBy(F.col("centre").alias("fingerprint")).agg(
         (F.sum("n_rows") - 1).alias("n_near"), F.min("first_id").alias("first_near_id")
     )
-    crowded = store(totals.where("n_near > 0"), "neighbour-counts")
-    counted = look_up(prints.drop("n_near", "first_near_id"), crowded, ["fingerprint"])
-    return counted.fillna({"n_near": 0}).withColumn("first_near_id", F.coalesce("first_near_id", "doc_id"))
+    return totals.where("n_near > 0")

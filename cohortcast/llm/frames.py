@@ -2,20 +2,25 @@
 
 import string
 from collections.abc import Callable, Iterable, Sequence
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast.filesystem import draft_folder
 from cohortcast.functions.sql import quoted
 from cohortcast.operators.reshape import attach_columns
-from cohortcast.runtime import SMALL_TABLE_ROWS, materialize
+from cohortcast.runtime import SMALL_TABLE_ROWS, materialize, session_settings, shared_folder
 
 BLANKS = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 BITS = 64
 LAST_ID = 2**63 - 1
 DOCUMENT_KEY = ["ordinal", "digest"]
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_WORK_FOLDER = ContextVar("work_folder", default="")
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -75,13 +80,25 @@ def add_fields(table: DataFrame, record: Column) -> DataFrame:
 
 def store(frame: DataFrame, label: str) -> DataFrame:
     """Write a step's result to the shared folder, and let Spark free the step's shuffle files at once."""
-    settings = frame.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
-        return materialize(frame, label)
-    finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+    with session_settings(frame.sparkSession, FREE_SHUFFLE_FILES):
+        return materialize(frame, _WORK_FOLDER.get() + label)
+
+
+def stored(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function of a table: its result is stored, and the tables that it stored on the way are removed."""
+
+    @wraps(step)
+    def run(table: DataFrame, *arguments, **settings) -> DataFrame:
+        spark = table.sparkSession
+        with draft_folder(spark, shared_folder(spark), "work") as folder:
+            outer = _WORK_FOLDER.set(f"{folder.name}/")
+            try:
+                result = step(table, *arguments, **settings)
+            finally:
+                _WORK_FOLDER.reset(outer)
+            return store(result, step.__name__.lstrip("_"))
+
+    return run
 
 
 def look_up(frame: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

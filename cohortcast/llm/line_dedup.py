@@ -20,6 +20,7 @@ from cohortcast.llm.frames import (
     revise,
     set_aside,
     store,
+    stored,
     text_or_empty,
 )
 
@@ -40,15 +41,7 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 3, long_line_ch
     """
     if min_lines < 1:
         raise ValueError("A run needs at least one line")
-    fingerprints = _winnow(text_or_empty(), min_lines, long_line_chars)
-    occurrences = store(documents.select(*document_key(), F.inline(fingerprints)), "line-fingerprints")
-    matches = _extend_from_earliest(occurrences, min_lines)
-    rematches = _extend_from_earliest(store(_unmatched_windows(matches, min_lines), "line-windows"), min_lines)
-
-    run = f"IF(n_above + 1 + n_below >= {min_lines}, sequence(place - n_above, place + n_below), NULL)"
-    matched_places = f"explode(coalesce({run}, IF(is_long, array(place), NULL))) AS place"
-    places = matches.unionByName(rematches).selectExpr(*DOCUMENT_KEY, matched_places)
-    deletions = places.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set("place")).alias("removed_lines"))
+    deletions = _repeated_places(documents, min_lines, long_line_chars)
     joined = set_aside(documents, *document_key()).join(deletions, DOCUMENT_KEY, "left")
     return _delete(restore(joined, documents, ["removed_lines"]))
 
@@ -59,6 +52,20 @@ def drop_repeated_lines(documents: DataFrame, **settings) -> DataFrame:
     return revise(documents, ["doc_id"], lambda rows: remove_repeated_lines(rows, **settings).where(has_rest))
 
 
+@stored
+def _repeated_places(documents: DataFrame, min_lines: int, long_line_chars: int | None) -> DataFrame:
+    """Per document that loses lines: their places among its non-blank lines, as ``removed_lines``."""
+    fingerprints = _winnow(text_or_empty(), min_lines, long_line_chars)
+    occurrences = store(documents.select(*document_key(), F.inline(fingerprints)), "line-fingerprints")
+    matches = _extend_from_earliest(occurrences, min_lines)
+    rematches = _extend_from_earliest(store(_unmatched_windows(matches, min_lines), "line-windows"), min_lines)
+
+    run = f"IF(n_above + 1 + n_below >= {min_lines}, sequence(place - n_above, place + n_below), NULL)"
+    matched_places = f"explode(coalesce({run}, IF(is_long, array(place), NULL))) AS place"
+    places = matches.unionByName(rematches).selectExpr(*DOCUMENT_KEY, matched_places)
+    return places.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set("place")).alias("removed_lines"))
+
+
 def _winnow(text: Column, width: int, long_line_chars: int | None) -> Column:
     """A text's fingerprints. Each has its ``place`` among the non-blank lines, the hashes of ``width - 1`` lines on
     either side as ``context`` (0 beyond the text), and in ``windows`` where those that chose it start in the context.

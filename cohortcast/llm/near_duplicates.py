@@ -32,6 +32,7 @@ from cohortcast.llm.frames import (
     restore,
     set_aside,
     store,
+    stored,
     text_or_empty,
 )
 from cohortcast.runtime import shuffle_partitions, small_table
@@ -42,6 +43,7 @@ SHINGLE_SEED = 42
 MAX_DISTANCE = 3
 
 
+@stored
 def group_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """One row per input row: ``doc_id``, ``fingerprint``, ``component_id``, ``is_first`` and the document's key.
 

@@ -10,7 +10,17 @@ from pyspark.sql import functions as F
 
 from cohortcast.llm.arrays import bytes_of, changes
 from cohortcast.llm.burrows_wheeler import earliest_owners
-from cohortcast.llm.frames import DOCUMENT_KEY, bind, document_key, look_up, restore, set_aside, store, text_or_empty
+from cohortcast.llm.frames import (
+    DOCUMENT_KEY,
+    bind,
+    document_key,
+    look_up,
+    restore,
+    set_aside,
+    store,
+    stored,
+    text_or_empty,
+)
 from cohortcast.llm.passage_routing import PASSAGE_SCHEMA, cut_passages, route_passages
 from cohortcast.runtime import union_all
 
@@ -30,7 +40,7 @@ def remove_repeated_substrings(documents: DataFrame, min_length: int = 50, shard
     """
     content = text_or_empty().cast("binary").alias("content")
     whole_texts = documents.select(*document_key(), F.lit(0).alias("start"), content)
-    spans = store(_maximal_spans(_repeated_passages(whole_texts, min_length, shard_bytes)), "removed-spans")
+    spans = _repeated_spans(whole_texts, min_length, shard_bytes)
 
     joined = set_aside(documents, *document_key()).join(spans, DOCUMENT_KEY, "left")
     marked = joined.withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
@@ -38,8 +48,9 @@ def remove_repeated_substrings(documents: DataFrame, min_length: int = 50, shard
     return result.withColumn("kept_bytes", bind(content, lambda data: _without(data, F.col("removed_spans"))))
 
 
-def _repeated_passages(passages: DataFrame, window: int, shard_bytes: int) -> DataFrame:
-    """Passages, possibly overlapping, that cover just the windows which an earlier document holds.
+@stored
+def _repeated_spans(passages: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+    """Per document, the ``removed_spans`` that cover just the windows which an earlier document holds.
 
     A home with more text than a shard takes is split, and its own piece goes to every part. That settles all copies
     of the piece. What else such a part holds may have its twin in another part, so it is routed again, now with
@@ -49,7 +60,7 @@ def _repeated_passages(passages: DataFrame, window: int, shard_bytes: int) -> Da
     for attempt in count():
         n_bytes = passages.agg(F.sum(F.length("content"))).first()[0]
         if not n_bytes:
-            return union_all(repeated)
+            return _maximal_spans(union_all(repeated))
         anchor_length = window if attempt else math.ceil(window / 2)
         routed = store(route_passages(passages, n_bytes, window, anchor_length, seed=attempt), "routed-passages")
         shards = _deal_to_shards(routed, shard_bytes).groupBy("shard")

@@ -6,7 +6,8 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.llm.frames import look_up, lower_ascii, restore, set_aside, store, text_or_empty
+from cohortcast.functions.sql import named
+from cohortcast.llm.frames import look_up, lower_ascii, restore, set_aside, stored, text_or_empty
 from cohortcast.llm.url_model import fit_url_model, url_key
 
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -43,19 +44,21 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], max_order: int = 5,
         F.regexp_extract(url, HOST_AND_PATH, 2).alias("path"),
     )
     ruled = parsed.withColumn("fit", _longest_fit(rules))
-    decided = ruled.where("fit IS NOT NULL").selectExpr("url", "fit.verdict = 'block' AS is_rejected")
-    model = fit_url_model(decided, max_order)
-    if model:
-        scores = store(model.score(parsed), "url-scores")
-        scored = look_up(ruled.select("*", url_key(F.col("url"))), scores, ["url_key"])
-    else:
-        scored = ruled.withColumns(dict.fromkeys(["score", "reject_probability"], F.lit(None).cast("double")))
-
+    scored = look_up(ruled.select("*", url_key(F.col("url"))), _url_scores(ruled, max_order), ["url_key"])
     predicted = F.when(F.col("reject_probability") > block_above, "block").otherwise("allow")
     judged = scored.withColumns({"rule": F.col("fit.name"), "verdict": F.coalesce("fit.verdict", predicted)})
     return restore(judged, pages, ["host", "path", "rule", "verdict", "score", "reject_probability"])
 
 
+@stored
+def _url_scores(ruled: DataFrame, max_order: int) -> DataFrame:
+    """Every distinct URL's score under the model of those that a rule fits; no rows if they make no model."""
+    decided = ruled.where("fit IS NOT NULL").selectExpr("url", "fit.verdict = 'block' AS is_rejected")
+    if model := fit_url_model(decided, max_order):
+        return model.score(ruled)
+    return ruled.limit(0).select(url_key(F.col("url")), *named(score="0D", reject_probability="0D"))
+
+
 def _longest_fit(rules: Sequence[UrlRule]) -> Column:
     dotted_host = F.concat(F.lit("."), "host")
     fits = [
