@@ -22,9 +22,10 @@ from cohortcast.llm.frames import (
     text_or_empty,
 )
 from cohortcast.llm.passage_routing import PASSAGE_SCHEMA, cut_passages, route_passages
-from cohortcast.runtime import union_all
+from cohortcast.runtime import shuffle_partitions, union_all
 
 SHARD_BYTES = 1 << 17
+PARTS_PER_BATCH = 1024
 ORIGINAL, REPEATED, UNDECIDED = range(3)
 
 
@@ -76,12 +77,21 @@ def _deal_to_shards(routed: DataFrame, shard_bytes: int) -> DataFrame:
     n_shards = (sizes.agg(F.sum("n_bytes")).first()[0] or 0) // shard_bytes + 1
     split_homes = sizes.select("home", F.ceil(F.col("n_bytes") / shard_bytes).alias("n_parts")).where("n_parts > 1")
 
-    n_parts = F.coalesce("n_parts", F.lit(1))
-    own_part = F.pmod(F.xxhash64(*DOCUMENT_KEY, "start"), n_parts)
-    parts = F.when(F.col("is_home"), F.sequence(F.lit(0), n_parts - 1)).otherwise(F.array(own_part))
-    dealt = look_up(routed, split_homes, ["home"]).withColumn("part", F.explode(parts))
+    sized = look_up(routed, split_homes, ["home"]).fillna({"n_parts": 1})
+    is_split = F.col("n_parts") > 1
+    own_part = F.pmod(F.xxhash64(*DOCUMENT_KEY, "start"), "n_parts")
+    members = sized.where(~(F.col("is_home") & is_split)).withColumn("part", own_part)
+    dealt = members.unionByName(_to_every_part(sized.where(F.col("is_home") & is_split)))
     shard = F.pmod(F.xxhash64("home", "part"), n_shards).alias("shard")
-    return dealt.select(*DOCUMENT_KEY, "start", "content", "is_home", (n_parts > 1).alias("is_split"), shard)
+    return dealt.select(*DOCUMENT_KEY, "start", "content", "is_home", is_split.alias("is_split"), shard)
+
+
+def _to_every_part(passages: DataFrame) -> DataFrame:
+    """A copy of each row per ``part``. Batches of parts are dealt out first, so that no one task makes them all."""
+    batches = passages.withColumn("first_part", F.expr(f"explode(sequence(0, n_parts - 1, {PARTS_PER_BATCH}))"))
+    spread_out = batches.repartition(shuffle_partitions(passages.sparkSession), "home", "first_part")
+    parts = f"explode(sequence(first_part, least(first_part + {PARTS_PER_BATCH}, n_parts) - 1))"
+    return spread_out.withColumn("part", F.expr(parts)).drop("first_part")
 
 
 def _judge(shard: pa.Table, window: int) -> pa.Table:

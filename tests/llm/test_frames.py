@@ -28,4 +28,4 @@ def test_a_lookup_is_broadcast_only_within_its_limit(spark, monkeypatch, limit,
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     joined = frames.look_up(session.range(3000).selectExpr("id % 3 * id AS id"), session.range(5), ["id"], "inner")
     assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
-    assert joined.count() == 1002
+    assert joined.count() == 1000 + len([1, 2, 4])
