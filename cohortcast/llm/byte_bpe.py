@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.llm.arrays import Ragged, apply_to_slices, bytes_of, items_of, offsets_of, ranges, record
@@ -44,28 +44,45 @@ class ByteVocabulary:
         symbols[data.offsets[whole]] = own_tokens[whole]
         return self.rules.merge(Ragged(symbols, data.offsets)).as_lists()
 
+    def decode(self, token_ids: pa.Array) -> pa.BinaryArray:
+        """The bytes that each list of ids spells."""
+        spelled = self.spellings.take(token_ids.flatten())
+        if spelled.null_count:
+            raise ValueError("A token id is null or not in the vocabulary")
+        data = bytes_of(spelled)
+        return Ragged(data.values, data.offsets[items_of(token_ids).offsets]).as_strings().cast(pa.binary())
+
 
 def encode_documents(documents: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
     """Add ``token_ids``, and ``token_offsets``: the UTF-8 byte at which each token starts. Nothing is shuffled.
 
-    The offsets map any run of tokens back to its bytes in the text. Strings such as ``<|endoftext|>`` are ordinary
-    text. A null or empty text has no tokens, and invalid UTF-8 is read as U+FFFD. Each row is encoded alone, so
-    ids, repeated rows and other columns play no part; a column named like a result is replaced.
+    Strings such as ``<|endoftext|>`` are ordinary text. A null or empty text has no tokens, and invalid UTF-8 is
+    read as U+FFFD. Each row is encoded alone, so ids, repeated rows and other columns play no part; a column named
+    like a result is replaced.
     """
+    return add_fields(documents, encode_text(text_or_empty(), vocabulary))
+
+
+def encode_text(text: Column, vocabulary: ByteVocabulary) -> Column:
+    """The two columns of ``encode_documents`` as a struct, for a text that is not null."""
     pretokenizer, token_sizes = Pretokenizer(), bytes_of(vocabulary.spellings).lengths
-    encoded = apply_to_slices(
-        F.make_valid_utf8(text_or_empty()),
+    return apply_to_slices(
+        F.make_valid_utf8(text),
         "token_ids array<int>, token_offsets array<int>",
         lambda: partial(_encode, pretokenizer, PieceCache(vocabulary.tokens_of), token_sizes),
     )
-    return add_fields(documents, encoded)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
     """Add ``decoded``, the bytes that ``token_ids`` spell. A null list spells none; an unknown id is an error."""
-    spellings = vocabulary.spellings
-    decoded = apply_to_slices(F.col("token_ids"), "binary", lambda: partial(_decode, spellings))
-    return encoded.withColumn("decoded", decoded)
+    return encoded.withColumn("decoded", apply_to_slices(F.col("token_ids"), "binary", lambda: vocabulary.decode))
+
+
+def decode_range(first: int | Column, end: int | Column) -> Column:
+    """For rows of ``encode_documents``, the bytes of the tokens [``first``, ``end``), from their offsets alone."""
+    data = F.make_valid_utf8(text_or_empty()).cast("binary")
+    start, stop = (F.coalesce(F.get("token_offsets", token), F.length(data)) for token in (first, end))
+    return F.substring(data, start + 1, stop - start)
 
 
 def _encode(pretokenizer: Pretokenizer, cache: PieceCache, token_sizes: np.ndarray, strings: pa.Array) -> pa.Array:
@@ -75,11 +92,3 @@ def _encode(pretokenizer: Pretokenizer, cache: PieceCache, token_sizes: np.ndarr
     tokens = Ragged(by_piece.values, by_piece.offsets[np.searchsorted(pieces.offsets, text_offsets)])
     starts = offsets_of(token_sizes[tokens.values])[:-1] - np.repeat(text_offsets[:-1], tokens.lengths)
     return record(token_ids=tokens.as_lists(), token_offsets=Ragged(starts.astype(np.int32), tokens.offsets).as_lists())
-
-
-def _decode(spellings: pa.Array, token_ids: pa.Array) -> pa.Array:
-    spelled = spellings.take(token_ids.flatten())
-    if spelled.null_count:
-        raise ValueError("A token id is null or not in the vocabulary")
-    data = bytes_of(spelled)
-    return Ragged(data.values, data.offsets[items_of(token_ids).offsets]).as_strings().cast(pa.binary())

@@ -2,15 +2,17 @@
 
 import hashlib
 import os
+from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.llm.arrays import apply_to_slices, items_of
-from cohortcast.llm.byte_bpe import ByteVocabulary, decode_documents, encode_documents
+from cohortcast.llm.arrays import Ragged, bytes_of, items_of, record
+from cohortcast.llm.byte_bpe import ByteVocabulary, encode_text
 from cohortcast.llm.fingerprints import as_hex
-from cohortcast.llm.frames import text_or_empty
+from cohortcast.llm.frames import add_fields, text_or_empty
 from cohortcast.llm.licenses import scan_licenses
 from cohortcast.llm.line_dedup import remove_repeated_lines
 from cohortcast.llm.mixing import cyclic_weights, plan_mixture
@@ -86,20 +88,27 @@ def token_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
 
 
 def encode_and_verify(documents: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
-    """Replace ``text`` by its tokens, their number, and SHA-256 digests of the ids and of what they decode to."""
-    decoded = decode_documents(encode_documents(documents, vocabulary).drop("text"), vocabulary)
-    digests = {
-        "n_tokens": F.size("token_ids").cast("long"),
-        "ids_sha256": apply_to_slices(F.col("token_ids"), "string", lambda: _id_digests),
-        "decoded_sha256": F.sha2("decoded", 256),
-    }
-    return decoded.withColumns(digests).drop("decoded")
-
-
-def _id_digests(token_ids: pa.Array) -> pa.Array:
-    ids = items_of(token_ids)
-    packed, bounds = ids.values.astype("<u4"), zip(ids.offsets[:-1], ids.offsets[1:], strict=True)
-    return pa.array([hashlib.sha256(packed[start:end]).hexdigest() for start, end in bounds], pa.string())
+    """Replace ``text`` by ``token_ids``, their number, and SHA-256 digests of the ids and of what they decode to.
+
+    The check is applied straight to the encoder's expression, so Spark runs both in one Python worker.
+    """
+
+    def verify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for token_ids in (tokens.field("token_ids") for tokens in batches):
+            ids = items_of(token_ids)
+            yield record(
+                token_ids=token_ids,
+                n_tokens=ids.lengths,
+                ids_sha256=_digests(Ragged(ids.values.astype("<u4"), ids.offsets)),
+                decoded_sha256=_digests(bytes_of(vocabulary.decode(token_ids))),
+            )
+
+    verified = F.arrow_udf(verify, "token_ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return add_fields(documents, verified(encode_text(text_or_empty(), vocabulary))).drop("text")
+
+
+def _digests(rows: Ragged) -> pa.Array:
+    return pa.array([hashlib.sha256(rows.values[start:end]).hexdigest() for start, end in pairwise(rows.offsets)])
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from cohortcast.llm import pretokenizer
-from cohortcast.llm.byte_bpe import ByteVocabulary, decode_documents, encode_documents
+from cohortcast.llm.byte_bpe import ByteVocabulary, decode_documents, decode_range, encode_documents
 from cohortcast.llm.pair_merging import PieceCache
 from cohortcast.runtime import small_table
 from tests.llm.samples import ODD_TEXTS, documents, prose
@@ -49,10 +49,11 @@ def test_ids_equal_the_library_s_and_decode_to_the_text(spark, byte_vocabulary,
     unbroken = ["a" * 30_000, "".join(draw.choices("abcdefgh", k=20_000)), "\n" * 500, "=" * 999]
     texts = [*ODD_TEXTS, *noise, *unbroken, *(prose(draw, 300) for _ in range(20))]
     encoded = encode_documents(documents(spark, texts), byte_vocabulary)
-    for row in decode_documents(encoded, byte_vocabulary).collect():
+    for row in decode_documents(encoded, byte_vocabulary).withColumn("part", decode_range(1, 4)).collect():
         data = (row.text or "").encode()
         assert row.token_ids == library.encode_ordinary(row.text or "")
         assert row.decoded == data
+        assert row.part == library.decode_bytes(row.token_ids[1:4])
         bounds = zip(row.token_offsets, [*row.token_offsets[1:], len(data)], strict=False)
         assert [data[start:end] for start, end in bounds] == library.decode_tokens_bytes(row.token_ids)
 
@@ -79,6 +80,7 @@ def test_a_piece_that_is_a_token_is_used_even_if_no_merges_lead_to_it():
 def test_invalid_utf8_is_replaced_and_an_unknown_id_is_an_error(spark, byte_vocabulary):
     # A deliberately corrupted text, made up for the test.
     corrupt = spark.sql("SELECT string(X'61FF62') AS text")
-    assert decode_documents(encode_documents(corrupt, byte_vocabulary), byte_vocabulary).first().decoded == "a�b".encode()
+    encoded = encode_documents(corrupt, byte_vocabulary)
+    assert decode_documents(encoded, byte_vocabulary).first().decoded == "a\ufffdb".encode()
     with pytest.raises(PythonException):
         decode_documents(small_table(spark, [([50_256],)], "token_ids array<int>"), byte_vocabulary).collect()
