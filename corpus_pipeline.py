@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def byte_bpe(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids, with digests of the ids and of the bytes that they decode to."""
-    return queries.encode_and_verify(spread(docs), queries.byte_vocabulary()).drop("token_offsets")
+    return queries.encode_and_verify(spread(docs), queries.byte_vocabulary())
 
 
 STAGES = [
