@@ -118,7 +118,7 @@ def anchor_links(fingerprints: DataFrame, max_distance: int = 2) -> DataFrame:
         raise ValueError(f"Anchor points serve distances from 0 to {MAX_DISTANCE}; block tables serve larger ones")
     spark = fingerprints.sparkSession
     # The copies far outweigh this table, so its partitions are not left to be merged by size.
-    distinct = fingerprints.distinct().repartition(shuffle_partitions(spark), "fingerprint")
+    distinct = fingerprints.distinct().repartition(shuffle_partitions(spark), F.xxhash64("fingerprint"))
     placed = distinct.withColumn("syndrome", _syndrome(F.col("fingerprint"))).withColumn(
         "home", F.expr("IF(syndrome = 0, fingerprint, fingerprint ^ shiftleft(1L, syndrome))")
     )
