@@ -1,12 +1,14 @@
-"""Comparing results, and running the SQL definitions."""
+"""Comparing results, running the SQL definitions, and killing tasks."""
 
 import io
+import os
 from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 
@@ -61,3 +63,15 @@ def physical_plan(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         frame.explain("formatted")
     return text.getvalue()
+
+
+def dying_once(frame: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt is killed after it has delivered some of them."""
+
+    def relay(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+
+    return frame.repartition(2).mapInArrow(relay, frame.schema)

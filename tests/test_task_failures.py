@@ -1,29 +1,13 @@
 """Results do not change when tasks die halfway and are run again."""
 
-import os
-
 import pytest
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
 
 from cohortcast.operators.conversion import convert_archives
 from cohortcast.operators.reshape import attach_columns
 from cohortcast.operators.sampling import number_rows, stratified_split
 from cohortcast.sources.layouts import read_layouts
 from tests.samples import VISITS_LAYOUT, archive_files, layout_files, zipped
-from tests.support import assert_same_rows, rows_of
-
-
-def dying_once(frame: DataFrame) -> DataFrame:
-    """The same rows, from tasks whose first attempt is killed after it has delivered some of them."""
-
-    def relay(batches):
-        for batch in batches:
-            yield batch
-            if TaskContext.get().attemptNumber() == 0:
-                os._exit(1)
-
-    return frame.repartition(2).mapInArrow(relay, frame.schema)
+from tests.support import assert_same_rows, dying_once, rows_of
 
 
 @pytest.mark.parametrize(
