@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from cohortcast.llm.arrays import Ragged, bytes_of, items_of, record
 from cohortcast.llm.byte_bpe import ByteVocabulary, encode_text
-from cohortcast.llm.fingerprints import as_hex
-from cohortcast.llm.frames import add_fields, text_or_empty
+from cohortcast.llm.fingerprints import as_hex, count_neighbours, fingerprint_documents
+from cohortcast.llm.frames import add_fields, store, text_or_empty
 from cohortcast.llm.licenses import scan_licenses
 from cohortcast.llm.line_dedup import remove_repeated_lines
 from cohortcast.llm.mixing import cyclic_weights, plan_mixture
@@ -26,6 +26,7 @@ from cohortcast.sources.tables import read_table
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
+HAMMING_RADIUS = 3
 MIN_REPEAT_BYTES = 50
 CONTEXT_TOKENS = 4096
 URL_RULES = (
@@ -117,6 +118,13 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
 
 
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's term fingerprint, how many others lie within the Hamming radius, and the first id there."""
+    prints = store(fingerprint_documents(read_table(spark, sf_dir, "documents")), "fingerprints")
+    counted = count_neighbours(prints, HAMMING_RADIUS)
+    return counted.select("doc_id", as_hex(F.col("fingerprint")).alias("fingerprint"), "n_near", "first_near_id")
+
+
 def deduplicated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document lies in 50-byte strings of earlier ones, and a digest of the rest."""
     cleaned = remove_repeated_substrings(read_table(spark, sf_dir, "documents"), MIN_REPEAT_BYTES)

@@ -9,8 +9,7 @@ from cohortcast.llm.mixing import cyclic_weights, mix_documents
 from cohortcast.llm.near_duplicates import drop_near_duplicates
 from cohortcast.llm.substring_dedup import remove_repeated_substrings
 from tests.llm.samples import documents, prose
-from tests.support import rows_of
-from tests.test_task_failures import dying_once
+from tests.support import dying_once, rows_of
 
 
 @pytest.mark.parametrize(
