@@ -5,6 +5,7 @@ the radius agree in at least three of them. There is one table per choice of thr
 moves to the front as the key; only fingerprints with equal keys are compared.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations
 
@@ -19,8 +20,8 @@ FULL_WEIGHT_LENGTH = 12
 SLICE_FINGERPRINTS = 256
 
 
-def fingerprint_documents(documents: DataFrame) -> DataFrame:
-    """One row per input row: ``doc_id``, the document's key and its 64-bit ``fingerprint``.
+def fingerprint_documents(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per input row: ``doc_id``, the document's key, the columns to ``keep`` and a 64-bit ``fingerprint``.
 
     Terms are lower-cased words. A term weighs its length times one plus the logarithm of its count, and votes with
     that weight for the bits set in its hash and against the others. A bit is 1 where the votes for it win.
@@ -29,12 +30,12 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
     A null or wordless text has fingerprint 0. Null ids and repeated rows stay, an empty table gives no rows, and
     other columns are ignored. Votes are summed where a text is read, so one row per document is shuffled.
     """
-    ballots = documents.select("doc_id", *document_key(), "text").select(
-        "doc_id", *DOCUMENT_KEY, F.posexplode_outer(_weighted_terms(text_or_empty())).alias("number", "term")
-    )
+    terms = F.posexplode_outer(_weighted_terms(text_or_empty())).alias("number", "term")
+    identity = ["doc_id", *DOCUMENT_KEY, *keep]
+    ballots = documents.select("doc_id", *document_key(), *keep, "text").select(*identity, terms)
     votes = [f"sum((getbit(term.hash, {bit}) * 2 - 1) * term.weight)" for bit in range(BITS)]
     fingerprint = " | ".join(f"IF({vote} > 0, shiftleft(1L, {bit}), 0L)" for bit, vote in enumerate(votes))
-    counted = ballots.groupBy("doc_id", *DOCUMENT_KEY).agg(
+    counted = ballots.groupBy(*identity).agg(
         F.expr(fingerprint).alias("fingerprint"), F.expr("count_if(coalesce(number, 0) = 0)").alias("n_rows")
     )
     return counted.withColumn("copy", F.expr("explode(sequence(1, n_rows))")).drop("n_rows", "copy")
