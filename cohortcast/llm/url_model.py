@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions.sql import named
 from cohortcast.llm.frames import look_up, store
+from cohortcast.runtime import SMALL_TABLE_ROWS, shuffle_partitions
 
 CLASSES = ("accepted", "rejected")
 START, END = "\x02", "\x03"
@@ -37,18 +38,23 @@ class UrlModel:
 
     def score(self, urls: DataFrame) -> DataFrame:
         """``url_key``, ``score`` and ``reject_probability`` of each distinct ``url``."""
-        distinct = store(urls.select("url").distinct(), "urls").select("url", url_key(F.col("url")))
-        positions = distinct.select("url_key", _windows(self.max_order))
-        ratios = store(self._log_ratios(positions.select("window").distinct()), "window-ratios")
+        distinct = urls.select("url").distinct().repartition(shuffle_partitions(urls.sparkSession))
+        keyed = store(distinct.select("url", url_key(F.col("url"))), "urls")
+        positions = keyed.select("url_key", _windows(self.max_order))
+        windows = store(positions.groupBy("window").agg(F.count("*").alias("n_uses")), "url-windows")
+        rated = _join_ratios(positions, store(self._log_ratios(windows), "window-ratios"))
         # A decimal sum does not depend on the order of its terms, so reruns agree to the last bit.
         mean = F.sum(F.col("log_ratio").cast("decimal(12, 9)")).cast("double") / F.count("*")
-        scores = look_up(positions, ratios, ["window"]).groupBy("url_key").agg(mean.alias("score"))
+        scores = rated.groupBy("url_key").agg(mean.alias("score"))
         return scores.withColumn("reject_probability", 1 / (1 + F.exp(self.slope * (self.midpoint - F.col("score")))))
 
     def _log_ratios(self, windows: DataFrame) -> DataFrame:
-        """For the last character of each window, its log-probability if rejected less that if accepted."""
-        suffixes = windows.select("window", _suffixes(self.max_order)).withColumn("context", _context())
-        counted = look_up(look_up(suffixes, self.contexts, ["context"], "inner"), self.ngrams, ["ngram"]).fillna(0)
+        """Add ``log_ratio``: the log-probability of a window's last character if rejected, less that if accepted."""
+        suffixes = windows.select("*", _suffixes(self.max_order))
+        # Distinct n-grams share a context at most once per character, so these two joins have no hot key.
+        wanted = suffixes.select("ngram").distinct().withColumn("context", _context())
+        evidence = wanted.join(self.contexts, "context").join(self.ngrams, "ngram", "left").fillna(0)
+        counted = look_up(suffixes, store(evidence, "ngram-evidence"), ["ngram"], "inner")
         figures = [f"{label}{figure}" for label in CLASSES for figure in ("", "_total", "_types")]
         orders = F.sort_array(F.collect_list(F.struct(F.length("context").alias("order"), *figures)))
 
@@ -59,8 +65,8 @@ class UrlModel:
 
             return F.aggregate("orders", F.lit(UNSEEN_CHARACTER), interpolate)
 
-        by_window = counted.groupBy("window").agg(orders.alias("orders"))
-        return by_window.select("window", F.ln(probability("rejected") / probability("accepted")).alias("log_ratio"))
+        log_ratio = F.ln(probability("rejected") / probability("accepted")).alias("log_ratio")
+        return counted.groupBy(*windows.columns).agg(orders.alias("orders")).select(*windows.columns, log_ratio)
 
 
 def fit_url_model(examples: DataFrame, max_order: int = 5, min_context_count: int = 5) -> UrlModel | None:
@@ -101,6 +107,17 @@ def _calibrated(model: UrlModel, examples: DataFrame) -> UrlModel:
     return replace(model, midpoint=(accepted.mean + rejected.mean) / 2, slope=slope)
 
 
+def _join_ratios(positions: DataFrame, ratios: DataFrame) -> DataFrame:
+    """Give each position its window's ratio. Frequent windows are broadcast, so only rare ones are shuffled.
+
+    A window is frequent if it fills over one in ``SMALL_TABLE_ROWS`` positions, which fewer than that many can.
+    """
+    is_frequent = F.col("n_uses") > (ratios.agg(F.sum("n_uses")).first()[0] or 0) / SMALL_TABLE_ROWS
+    frequent = F.broadcast(ratios.where(is_frequent))
+    rare = positions.join(frequent, "window", "left_anti").join(ratios.where(~is_frequent), "window")
+    return positions.join(frequent, "window").unionByName(rare)
+
+
 def _windows(max_order: int) -> Column:
     """One row per character of ``url`` and one for its end, each with the characters before it."""
     padded = F.concat(F.lit(START * max_order), "url", F.lit(END))

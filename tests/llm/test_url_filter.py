@@ -50,7 +50,8 @@ def test_the_longest_fitting_rule_decides(spark):
     assert all(row.verdict in verdicts.get(row.rule, {"allow", "block"}) for row in rows)
 
 
-def test_scores_equal_those_of_smoothing_by_hand(spark, without_broadcasts):
+def test_scores_equal_those_of_smoothing_by_hand(spark, without_broadcasts, monkeypatch):
+    monkeypatch.setattr("cohortcast.llm.url_model.SMALL_TABLE_ROWS", 60)
     draw = random.Random(1)
     examples = {themed_url(draw, is_spam, "test"): is_spam for is_spam in [True, False] * 15}
     training = {True: [], False: []}
