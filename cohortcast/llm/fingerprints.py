@@ -79,11 +79,12 @@ def near_fingerprints(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
 
     A key that many fingerprints share is cut into slices, and each pair of slices is compared by a task of its own.
     """
-    keyed = fingerprints.select("fingerprint").distinct()
+    keyed = fingerprints.select("fingerprint").dropna().distinct()
     entries = keyed.select("fingerprint", F.posexplode(_table_keys(F.col("fingerprint"), radius)).alias("table", "key"))
     entries = store(entries, "block-tables")
     sizes = entries.groupBy("table", "key").agg(F.ceil(F.count("*") / SLICE_FINGERPRINTS).alias("n_slices"))
-    sized = look_up(entries, store(sizes.where("n_slices > 1"), "crowded-keys"), ["table", "key"]).fillna(1)
+    crowded = store(sizes.where("n_slices > 1"), "crowded-keys")
+    sized = look_up(entries, crowded, ["table", "key"]).fillna({"n_slices": 1})
 
     own = F.pmod(F.xxhash64("fingerprint"), F.col("n_slices"))
     tile = ["table", "key", "low_slice", "high_slice"]
