@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cohortcast.llm.arrays import Ragged, bytes_of, changes, items_of, offsets_of, ranges, scramble
@@ -24,7 +24,7 @@ from cohortcast.runtime import shuffle_partitions
 
 # A passage is the ``content`` that a document holds from its byte ``start`` on.
 PASSAGE_SCHEMA = "ordinal long, digest long, start int, content binary"
-CLAIM_SCHEMA = "block long, bucket long, anchors array<int>, ordinals array<long>, pieces array<int>"
+CLAIM_SCHEMA = "block int, bucket int, anchors array<int>, ordinals array<long>, pieces array<int>"
 PIECE_BYTES = 4096
 BLOCK_BYTES = 4 << 20
 # Hashing is fastest in stretches whose work arrays fit in the processor's cache.
@@ -44,10 +44,15 @@ def route_passages(passages: DataFrame, n_bytes: int, window: int, anchor_length
     n_blocks = max(math.ceil(n_bytes / block_bytes), min(shuffle_partitions(spark), math.ceil(n_bytes / PIECE_BYTES)))
     router = _Router(window, anchor_length, seed, n_buckets=n_blocks)
 
-    blocks = passages.withColumn("block", F.pmod(F.xxhash64(*DOCUMENT_KEY, "start"), n_blocks)).groupBy("block")
+    def in_turn(rows: DataFrame, number: str) -> GroupedData:
+        """Groups are few and equally large, so dealing them in turn loads tasks more evenly than a hash would."""
+        return rows.repartitionById(min(n_blocks, shuffle_partitions(spark)), number).groupBy(number)
+
+    own_block = F.pmod(F.xxhash64(*DOCUMENT_KEY, "start"), n_blocks).cast("int")
+    blocks = in_turn(passages.withColumn("block", own_block), "block")
     claims = blocks.applyInArrow(lambda block: router.claim(block), f"{CLAIM_SCHEMA}, shared array<boolean>")
-    homes = claims.groupBy("bucket").applyInArrow(_settle, CLAIM_SCHEMA)
-    return blocks.cogroup(homes.groupBy("block")).applyInArrow(
+    homes = in_turn(claims, "bucket").applyInArrow(_settle, CLAIM_SCHEMA)
+    return blocks.cogroup(in_turn(homes, "block")).applyInArrow(
         lambda block, settled: router.cut(block, settled), f"{PASSAGE_SCHEMA}, home long, is_home boolean"
     )
 
@@ -91,15 +96,15 @@ class _Router:
             pieces=runs.pieces[firsts],
             shared=runs.ordinals[firsts] != runs.ordinals[lasts],
         )
-        return pa.table({"block": np.full(len(buckets), block["block"][0].as_py()), "bucket": buckets, **lists})
+        return pa.table({"block": pa.repeat(block["block"][0], len(buckets)), "bucket": buckets, **lists})
 
     def cut(self, block: pa.Table, settled: pa.Table) -> pa.Table:
         """The block's windows with a shared anchor, joined into passages while their home and piece stay the same."""
         block, contents = _in_order(block)
         runs = self._runs(block, contents)
         anchors, ordinals, pieces = _claimed(settled)
-        shared = np.repeat(settled["bucket"].to_numpy(), anchors.lengths) << 32 | anchors.values.view(np.uint32)
-        found = pd.Index(shared).get_indexer(runs.anchors)
+        buckets = np.repeat(settled["bucket"].to_numpy().astype(np.int64), anchors.lengths)
+        found = pd.Index(buckets << 32 | anchors.values.view(np.uint32)).get_indexer(runs.anchors)
         runs, found = _Runs(*(column[found >= 0] for column in runs)), found[found >= 0]
         home_ordinals, home_pieces = ordinals[found], pieces[found]
 
@@ -163,7 +168,7 @@ def _settle(claims: pa.Table) -> pa.Table:
     order, homes = order[by_block], homes[by_block]
     answers = {"anchors": anchors.values[order], "ordinals": ordinals[homes], "pieces": pieces[homes]}
     told, lists = _lists_by(blocks[order], **answers)
-    return pa.table({"block": told, "bucket": np.full(len(told), claims["bucket"][0].as_py()), **lists})
+    return pa.table({"block": told, "bucket": pa.repeat(claims["bucket"][0], len(told)), **lists})
 
 
 def _in_order(block: pa.Table) -> tuple[pa.Table, Ragged]:
@@ -180,4 +185,5 @@ def _lists_by(sorted_keys: np.ndarray, **columns: np.ndarray) -> tuple[np.ndarra
     """The distinct keys, and each column as one list per key."""
     firsts = np.flatnonzero(changes(sorted_keys))
     offsets = np.append(firsts, len(sorted_keys))
-    return sorted_keys[firsts], {name: Ragged(values, offsets).as_lists() for name, values in columns.items()}
+    lists = {name: Ragged(values, offsets).as_lists() for name, values in columns.items()}
+    return sorted_keys[firsts].astype(np.int32), lists
