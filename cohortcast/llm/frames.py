@@ -109,3 +109,10 @@ def look_up(frame: DataFrame, table: DataFrame, keys: Sequence[str], how: str =
     if table.count() <= SMALL_TABLE_ROWS:
         return frame.join(F.broadcast(table), list(keys), how)
     return attach_columns(frame, table, keys, how)
+
+
+def join_by_document(frame: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join a table with one row per ``DOCUMENT_KEY``. It grows with the corpus, and its compressed size, by which
+    Spark would judge it, does not bound the lists in it. So it is never broadcast.
+    """
+    return frame.join(findings.hint("merge"), DOCUMENT_KEY, how)

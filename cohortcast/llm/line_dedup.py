@@ -15,6 +15,7 @@ from cohortcast.llm.frames import (
     WORD,
     bind,
     document_key,
+    join_by_document,
     look_up,
     restore,
     revise,
@@ -42,7 +43,7 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 3, long_line_ch
     if min_lines < 1:
         raise ValueError("A run needs at least one line")
     deletions = _repeated_places(documents, min_lines, long_line_chars)
-    joined = set_aside(documents, *document_key()).join(deletions, DOCUMENT_KEY, "left")
+    joined = join_by_document(set_aside(documents, *document_key()), deletions)
     return _delete(restore(joined, documents, ["removed_lines"]))
 
 

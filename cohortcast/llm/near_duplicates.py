@@ -28,6 +28,7 @@ from cohortcast.llm.frames import (
     DOCUMENT_KEY,
     bit_mask,
     document_key,
+    join_by_document,
     look_up,
     restore,
     set_aside,
@@ -71,7 +72,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     """Keep exactly one row of each group of ``group_near_duplicates``, with all its columns, even if rows repeat."""
     firsts = group_near_duplicates(documents, shingle_words, max_distance).where("is_first").select(*DOCUMENT_KEY)
     details = F.struct(*(quoted(name) for name in documents.columns if name != "text")).cast("string")
-    rows = set_aside(documents, *document_key(), details.alias("details")).join(firsts, DOCUMENT_KEY, "left_semi")
+    rows = join_by_document(set_aside(documents, *document_key(), details.alias("details")), firsts, "left_semi")
     numbered = rows.withColumn("copy", F.row_number().over(Window.partitionBy(*DOCUMENT_KEY).orderBy("details")))
     return restore(numbered.where("copy = 1"), documents, [])
 

@@ -14,6 +14,7 @@ from cohortcast.llm.frames import (
     DOCUMENT_KEY,
     bind,
     document_key,
+    join_by_document,
     look_up,
     restore,
     set_aside,
@@ -43,7 +44,7 @@ def remove_repeated_substrings(documents: DataFrame, min_length: int = 50, shard
     whole_texts = documents.select(*document_key(), F.lit(0).alias("start"), content)
     spans = _repeated_spans(whole_texts, min_length, shard_bytes)
 
-    joined = set_aside(documents, *document_key()).join(spans, DOCUMENT_KEY, "left")
+    joined = join_by_document(set_aside(documents, *document_key()), spans)
     marked = joined.withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
     result = restore(marked, documents, ["removed_spans"])
     return result.withColumn("kept_bytes", bind(content, lambda data: _without(data, F.col("removed_spans"))))
