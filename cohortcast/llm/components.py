@@ -18,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not links.isEmpty():
         ends = links.selectExpr("explode(array(left, right)) AS node", "left", "right")
         offers = ends.selectExpr("node", "explode(array(left, right)) AS root")
-        lowest = F.min_by("root", F.xxhash64(F.lit(len(merges)), "root")).alias("root")
+        # A draw lasts for two passes: a hub takes the lowest number around it, and then attracts all its neighbours.
+        lowest = F.min_by("root", F.xxhash64(F.lit(len(merges) // 2), "root")).alias("root")
         merges.append(store(offers.groupBy("node").agg(lowest), "merges"))
         for end in ("left", "right"):
             links = look_up(links, merges[-1].toDF(end, "root"), [end]).drop(end).withColumnRenamed("root", end)
