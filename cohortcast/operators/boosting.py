@@ -14,12 +14,12 @@ from cohortcast.operators.scoring import with_prediction
 from cohortcast.runtime import checkpoint, concurrently
 
 # Every level of every tree is a Spark job, so tiny tasks and a long lineage are paid for 600 times over.
-MIN_ROWS_PER_TASK = 8000
+MIN_ROWS_PER_TASK = 16_000
 # Beyond this many tasks, they grow to their full size before there are more of them.
-SMALL_TASKS = 8
+SMALL_TASKS = 64
 ROWS_PER_TASK = 250_000
 COPIES_PER_BATCH = 4096
-TREES_PER_CHECKPOINT = 5
+TREES_PER_CHECKPOINT = 10
 
 
 @dataclass(frozen=True)
