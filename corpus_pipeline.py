@@ -5,9 +5,12 @@ of ``documents``, further ones included. Null ids, languages and sources pass th
 table stays empty.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortcast.cli import main
 from cohortcast.llm import queries
 from cohortcast.llm.frames import store
 from cohortcast.llm.line_dedup import drop_repeated_lines
@@ -62,3 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    main(modules=[sys.modules[__name__]])
