@@ -57,7 +57,8 @@ def plan_mixture(
     quotas = store(_quotas(sources, shards, block_words), "shard-quotas")
 
     in_ring = Window.partitionBy(*SHARD).orderBy("draw").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = look_up(rows, quotas, SHARD).withColumn("start", F.sum("size").over(in_ring) - F.col("size"))
+    # Shards are never hot, so this join needs no salt and shares its shuffle with the window.
+    placed = rows.join(quotas, SHARD).withColumn("start", F.sum("size").over(in_ring) - F.col("size"))
     planned = placed.withColumn("taken", _words_in_selected_blocks(max_epochs, seed))
     return restore(planned, documents, ["size", "source_size", "target", "shard", "quota", "taken"])
 
