@@ -12,6 +12,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast.functions.sql import named
 from cohortcast.llm.frames import BITS, DOCUMENT_KEY, bind, document_key, look_up, store, stored, text_or_empty, words
 
 KEY_BLOCKS = 3
@@ -32,8 +33,10 @@ def fingerprint_documents(documents: DataFrame, keep: Sequence[str] = ()) -> Dat
     """
     terms = F.posexplode_outer(_weighted_terms(text_or_empty())).alias("number", "term")
     identity = ["doc_id", *DOCUMENT_KEY, *keep]
-    ballots = documents.select("doc_id", *document_key(), *keep, "text").select(*identity, terms)
-    votes = [f"sum((getbit(term.hash, {bit}) * 2 - 1) * term.weight)" for bit in range(BITS)]
+    exploded = documents.select("doc_id", *document_key(), *keep, "text").select(*identity, terms)
+    ballots = exploded.select(*identity, "number", *named(hash="nvl(term.hash, 0)", weight="nvl(term.weight, 0)"))
+    # Moving a cleared bit into the sign and smearing it gives -1, and a set bit gives 1, without a branch.
+    votes = [f"sum((shiftright(shiftleft(~hash, {BITS - 1 - bit}), {BITS - 1}) | 1) * weight)" for bit in range(BITS)]
     fingerprint = " | ".join(f"IF({vote} > 0, shiftleft(1L, {bit}), 0L)" for bit, vote in enumerate(votes))
     counted = ballots.groupBy(*identity).agg(
         F.expr(fingerprint).alias("fingerprint"), F.expr("count_if(coalesce(number, 0) = 0)").alias("n_rows")
