@@ -129,12 +129,14 @@ class _Router:
         in_row = bounds[:-1] - contents.offsets[rows]
         whole = in_row < n_windows[rows]
         starts, rows = bounds[:-1][whole], rows[whole]
+        # Pieces are numbered on from the text's digest, so that the texts of one id do not all become one home.
+        pieces = block["digest"].to_numpy()[rows] + (block["start"].to_numpy()[rows] + in_row[whole]) // PIECE_BYTES
         return _Runs(
             starts,
             bounds[1:][whole],
             (anchors[starts] % np.uint64(self.n_buckets << 32)).view(np.int64),
             block["ordinal"].to_numpy()[rows],
-            ((block["start"].to_numpy()[rows] + in_row[whole]) // PIECE_BYTES).astype(np.int32),
+            pieces.astype(np.int32),
         )
 
     def _anchors(self, data: np.ndarray) -> np.ndarray:
