@@ -13,18 +13,17 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.llm.arrays import Ragged, bytes_of, changes, items_of, offsets_of, ranges, scramble
+from cohortcast.llm.anchor_claims import ClaimNetwork, Claims
+from cohortcast.llm.arrays import Ragged, bytes_of, changes, offsets_of, ranges, scramble
 from cohortcast.llm.frames import DOCUMENT_KEY
 from cohortcast.runtime import shuffle_partitions
 
 # A passage is the ``content`` that a document holds from its byte ``start`` on.
 PASSAGE_SCHEMA = "ordinal long, digest long, start int, content binary"
-CLAIM_SCHEMA = "block int, bucket int, anchors array<int>, ordinals array<long>, pieces array<int>"
 PIECE_BYTES = 4096
 BLOCK_BYTES = 4 << 20
 # Hashing is fastest in stretches whose work arrays fit in the processor's cache.
@@ -35,25 +34,20 @@ def route_passages(passages: DataFrame, n_bytes: int, window: int, anchor_length
     """The parts of ``passages`` that may repeat in another document, with their ``home``.
 
     ``is_home`` marks the parts that lie in the home piece itself. Text is dealt into blocks of bounded size. A block
-    claims each of its anchors once, however often it holds it; claims are settled in buckets of bounded size, and
-    the shared anchors' homes go back to the blocks.
+    claims each of its anchors once, however often it holds it, and is told the homes of the shared ones.
     """
     spark = passages.sparkSession
     # Longer anchors change more often from window to window, so their blocks take less text.
     block_bytes = BLOCK_BYTES * min(1.0, (window - anchor_length + 2) / 28)
     n_blocks = max(math.ceil(n_bytes / block_bytes), min(shuffle_partitions(spark), math.ceil(n_bytes / PIECE_BYTES)))
-    router = _Router(window, anchor_length, seed, n_buckets=n_blocks)
-
-    def in_turn(rows: DataFrame, number: str) -> GroupedData:
-        """Groups are few and equally large, so dealing them in turn loads tasks more evenly than a hash would."""
-        return rows.repartitionById(min(n_blocks, shuffle_partitions(spark)), number).groupBy(number)
+    network = ClaimNetwork.for_blocks(n_blocks)
+    router = _Router(window, anchor_length, seed, n_buckets=network.n_nodes)
 
     own_block = F.pmod(F.xxhash64(*DOCUMENT_KEY, "start"), n_blocks).cast("int")
-    blocks = in_turn(passages.withColumn("block", own_block), "block")
-    claims = blocks.applyInArrow(lambda block: router.claim(block), f"{CLAIM_SCHEMA}, shared array<boolean>")
-    homes = in_turn(claims, "bucket").applyInArrow(_settle, CLAIM_SCHEMA)
-    return blocks.cogroup(in_turn(homes, "block")).applyInArrow(
-        lambda block, settled: router.cut(block, settled), f"{PASSAGE_SCHEMA}, home long, is_home boolean"
+    blocks = network.by_node(passages.withColumn("node", own_block))
+    return blocks.cogroup(network.settle(blocks, router.claim)).applyInArrow(
+        lambda block, answers: router.cut(block, Claims.from_messages(answers)),
+        f"{PASSAGE_SCHEMA}, home long, is_home boolean",
     )
 
 
@@ -83,30 +77,18 @@ class _Router:
     seed: int
     n_buckets: int
 
-    def claim(self, block: pa.Table) -> pa.Table:
-        """Each anchor of a block with its earliest piece, and whether a second document there has it too."""
+    def claim(self, block: pa.Table) -> Claims:
+        """A claim to the anchor of each run of a block, in order of the documents."""
         runs = self._runs(*_in_order(block))
-        order = np.argsort(runs.anchors, kind="stable")
-        opens = changes(runs.anchors[order])
-        firsts, lasts = order[opens], order[np.roll(opens, -1)]
-        buckets, lists = _lists_by(
-            runs.anchors[firsts] >> 32,
-            anchors=runs.anchors[firsts].astype(np.int32),
-            ordinals=runs.ordinals[firsts],
-            pieces=runs.pieces[firsts],
-            shared=runs.ordinals[firsts] != runs.ordinals[lasts],
-        )
-        return pa.table({"block": pa.repeat(block["block"][0], len(buckets)), "bucket": buckets, **lists})
+        return Claims(runs.anchors, runs.ordinals, runs.pieces, shared=np.zeros(len(runs.anchors), bool))
 
-    def cut(self, block: pa.Table, settled: pa.Table) -> pa.Table:
+    def cut(self, block: pa.Table, settled: Claims) -> pa.Table:
         """The block's windows with a shared anchor, joined into passages while their home and piece stay the same."""
         block, contents = _in_order(block)
         runs = self._runs(block, contents)
-        anchors, ordinals, pieces = _claimed(settled)
-        buckets = np.repeat(settled["bucket"].to_numpy().astype(np.int64), anchors.lengths)
-        found = pd.Index(buckets << 32 | anchors.values.view(np.uint32)).get_indexer(runs.anchors)
+        found = settled.find(runs.anchors)
         runs, found = _Runs(*(column[found >= 0] for column in runs)), found[found >= 0]
-        home_ordinals, home_pieces = ordinals[found], pieces[found]
+        home_ordinals, home_pieces = settled.ordinals[found], settled.pieces[found]
 
         opens = changes(contents.rows_at(runs.starts), runs.pieces, home_ordinals, home_pieces)
         opens[1:] |= runs.starts[1:] != runs.ends[:-1]
@@ -154,38 +136,6 @@ class _Router:
         return least
 
 
-def _settle(claims: pa.Table) -> pa.Table:
-    """For each anchor that two documents hold, tell every block that claimed it where its home is."""
-    anchors, ordinals, pieces = _claimed(claims)
-    blocks = np.repeat(claims["block"].to_numpy(), anchors.lengths)
-    shared = items_of(claims["shared"].combine_chunks()).values
-    contested = np.flatnonzero(shared | pd.Index(anchors.values).duplicated(keep=False))
-    order = contested[np.lexsort((pieces[contested], ordinals[contested], anchors.values[contested]))]
-
-    opens = changes(anchors.values[order])
-    groups = np.cumsum(opens) - 1
-    homes = order[opens][groups]
-    repeats = np.bincount(groups, shared[order] | (ordinals[order] != ordinals[homes]))[groups] > 0
-    by_block = np.flatnonzero(repeats)[np.argsort(blocks[order[repeats]], kind="stable")]
-    order, homes = order[by_block], homes[by_block]
-    answers = {"anchors": anchors.values[order], "ordinals": ordinals[homes], "pieces": pieces[homes]}
-    told, lists = _lists_by(blocks[order], **answers)
-    return pa.table({"block": told, "bucket": pa.repeat(claims["bucket"][0], len(told)), **lists})
-
-
 def _in_order(block: pa.Table) -> tuple[pa.Table, Ragged]:
     ordered = block.sort_by([(name, "ascending") for name in (*DOCUMENT_KEY, "start")])
     return ordered, bytes_of(ordered["content"].combine_chunks())
-
-
-def _claimed(claims: pa.Table) -> tuple[Ragged, np.ndarray, np.ndarray]:
-    anchors, ordinals, pieces = (items_of(claims[name].combine_chunks()) for name in ("anchors", "ordinals", "pieces"))
-    return anchors, ordinals.values, pieces.values
-
-
-def _lists_by(sorted_keys: np.ndarray, **columns: np.ndarray) -> tuple[np.ndarray, dict[str, pa.Array]]:
-    """The distinct keys, and each column as one list per key."""
-    firsts = np.flatnonzero(changes(sorted_keys))
-    offsets = np.append(firsts, len(sorted_keys))
-    lists = {name: Ragged(values, offsets).as_lists() for name, values in columns.items()}
-    return sorted_keys[firsts].astype(np.int32), lists
