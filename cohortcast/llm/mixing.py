@@ -1,9 +1,10 @@
 """Mix sources to target weights by Sainte-Laguë apportionment of equal blocks of words.
 
-Blocks are seats. They go to sources, and within a source to its shards, by highest quotients. A shard's documents
-stand in a ring in seeded order; the ring is cut into blocks, and the shard takes its quota of them from a seeded
-block on, going round again where a source is repeated. Taking neighbouring blocks cuts at most two documents of a
-shard. Shards hold a bounded number of documents, so a hot source is spread over many tasks.
+Blocks are seats. They go by highest quotients to sources, within a source to its districts, and within a district
+to its shards. A shard's documents stand in a ring in seeded order; the ring is cut into blocks, and the shard takes
+its quota of them from a seeded block on, going round again where a source is repeated. Taking neighbouring blocks
+cuts at most two documents of a shard. A shard holds a bounded number of distinct documents and a district a bounded
+number of shards, so a hot source is spread over many tasks.
 """
 
 from collections.abc import Sequence
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 from cohortcast.llm.frames import BLANKS, WORD, document_key, look_up, restore, revise, set_aside, store, text_or_empty
 
 SHARD_DOCUMENTS = 2048
+DISTRICT_SHARDS = 4096
 MAX_BLOCK_WORDS = 1024
 # Blocks shrink below their full size until the smallest target has this many, so that every source comes close.
 MIN_BLOCKS_PER_SOURCE = 500
 SHARD = ["source_key", "shard"]
+DISTRICT = ["source_key", "district"]
 
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
@@ -57,7 +60,7 @@ def plan_mixture(
     quotas = store(_quotas(sources, shards, block_words), "shard-quotas")
 
     in_ring = Window.partitionBy(*SHARD).orderBy("draw").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Shards are never hot, so this join needs no salt and shares its shuffle with the window.
+    # A hot source is many shards, so this join needs no salt and shares its shuffle with the window.
     placed = rows.join(quotas, SHARD).withColumn("start", F.sum("size").over(in_ring) - F.col("size"))
     planned = placed.withColumn("taken", _words_in_selected_blocks(max_epochs, seed))
     return restore(planned, documents, ["size", "source_size", "target", "shard", "quota", "taken"])
@@ -139,9 +142,17 @@ def _quotas(sources: DataFrame, shards: DataFrame, block_words: int | None) -> D
     house = sources.withColumns({"block_words": block, "votes": F.col("target")}).withColumn(
         "seats", F.round(F.sum("target").over(everyone) / F.col("block_words"))
     )
-    by_source = apportion(house, [], "source_key").drop("votes", "seats").withColumnRenamed("quota", "seats")
-    within_sources = shards.join(by_source, "source_key").withColumn("votes", F.col("shard_size"))
-    return apportion(within_sources, ["source_key"], "shard").drop("votes", "seats")
+    by_source = apportion(house, [], "source_key")
+    placed = shards.withColumns({"district": F.expr(f"shard DIV {DISTRICT_SHARDS}"), "votes": F.col("shard_size")})
+    districts = placed.groupBy(*DISTRICT).agg(F.sum("votes").alias("votes"))
+    by_district = _hand_down(by_source, districts, ["source_key"], "district")
+    return _hand_down(by_district, placed, DISTRICT, "shard").drop("district", "votes", "seats")
+
+
+def _hand_down(apportioned: DataFrame, parties: DataFrame, house: Sequence[str], party: str) -> DataFrame:
+    """Make each ``quota`` already won the seats of a house, and apportion them among its parties."""
+    houses = apportioned.drop("votes", "seats").withColumnRenamed("quota", "seats")
+    return apportion(parties.join(houses, list(house)), house, party)
 
 
 def _words_in_selected_blocks(max_epochs: int, seed: int) -> Column:

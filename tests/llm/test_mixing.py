@@ -68,6 +68,18 @@ def test_a_tiny_source_beside_a_large_one_still_meets_its_target(spark):
     assert dict(taken.collect()) == {"large": 299_980, "tiny": 30}
 
 
+def test_a_hot_source_is_apportioned_district_by_district(spark, monkeypatch):
+    monkeypatch.setattr("cohortcast.llm.mixing.DISTRICT_SHARDS", 4)
+    documents = corpus(spark, {"hot": 300})
+    planned = plan_mixture(documents, cyclic_weights(documents), share=0.49, block_words=7, shard_documents=20)
+    shards = to_pandas(planned).groupby("shard").agg({"size": "sum", "quota": "first", "taken": "sum"})
+    districts = [sizes.tolist() for _, sizes in shards["size"].groupby(shards.index // 4)]
+    seats = brute_force.sainte_lague(list(map(sum, districts)), 210)
+    assert len(districts) == 4
+    assert shards.quota.tolist() == [n for won in map(brute_force.sainte_lague, districts, seats) for n in won]
+    assert shards.taken.sum() == 1470
+
+
 def test_only_the_seed_changes_the_choice(spark, without_broadcasts):
     documents = corpus(spark, {"a": 200, "b": 50})
 
