@@ -1,8 +1,8 @@
 """From raw documents to a tokenised training mix.
 
 Each stage takes all that its predecessor kept and hands over through Parquet. All but the last return the columns
-of ``documents``, further ones included. Null ids, languages and sources pass through every stage, and an empty
-table stays empty.
+of ``documents``, further ones included and unchanged, whatever their names. Null ids, languages and sources pass
+through every stage, texts of any length are processed whole, and an empty table stays empty.
 """
 
 import sys
@@ -22,27 +22,45 @@ from cohortcast.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty texts among them."""
+    """Drop the documents that the quality rules reject, null and empty texts among them.
+
+    A text exactly at a limit stays. Each row is judged alone, so repeated rows all stay or all go.
+    """
     return drop_low_quality(spread(docs))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occurred before, and drop the documents that this leaves without a word."""
+    """Delete runs of lines that occurred before, and drop the documents that this leaves without a word.
+
+    Null and empty texts stay as they are. Rows that repeat id and text take nothing from each other; other ties of
+    ids are ordered by a hash of the text, and null ids come last. ``n_chars`` is counted anew.
+    """
     return _recounted(drop_repeated_lines(docs))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates: that with the smallest id."""
+    """Keep one row of each group of near duplicates: that with the smallest id.
+
+    Null and wordless texts form one group. A hash of the text settles equal ids, null ids come last, and of
+    repeated rows one stays.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weigh the sources 1, 2, 3 in turn. A document has a row, under its own id, for each time that it is taken."""
+    """Weigh the sources 1, 2, 3 in turn. A document has a row, under its own id, for each time that it is taken.
+
+    A null source is a source of its own and comes last. Null and wordless texts are never taken, and repeated rows
+    count as so many documents. ``n_chars`` is counted anew.
+    """
     return _recounted(mix_documents(docs, cyclic_weights(docs)))
 
 
 def byte_bpe(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, with digests of the ids and of the bytes that they decode to."""
+    """Replace each text by its token ids, with digests of the ids and of the bytes that they decode to.
+
+    A null or empty text has no tokens, repeated rows stay, and a column named like a result is replaced.
+    """
     return queries.encode_and_verify(spread(docs), queries.byte_vocabulary())
 
 
