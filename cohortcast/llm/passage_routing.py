@@ -30,18 +30,23 @@ BLOCK_BYTES = 4 << 20
 HASHED_AT_ONCE = 1 << 15
 
 
-def route_passages(passages: DataFrame, n_bytes: int, window: int, anchor_length: int, seed: int) -> DataFrame:
+def route_passages(
+    passages: DataFrame, n_bytes: int, window: int, anchor_length: int, seed: int, ids_repeat: bool
+) -> DataFrame:
     """The parts of ``passages`` that may repeat in another document, with their ``home``.
 
     ``is_home`` marks the parts that lie in the home piece itself. Text is dealt into blocks of bounded size. A block
     claims each of its anchors once, however often it holds it, and is told the homes of the shared ones.
+
+    With ``ids_repeat``, a text's pieces are numbered on from its digest, so that the texts of one id do not all
+    become one home. Such numbers make the claims larger.
     """
     spark = passages.sparkSession
     # Longer anchors change more often from window to window, so their blocks take less text.
     block_bytes = BLOCK_BYTES * min(1.0, (window - anchor_length + 2) / 28)
     n_blocks = max(math.ceil(n_bytes / block_bytes), min(shuffle_partitions(spark), math.ceil(n_bytes / PIECE_BYTES)))
     network = ClaimNetwork.for_blocks(n_blocks)
-    router = _Router(window, anchor_length, seed, n_buckets=network.n_nodes)
+    router = _Router(window, anchor_length, seed, ids_repeat, n_buckets=network.n_nodes)
 
     own_block = F.pmod(F.xxhash64(*DOCUMENT_KEY, "start"), n_blocks).cast("int")
     blocks = network.by_node(passages.withColumn("node", own_block))
@@ -75,6 +80,7 @@ class _Router:
     window: int
     anchor_length: int
     seed: int
+    ids_repeat: bool
     n_buckets: int
 
     def claim(self, block: pa.Table) -> Claims:
@@ -111,8 +117,9 @@ class _Router:
         in_row = bounds[:-1] - contents.offsets[rows]
         whole = in_row < n_windows[rows]
         starts, rows = bounds[:-1][whole], rows[whole]
-        # Pieces are numbered on from the text's digest, so that the texts of one id do not all become one home.
-        pieces = block["digest"].to_numpy()[rows] + (block["start"].to_numpy()[rows] + in_row[whole]) // PIECE_BYTES
+        pieces = (block["start"].to_numpy()[rows] + in_row[whole]) // PIECE_BYTES
+        if self.ids_repeat:
+            pieces += block["digest"].to_numpy()[rows]
         return _Runs(
             starts,
             bounds[1:][whole],

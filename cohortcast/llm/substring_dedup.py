@@ -58,28 +58,23 @@ def _repeated_spans(passages: DataFrame, window: int, shard_bytes: int) -> DataF
     of the piece. What else such a part holds may have its twin in another part, so it is routed again, now with
     whole windows as anchors: then a window's home holds that very window, unless hashes collide.
     """
-    passages = _once_each(passages)
+    ids_repeat = not passages.groupBy("ordinal").count().where("count > 1").isEmpty()
+    if ids_repeat:
+        passages = store(passages.distinct(), "distinct-texts")
     repeated = [passages.limit(0)]
     for attempt in count():
         n_bytes = passages.agg(F.sum(F.length("content"))).first()[0]
         if not n_bytes:
             return _maximal_spans(union_all(repeated))
         anchor_length = window if attempt else math.ceil(window / 2)
-        routed = store(route_passages(passages, n_bytes, window, anchor_length, seed=attempt), "routed-passages")
-        shards = _deal_to_shards(routed, shard_bytes).groupBy("shard")
+        routed = route_passages(passages, n_bytes, window, anchor_length, seed=attempt, ids_repeat=ids_repeat)
+        shards = _deal_to_shards(store(routed, "routed-passages"), shard_bytes).groupBy("shard")
         judged = shards.applyInArrow(lambda shard: _judge(shard, window), f"{PASSAGE_SCHEMA}, repeated boolean")
         judged = store(judged, "judged-passages")
         repeated.append(judged.where("repeated").drop("repeated"))
         passages = judged.where("NOT repeated").drop("repeated")
 
 
-def _once_each(texts: DataFrame) -> DataFrame:
-    """One of all the rows that repeat both id and text. Keys are counted first, which mostly saves moving texts."""
-    if texts.groupBy(*DOCUMENT_KEY).count().where("count > 1").isEmpty():
-        return texts
-    return store(texts.distinct(), "distinct-texts")
-
-
 def _deal_to_shards(routed: DataFrame, shard_bytes: int) -> DataFrame:
     """Add ``shard`` and ``is_split``. Small homes share a shard, and large ones are salted over several."""
     sizes = store(routed.groupBy("home").agg(F.sum(F.length("content")).alias("n_bytes")), "home-sizes")
