@@ -10,8 +10,8 @@ from typing import NamedTuple
 # From the fewest restrictions on reuse to the most.
 CATEGORIES = ("public_domain", "permissive", "weak_copyleft", "copyleft", "restricted", "proprietary")
 # Every sentence that is known or speaks of licensing holds one of these, so other text needs no closer look.
-CUES = ("licen", "copy", "©", "rights", "permission", "redistribution", "software", "domain")
-CUES += ("under", "governed", "subject")
+CUES = ("licen", "copy", "©", "rights", "permission", "distribution", "software", "domain")
+CUES += ("under", "governed", "subject", "original code", "endorse")
 # A sentence that is not known but speaks of licensing is reported as unknown.
 LEGAL_WORDS = "licensed|licenses?|copyleft|sublicense"
 
@@ -33,6 +33,7 @@ _LICENSE = "(?: software| public)?(?: license)?"
 _GPL = "(?:gnu )?(?:general public license|gpl)"
 _LGPL = "(?:gnu )?(?:(?:lesser|library) general public license|lgpl)"
 _AGPL = "(?:gnu )?(?:affero general public license|agpl)"
+_GFDL = "(?:gnu )?(?:free documentation license|g?fdl)"
 _CC_BY = "(?:cc|creative commons) (?:by|attribution)"
 _CC_TERMS = {"NC": "(?:nc|non ?commercial)", "SA": "(?:sa|share ?alike)", "ND": "(?:nd|no ?deriv(?:ative)?s)"}
 _CC_CATEGORIES = {
@@ -50,6 +51,9 @@ _GNU_VERSIONS = {
     "LGPL-2.0": ("weak_copyleft", _LGPL + _version(2)),
     "GPL-3.0": ("copyleft", _GPL + _version(3)),
     "GPL-2.0": ("copyleft", _GPL + _version(2)),
+    "GPL-1.0": ("copyleft", _GPL + _version(1)),
+    "GFDL-1.3": ("copyleft", _GFDL + _version(1, 3)),
+    "GFDL-1.2": ("copyleft", _GFDL + _version(1, 2)),
 }
 _OR_LATER = "(?: of the license)? or (?:at your option )?(?:any )?later"
 
@@ -60,6 +64,7 @@ NAMES = {
     "AGPL": ("copyleft", _AGPL),
     "LGPL": ("weak_copyleft", _LGPL),
     "GPL": ("copyleft", _GPL),
+    "GFDL": ("copyleft", _GFDL),
     "Apache-2.0": ("permissive", f"apache{_LICENSE}{_version(2)}"),
     "Apache": ("permissive", "apache (?:software )?license"),
     "MIT": ("permissive", "(?:mit|expat)(?: license|$| or | and )|(?<=identifier )mit"),
@@ -67,8 +72,17 @@ NAMES = {
     "BSD-3-Clause": ("permissive", "bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd"),
     "BSD-2-Clause": ("permissive", "bsd 2 clause|2 clause bsd|simplified bsd"),
     "BSD": ("permissive", "bsd (?:style )?license"),
+    "BSL-1.0": ("permissive", "boost software license|bsl 1 0"),
+    "Zlib": ("permissive", "zlib license|(?<=identifier )zlib"),
     "MPL-2.0": ("weak_copyleft", f"(?:mozilla|mpl){_LICENSE}{_version(2)}"),
+    "MPL-1.1": ("weak_copyleft", f"(?:mozilla|mpl){_LICENSE}{_version(1, 1)}"),
     "EPL-2.0": ("weak_copyleft", f"(?:eclipse|epl){_LICENSE}{_version(2)}"),
+    "EPL-1.0": ("weak_copyleft", f"(?:eclipse|epl){_LICENSE}{_version(1)}"),
+    "CDDL": ("weak_copyleft", "cddl|common development and distribution license"),
+    "EUPL": ("copyleft", "eupl|european union public license"),
+    "ODbL": ("copyleft", "odbl|open database license"),
+    "SSPL": ("restricted", "sspl|server side public license"),
+    "BUSL": ("restricted", "busl|business source license"),
     "Unlicense": ("public_domain", "unlicense"),
     "CC0-1.0": ("public_domain", "cc0|creative commons zero"),
     **{
@@ -92,6 +106,12 @@ SENTENCES = {
     "mit_permission": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_keep_notice": "the above copyright notice and this permission notice shall be included",
     "isc_permission": "permission to use copy modify and (?:or )?distribute this software for any purpose with or",
+    "isc_keep_notice": "this permission notice appear in all copies",
+    "hpnd_permission": "permission to use copy modify (?:and distribute|distribute and sell) this software and its",
+    "zlib_permission": "permission is granted to anyone to use this software for any purpose",
+    "zlib_origin": "the origin of this software must not be misrepresented",
+    "boost_permission": "permission is hereby granted free of charge to any person or organization obtaining a copy",
+    "boost_keep_notice": "the copyright notices in the software and this entire statement",
     "as_is": "(?:the|this) software is provided (?:by .{1,80} )?as is",
     "bsd_permission": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": "redistributions of source code must retain",
@@ -99,6 +119,18 @@ SENTENCES = {
     "bsd_advertising": "all advertising materials mentioning features or use of this software",
     "bsd_acknowledgement": "this product includes software developed by",
     "bsd_endorsement": "be used to endorse or promote products derived from this software",
+    "apache_title": "apache license version 2 0 january 2004",
+    "apache_terms": "terms and conditions for use reproduction and distribution",
+    **{f"title:{name}": f"^{text}" for name, (_, text) in _GNU_VERSIONS.items()},
+    "gnu_verbatim": "everyone is permitted to copy and distribute verbatim copies of this license document",
+    "obtain_a_copy": "you may obtain a copy of the license at",
+    "as_is_basis": "software distributed under the license is distributed on an as is basis",
+    "see_the_license": "see the license for the specific language",
+    "mpl_original_code": "the original code is",
+    "mpl_portions": "portions created by",
+    "psf_agreement": "this license agreement is between the python software foundation",
+    "psf_grant": "psf hereby grants licensee a nonexclusive",
+    "artistic_intent": "the intent of this document is to state the conditions under which a package may be copied",
     "unlicense_release": "this is free and unencumbered software released into the public domain",
     "dedication": "(?:dedicated|placed|this (?:work|text|file) is) (?:to|in|into) the public domain",
 }
@@ -114,7 +146,21 @@ RULES = (
     Rule("BSD-2-Clause", "permissive", "bsd_permission bsd_source bsd_binary as_is"),
     Rule("MIT", "permissive", "mit_permission mit_keep_notice"),
     Rule("MIT-0", "permissive", "mit_permission as_is"),
-    Rule("ISC", "permissive", "isc_permission as_is"),
+    Rule("ISC", "permissive", "isc_permission isc_keep_notice"),
+    Rule("0BSD", "permissive", "isc_permission as_is"),
+    Rule("HPND", "permissive", "hpnd_permission"),
+    Rule("Zlib", "permissive", "zlib_permission zlib_origin"),
+    Rule("BSL-1.0", "permissive", "boost_permission boost_keep_notice"),
+    Rule("Apache-2.0", "permissive", "apache_title apache_terms"),
+    Rule("PSF-2.0", "permissive", "psf_agreement psf_grant copyright? all_rights_reserved?"),
+    Rule("Artistic-1.0", "weak_copyleft", "artistic_intent"),
+    Rule(
+        "MPL-1.1",
+        "weak_copyleft",
+        "grant:MPL-1.1 obtain_a_copy as_is_basis see_the_license mpl_original_code mpl_original_code? mpl_portions"
+        " copyright? all_rights_reserved",
+    ),
+    *(Rule(name, category, f"title:{name} copyright? gnu_verbatim") for name, (category, _) in _GNU_VERSIONS.items()),
     Rule("Unlicense", "public_domain", "unlicense_release"),
     *(Rule(name, category, f"grant:{name}") for name, (category, _) in NAMES.items()),
     Rule("Public-Domain", "public_domain", "dedication"),

@@ -18,8 +18,10 @@ from cohortcast.llm import license_rules
 from cohortcast.llm.frames import add_fields, bind, text_or_empty
 from cohortcast.llm.license_rules import Rule
 
-# A sentence ends with its punctuation, unless that abbreviates "version", or at a line without letters or digits.
-SENTENCE_END = r"[.!?](?<!\bv\.)\s|\n[^\p{L}\p{N}\n]*+\n"
+# Words whose full stop ends no sentence: single letters (initials, "v.", a clause's letter) and parts of names.
+ABBREVIATION = r"\b(?:[a-z]|co|corp|dr|inc|jr|llc|ltd|st)\."
+# A sentence ends with its punctuation, or at a line without letters or digits.
+SENTENCE_END = rf"[.!?](?<!{ABBREVIATION})\s|\n[^\p{{L}}\p{{N}}\n]*+\n"
 UNKNOWN, OTHER = "unknown", "other"
 
 

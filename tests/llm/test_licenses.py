@@ -62,6 +62,44 @@ def test_the_order_of_the_sentences_tells_the_licence(spark):
     assert column_by_id(scanned, "license_sentences")[0] == expected
 
 
+def test_abbreviations_initials_and_clause_letters_end_no_sentence(spark):
+    holders = ("Some Body, Inc. and its staff", "Body Co. Ltd. or others", "J. R. Body Jr. alone")
+    texts = [PERMISSION + SOURCE + BINARY + ENDORSEMENT.replace("name", f"name of {holder}") for holder in holders]
+    texts.append(PERMISSION + SOURCE.replace("1.", "a.") + BINARY.replace("2.", "b.") + ENDORSEMENT.replace("4.", "c."))
+    assert column_by_id(scan_licenses(documents(spark, texts)), "licenses") == [["BSD-3-Clause"]] * len(texts)
+
+
+def test_a_licence_s_own_text_is_recognised_by_its_opening(spark):
+    gnu = """GNU {}\n Version {}\n\n Copyright (C) 2007 Free Software Foundation, Inc. <address>
+ Everyone is permitted to copy and distribute verbatim copies\n of this license document."""
+    isc = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+hereby granted{}.\n\nTHE SOFTWARE IS PROVIDED "AS IS"."""
+    apache = "Apache License\n Version 2.0, January 2004\n\n"
+    cases = {
+        apache + "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION": ["Apache-2.0"],
+        apache + "That was its title.": [],
+        gnu.format("LESSER GENERAL PUBLIC LICENSE", "3, 29 June 2007"): ["LGPL-3.0"],
+        gnu.format("GENERAL PUBLIC LICENSE", "2, June 1991"): ["GPL-2.0"],
+        gnu.format("Free Documentation License", "1.3, 3 November 2008"): ["GFDL-1.3"],
+        isc.format(", provided that this permission notice appear in all copies"): ["ISC"],
+        isc.format(""): ["0BSD"],
+        "Permission is granted to anyone to use this software for any purpose, with these restrictions:\n\n"
+        "1. The origin of this software must not be misrepresented.": ["Zlib"],
+    }
+    assert column_by_id(scan_licenses(documents(spark, cases)), "licenses") == list(cases.values())
+
+
+def test_reserved_rights_inside_a_notice_do_not_make_it_proprietary(spark):
+    notice = """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License").
+You may obtain a copy of the License at its address.
+
+Software distributed under the License is distributed on an "AS IS" basis. See the License for the specific language.
+
+The Original Code is Something. The Initial Developer of the Original Code is Some Body.
+Portions created by Some Body are Copyright (C) 1999 Some Body. All Rights Reserved."""
+    assert column_by_id(scan_licenses(documents(spark, [notice])), "licenses") == [["MPL-1.1"]]
+
+
 def test_the_most_restrictive_licence_leads_and_mere_talk_is_none(spark):
     cases = {
         "Released under the MIT License. Pictures are licensed under CC BY-ND 4.0.": ("CC-BY-ND-4.0", "restricted"),
