@@ -6,19 +6,20 @@ through every stage, texts of any length are processed whole, and an empty table
 """
 
 import sys
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.cli import main
 from cohortcast.llm import queries
-from cohortcast.llm.frames import store
 from cohortcast.llm.line_dedup import drop_repeated_lines
 from cohortcast.llm.mixing import cyclic_weights, mix_documents
 from cohortcast.llm.near_duplicates import drop_near_duplicates
 from cohortcast.llm.quality import drop_low_quality
-from cohortcast.runtime import spread
-from cohortcast.sources.tables import read_table
+from cohortcast.llm.resuming import derive_once
+from cohortcast.runtime import scratch_folder, spread
+from cohortcast.sources.tables import table_path
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,12 +74,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, saving each result under ``out_dir`` or in the shared folder.
+
+    A run with the same ``out_dir`` resumes after the last finished stage, and starts over if the files of
+    ``documents`` have changed. After a change to the stages themselves, give a new ``out_dir``.
+    """
+    out_dir = out_dir or scratch_folder(spark, "corpus-pipeline")
+    table = table_path(sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
-    return docs
+        table = derive_once(spark, table, partial(stage, spark, sf_dir=sf_dir), f"{out_dir}/{name}")
+    return spark.read.parquet(table)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
