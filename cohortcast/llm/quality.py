@@ -40,7 +40,8 @@ class QualityRules:
     max_duplicate_line_share: float = 0.20
     max_top_ngram_share: Mapping[int, float] = field(default_factory=TOP_NGRAM_LIMITS.copy)
     max_duplicate_ngram_share: Mapping[int, float] = field(default_factory=DUPLICATE_NGRAM_LIMITS.copy)
-    max_symbols_per_word: float = 0.5
+    # A menu such as "home | news | contact" has just under 0.5, so this rejects a text that is over half menus.
+    max_symbols_per_word: float = 0.25
 
     def share_limits(self) -> dict[str, float]:
         """Each coverage column with its limit."""
