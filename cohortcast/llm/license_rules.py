@@ -104,7 +104,7 @@ SENTENCES = {
     "copyright": "copyright (?:c |copyright )?[0-9]{4}",
     "all_rights_reserved": "all rights reserved",
     "mit_permission": "permission is hereby granted free of charge to any person obtaining a copy",
-    "mit_keep_notice": "the above copyright notice and this permission notice shall be included",
+    "mit_keep_notice": "the above copyright notice and this permission notice (?:including .{1,40} )?shall be included",
     "isc_permission": "permission to use copy modify and (?:or )?distribute this software for any purpose with or",
     "isc_keep_notice": "this permission notice appear in all copies",
     "hpnd_permission": "permission to use copy modify (?:and distribute|distribute and sell) this software and its",

@@ -53,6 +53,7 @@ def test_the_order_of_the_sentences_tells_the_licence(spark):
         PERMISSION + SOURCE + BINARY + ENDORSEMENT + AS_IS: ["BSD-3-Clause"],
         PERMISSION + SOURCE + BINARY + ADVERTISING + ENDORSEMENT + AS_IS: ["BSD-4-Clause"],
         MIT + PERMISSION + SOURCE + BINARY + AS_IS + MIT: ["MIT", "BSD-2-Clause"],
+        MIT.replace("notice shall", "notice (including the next paragraph) shall"): ["MIT"],
         PERMISSION + BINARY + SOURCE + AS_IS: ["All-Rights-Reserved"],
         PERMISSION + SOURCE + "You owe us a beer. " + BINARY + AS_IS: ["All-Rights-Reserved"],
     }
