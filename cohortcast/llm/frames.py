@@ -5,24 +5,34 @@ from collections.abc import Callable, Iterable, Sequence
 from contextvars import ContextVar
 from functools import wraps
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.filesystem import draft_folder
+from cohortcast import filesystem
 from cohortcast.functions.sql import quoted
 from cohortcast.operators.reshape import attach_columns
 from cohortcast.runtime import SMALL_TABLE_ROWS, materialize, session_settings, shared_folder
+from cohortcast.sources.tables import read_table, table_path
 
 BLANKS = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 BITS = 64
 LAST_ID = 2**63 - 1
 DOCUMENT_KEY = ["ordinal", "digest"]
+# By default Spark cuts files into no smaller splits than this.
+MIN_SPLIT_BYTES = 4 << 20
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _WORK_FOLDER = ContextVar("work_folder", default="")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's ``documents``. A table too small to give every core a split is dealt out; no other is shuffled."""
+    documents, cores = read_table(spark, folder, "documents"), spark.sparkContext.defaultParallelism
+    is_small = filesystem.size(spark, table_path(folder, "documents")) < cores * MIN_SPLIT_BYTES
+    return documents.repartition(cores) if is_small else documents
+
+
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
@@ -90,7 +100,7 @@ def stored(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     @wraps(step)
     def run(table: DataFrame, *arguments, **settings) -> DataFrame:
         spark = table.sparkSession
-        with draft_folder(spark, shared_folder(spark), "work") as folder:
+        with filesystem.draft_folder(spark, shared_folder(spark), "work") as folder:
             outer = _WORK_FOLDER.set(f"{folder.name}/")
             try:
                 result = step(table, *arguments, **settings)

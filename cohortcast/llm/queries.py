@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortcast.llm.arrays import Ragged, bytes_of, items_of, record
 from cohortcast.llm.byte_bpe import ByteVocabulary, encode_text
 from cohortcast.llm.fingerprints import as_hex, count_neighbours, fingerprint_documents
-from cohortcast.llm.frames import add_fields, store, text_or_empty
+from cohortcast.llm.frames import add_fields, read_documents, store, text_or_empty
 from cohortcast.llm.licenses import scan_licenses
 from cohortcast.llm.line_dedup import remove_repeated_lines
 from cohortcast.llm.mixing import cyclic_weights, plan_mixture
@@ -21,7 +21,6 @@ from cohortcast.llm.quality import COUNTS, QualityRules, judge_quality
 from cohortcast.llm.substring_dedup import remove_repeated_substrings
 from cohortcast.llm.token_counts import PieceVocabulary, count_tokens, longest_prefix_within
 from cohortcast.llm.url_filter import UrlRule, filter_urls
-from cohortcast.runtime import spread
 from cohortcast.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -51,20 +50,20 @@ def _tokenizer_file(folder: str | None, name: str) -> str:
 
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licences that each document declares, and the sentences that show it."""
-    scanned = scan_licenses(spread(read_table(spark, sf_dir, "documents")))
+    scanned = scan_licenses(read_documents(spark, sf_dir))
     lists = [F.array_join(name, " ").alias(name) for name in ("licenses", "license_sentences")]
     return scanned.select("doc_id", "license", "license_category", *lists)
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's shingle fingerprint, and the smallest id that a chain of near fingerprints reaches."""
-    groups = group_near_duplicates(spread(read_table(spark, sf_dir, "documents")), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    groups = group_near_duplicates(read_documents(spark, sf_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.select("doc_id", as_hex(F.col("fingerprint")).alias("fingerprint"), "component_id")
 
 
 def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's repetition figures, and whether the quality rules keep it."""
-    judged = judge_quality(spread(read_table(spark, sf_dir, "documents")))
+    judged = judge_quality(read_documents(spark, sf_dir))
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", "reason", *QualityRules().share_limits())
 
 
@@ -76,14 +75,14 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document go into a mix of the corpus's size, with sources weighted 1, 2, 3 in turn."""
-    documents = read_table(spark, sf_dir, "documents")
+    documents = read_documents(spark, sf_dir)
     planned = plan_mixture(documents, cyclic_weights(documents))
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "shard", "quota")
 
 
 def token_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's byte-level BPE ids, and of the bytes that they decode to."""
-    documents = spread(read_table(spark, sf_dir, "documents")).select("doc_id", "text")
+    documents = read_documents(spark, sf_dir).select("doc_id", "text")
     checked = encode_and_verify(documents, byte_vocabulary(tokenizer_dir))
     return checked.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
@@ -114,13 +113,13 @@ def _digests(rows: Ragged) -> pa.Array:
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without the runs of lines that occurred before."""
-    cleaned = remove_repeated_lines(read_table(spark, sf_dir, "documents"))
+    cleaned = remove_repeated_lines(read_documents(spark, sf_dir))
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
 
 
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's term fingerprint, how many others lie within the Hamming radius, and the first id there."""
-    prints = store(fingerprint_documents(read_table(spark, sf_dir, "documents")), "fingerprints")
+    prints = store(fingerprint_documents(read_documents(spark, sf_dir)), "fingerprints")
     counted = count_neighbours(prints, HAMMING_RADIUS)
     return counted.select("doc_id", as_hex(F.col("fingerprint")).alias("fingerprint"), "n_near", "first_near_id")
 
@@ -140,7 +139,7 @@ def deduplicated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece tokens, and how many of its characters fit into one context."""
-    counted = count_tokens(spread(read_table(spark, sf_dir, "documents")), piece_vocabulary(tokenizer_dir))
+    counted = count_tokens(read_documents(spark, sf_dir), piece_vocabulary(tokenizer_dir))
     return counted.select(
         "doc_id",
         F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),

@@ -21,6 +21,12 @@ def test_a_stored_step_leaves_only_its_result_and_nothing_if_it_fails(spark):
     assert spark.conf.getAll == settings
 
 
+@pytest.mark.parametrize(("split_bytes", "is_dealt_out"), [(4 << 20, True), (1, False)])
+def test_only_a_corpus_with_fewer_splits_than_cores_is_shuffled(spark, data, monkeypatch, split_bytes, is_dealt_out):
+    monkeypatch.setattr(frames, "MIN_SPLIT_BYTES", split_bytes)
+    assert ("Exchange" in physical_plan(frames.read_documents(spark, data))) == is_dealt_out
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(5, True), (4, False)])
 def test_a_lookup_is_broadcast_only_within_its_limit(spark, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr(frames, "SMALL_TABLE_ROWS", limit)
