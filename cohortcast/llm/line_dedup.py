@@ -1,9 +1,10 @@
-"""Delete runs of lines that already occurred earlier in the corpus, found by winnowing over line hashes.
+"""Delete lines and runs of lines that already occurred earlier in the corpus, found by winnowing over line hashes.
 
 Of every window of ``min_lines`` consecutive lines, the one with the least hash is a fingerprint. Equal windows pick
 the same line, so every repeated run that long is guaranteed to share one (Schleimer, Wilkerson and Aiken, 2003).
 Each fingerprint is joined to its earliest position, never to all the others, and the match is extended both ways
 along the hashes of the lines around it. The matches of a long run's fingerprints overlap and so cover it whole.
+Winnowing promises nothing for a shorter repeat, so each line that may go by itself is a fingerprint too.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -28,12 +29,16 @@ from cohortcast.llm.frames import (
 POSITION = [*DOCUMENT_KEY, "place"]
 
 
-def remove_repeated_lines(documents: DataFrame, min_lines: int = 3, long_line_chars: int | None = 200) -> DataFrame:
+def remove_repeated_lines(
+    documents: DataFrame, min_lines: int = 2, long_line_chars: int | None = 30, shared_lines: bool = True
+) -> DataFrame:
     """Delete from ``text`` every run of ``min_lines`` lines or more that starts at an earlier position too.
 
     Earlier means in a smaller ``doc_id`` or higher up in the same text, judged on the input. A line of at least
-    ``long_line_chars`` characters is a whole paragraph and counts as a run by itself. Lines are compared without
-    the white space around them; blank ones neither count nor break a run, and they stay.
+    ``long_line_chars`` characters is a whole sentence and counts as a run by itself. With ``shared_lines``, so does
+    a line of any length that an earlier document holds. The only repeat left is then a short line that recurs alone
+    within its first document, such as a refrain. Lines are compared without the white space around them; blank ones
+    neither count nor break a run, and they stay.
 
     Adds ``n_lines``, ``n_removed_lines`` and ``removed_lines``, their numbers from 0. A text that loses nothing, null
     included, is returned as it was. Rows that repeat both id and text are one document and are all treated alike;
@@ -42,7 +47,7 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 3, long_line_ch
     """
     if min_lines < 1:
         raise ValueError("A run needs at least one line")
-    deletions = _repeated_places(documents, min_lines, long_line_chars)
+    deletions = _repeated_places(documents, min_lines, long_line_chars, shared_lines)
     joined = join_by_document(set_aside(documents, *document_key()), deletions)
     return _delete(restore(joined, documents, ["removed_lines"]))
 
@@ -54,20 +59,23 @@ def drop_repeated_lines(documents: DataFrame, **settings) -> DataFrame:
 
 
 @stored
-def _repeated_places(documents: DataFrame, min_lines: int, long_line_chars: int | None) -> DataFrame:
+def _repeated_places(
+    documents: DataFrame, min_lines: int, long_line_chars: int | None, shared_lines: bool
+) -> DataFrame:
     """Per document that loses lines: their places among its non-blank lines, as ``removed_lines``."""
-    fingerprints = _winnow(text_or_empty(), min_lines, long_line_chars)
+    fingerprints = _winnow(text_or_empty(), min_lines, long_line_chars, shared_lines)
     occurrences = store(documents.select(*document_key(), F.inline(fingerprints)), "line-fingerprints")
     matches = _extend_from_earliest(occurrences, min_lines)
     rematches = _extend_from_earliest(store(_unmatched_windows(matches, min_lines), "line-windows"), min_lines)
 
     run = f"IF(n_above + 1 + n_below >= {min_lines}, sequence(place - n_above, place + n_below), NULL)"
-    matched_places = f"explode(coalesce({run}, IF(is_long, array(place), NULL))) AS place"
+    goes_alone = "is_long OR is_shared" if shared_lines else "is_long"
+    matched_places = f"explode(coalesce({run}, IF({goes_alone}, array(place), NULL))) AS place"
     places = matches.unionByName(rematches).selectExpr(*DOCUMENT_KEY, matched_places)
     return places.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set("place")).alias("removed_lines"))
 
 
-def _winnow(text: Column, width: int, long_line_chars: int | None) -> Column:
+def _winnow(text: Column, width: int, long_line_chars: int | None, every_line: bool) -> Column:
     """A text's fingerprints. Each has its ``place`` among the non-blank lines, the hashes of ``width - 1`` lines on
     either side as ``context`` (0 beyond the text), and in ``windows`` where those that chose it start in the context.
     """
@@ -90,7 +98,8 @@ def _winnow(text: Column, width: int, long_line_chars: int | None) -> Column:
                 F.coalesce(F.length(lines[place]) >= F.lit(long_line_chars), F.lit(False)).alias("is_long"),
             )
 
-        return F.filter(F.transform(hashes, describe), lambda line: line["is_long"] | (F.size(line["windows"]) > 0))
+        found = F.transform(hashes, describe)
+        return found if every_line else F.filter(found, lambda line: line["is_long"] | (F.size(line["windows"]) > 0))
 
     def hashed(lines: Column) -> Column:
         return bind(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: fingerprints(lines, hashes))
@@ -103,7 +112,9 @@ def _trimmed(line: Column) -> Column:
 
 
 def _extend_from_earliest(occurrences: DataFrame, width: int) -> DataFrame:
-    """The later occurrences of each fingerprint, with how many lines above and below agree with its earliest one."""
+    """The later occurrences of each fingerprint, with how many lines above and below agree with its earliest one,
+    and as ``is_shared`` whether that lies in another document.
+    """
     firsts = occurrences.groupBy("fingerprint").agg(
         F.min(F.struct(F.struct(*POSITION).alias("position"), "context")).alias("first"), F.count("*").alias("n")
     )
@@ -118,7 +129,9 @@ def _extend_from_earliest(occurrences: DataFrame, width: int) -> DataFrame:
             agreeing = F.when((own != first) | (own == 0), distance - 1).otherwise(agreeing)
         return agreeing
 
-    return store(later.withColumns({"n_above": extension(-1), "n_below": extension(1)}).drop("first"), "line-matches")
+    is_shared = F.struct(*DOCUMENT_KEY) != F.col("first.position").dropFields("place")
+    matches = later.withColumns({"n_above": extension(-1), "n_below": extension(1), "is_shared": is_shared})
+    return store(matches.drop("first"), "line-matches")
 
 
 def _unmatched_windows(matches: DataFrame, width: int) -> DataFrame:

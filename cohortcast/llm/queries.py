@@ -112,7 +112,7 @@ def _digests(rows: Ragged) -> pa.Array:
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document without the runs of lines that occurred before."""
+    """Each document without the lines of earlier ones, and without its own repeated runs and sentences."""
     cleaned = remove_repeated_lines(read_documents(spark, sf_dir))
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
 

@@ -9,13 +9,15 @@ WITH lines AS (
     FROM (SELECT doc_id, number, regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS content FROM lines)
     WHERE content != ''
 ), runs AS (
-    SELECT doc_id, place, 3 AS length, [content, lead(content) OVER text, lead(content, 2) OVER text] AS run
-    FROM filled WINDOW text AS (PARTITION BY doc_id ORDER BY place) QUALIFY run[3] IS NOT NULL
+    SELECT doc_id, place, 2 AS length, [content, lead(content) OVER text] AS run
+    FROM filled WINDOW text AS (PARTITION BY doc_id ORDER BY place) QUALIFY run[2] IS NOT NULL
     UNION ALL
-    SELECT doc_id, place, 1, [content] FROM filled WHERE length(content) >= 200
+    SELECT doc_id, place, 1, [content] FROM filled WHERE length(content) >= 30
 ), repeated AS (
     SELECT DISTINCT doc_id, unnest(range(place, place + length)) AS place
     FROM (FROM runs QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1)
+    UNION
+    SELECT doc_id, place FROM filled QUALIFY doc_id > min(doc_id) OVER (PARTITION BY content)
 ), rebuilt AS (
     SELECT doc_id, count(*) AS n_lines, count(place) AS n_removed_lines,
         coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (place IS NULL), '') AS text

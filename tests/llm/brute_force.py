@@ -74,15 +74,18 @@ def repetition(text: str | None) -> dict[str, float]:
     return figures
 
 
-def repeated_lines(texts: Sequence[str | None], min_lines: int, long_line_chars: float = math.inf) -> list[list[int]]:
-    """Per text, the numbers of the lines that lie in a run seen before."""
-    seen, removed = set(), []
+def repeated_lines(
+    texts: Sequence[str | None], min_lines: int, long_line_chars: float = math.inf, shared_lines: bool = False
+) -> list[list[int]]:
+    """Per text, the numbers of the lines that lie in a run seen before or, if asked for, in an earlier text."""
+    seen, earlier_lines, removed = set(), set(), []
     for text in texts:
         stripped = [line.strip(" \t\v\f\r") for line in (text or "").split("\n")]
         numbers = [number for number, line in enumerate(stripped) if line]
         runs = [numbers[start : start + min_lines] for start in range(len(numbers) - min_lines + 1)]
         runs += [[number] for number in numbers if len(stripped[number]) >= long_line_chars and min_lines > 1]
-        own = set()
+        own = {number for number in numbers if shared_lines and stripped[number] in earlier_lines}
+        earlier_lines.update(stripped)
         for run in runs:
             content = tuple(stripped[number] for number in run)
             own |= set(run) if content in seen else set()

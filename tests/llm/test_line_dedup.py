@@ -8,6 +8,24 @@ from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, column_by_id, documents
 from tests.support import rows_of
 
+LONG_RUNS_ONLY = {"min_lines": 3, "long_line_chars": 200, "shared_lines": False}
+
+
+def test_by_default_only_a_short_refrain_within_its_first_document_may_repeat(spark):
+    sentence, refrain = "s" * 30, "r" * 29
+    cases = [
+        ("a\nb\nc", "a\nb\nc"),
+        ("x\na\nb\ny", "x\ny"),
+        ("k\n c\r\n\nl\nc", "k\n\nl"),
+        ("b", ""),
+        ("m\nn\n-\nm\nn", "m\nn\n-"),
+        (f"{sentence}\nu\n{sentence}", f"{sentence}\nu"),
+        (f"{refrain}\nv\n{refrain}", f"{refrain}\nv\n{refrain}"),
+        (f"{refrain}\nw\n{sentence}", "w"),
+    ]
+    cleaned = remove_repeated_lines(documents(spark, [before for before, _ in cases]))
+    assert column_by_id(cleaned, "text") == [after for _, after in cases]
+
 
 def test_later_runs_go_and_short_matches_stay(spark):
     paragraph = "p" * 200
@@ -22,23 +40,24 @@ def test_later_runs_go_and_short_matches_stay(spark):
         (f"{paragraph[1:]}\nu\n{paragraph}", f"{paragraph[1:]}\nu"),
         (None, None),
     ]
-    cleaned = remove_repeated_lines(documents(spark, [before for before, _ in cases]))
+    cleaned = remove_repeated_lines(documents(spark, [before for before, _ in cases]), **LONG_RUNS_ONLY)
     assert column_by_id(cleaned, "text") == [after for _, after in cases]
 
 
 def test_a_run_is_found_although_each_of_its_lines_first_stood_elsewhere(spark):
     scattered = [f"{line}\n{line}\n{line}" for line in "abc"]
-    cleaned = remove_repeated_lines(documents(spark, [*scattered, "a\nb\nc", "x\na\nb\nc"]))
+    cleaned = remove_repeated_lines(documents(spark, [*scattered, "a\nb\nc", "x\na\nb\nc"]), **LONG_RUNS_ONLY)
     assert column_by_id(cleaned, "text") == [*scattered, "a\nb\nc", "x"]
 
 
 @pytest.mark.parametrize("min_lines", [1, 2, 3, 5])
-def test_winnowing_loses_no_run(spark, min_lines):
+@pytest.mark.parametrize("shared_lines", [False, True])
+def test_winnowing_loses_no_run(spark, min_lines, shared_lines):
     draw = random.Random(min_lines)
     lines = ["", " ", "a long line", *map(str, range({1: 400, 2: 30, 3: 9, 5: 3}[min_lines]))]
     texts = [*ODD_TEXTS, *("\n".join(draw.choices(lines, k=draw.randrange(14))) for _ in range(120))]
-    cleaned = remove_repeated_lines(documents(spark, texts), min_lines, long_line_chars=10)
-    assert column_by_id(cleaned, "removed_lines") == brute_force.repeated_lines(texts, min_lines, 10)
+    cleaned = remove_repeated_lines(documents(spark, texts), min_lines, long_line_chars=10, shared_lines=shared_lines)
+    assert column_by_id(cleaned, "removed_lines") == brute_force.repeated_lines(texts, min_lines, 10, shared_lines)
 
 
 def test_a_header_that_most_documents_share_stays_in_the_first(spark, without_broadcasts):
