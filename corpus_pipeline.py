@@ -31,8 +31,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occurred before, and drop the documents that this leaves without a word.
+    """Delete lines that occurred before, and drop the documents that this leaves without a word.
 
+    Every line of an earlier document goes, however short, so a copy leaves no remnant for ``near_dedup`` to miss.
     Null and empty texts stay as they are. Rows that repeat id and text take nothing from each other; other ties of
     ids are ordered by a hash of the text, and null ids come last. ``n_chars`` is counted anew.
     """
