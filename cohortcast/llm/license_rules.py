@@ -167,4 +167,5 @@ RULES = (
     Rule("All-Rights-Reserved", "proprietary", "all_rights_reserved"),
 )
 # A notice may open with these. "All rights reserved" is then part of it, and no licence of its own.
+# Rules see only the first of each in a run of them.
 PREAMBLE = ("copyright", "all_rights_reserved")

@@ -22,6 +22,7 @@ from cohortcast.llm.license_rules import Rule
 ABBREVIATION = r"\b(?:[a-z]|co|corp|dr|inc|jr|llc|ltd|st)\."
 # A sentence ends with its punctuation, or at a line without letters or digits.
 SENTENCE_END = rf"[.!?](?<!{ABBREVIATION})\s|\n[^\p{{L}}\p{{N}}\n]*+\n"
+PREAMBLE_SENTENCE = f"(?:<(?:{'|'.join(license_rules.PREAMBLE)})>)"
 UNKNOWN, OTHER = "unknown", "other"
 
 
@@ -97,14 +98,23 @@ def _whole_words(pattern: str) -> str:
 
 def _match_rules(identifiers: Column, rules: Sequence[Rule]) -> Column:
     """Write the sequence as ``<a><b>``, let each rule replace its matches by ``[licence]``, and read those off."""
-    sequence = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))
-    preamble = f"(?:<(?:{'|'.join(license_rules.PREAMBLE)})>){{0,16}}"
+    sequence = _collapse_preambles(F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">")))
+    preamble = f"{PREAMBLE_SENTENCE}*"
     for rule in rules:
         steps = (f"(?:<{re.escape(step.rstrip('?'))}>){'?' * step.endswith('?')}" for step in rule.sequence.split())
         sequence = F.regexp_replace(sequence, preamble + "".join(steps), f"[{rule.license}]")
     return F.array_distinct(F.regexp_extract_all(sequence, F.lit(r"\[([^\]]+)\]"), 1))
 
 
+def _collapse_preambles(sequence: Column) -> Column:
+    """Keep the first of each identifier in a run of preamble sentences, so that any number of holders reads as one.
+
+    A run is matched possessively, which needs no stack in proportion to its length.
+    """
+    runs = F.regexp_extract_all(sequence, F.lit(f"{PREAMBLE_SENTENCE}++|<[^>]*>"), 0)
+    return F.array_join(F.flatten(F.transform(runs, lambda run: F.array_distinct(F.split(run, "(?=<)")))), "")
+
+
 def _by_strictness(name: Column, rules: Sequence[Rule]) -> Column:
     levels = {rule.license: license_rules.CATEGORIES.index(rule.category) for rule in rules}
     return F.struct(F.expr(literal(levels))[name].alias("strictness"), name.alias("name"))

@@ -101,6 +101,19 @@ Portions created by Some Body are Copyright (C) 1999 Some Body. All Rights Reser
     assert column_by_id(scan_licenses(documents(spark, [notice])), "licenses") == [["MPL-1.1"]]
 
 
+def test_a_notice_may_name_any_number_of_holders(spark):
+    notices = {
+        MIT: (["MIT"], "permissive"),
+        PERMISSION + SOURCE + BINARY + AS_IS: (["BSD-2-Clause"], "permissive"),
+        "": (["All-Rights-Reserved"], "proprietary"),
+        "The next part is by others.\n" + MIT: (["All-Rights-Reserved", "MIT"], "proprietary"),
+    }
+    holders = [f"Copyright 2019 Holder {number}. All rights reserved.\n" for number in range(5000)]
+    texts = ["".join(holders[:n]) + notice for n in (8, 9, 20, 5000) for notice in notices]
+    rows = scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [(row.licenses, row.license_category) for row in rows] == list(notices.values()) * 4
+
+
 def test_the_most_restrictive_licence_leads_and_mere_talk_is_none(spark):
     cases = {
         "Released under the MIT License. Pictures are licensed under CC BY-ND 4.0.": ("CC-BY-ND-4.0", "restricted"),
