@@ -8,6 +8,7 @@ number of shards, so a hot source is spread over many tasks.
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,13 +39,18 @@ def plan_mixture(
     seed: int = 0,
     block_words: int | None = None,
     shard_documents: int = SHARD_DOCUMENTS,
+    tolerance: float = 0.0,
 ) -> DataFrame:
     """Decide how many words of which documents make up a mix of ``share`` times the corpus's words.
 
     Sources share it by their ``weight``; one without a positive weight gets nothing. A target stops at
     ``max_epochs`` times its source, and the excess is shared out again. Adds ``size`` (words), ``source_size``,
-    ``target``, ``shard``, ``quota`` (that shard's blocks) and ``taken``, the words that the mix takes of the
-    document, repeats counted. The result depends on the rows and the seed, never on their order or partitioning.
+    ``target``, ``shard``, ``quota`` (that shard's blocks), ``taken``, the words that the mix takes of the document,
+    repeats counted, and ``first_word``, from 0, where they begin. After the document's last word they go on with its
+    first. The result depends on the rows and the seed, never on their order or partitioning.
+
+    With a ``tolerance``, the documents that a shard would cut are rounded to whole copies, provided that this
+    changes the words taken of the shard, and hence of its source, by no more than that share.
 
     A null source is a source of its own. A null or wordless text has size 0 and is not taken. Repeated rows count
     as so many documents, which may be taken differently. Equal quotients are settled by a hash of the source.
@@ -62,22 +68,35 @@ def plan_mixture(
     in_ring = Window.partitionBy(*SHARD).orderBy("draw").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # A hot source is many shards, so this join needs no salt and shares its shuffle with the window.
     placed = rows.join(quotas, SHARD).withColumn("start", F.sum("size").over(in_ring) - F.col("size"))
-    planned = placed.withColumn("taken", _words_in_selected_blocks(max_epochs, seed))
-    return restore(planned, documents, ["size", "source_size", "target", "shard", "quota", "taken"])
+    planned = placed.withColumns(_words_in_selected_blocks(max_epochs, seed))
+    if tolerance:
+        planned = _round_to_whole_copies(planned, tolerance)
+    return restore(planned, documents, ["size", "source_size", "target", "shard", "quota", "taken", "first_word"])
 
 
 def mix_documents(documents: DataFrame, weights: DataFrame, **settings) -> DataFrame:
     """The mix that ``plan_mixture`` decides, in the input's columns: a row for each time that a document is taken.
 
-    Texts are unchanged, except that one whose last copy is taken in part ends after that many words.
+    Whole copies are unchanged. A copy that is taken in part holds just the words that the selected blocks cover.
+    Where those are a document's tail and its head, each is a row, so that no text joins words that stood apart.
     """
-    n_words = F.least("size", F.col("taken") - F.col("n_before"))
+    size, first, n_words = F.col("size"), F.col("first_word"), F.col("n_words")
+    rest = F.col("taken") % size
+
+    def piece(n_before: Column, length: Column) -> Column:
+        return F.struct(n_before.cast("long").alias("n_before"), length.alias("n_words"))
+
+    copies = F.array_repeat(piece(F.lit(0), size), F.expr("int(taken DIV size)"))
+    parts = F.array(piece(first, F.least(rest, size - first)), piece(F.lit(0), first + rest - size))
+    pieces = F.concat(copies, F.filter(parts, lambda part: part["n_words"] > 0))
     spaced_words = F.regexp_extract_all("text", F.lit(rf"\G[{BLANKS}]*+{WORD}"), 0)
-    text = F.when(n_words < F.col("size"), F.array_join(F.slice(spaced_words, 1, n_words), "")).otherwise(F.col("text"))
+    cut = F.array_join(F.slice(spaced_words, F.col("n_before") + 1, n_words), "")
+    trimmed = F.when(F.col("n_before") > 0, F.ltrim(cut, F.lit(BLANKS))).otherwise(cut)
+    text = F.when(n_words < size, trimmed).otherwise(F.col("text"))
 
     def take(rows: DataFrame) -> DataFrame:
         chosen = plan_mixture(rows, weights, **settings).where("taken > 0")
-        return chosen.withColumn("n_before", F.expr("explode(sequence(0, taken - 1, size))")).withColumn("text", text)
+        return chosen.select("*", F.inline(pieces)).withColumn("text", text)
 
     return revise(documents, ["doc_id", "source"], take)
 
@@ -155,8 +174,8 @@ def _hand_down(apportioned: DataFrame, parties: DataFrame, house: Sequence[str],
     return apportion(parties.join(houses, list(house)), house, party)
 
 
-def _words_in_selected_blocks(max_epochs: int, seed: int) -> Column:
-    """How far a document overlaps its shard's selected blocks, summed over the laps of the ring."""
+def _words_in_selected_blocks(max_epochs: int, seed: int) -> dict[str, Column]:
+    """How far a document overlaps its shard's selected blocks, summed over the ring's laps, and from which word."""
     ring, block = F.col("shard_size"), F.col("block_words")
     n_blocks = F.greatest(F.ceil(ring / block), F.lit(1))
     selected_from = F.pmod(F.xxhash64(F.lit(seed), *SHARD), n_blocks) * block
@@ -167,4 +186,27 @@ def _words_in_selected_blocks(max_epochs: int, seed: int) -> Column:
         overlap = F.least(start + F.col("size"), selected_to) - F.greatest(start, selected_from)
         return total + F.greatest(overlap, F.lit(0))
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(max_epochs)), F.lit(0).cast("long"), add_lap)
+    offset = selected_from - F.col("start")
+    return {
+        "taken": F.aggregate(F.sequence(F.lit(0), F.lit(max_epochs)), F.lit(0).cast("long"), add_lap),
+        "first_word": F.when(offset.between(0, F.col("size") - 1), offset).otherwise(0),
+    }
+
+
+def _round_to_whole_copies(planned: DataFrame, tolerance: float) -> DataFrame:
+    """Round each of a shard's one or two cut documents down or up, whichever way changes the shard's total least."""
+    shard, rest = Window.partitionBy(*SHARD), F.try_mod("taken", "size")
+    cut = F.when(rest > 0, F.struct("start", (-rest).alias("down"), (F.col("size") - rest).alias("up")))
+    ends = planned.withColumns(
+        {"one": F.min(cut).over(shard), "other": F.max(cut).over(shard), "shard_taken": F.sum("taken").over(shard)}
+    )
+
+    def option(one_way: str, other_way: str) -> Column:
+        one = F.col("one")[one_way]
+        other = F.when(F.col("other") != F.col("one"), F.col("other")[other_way]).otherwise(0)
+        return F.struct(F.abs(one + other).alias("error"), one.alias("one"), other.alias("other"))
+
+    best = F.least(*(option(*ways) for ways in product(("down", "up"), repeat=2)))
+    change = F.when(cut == F.col("one"), best["one"]).otherwise(best["other"])
+    is_rounded = (rest > 0) & (best["error"] <= tolerance * F.col("shard_taken"))
+    return ends.withColumn("taken", F.col("taken") + F.when(is_rounded, change).otherwise(0))

@@ -21,6 +21,9 @@ from cohortcast.llm.resuming import derive_once
 from cohortcast.runtime import scratch_folder, spread
 from cohortcast.sources.tables import table_path
 
+# The share by which a source's words may differ from its quota, so that documents stay whole.
+MIX_TOLERANCE = 0.01
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, null and empty texts among them.
@@ -52,10 +55,13 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Weigh the sources 1, 2, 3 in turn. A document has a row, under its own id, for each time that it is taken.
 
+    The two documents at the ends of a shard's selection are rounded to whole copies, within ``MIX_TOLERANCE``.
+    Where they are too long for that, a partial copy holds the words that the selected blocks cover.
+
     A null source is a source of its own and comes last. Null and wordless texts are never taken, and repeated rows
     count as so many documents. ``n_chars`` is counted anew.
     """
-    return _recounted(mix_documents(docs, cyclic_weights(docs)))
+    return _recounted(mix_documents(docs, cyclic_weights(docs), tolerance=MIX_TOLERANCE))
 
 
 def byte_bpe(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from cohortcast.llm.mixing import apportion, cyclic_weights, mix_documents, plan_mixture
 from cohortcast.runtime import small_table
 from tests.llm import brute_force
@@ -62,6 +64,20 @@ def test_the_mix_holds_just_the_planned_words_and_repeats_none_before_all_are_us
     assert Counter((source, n) for (source, _), n in uses.items()) == {("a", 1): 350, ("b", 2): 152, ("b", 3): 48}
 
 
+@pytest.mark.parametrize("share", [0.5, 0.9, 1.5])
+def test_a_cut_document_gives_the_words_that_its_blocks_cover(spark, share):
+    documents = corpus(spark, dict.fromkeys("abcdefgh", 1))
+    shares = cyclic_weights(documents, [1])
+    mixed = mix_documents(documents, shares, share=share, block_words=1).collect()
+    # Each ring is one document of ten blocks, so the seeded block is the first word taken.
+    rings = documents.selectExpr("doc_id", "text", "pmod(xxhash64(0, md5('+' || source), 0L), 10) AS first").collect()
+    assert any(ring.first > 5 for ring in rings)
+    for doc_id, text, first in rings:
+        pieces = [row.text for row in mixed if row.doc_id == doc_id]
+        assert all(piece in text and piece == piece.strip() for piece in pieces)
+        assert sorted(" ".join(pieces).split()) == sorted((text.split() * 3)[first : first + round(10 * share)])
+
+
 def test_a_tiny_source_beside_a_large_one_still_meets_its_target(spark):
     documents = corpus(spark, {"large": 30_000, "tiny": 1})
     taken = plan_mixture(documents, cyclic_weights(documents)).groupBy("source").sum("taken")
