@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions.sql import named
+from cohortcast.operators.joins import attach_columns, merge_join
 from cohortcast.operators.metrics import model_comparison, threshold_sweep
-from cohortcast.operators.reshape import attach_columns
 from cohortcast.operators.running_totals import running_totals
 from cohortcast.runtime import materialize
 
@@ -29,7 +29,7 @@ def paired_gains(scores: DataFrame, key: str, model: str, label: str, score: str
     """
     firsts = scores.select(key, label, model, score).toDF("key", "label", "model_a", "score_a")
     seconds = firsts.toDF("key", "label", "model_b", "score_b")
-    shared = firsts.join(seconds, ["key", "label"]).where("model_a < model_b")
+    shared = merge_join(firsts, seconds, ["key", "label"]).where("model_a < model_b")
     cells = materialize(shared.groupBy(*PAIR, "label", "score_a", "score_b").agg(*named(n="count(*)")), "shared-scores")
 
     sides = cells.selectExpr(*PAIR, "label", "n", "stack(2, -1, score_a, 1, score_b) AS (sign, score)")

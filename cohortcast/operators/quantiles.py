@@ -50,7 +50,7 @@ def grouped_quantiles(frame: DataFrame, group: str, cuts: Cuts) -> DataFrame:
     try:
         statistics = OrderStatistics(rows, _columns_of(cuts), part=group)
     except TooManyRowsError:
-        return ranked_quantiles(rows, group, cuts)
+        return ranked_quantiles(rows, group, cuts).hint("merge")
     wanted = {part: [Quantile(*cut, frozenset([part])) for cut in cuts.values()] for part in statistics.parts}
     found = statistics.quantiles([quantile for own in wanted.values() for quantile in own])
     schema = StructType([frame.schema[group], *(StructField(name, DoubleType()) for name in cuts)])

@@ -1,16 +1,10 @@
-"""Turning columns into rows, and adding the columns of another table."""
+"""Turning columns into rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from cohortcast.functions.sql import literal, quoted
-from cohortcast.runtime import shuffle_partitions
-
-# Any key with at least this share of a sample of the rows is treated as hot.
-HOT_KEY_SHARE = 0.01
-HOT_KEY_SAMPLE = 0.01
-SALTS_PER_PARTITION = 4
 
 
 def stack_columns(
@@ -21,23 +15,3 @@ def stack_columns(
     stacked = frame.selectExpr(*map(quoted, keep), f"posexplode(array({values})) AS (_slot, {quoted(value)})")
     names = f"array({', '.join(map(literal, columns))})[_slot] AS {quoted(name)}"
     return stacked.selectExpr(*map(quoted, keep), names, quoted(value))
-
-
-def attach_columns(frame: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Add the columns of a table of any size that has one row per key. ``how`` is ``left`` or ``inner``.
-
-    The rows of a key that is hot in ``frame``, null included, are salted over all tasks, and its one partner
-    is copied to each. The sample only picks the keys to salt; the result is the same for any choice.
-    """
-    # Equal keys must hash alike on both sides, so they are hashed in the type that both widen to.
-    common_types = frame.select(*keys).union(other.select(*keys)).dtypes
-    key_hash = f"xxhash64({', '.join(f'CAST({quoted(key)} AS {kind})' for key, kind in common_types)})"
-    sample = frame.selectExpr(f"{key_hash} AS key").sample(HOT_KEY_SAMPLE, seed=0)
-    hot_hashes = sample.freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    is_hot = f"{key_hash} IN ({', '.join(f'{hashed}L' for hashed in hot_hashes)})" if hot_hashes else "false"
-    n_salts = SALTS_PER_PARTITION * shuffle_partitions(frame.sparkSession)
-
-    salted = frame.selectExpr("*", f"IF({is_hot}, spark_partition_id() % {n_salts}, 0) AS _salt")
-    copied = other.selectExpr("*", f"explode(IF({is_hot}, sequence(0, {n_salts - 1}), array(0))) AS _salt")
-    added = [column for column in other.columns if column not in keys]
-    return salted.join(copied, [*keys, "_salt"], how).select(*frame.columns, *added)

@@ -8,7 +8,8 @@ from cohortcast.functions.sql import literal, named
 from cohortcast.operators import metrics, profile
 from cohortcast.operators.features import COST_PATH_CUTS, attach_thresholds, flag_cost_paths, quantile_labels
 from cohortcast.operators.paired_comparison import paired_gains
-from cohortcast.operators.reshape import attach_columns, stack_columns
+from cohortcast.operators.joins import attach_columns, merge_join
+from cohortcast.operators.reshape import stack_columns
 from cohortcast.operators.versions import latest_rows
 from cohortcast.plans.inputs import cohort_features, cohort_rows
 from cohortcast.runtime import checkpoint, scratch_folder
@@ -130,7 +131,7 @@ def hidden_riser_watchlist(spark: SparkSession, data_dir: str, length: int = WAT
     """
     with_cut = attach_thresholds(cohort_features(spark, data_dir), {"low_cut": COST_PATH_CUTS["low_cut"]})
     best_scores = _valid_scores(spark, data_dir).groupBy("row_id", *BY_MODEL).agg(*named(score="max(score)"))
-    candidates = with_cut.where("cost_y1_adj < low_cut").join(best_scores, "row_id")
+    candidates = merge_join(with_cut.where("cost_y1_adj < low_cut"), best_scores, "row_id")
     risk_rank = named(risk_rank="row_number() OVER (PARTITION BY model_name, panel ORDER BY score DESC, row_id)")
     ranked = candidates.select(*BY_MODEL, "panel", *risk_rank, "row_id", "dupersid", "cost_y1_adj", "score")
     return ranked.where(F.col("risk_rank") <= length)

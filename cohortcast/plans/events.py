@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions.sql import named
 from cohortcast.operators.features import COST_PATH_CUTS, attach_thresholds, cost_path_flags, outcome_flags
-from cohortcast.operators.reshape import attach_columns
+from cohortcast.operators.joins import attach_columns, salted_join
 from cohortcast.plans.inputs import cohort_features, cohort_rows, lines_and_layouts
 from cohortcast.plans.records import CONDITION_FIELD, MEDICINE_FIELD, report_skipped_datasets, same_named_fields
 from cohortcast.presets import HIGH_COST_LABEL
@@ -52,7 +52,7 @@ def attach_event_totals(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     )
-    return attach_columns(cohort.selectExpr("row_id", *FIRST_YEAR), totals, PERSON_YEAR).drop(*PERSON_YEAR).fillna(0)
+    return salted_join(cohort.selectExpr("row_id", *FIRST_YEAR), totals, PERSON_YEAR).drop(*PERSON_YEAR).fillna(0)
 
 
 def event_code_risk_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 # The most rows that are ever collected or broadcast as one table, unless a caller states its own bound.
 SMALL_TABLE_ROWS = 100_000
 CONCURRENT_ACTIONS = 8
+MAX_SHUFFLE_TASKS = 1 << 18
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -82,10 +83,10 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Mark a join side for broadcast if it proves small; a larger one is left to a shuffle join."""
+    """Mark a join side for broadcast if it proves small; a larger one is marked for a sort-merge join."""
     rows = frame.take(max_rows + 1)
     if len(rows) > max_rows:
-        return frame
+        return frame.hint("merge")
     return F.broadcast(small_table(frame.sparkSession, rows, frame.schema))
 
 
@@ -109,6 +110,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
+    """How many tasks a counted amount of work calls for: the session's shuffle partitions, or more for more work."""
+    return max(shuffle_partitions(spark), min(-(-amount // per_task), MAX_SHUFFLE_TASKS))
+
+
 def partition_count(scan: DataFrame) -> int:
     """The number of tasks of a plan without a shuffle. For any other plan, asking would run it."""
     return scan.rdd.getNumPartitions()

@@ -2,6 +2,7 @@
 
 import io
 import os
+import re
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -65,6 +66,12 @@ def physical_plan(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def unhinted_joins(frame: DataFrame) -> list[str]:
+    """The joins of a plan whose strategy is left to Spark's size estimates."""
+    plan = frame._jdf.queryExecution().optimizedPlan().toString()
+    return [join for join in re.findall(r"\bJoin \w+.*", plan) if "Hint=(strategy=" not in join]
+
+
 def dying_once(frame: DataFrame) -> DataFrame:
     """The same rows, from tasks whose first attempt is killed after it has delivered some of them."""
 

@@ -8,7 +8,6 @@ from cohortcast.functions.columns import bucketize
 from cohortcast.operators.cohort import clean_cohort, cohort_attrition
 from cohortcast.operators.contrast import group_contrast, rank_contrasts
 from cohortcast.operators.features import feature_table, indicator_columns, quantile_labels, row_features
-from cohortcast.operators.reshape import attach_columns
 from cohortcast.plans import costs, panel
 from cohortcast.runtime import small_table
 from tests.samples import NAN, persons, random_persons
@@ -88,15 +87,6 @@ def test_undefined_ratios_rank_last_and_a_row_with_both_flags_is_a_case(spark):
     assert rows_of(ranked.select("ratio_rank", "feature", "ratio")) == [(1, "b", 2.0), (2, "c", 2.0), (3, "a", None)]
 
 
-@pytest.mark.parametrize("how", ["left", "inner"])
-def test_salting_hot_keys_does_not_change_a_join(spark, how):
-    rows = spark.range(6000).selectExpr("id", "int(CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END) AS key")
-    other = spark.range(0, 3000, 7).selectExpr("id / 2 AS key", "-id AS partner")
-    assert rows_of(attach_columns(rows, other, ["key"], how)) == rows_of(
-        rows.join(other, "key", how).select("id", "key", "partner")
-    )
-
-
 def test_stacking_resolves_aliases_per_table_and_skips_bad_sources(spark, tmp_path, caplog):
     tables = {
         "both": small_table(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.operators import metrics
 from cohortcast.operators.features import flag_cost_paths
-from cohortcast.operators.reshape import attach_columns
+from cohortcast.operators.joins import attach_columns
 from cohortcast.operators.sampling import number_rows
 from cohortcast.operators.versions import latest_rows, merge_latest
 from cohortcast.sources.keyed_table import KeyedTable

@@ -3,7 +3,7 @@
 import pytest
 
 from cohortcast.operators.conversion import convert_archives
-from cohortcast.operators.reshape import attach_columns
+from cohortcast.operators.joins import salted_join
 from cohortcast.operators.sampling import number_rows, stratified_split
 from cohortcast.sources.layouts import read_layouts
 from tests.samples import VISITS_LAYOUT, archive_files, layout_files, zipped
@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, dying_once, rows_of
 @pytest.mark.parametrize(
     "operator",
     [
-        lambda rows: attach_columns(rows, rows.sparkSession.range(99).selectExpr("id AS key", "-id AS other"), ["key"]),
+        lambda rows: salted_join(rows, rows.sparkSession.range(99).selectExpr("id AS key", "-id AS other"), ["key"]),
         lambda rows: stratified_split(rows, "label", "id"),
         lambda rows: number_rows(rows.drop("id"), "number"),
     ],
