@@ -1,8 +1,9 @@
 """DataFrame helpers that the corpus operators share."""
 
 import string
-from collections.abc import Callable, Iterable, Sequence
-from contextvars import ContextVar
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortcast import filesystem
 from cohortcast.functions.sql import quoted
-from cohortcast.operators.reshape import attach_columns
+from cohortcast.operators.joins import attach_columns, merge_join
 from cohortcast.runtime import SMALL_TABLE_ROWS, materialize, session_settings, shared_folder
 from cohortcast.sources.tables import read_table, table_path
 
@@ -94,19 +95,25 @@ def store(frame: DataFrame, label: str) -> DataFrame:
         return materialize(frame, _WORK_FOLDER.get() + label)
 
 
+@contextmanager
+def work_folder(spark: SparkSession) -> Iterator[None]:
+    """Tables that are stored inside this block go to a new folder, which is removed at its end."""
+    with filesystem.draft_folder(spark, shared_folder(spark), "work") as folder:
+        outer = _WORK_FOLDER.set(f"{folder.name}/")
+        try:
+            yield
+        finally:
+            _WORK_FOLDER.reset(outer)
+
+
 def stored(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Decorate a function of a table: its result is stored, and the tables that it stored on the way are removed."""
 
     @wraps(step)
     def run(table: DataFrame, *arguments, **settings) -> DataFrame:
-        spark = table.sparkSession
-        with filesystem.draft_folder(spark, shared_folder(spark), "work") as folder:
-            outer = _WORK_FOLDER.set(f"{folder.name}/")
-            try:
-                result = step(table, *arguments, **settings)
-            finally:
-                _WORK_FOLDER.reset(outer)
-            return store(result, step.__name__.lstrip("_"))
+        outside = copy_context()
+        with work_folder(table.sparkSession):
+            return outside.run(store, step(table, *arguments, **settings), step.__name__.lstrip("_"))
 
     return run
 
@@ -114,15 +121,13 @@ def stored(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 def look_up(frame: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a stored table that has one short row per key, however often ``frame`` repeats a key.
 
-    The table is counted: a small one is broadcast, and a large one is joined with the hot keys salted.
+    The table is measured: a small one is broadcast, and a large one is joined with the hot keys salted.
     """
-    if table.count() <= SMALL_TABLE_ROWS:
-        return frame.join(F.broadcast(table), list(keys), how)
-    return attach_columns(frame, table, keys, how)
+    return attach_columns(frame, table, keys, how, SMALL_TABLE_ROWS)
 
 
 def join_by_document(frame: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join a table with one row per ``DOCUMENT_KEY``. It grows with the corpus, and its compressed size, by which
     Spark would judge it, does not bound the lists in it. So it is never broadcast.
     """
-    return frame.join(findings.hint("merge"), DOCUMENT_KEY, how)
+    return merge_join(frame, findings, DOCUMENT_KEY, how)
