@@ -1,12 +1,16 @@
 """Slow and obvious versions of the corpus operators."""
 
+import hashlib
 import math
+import os
 import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from fractions import Fraction
-from itertools import combinations
+from itertools import accumulate, combinations
 
+import sentencepiece
+import tokenizers
 import xxhash
 
 
@@ -139,3 +143,80 @@ def url_score(url: str, training: dict[bool, list[str]], order: int, min_count:
 
     ratios = [log_probability(True, at) - log_probability(False, at) for at in ngrams(url)]
     return sum(ratios) / len(ratios)
+
+
+def phrase_counts(rows: Iterable[tuple[str | None, str | None]], max_words: int = 4) -> Counter:
+    """From pairs of language and text: how often each (language, words) occurs. No words stand for any word."""
+    counts = Counter()
+    for lang, text in rows:
+        for piece in re.split(r"[.,;:!?\n-\r]", (text or "").encode().lower().decode()):
+            found = re.findall(r"[^ \t]+", piece)
+            for start in range(len(found)):
+                for end in range(start, min(start + max_words, len(found)) + 1):
+                    counts["und" if lang is None else lang, tuple(found[start:end])] += 1
+    return counts
+
+
+def collocations(rows: Iterable[tuple[str | None, str | None]], min_count: int, n_top: int) -> list[tuple]:
+    """Sorted rows of language, rank, phrase, its count, the counts of its parts and of all words, and score."""
+    counts = phrase_counts(rows)
+    candidates = {key: count for key, count in counts.items() if len(key[1]) > 1 and count >= min_count}
+    fragments = {
+        (lang, phrase[start:end])
+        for (lang, phrase), count in candidates.items()
+        for start, end in combinations(range(len(phrase) + 1), 2)
+        if end - start < len(phrase) and 100 * count >= 80 * counts[lang, phrase[start:end]]
+    }
+    scored = []
+    for lang, phrase in candidates.keys() - fragments:
+        count = counts[lang, phrase]
+        cuts = [(counts[lang, phrase[:cut]], counts[lang, phrase[cut:]]) for cut in range(1, len(phrase))]
+        scores = [2_000_000 * count // sum(parts) for parts in cuts]
+        scored.append((lang, -min(scores), -count, " ".join(phrase).encode(), *cuts[scores.index(min(scores))]))
+    ranks, result = Counter(), []
+    for lang, score, count, phrase, left, right in sorted(scored):
+        ranks[lang] += 1
+        result.append((lang, ranks[lang], phrase.decode(), -count, left, right, counts[lang, ()], -score))
+    return [row for row in result if row[1] <= n_top]
+
+
+def aligned_tokens(texts: Sequence[str | None]) -> list[tuple[list[tuple[list, list]], list[tuple[int, int]]]]:
+    """Per text, encoded whole by the two libraries: its groups of ids, and the id pair of each link."""
+    folder = os.environ["TOKENIZER_DIR"]
+    first = tokenizers.Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    first.encode_special_tokens = True
+    second = sentencepiece.SentencePieceProcessor(model_file=f"{folder}/piece_bpe_32k.model")
+
+    def piece_bytes(token: int) -> bytes:
+        piece = second.id_to_piece(token)
+        return bytes([int(piece[1:-1], 16)]) if re.fullmatch("<0x..>", piece) else piece.replace("▁", " ").encode()
+
+    results = []
+    for text in texts:
+        a, b = first.encode(f" {text}", add_special_tokens=False).ids, second.encode(text or "")
+        if not text or b"".join(map(piece_bytes, b)) != f" {text}".encode():
+            results.append(([], []))
+            continue
+        # An entry of the byte-level vocabulary has one character per byte.
+        sizes = [len(first.id_to_token(token)) for token in a], [len(piece_bytes(token)) for token in b]
+        a_at, b_at = ([number for number, size in enumerate(own) for _ in range(size)] for own in sizes)
+        ends = sorted(set(accumulate(sizes[0])) & set(accumulate(sizes[1])))
+        spans = zip([0, *ends], ends, strict=False)
+        groups = [(a[a_at[start] : a_at[end - 1] + 1], b[b_at[start] : b_at[end - 1] + 1]) for start, end in spans]
+        results.append((groups, [(a[i], b[j]) for i, j in set(zip(a_at, b_at, strict=True))]))
+    return results
+
+
+def alignment_summaries(texts: Sequence[str | None]) -> list[tuple]:
+    """Per text: tokens of each side, groups, links, best links, the sum of their counts, and the groups' digest."""
+    aligned = aligned_tokens(texts)
+    counts = Counter(pair for _, links in aligned for pair in set(links))
+    highest = {a: count for (a, _), count in reversed(counts.most_common())}
+    rows = []
+    for groups, links in aligned:
+        written = ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups)
+        n_tokens = [sum(len(group[side]) for group in groups) for side in (0, 1)]
+        n_best = sum(counts[pair] == highest[pair[0]] for pair in links)
+        digest = hashlib.sha256(written.encode()).hexdigest() if groups else ""
+        rows.append((*n_tokens, len(groups), len(links), n_best, sum(map(counts.get, links)), digest))
+    return rows
