@@ -108,16 +108,21 @@ def record(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def slices(batch: pa.Array) -> Iterator[slice]:
+    """Consecutive rows of texts or lists that have about ``SLICE_LENGTH`` bytes or items together."""
+    measure = pc.list_value_length if pa.types.is_list(batch.type) else pc.binary_length
+    starts = offsets_of(measure(batch).fill_null(0).to_numpy())[:-1]
+    cuts = np.append(np.flatnonzero(changes(starts // SLICE_LENGTH)), len(batch))
+    return map(slice, cuts[:-1], cuts[1:])
+
+
 def apply_to_slices(column: Column, schema: str, start_task: Callable[[], Callable[[pa.Array], pa.Array]]) -> Column:
     """Map a column of texts or lists slice by slice, with the function that ``start_task`` makes for each task."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = start_task()
         for batch in batches:
-            measure = pc.list_value_length if pa.types.is_list(batch.type) else pc.binary_length
-            starts = offsets_of(measure(batch).fill_null(0).to_numpy())[:-1]
-            cuts = np.append(np.flatnonzero(changes(starts // SLICE_LENGTH)), len(batch))
-            for first, end in zip(cuts[:-1], cuts[1:], strict=True):
-                yield work(batch[first:end])
+            for rows in slices(batch):
+                yield work(batch[rows])
 
     return F.arrow_udf(apply, schema)(column)

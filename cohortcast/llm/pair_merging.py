@@ -93,13 +93,18 @@ class MergeRules:
 class PieceCache:
     """Remembers what ``compute`` gave for the pieces that a task has met most often."""
 
-    def __init__(self, compute: Callable[[pa.Array], pa.ListArray], capacity: int = CACHED_PIECES):
+    def __init__(
+        self,
+        compute: Callable[[pa.Array], pa.Array],
+        capacity: int = CACHED_PIECES,
+        result_type: pa.DataType = pa.list_(pa.int32()),
+    ):
         self.compute, self.capacity = compute, capacity
         self.pieces = pa.array([], pa.large_string())
-        self.results = pa.array([], pa.list_(pa.int32()))
+        self.results = pa.array([], result_type)
         self.uses = np.zeros(0, np.int64)
 
-    def results_for(self, pieces: pa.LargeStringArray) -> pa.ListArray:
+    def results_for(self, pieces: pa.LargeStringArray) -> pa.Array:
         n_known = len(self.pieces)
         # A dictionary lists values in order of appearance, so the known pieces keep their numbers.
         coded = pa.concat_arrays([self.pieces, pieces]).dictionary_encode()
