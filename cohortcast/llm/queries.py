@@ -1,4 +1,4 @@
-"""The corpus operators with their production settings, as jobs over a folder's ``documents`` and ``pages``."""
+"""The corpus operators with their production settings, as jobs over a folder's ``documents``, ``pages`` and ``labels``."""
 
 import hashlib
 import os
@@ -6,19 +6,26 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.llm.arrays import Ragged, bytes_of, items_of, record
 from cohortcast.llm.byte_bpe import ByteVocabulary, encode_text
+from cohortcast.llm.collocations import mine_collocations, top_collocations
 from cohortcast.llm.fingerprints import as_hex, count_neighbours, fingerprint_documents
-from cohortcast.llm.frames import add_fields, read_documents, store, text_or_empty
+from cohortcast.llm.frames import add_fields, read_documents, store, stored, text_or_empty
 from cohortcast.llm.licenses import scan_licenses
 from cohortcast.llm.line_dedup import remove_repeated_lines
+from cohortcast.llm.link_counts import RATINGS, count_linked_pairs, rate_links
 from cohortcast.llm.mixing import cyclic_weights, plan_mixture
 from cohortcast.llm.near_duplicates import group_near_duplicates
 from cohortcast.llm.quality import COUNTS, QualityRules, judge_quality
+from cohortcast.llm.quality_classifier import fit_quality_model, score_quality
+from cohortcast.llm.rule_ensemble import RuleEnsemble
+from cohortcast.llm.segment_tokenizers import ByteLevelTokenizer, PieceTokenizer, Tokenizer
 from cohortcast.llm.substring_dedup import remove_repeated_substrings
+from cohortcast.llm.token_alignment import align_text, align_tokens, written_groups
 from cohortcast.llm.token_counts import PieceVocabulary, count_tokens, longest_prefix_within
 from cohortcast.llm.url_filter import UrlRule, filter_urls
 from cohortcast.sources.tables import read_table
@@ -28,6 +35,8 @@ MAX_BIT_DISTANCE = 2
 HAMMING_RADIUS = 3
 MIN_REPEAT_BYTES = 50
 CONTEXT_TOKENS = 4096
+GOOD_SCORE = 0.7
+TOP_COLLOCATIONS = 2000
 URL_RULES = (
     UrlRule("block", "net", "/"),
     UrlRule("allow", "example.net", "/en/"),
@@ -44,6 +53,13 @@ def piece_vocabulary(tokenizer_dir: str | None = None) -> PieceVocabulary:
     return PieceVocabulary.from_file(_tokenizer_file(tokenizer_dir, "piece_bpe_32k.model"))
 
 
+def tokenizer_pair(tokenizer_dir: str | None = None) -> tuple[Tokenizer, Tokenizer]:
+    return (
+        ByteLevelTokenizer.from_file(_tokenizer_file(tokenizer_dir, "byte_bpe_50k.json")),
+        PieceTokenizer.from_file(_tokenizer_file(tokenizer_dir, "piece_bpe_32k.model")),
+    )
+
+
 def _tokenizer_file(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
@@ -147,3 +163,67 @@ def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = N
         (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
         longest_prefix_within(CONTEXT_TOKENS).cast("long").alias("n_chars_within_limit"),
     )
+
+
+def token_alignment(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    return summarize_alignment(read_documents(spark, sf_dir), *tokenizer_pair(tokenizer_dir))
+
+
+@stored
+def summarize_alignment(documents: DataFrame, a: Tokenizer, b: Tokenizer) -> DataFrame:
+    """Per row: the numbers of tokens and groups, the ratings of its links, and a SHA-256 digest of its groups.
+
+    A text without tokens has zeros and an empty digest. The summary is applied straight to the aligner's expression,
+    so only each document's distinct id pairs leave the Python worker and are stored for the corpus-wide counts.
+    """
+
+    def summarize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for aligned in batches:
+            n_a, n_b, n_groups = (items_of(aligned.field(name)).lengths for name in ("a_ids", "b_ids", "a_group_ends"))
+            digests = pc.if_else(n_groups > 0, _digests(bytes_of(written_groups(aligned))), "")
+            links = {name: aligned.field(name) for name in ("id_pairs", "pair_links")}
+            yield record(n_a=n_a, n_b=n_b, n_groups=n_groups, groups_sha256=digests, **links)
+
+    schema = "n_a long, n_b long, n_groups long, groups_sha256 string, id_pairs array<long>, pair_links array<int>"
+    summary = F.arrow_udf(summarize, schema)(align_text(text_or_empty(), a, b))
+    aligned = store(documents.select("doc_id", F.inline(F.array(summary))), "alignments")
+    rated = rate_links(aligned, count_linked_pairs(aligned))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", *RATINGS, "groups_sha256")
+
+
+def token_mapping(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """For each byte-level token id, the SentencePiece ids that overlap it and in how many documents they do."""
+    aligned = align_tokens(read_documents(spark, sf_dir), *tokenizer_pair(tokenizer_dir))
+    return count_linked_pairs(aligned).drop("id_pair")
+
+
+def _is_held_out() -> Column:
+    """A quarter of the ids. Their labels are never learned from, so they show how good the scores are."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def _quality_model(spark: SparkSession, sf_dir: str) -> RuleEnsemble:
+    return fit_quality_model(read_documents(spark, sf_dir), read_table(spark, sf_dir, "labels").where(~_is_held_out()))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is to be labelled good, by rules learned from three quarters of the labels."""
+    scored = score_quality(read_documents(spark, sf_dir), _quality_model(spark, sf_dir))
+    predicted = (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted, "objection")
+
+
+def learned_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rules behind the quality scores, with their weights. Saved, they can score other corpora."""
+    return _quality_model(spark, sf_dir).to_table(spark)
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations of two to four words.
+
+    ``a`` counts the phrase, ``l`` and ``r`` its parts at the weakest cut, and ``n`` all words of the language.
+    """
+    top = top_collocations(mine_collocations(read_documents(spark, sf_dir)), TOP_COLLOCATIONS)
+    counts = ("count AS a", "left_count AS l", "right_count AS r", "lang_words AS n")
+    return top.selectExpr("lang", "rank", "phrase", *counts, "score")

@@ -62,3 +62,37 @@ SELECT page_id, host, path, arg_max(rule_host || rule_path, length(rule_host ||
 FROM parsed LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
 GROUP BY ALL
 """
+
+PHRASE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\n-\r]'
+    )), '[^ \t]+') AS words
+    FROM documents
+), occurrences AS (
+    SELECT lang, unnest(list_transform(range(1, len(ahead) + 1), lambda size: ahead[:size])) AS words
+    FROM (SELECT lang, unnest(list_transform(words, lambda word, place: words[place:place + 3])) AS ahead FROM pieces)
+), frequent AS (
+    SELECT lang, words, count(*) AS f FROM occurrences GROUP BY ALL HAVING f >= 30
+), contained AS (
+    SELECT lang, words[span[1]:span[2]] AS words, max(f) AS longer
+    FROM (SELECT *, unnest([[1, 2], [2, 3], [3, 4], [1, 3], [2, 4]]) AS span FROM frequent) AS spans
+    WHERE span[2] <= len(spans.words) AND span != [1, len(spans.words)]
+    GROUP BY ALL
+), cuts AS (
+    SELECT lang, words, f AS a, unnest(range(1, len(words))) AS k
+    FROM frequent LEFT JOIN contained USING (lang, words)
+    WHERE 100 * coalesce(longer, 0) < 80 * f
+), scored AS (
+    SELECT cuts.lang, array_to_string(cuts.words, ' ') AS phrase, a, head.f AS l, tail.f AS r,
+        (2000000::HUGEINT * a // (l + r))::BIGINT AS score
+    FROM cuts
+    JOIN frequent AS head ON head.lang = cuts.lang AND head.words = cuts.words[:k]
+    JOIN frequent AS tail ON tail.lang = cuts.lang AND tail.words = cuts.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""

@@ -17,3 +17,8 @@ def piece_vocabulary():
 def without_broadcasts(monkeypatch):
     """Every lookup takes the way meant for tables too large to broadcast."""
     monkeypatch.setattr("cohortcast.llm.frames.SMALL_TABLE_ROWS", -1)
+
+
+@pytest.fixture(scope="session")
+def tokenizer_pair():
+    return queries.tokenizer_pair()

@@ -13,15 +13,25 @@ from cohortcast.llm.byte_bpe import encode_documents
 from cohortcast.llm.fingerprints import count_neighbours, fingerprint_documents
 from cohortcast.llm.licenses import scan_licenses
 from cohortcast.llm.line_dedup import remove_repeated_lines
+from cohortcast.llm.link_counts import count_linked_pairs, rate_links
 from cohortcast.llm.mixing import cyclic_weights, plan_mixture
 from cohortcast.llm.near_duplicates import group_near_duplicates
 from cohortcast.llm.quality import judge_quality
+from cohortcast.llm.quality_classifier import fit_quality_model, score_quality
 from cohortcast.llm.substring_dedup import remove_repeated_substrings
+from cohortcast.llm.token_alignment import align_tokens
 from cohortcast.llm.token_counts import count_tokens
 from cohortcast.llm.url_filter import filter_urls
 from cohortcast.runtime import materialize, small_table
 from tests.llm.samples import ODD_TEXTS, prose
 
+QUALITY = "int(length(text) > 20) AS quality"
+
+
+def rated(aligned):
+    return rate_links(aligned, count_linked_pairs(aligned), max_broadcast_pairs=100)
+
+
 OPERATORS = {
     "licences": scan_licenses,
     "near duplicates": group_near_duplicates,
@@ -33,9 +43,12 @@ OPERATORS = {
     "fingerprints": lambda rows: count_neighbours(fingerprint_documents(rows)),
     "substrings": remove_repeated_substrings,
     "token counts": lambda rows: count_tokens(rows, queries.piece_vocabulary()),
+    "alignment": lambda rows: rated(materialize(align_tokens(rows, *queries.tokenizer_pair()), "aligned")),
+    "classifier": lambda rows: score_quality(rows, fit_quality_model(rows, rows.selectExpr("doc_id", QUALITY))),
 }
 WORKING_NAMES = ("ordinal", "Digest", "input_0", "other_1", "_salt", "start", "source_key", "copy", "a.b", "c`d e")
 RESULT_NAMES = ("license", "fingerprint", "KEPT", "n_words", "host", "size", "n_lines", "removed_spans", "n_tokens")
+RESULT_NAMES += ("a_ids", "n_links", "Score")
 
 
 @pytest.fixture(scope="module")
