@@ -1,4 +1,4 @@
-"""Allow or block pages by their URL: by a rule where one fits, and otherwise by a model learned from the rules."""
+"""Allow or block pages by their URL: by a rule where one fits, and otherwise by a model of their characters."""
 
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions.sql import named
-from cohortcast.llm.frames import look_up, lower_ascii, restore, set_aside, stored, text_or_empty
-from cohortcast.llm.url_model import fit_url_model, url_key
+from cohortcast.llm.frames import lower_ascii, restore, set_aside, stored, text_or_empty
+from cohortcast.llm.url_model import UrlModel, fit_url_model, url_key
+from cohortcast.operators.joins import salted_join
 
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
@@ -25,12 +26,20 @@ class UrlRule(NamedTuple):
         return self.host + self.path
 
 
-def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], max_order: int = 5, block_above: float = 0.5) -> DataFrame:
+def filter_urls(
+    pages: DataFrame,
+    rules: Sequence[UrlRule],
+    max_order: int = 5,
+    block_above: float = 0.5,
+    labelled: DataFrame | None = None,
+    model: UrlModel | None = None,
+) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``score`` and ``reject_probability`` to a table with ``url``.
 
-    Of the rules that fit, the longest decides, and of equally long ones the first. The URLs so decided train the
-    model, which blocks any other whose probability is above ``block_above``. Unless the rules supply both classes
-    there is no model: score and probability are null, and URLs without a rule are allowed.
+    Of the rules that fit, the longest decides, and of equally long ones the first. A model blocks any other URL whose
+    probability is above ``block_above``. It is the given ``model``, or else is fitted on the ``labelled`` rows of
+    ``url`` and ``is_rejected``, or else on the URLs that the rules decide; those teach it only what the rules look at.
+    Without examples of both classes there is no model: score and probability are null, and such URLs are allowed.
 
     A null URL is an empty one. Without ``://`` host and path are empty, and the model judges the string as it is.
     Repeated URLs train once and get equal results. An empty table gives no rows, and a column named like a result is
@@ -44,17 +53,19 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], max_order: int = 5,
         F.regexp_extract(url, HOST_AND_PATH, 2).alias("path"),
     )
     ruled = parsed.withColumn("fit", _longest_fit(rules))
-    scored = look_up(ruled.select("*", url_key(F.col("url"))), _url_scores(ruled, max_order), ["url_key"])
+    scores = _url_scores(ruled, labelled, model, max_order)
+    scored = salted_join(ruled.select("*", url_key(F.col("url"))), scores, ["url_key"])
     predicted = F.when(F.col("reject_probability") > block_above, "block").otherwise("allow")
     judged = scored.withColumns({"rule": F.col("fit.name"), "verdict": F.coalesce("fit.verdict", predicted)})
     return restore(judged, pages, ["host", "path", "rule", "verdict", "score", "reject_probability"])
 
 
 @stored
-def _url_scores(ruled: DataFrame, max_order: int) -> DataFrame:
-    """Every distinct URL's score under the model of those that a rule fits; no rows if they make no model."""
-    decided = ruled.where("fit IS NOT NULL").selectExpr("url", "fit.verdict = 'block' AS is_rejected")
-    if model := fit_url_model(decided, max_order):
+def _url_scores(ruled: DataFrame, labelled: DataFrame | None, model: UrlModel | None, max_order: int) -> DataFrame:
+    """Every distinct URL's score; no rows if there is no model."""
+    if labelled is None:
+        labelled = ruled.where("fit IS NOT NULL").selectExpr("url", "fit.verdict = 'block' AS is_rejected")
+    if model := model or fit_url_model(labelled, max_order):
         return model.score(ruled)
     return ruled.limit(0).select(url_key(F.col("url")), *named(score="0D", reject_probability="0D"))
 

@@ -3,6 +3,8 @@
 Each class has a Markov model with Witten-Bell smoothing. Contexts seen too seldom are pruned, so the order varies
 from character to character. A URL's score is the mean log-likelihood difference per character, which held-out URLs
 calibrate into a probability.
+
+The tables of URLs, windows and n-grams all grow with the corpus, so they meet in sort-merge joins.
 """
 
 from dataclasses import dataclass, replace
@@ -11,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions.sql import named
-from cohortcast.llm.frames import look_up, store
+from cohortcast.llm.frames import lower_ascii, store
+from cohortcast.operators.joins import merge_join, salted_join
 from cohortcast.runtime import SMALL_TABLE_ROWS, shuffle_partitions
 
 CLASSES = ("accepted", "rejected")
@@ -53,8 +56,8 @@ class UrlModel:
         suffixes = windows.select("*", _suffixes(self.max_order))
         # Distinct n-grams share a context at most once per character, so these two joins have no hot key.
         wanted = suffixes.select("ngram").distinct().withColumn("context", _context())
-        evidence = wanted.join(self.contexts, "context").join(self.ngrams, "ngram", "left").fillna(0)
-        counted = look_up(suffixes, store(evidence, "ngram-evidence"), ["ngram"], "inner")
+        evidence = merge_join(merge_join(wanted, self.contexts, "context"), self.ngrams, "ngram", "left").fillna(0)
+        counted = salted_join(suffixes, store(evidence, "ngram-evidence"), ["ngram"], "inner")
         figures = [f"{label}{figure}" for label in CLASSES for figure in ("", "_total", "_types")]
         orders = F.sort_array(F.collect_list(F.struct(F.length("context").alias("order"), *figures)))
 
@@ -72,11 +75,12 @@ class UrlModel:
 def fit_url_model(examples: DataFrame, max_order: int = 5, min_context_count: int = 5) -> UrlModel | None:
     """Fit on all distinct rows of ``url`` and ``is_rejected``; None unless both classes have a training URL.
 
-    A hash holds a fifth of the URLs out. Their scores, taken as two bell curves of equal spread and weight, give the
-    calibration. If they lack a class or rank the classes wrongly, the score itself serves as the log-odds.
+    A-Z are lower-cased, and rows with a null are ignored. A hash holds a fifth of the URLs out. Their scores, taken as
+    two bell curves of equal spread and weight, give the calibration. If they lack a class or rank the classes wrongly,
+    the score itself serves as the log-odds.
     """
-    held_out = F.pmod(F.xxhash64("url"), HELD_OUT_PARTS) == 0
-    examples = store(examples.select("url", "is_rejected").distinct().withColumn("held_out", held_out), "url-examples")
+    examples = examples.select(lower_ascii(F.col("url")).alias("url"), "is_rejected").dropna().distinct()
+    examples = store(examples.withColumn("held_out", F.pmod(F.xxhash64("url"), HELD_OUT_PARTS) == 0), "url-examples")
     training, calibration = examples.where("NOT held_out"), examples.where("held_out")
     if training.select("is_rejected").distinct().count() < len(CLASSES):
         return None
@@ -94,7 +98,7 @@ def fit_url_model(examples: DataFrame, max_order: int = 5, min_context_count: in
 
 
 def _calibrated(model: UrlModel, examples: DataFrame) -> UrlModel:
-    scored = examples.select(url_key(F.col("url")), "is_rejected").join(model.score(examples), "url_key")
+    scored = merge_join(examples.select(url_key(F.col("url")), "is_rejected"), model.score(examples), "url_key")
     curves = scored.groupBy("is_rejected").agg(
         F.round(F.avg("score"), 9).alias("mean"), F.round(F.var_pop("score"), 9).alias("variance")
     )
@@ -114,7 +118,7 @@ def _join_ratios(positions: DataFrame, ratios: DataFrame) -> DataFrame:
     """
     is_frequent = F.col("n_uses") > (ratios.agg(F.sum("n_uses")).first()[0] or 0) / SMALL_TABLE_ROWS
     frequent = F.broadcast(ratios.where(is_frequent))
-    rare = positions.join(frequent, "window", "left_anti").join(ratios.where(~is_frequent), "window")
+    rare = merge_join(positions.join(frequent, "window", "left_anti"), ratios.where(~is_frequent), "window")
     return positions.join(frequent, "window").unionByName(rare)
 
 

@@ -1,6 +1,8 @@
 """All URLs are made up for the tests."""
 
+import math
 import random
+from statistics import mean, median, pvariance
 
 import pytest
 import xxhash
@@ -80,3 +82,27 @@ def test_without_examples_of_both_classes_only_rules_block(spark):
     judged = filter_urls(pages(spark, ["http://a.net/1", "http://a.net/2", "http://a.com/1"]), URL_RULES)
     expected = [(0, "block", None), (1, "block", None), (2, "allow", None)]
     assert rows_of(judged.select("page_id", "verdict", "score")) == expected
+
+
+def test_labelled_urls_give_the_probabilities_and_verdicts_worked_out_by_hand(spark):
+    draw = random.Random(3)
+    # One label in five is wrong, so that the probabilities lie between 0 and 1.
+    examples = {themed_url(draw, is_spam, "test"): is_spam != (draw.random() < 0.2) for is_spam in [True, False] * 40}
+    training, held_out = ({True: [], False: []} for _ in range(2))
+    for url, is_spam in examples.items():
+        (training if brute_force.signed(xxhash.xxh64_intdigest(url.encode(), 42)) % 5 else held_out)[is_spam].append(url)
+    rejected, accepted = ([brute_force.url_score(url, training, 2, 5) for url in own] for own in held_out.values())
+    slope = (mean(rejected) - mean(accepted)) / mean([pvariance(rejected), pvariance(accepted)])
+    urls = [themed_url(draw, is_spam, "test") for is_spam in [True, False] * 6]
+    distances = [brute_force.url_score(url, training, 2, 5) - mean(map(mean, (rejected, accepted))) for url in urls]
+    expected = [1 / (1 + math.exp(-slope * distance)) for distance in distances]
+
+    labelled = [(url.upper(), is_spam) for url, is_spam in examples.items()] + [(None, True), ("x", None)]
+    labelled, limit = small_table(spark, labelled, "url string, is_rejected boolean"), median(expected)
+    rows = sorted(filter_urls(pages(spark, urls), [], max_order=2, block_above=limit, labelled=labelled).collect())
+    assert [row.reject_probability for row in rows] == pytest.approx(expected, abs=1e-6)
+    assert [row.verdict for row in rows] == ["block" if probability > limit else "allow" for probability in expected]
+
+    at_limit = rows[0].reject_probability
+    again = sorted(filter_urls(pages(spark, urls), [], block_above=at_limit, model=fit_url_model(labelled, 2)).collect())
+    assert [row.verdict == "block" for row in again] == [row.reject_probability > at_limit for row in rows]
