@@ -62,10 +62,10 @@ def document_key() -> list[Column]:
     return [ordinal.alias("ordinal"), F.xxhash64(text_or_empty()).alias("digest")]
 
 
-def set_aside(table: DataFrame, *working: Column) -> DataFrame:
-    """An operator's working columns, beside the table's own under numbered names with which nothing clashes."""
-    inputs = [F.col(quoted(name)).alias(f"input_{number}") for number, name in enumerate(table.columns)]
-    return table.select(*inputs, *working)
+def set_aside(table: DataFrame, *working: Column | str, only: Sequence[str] | None = None) -> DataFrame:
+    """An operator's working columns, beside the table's own, or ``only`` some, under names that clash with nothing."""
+    own = table.columns if only is None else only
+    return table.select(*(F.col(quoted(name)).alias(f"input_{number}") for number, name in enumerate(own)), *working)
 
 
 def restore(working: DataFrame, table: DataFrame, results: Sequence[str]) -> DataFrame:

@@ -1,27 +1,59 @@
 """Mix sources to target weights by Sainte-Laguë apportionment of equal blocks of words.
 
 Blocks are seats. They go by highest quotients to sources, within a source to its districts, and within a district
-to its shards. A shard's documents stand in a ring in seeded order; the ring is cut into blocks, and the shard takes
-its quota of them from a seeded block on, going round again where a source is repeated. Taking neighbouring blocks
-cuts at most two documents of a shard. A shard holds a bounded number of distinct documents and a district a bounded
-number of shards, so a hot source is spread over many tasks.
+to its shards. What whole blocks leave over or take too much of a source's target is settled by a part block. A
+shard's documents stand in a ring in seeded order; the ring is cut into blocks, and the shard takes its quota of them
+from a seeded block on, going round again where a source is repeated.
+
+Taking neighbouring blocks cuts at most two documents of a shard, and these two describe its whole selection: any
+other document is taken according to whether its draw lies between theirs. Texts therefore meet one row per shard, and
+are never sorted. A shard holds a bounded number of distinct documents and a district a bounded number of shards, so
+a hot source is spread over many tasks.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortcast.llm.frames import BLANKS, WORD, document_key, look_up, restore, revise, set_aside, store, text_or_empty
+from cohortcast.functions.sql import named
+from cohortcast.llm.frames import (
+    BLANKS,
+    WORD,
+    document_key,
+    look_up,
+    restore,
+    revise,
+    set_aside,
+    store,
+    stored,
+    text_or_empty,
+)
+from cohortcast.operators.joins import merge_join
 
-SHARD_DOCUMENTS = 2048
 DISTRICT_SHARDS = 4096
-MAX_BLOCK_WORDS = 1024
-# Blocks shrink below their full size until the smallest target has this many, so that every source comes close.
-MIN_BLOCKS_PER_SOURCE = 500
 SHARD = ["source_key", "shard"]
 DISTRICT = ["source_key", "district"]
+PLAN_COLUMNS = ["size", "source_size", "target", "shard", "quota", "taken", "first_word"]
+
+
+@dataclass(frozen=True)
+class MixSettings:
+    """A mix has ``share`` times the corpus's words, and no source more than ``max_epochs`` times.
+
+    By default each source gives its target to the word, for which up to two documents per shard are cut. With
+    ``whole_documents`` none is: those two are rounded down or up, whichever way changes the shard's words least, and
+    so by at most half the longer of them. Either rule holds at every size of corpus.
+    """
+
+    share: float = 1.0
+    max_epochs: int = 3
+    seed: int = 0
+    block_words: int = 1024
+    shard_documents: int = 2048
+    whole_documents: bool = False
 
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
@@ -31,47 +63,22 @@ def cyclic_weights(documents: DataFrame, cycle: Sequence[float] = (1, 2, 3)) ->
     return documents.select("source").distinct().withColumn("weight", weight)
 
 
-def plan_mixture(
-    documents: DataFrame,
-    weights: DataFrame,
-    share: float = 1.0,
-    max_epochs: int = 3,
-    seed: int = 0,
-    block_words: int | None = None,
-    shard_documents: int = SHARD_DOCUMENTS,
-    tolerance: float = 0.0,
-) -> DataFrame:
-    """Decide how many words of which documents make up a mix of ``share`` times the corpus's words.
-
-    Sources share it by their ``weight``; one without a positive weight gets nothing. A target stops at
-    ``max_epochs`` times its source, and the excess is shared out again. Adds ``size`` (words), ``source_size``,
+def plan_mixture(documents: DataFrame, weights: DataFrame, **settings) -> DataFrame:
+    """Decide how many words of which documents make up a mix. ``settings`` are those of ``MixSettings``.
+
+    Sources share the mix by their ``weight``; one without a positive weight gets nothing. The excess of a source
+    that would pass its epochs is shared out again. In place of ``text`` come ``size`` (words), ``source_size``,
     ``target``, ``shard``, ``quota`` (that shard's blocks), ``taken``, the words that the mix takes of the document,
     repeats counted, and ``first_word``, from 0, where they begin. After the document's last word they go on with its
-    first. The result depends on the rows and the seed, never on their order or partitioning.
+    first. The result depends on the rows and the seed, never on their order or partitioning. Texts are read once.
 
-    With a ``tolerance``, the documents that a shard would cut are rounded to whole copies, provided that this
-    changes the words taken of the shard, and hence of its source, by no more than that share.
-
-    A null source is a source of its own. A null or wordless text has size 0 and is not taken. Repeated rows count
-    as so many documents, which may be taken differently. Equal quotients are settled by a hash of the source.
-    An empty table gives no rows, and a column named like a result is replaced.
+    A null source is a source of its own. A null or wordless text has size 0 and is not taken. Rows that repeat id
+    and text all count and are taken alike, so cutting them can miss the target by half a word each. Equal quotients
+    are settled by a hash of the source. An empty table gives no rows, and a column named like a result is replaced.
     """
-    counts = documents.groupBy(_source_key()).agg(F.ceil(F.count("*") / shard_documents).alias("n_shards"))
-    size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size")
-    rows = set_aside(documents, _source_key(), F.xxhash64(F.lit(seed), *document_key()).alias("draw"), size)
-    rows = look_up(rows, store(counts, "source-shards"), ["source_key"]).withColumn("shard", F.pmod("draw", "n_shards"))
-
-    shards = store(rows.groupBy(*SHARD).agg(F.sum("size").alias("shard_size")), "shard-sizes")
-    sources = _targets(shards, weights, share, max_epochs)
-    quotas = store(_quotas(sources, shards, block_words), "shard-quotas")
-
-    in_ring = Window.partitionBy(*SHARD).orderBy("draw").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # A hot source is many shards, so this join needs no salt and shares its shuffle with the window.
-    placed = rows.join(quotas, SHARD).withColumn("start", F.sum("size").over(in_ring) - F.col("size"))
-    planned = placed.withColumns(_words_in_selected_blocks(max_epochs, seed))
-    if tolerance:
-        planned = _round_to_whole_copies(planned, tolerance)
-    return restore(planned, documents, ["size", "source_size", "target", "shard", "quota", "taken", "first_word"])
+    rules, others = MixSettings(**settings), documents.drop("text")
+    sized = store(set_aside(documents, *_placement(rules), _size(), only=others.columns), "sizes")
+    return restore(_with_words_taken(sized, _select(sized, weights, rules), F.col("size")), others, PLAN_COLUMNS)
 
 
 def mix_documents(documents: DataFrame, weights: DataFrame, **settings) -> DataFrame:
@@ -79,8 +86,9 @@ def mix_documents(documents: DataFrame, weights: DataFrame, **settings) -> DataF
 
     Whole copies are unchanged. A copy that is taken in part holds just the words that the selected blocks cover.
     Where those are a document's tail and its head, each is a row, so that no text joins words that stood apart.
+    Texts are shuffled only if the shards are too many to broadcast.
     """
-    size, first, n_words = F.col("size"), F.col("first_word"), F.col("n_words")
+    rules, size, first, n_words = MixSettings(**settings), F.col("size"), F.col("first_word"), F.col("n_words")
     rest = F.col("taken") % size
 
     def piece(n_before: Column, length: Column) -> Column:
@@ -93,10 +101,13 @@ def mix_documents(documents: DataFrame, weights: DataFrame, **settings) -> DataF
     cut = F.array_join(F.slice(spaced_words, F.col("n_before") + 1, n_words), "")
     trimmed = F.when(F.col("n_before") > 0, F.ltrim(cut, F.lit(BLANKS))).otherwise(cut)
     text = F.when(n_words < size, trimmed).otherwise(F.col("text"))
+    # A document that is not at an end of the selection is only taken whole, so it may count as one word.
+    known_size = F.coalesce(F.col("edge.size"), text_or_empty().rlike(WORD).cast("long"))
 
     def take(rows: DataFrame) -> DataFrame:
-        chosen = plan_mixture(rows, weights, **settings).where("taken > 0")
-        return chosen.select("*", F.inline(pieces)).withColumn("text", text)
+        sized = store(rows.select(*_placement(rules), _size()), "sizes")
+        planned = _with_words_taken(rows.select("*", *_placement(rules)), _select(sized, weights, rules), known_size)
+        return planned.where("taken > 0").select("*", F.inline(pieces)).withColumn("text", text)
 
     return revise(documents, ["doc_id", "source"], take)
 
@@ -129,6 +140,30 @@ def _source_key() -> Column:
     return F.md5(F.coalesce(F.concat(F.lit("+"), F.col("source").cast("string")), F.lit(""))).alias("source_key")
 
 
+def _placement(rules: MixSettings) -> list[Column]:
+    """A document's source, and the seeded ``draw`` that gives it a shard and a place in that shard's ring."""
+    return [_source_key(), F.xxhash64(F.lit(rules.seed), *document_key()).alias("draw")]
+
+
+def _size() -> Column:
+    return F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size")
+
+
+def _with_shard(rows: DataFrame, shard_counts: DataFrame) -> DataFrame:
+    return look_up(rows, shard_counts, ["source_key"]).withColumn("shard", F.pmod("draw", "n_shards"))
+
+
+@stored
+def _select(sized: DataFrame, weights: DataFrame, rules: MixSettings) -> DataFrame:
+    """One row per shard: its source's figures, its quota, and the documents that open and close its selection."""
+    counts = sized.groupBy("source_key").agg(F.ceil(F.count("*") / rules.shard_documents).alias("n_shards"))
+    rows = _with_shard(sized.select("source_key", "draw", "size"), store(counts, "source-shards"))
+    shards = store(rows.groupBy(*SHARD, "n_shards").agg(F.sum("size").alias("shard_size")), "shard-sizes")
+    quotas = store(_quotas(_targets(shards, weights, rules.share, rules.max_epochs), shards, rules), "shard-quotas")
+    selections = _find_ends(rows, quotas, rules)
+    return _round_to_whole_copies(selections) if rules.whole_documents else selections
+
+
 def _targets(shards: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
     """One row per source with ``source_size`` and ``target``.
 
@@ -137,7 +172,7 @@ def _targets(shards: DataFrame, weights: DataFrame, share: float, max_epochs: in
     """
     sizes = shards.groupBy("source_key").agg(F.sum("shard_size").alias("source_size"))
     given = weights.groupBy(_source_key()).agg(F.sum("weight").cast("double").alias("weight"))
-    weighted = sizes.join(given, "source_key", "left").withColumn("weight", F.greatest("weight", F.lit(0.0)))
+    weighted = merge_join(sizes, given, "source_key", "left").withColumn("weight", F.greatest("weight", F.lit(0.0)))
 
     cap, weight = max_epochs * F.col("source_size"), F.col("weight")
     by_room = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source_key")
@@ -153,60 +188,96 @@ def _targets(shards: DataFrame, weights: DataFrame, share: float, max_epochs: in
     return levelled.select("source_key", "source_size", target.alias("target"))
 
 
-def _quotas(sources: DataFrame, shards: DataFrame, block_words: int | None) -> DataFrame:
-    """One row per shard with its source's figures, the ``block_words`` in use and its ``quota`` of blocks."""
-    everyone = Window.partitionBy()
-    fitting = F.floor(F.min(F.nullifzero("target")).over(everyone) / MIN_BLOCKS_PER_SOURCE)
-    block = F.lit(block_words) if block_words else F.least(F.greatest(fitting, F.lit(1)), F.lit(MAX_BLOCK_WORDS))
-    house = sources.withColumns({"block_words": block, "votes": F.col("target")}).withColumn(
-        "seats", F.round(F.sum("target").over(everyone) / F.col("block_words"))
-    )
-    by_source = apportion(house, [], "source_key")
+def _quotas(sources: DataFrame, shards: DataFrame, rules: MixSettings) -> DataFrame:
+    """One row per shard with its source's figures, its ``quota`` of blocks and the ``n_words`` that it gives."""
+    n_blocks = F.round(F.sum("target").over(Window.partitionBy()) / rules.block_words)
+    by_source = apportion(sources.withColumns({"votes": F.col("target"), "seats": n_blocks}), [], "source_key")
+    by_source = by_source.withColumn("n_words", F.round("target").cast("long"))
     placed = shards.withColumns({"district": F.expr(f"shard DIV {DISTRICT_SHARDS}"), "votes": F.col("shard_size")})
     districts = placed.groupBy(*DISTRICT).agg(F.sum("votes").alias("votes"))
-    by_district = _hand_down(by_source, districts, ["source_key"], "district")
-    return _hand_down(by_district, placed, DISTRICT, "shard").drop("district", "votes", "seats")
+    by_district = _hand_down(by_source, districts, ["source_key"], "district", rules)
+    return _hand_down(by_district, placed, DISTRICT, "shard", rules).drop("district", "votes", "seats")
 
 
-def _hand_down(apportioned: DataFrame, parties: DataFrame, house: Sequence[str], party: str) -> DataFrame:
-    """Make each ``quota`` already won the seats of a house, and apportion them among its parties."""
-    houses = apportioned.drop("votes", "seats").withColumnRenamed("quota", "seats")
-    return apportion(parties.join(houses, list(house)), house, party)
+def _hand_down(upper: DataFrame, parties: DataFrame, house: list[str], party: str, rules: MixSettings) -> DataFrame:
+    """Make each ``quota`` already won the seats of a house, and apportion them and its ``n_words`` among its parties.
 
+    The words by which whole blocks miss the house's are a part block. It goes to, or comes from, the party that is
+    furthest from its fair share, and only as far as that one has no room to the next.
+    """
+    houses = upper.drop("votes", "seats").withColumnsRenamed({"quota": "seats", "n_words": "house_words"})
+    won, members = apportion(merge_join(parties, houses, house), house, party), Window.partitionBy(*house)
+    cap = rules.max_epochs * F.col("votes")
+    in_blocks = F.least(F.col("quota") * rules.block_words, cap)
+    fair = F.try_divide("votes", F.sum("votes").over(members)) * F.col("house_words")
+    compared = won.withColumns({"missing": F.col("house_words") - F.sum(in_blocks).over(members), "fair": fair})
+
+    sign = F.when(F.col("missing") > 0, 1).otherwise(-1)
+    room = F.when(sign > 0, cap - in_blocks).otherwise(in_blocks)
+    in_turn = members.orderBy(sign * (in_blocks - F.col("fair")), party).rowsBetween(Window.unboundedPreceding, 0)
+    unsettled = F.greatest(F.abs("missing") - F.sum(room).over(in_turn) + room, F.lit(0))
+    settled = compared.withColumn("n_words", in_blocks + sign * F.least(unsettled, room))
+    return settled.drop("house_words", "missing", "fair")
+
+
+def _find_ends(rows: DataFrame, quotas: DataFrame, rules: MixSettings) -> DataFrame:
+    """To each shard's quota, add its whole ``laps`` and the stretch of the ring that is taken once more.
+
+    The stretch begins in the document ``opening``, ``wraps`` round the ring's end or not, and stops in ``closing``.
+    The rows that repeat a document stand in the ring as one, with all their ``words``.
+    """
+    ring, start, words = F.col("shard_size"), F.col("start"), F.col("words")
+    laps, rest = F.expr("n_words DIV greatest(shard_size, 1)"), F.expr("n_words % greatest(shard_size, 1)")
+    n_blocks = F.greatest(F.ceil(ring / rules.block_words), F.lit(1))
+    begin = F.pmod(F.xxhash64(F.lit(rules.seed), *SHARD), n_blocks) * rules.block_words
 
-def _words_in_selected_blocks(max_epochs: int, seed: int) -> dict[str, Column]:
-    """How far a document overlaps its shard's selected blocks, summed over the ring's laps, and from which word."""
-    ring, block = F.col("shard_size"), F.col("block_words")
-    n_blocks = F.greatest(F.ceil(ring / block), F.lit(1))
-    selected_from = F.pmod(F.xxhash64(F.lit(seed), *SHARD), n_blocks) * block
-    selected_to = selected_from + F.least(F.col("quota") * block, max_epochs * ring)
+    def overlap(offset: Column) -> Column:
+        return F.greatest(F.least(offset + words, begin + rest) - F.greatest(offset, begin), F.lit(0))
 
-    def add_lap(total: Column, lap: Column) -> Column:
-        start = F.col("start") + lap * ring
-        overlap = F.least(start + F.col("size"), selected_to) - F.greatest(start, selected_from)
-        return total + F.greatest(overlap, F.lit(0))
+    def document_at(position: Column, n_before: Column) -> Column:
+        taken = laps * words + overlap(start) + overlap(start + ring)
+        described = F.struct("draw", "size", "words", taken.alias("taken"), n_before.alias("n_before"))
+        return F.max(F.when(position.between(start, start + words - 1), described))
 
-    offset = selected_from - F.col("start")
-    return {
-        "taken": F.aggregate(F.sequence(F.lit(0), F.lit(max_epochs)), F.lit(0).cast("long"), add_lap),
-        "first_word": F.when(offset.between(0, F.col("size") - 1), offset).otherwise(0),
-    }
+    distinct = rows.groupBy(*SHARD, "draw").agg(*named(size="max(size)", words="sum(size)"))
+    in_ring = Window.partitionBy(*SHARD).orderBy("draw").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A hot source is many shards, so this join needs no salt and shares its shuffle with the window.
+    placed = merge_join(distinct, quotas, SHARD).withColumn("start", F.sum(words).over(in_ring) - words)
+    ends = placed.groupBy(*quotas.columns).agg(
+        document_at(begin, begin - start).alias("opening"),
+        document_at(F.try_mod(begin + rest, ring), F.lit(0).cast("long")).alias("closing"),
+    )
+    return ends.withColumns({"laps": laps, "wraps": begin + rest >= ring}).drop("n_words", "shard_size")
 
 
-def _round_to_whole_copies(planned: DataFrame, tolerance: float) -> DataFrame:
+def _round_to_whole_copies(selections: DataFrame) -> DataFrame:
     """Round each of a shard's one or two cut documents down or up, whichever way changes the shard's total least."""
-    shard, rest = Window.partitionBy(*SHARD), F.try_mod("taken", "size")
-    cut = F.when(rest > 0, F.struct("start", (-rest).alias("down"), (F.col("size") - rest).alias("up")))
-    ends = planned.withColumns(
-        {"one": F.min(cut).over(shard), "other": F.max(cut).over(shard), "shard_taken": F.sum("taken").over(shard)}
+
+    def change(end: str, upwards: bool) -> Column:
+        return F.expr(f"pmod(-{end}.taken, {end}.words)" if upwards else f"-pmod({end}.taken, {end}.words)")
+
+    def option(opening_up: bool, closing_up: bool) -> Column:
+        opening = change("opening", opening_up)
+        closing = F.when(F.expr("opening.draw != closing.draw"), change("closing", closing_up)).otherwise(0)
+        return F.struct(F.abs(opening + closing).alias("error"), opening.alias("opening"), closing.alias("closing"))
+
+    best = F.least(*(option(*ways) for ways in product((False, True), repeat=2)))
+    return selections.withColumns(
+        {end: F.col(end).withField("taken", F.col(end)["taken"] + best[end]) for end in ("opening", "closing")}
     )
 
-    def option(one_way: str, other_way: str) -> Column:
-        one = F.col("one")[one_way]
-        other = F.when(F.col("other") != F.col("one"), F.col("other")[other_way]).otherwise(0)
-        return F.struct(F.abs(one + other).alias("error"), one.alias("one"), other.alias("other"))
 
-    best = F.least(*(option(*ways) for ways in product(("down", "up"), repeat=2)))
-    change = F.when(cut == F.col("one"), best["one"]).otherwise(best["other"])
-    is_rounded = (rest > 0) & (best["error"] <= tolerance * F.col("shard_taken"))
-    return ends.withColumn("taken", F.col("taken") + F.when(is_rounded, change).otherwise(0))
+def _with_words_taken(rows: DataFrame, selections: DataFrame, size: Column) -> DataFrame:
+    """Add the shard's selection, and the ``size``, ``taken`` and ``first_word`` that follow from it and the draw."""
+    sharded = _with_shard(rows, selections.select("source_key", "n_shards").distinct())
+    edge = "CASE draw WHEN opening.draw THEN opening WHEN closing.draw THEN closing END"
+    joined = look_up(sharded, selections.drop("n_shards"), SHARD).withColumn("edge", F.expr(edge))
+    in_stretch = "IF(wraps, draw > opening.draw OR draw < closing.draw, draw > opening.draw AND draw < closing.draw)"
+    n_rows = "(edge.words DIV edge.size)"
+    return joined.withColumn("size", size).select(
+        "*",
+        *named(
+            taken=f"coalesce(bigint(round(edge.taken / {n_rows})), size * (laps + int({in_stretch})), 0)",
+            first_word=f"coalesce(edge.n_before DIV {n_rows}, 0)",
+        ),
+    )

@@ -7,12 +7,15 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from fractions import Fraction
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, takewhile
 
+import regex
 import sentencepiece
 import tokenizers
 import xxhash
 
+from cohortcast.llm import license_rules
+
 
 def words(text: str | None) -> list[str]:
     return re.findall(r"[^ \t-\r]+", text or "")
@@ -79,22 +82,24 @@ def repetition(text: str | None) -> dict[str, float]:
 
 
 def repeated_lines(
-    texts: Sequence[str | None], min_lines: int, long_line_chars: float = math.inf, shared_lines: bool = False
-) -> list[list[int]]:
-    """Per text, the numbers of the lines that lie in a run seen before or, if asked for, in an earlier text."""
-    seen, earlier_lines, removed = set(), set(), []
-    for text in texts:
-        stripped = [line.strip(" \t\v\f\r") for line in (text or "").split("\n")]
-        numbers = [number for number, line in enumerate(stripped) if line]
-        runs = [numbers[start : start + min_lines] for start in range(len(numbers) - min_lines + 1)]
-        runs += [[number] for number in numbers if len(stripped[number]) >= long_line_chars and min_lines > 1]
-        own = {number for number in numbers if shared_lines and stripped[number] in earlier_lines}
-        earlier_lines.update(stripped)
-        for run in runs:
-            content = tuple(stripped[number] for number in run)
-            own |= set(run) if content in seen else set()
-            seen.add(content)
-        removed.append(sorted(own))
+    texts: Sequence[str | None], min_lines: int, long_line_chars: float, frequent_documents: float
+) -> list[tuple[list[int], int]]:
+    """Per text, the numbers of the lines that go, and how many of them lie in a run that was seen before."""
+    by_text = [[line.strip(" \t\v\f\r") for line in (text or "").split("\n")] for text in texts]
+    holders = Counter(line for lines in by_text for line in set(lines))
+    frequent = {line for line, n in holders.items() if n >= frequent_documents and sum(map(str.isalpha, line)) >= 6}
+    seen_runs, seen_lines, removed = set(), set(), []
+    for lines in by_text:
+        numbers, in_runs, single = [number for number, line in enumerate(lines) if line], set(), set()
+        for run in (numbers[start : start + min_lines] for start in range(len(numbers) - min_lines + 1)):
+            content = tuple(lines[number] for number in run)
+            in_runs |= set(run) if content in seen_runs else set()
+            seen_runs.add(content)
+        for number in numbers:
+            if lines[number] in seen_lines and (len(lines[number]) >= long_line_chars or lines[number] in frequent):
+                single.add(number)
+            seen_lines.add(lines[number])
+        removed.append((sorted(in_runs | single), len(in_runs)))
     return removed
 
 
@@ -121,6 +126,13 @@ def sainte_lague(votes: Sequence[int], seats: int) -> list[int]:
     return held
 
 
+def words_of_ring(sizes: Sequence[int], begin: int, n_words: int) -> list[int]:
+    """Word by word: how many words each document of a ring gives to a stretch that may go round several times."""
+    owners = [number for number, size in enumerate(sizes) for _ in range(size)]
+    taken = Counter(owners[(begin + step) % len(owners)] for step in range(n_words))
+    return [taken[number] for number in range(len(sizes))]
+
+
 def url_score(url: str, training: dict[bool, list[str]], order: int, min_count: int) -> float:
     """The mean log-likelihood of a URL's characters under the rejected URLs, less that under the accepted ones."""
 
@@ -220,3 +232,80 @@ def alignment_summaries(texts: Sequence[str | None]) -> list[tuple]:
         digest = hashlib.sha256(written.encode()).hexdigest() if groups else ""
         rows.append((*n_tokens, len(groups), len(links), n_best, sum(map(counts.get, links)), digest))
     return rows
+
+
+def license_sentences(text: str | None) -> list[str]:
+    """The identifiers of a text's sentences, without any of the shortcuts that spare most texts a close look."""
+    identifiers = []
+    for number, part in enumerate(regex.split(license_rules.SPDX_TAG, (text or "").lower())):
+        if number % 2:
+            terms = regex.findall(r"[^\s()]+", part)
+            identifiers += [_spdx_identifier(term) for term in terms if term not in ("and", "or", "with")]
+            continue
+        ends = r"[.!?](?<!\b(?:[a-z]|co|corp|dr|inc|jr|llc|ltd|st)\.)[ \t-\r]|\n[^\p{L}\p{N}\n]*\n"
+        for sentence in regex.split(ends, part):
+            sentence = regex.sub("n['’]t|(?<=can)not", " not", sentence).replace("licenc", "licens")
+            found = regex.findall(r"[\p{L}\p{N}]+", sentence.replace("©", " copyright ").replace("+", " or later "))
+            if any(map(str.isalpha, sentence)) or "©" in sentence:
+                is_legal = regex.search(rf"\b(?:{license_rules.LEGAL_WORDS})\b", " ".join(found))
+                identifiers += _known_parts(" ".join(found)) or ["unknown" if is_legal else "other"]
+    return identifiers
+
+
+def _spdx_identifier(term: str) -> str:
+    for key in (term, regex.split(r"-\d|\+", term)[0]):
+        if key in license_rules.SPDX_NAMES:
+            return f"grant:{license_rules.SPDX_NAMES[key]}"
+    return "license_exception" if "exception" in term or term.endswith("-note") else "grant:NOASSERTION"
+
+
+def _known_parts(sentence: str) -> list[str]:
+    """At every word, try each known sentence, and then a grant with its names one by one."""
+    names = {name: pattern for name, (_, pattern) in license_rules.NAMES.items()}
+
+    def first_fit(patterns: dict[str, str], position: int, lead: str = "") -> tuple[str, int] | None:
+        for name, pattern in patterns.items():
+            if match := re.compile(rf"{lead}(?:{pattern})\b").match(sentence, position):
+                return name, match.end()
+        return None
+
+    found, position = [], 0
+    leads = {"denial": f"{license_rules.DENIAL} {license_rules.GRANT} ", "grant": f"{license_rules.GRANT} "}
+    for word in re.finditer(r"\S+", sentence):
+        if word.start() >= position and (fit := first_fit(license_rules.SENTENCES, word.start())):
+            found, position = [*found, fit[0]], fit[1]
+        for kind, lead in leads.items():
+            is_led = word.start() >= position and re.compile(lead).match(sentence, word.start())
+            fit = is_led and first_fit(names, word.start(), lead)
+            while fit:
+                found, position = [*found, f"{kind}:{fit[0]}"], fit[1]
+                fit = first_fit(names, position, f"{license_rules.NAME_SEPARATOR} ")
+    return found
+
+
+def licenses(text: str | None) -> tuple[list[str], str]:
+    """A text's licences and their category, by walking each rule along the list of its sentences."""
+    identifiers = license_sentences(text)
+    sequence: list = []
+    for name in identifiers:
+        open_run = takewhile(license_rules.PREAMBLE.__contains__, reversed(sequence))
+        sequence += [] if name in open_run else [name]
+    sequence.append("other")
+    for rule in license_rules.RULES:
+        for start in range(len(sequence) - 1, -1, -1):
+            end = start
+            for step in rule.sequence.split():
+                if sequence[end : end + 1] == [step.rstrip("?")]:
+                    end += 1
+                elif not step.endswith("?"):
+                    break
+            else:
+                while sequence[start - 1] in license_rules.PREAMBLE:
+                    start -= 1
+                while sequence[end] in license_rules.PREAMBLE + license_rules.CLOSING:
+                    end += 1
+                sequence[start:end] = [rule]
+    matched = [item for item in sequence if isinstance(item, license_rules.Rule)]
+    talks = set(identifiers) - {"other", "copyright", *license_rules.INCIDENTAL}
+    categories = sorted((rule.category for rule in matched), key=license_rules.CATEGORIES.index)
+    return list(dict.fromkeys(rule.license for rule in matched)), ["unknown" if talks else "none", *categories][-1]

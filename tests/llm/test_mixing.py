@@ -1,12 +1,14 @@
 import random
+import re
 from collections import Counter
+from itertools import product
 
 import pytest
 
 from cohortcast.llm.mixing import apportion, cyclic_weights, mix_documents, plan_mixture
 from cohortcast.runtime import small_table
 from tests.llm import brute_force
-from tests.support import rows_of, to_pandas
+from tests.support import physical_plan, rows_of, to_pandas
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -61,7 +63,7 @@ def test_the_mix_holds_just_the_planned_words_and_repeats_none_before_all_are_us
     taken = Counter(row.doc_id for row in mixed for _ in row.text.split())
     assert taken == Counter(dict(planned.select("doc_id", "taken").collect()))
     uses = Counter((row.source, word) for row in mixed for word in row.text.split())
-    assert Counter((source, n) for (source, _), n in uses.items()) == {("a", 1): 350, ("b", 2): 152, ("b", 3): 48}
+    assert Counter((source, n) for (source, _), n in uses.items()) == {("a", 1): 348, ("b", 2): 148, ("b", 3): 52}
 
 
 @pytest.mark.parametrize("share", [0.5, 0.9, 1.5])
@@ -78,10 +80,49 @@ def test_a_cut_document_gives_the_words_that_its_blocks_cover(spark, share):
         assert sorted(" ".join(pieces).split()) == sorted((text.split() * 3)[first : first + round(10 * share)])
 
 
-def test_a_tiny_source_beside_a_large_one_still_meets_its_target(spark):
+def test_a_tiny_source_beside_a_large_one_meets_its_target_and_leaves_the_blocks_their_size(spark):
     documents = corpus(spark, {"large": 30_000, "tiny": 1})
-    taken = plan_mixture(documents, cyclic_weights(documents)).groupBy("source").sum("taken")
-    assert dict(taken.collect()) == {"large": 299_980, "tiny": 30}
+    rows = to_pandas(plan_mixture(documents, cyclic_weights(documents)))
+    assert rows.groupby("source").taken.sum().to_dict() == {"large": 299_980, "tiny": 30}
+    shards = rows[rows.source == "large"].groupby("shard").agg({"quota": "first", "taken": "sum"})
+    assert shards.quota.sum() == round(300_010 / 1024)
+    assert (shards.taken != 1024 * shards.quota).sum() == 1, "one part block settles the remainder"
+
+
+@pytest.mark.parametrize("whole_documents", [False, True])
+def test_the_words_taken_equal_a_walk_round_each_ring(spark, whole_documents):
+    draw = random.Random(1)
+    sources = [f"s{number}" for number, n in enumerate([1, 1, 2, 2, 3, 5, 8, 13, 40, 150]) for _ in range(n)]
+    rows = [(number, "w " * draw.choice([0, 1, 5, 30, 200]), source) for number, source in enumerate(sources)]
+    documents = small_table(spark, rows, SCHEMA).selectExpr("*", "xxhash64(0, doc_id, xxhash64(text)) AS turn")
+    settings = {"share": 0.6, "block_words": 8, "shard_documents": 20, "whole_documents": whole_documents}
+    planned = plan_mixture(documents, cyclic_weights(documents), **settings)
+    exact = to_pandas(plan_mixture(documents, cyclic_weights(documents), **settings | {"whole_documents": False}))
+    rows = to_pandas(planned.selectExpr("*", "xxhash64(0, md5('+' || source), shard) AS lot")).sort_values("turn")
+
+    for key, n_words in exact.groupby(["source", "shard"]).taken.sum().items():
+        ring = rows.groupby(["source", "shard"]).get_group(key)
+        sizes = ring["size"].to_numpy()
+        begin = ring.lot.iloc[0] % max(-(-sizes.sum() // 8), 1) * 8
+        walked = brute_force.words_of_ring(sizes, begin, n_words)
+        if not whole_documents:
+            assert ring.taken.tolist() == walked
+            continue
+        ways = [{n - n % size, n + -n % size} if size else {0} for n, size in zip(walked, sizes, strict=True)]
+        assert tuple(ring.taken) in product(*ways)
+        assert abs(ring.taken.sum() - n_words) == min(abs(sum(way) - n_words) for way in product(*ways))
+
+
+def test_repeated_rows_all_count_and_are_taken_alike(spark):
+    documents = small_table(spark, [(1, "a b c d", "web")] * 500, SCHEMA)
+    planned = plan_mixture(documents, cyclic_weights(documents), share=1.5)
+    assert rows_of(planned.groupBy("source_size", "taken").count()) == [(2000, 6, 500)]
+
+
+def test_the_mix_does_not_shuffle_its_texts(spark):
+    documents = corpus(spark, {"a": 5, "b": 5})
+    mixed = mix_documents(documents, cyclic_weights(documents))
+    assert not re.search(r"\) Exchange\nInput .*\btext#", physical_plan(mixed))
 
 
 def test_a_hot_source_is_apportioned_district_by_district(spark, monkeypatch):
