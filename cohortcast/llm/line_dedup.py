@@ -4,12 +4,14 @@ Of every window of ``min_lines`` consecutive lines, the one with the least hash
 the same line, so every repeated run that long is guaranteed to share one (Schleimer, Wilkerson and Aiken, 2003).
 Each fingerprint is joined to its earliest position, never to all the others, and the match is extended both ways
 along the hashes of the lines around it. The matches of a long run's fingerprints overlap and so cover it whole.
-Winnowing promises nothing for a shorter repeat, so each line that may go by itself is a fingerprint too.
+
+A line that repeats alone is no run, and may be chance. Two narrow rules of their own delete those that are not.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast.functions.sql import named
 from cohortcast.llm.frames import (
     BLANKS,
     DOCUMENT_KEY,
@@ -27,58 +29,86 @@ from cohortcast.llm.frames import (
 )
 
 POSITION = [*DOCUMENT_KEY, "place"]
+# A short line with fewer letters, such as "}" or "else:", is structure and not boilerplate however many texts hold it.
+MIN_BOILERPLATE_LETTERS = 6
 
 
 def remove_repeated_lines(
-    documents: DataFrame, min_lines: int = 2, long_line_chars: int | None = 30, shared_lines: bool = True
+    documents: DataFrame, min_lines: int = 2, long_line_chars: int | None = 30, frequent_documents: int | None = 10
 ) -> DataFrame:
     """Delete from ``text`` every run of ``min_lines`` lines or more that starts at an earlier position too.
 
-    Earlier means in a smaller ``doc_id`` or higher up in the same text, judged on the input. A line of at least
-    ``long_line_chars`` characters is a whole sentence and counts as a run by itself. With ``shared_lines``, so does
-    a line of any length that an earlier document holds. The only repeat left is then a short line that recurs alone
-    within its first document, such as a refrain. Lines are compared without the white space around them; blank ones
-    neither count nor break a run, and they stay.
+    Earlier means in a smaller ``doc_id`` or higher up in the same text, judged on the input. Outside such runs, a line
+    that occurred earlier goes only if it has ``long_line_chars`` characters, or has ``MIN_BOILERPLATE_LETTERS`` letters
+    and ``frequent_documents`` documents hold it. None turns either rule off. Lines are compared without the white space
+    around them; blank ones neither count nor break a run, and they stay.
 
-    Adds ``n_lines``, ``n_removed_lines`` and ``removed_lines``, their numbers from 0. A text that loses nothing, null
-    included, is returned as it was. Rows that repeat both id and text are one document and are all treated alike;
-    other ties are ordered by a hash of the text, and null ids come last. An empty table gives no rows, and a column
-    named like a result is replaced.
+    Adds ``n_lines``, ``removed_lines`` (their numbers from 0) and ``n_removed_lines``, of which ``n_run_lines`` lie in
+    runs and ``n_single_lines`` do not. A text that loses nothing, null included, is returned as it was. Rows that
+    repeat both id and text are one document and are all treated alike; other ties are ordered by a hash of the text,
+    and null ids come last. An empty table gives no rows, and a column named like a result is replaced.
     """
     if min_lines < 1:
         raise ValueError("A run needs at least one line")
-    deletions = _repeated_places(documents, min_lines, long_line_chars, shared_lines)
-    joined = join_by_document(set_aside(documents, *document_key()), deletions)
-    return _delete(restore(joined, documents, ["removed_lines"]))
+    deletions = _repeated_places(documents, min_lines, long_line_chars, frequent_documents)
+    joined = join_by_document(set_aside(documents, *document_key()), deletions).fillna({"n_run_lines": 0})
+    return _delete(restore(joined, documents, ["removed_lines", "n_run_lines"]))
 
 
-def drop_repeated_lines(documents: DataFrame, **settings) -> DataFrame:
-    """The texts of ``remove_repeated_lines`` in the input's columns, without those that lost their last word."""
-    has_rest = (F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD)
+def drop_repeated_lines(documents: DataFrame, min_words: int = 1, **settings) -> DataFrame:
+    """The texts of ``remove_repeated_lines`` in the input's columns, without those that it cut below ``min_words``."""
+    has_words = F.col("text").rlike(f"^(?:[{BLANKS}]*+{WORD}+){{{min_words}}}")
+    has_rest = (F.col("n_removed_lines") == 0) | has_words
     return revise(documents, ["doc_id"], lambda rows: remove_repeated_lines(rows, **settings).where(has_rest))
 
 
 @stored
 def _repeated_places(
-    documents: DataFrame, min_lines: int, long_line_chars: int | None, shared_lines: bool
+    documents: DataFrame, min_lines: int, long_line_chars: int | None, frequent_documents: int | None
 ) -> DataFrame:
-    """Per document that loses lines: their places among its non-blank lines, as ``removed_lines``."""
-    fingerprints = _winnow(text_or_empty(), min_lines, long_line_chars, shared_lines)
-    occurrences = store(documents.select(*document_key(), F.inline(fingerprints)), "line-fingerprints")
-    matches = _extend_from_earliest(occurrences, min_lines)
-    rematches = _extend_from_earliest(store(_unmatched_windows(matches, min_lines), "line-windows"), min_lines)
-
-    run = f"IF(n_above + 1 + n_below >= {min_lines}, sequence(place - n_above, place + n_below), NULL)"
-    goes_alone = "is_long OR is_shared" if shared_lines else "is_long"
-    matched_places = f"explode(coalesce({run}, IF({goes_alone}, array(place), NULL))) AS place"
-    places = matches.unionByName(rematches).selectExpr(*DOCUMENT_KEY, matched_places)
-    return places.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set("place")).alias("removed_lines"))
-
-
-def _winnow(text: Column, width: int, long_line_chars: int | None, every_line: bool) -> Column:
-    """A text's fingerprints. Each has its ``place`` among the non-blank lines, the hashes of ``width - 1`` lines on
-    either side as ``context`` (0 beyond the text), and in ``windows`` where those that chose it start in the context.
+    """Per document that loses lines: their places among its non-blank lines, and how many of them lie in runs."""
+    described = _describe_lines(text_or_empty(), min_lines, long_line_chars)
+    lines = store(documents.select(*document_key(), F.inline(described)), "line-hashes")
+    in_runs = _run_places(_window_minima(lines), min_lines).withColumn("run_place", F.col("place"))
+    places = in_runs.unionByName(_single_places(lines, frequent_documents), allowMissingColumns=True)
+    return places.groupBy(*DOCUMENT_KEY).agg(
+        *named(removed_lines="sort_array(collect_set(place))", n_run_lines="bigint(size(collect_set(run_place)))")
+    )
+
+
+def _window_minima(lines: DataFrame) -> DataFrame:
+    return lines.where("size(windows) > 0").select(*POSITION, "fingerprint", "context", "windows")
+
+
+def _run_places(minima: DataFrame, width: int) -> DataFrame:
+    """The position of every line in a repeated run, at least once."""
+    matches = _extend_from_earliest(minima, width)
+    rematches = _extend_from_earliest(_unmatched_windows(matches, width), width)
+    runs = matches.unionByName(rematches).where(f"n_above + 1 + n_below >= {width}")
+    return runs.selectExpr(*DOCUMENT_KEY, "explode(sequence(place - n_above, place + n_below)) AS place")
+
+
+def _single_places(lines: DataFrame, frequent_documents: int | None) -> DataFrame:
+    """Every position but the earliest of each long line, and of each frequent one."""
+
+    def earliest(occurrences: DataFrame, min_count: int) -> DataFrame:
+        counted = occurrences.groupBy("fingerprint").agg(F.min(F.struct(*POSITION)), F.count("*"))
+        return counted.toDF("fingerprint", "first", "n").where(F.col("n") >= min_count).drop("n")
+
+    repeated = earliest(lines.where("is_long"), 2)
+    if frequent_documents:
+        short = lines.where("is_worded AND NOT is_long")
+        holders = short.groupBy("fingerprint", *DOCUMENT_KEY).agg(F.min("place").alias("place"))
+        repeated = repeated.unionByName(earliest(holders, frequent_documents))
+    found = look_up(lines.select(*POSITION, "fingerprint"), store(repeated, "single-lines"), ["fingerprint"], "inner")
+    return found.where(F.struct(*POSITION) > F.col("first")).select(*POSITION)
+
+
+def _describe_lines(text: Column, width: int, long_line_chars: int | None) -> Column:
+    """A text's non-blank lines. Each has its ``place`` among them, the hashes of ``width - 1`` lines on either side
+    as ``context`` (0 beyond the text), and in ``windows`` where those whose minimum it is start in the context.
     """
+    enough_letters = rf"^(?:\P{{L}}*+\p{{L}}){{{MIN_BOILERPLATE_LETTERS}}}"
 
     def fingerprints(lines: Column, hashes: Column) -> Column:
         def describe(own: Column, place: Column) -> Column:
@@ -96,10 +126,10 @@ def _winnow(text: Column, width: int, long_line_chars: int | None, every_line: b
                 F.array(*(F.coalesce(line, F.lit(0)) for line in around.values())).alias("context"),
                 F.array_compact(F.array(*windows)).alias("windows"),
                 F.coalesce(F.length(lines[place]) >= F.lit(long_line_chars), F.lit(False)).alias("is_long"),
+                lines[place].rlike(enough_letters).alias("is_worded"),
             )
 
-        found = F.transform(hashes, describe)
-        return found if every_line else F.filter(found, lambda line: line["is_long"] | (F.size(line["windows"]) > 0))
+        return F.transform(hashes, describe)
 
     def hashed(lines: Column) -> Column:
         return bind(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: fingerprints(lines, hashes))
@@ -112,9 +142,7 @@ def _trimmed(line: Column) -> Column:
 
 
 def _extend_from_earliest(occurrences: DataFrame, width: int) -> DataFrame:
-    """The later occurrences of each fingerprint, with how many lines above and below agree with its earliest one,
-    and as ``is_shared`` whether that lies in another document.
-    """
+    """The later occurrences of each fingerprint, with how many lines above and below agree with its earliest one."""
     firsts = occurrences.groupBy("fingerprint").agg(
         F.min(F.struct(F.struct(*POSITION).alias("position"), "context")).alias("first"), F.count("*").alias("n")
     )
@@ -129,8 +157,7 @@ def _extend_from_earliest(occurrences: DataFrame, width: int) -> DataFrame:
             agreeing = F.when((own != first) | (own == 0), distance - 1).otherwise(agreeing)
         return agreeing
 
-    is_shared = F.struct(*DOCUMENT_KEY) != F.col("first.position").dropFields("place")
-    matches = later.withColumns({"n_above": extension(-1), "n_below": extension(1), "is_shared": is_shared})
+    matches = later.withColumns({"n_above": extension(-1), "n_below": extension(1)})
     return store(matches.drop("first"), "line-matches")
 
 
@@ -162,5 +189,6 @@ def _delete(documents: DataFrame) -> DataFrame:
             "text": F.when(F.size(removed) > 0, bind(lines, rest)).otherwise(F.col("text")),
             "n_lines": F.when(text_or_empty() == "", 0).otherwise(F.size(lines)).cast("long"),
             "n_removed_lines": F.size(removed).cast("long"),
+            "n_single_lines": F.size(removed) - F.col("n_run_lines"),
         }
     )

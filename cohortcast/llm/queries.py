@@ -128,9 +128,9 @@ def _digests(rows: Ragged) -> pa.Array:
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document without the lines of earlier ones, and without its own repeated runs and sentences."""
+    """Each document without the runs of lines, the long lines and the frequent lines that occurred before."""
     cleaned = remove_repeated_lines(read_documents(spark, sf_dir))
-    return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
+    return cleaned.select("doc_id", "n_lines", "n_removed_lines", "n_run_lines", "n_single_lines", "text")
 
 
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:

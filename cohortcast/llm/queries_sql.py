@@ -9,22 +9,27 @@ WITH lines AS (
     FROM (SELECT doc_id, number, regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS content FROM lines)
     WHERE content != ''
 ), runs AS (
-    SELECT doc_id, place, 2 AS length, [content, lead(content) OVER text] AS run
-    FROM filled WINDOW text AS (PARTITION BY doc_id ORDER BY place) QUALIFY run[2] IS NOT NULL
+    SELECT doc_id, place, [content, lead(content) OVER (PARTITION BY doc_id ORDER BY place)] AS run
+    FROM filled QUALIFY run[2] IS NOT NULL
+), found AS (
+    SELECT doc_id, unnest([place, place + 1]) AS place, true AS in_run
+    FROM (FROM runs QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1)
     UNION ALL
-    SELECT doc_id, place, 1, [content] FROM filled WHERE length(content) >= 30
+    SELECT doc_id, place, false FROM filled
+    QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, place) > 1 AND (
+        length(content) >= 30
+        OR len(regexp_extract_all(content, '\pL')) >= 6 AND count(DISTINCT doc_id) OVER (PARTITION BY content) >= 10
+    )
 ), repeated AS (
-    SELECT DISTINCT doc_id, unnest(range(place, place + length)) AS place
-    FROM (FROM runs QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1)
-    UNION
-    SELECT doc_id, place FROM filled QUALIFY doc_id > min(doc_id) OVER (PARTITION BY content)
+    SELECT doc_id, place, bool_or(in_run) AS in_run FROM found GROUP BY ALL
 ), rebuilt AS (
-    SELECT doc_id, count(*) AS n_lines, count(place) AS n_removed_lines,
+    SELECT doc_id, count(*) AS n_lines, count(place) AS n_removed, count(*) FILTER (in_run) AS n_in_runs,
         coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (place IS NULL), '') AS text
     FROM lines LEFT JOIN (FROM filled JOIN repeated USING (doc_id, place)) USING (doc_id, number)
     GROUP BY doc_id
 )
-SELECT doc_id, coalesce(n_lines, 0) AS n_lines, coalesce(n_removed_lines, 0) AS n_removed_lines,
+SELECT doc_id, coalesce(n_lines, 0) AS n_lines, coalesce(n_removed, 0) AS n_removed_lines,
+    coalesce(n_in_runs, 0) AS n_run_lines, n_removed_lines - n_run_lines AS n_single_lines,
     coalesce(rebuilt.text, documents.text) AS text
 FROM documents LEFT JOIN rebuilt USING (doc_id)
 """

@@ -1,30 +1,47 @@
+import math
 import random
 
 import pytest
 
+from cohortcast.llm import line_dedup, queries
 from cohortcast.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
 from cohortcast.runtime import small_table
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, column_by_id, documents
 from tests.support import rows_of
 
-LONG_RUNS_ONLY = {"min_lines": 3, "long_line_chars": 200, "shared_lines": False}
+LONG_RUNS_ONLY = {"min_lines": 3, "long_line_chars": 200, "frequent_documents": None}
 
 
-def test_by_default_only_a_short_refrain_within_its_first_document_may_repeat(spark):
+def test_by_default_a_lone_line_goes_only_if_it_is_long_or_frequent(spark):
     sentence, refrain = "s" * 30, "r" * 29
     cases = [
-        ("a\nb\nc", "a\nb\nc"),
-        ("x\na\nb\ny", "x\ny"),
-        ("k\n c\r\n\nl\nc", "k\n\nl"),
-        ("b", ""),
-        ("m\nn\n-\nm\nn", "m\nn\n-"),
-        (f"{sentence}\nu\n{sentence}", f"{sentence}\nu"),
-        (f"{refrain}\nv\n{refrain}", f"{refrain}\nv\n{refrain}"),
-        (f"{refrain}\nw\n{sentence}", "w"),
+        ("a\nb\nc", "a\nb\nc", 0, 0),
+        ("x\na\nb\ny", "x\ny", 2, 0),
+        ("k\n c\r\n\nl\nc", "k\n c\r\n\nl\nc", 0, 0),
+        ("m\nn\n-\nm\nn", "m\nn\n-", 2, 0),
+        (f"{sentence}\nu\n{sentence}", f"{sentence}\nu", 0, 1),
+        (f"{refrain}\nv\n{refrain}", f"{refrain}\nv\n{refrain}", 0, 0),
+        (f"{refrain}\nw\n {sentence}", f"{refrain}\nw", 0, 1),
+        (f"{sentence}\nu", "", 2, 0),
+        ("Read on.", "Read on.", 0, 0),
+        *((f"Read on.\n{n}\nIn nine texts\n{n}.\nRead on.", f"{n}\nIn nine texts\n{n}.", 0, 2) for n in range(9)),
+        *((code, code, 0, 0) for code in (f"if {n}:\nelse:\nf({n})\n}}" for n in range(50))),
     ]
-    cleaned = remove_repeated_lines(documents(spark, [before for before, _ in cases]))
-    assert column_by_id(cleaned, "text") == [after for _, after in cases]
+    cleaned = remove_repeated_lines(documents(spark, [case[0] for case in cases]))
+    expected = [(number, *case[1:]) for number, case in enumerate(cases)]
+    assert rows_of(cleaned.select("doc_id", "text", "n_run_lines", "n_single_lines")) == expected
+
+
+def test_the_job_finds_its_runs_by_the_window_minima_alone(spark, tmp_path, monkeypatch):
+    def removed() -> list[int]:
+        return column_by_id(queries.deduplicated_lines(spark, str(tmp_path)), "n_removed_lines")
+
+    documents(spark, ["home\nnews\nshop\none", "two\nhome\nnews\nshop"]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert removed() == [0, 3]
+    minima = line_dedup._window_minima
+    monkeypatch.setattr(line_dedup, "_window_minima", lambda lines: minima(lines).limit(0))
+    assert removed() == [0, 0]
 
 
 def test_later_runs_go_and_short_matches_stay(spark):
@@ -51,13 +68,14 @@ def test_a_run_is_found_although_each_of_its_lines_first_stood_elsewhere(spark):
 
 
 @pytest.mark.parametrize("min_lines", [1, 2, 3, 5])
-@pytest.mark.parametrize("shared_lines", [False, True])
-def test_winnowing_loses_no_run(spark, min_lines, shared_lines):
+@pytest.mark.parametrize("frequent_documents", [None, 3])
+def test_winnowing_loses_no_run(spark, min_lines, frequent_documents):
     draw = random.Random(min_lines)
-    lines = ["", " ", "a long line", *map(str, range({1: 400, 2: 30, 3: 9, 5: 3}[min_lines]))]
+    lines = ["", " ", "a long line", "worded", *map(str, range({1: 400, 2: 30, 3: 9, 5: 2}[min_lines]))]
     texts = [*ODD_TEXTS, *("\n".join(draw.choices(lines, k=draw.randrange(14))) for _ in range(120))]
-    cleaned = remove_repeated_lines(documents(spark, texts), min_lines, long_line_chars=10, shared_lines=shared_lines)
-    assert column_by_id(cleaned, "removed_lines") == brute_force.repeated_lines(texts, min_lines, 10, shared_lines)
+    cleaned = remove_repeated_lines(documents(spark, texts), min_lines, 10, frequent_documents)
+    found = [row[1:] for row in rows_of(cleaned.select("doc_id", "removed_lines", "n_run_lines"))]
+    assert found == brute_force.repeated_lines(texts, min_lines, 10, frequent_documents or math.inf)
 
 
 def test_a_header_that_most_documents_share_stays_in_the_first(spark, without_broadcasts):
