@@ -7,11 +7,17 @@ version where the notice gives none.
 
 from typing import NamedTuple
 
-# From the fewest restrictions on reuse to the most.
-CATEGORIES = ("public_domain", "permissive", "weak_copyleft", "copyleft", "restricted", "proprietary")
+# From the fewest restrictions on reuse to the most. Terms that are not known may be stricter than any open licence.
+CATEGORIES = ("public_domain", "permissive", "weak_copyleft", "copyleft", "unknown", "restricted", "proprietary")
 # Every sentence that is known or speaks of licensing holds one of these, so other text needs no closer look.
-CUES = ("licen", "copy", "©", "rights", "permission", "distribution", "software", "domain")
+CUES = ("licen", "copy", "©", "rights", "permission", "distribut", "software", "domain")
 CUES += ("under", "governed", "subject", "original code", "endorse")
+# How the other sentences of a file's header and of a disclaimer start. They matter only beside a sentence with a cue.
+HEADER_FIELD = (
+    "(?:original )?authors?|contributors?|maintainers?|contact|email|date|version|file(?:name)?|project|module"
+    "|description|created|modified|(?:written|maintained|developed) by|this [a-z]+ is (?:a )?part of"
+)
+NO_LIABILITY = "in no event (?:shall|will)"
 # A sentence that is not known but speaks of licensing is reported as unknown.
 LEGAL_WORDS = "licensed|licenses?|copyleft|sublicense"
 
@@ -56,6 +62,8 @@ _GNU_VERSIONS = {
     "GFDL-1.2": ("copyleft", _GFDL + _version(1, 2)),
 }
 _OR_LATER = "(?: of the license)? or (?:at your option )?(?:any )?later"
+# A short name that could be another word counts only before one of these.
+_AS_NAME = "(?=$| (?:licenses?|or|and|nor|apache|bsd|gnu|[al]?gpl|isc|mit|mpl)\\b)"
 
 # How a grant may name each licence. Where two fit at one place in a sentence, the earlier wins.
 NAMES = {
@@ -67,13 +75,20 @@ NAMES = {
     "GFDL": ("copyleft", _GFDL),
     "Apache-2.0": ("permissive", f"apache{_LICENSE}{_version(2)}"),
     "Apache": ("permissive", "apache (?:software )?license"),
-    "MIT": ("permissive", "(?:mit|expat)(?: license|$| or | and )|(?<=identifier )mit"),
-    "ISC": ("permissive", "isc(?: license|$)|(?<=identifier )isc"),
+    "MIT-0": ("permissive", "mit 0|mit no attribution"),
+    "MIT": ("permissive", f"(?:mit|expat){_AS_NAME}"),
+    "ISC": ("permissive", f"isc{_AS_NAME}"),
+    "0BSD": ("permissive", "0bsd|zero clause bsd|bsd zero clause"),
+    "BSD-4-Clause": ("permissive", "bsd 4 clause|4 clause bsd|original bsd"),
     "BSD-3-Clause": ("permissive", "bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd"),
     "BSD-2-Clause": ("permissive", "bsd 2 clause|2 clause bsd|simplified bsd"),
     "BSD": ("permissive", "bsd (?:style )?license"),
     "BSL-1.0": ("permissive", "boost software license|bsl 1 0"),
-    "Zlib": ("permissive", "zlib license|(?<=identifier )zlib"),
+    "Zlib": ("permissive", f"zlib{_AS_NAME}"),
+    "HPND": ("permissive", "hpnd|historical permission notice and disclaimer"),
+    "PSF-2.0": ("permissive", "psf 2 0|(?:psf|python software foundation) license"),
+    "Artistic-2.0": ("weak_copyleft", f"artistic{_LICENSE}{_version(2)}"),
+    "Artistic-1.0": ("weak_copyleft", f"artistic{_LICENSE}{_version(1)}"),
     "MPL-2.0": ("weak_copyleft", f"(?:mozilla|mpl){_LICENSE}{_version(2)}"),
     "MPL-1.1": ("weak_copyleft", f"(?:mozilla|mpl){_LICENSE}{_version(1, 1)}"),
     "EPL-2.0": ("weak_copyleft", f"(?:eclipse|epl){_LICENSE}{_version(2)}"),
@@ -94,15 +109,40 @@ NAMES = {
         for major in (4, 3, None)
     },
 }
-_GRANTING = "licensed|released|distributed|available|published|provided|shared|modify it"
-GRANT = (
-    f"(?<!not )(?<!no longer )(?:(?:{_GRANTING}) under|governed by|subject to|license(?: identifier)?(?: or)?)"
-    "(?: the terms of)?(?: the| an?)?"
+_GRANTING = "licensed|released|(?:re)?distributed|available|published|provided|shared|used|modify it"
+_ARTICLE = "(?: the terms of)?(?: either(?: of)?| both)?(?: the| an?)?"
+# A grant is these words, a name, and any further names, each after a separator.
+GRANT = f"(?:(?:{_GRANTING}|but) under|governed by|subject to|license(?: identifier)?(?: or)?){_ARTICLE}"
+NAME_SEPARATOR = f"(?: licenses?| only){{0,2}}(?: and| or| nor| at your option){{0,3}}(?: under)?{_ARTICLE}"
+# A denial before a grant reverses it: a negation, and any words that only lead on to the grant's verb.
+_NEGATION = (
+    "not|never|neither|nor|no longer"
+    "|(?:no parts?|no portions?|none|nothing)(?: [^ ]+){0,8}? (?:is|are|was|were|may|can|shall|must)"
 )
+_LEADING_ON = f"be|been|being|to|yet|ever|or|nor|made|copied|modified|reproduced|sold|{_GRANTING}|(?!only )[a-z]+ly"
+DENIAL = f"(?:{_NEGATION})(?: (?:{_LEADING_ON})){{0,8}}"
+
+# An SPDX tag is read before normalising. Each term of its expression is a grant, whichever operator joins it.
+SPDX_TERM = r"[a-z0-9]++(?:[.:-][a-z0-9]++)*+\+?"
+SPDX_TAG = rf"spdx-licen[cs]e-identifier:([ \t(]*+{SPDX_TERM}(?:[ \t)]++(?:and|or|with)[ \t(]++{SPDX_TERM})*+)"
+SPDX_OPERATORS = ("and", "or", "with")
+# A term that only loosens the licence before it.
+SPDX_EXCEPTION = "exception|-note$"
+SPDX_NAMES = {
+    **{name.lower(): name for name in NAMES},
+    **{name.lower(): f"{name}-only" for name in _GNU_VERSIONS},
+    **{f"{name.lower()}+": f"{name}-or-later" for name in _GNU_VERSIONS},
+}
+# What a term is called that is not listed, even without its version.
+UNLISTED = "NOASSERTION"
 
 SENTENCES = {
     "copyright": "copyright (?:c |copyright )?[0-9]{4}",
     "all_rights_reserved": "all rights reserved",
+    "header_field": f"^(?:{HEADER_FIELD})",
+    "no_liability": f"^{NO_LIABILITY}",
+    "no_warranty": "distributed in the hope that it will be useful",
+    "received_a_copy": "you should have received a copy of the",
     "mit_permission": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_keep_notice": "the above copyright notice and this permission notice (?:including .{1,40} )?shall be included",
     "isc_permission": "permission to use copy modify and (?:or )?distribute this software for any purpose with or",
@@ -126,6 +166,7 @@ SENTENCES = {
     "obtain_a_copy": "you may obtain a copy of the license at",
     "as_is_basis": "software distributed under the license is distributed on an as is basis",
     "see_the_license": "see the license for the specific language",
+    "license_pointer": "^see (?:the |accompanying |file ){0,3}license|^https? (?:[a-z0-9]+ ){1,6}licenses?",
     "mpl_original_code": "the original code is",
     "mpl_portions": "portions created by",
     "psf_agreement": "this license agreement is between the python software foundation",
@@ -163,9 +204,14 @@ RULES = (
     *(Rule(name, category, f"title:{name} copyright? gnu_verbatim") for name, (category, _) in _GNU_VERSIONS.items()),
     Rule("Unlicense", "public_domain", "unlicense_release"),
     *(Rule(name, category, f"grant:{name}") for name, (category, _) in NAMES.items()),
+    Rule(UNLISTED, "unknown", f"grant:{UNLISTED}"),
     Rule("Public-Domain", "public_domain", "dedication"),
     Rule("All-Rights-Reserved", "proprietary", "all_rights_reserved"),
 )
-# A notice may open with these. "All rights reserved" is then part of it, and no licence of its own.
-# Rules see only the first of each in a run of them.
-PREAMBLE = ("copyright", "all_rights_reserved")
+# A notice may open with these, and go on with these and the closing sentences. "All rights reserved" is then part of
+# it, and no licence of its own. Rules see only the first of each in a run of preamble sentences.
+PREAMBLE = ("copyright", "all_rights_reserved", "header_field")
+CLOSING = ("as_is", "as_is_basis", "no_liability", "no_warranty", "license_exception")
+CLOSING += ("obtain_a_copy", "received_a_copy", "see_the_license", "license_pointer")
+# Sentences that do not by themselves speak of licensing.
+INCIDENTAL = ("header_field", "no_liability")

@@ -6,7 +6,7 @@ or out of order make no licence.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -23,6 +23,11 @@ ABBREVIATION = r"\b(?:[a-z]|co|corp|dr|inc|jr|llc|ltd|st)\."
 # A sentence ends with its punctuation, or at a line without letters or digits.
 SENTENCE_END = rf"[.!?](?<!{ABBREVIATION})\s|\n[^\p{{L}}\p{{N}}\n]*+\n"
 PREAMBLE_SENTENCE = f"(?:<(?:{'|'.join(license_rules.PREAMBLE)})>)"
+CLOSING_SENTENCE = f"(?:<(?:{'|'.join(license_rules.PREAMBLE + license_rules.CLOSING)})>)"
+INCIDENTAL_START = rf"^\W*+(?:{license_rules.HEADER_FIELD}|{license_rules.NO_LIABILITY})".replace(" ", r"\W++")
+# Variants, and what stands for them in a normalised sentence.
+SPELLINGS = {"licenc": "licens", "©": " copyright ", "+": " or later "}
+SPELLINGS |= {"n't": " not", "n’t": " not", "cannot": "can not"}
 UNKNOWN, OTHER = "unknown", "other"
 
 
@@ -32,13 +37,16 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = license_rules.RU
     Adds ``licenses`` in order of appearance, ``license`` and ``license_category`` for the most restrictive of them
     (of equals, the last by name), and ``license_sentences``, the identifiers found. A text that speaks of licensing
     but fits no rule has the category ``unknown``. Any other without a licence, null and empty included, has ``none``.
+    A negated grant declares nothing. Every term of an SPDX expression counts, and one that is not known is named
+    ``NOASSERTION``. Reserved rights belong to the notice beside them, and without one make a text proprietary.
+
     Each row is scanned alone, so ids, repeated rows and other columns play no part; a column named like a result is
     replaced.
     """
 
     def summary(identifiers: Column, licenses: Column) -> Column:
         strictest = F.array_max(F.transform(licenses, lambda name: _by_strictness(name, rules)))
-        evidence = F.array_remove(identifiers, OTHER)
+        evidence = F.filter(identifiers, lambda name: ~name.isin(OTHER, *license_rules.INCIDENTAL))
         unexplained = F.size(F.array_remove(evidence, "copyright")) > 0
         category = F.get(F.lit(list(license_rules.CATEGORIES)), strictest["strictness"])
         return F.struct(
@@ -55,11 +63,17 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = license_rules.RU
 
 def _sentence_identifiers(lower_text: Column) -> Column:
     def identifiers(sentence: Column) -> Column:
-        # A sentence without a letter, such as a clause's number, does not break a sequence.
-        plain = F.when(sentence.rlike(r"\p{L}"), F.array(F.lit(OTHER))).otherwise(F.array())
-        return F.when(_has_cue(sentence), bind(_normalised(sentence), _identify)).otherwise(plain)
+        expression = F.regexp_extract(sentence, license_rules.SPDX_TAG, 1)
+        return (
+            F.when(sentence.contains("spdx-") & (expression != ""), _spdx_terms(expression))
+            .when(_has_cue(sentence) | sentence.rlike(INCIDENTAL_START), bind(_normalised(sentence), _identify))
+            # A sentence without a letter, such as a clause's number, does not break a sequence.
+            .when(sentence.rlike(r"\p{L}"), F.array(F.lit(OTHER)))
+            .otherwise(F.array())
+        )
 
-    sentences = F.split(lower_text, SENTENCE_END)
+    tags_apart = F.regexp_replace(lower_text, license_rules.SPDX_TAG, "\n\n$0\n\n")
+    sentences = F.split(tags_apart, SENTENCE_END)
     return F.when(_has_cue(lower_text), F.flatten(F.transform(sentences, identifiers))).otherwise(F.array())
 
 
@@ -67,42 +81,65 @@ def _has_cue(lower_text: Column) -> Column:
     return reduce(or_, map(lower_text.contains, license_rules.CUES))
 
 
+def _spdx_terms(expression: Column) -> Column:
+    names = F.expr(literal(license_rules.SPDX_NAMES))
+
+    def identifier(term: Column) -> Column:
+        known = F.coalesce(*(F.try_element_at(names, key) for key in (term, F.regexp_replace(term, r"-\d.*|\+", ""))))
+        grant = F.concat(F.lit("grant:"), F.coalesce(known, F.lit(license_rules.UNLISTED)))
+        return F.when(known.isNull() & term.rlike(license_rules.SPDX_EXCEPTION), "license_exception").otherwise(grant)
+
+    terms = F.regexp_extract_all(expression, F.lit(license_rules.SPDX_TERM), 0)
+    return F.transform(F.filter(terms, lambda term: ~term.isin(*license_rules.SPDX_OPERATORS)), identifier)
+
+
 def _normalised(sentence: Column) -> Column:
-    for variant, standard in (("licenc", "licens"), ("©", " copyright "), ("+", " or later ")):
+    for variant, standard in SPELLINGS.items():
         sentence = F.replace(sentence, F.lit(variant), F.lit(standard))
     return F.trim(F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", " "))
 
 
 def _identify(sentence: Column) -> Column:
-    """The known sentences inside one, in their order. A missing full stop can run several together."""
-    grants = {f"grant:{name}": f"{license_rules.GRANT} (?:{text})" for name, (_, text) in license_rules.NAMES.items()}
+    """The known sentences inside one, from left to right. A missing full stop can run several together.
+
+    A grant gives ``grant:NAME`` for each licence that it lists, or ``denial:NAME`` if it is negated.
+    """
+    names = {name: pattern for name, (_, pattern) in license_rules.NAMES.items()}
+    any_name, denied = _any_of(names.values()), f"{license_rules.DENIAL} "
+    grant = f"(?:{denied})?{license_rules.GRANT} {any_name}(?:{license_rules.NAME_SEPARATOR} {any_name})*+"
+
+    def identifiers(found: Column) -> Column:
+        def listed(kind: Column) -> Column:
+            mentions = F.regexp_extract_all(found, F.lit(any_name), 0)
+            return F.transform(mentions, lambda mention: F.concat(kind, _name_of(mention, names)))
+
+        granted = bind(F.when(found.rlike(f"^{denied}"), "denial:").otherwise("grant:"), listed)
+        known = _name_of(found, license_rules.SENTENCES)
+        return bind(known, lambda name: F.when(name.isNull(), granted).otherwise(F.array(name)))
+
+    def in_order(matches: Column) -> Column:
+        stranger = F.when(sentence.rlike(_any_of([license_rules.LEGAL_WORDS])), UNKNOWN).otherwise(OTHER)
+        return F.when(F.size(matches) > 0, F.flatten(F.transform(matches, identifiers))).otherwise(F.array(stranger))
 
-    def positions(patterns: dict[str, str], first_number: int) -> Column:
-        starts = (F.regexp_instr(sentence, F.lit(_whole_words(pattern))).alias("at") for pattern in patterns.values())
-        return F.array(*(F.struct(start, F.lit(n).alias("number")) for n, start in enumerate(starts, first_number)))
+    return bind(F.regexp_extract_all(sentence, F.lit(_any_of([*license_rules.SENTENCES.values(), grant])), 0), in_order)
 
-    def names(found: Column) -> Column:
-        firsts = F.filter(found, lambda match, index: ~match["at"].eqNullSafe(F.get(found, index - 1)["at"]))
-        known = F.transform(firsts, lambda match: F.lit([*license_rules.SENTENCES, *grants])[match["number"]])
-        stranger = F.when(sentence.rlike(_whole_words(license_rules.LEGAL_WORDS)), UNKNOWN).otherwise(OTHER)
-        return F.when(F.size(found) > 0, known).otherwise(F.array(stranger))
 
-    granted = F.when(sentence.rlike(license_rules.GRANT), positions(grants, len(license_rules.SENTENCES)))
-    searched = F.concat(positions(license_rules.SENTENCES, 0), granted.otherwise(F.array()))
-    return bind(F.sort_array(F.filter(searched, lambda match: match["at"] > 0)), names)
+def _any_of(patterns: Iterable[str]) -> str:
+    return rf"\b(?:{'|'.join(patterns)})\b"
 
 
-def _whole_words(pattern: str) -> str:
-    return rf"\b(?:{pattern})\b"
+def _name_of(match: Column, patterns: Mapping[str, str]) -> Column:
+    """The name of the first pattern that fits the whole of a match."""
+    return F.coalesce(*(F.when(match.rlike(f"^(?:{pattern})$"), name) for name, pattern in patterns.items()))
 
 
 def _match_rules(identifiers: Column, rules: Sequence[Rule]) -> Column:
     """Write the sequence as ``<a><b>``, let each rule replace its matches by ``[licence]``, and read those off."""
     sequence = _collapse_preambles(F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">")))
-    preamble = f"{PREAMBLE_SENTENCE}*"
     for rule in rules:
         steps = (f"(?:<{re.escape(step.rstrip('?'))}>){'?' * step.endswith('?')}" for step in rule.sequence.split())
-        sequence = F.regexp_replace(sequence, preamble + "".join(steps), f"[{rule.license}]")
+        notice = f"{PREAMBLE_SENTENCE}*{''.join(steps)}{CLOSING_SENTENCE}*+"
+        sequence = F.regexp_replace(sequence, notice, f"[{rule.license}]")
     return F.array_distinct(F.regexp_extract_all(sequence, F.lit(r"\[([^\]]+)\]"), 1))
 
 

@@ -1,7 +1,10 @@
 """The notices are made up for the tests, from the licences' standard wording."""
 
-from cohortcast.llm.license_rules import Rule
+import random
+
+from cohortcast.llm.license_rules import NAMES, Rule
 from cohortcast.llm.licenses import scan_licenses
+from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, column_by_id, documents
 
 PERMISSION = """ * Copyright (c) 2019 Some Body.
@@ -22,6 +25,20 @@ MIT = """# Permission is hereby granted, free of charge, to any person
 #
 # The above copyright notice and this permission notice shall be included in all copies.
 """
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Software distributed under the License is distributed on an "AS IS" BASIS. See the License for the specific language.
+"""
+RESERVED = "Copyright 2020 Acme. All rights reserved.\n"
+TAG = "// SPDX-License-Identifier:"
+
+
+def verdicts(spark, texts) -> list[tuple[list[str], str]]:
+    rows = scan_licenses(documents(spark, texts)).collect()
+    return [(row.licenses, row.license_category) for row in sorted(rows)]
 
 
 def test_short_notices_are_recognised_in_any_spelling(spark):
@@ -132,3 +149,69 @@ def test_an_earlier_rule_uses_up_its_sentences_even_at_the_end_of_a_long_text(sp
     rules = [Rule("Both", "restricted", "grant:MIT copyright? grant:ISC"), Rule("One", "permissive", "grant:MIT")]
     text = "Nothing here. " * 20_000 + "Released under the MIT License. Released under the ISC License."
     assert column_by_id(scan_licenses(documents(spark, [text]), rules), "licenses") == [["Both"]]
+
+
+def test_every_term_of_an_expression_and_every_name_of_a_list_counts(spark):
+    cases = {
+        f"{TAG} MIT AND GPL-3.0-only": (["MIT", "GPL-3.0-only"], "copyleft"),
+        f"{TAG} (MIT OR Apache-2.0) AND (LGPL-2.1+) */ x": (["MIT", "Apache-2.0", "LGPL-2.1-or-later"], "weak_copyleft"),
+        f"{TAG} GPL-2.0 WITH Linux-syscall-note\n{RESERVED}": (["GPL-2.0-only"], "copyleft"),
+        f"{TAG} MIT AND LicenseRef-Our-Own": (["MIT", "NOASSERTION"], "unknown"),
+        f"{TAG} MIT\nand then\n{TAG} SSPL-1.0": (["MIT", "SSPL"], "restricted"),
+        "Licensed under MIT, Apache-2.0 or GPLv3.": (["MIT", "Apache-2.0", "GPL-3.0-only"], "copyleft"),
+        "Dual licensed under the MIT and GPL licenses.": (["MIT", "GPL"], "copyleft"),
+        "Released under MIT-0 or, at your option, under the 0BSD license.": (["MIT-0", "0BSD"], "permissive"),
+        **{f"{TAG} {name}": ([name], category) for name, (category, _) in NAMES.items()},
+    }
+    assert verdicts(spark, cases) == list(cases.values())
+
+
+def test_a_negated_grant_declares_no_licence(spark):
+    denials = (
+        "This file isn't licensed",
+        "It isn’t currently available",
+        "It was never released",
+        "It may not be distributed",
+        "It cannot be copied, modified or distributed",
+        "It is no longer published",
+        "It is neither licensed nor released",
+        "No part of this file may be used",
+    )
+    cases = {
+        **{f"{denial} under the MIT License or the GPL.": ([], "unknown") for denial in denials},
+        f"Not licensed under the MIT License. {RESERVED}": (["All-Rights-Reserved"], "proprietary"),
+        "It is not licensed under the MIT License but under the GPL.": (["GPL"], "copyleft"),
+        "It is not only released under the GPL.": (["GPL"], "copyleft"),
+        "It is not finished, and is released under the GPL.": (["GPL"], "copyleft"),
+    }
+    assert verdicts(spark, cases) == list(cases.values())
+
+
+def test_reserved_rights_belong_to_the_notice_on_either_side(spark):
+    cases = {
+        f"Licensed under the MIT License. {RESERVED}": (["MIT"], "permissive"),
+        f"{RESERVED}Author: Jo.\n{APACHE}": (["Apache-2.0"], "permissive"),
+        f"{APACHE}\n * Written by Jo.\n{RESERVED}": (["Apache-2.0"], "permissive"),
+        f"{RESERVED}This file is part of Something.\nReleased under the GPL.": (["GPL"], "copyleft"),
+        f"{MIT}{AS_IS}IN NO EVENT SHALL WE BE LIABLE.\n{RESERVED}": (["MIT"], "permissive"),
+        f"{MIT}The pictures are by others. {RESERVED}": (["MIT", "All-Rights-Reserved"], "proprietary"),
+    }
+    assert verdicts(spark, cases) == list(cases.values())
+
+
+def test_generated_notices_get_the_verdicts_of_a_plain_matcher(spark):
+    draw = random.Random(1)
+    blocks = [PERMISSION + SOURCE + BINARY, PERMISSION, SOURCE, ADVERTISING, ENDORSEMENT, AS_IS, MIT, APACHE, RESERVED]
+    blocks += ["Author: Jo.", "Nothing here.", "2.", "See the LICENSE file.", "Our licence is ours.", "© 2020 A"]
+    names = ["the MIT License", "MIT", "MIT-0", "GPLv2", "GPL-3.0+", "CC BY-NC 4.0", "the ISC licence", "our terms"]
+
+    def sentence() -> str:
+        listed = draw.choice([", ", " or ", " and under "]).join(draw.sample(names, draw.randint(1, 3)))
+        verb = draw.choice(["is", "is", "isn't", "may not be", "is not only"])
+        terms = draw.choice([" AND ", " or ", " WITH "]).join(draw.sample([*NAMES, "Own-1.0", "Font-exception"], 2))
+        return draw.choice([*blocks, *[f"It {verb} released under {listed}."] * 4, f"{TAG} {terms}"])
+
+    texts = [draw.choice([" ", "\n", "\n\n"]).join(sentence() for _ in range(draw.randint(1, 6))) for _ in range(300)]
+    expected = list(map(brute_force.licenses, [*texts, *ODD_TEXTS]))
+    assert verdicts(spark, [*texts, *ODD_TEXTS]) == expected
+    assert len({category for _, category in expected}) >= 7
