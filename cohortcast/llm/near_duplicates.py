@@ -28,7 +28,6 @@ from cohortcast.llm.frames import (
     DOCUMENT_KEY,
     bit_mask,
     document_key,
-    join_by_document,
     look_up,
     restore,
     set_aside,
@@ -36,28 +35,48 @@ from cohortcast.llm.frames import (
     stored,
     text_or_empty,
 )
-from cohortcast.runtime import shuffle_partitions, small_table
+from cohortcast.operators.joins import attach_columns, salted_join
+from cohortcast.runtime import small_table, task_count
 
 COVERING_RADIUS = 1
 SHINGLE_SEED = 42
 # A fingerprint has about 33, 680 and 10,600 anchors in reach at distances 1, 2 and 3, and 130,000 at 4.
 MAX_DISTANCE = 3
+COPIES_PER_TASK = 1_200_000
+# A document's key takes 16 bytes.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 @stored
-def group_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def group_near_duplicates(
+    documents: DataFrame, shingle_words: int = 3, max_distance: int = 2, originals: DataFrame | None = None
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``fingerprint``, ``component_id``, ``is_first`` and the document's key.
 
     Documents link if their fingerprints differ in at most ``max_distance`` bits. ``component_id`` is the smallest
     id that links reach, and ``is_first`` marks that document; of texts that share the id, the hash picks one.
     Null and wordless texts have fingerprint 0 and link like any other. A null id is a ``component_id`` only where
     the group has no other. Repeated rows get equal results, and an empty table gives none.
+
+    Deleting the lines that a near copy shares leaves a remnant that resembles nothing. ``originals``, the corpus
+    before such deletions, restores the links: its texts link like any other, though they get no row, and a document
+    links to the original that has its id and all its lines. Of originals that share an id, a hash picks that one.
     """
-    fingerprint = shingle_fingerprint(text_or_empty(), shingle_words).alias("fingerprint")
-    prints = store(documents.select("doc_id", *document_key(), fingerprint), "fingerprints")
-    roots = connected_components(anchor_links(prints.select("fingerprint"), max_distance))
 
-    rooted = look_up(prints, roots.toDF("fingerprint", "root"), ["fingerprint"])
+    def fingerprinted(table: DataFrame, *more: Column) -> DataFrame:
+        fingerprint = shingle_fingerprint(text_or_empty(), shingle_words).alias("fingerprint")
+        return store(table.select("doc_id", *document_key(), fingerprint, *more), "fingerprints")
+
+    if originals is None:
+        prints = fingerprinted(documents)
+        links = anchor_links(prints, max_distance)
+    else:
+        lines = F.transform(F.split(text_or_empty(), "\n"), lambda line: F.xxhash64(line)).alias("lines")
+        prints, earlier = fingerprinted(documents, lines), fingerprinted(originals, lines)
+        links = anchor_links(prints.union(earlier), max_distance).union(_links_to_originals(prints, earlier))
+    roots = connected_components(links)
+
+    rooted = look_up(prints.drop("lines"), roots.toDF("fingerprint", "root"), ["fingerprint"])
     members = store(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "members")
     own = F.struct(*DOCUMENT_KEY, "doc_id")
     groups = members.groupBy("root").agg(F.min(own).alias("first"), F.count("*").alias("n_members"))
@@ -68,13 +87,33 @@ def group_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dist
     )
 
 
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Keep exactly one row of each group of ``group_near_duplicates``, with all its columns, even if rows repeat."""
-    firsts = group_near_duplicates(documents, shingle_words, max_distance).where("is_first").select(*DOCUMENT_KEY)
+def _links_to_originals(prints: DataFrame, earlier: DataFrame) -> DataFrame:
+    by_id = earlier.groupBy("ordinal").agg(F.min_by(F.struct("fingerprint", "lines"), "digest").alias("original"))
+    is_remnant = "fingerprint != original.fingerprint AND size(array_except(lines, original.lines)) = 0"
+    remnants = salted_join(prints, by_id, ["ordinal"], "inner").where(is_remnant)
+    return remnants.selectExpr("fingerprint AS left", "original.fingerprint AS right")
+
+
+def drop_near_duplicates(
+    documents: DataFrame, shingle_words: int = 3, max_distance: int = 2, originals: DataFrame | None = None
+) -> DataFrame:
+    """Keep exactly one row of each group of ``group_near_duplicates``, with all its columns, even if rows repeat.
+
+    The texts meet only the keys of the documents that lose a row. They are not shuffled unless those are too many
+    to broadcast.
+    """
+    groups = group_near_duplicates(documents, shingle_words, max_distance, originals)
+    surplus = store(groups.groupBy(*DOCUMENT_KEY, "is_first").count().where("NOT is_first OR count > 1"), "surplus")
     details = F.struct(*(quoted(name) for name in documents.columns if name != "text")).cast("string")
-    rows = join_by_document(set_aside(documents, *document_key(), details.alias("details")), firsts, "left_semi")
-    numbered = rows.withColumn("copy", F.row_number().over(Window.partitionBy(*DOCUMENT_KEY).orderBy("details")))
-    return restore(numbered.where("copy = 1"), documents, [])
+    rows = set_aside(documents, *document_key(), details.alias("details"))
+    kept = attach_columns(rows, surplus.select(*DOCUMENT_KEY), DOCUMENT_KEY, "left_anti", MAX_BROADCAST_KEYS)
+
+    repeated_firsts = surplus.where("is_first").select(*DOCUMENT_KEY)
+    if not repeated_firsts.isEmpty():
+        copy = F.row_number().over(Window.partitionBy(*DOCUMENT_KEY).orderBy("details"))
+        copies = look_up(rows, repeated_firsts, DOCUMENT_KEY, "left_semi").withColumn("copy", copy)
+        kept = kept.unionByName(copies.where("copy = 1").drop("copy"))
+    return restore(kept, documents, [])
 
 
 def shingle_fingerprint(text: Column, shingle_words: int = 3) -> Column:
@@ -117,16 +156,21 @@ def anchor_links(fingerprints: DataFrame, max_distance: int = 2) -> DataFrame:
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"Anchor points serve distances from 0 to {MAX_DISTANCE}; block tables serve larger ones")
-    spark = fingerprints.sparkSession
-    # The copies far outweigh this table, so its partitions are not left to be merged by size.
-    distinct = fingerprints.distinct().repartition(shuffle_partitions(spark), F.xxhash64("fingerprint"))
-    placed = distinct.withColumn("syndrome", _syndrome(F.col("fingerprint"))).withColumn(
+    spark, by_syndrome = fingerprints.sparkSession, _steps_to_anchors(COVERING_RADIUS + max_distance)
+    distinct = store(fingerprints.select("fingerprint").distinct(), "distinct-fingerprints")
+    # The copies far outweigh this table, so they set the number of tasks. That also bounds the residents that a task
+    # holds in memory, which a hash join could not spill.
+    copies_of_each = sum(len(steps) for _, steps in by_syndrome) // (2 * BITS)
+    n_tasks = task_count(spark, distinct.count() * max(copies_of_each, 1), COPIES_PER_TASK)
+    dealt = distinct.repartition(n_tasks, F.xxhash64("fingerprint"))
+    placed = dealt.withColumn("syndrome", _syndrome(F.col("fingerprint"))).withColumn(
         "home", F.expr("IF(syndrome = 0, fingerprint, fingerprint ^ shiftleft(1L, syndrome))")
     )
-    steps = small_table(spark, _steps_to_anchors(COVERING_RADIUS + max_distance), "syndrome int, steps array<long>")
+    steps = small_table(spark, by_syndrome, "syndrome int, steps array<long>")
     copies = placed.join(F.broadcast(steps), "syndrome").select("fingerprint", "home", F.explode("steps").alias("step"))
     visitors = copies.where("(fingerprint ^ step) <= home").selectExpr("fingerprint AS left", "step")
-    residents = placed.selectExpr("fingerprint AS right", "home").hint("shuffle_hash")
+    visitors = visitors.repartition(n_tasks, F.expr("left ^ step"))
+    residents = placed.selectExpr("fingerprint AS right", "home").repartition(n_tasks, "home").hint("shuffle_hash")
 
     met = visitors.join(residents, F.expr(f"(left ^ step) = home AND bit_count(left ^ right) <= {max_distance}"))
     both_at_home = F.expr("bit_count(step) <= 1 AND step != 1")

@@ -8,7 +8,7 @@ from cohortcast.llm.near_duplicates import anchor_links, drop_near_duplicates, g
 from cohortcast.runtime import small_table
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, clustered_fingerprints, documents, edited, prose
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 
 @pytest.mark.parametrize("max_distance", [0, 1, 2, 3])
@@ -60,3 +60,12 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     rows = [(None, "p q r"), (7, "P q r"), (7, "P q r"), (7, "s t u"), (None, "v w x"), (9, None), (8, " ")]
     kept = drop_near_duplicates(small_table(spark, rows, "doc_id long, text string"))
     assert rows_of(kept) == [(None, "v w x"), (7, "P q r"), (7, "s t u"), (8, " ")]
+
+
+def test_a_remnant_links_through_the_original_that_it_was_cut_from(spark):
+    """The first three originals differ only in spacing and case. Row 2 has a line that its original lacks."""
+    originals = documents(spark, ["a b c\nd e f", "a b c\nD E F", "a b c d\ne f", "g h i\nj k l"])
+    rows = [(0, "a b c\nd e f"), (1, "D E F"), (2, "e f\nnew"), (3, "j k l"), (4, "J  K  L")]
+    kept = drop_near_duplicates(small_table(spark, rows, "doc_id long, text string"), originals=originals)
+    assert rows_of(kept) == [rows[0], rows[2], rows[3]]
+    assert "hashpartitioning" not in physical_plan(kept)
