@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions.sql import named
 from cohortcast.llm.frames import BITS, DOCUMENT_KEY, bind, document_key, look_up, store, stored, text_or_empty, words
+from cohortcast.operators.joins import merge_join
 
 KEY_BLOCKS = 3
 # Long words are rarer and say more, up to about this many characters.
@@ -77,14 +78,16 @@ def as_hex(fingerprint: Column) -> Column:
     return F.lpad(F.lower(F.hex(fingerprint)), BITS // 4, "0")
 
 
-def near_fingerprints(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
+def near_fingerprints(fingerprints: DataFrame, radius: int = 3, key_blocks: int = KEY_BLOCKS) -> DataFrame:
     """Each pair ``left`` < ``right`` of distinct ``fingerprint`` values at most ``radius`` bits apart, once.
 
     A key that many fingerprints share is cut into slices, and each pair of slices is compared by a task of its own.
+    Keys should outnumber fingerprints. At radius 3, three ``key_blocks`` give 20 tables with keys of 32 bits, and five
+    give 56 tables with keys of 40 bits.
     """
     keyed = fingerprints.select("fingerprint").dropna().distinct()
-    entries = keyed.select("fingerprint", F.posexplode(_table_keys(F.col("fingerprint"), radius)).alias("table", "key"))
-    entries = store(entries, "block-tables")
+    keys = _table_keys(F.col("fingerprint"), radius, key_blocks)
+    entries = store(keyed.select("fingerprint", F.posexplode(keys).alias("table", "key")), "block-tables")
     sizes = entries.groupBy("table", "key").agg(F.ceil(F.count("*") / SLICE_FINGERPRINTS).alias("n_slices"))
     crowded = store(sizes.where("n_slices > 1"), "crowded-keys")
     sized = look_up(entries, crowded, ["table", "key"]).fillna({"n_slices": 1})
@@ -96,17 +99,18 @@ def near_fingerprints(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
     highs = sized.select("table", "key", F.explode(downwards), own, "fingerprint").toDF(*tile, "high")
 
     low, high = F.col("low"), F.col("high")
-    first_table = F.array_position(_table_keys(low.bitwiseXOR(high), radius), F.lit(0).cast("long")) - 1
+    first_table = F.array_position(_table_keys(low.bitwiseXOR(high), radius, key_blocks), F.lit(0).cast("long")) - 1
     met_once = (F.col("low_slice") < F.col("high_slice")) | (low < high)
-    pairs = lows.join(highs, tile).where(met_once & (distance(low, high) <= radius) & (F.col("table") == first_table))
+    is_wanted = met_once & (distance(low, high) <= radius) & (F.col("table") == first_table)
+    pairs = merge_join(lows, highs, tile).where(is_wanted)
     return pairs.select(F.least(low, high).alias("left"), F.greatest(low, high).alias("right"))
 
 
-def _table_keys(fingerprint: Column, radius: int) -> Column:
+def _table_keys(fingerprint: Column, radius: int, key_blocks: int) -> Column:
     """For each table, the leading blocks of the permuted fingerprint."""
-    n_blocks = radius + KEY_BLOCKS
-    if not KEY_BLOCKS <= n_blocks <= BITS:
-        raise ValueError(f"The radius must be from 0 to {BITS - KEY_BLOCKS}")
+    n_blocks = radius + key_blocks
+    if not 2 <= key_blocks <= n_blocks <= BITS:
+        raise ValueError(f"A key needs two blocks or more, and the radius must be from 0 to {BITS - key_blocks}")
     edges = [BITS * block // n_blocks for block in range(n_blocks + 1)]
 
     def append_block(key: Column, block: int) -> Column:
@@ -114,24 +118,28 @@ def _table_keys(fingerprint: Column, radius: int) -> Column:
         bits = F.shiftrightunsigned(fingerprint, edges[block]).bitwiseAND(2**width - 1)
         return F.shiftleft(key, width).bitwiseOR(bits)
 
-    choices = combinations(range(n_blocks), KEY_BLOCKS)
+    choices = combinations(range(n_blocks), key_blocks)
     return F.array(*(reduce(append_block, blocks, F.lit(0).cast("long")) for blocks in choices))
 
 
-def count_neighbours(prints: DataFrame, radius: int = 3) -> DataFrame:
+def count_neighbours(prints: DataFrame, radius: int = 3, key_blocks: int = KEY_BLOCKS) -> DataFrame:
     """To stored rows of ``doc_id`` and ``fingerprint``, add ``n_near``, the number of other rows within ``radius``
     bits, and ``first_near_id``, the smallest id within it, the row's own included.
+
+    Repeated rows are each other's neighbours. A null fingerprint has none, and a null id is the first only where there
+    is no other. An empty table gives no rows, and a column named like a result is replaced.
     """
-    counted = look_up(prints.drop("n_near", "first_near_id"), _neighbourhoods(prints, radius), ["fingerprint"])
+    neighbourhoods = _neighbourhoods(prints, radius, key_blocks)
+    counted = look_up(prints.drop("n_near", "first_near_id"), neighbourhoods, ["fingerprint"])
     return counted.fillna({"n_near": 0}).withColumn("first_near_id", F.coalesce("first_near_id", "doc_id"))
 
 
 @stored
-def _neighbourhoods(prints: DataFrame, radius: int) -> DataFrame:
+def _neighbourhoods(prints: DataFrame, radius: int, key_blocks: int) -> DataFrame:
     """``n_near`` and ``first_near_id`` of each fingerprint whose rows have a neighbour."""
     holders = prints.groupBy("fingerprint").agg(F.count("*").alias("n_rows"), F.min("doc_id").alias("first_id"))
     holders = store(holders, "fingerprint-holders")
-    pairs = near_fingerprints(holders, radius)
+    pairs = near_fingerprints(holders, radius, key_blocks)
     links = pairs.selectExpr("stack(2, left, right, right, left) AS (centre, fingerprint)")
     around = look_up(store(links, "near-fingerprints"), holders, ["fingerprint"], "inner")
     reached = around.unionByName(holders.withColumn("centre", F.col("fingerprint")))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortcast.llm import fingerprints
+from cohortcast.llm.revisions import compare_revisions
 from cohortcast.runtime import small_table
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, clustered_fingerprints, column_by_id, documents, edited, prose
@@ -27,11 +28,13 @@ def test_likeness_falls_with_the_share_of_a_text_that_is_edited(spark):
     assert 1 == same >= close > 0.9 > far > unrelated
 
 
-@pytest.mark.parametrize(("radius", "slice_size"), [(0, 256), (3, 256), (3, 7), (5, 20)])
-def test_block_tables_find_every_near_pair_exactly_once(spark, monkeypatch, radius, slice_size):
+@pytest.mark.parametrize(
+    ("radius", "slice_size", "key_blocks"), [(0, 256, 3), (3, 256, 3), (3, 7, 3), (5, 20, 3), (2, 9, 5)]
+)
+def test_block_tables_find_every_near_pair_exactly_once(spark, monkeypatch, radius, slice_size, key_blocks):
     monkeypatch.setattr(fingerprints, "SLICE_FINGERPRINTS", slice_size)
     numbers = clustered_fingerprints(random.Random(radius), n_clusters=4, per_cluster=120)
-    pairs = fingerprints.near_fingerprints(small_table(spark, zip(numbers), "fingerprint long"), radius)
+    pairs = fingerprints.near_fingerprints(small_table(spark, zip(numbers), "fingerprint long"), radius, key_blocks)
     assert rows_of(pairs) == brute_force.near_pairs(numbers, radius)
 
 
@@ -52,3 +55,22 @@ def test_neighbours_include_copies_and_are_not_transitive(spark):
 def test_hex_has_sixteen_digits_whatever_the_sign(spark):
     digits = spark.range(1).select(*(fingerprints.as_hex(F.lit(number).cast("long")) for number in (0, 171, -2)))
     assert tuple(digits.first()) == ("0" * 16, "0" * 14 + "ab", "f" * 15 + "e")
+
+
+def test_revisions_are_compared_with_their_sources_and_controls(spark):
+    draw = random.Random(3)
+    source, control = prose(draw, 200), prose(draw, 200)
+    revised = edited(draw, source, 40)
+    rows = [("twice", revised, 0, 1)] * 2 + [("emptied", None, 0, 9), ("orphan", source, 9, 1)]
+    revisions = small_table(spark, rows, "doc_id string, text string, source_ordinal long, control_ordinal long")
+    digests = {"source_digest": F.xxhash64(F.lit(source)), "control_digest": F.xxhash64(F.lit(control))}
+    originals = documents(spark, [source, control])
+    compared = compare_revisions(originals.union(originals), revisions.withColumns(digests | {"n_near": F.lit(7)}))
+
+    own, after, other = map(brute_force.term_fingerprint, (source, revised, control))
+    to_revised, to_control, to_empty = (1 - ((own ^ bits) % 2**64).bit_count() / 64 for bits in (after, other, 0))
+    assert rows_of(compared) == [
+        ("emptied", own, 0, to_empty, None, 1, 0),
+        ("orphan", None, own, None, None, None, None),
+        *[("twice", own, after, to_revised, to_control, 1, 0)] * 2,
+    ]
