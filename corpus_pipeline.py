@@ -11,19 +11,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortcast import filesystem
 from cohortcast.cli import main
 from cohortcast.llm import queries
+from cohortcast.llm.frames import read_documents
 from cohortcast.llm.line_dedup import drop_repeated_lines
 from cohortcast.llm.mixing import cyclic_weights, mix_documents
 from cohortcast.llm.near_duplicates import drop_near_duplicates
-from cohortcast.llm.quality import drop_low_quality
+from cohortcast.llm.quality import QualityRules, drop_low_quality
 from cohortcast.llm.resuming import derive_once
 from cohortcast.runtime import scratch_folder, spread
 from cohortcast.sources.tables import table_path
 
-# The share by which a source's words may differ from its quota, so that documents stay whole.
-MIX_TOLERANCE = 0.01
-
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, null and empty texts among them.
@@ -34,34 +33,38 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete lines that occurred before, and drop the documents that this leaves without a word.
+    """Delete repeated runs of lines and repeated long or frequent lines, and drop the documents that this leaves
+    with fewer words than the quality rules ask for.
 
-    Every line of an earlier document goes, however short, so a copy leaves no remnant for ``near_dedup`` to miss.
     Null and empty texts stay as they are. Rows that repeat id and text take nothing from each other; other ties of
     ids are ordered by a hash of the text, and null ids come last. ``n_chars`` is counted anew.
     """
-    return _recounted(drop_repeated_lines(docs))
+    return _recounted(drop_repeated_lines(docs, QualityRules().min_words))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: that with the smallest id.
 
+    A near copy has by now lost the lines that made it one. So a document is linked both by its present text and by
+    the one that it was cut from, if the folder's ``documents`` hold that.
+
     Null and wordless texts form one group. A hash of the text settles equal ids, null ids come last, and of
     repeated rows one stays.
     """
-    return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
+    has_originals = filesystem.exists(spark, table_path(sf_dir, "documents"))
+    originals = read_documents(spark, sf_dir) if has_originals else None
+    return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE, originals)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Weigh the sources 1, 2, 3 in turn. A document has a row, under its own id, for each time that it is taken.
 
-    The two documents at the ends of a shard's selection are rounded to whole copies, within ``MIX_TOLERANCE``.
-    Where they are too long for that, a partial copy holds the words that the selected blocks cover.
+    Documents are only taken whole, so a shard's words can be off by half the longer of two documents.
 
     A null source is a source of its own and comes last. Null and wordless texts are never taken, and repeated rows
-    count as so many documents. ``n_chars`` is counted anew.
+    all count and are taken alike.
     """
-    return _recounted(mix_documents(docs, cyclic_weights(docs), tolerance=MIX_TOLERANCE))
+    return mix_documents(docs, cyclic_weights(docs), whole_documents=True)
 
 
 def byte_bpe(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
