@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast import filesystem
-from cohortcast.llm.frames import FREE_SHUFFLE_FILES
+from cohortcast.llm.frames import FREE_SHUFFLE_FILES, work_folder
 from cohortcast.runtime import session_settings
 
 log = logging.getLogger(__name__)
@@ -17,14 +17,16 @@ def derive_once(spark: SparkSession, source: str, step: Callable[[DataFrame], Da
 
     Each attempt writes a new table in ``folder`` and then a marker that names it. Markers are named for the source's
     files, so a finished table serves until those change, and nothing that an earlier run wrote is ever replaced.
+    The tables that the step stores on the way are removed once its result is written.
     """
     marker = f"{folder}/{_version(spark, source)}.finished"
     if filesystem.exists(spark, marker):
         log.info("%s is finished and is skipped", folder)
     else:
-        result = step(spark.read.parquet(source))
-        with filesystem.draft_folder(spark, folder, "table") as table, session_settings(spark, FREE_SHUFFLE_FILES):
-            result.write.mode("append").parquet(table.path)
+        with work_folder(spark), filesystem.draft_folder(spark, folder, "table") as table:
+            result = step(spark.read.parquet(source))
+            with session_settings(spark, FREE_SHUFFLE_FILES):
+                result.write.mode("append").parquet(table.path)
             table.keep = True
         filesystem.publish_text(spark, marker, table.name)
         log.info("Wrote %s", table.path)

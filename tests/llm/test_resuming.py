@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 import corpus_pipeline
-from cohortcast.runtime import small_table
+from cohortcast.filesystem import list_names
+from cohortcast.runtime import shared_folder, small_table
 from tests.llm.samples import prose
 from tests.support import rows_of
 
@@ -53,7 +54,7 @@ def test_changed_documents_go_through_all_stages_again(spark, tmp_path, calls, m
 
 
 @pytest.mark.parametrize("n_documents", [0, 6])
-def test_the_real_stages_are_not_written_twice(spark, tmp_path, n_documents):
+def test_the_real_stages_are_not_written_twice_and_leave_no_scratch_tables(spark, tmp_path, n_documents):
     draw = random.Random(1)
     rows = [(number, prose(draw, 50), "web") for number in range(n_documents)]
     small_table(spark, rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
@@ -62,7 +63,9 @@ def test_the_real_stages_are_not_written_twice(spark, tmp_path, n_documents):
         tokenised = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
         return rows_of(tokenised.select("doc_id")), set(tmp_path.glob("out/*/*/*.parquet"))
 
+    scratch = list_names(spark, shared_folder(spark))
     ids, files = run()
+    assert set(list_names(spark, shared_folder(spark))) <= set(scratch)
     assert ids == list(zip(range(n_documents)))
     assert {path.parts[-3] for path in files} == {name for name, _ in corpus_pipeline.STAGES}
     assert run() == (ids, files)
