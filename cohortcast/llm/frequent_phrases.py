@@ -6,70 +6,71 @@ frequent phrases are united, and these candidates are then counted exactly over
 
 The support is a count and not a share. With a shard per task it would soon fall to 1, and every phrase would be a
 candidate. The number of shards is therefore fixed, and it is the mining of a shard that is divided as the corpus
-grows: a phrase's hash picks its *bucket*, and a shard is mined bucket by bucket. A bucket's candidates meet its
-occurrences in one task, so they are never broadcast. Each block of texts is tallied where it is read, so even the
-commonest phrase leaves a block only once.
+grows: a phrase's hash picks one of the shard's *cells*, and each cell is mined by itself.
+
+The first pass knows a phrase only by a short *mark* from its hash, and the candidates are united in a *sieve*, a
+table of bits of bounded size. Phrases that share a mark or a bit can add candidates but never lose one. The second
+pass counts by spelling, so neither changes the result.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.llm.arrays import Ragged, bytes_of, changes, find_words, items_of, offsets_of, scramble
-from cohortcast.llm.frames import text_or_empty
+from cohortcast.functions.sql import named
+from cohortcast.llm.arrays import Ragged, bytes_of, changes, find_words, offsets_of, scramble, slices
+from cohortcast.llm.frames import store, text_or_empty, work_folder
 from cohortcast.runtime import task_count
 
 UNDETERMINED = "und"
 PIECE_ENDS = b".,;:!?\n\v\f\r"
-SHARDS = 6
-# How much text is tallied at a time, and for how much text there is one bucket.
-BLOCK_BYTES = 4 << 20
-BUCKET_BYTES = 6 << 20
-# Shorter lists of phrases are left to the compression of the shuffle.
-MIN_COMPRESSED_PHRASES = 32
-TALLY_SCHEMA = "bucket int, shard int, phrases binary, counts array<int>"
-
-
-def frequent_phrases(documents: DataFrame, min_count: int, max_words: int, n_shards: int = SHARDS) -> DataFrame:
+SHARDS = 4
+# For this much text there is one cell. Its marks take about twice the room.
+CELL_BYTES = 8 << 20
+MARK_BITS = 32
+SIEVE_BYTES_PER_CANDIDATE = 2
+MAX_SIEVE_BYTES = 64 << 20
+# The size of the bitmaps that Spark aggregates.
+PAGE_BYTES = 4096
+
+
+def frequent_phrases(
+    documents: DataFrame, min_count: int, max_words: int, n_shards: int = SHARDS, max_sieve_bytes: int = MAX_SIEVE_BYTES
+) -> DataFrame:
     """``lang``, ``phrase``, ``n_words`` and ``count`` of every phrase of up to ``max_words`` words that occurs at
     least ``min_count`` times in its language. The empty phrase is among them, and counts all words.
 
     A-Z are lower-cased. Phrases lie within the pieces between ``PIECE_ENDS``, their words are parted by spaces or
     tabs, and occurrences may overlap. A null language is ``und`` and a null text is empty. Repeated rows count each
-    time, other columns play no part, and an empty table gives no rows. ``n_shards`` does not change the result.
+    time, other columns play no part, and an empty table gives no rows.
+
+    ``n_shards`` and ``max_sieve_bytes``, which bounds the one broadcast, do not change the result. A sieve that is
+    too small for its candidates lets more phrases through to be counted.
     """
     if min_count < 1:
         raise ValueError("The minimum count must be at least 1")
     texts = documents.select(
-        F.pmod(F.xxhash64("doc_id", "text"), n_shards).cast("int").alias("shard"),
-        F.url_encode(F.coalesce("lang", F.lit(UNDETERMINED))).alias("lang"),
+        F.pmod(F.xxhash64("doc_id", "text"), n_shards).alias("shard"),
+        F.coalesce("lang", F.lit(UNDETERMINED)).cast("binary").alias("lang"),
         F.make_valid_utf8(text_or_empty()).alias("text"),
     )
-    sizes = dict(texts.groupBy("shard").agg(F.sum(F.octet_length("text"))).collect())
-    supports, n_bytes = local_supports(sizes, min_count), sum(sizes.values())
-    n_tasks = task_count(documents.sparkSession, n_bytes, BUCKET_BYTES)
-    n_buckets = max(n_tasks, n_bytes // BUCKET_BYTES)
+    with work_folder(documents.sparkSession):
+        candidates = store(_locally_frequent_marks(texts, min_count, max_words, n_shards), "candidates")
+        sieve = documents.sparkSession.sparkContext.broadcast(_unite(candidates, max_sieve_bytes))
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_tally_block(block, max_words, n_buckets) for block in _blocks(batches))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            yield from _count_candidates(block, max_words, sieve.value)
 
-    # Both passes read this one shuffle.
-    tallies = texts.mapInArrow(tally, TALLY_SCHEMA).repartitionById(n_tasks, "bucket")
-    locally_frequent = tallies.groupBy("bucket", "shard").applyInArrow(
-        lambda part: _mine_locally(part, supports), "home int, phrases array<binary>"
-    )
-    by_bucket = locally_frequent.repartitionById(n_tasks, "home").groupBy("home").cogroup(tallies.groupBy("bucket"))
-    counted = by_bucket.applyInArrow(
-        lambda found, whole: _count_candidates(found, whole, min_count), "tagged string, count long"
-    )
-    parts = counted.selectExpr("split(tagged, ' ', 2) AS parts", "regexp_count(tagged, ' ') AS n_words", "count")
-    return parts.selectExpr("url_decode(parts[0]) AS lang", "nvl(get(parts, 1), '') AS phrase", "n_words", "count")
+    by_block = texts.drop("shard").mapInArrow(count, "lang binary, phrase binary, count long")
+    totals = by_block.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+    spelled = totals.selectExpr("string(lang) AS lang", "string(phrase) AS phrase", "count")
+    return spelled.selectExpr("lang", "phrase", "regexp_count(phrase, '[^ ]+') AS n_words", "count")
 
 
 def local_supports(sizes: Mapping[int, int], min_count: int) -> dict[int, int]:
@@ -78,103 +79,144 @@ def local_supports(sizes: Mapping[int, int], min_count: int) -> dict[int, int]:
     return {shard: max(-(-min_count * size // total), 1) for shard, size in sizes.items()}
 
 
-def _mine_locally(tallies: pa.Table, supports: Mapping[int, int]) -> pa.Table:
-    """The first pass, on one bucket of one shard: the phrases that reach the shard's support."""
-    phrases, counts = _unpack(tallies)
-    coded = phrases.dictionary_encode()
-    totals = _totals(coded.indices.to_numpy(), counts, len(coded.dictionary))
-    frequent = coded.dictionary.filter(totals >= supports[tallies["shard"][0].as_py()])
-    return pa.table({"home": tallies["bucket"][:1], "phrases": pa.ListArray.from_arrays([0, len(frequent)], frequent)})
-
-
-def _count_candidates(locally_frequent: pa.Table, tallies: pa.Table, min_count: int) -> pa.Table:
-    """The second pass, on one bucket of all shards: the exact count of every phrase that some shard put forward."""
-    candidates = pc.unique(pc.list_flatten(locally_frequent["phrases"]))
-    phrases, counts = _unpack(tallies)
-    slots = pc.index_in(phrases, candidates).fill_null(len(candidates)).to_numpy()
-    totals = _totals(slots, counts, len(candidates) + 1)[:-1]
-    return pa.table({"tagged": candidates.cast(pa.string()), "count": totals}).filter(totals >= min_count)
-
-
-def _totals(slots: np.ndarray, counts: np.ndarray, n_slots: int) -> np.ndarray:
-    totals = np.zeros(n_slots, np.int64)
-    np.add.at(totals, slots, counts.astype(np.int64))
-    return totals
+def _locally_frequent_marks(texts: DataFrame, min_count: int, max_words: int, n_shards: int) -> DataFrame:
+    """The first pass: a ``mark`` for each shard and phrase that reaches the shard's support."""
+    sizes = dict(texts.groupBy("shard").agg(F.sum(F.octet_length("text"))).collect())
+    supports, n_bytes = local_supports(sizes, min_count), sum(sizes.values())
+    n_tasks = task_count(texts.sparkSession, n_bytes, CELL_BYTES)
+    cells_per_shard = max(n_tasks // n_shards, n_bytes // (CELL_BYTES * n_shards), 1)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            yield _marks_by_cell(block, max_words, cells_per_shard, max(supports.values()))
+
+    def mine(cell: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = (bytes_of(batch["marks"]).values.view(np.uint32) for batch in batches)
+        frequent = _reaching(marks, supports[cell[0].as_py() // cells_per_shard])
+        yield pa.record_batch({"mark": frequent.astype(np.int64)})
+
+    dealt = texts.mapInArrow(deal, "cell int, marks binary").repartitionById(n_tasks, "cell")
+    return dealt.groupBy("cell").applyInArrow(mine, "mark long")
+
+
+def _marks_by_cell(block: pa.RecordBatch, max_words: int, cells_per_shard: int, enough: int) -> pa.RecordBatch:
+    """The marks of a block's phrases, in one row per cell. Even the commonest leaves only ``enough`` times."""
+    words = _Words.of(block)
+    first_cells = block["shard"].to_numpy().astype(np.uint64) * np.uint64(cells_per_shard)
+    keys = [
+        (first_cells[words.rows[places]] + hashes % np.uint64(cells_per_shard)) << MARK_BITS | hashes >> MARK_BITS
+        for places, hashes in words.phrases(max_words)
+    ]
+    keys = _at_most(enough, keys)
+    firsts = np.flatnonzero(changes(keys >> MARK_BITS))
+    marks = keys.astype(np.uint32)
+    packed = Ragged(marks.view(np.uint8), np.append(firsts, len(keys)) * marks.itemsize).as_strings()
+    return pa.record_batch({"cell": np.int32(keys[firsts] >> MARK_BITS), "marks": packed.cast(pa.binary())})
+
+
+def _reaching(arrivals: Iterator[np.ndarray], support: int) -> np.ndarray:
+    """The marks that arrive at least ``support`` times. Further copies are let go on the way, so none is hot."""
+    held, n_waiting = [np.zeros(0, np.uint32)], 0
+    for marks in arrivals:
+        if n_waiting > len(held[0]):
+            held, n_waiting = [_at_most(support, held)], 0
+        held.append(marks)
+        n_waiting += len(marks)
+    marks = _at_most(support, held)
+    lasts = marks[support - 1 :]
+    return lasts[lasts == marks[: len(lasts)]]
+
+
+def _at_most(n_copies: int, parts: list[np.ndarray]) -> np.ndarray:
+    """The numbers of all parts in order, none of them more than ``n_copies`` times."""
+    numbers = np.concatenate(parts)
+    numbers.sort()
+    is_kept = np.ones(len(numbers), bool)
+    is_kept[n_copies:] = numbers[n_copies:] != numbers[:-n_copies]
+    return numbers[is_kept]
+
+
+def _unite(candidates: DataFrame, max_bytes: int) -> np.ndarray:
+    """The sieve: bytes in which the bit of each candidate's mark, modulo their number, is set."""
+    n_pages = max(min(candidates.count() * SIEVE_BYTES_PER_CANDIDATE, max_bytes) // PAGE_BYTES, 1)
+    page_bits = 8 * PAGE_BYTES
+    pages = candidates.groupBy(*named(page=f"mark DIV {page_bits} % {n_pages}"))
+    filled = pages.agg(*named(bits=f"bitmap_construct_agg(mark % {page_bits})")).toArrow()
+    sieve = np.zeros((n_pages, PAGE_BYTES), np.uint8)
+    sieve[filled["page"].to_numpy()] = bytes_of(filled["bits"].combine_chunks()).values.reshape(-1, PAGE_BYTES)
+    return sieve.ravel()
+
+
+def _count_candidates(block: pa.RecordBatch, max_words: int, sieve: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The second pass, on one block: for no word, one word and so on, the candidates in it with their counts."""
+    words, space = _Words.of(block), pa.scalar(b" ")
+
+    def tally(langs: pa.Array, phrases: pa.Array, codes: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"lang": langs, "phrase": phrases, "count": np.bincount(codes, minlength=len(langs))})
+
+    langs, code_at = words.langs.spellings, words.langs.codes[words.rows]
+    phrases = pa.repeat(b"", len(langs))
+    yield tally(langs, phrases, code_at)
+    for n_before, (places, _) in enumerate(words.phrases(max_words, sieve)):
+        coded = pa.array(code_at[places] << 32 | words.vocabulary.codes[places + n_before]).dictionary_encode()
+        stems, lasts = np.divmod(coded.dictionary.to_numpy(), 1 << 32)
+        langs, last_words = langs.take(stems), words.vocabulary.spellings.take(lasts)
+        phrases = pc.binary_join_element_wise(phrases.take(stems), last_words, space) if n_before else last_words
+        code_at[places] = coded.indices.to_numpy()
+        yield tally(langs, phrases, code_at[places])
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's texts in blocks of one shard each. A block ends with the text that takes it past ``BLOCK_BYTES``."""
-    waiting, n_bytes = defaultdict(list), Counter()
-    for batch in batches:
-        for shard in pc.unique(batch["shard"]).to_pylist():
-            rest = batch.filter(pc.equal(batch["shard"], shard))
-            while len(rest):
-                filled = n_bytes[shard] + bytes_of(rest["text"]).offsets
-                n_taken = min(np.searchsorted(filled, BLOCK_BYTES), len(rest))
-                waiting[shard].append(rest[:n_taken])
-                rest, n_bytes[shard] = rest[n_taken:], filled[n_taken]
-                if n_bytes[shard] >= BLOCK_BYTES:
-                    del n_bytes[shard]
-                    yield pa.concat_batches(waiting.pop(shard))
-    yield from map(pa.concat_batches, waiting.values())
-
-
-def _tally_block(block: pa.RecordBatch, max_words: int, n_buckets: int) -> pa.RecordBatch:
-    """A block's distinct phrases with their counts, packed into one row per bucket."""
-    phrases, hashes, counts = zip(*_phrases_by_length(block, max_words), strict=True)
-    buckets = (np.concatenate(hashes) % np.uint64(n_buckets)).astype(np.int64)
-    buckets, order = np.divmod(np.sort(buckets << 32 | np.arange(len(buckets))), 1 << 32)
-    firsts = np.flatnonzero(changes(buckets))
-    counts = Ragged(np.concatenate(counts)[order].astype(np.int32), np.append(firsts, len(order))).as_lists()
-    lists = pa.ListArray.from_arrays(counts.offsets, pa.concat_arrays(phrases).take(order))
-    lines = pc.binary_join(lists, pa.scalar(b"\n", pa.large_binary()))
-    packed = _convert_long_lists(lines, counts, zstandard.ZstdCompressor(level=1).compress).cast(pa.binary())
-    shard = pa.repeat(block["shard"][0], len(firsts))
-    return pa.record_batch({"bucket": np.int32(buckets[firsts]), "shard": shard, "phrases": packed, "counts": counts})
-
-
-def _unpack(tallies: pa.Table) -> tuple[pa.Array, np.ndarray]:
-    packed, counts = tallies["phrases"].combine_chunks(), tallies["counts"].combine_chunks()
-    lines = _convert_long_lists(packed, counts, zstandard.ZstdDecompressor().decompress)
-    return pc.split_pattern(lines, "\n").flatten(), items_of(counts).values
-
-
-def _convert_long_lists(lines: pa.Array, counts: pa.Array, convert: Callable[[bytes], bytes]) -> pa.Array:
-    is_long = pc.greater_equal(pc.list_value_length(counts), MIN_COMPRESSED_PHRASES)
-    return pc.replace_with_mask(lines, is_long, pa.array(map(convert, lines.filter(is_long).to_pylist()), lines.type))
-
-
-def _phrases_by_length(block: pa.RecordBatch, max_words: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """For no word, one word and so on: a block's distinct phrases, their hashes and their counts.
-
-    Every phrase is written after its language, so that phrases of different languages are never equal.
-    """
-    texts = bytes_of(pc.ascii_lower(block["text"]))
-    ends_piece = np.isin(np.arange(256), list(PIECE_ENDS))[texts.values]
-    words, starts = find_words(Ragged(np.where(ends_piece, np.uint8(0x20), texts.values), texts.offsets))
-    rows = texts.rows_at(starts)
-    pieces = np.append(rows + np.searchsorted(np.flatnonzero(ends_piece), starts), -1)
-    vocabulary, word_hashes, word_codes = _dictionary(words.as_strings())
-
-    phrases, hashes, codes = _dictionary(block["lang"])
-    places, codes, space = np.arange(words.n_rows), codes[rows], pa.scalar(b" ", pa.large_binary())
-    yield phrases, hashes, np.bincount(codes, minlength=len(phrases))
-    for n_before in range(max_words):
-        fits = pieces[places + n_before] == pieces[places]
-        places = places[fits]
-        extended = codes[fits] << 32 | word_codes[places + n_before]
-        distinct, codes, counts = np.unique(extended, return_inverse=True, return_counts=True)
-        stems, lasts = np.divmod(distinct, 1 << 32)
-        phrases = pc.binary_join_element_wise(phrases.take(stems), vocabulary.take(lasts), space)
-        hashes = scramble(hashes[stems] + word_hashes[lasts])
-        yield phrases, hashes, counts
-
-
-def _dictionary(strings: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct strings, hashes of them that are the same in every task, and which of them each string is."""
-    coded = strings.cast(pa.large_binary()).dictionary_encode()
-    data = bytes_of(coded.dictionary)
-    positions = np.arange(len(data.values)) - np.repeat(data.offsets[:-1], data.lengths)
-    terms = scramble(scramble((positions << 8 | data.values).view(np.uint64)))
-    hashes = np.diff(offsets_of(terms.view(np.int64))[data.offsets]).view(np.uint64)
-    return coded.dictionary, hashes, coded.indices.to_numpy().astype(np.int64)
+    return (batch[rows] for batch in batches for rows in slices(batch["text"]))
+
+
+class _Dictionary(NamedTuple):
+    """Distinct strings, hashes of them that are the same in every task, and which of them each string is."""
+
+    spellings: pa.Array
+    hashes: np.ndarray
+    codes: np.ndarray
+
+    @classmethod
+    def of(cls, strings: pa.Array) -> Self:
+        coded = strings.cast(pa.binary()).dictionary_encode()
+        data = bytes_of(coded.dictionary)
+        positions = np.arange(len(data.values)) - np.repeat(data.offsets[:-1], data.lengths)
+        terms = scramble(scramble((positions << 8 | data.values).view(np.uint64)))
+        hashes = np.diff(offsets_of(terms.view(np.int64))[data.offsets]).view(np.uint64)
+        return cls(coded.dictionary, hashes, coded.indices.to_numpy().astype(np.int64))
+
+
+class _Words(NamedTuple):
+    """A block's words in turn, with the row and the piece that each lies in."""
+
+    langs: _Dictionary
+    vocabulary: _Dictionary
+    rows: np.ndarray
+    pieces: np.ndarray
+
+    @classmethod
+    def of(cls, block: pa.RecordBatch) -> Self:
+        texts = bytes_of(pc.ascii_lower(block["text"]))
+        ends_piece = np.isin(np.arange(256), list(PIECE_ENDS))[texts.values]
+        words, starts = find_words(Ragged(np.where(ends_piece, np.uint8(0x20), texts.values), texts.offsets))
+        rows = texts.rows_at(starts)
+        pieces = rows + np.searchsorted(np.flatnonzero(ends_piece), starts)
+        return cls(_Dictionary.of(block["lang"]), _Dictionary.of(words.as_strings()), rows, pieces)
+
+    def phrases(self, max_words: int, sieve: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For one word, two words and so on: where the phrases start, and hashes of them with their language.
+
+        A phrase that misses the ``sieve`` is left out, and so are the longer ones that start with it.
+        """
+        pieces, word_hashes = np.append(self.pieces, -1), self.vocabulary.hashes[self.vocabulary.codes]
+        places, hashes = np.arange(len(self.rows)), self.langs.hashes[self.langs.codes][self.rows]
+        for n_before in range(max_words):
+            fits = pieces[places + n_before] == pieces[places]
+            places = places[fits]
+            hashes = scramble(hashes[fits] + word_hashes[places + n_before])
+            if sieve is not None:
+                bits = (hashes >> MARK_BITS).view(np.int64) % (8 * len(sieve))
+                passes = (sieve[bits >> 3] >> (bits & 7) & 1).astype(bool)
+                places, hashes = places[passes], hashes[passes]
+            yield places, hashes
