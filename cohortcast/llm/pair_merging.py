@@ -28,6 +28,10 @@ class MergeRules:
             for cut in range(1, len(spelling))
             if spelling[:cut] in ids and spelling[cut:] in ids
         ]
+        self._index(rules)
+
+    def _index(self, rules: Sequence[tuple[int, int, int]]) -> None:
+        """Each rule is a pair, its product and its rank."""
         # An unknown pair is found at -1, where the closing entry says that it never merges.
         pairs, self.products, self.ranks = np.array([*rules, (0, GAP, NO_RANK)], np.int64).T.copy()
         self.pairs = pd.Index(pairs[:-1])
@@ -90,6 +94,13 @@ class MergeRules:
         return tokens[1:-1]
 
 
+class ListedMerges(MergeRules):
+    """The same for a model that lists the pairs of spellings which merge, the lowest rank first."""
+
+    def __init__(self, ids: Mapping[str, int], merges: Sequence[Sequence[str]]):
+        self._index([(ids[left] << 32 | ids[right], ids[left + right], n) for n, (left, right) in enumerate(merges)])
+
+
 class PieceCache:
     """Remembers what ``compute`` gave for the pieces that a task has met most often."""
 

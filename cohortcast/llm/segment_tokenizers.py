@@ -5,7 +5,6 @@ kind of tokenizer here joins or looks across such a place, so a text's tokens ar
 """
 
 import json
-import os
 from collections.abc import Callable, Mapping
 from pathlib import Path
 from typing import Protocol, Self
@@ -14,18 +13,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-import tokenizers
 
 from cohortcast.llm.arrays import Ragged, bytes_of, items_of, record
-from cohortcast.llm.pair_merging import PieceCache
+from cohortcast.llm.pair_merging import ListedMerges, PieceCache
+from cohortcast.llm.pretokenizer import Pretokenizer
 from cohortcast.llm.token_counts import SPACE_MARK
 
-CACHED_SEGMENTS = 1 << 18
+CACHED_SEGMENTS = 1 << 17
 # Byte-level vocabularies write these bytes as the characters of the same number, and the others as U+0100 onwards.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+BPE_VARIANTS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 TOKEN_IDS = pa.list_(pa.int32())
 
-Encoder = Callable[[list[str]], list[list[int]]]
+Encoder = Callable[[pa.Array], pa.ListArray]
 
 
 class Tokenizer(Protocol):
@@ -46,11 +46,17 @@ class ByteLevelTokenizer:
             raise ValueError("The tokenizer must split words by the byte-level pattern and must not normalise texts")
         if not all(token["special"] for token in parsed["added_tokens"]):
             raise ValueError("Added tokens may span words, so all of them must be special")
+        model = parsed["model"]
+        if model.get("type", "BPE") != "BPE" or any(model.get(variant) for variant in BPE_VARIANTS):
+            raise ValueError(f"The model must be plain BPE, without any of {', '.join(BPE_VARIANTS)}")
         others = (byte for byte in range(256) if byte not in PRINTABLE_BYTES)
         as_bytes = dict(enumerate(others, 0x100))
-        entries = {token: entry for entry, token in parsed["model"]["vocab"].items()}
-        spelled = (entries.get(token, "").translate(as_bytes).encode("latin-1") for token in range(max(entries) + 1))
-        self.definition, self.spellings = definition, pa.array(spelled, pa.binary())
+        entries = {token: entry for entry, token in model["vocab"].items()}
+        spelled = [entries.get(token, "").translate(as_bytes).encode("latin-1") for token in range(max(entries) + 1)]
+        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+        self.spellings = pa.array(spelled, pa.binary())
+        self._byte_tokens = np.array([spelled.index(bytes([byte])) for byte in range(256)])
+        self._pretokenizer, self._rules = Pretokenizer(), ListedMerges(model["vocab"], merges)
 
     @classmethod
     def from_file(cls, path: str) -> Self:
@@ -58,13 +64,13 @@ class ByteLevelTokenizer:
         return cls(Path(path).read_text("utf-8"))
 
     def encoder(self) -> Encoder:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        model = tokenizers.Tokenizer.from_str(self.definition)
-        model.encode_special_tokens = True
-        model.no_truncation()
-        model.no_padding()
-        return lambda segments: [found.ids for found in model.encode_batch_fast(segments, add_special_tokens=False)]
+        return self._encode
+
+    def _encode(self, segments: pa.Array) -> pa.ListArray:
+        pieces = self._pretokenizer.split(segments)
+        tokens = self._rules.merge(Ragged(self._byte_tokens[pieces.values], pieces.offsets))
+        first_pieces = np.searchsorted(pieces.offsets, bytes_of(segments).offsets)
+        return Ragged(tokens.values, tokens.offsets[first_pieces]).as_lists()
 
 
 class PieceTokenizer:
@@ -85,9 +91,14 @@ class PieceTokenizer:
 
     def encoder(self) -> Encoder:
         model = sentencepiece.SentencePieceProcessor(model_proto=self.definition)
-        # The model supplies a segment's first space itself, except where nothing follows it.
         lone_space = [model.piece_to_id(SPACE_MARK)]
-        return lambda segments: [ids or lone_space for ids in model.encode([s[1:] for s in segments], num_threads=1)]
+
+        def encode(segments: pa.Array) -> pa.ListArray:
+            # The model supplies a segment's first space itself, except where nothing follows it.
+            words = pc.binary_replace_slice(segments, 0, 1, "").to_numpy(zero_copy_only=False).tolist()
+            return pa.array([ids or lone_space for ids in model.encode(words, num_threads=1)], TOKEN_IDS)
+
+        return encode
 
 
 class TextEncoder:
@@ -115,9 +126,9 @@ class TextEncoder:
         return {name: ids.as_lists().take(usable) for name, ids in by_text.items()}
 
     def _encode_segments(self, segments: pa.Array) -> pa.StructArray:
-        strings, found, is_lossy = segments.to_pylist(), {}, np.zeros(len(segments), bool)
+        found, is_lossy = {}, np.zeros(len(segments), bool)
         for name, (encode, spellings) in self._tokenizers.items():
-            found[name] = ids = pa.array(encode(strings), TOKEN_IDS)
+            found[name] = ids = encode(segments)
             spelled = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, spellings.take(ids.values)), b"")
             is_lossy |= pc.not_equal(spelled, segments.cast(pa.binary())).to_numpy(zero_copy_only=False)
         return record(**found, is_lossy=is_lossy)
