@@ -7,20 +7,24 @@ applied as one column expression.
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.functions.sql import literal, named, quoted
+from cohortcast.functions.sql import literal, literal_array, named, quoted
+from cohortcast.llm.arrays import items_of
 from cohortcast.llm.frames import store, work_folder
 from cohortcast.runtime import collect_small, small_table
 
 BRANCH = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
+RULE_HOLDS = "substring(holds, number, 1) = X'01'"
 RULES_SCHEMA = (
     "rule string, weight double, support double,"
     " conditions array<struct<column: string, is_above: boolean, threshold: double>>"
@@ -105,18 +109,25 @@ def fit_rule_ensemble(
     there is nothing to tell apart: the model has no rules, and gives their share with one of each added.
     """
     with work_folder(examples.sparkSession):
-        examples = _in_fixed_order(store(examples.select(*map(quoted, (label, *columns))), "examples"))
+        examples = store(examples.select(*map(quoted, (label, *columns))), "examples")
         n_rows, n_positive = examples.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
-        prior = RuleEnsemble(math.log((n_positive + 1) / (n_rows - n_positive + 1)))
-        proposed = _grow_rules(examples, columns, label, settings) if 0 < n_positive < n_rows else []
-        rules = _distinct_rules(examples, proposed, n_rows) if proposed else []
-        return _weigh_rules(examples, rules, label, settings.penalty / math.sqrt(n_rows)) if rules else prior
+        proposed = _grow_rules(_in_fixed_order(examples), columns, label, settings) if 0 < n_positive < n_rows else []
+        if not proposed:
+            return RuleEnsemble(math.log((n_positive + 1) / (n_rows - n_positive + 1)))
+        # Examples for which the same rules hold become one weighted row.
+        judged = examples.select(_which_hold(proposed, columns).alias("holds"), F.col(label).alias("label"))
+        patterns = store(judged.groupBy("holds", "label").count(), "rule-patterns")
+        return _weigh_rules(patterns, _distinct_rules(patterns, proposed, n_rows), settings.penalty / math.sqrt(n_rows))
 
 
 def _in_fixed_order(sample: DataFrame) -> DataFrame:
     return sample.coalesce(1).sortWithinPartitions(*map(quoted, sample.columns))
 
 
+def _as_doubles(columns: Sequence[str]) -> Column:
+    return F.array(*(F.col(quoted(name)).cast("double") for name in columns))
+
+
 def _grow_rules(examples: DataFrame, columns: Sequence[str], label: str, settings: EnsembleSettings) -> list[Rule]:
     """The rules of a forest, the shortest first."""
     forest = RandomForestClassifier(
@@ -125,7 +136,7 @@ def _grow_rules(examples: DataFrame, columns: Sequence[str], label: str, setting
         maxBins=settings.n_thresholds + 1,
         seed=settings.seed,
     )
-    features = array_to_vector(F.array(*(F.col(quoted(name)).cast("double") for name in columns)))
+    features = array_to_vector(_as_doubles(columns))
     trees = forest.fit(examples.select(features, quoted(label)).toDF("features", "label")).toDebugString
     return sorted(set(tree_paths(trees, columns)), key=lambda rule: (len(rule.conditions), rule))
 
@@ -140,25 +151,30 @@ def tree_paths(trees: str, columns: Sequence[str]) -> Iterator[Rule]:
         yield Rule(tuple(sorted(deepest.values())))
 
 
-def _indicators(rules: Sequence[Rule]) -> Column:
-    return F.expr(f"array({', '.join(f'double({rule.sql})' for rule in rules)})")
+def _which_hold(rules: Sequence[Rule], columns: Sequence[str]) -> Column:
+    """A byte per rule, 1 where it holds. Hundreds of proposed rules are too many to compile into one expression."""
 
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            values = dict(zip(columns, items_of(batch).values.reshape(-1, len(columns)).T, strict=True))
+            holds = [np.all([(values[c.column] > c.threshold) == c.is_above for c in r.conditions], 0) for r in rules]
+            yield pa.array(map(bytes, np.column_stack(holds)), pa.binary())
 
-def _distinct_rules(examples: DataFrame, rules: Sequence[Rule], n_rows: int) -> list[Rule]:
-    """Of rules that hold for the same examples the first, with its support. A lasso would share a weight among them."""
-    held = examples.select(F.xxhash64("*").alias("row"), F.posexplode(_indicators(rules)).alias("number", "holds"))
-    covers = held.where("holds = 1").groupBy("number").agg(*named(n="count(*)", signature="sum(0BD + row)"))
-    firsts = covers.groupBy("n", "signature").agg(F.min("number").alias("number"))
-    return sorted(rules[row.number]._replace(support=row.n / n_rows) for row in firsts.collect())
+    return F.arrow_udf(judge, "binary")(_as_doubles(columns))
 
 
-def _weigh_rules(examples: DataFrame, rules: Sequence[Rule], label: str, penalty: float) -> RuleEnsemble:
-    """Examples for which the same rules hold become one weighted row. Indicators are not scaled, so a rule with
-    little support needs more evidence.
-    """
-    patterns = examples.groupBy(_indicators(rules).alias("holds"), F.col(label).alias("label")).count()
-    patterns = _in_fixed_order(store(patterns, "rule-patterns")).withColumn("features", array_to_vector("holds"))
+def _distinct_rules(patterns: DataFrame, rules: Sequence[Rule], n_rows: int) -> dict[int, Rule]:
+    """Of rules that hold for the same examples the first, by its number. A lasso would share a weight among them."""
+    held = patterns.selectExpr("*", "xxhash64(holds) AS pattern", f"explode(sequence(1, {len(rules)})) AS number")
+    covers = held.where(RULE_HOLDS).groupBy("number").agg(*named(n="sum(count)", signature="sum(0BD + pattern)"))
+    firsts = covers.groupBy("n", "signature").agg(F.min("number").alias("number")).select("number", "n")
+    return {number: rules[number - 1]._replace(support=n / n_rows) for number, n in sorted(firsts.collect())}
+
+
+def _weigh_rules(patterns: DataFrame, rules: Mapping[int, Rule], penalty: float) -> RuleEnsemble:
+    """Indicators are not scaled, so a rule with little support needs more evidence."""
+    indicators = F.expr(f"transform({literal_array(rules)}, number -> double({RULE_HOLDS}))")
     lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, standardization=False, weightCol="count")
-    fitted = lasso.fit(patterns)
-    weighted = zip(rules, fitted.coefficients.toArray().tolist(), strict=True)
-    return RuleEnsemble(fitted.intercept, tuple(rule._replace(weight=weight) for rule, weight in weighted if weight))
+    fitted = lasso.fit(_in_fixed_order(patterns).withColumn("features", array_to_vector(indicators)))
+    weighted = zip(rules.values(), fitted.coefficients.toArray().tolist(), strict=True)
+    return RuleEnsemble(fitted.intercept, tuple(sorted(rule._replace(weight=w) for rule, w in weighted if w)))
