@@ -1,20 +1,43 @@
 """The raw medicine and condition records, linked to the cohort rows whose first year they fall in."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortcast.functions.columns import price_factor
 from cohortcast.functions.sql import named
-from cohortcast.operators.features import COST_PATH_CUTS, attach_thresholds, cost_path_flags, outcome_flags
+from cohortcast.operators.features import (
+    COST_PATH_CUTS,
+    attach_thresholds,
+    cost_path_flags,
+    outcome_flags,
+    quantile_labels,
+)
+from cohortcast.operators.histories import MAX_STEPS, EventColumns, nest_steps, number_steps
 from cohortcast.operators.joins import attach_columns, salted_join
 from cohortcast.plans.inputs import cohort_features, cohort_rows, lines_and_layouts
 from cohortcast.plans.records import CONDITION_FIELD, MEDICINE_FIELD, report_skipped_datasets, same_named_fields
-from cohortcast.presets import HIGH_COST_LABEL
-from cohortcast.runtime import checkpoint, concurrently, materialize, scratch_folder
+from cohortcast.presets import HIGH_COST_LABEL, ROW_ID
+from cohortcast.runtime import checkpoint, concurrently, materialize, scratch_folder, small_table
 from cohortcast.sources.layouts import Layouts, usable_layouts
-from cohortcast.sources.sinks import write_report_csv
+from cohortcast.sources.sinks import write_parquet, write_report_csv
+from cohortcast.sources.tables import read_price_factors, table_path
+
+log = logging.getLogger(__name__)
 
 PERSON_YEAR = ["dupersid", "panel", "year"]
 FIRST_YEAR = ("dupersid", "double(panel) AS panel", "double(start_year) AS year")
+PURCHASE = EventColumns(PERSON_YEAR, period="rxmonth", number="line_id", item="rxcode", amount="paid_adj")
+PURCHASE_STEP = (
+    "step_no",
+    "line_id",
+    "rxmonth",
+    "rxcode",
+    "periods_since_same AS months_since_same",
+    "n_items AS n_medicines",
+    "running_amount AS cum_paid_adj",
+)
 
 
 def _events(lines: DataFrame, layouts: Layouts) -> DataFrame:
@@ -92,3 +115,62 @@ def _outcomes_per_person(features: DataFrame) -> DataFrame:
     return flagged.groupBy(*map(F.expr, FIRST_YEAR)).agg(
         *named(n_rows="count(*)", n_high_cost="sum(is_high)", n_jumpers="sum(is_jumper)", cost="sum(cost_y2_adj)")
     )
+
+
+def build_medicine_sequences(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_steps: int = MAX_STEPS
+) -> DataFrame:
+    """Each cohort row's year-1 medicine purchases in order, with refill gaps, distinct medicines and running spend.
+
+    Purchases are ordered by month and then by arrival. Those without a month from 1 to 12 are set aside, and counted
+    in ``medicine_record_counts.csv``. Datasets without a usable layout are saved as ``skipped_datasets``.
+
+    ``medicine_sequences`` has every cohort row once, with its label and its list of ``steps``. Only a history of over
+    ``max_steps`` purchases, which no single value could hold, goes on in further rows with ``part`` 1, 2 and so on.
+    The result has a row per step.
+    """
+    out_dir = out_dir or scratch_folder(spark, "medicine-sequences")
+    (lines, layouts), cohort = concurrently(
+        spark, lambda: lines_and_layouts(spark, data_dir), lambda: _labelled_first_years(spark, data_dir)
+    )
+    purchases, _ = concurrently(
+        spark,
+        lambda: materialize(_first_year_purchases(lines, layouts, cohort), "cohort-purchases"),
+        lambda: report_skipped_datasets(lines, layouts, out_dir),
+    )
+
+    def store_steps() -> DataFrame:
+        numbered = number_steps(purchases.where("rxmonth IS NOT NULL"), PURCHASE, max_steps)
+        return materialize(numbered.selectExpr(*PERSON_YEAR, *PURCHASE_STEP), "purchase-steps")
+
+    steps, _ = concurrently(spark, store_steps, lambda: _report_undated(purchases, out_dir))
+    sequences = nest_steps(cohort, steps, PERSON_YEAR, max_steps).select(ROW_ID, HIGH_COST_LABEL, "part", "steps")
+    saved = write_parquet(sequences, table_path(out_dir, "medicine_sequences"))
+    return saved.select(ROW_ID, F.inline("steps"), HIGH_COST_LABEL)
+
+
+def _labelled_first_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cohort row's person, first year and label, and the ``factor`` of that year's prices."""
+    labelled = quantile_labels(cohort_features(spark, data_dir))
+    factor = price_factor("start_year", read_price_factors(spark, data_dir)).alias("factor")
+    return materialize(labelled.select(ROW_ID, *map(F.expr, FIRST_YEAR), HIGH_COST_LABEL, factor), "labelled-cohort")
+
+
+def _first_year_purchases(lines: DataFrame, layouts: Layouts, cohort: DataFrame) -> DataFrame:
+    """The cohort's medicine records, each once however many versions its person has. An undated one has no month."""
+    medicine = usable_layouts(layouts, having=MEDICINE_FIELD)
+    records = same_named_fields(lines, medicine, ["dupersid", "rxcode"], ["panel", "rxyear", "rxmonth", "rxpaid"])
+    month = F.when(F.col("rxmonth").isin(*range(1, 13)), F.col("rxmonth").try_cast("int")).alias("rxmonth")
+    parsed = records.select("line_id", "dupersid", "panel", F.col("rxyear").alias("year"), month, "rxcode", "rxpaid")
+    parsed = materialize(parsed.dropna(subset=PERSON_YEAR), "purchases")
+    linked = salted_join(parsed, cohort.select(*PERSON_YEAR, "factor").distinct(), PERSON_YEAR, "inner")
+    return linked.withColumn("paid_adj", F.expr("IF(rxpaid > 0, rxpaid * factor, 0)")).drop("rxpaid", "factor")
+
+
+def _report_undated(purchases: DataFrame, out_dir: str) -> None:
+    counted = purchases.agg(*named(n_records="count(*)", n_undated="count_if(rxmonth IS NULL)"))
+    n_records, n_undated = counts = counted.first()
+    report = small_table(purchases.sparkSession, [counts], counted.schema)
+    write_report_csv(report, f"{out_dir}/medicine_record_counts.csv", ["n_records"])
+    if n_undated:
+        log.warning("%d of the cohort's %d medicine records are undated and were set aside", n_undated, n_records)

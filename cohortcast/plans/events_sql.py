@@ -36,3 +36,21 @@ SELECT *, n_high_cost / n_rows * ((SELECT count(*) FROM features) - n_rows)
     / nullif((SELECT sum(high_cost_y2) FROM features) - n_high_cost, 0) AS relative_risk
 FROM per_code
 """
+
+BUILD_MEDICINE_SEQUENCES = f"""
+WITH {CELLS}, {FEATURES},
+dated AS (
+    SELECT row_id, line_id, rxmonth::INT AS rxmonth, rxcode, high_cost_y2,
+        if(rxpaid >= 0, rxpaid, 0) * coalesce(factor, 1) AS paid_adj
+    FROM features
+    JOIN (SELECT *, rxyear AS start_year FROM ({MEDICINES})) USING (dupersid, panel, start_year)
+    LEFT JOIN price_index ON price_year = start_year
+    WHERE rxmonth BETWEEN 1 AND 12 AND rxmonth = floor(rxmonth)
+)
+SELECT row_id, row_number() OVER history AS step_no, line_id, rxmonth, rxcode,
+    if(rxcode IS NULL, NULL, rxmonth - lag(rxmonth) OVER refills) AS months_since_same,
+    count(DISTINCT rxcode) OVER history AS n_medicines, sum(paid_adj) OVER history AS cum_paid_adj, high_cost_y2
+FROM dated
+WINDOW history AS (PARTITION BY row_id ORDER BY rxmonth, line_id),
+    refills AS (PARTITION BY row_id, rxcode ORDER BY rxmonth, line_id)
+"""
