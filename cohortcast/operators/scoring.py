@@ -62,6 +62,15 @@ class LogisticModel:
                 parameters.setdefault(("levels", term.feature), {})[term.code] = weight
         return parameters
 
+    @property
+    def constant(self) -> float:
+        """The log-odds before any input adds to them."""
+        return self.parameters()["constant", INTERCEPT]
+
+    def addends_sql(self) -> dict[str, str]:
+        """What each input adds to the log-odds."""
+        return _addends_sql({key: literal(value) for key, value in self.parameters().items()})
+
     def probability_sql(self) -> str:
         """The probability of class 1."""
         return _probability_sql({key: literal(value) for key, value in self.parameters().items()})
@@ -72,16 +81,20 @@ class LogisticModel:
         return with_prediction(frame.withColumn("score", F.expr(self.probability_sql())))
 
 
-def _probability_sql(parameters: Mapping[tuple[str, str], str]) -> str:
-    """The logistic function of the log-odds, given SQL for each of a model's ``parameters``."""
-    addends = [parameters["constant", INTERCEPT]]
+def _addends_sql(parameters: Mapping[tuple[str, str], str]) -> dict[str, str]:
+    addends = {}
     for (role, feature), parameter in parameters.items():
         value = f"coalesce({quoted(feature)}, {parameters.get(('fill', feature), literal(None))})"
         if role == "slope":
-            addends.append(f"{value} * {parameter}")
+            addends[feature] = f"{value} * {parameter}"
         elif role == "levels":
-            addends.append(f"coalesce(try_element_at({parameter}, {value}), 0D)")
-    return f"1 / (1 + exp(-({' + '.join(addends)})))"
+            addends[feature] = f"coalesce(try_element_at({parameter}, {value}), 0D)"
+    return addends
+
+
+def _probability_sql(parameters: Mapping[tuple[str, str], str]) -> str:
+    """The logistic function of the log-odds, given SQL for each of a model's ``parameters``."""
+    return f"1 / (1 + exp(-({' + '.join([parameters['constant', INTERCEPT], *_addends_sql(parameters).values()])})))"
 
 
 def score_by_part(frame: DataFrame, models: Mapping[int, LogisticModel], part: str, name: str) -> DataFrame:

@@ -75,8 +75,8 @@ def _stage(terms: list[list], coefficients: list[float], intercept: float) -> Lo
 def publish_model(spark: SparkSession, data_dir: str, model_dir: str) -> str:
     """Fit both stages on the whole cohort and publish them in ``model_dir``. Returns the new file's path."""
     features = cohort_features(spark, data_dir)
-    model = TwoStageModel(standing_segments(features), *fit_for_forecasts(model_rows(features)))
-    path = model.save(spark, model_dir)
+    first, second = fit_for_forecasts(model_rows(features))
+    path = TwoStageModel(standing_segments(features), first, second.model).save(spark, model_dir)
     log.info("Published %s", path)
     return path
 

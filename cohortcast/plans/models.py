@@ -1,12 +1,14 @@
 """Classifiers of high year-2 cost: a logistic baseline, the two-stage model and boosted trees."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast import presets
 from cohortcast.operators import boosting, metrics, profile, stacking
+from cohortcast.operators.explanation import Explainer, feature_strengths
 from cohortcast.operators.logistic import fit_logistic
 from cohortcast.operators.sampling import stratified_split
 from cohortcast.operators.scoring import LogisticModel
@@ -15,11 +17,19 @@ from cohortcast.plans.inputs import cohort_features
 from cohortcast.plans.model_inputs import IS_EARLIER_PANEL, LABELS, input_spec, with_labels_and_segments
 from cohortcast.presets import HIGH_COST_LABEL, LATENT_LABEL, ROW_ID
 from cohortcast.runtime import concurrently, materialize, scratch_folder, spread
-from cohortcast.sources.sinks import write_parquet, write_report_text
+from cohortcast.sources.sinks import write_parquet, write_report_csv, write_report_text
 from cohortcast.sources.tables import table_path
 
 SCORECARD = LogisticModel.from_weights(presets.SCORECARD_WEIGHTS, presets.SCORECARD_INTERCEPT, presets.SCORECARD_FILLS)
 SCORED_COLUMNS = (ROW_ID, HIGH_COST_LABEL, "is_test", "score", "predicted")
+REASON_COLUMNS = (ROW_ID, "feature", "contribution", "reason_rank", "base_log_odds", "score")
+
+
+class Forecast(NamedTuple):
+    """The later panels' scored rows, and the fit on the earlier panels that scored them."""
+
+    rows: DataFrame
+    fit: stacking.TwoStageFit
 
 
 def model_rows(features: DataFrame, fit_on: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
@@ -38,14 +48,13 @@ def fit_both_stages(rows: DataFrame, holdout: str | None = "is_test") -> stackin
     return stacking.fit_two_stage(rows, input_spec(rows), LATENT_LABEL, HIGH_COST_LABEL, ROW_ID, holdout)
 
 
-def fit_for_forecasts(rows: DataFrame) -> tuple[LogisticModel, LogisticModel]:
+def fit_for_forecasts(rows: DataFrame) -> tuple[LogisticModel, stacking.TwoStageFit]:
     """Both stages, for scoring other rows: the first on all of these, the second on their out-of-fold latent scores."""
-    first, (_, second) = concurrently(
+    return concurrently(
         rows.sparkSession,
         lambda: fit_logistic(rows, input_spec(rows), LATENT_LABEL),
         lambda: fit_both_stages(rows, holdout=None),
     )
-    return first, second
 
 
 def save_two_stage_model(spark: SparkSession, model: LogisticModel, out_dir: str) -> DataFrame:
@@ -110,19 +119,36 @@ def two_stage_coefficients(spark: SparkSession, data_dir: str, out_dir: str | No
     return save_two_stage_model(spark, model, out_dir)
 
 
-def _forecast_later_panels(features: DataFrame) -> DataFrame:
+def _forecast_later_panels(spark: SparkSession, data_dir: str) -> Forecast:
+    features = cohort_features(spark, data_dir)
     rows = model_rows(features, fit_on=features.where(IS_EARLIER_PANEL), keep=["panel", "start_year"])
     first, second = fit_for_forecasts(rows.where(IS_EARLIER_PANEL))
     later = rows.where(f"NOT ({IS_EARLIER_PANEL})")
-    return second.score_rows(later.withColumn(LATENT_SCORE, F.expr(first.probability_sql())))
+    return Forecast(second.model.score_rows(later.withColumn(LATENT_SCORE, F.expr(first.probability_sql()))), second)
 
 
 def leak_free_two_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the later panels from the earlier ones, which alone supply cuts, scales and both models."""
-    return _forecast_later_panels(cohort_features(spark, data_dir)).select(ROW_ID, "panel", LATENT_SCORE, "score")
+    return _forecast_later_panels(spark, data_dir).rows.select(ROW_ID, "panel", LATENT_SCORE, "score")
+
+
+def explain_risk_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Split each leak-free forecast into what every feature adds to the log-odds of the average training row.
+
+    The care segment's indicators count as one feature. Each row's ranked reasons are saved as ``risk_reasons``, and
+    the features, ranked by mean absolute contribution, as ``strongest_predictors.csv``.
+    """
+    out_dir = out_dir or scratch_folder(spark, "explanations")
+    forecasts, (training, model) = _forecast_later_panels(spark, data_dir)
+    features = {name: [name] for name in (*presets.NUMERIC_INPUTS, *presets.CATEGORICAL_INPUTS, LATENT_SCORE)}
+    features["care_cluster"] = input_spec(training).passthrough
+    reasons = Explainer.against(model, training).explain(forecasts, [ROW_ID, "score"], features)
+    saved = write_parquet(reasons.select(*REASON_COLUMNS), table_path(out_dir, "risk_reasons"))
+    write_report_csv(feature_strengths(saved), f"{out_dir}/strongest_predictors.csv", ["rank"])
+    return saved
 
 
 def forecast_quality_by_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well those forecasts came true in each later panel, with high cost defined by the earlier panels' cut."""
-    forecasts = _forecast_later_panels(cohort_features(spark, data_dir))
+    """How well the leak-free forecasts came true in each later panel, by the earlier panels' cut for high cost."""
+    forecasts = _forecast_later_panels(spark, data_dir).rows
     return metrics.model_comparison(metrics.threshold_sweep(forecasts, HIGH_COST_LABEL, "score", ["panel"]), ["panel"])
