@@ -14,7 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     logarithmically many passes. Each pass is stored, and no task gathers a node's neighbours.
     """
     merges = []
-    links = store(links.select("left", "right"), "links")
+    # Many tasks find a few links each. The shuffle that drops repeats also gathers them into files of a useful size.
+    links = store(links.select("left", "right").distinct(), "links")
     while not links.isEmpty():
         ends = links.selectExpr("explode(array(left, right)) AS node", "left", "right")
         offers = ends.selectExpr("node", "explode(array(left, right)) AS root")
