@@ -7,12 +7,12 @@ from cohortcast import presets
 from cohortcast.functions.sql import literal, named
 from cohortcast.operators import metrics, profile
 from cohortcast.operators.features import COST_PATH_CUTS, attach_thresholds, flag_cost_paths, quantile_labels
-from cohortcast.operators.paired_comparison import paired_gains
 from cohortcast.operators.joins import attach_columns, merge_join
+from cohortcast.operators.paired_comparison import paired_gains
 from cohortcast.operators.reshape import stack_columns
 from cohortcast.operators.versions import latest_rows
 from cohortcast.plans.inputs import cohort_features, cohort_rows
-from cohortcast.runtime import checkpoint, scratch_folder
+from cohortcast.runtime import checkpoint, scratch_folder, small_table
 from cohortcast.sources.sinks import write_report_csv
 from cohortcast.sources.tables import read_table
 
@@ -117,11 +117,16 @@ def subgroup_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_ranking_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each numeric year-1 input, taken alone as a score, ranks persons for high year-2 cost."""
+    """How well each numeric year-1 input, taken alone as a score, ranks persons for high year-2 cost.
+
+    An input that no row has is listed all the same, with no rows and no areas.
+    """
     labelled = quantile_labels(cohort_features(spark, data_dir))
     values = stack_columns(labelled, presets.NUMERIC_INPUTS, [presets.HIGH_COST_LABEL], "feature")
     sweep = metrics.threshold_sweep(values, presets.HIGH_COST_LABEL, "value", ["feature"])
-    return metrics.model_comparison(sweep, ["feature"]).select("feature", "n_rows", "n_positive", "auc_roc", "pr_auc")
+    rated = metrics.model_comparison(sweep, ["feature"]).select("feature", "n_rows", "n_positive", "auc_roc", "pr_auc")
+    inputs = small_table(spark, zip(presets.NUMERIC_INPUTS), "feature string")
+    return merge_join(inputs, rated, "feature", "left").fillna(0, ["n_rows", "n_positive"])
 
 
 def hidden_riser_watchlist(spark: SparkSession, data_dir: str, length: int = WATCHLIST_LENGTH) -> DataFrame:

@@ -112,7 +112,9 @@ as_scores AS (
     FROM {stacked("features", presets.NUMERIC_INPUTS, "feature", "score")} WHERE score IS NOT NULL
 ),
 {_sweep_of("as_scores", "feature")}
-SELECT feature, {_COUNTS}, {_AREAS} FROM sweep GROUP BY feature
+SELECT feature, coalesce(n_rows, 0) AS n_rows, coalesce(n_positive, 0) AS n_positive, auc_roc, pr_auc
+FROM (SELECT unnest({list(presets.NUMERIC_INPUTS)}) AS feature)
+LEFT JOIN (SELECT feature, {_COUNTS}, {_AREAS} FROM sweep GROUP BY feature) USING (feature)
 """
 
 HIDDEN_RISER_WATCHLIST = f"""
