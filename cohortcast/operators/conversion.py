@@ -140,7 +140,7 @@ def _archive_outcomes(verdicts: DataFrame, slabs: DataFrame, layouts: Layouts) -
     widths = small_table(verdicts.sparkSession, n_fields, "dataset string, n_fields int")
     return (
         verdicts.join(F.broadcast(widths), "dataset")
-        .join(slab_counts(slabs, "file_path"), "file_path", "left")
+        .join(slab_counts(slabs, "file_path").hint("merge"), "file_path", "left")
         .select(
             "dataset",
             "file_path",

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from cohortcast import filesystem
 from cohortcast.operators.conversion import REPORT_SCHEMA, convert_archives, log_outcomes
+from cohortcast.operators.joins import merge_join
 from cohortcast.runtime import broadcast_if_small, small_table
 from cohortcast.sources.keyed_table import KeyedTable
 from cohortcast.sources.layouts import Layout, read_layouts
@@ -104,7 +105,7 @@ class IncrementalConversion:
         They are found by their paths alone. A filter on the earliest of their arrival times then lets the
         scan skip the bytes of older archives.
         """
-        new = archives.select("file_path", "landed_at").join(self.ledger(), "file_path", "left_anti")
+        new = merge_join(archives.select("file_path", "landed_at"), self.ledger(), "file_path", "left_anti")
         new = broadcast_if_small(new.selectExpr("file_path", "string(landed_at) AS arrival"))
         n_new, earliest = new.agg(F.count("*"), F.min("arrival")).first()
         if n_new == 0:

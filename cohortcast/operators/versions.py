@@ -44,7 +44,10 @@ def merge_latest(table: KeyedTable, batch: DataFrame, order: Sequence[str]) -> N
     touched = dict(collect_small(batch.select(table.partition.alias("part")).groupBy("part").count(), "partitions"))
     stored = table.read(touched).select(*table.keys, *named(_stored=f"struct({listed(order)})"))
     if sum(touched.values()) <= SMALL_TABLE_ROWS:
-        stored = stored.join(F.broadcast(batch), table.keys, "left_semi")
+        # The table has one row per key, so the batch's count also bounds the rows that it finds there.
+        stored = F.broadcast(stored.join(F.broadcast(batch), table.keys, "left_semi"))
+    else:
+        stored = stored.hint("merge")
     changes = newest.join(stored, table.keys, "left").where(f"_stored IS NULL OR struct({listed(order)}) > _stored")
     table.upsert(changes, overwrites=F.col("_stored").isNotNull())
 

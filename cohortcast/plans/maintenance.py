@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.operators.cohort import clean_cohort, nans_to_null
 from cohortcast.operators.features import feature_table, flag_cost_paths, row_features
+from cohortcast.operators.joins import merge_join
 from cohortcast.operators.versions import arrival_batches, merge_latest
 from cohortcast.plans.inputs import person_rows
 from cohortcast.presets import PERSON_ID, PERSON_KEY, ROW_ID, VERSION_ORDER
@@ -48,7 +49,7 @@ def add_panel(table: KeyedTable, panel: DataFrame, factors: Mapping[int, float])
     rows are written. Their flags before the change are in ``was_jumper`` and ``was_stable_low``.
     """
     saved = table.read().withColumnsRenamed({"is_jumper": "was_jumper", "is_stable_low": "was_stable_low"})
-    unseen = row_features(clean_cohort(panel), factors).join(saved, table.keys, "left_anti")
+    unseen = merge_join(row_features(clean_cohort(panel), factors), saved, table.keys, "left_anti")
     pooled = flag_cost_paths(saved.unionByName(materialize(unseen, "new-rows"), allowMissingColumns=True))
     is_unchanged = "is_jumper <=> was_jumper AND is_stable_low <=> was_stable_low"
     changes = materialize(pooled.where(f"NOT ({is_unchanged})"), "changes")

@@ -59,7 +59,7 @@ class Landing(NamedTuple):
         path = F.url_decode(F.replace(F.regexp_replace("value", SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
         below_root = F.substr(path, F.lit(len(re.sub(SCHEME_AND_HOST, "", root)) + 1))
         listed = self.spark.read.text(listing).select(below_root.alias("file_path"))
-        empty = listed.join(files, "file_path", "left_anti")
+        empty = listed.join(files.hint("merge"), "file_path", "left_anti")
         return union_all([files, empty.selectExpr("file_path", "0L AS n_bytes", "X'' AS file_bytes")])
 
 
