@@ -54,10 +54,13 @@ def build_parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.split("\n")[0].replace("%", "%%"), description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            flag = f"--{parameter.name.replace('_', '-')}"
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name)
+            elif parameter.annotation is bool:
+                command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
             elif kind := ARGUMENT_TYPES.get(parameter.annotation):
-                command.add_argument(f"--{parameter.name.replace('_', '-')}", type=kind, default=parameter.default)
+                command.add_argument(flag, type=kind, default=parameter.default)
         command.add_argument("--save", metavar="PATH", help="write the whole result to this new Parquet table")
     return parser
 

@@ -23,10 +23,12 @@ def conversion_job(files: DataFrame, layouts_dir: str, out_dir: str) -> Streamin
     return StreamingJob(files.sparkSession, archives_among(files).writeStream.foreachBatch(convert), out_dir)
 
 
-def stream_convert_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_convert_archives(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, in_place: bool = False
+) -> DataFrame:
     """Stream the landed archives through conversion, and total the outcome per dataset."""
     out_dir = out_dir or scratch_folder(spark, "streamed-archives")
-    backfill(spark, data_dir, out_dir, ARCHIVE_FEED, lambda files: conversion_job(files, data_dir, out_dir))
+    backfill(spark, data_dir, out_dir, ARCHIVE_FEED, lambda files: conversion_job(files, data_dir, out_dir), in_place)
     return (
         IncrementalConversion(spark, out_dir)
         .ledger()

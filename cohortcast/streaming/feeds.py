@@ -34,14 +34,30 @@ SCORE_FEED = Feed("model_scores", tables.SCORES_SCHEMA)
 
 
 def backfill(
-    spark: SparkSession, data_dir: str, out_dir: str, feed: Feed, job: Callable[[DataFrame], StreamingJob]
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    feed: Feed,
+    job: Callable[[DataFrame], StreamingJob],
+    in_place: bool = False,
 ) -> None:
     """Run a job over a feed's whole stored history. Calling this again resumes it and takes in new files.
 
-    A new job first takes a single file and stops, so that a mistake shows early. It is then restarted from its
-    saved progress and takes the other files in batches.
+    By default the rows are first copied to an inbox and cut into files for several batches. A new job takes a single
+    one and stops, so that a mistake shows early. It is then restarted from its saved progress and takes the others.
+
+    ``in_place`` makes no copy and reads the table's own files, which suits a large table that only gains files. A job
+    must keep to its first choice, since its progress names the files that it has read.
     """
-    inbox = _deliver_history(spark, data_dir, feed, f"{out_dir}/history")
+    history = f"{out_dir}/history"
+    direct = job(_stored_table(spark, data_dir, feed))
+    if direct.has_progress() and filesystem.exists(spark, history) == in_place:
+        raise ValueError(f"The job in {out_dir} was started with in_place={not in_place}, and would take rows twice")
+    if in_place:
+        direct.catch_up()
+        return
+
+    inbox = _deliver_history(spark, data_dir, feed, history)
     files = spark.read.format("binaryFile").load(inbox)
     n_files, first_file = files.agg(*named(n_files="count(*)", first="min(substring_index(path, '/', -1))")).first()
     files_per_batch = min(MAX_FILES_PER_BATCH, max(1, n_files // (MIN_BACKFILL_BATCHES - 1)))
@@ -58,9 +74,12 @@ def _deliver_history(spark: SparkSession, data_dir: str, feed: Feed, folder: str
     The copy is a stream itself, so Spark records which files it has taken and delivers each row exactly once.
     """
     rows_per_file = -(-tables.read_table(spark, data_dir, feed.table, feed.schema).count() // MIN_BACKFILL_BATCHES)
-    table, inbox = tables.table_path(data_dir, feed.table), f"{folder}/inbox"
-    # Spark streams folders and patterns only, so a table that is a bare file is named by a pattern of itself.
-    source = f"{table[:-1]}[{table[-1]}]" if filesystem.is_file(spark, table) else table
-    writer = feed.stream(spark, source).writeStream.format("parquet")
+    writer, inbox = _stored_table(spark, data_dir, feed).writeStream.format("parquet"), f"{folder}/inbox"
     StreamingJob(spark, writer.options(path=inbox, maxRecordsPerFile=rows_per_file), folder).catch_up()
     return inbox
+
+
+def _stored_table(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """Spark streams folders and patterns only, so a table that is a bare file is named by a pattern of itself."""
+    table = tables.table_path(data_dir, feed.table)
+    return feed.stream(spark, f"{table[:-1]}[{table[-1]}]" if filesystem.is_file(spark, table) else table)

@@ -82,14 +82,22 @@ def read_monitor(spark: SparkSession, out_dir: str) -> DataFrame:
     return _monitor_table(spark, out_dir).read()
 
 
-def stream_intake_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_intake_quality(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, in_place: bool = False
+) -> DataFrame:
     """Stream the person rows through the intake monitor, and return its final state."""
     out_dir = out_dir or scratch_folder(spark, "intake-monitor")
-    backfill(spark, data_dir, out_dir, PERSON_FEED, lambda persons: monitor_job(intake_quality(persons), out_dir, 1))
+
+    def job(persons: DataFrame) -> StreamingJob:
+        return monitor_job(intake_quality(persons), out_dir, 1)
+
+    backfill(spark, data_dir, out_dir, PERSON_FEED, job, in_place)
     return read_monitor(spark, out_dir)
 
 
-def stream_score_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_score_monitor(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, in_place: bool = False
+) -> DataFrame:
     """Stream the delivered scores through the model monitor, and return its final state."""
     out_dir = out_dir or scratch_folder(spark, "score-monitor")
     n_scores = read_table(spark, data_dir, SCORE_FEED.table, SCORE_FEED.schema).count()
@@ -98,5 +106,5 @@ def stream_score_monitor(spark: SparkSession, data_dir: str, out_dir: str | None
     def job(scores: DataFrame) -> StreamingJob:
         return monitor_job(monthly_model_quality(scores), out_dir, n_state_stores)
 
-    backfill(spark, data_dir, out_dir, SCORE_FEED, job)
+    backfill(spark, data_dir, out_dir, SCORE_FEED, job, in_place)
     return read_monitor(spark, out_dir)

@@ -1,6 +1,7 @@
 """Features and risk scores that follow the arriving person rows."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,11 +40,13 @@ def cohort_features_job(persons: DataFrame, factors: Mapping[int, float], out_di
     return StreamingJob(persons.sparkSession, writer, out_dir)
 
 
-def stream_cohort_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_cohort_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, in_place: bool = False
+) -> DataFrame:
     """Stream the person rows through cleaning, and return the table of their row-level features."""
     out_dir = out_dir or scratch_folder(spark, "streamed-features")
-    factors = read_price_factors(spark, data_dir)
-    backfill(spark, data_dir, out_dir, PERSON_FEED, lambda persons: cohort_features_job(persons, factors, out_dir))
+    job = partial(cohort_features_job, factors=read_price_factors(spark, data_dir), out_dir=out_dir)
+    backfill(spark, data_dir, out_dir, PERSON_FEED, job, in_place)
     return read_table(spark, out_dir, "cohort_features")
 
 
@@ -74,9 +77,11 @@ def read_current_risk(spark: SparkSession, out_dir: str) -> DataFrame:
     return _risk_table(spark, out_dir).read().where("in_cohort").select(*PERSON_KEY, ROW_ID, "score", "predicted")
 
 
-def stream_current_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_current_risk(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, in_place: bool = False
+) -> DataFrame:
     """Stream new and corrected person rows through the scorecard, and return every person's current risk."""
     out_dir = out_dir or scratch_folder(spark, "streamed-risk")
-    factors = read_price_factors(spark, data_dir)
-    backfill(spark, data_dir, out_dir, PERSON_FEED, lambda persons: current_risk_job(persons, factors, out_dir))
+    job = partial(current_risk_job, factors=read_price_factors(spark, data_dir), out_dir=out_dir)
+    backfill(spark, data_dir, out_dir, PERSON_FEED, job, in_place)
     return read_current_risk(spark, out_dir)

@@ -65,6 +65,23 @@ def test_a_partitioned_table_arrives_in_several_batches(spark, tmp_path):
     assert n_batches(tmp_path / "out") >= 3
 
 
+def test_a_table_that_is_streamed_in_place_is_not_copied(spark, tmp_path):
+    history, out = persons(spark, *random_persons(60)), tmp_path / "out"
+    for delivered in ("row_id <= 30", "row_id > 30"):
+        history.where(delivered).write.mode("append").partitionBy("panel").parquet(f"{tmp_path}/person_panel.parquet")
+        streamed = stream_cohort_features(spark, str(tmp_path), str(out), in_place=True)
+    assert rows_of(streamed.select("row_id", "panel")) == rows_of(clean_cohort(history).select("row_id", "panel"))
+    assert not (out / "history").exists()
+
+
+@pytest.mark.parametrize("in_place", [False, True])
+def test_a_job_cannot_change_between_its_table_and_a_copy(spark, tmp_path, in_place):
+    folder = save_tables(tmp_path, person_panel=persons(spark, {}))
+    assert stream_cohort_features(spark, folder, f"{folder}/out", in_place).count() == 1
+    with pytest.raises(ValueError, match="would take rows twice"):
+        stream_cohort_features(spark, folder, f"{folder}/out", not in_place)
+
+
 def test_a_batch_that_was_interrupted_is_redone_with_all_its_rows(spark, tmp_path):
     folder, seen, stops = save_tables(tmp_path, person_panel=persons(spark, *[{}] * 30)), Counter(), {1}
 

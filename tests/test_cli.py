@@ -11,6 +11,12 @@ def test_help_lists_the_jobs_and_no_helpers(capsys):
     assert not any(helper in text for helper in ("open_sources", "save_two_stage_model", "read_table"))
 
 
+def test_a_boolean_parameter_is_a_switch():
+    parser = cli.build_parser(cli.find_jobs())
+    assert parser.parse_args(["stream_current_risk", "data", "--in-place"]).in_place
+    assert not parser.parse_args(["stream_current_risk", "data"]).in_place
+
+
 def test_a_job_takes_flags_and_saves_its_result(spark, small_data, tmp_path):
     cli.main(["top_contrast_features", small_data, "--top", "3", "--save", str(tmp_path / "top")])
     assert spark.read.parquet(str(tmp_path / "top")).count() == 3
