@@ -9,6 +9,7 @@ from cohortcast import presets
 from cohortcast.errors import require_columns
 from cohortcast.functions import columns as fn
 from cohortcast.functions.sql import literal, quoted
+from cohortcast.operators.joins import attach_columns
 from cohortcast.operators.profile import distinct_levels
 from cohortcast.operators.quantiles import Cuts, exact_quantiles, grouped_quantiles
 from cohortcast.runtime import collect_small
@@ -72,8 +73,8 @@ def attach_thresholds(
 
 
 def attach_group_thresholds(frame: DataFrame, cuts: Cuts, group: str) -> DataFrame:
-    """Put the exact quantiles of its own group beside every row."""
-    return frame.drop(*cuts).join(grouped_quantiles(frame, group, cuts), group, "left")
+    """Put the exact quantiles of its own group beside every row. A hot group never goes to one task."""
+    return attach_columns(frame.drop(*cuts), grouped_quantiles(frame, group, cuts), [group])
 
 
 def cost_path_flags(before: str = "cost_y1_adj", after: str = "cost_y2_adj") -> dict[str, Column]:

@@ -50,6 +50,11 @@ def merge_join(left: DataFrame, right: DataFrame, on: str | list[str] | Column,
     return left.join(right.hint("merge"), on, how)
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """One side of a join without hot keys, marked for a broadcast if it fits one, and otherwise for a merge."""
+    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
+
+
 def fits_broadcast(table: DataFrame, max_rows: int = SMALL_TABLE_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Whether a table's rows, and the bytes of its decoded values, are within the bounds."""
     n_rows = table.count()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.functions.sql import literal, named, quoted
+from cohortcast.operators.joins import attach_columns, merge_join
 from cohortcast.operators.order_statistics import OrderStatistics, Quantile, Rank
 from cohortcast.operators.quantiles import grouped_quantiles
 from cohortcast.runtime import small_table
@@ -107,7 +108,7 @@ def describe_groups(frame: DataFrame, group: str, column: str, **more: str) -> D
     value = f"nanvl({quoted(column)}, NULL)"
     functions = {"n_values": "count", "mean": "avg", "sd": "stddev_samp", "min_value": "min", "max_value": "max"}
     moments = frame.groupBy(group).agg(*named(**more, **{name: f"{call}({value})" for name, call in functions.items()}))
-    return moments.join(_quartiles(frame, group, column), group).select(group, *more, *SUMMARY_COLUMNS)
+    return merge_join(moments, _quartiles(frame, group, column), group).select(group, *more, *SUMMARY_COLUMNS)
 
 
 def box_stats(frame: DataFrame, group: str, column: str, reach: float = 1.5) -> DataFrame:
@@ -115,7 +116,7 @@ def box_stats(frame: DataFrame, group: str, column: str, reach: float = 1.5) ->
     values = frame.select(group, *named(value=f"nanvl({quoted(column)}, NULL)"))
     low_fence, high_fence = f"q1 - {literal(reach)} * (q3 - q1)", f"q3 + {literal(reach)} * (q3 - q1)"
     return (
-        values.join(_quartiles(values, group, "value"), group)
+        attach_columns(values, _quartiles(values, group, "value"), [group], "inner")
         .groupBy(group)
         .agg(
             *named(

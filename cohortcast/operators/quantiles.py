@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from cohortcast.errors import TooManyRowsError
@@ -11,7 +10,7 @@ from cohortcast.functions.sql import literal, literal_array, named, quoted
 from cohortcast.operators.order_statistics import OrderStatistics, Quantile
 from cohortcast.operators.reshape import stack_columns
 from cohortcast.operators.running_totals import running_totals
-from cohortcast.runtime import checkpoint, small_table
+from cohortcast.runtime import checkpoint, materialize, small_table
 
 # An estimated quantile is off by at most one in this many rows.
 SKETCH_ACCURACY = 4000
@@ -43,19 +42,19 @@ def quantile_sketch(column: str, probabilities: Sequence[float]) -> str:
 def grouped_quantiles(frame: DataFrame, group: str, cuts: Cuts) -> DataFrame:
     """One row per non-null value of ``group``, with each cut's exact value among its rows.
 
-    A modest number of groups, however large, needs no shuffle, and the result is marked for broadcast.
-    Beyond that number the groups' distinct values are ranked across the cluster instead.
+    A modest number of groups, however large, needs no shuffle. Beyond that number the groups' distinct values are
+    ranked across the cluster instead. Either result is already computed, so ``attach_columns`` can measure it.
     """
     rows = frame.where(f"{quoted(group)} IS NOT NULL")
     try:
         statistics = OrderStatistics(rows, _columns_of(cuts), part=group)
     except TooManyRowsError:
-        return ranked_quantiles(rows, group, cuts).hint("merge")
+        return materialize(ranked_quantiles(rows, group, cuts), "group-quantiles")
     wanted = {part: [Quantile(*cut, frozenset([part])) for cut in cuts.values()] for part in statistics.parts}
     found = statistics.quantiles([quantile for own in wanted.values() for quantile in own])
     schema = StructType([frame.schema[group], *(StructField(name, DoubleType()) for name in cuts)])
     per_group = [(part, *(found[quantile] for quantile in own)) for part, own in wanted.items()]
-    return F.broadcast(small_table(frame.sparkSession, per_group, schema))
+    return small_table(frame.sparkSession, per_group, schema)
 
 
 def ranked_quantiles(frame: DataFrame, group: str, cuts: Cuts) -> DataFrame:

@@ -17,6 +17,7 @@ from cohortcast.operators.features import (
     outcome_flags,
     quantile_labels,
 )
+from cohortcast.operators.joins import merge_join
 from cohortcast.operators.quantiles import estimated_quantiles, grouped_quantiles, quantile_sketch
 from cohortcast.plans.inputs import cohort_features, cohort_rows
 from cohortcast.runtime import scratch_folder
@@ -127,7 +128,7 @@ def cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     wanted = [(measure, percent) for measure in ("cost_y1_adj", "cost_y2_adj") for percent in CUT_PERCENTS]
     cuts = grouped_quantiles(scoped, "scope", {f"{name}_{percent}": (name, percent / 100) for name, percent in wanted})
     per_cut = ", ".join(f"{literal(name)}, {percent}, n_rows, {name}_{percent}" for name, percent in wanted)
-    sized = scoped.groupBy("scope").agg(*named(n_rows="count(*)")).join(cuts, "scope")
+    sized = merge_join(scoped.groupBy("scope").agg(*named(n_rows="count(*)")), cuts, "scope")
     return sized.selectExpr("scope", f"stack({len(wanted)}, {per_cut}) AS (measure, percent, n_rows, cut_value)")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from cohortcast import filesystem
 from cohortcast.functions.sql import quoted
+from cohortcast.operators.joins import measured
 from cohortcast.runtime import small_table
 
 MAX_WRITES = 12
@@ -135,7 +136,8 @@ class KeyedTable:
         if overwriting := [folder for folder in folders if folder.overwrites == f"{OVERWRITES}=true"]:
             same_key = " AND ".join(f"earlier.{key} = later.{key}" for key in map(quoted, self.keys))
             is_overwritten = F.expr(f"{same_key} AND earlier.{WRITTEN} < later.{WRITTEN}")
-            rows = rows.join(scan(overwriting).alias("later"), is_overwritten, "left_anti")
+            later = measured(scan(overwriting).select(*map(quoted, self.keys), WRITTEN))
+            rows = rows.join(later.alias("later"), is_overwritten, "left_anti")
         return rows
 
     def _write(self, rows: DataFrame, version: int) -> list[_Folder]:

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.operators import metrics
-from cohortcast.operators.features import flag_cost_paths
+from cohortcast.operators.features import attach_group_thresholds, flag_cost_paths
 from cohortcast.operators.joins import attach_columns
 from cohortcast.operators.sampling import number_rows
 from cohortcast.operators.versions import latest_rows, merge_latest
+from cohortcast.runtime import SMALL_TABLE_ROWS
 from cohortcast.sources.keyed_table import KeyedTable
-from tests.support import physical_plan
+from tests.support import physical_plan, to_pandas
 
 N_ROWS = 240_000
 
@@ -62,3 +63,22 @@ def test_a_table_with_few_corrections_is_read_without_a_shuffle(spark, tmp_path)
         merge_latest(table, ids.withColumn("version", F.lit(version)), ["version"])
     assert "hashpartitioning" not in physical_plan(table.read())
     assert dict(table.read().groupBy("version").count().collect()) == {0: 95, 1: 105}
+
+
+@pytest.mark.parametrize("n_groups", [2000, N_ROWS])
+def test_a_hot_group_among_many_gets_its_cuts_in_many_tasks(rows, n_groups):
+    costs = rows.selectExpr("id", f"IF(id % 2 = 0, 0, id % {n_groups}) AS clinic", "double(id) AS cost")
+    flagged = attach_group_thresholds(costs, {"median": ("cost", 0.5)}, "clinic")
+    found = to_pandas(flagged.withColumn("task", F.spark_partition_id()))
+    assert len(found) == N_ROWS
+    assert (found["median"] == found.groupby("clinic").cost.transform("median")).all()
+    assert found.task.value_counts().max() / N_ROWS < 0.2
+
+
+def test_many_corrections_are_not_broadcast_although_their_files_are_small(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    for version, ids in enumerate([spark.range(10 * SMALL_TABLE_ROWS), spark.range(SMALL_TABLE_ROWS + 1)]):
+        merge_latest(table, ids.withColumn("version", F.lit(version)), ["version"])
+    plan = physical_plan(table.read())
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert dict(table.read().groupBy("version").count().collect()) == {0: 899_999, 1: 100_001}
