@@ -45,7 +45,8 @@ def paired_gains(scores: DataFrame, key: str, model: str, label: str, score: str
     noise = cells.groupBy(*PAIR, "label").agg(*named(**spreads)).groupBy(*PAIR).agg(*named(**errors))
     gains = {f"{x}_gain": f"IF(count(auc_roc) = 2, sum(sign * {x}), NULL)" for x in AREAS}
     by_pair = model_comparison(sweep, [*PAIR, "sign"]).groupBy(*PAIR)
-    compared = by_pair.agg(*named(n_rows="max(n_rows)", n_positive="max(n_positive)", **gains)).join(noise, list(PAIR))
+    gained = by_pair.agg(*named(n_rows="max(n_rows)", n_positive="max(n_positive)", **gains))
+    compared = merge_join(gained, noise, list(PAIR))
     return compared.select(*PAIR, "n_rows", "n_positive", *(f"{x}_{part}" for x in AREAS for part in ("gain", "se")))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions.sql import named
+from cohortcast.operators.joins import merge_join
 from cohortcast.operators.kmeans import KMeans, Segments
 from cohortcast.operators.silhouette import silhouette
 from cohortcast.runtime import checkpoint, union_all
@@ -30,6 +31,6 @@ def segment_sweep(
     members = assigned.groupBy(*cluster).agg(*named(n_rows="sum(weight)", inertia="sum(weight * sq_distance)"))
     per_cluster = silhouette(assigned, search.scaler, "care_cluster", ["k"], sample_points)
     overall = per_cluster.groupBy("k").agg(F.max("overall_silhouette").alias("silhouette"))
-    compared = union_all(centers).join(members, cluster, "left").fillna(0).join(overall, "k", "left")
+    compared = merge_join(merge_join(union_all(centers), members, cluster, "left").fillna(0), overall, "k", "left")
     inertia = named(inertia="sum(inertia) OVER (PARTITION BY k)")
     return compared.select(*cluster, "n_rows", *columns, *inertia, "silhouette")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortcast.functions.sql import listed, named, quoted
+from cohortcast.operators.joins import merge_join
 from cohortcast.operators.points import Scaler, importance_sample
 from cohortcast.runtime import checkpoint
 
@@ -61,7 +62,7 @@ def silhouette(
     score = "IF(between IS NULL, NULL, coalesce(try_divide(between - within, greatest(between, within)), 0))"
     means = per_point.groupBy(*by, cluster).agg(*named(cluster_silhouette=f"sum(weight * {score}) / sum(weight)"))
     clustering = f"OVER ({'PARTITION BY ' + listed(by) if by else ''})"
-    return sizes.join(means, [*by, cluster], "left").selectExpr(
+    return merge_join(sizes, means, [*by, cluster], "left").selectExpr(
         "*", f"sum(n_rows * cluster_silhouette) {clustering} / sum(n_rows) {clustering} AS overall_silhouette"
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortcast.functions.sql import literal, named
 from cohortcast.operators.conversion import convert_archives, log_outcomes, report_stale_tables
 from cohortcast.operators.incremental_conversion import IncrementalConversion
+from cohortcast.operators.joins import merge_join
 from cohortcast.runtime import scratch_folder, union_all
 from cohortcast.sources import archives, landing, layouts
 from cohortcast.sources.landing import Landing
@@ -32,7 +33,8 @@ def layout_labels(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every label in the layouts, with whether it has a field. One without points to a field that was lost."""
     files = Landing(spark, landing_dir).layout_files()
     fields = layouts.layout_fields(files).selectExpr("dataset", "field_name", "true AS has_field").distinct()
-    return layouts.layout_labels(files).join(fields, ["dataset", "field_name"], "left").fillna({"has_field": False})
+    labels = merge_join(layouts.layout_labels(files), fields, ["dataset", "field_name"], "left")
+    return labels.fillna({"has_field": False})
 
 
 def layout_unmatched_lines(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortcast.functions.sql import named, quoted
 from cohortcast.runtime import small_table, union_all
@@ -26,4 +27,4 @@ def column_totals(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataF
     numbered = [(slot, *column) for slot, column in enumerate(columns)]
     names = small_table(spark, numbered, "slot int, table string, column string, is_text boolean")
     sums = named(number_sum="IF(is_text, NULL, total)", text_chars="IF(is_text, bigint(total), NULL)")
-    return totals.join(names, "slot").select("table", "column", "n_rows", "n_missing", *sums)
+    return totals.join(F.broadcast(names), "slot").select("table", "column", "n_rows", "n_missing", *sums)

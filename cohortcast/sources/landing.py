@@ -94,5 +94,5 @@ def pair_raw_files(layout_files: DataFrame, archives: DataFrame) -> DataFrame:
 
 def waiting_layouts(layout_files: DataFrame, archives: DataFrame) -> DataFrame:
     """The layouts of datasets for which no archive has landed."""
-    waiting = layout_files.join(archives.select("dataset").distinct(), "dataset", "left_anti")
+    waiting = layout_files.join(archives.select("dataset").distinct().hint("merge"), "dataset", "left_anti")
     return waiting.selectExpr("dataset", "file_name AS layout_file", "'no_archive' AS status")

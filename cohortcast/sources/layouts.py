@@ -144,7 +144,7 @@ def layout_fields(layout_files: DataFrame) -> DataFrame:
 def layout_catalog(layout_files: DataFrame) -> DataFrame:
     """The codebook: the declared fields, each with its label if it has one."""
     fields = layout_fields(layout_files)
-    labelled = fields.join(layout_labels(layout_files), ["dataset", "field_name"], "left")
+    labelled = fields.join(layout_labels(layout_files).hint("merge"), ["dataset", "field_name"], "left")
     return labelled.select(*fields.columns, "label")
 
 
