@@ -8,17 +8,18 @@ from a seeded block on, going round again where a source is repeated.
 Taking neighbouring blocks cuts at most two documents of a shard, and these two describe its whole selection: any
 other document is taken according to whether its draw lies between theirs. Texts therefore meet one row per shard, and
 are never sorted. A shard holds a bounded number of distinct documents and a district a bounded number of shards, so
-a hot source is spread over many tasks.
+a hot source is spread over many tasks. Nor does any task see all sources, so a source may be as fine as a web domain.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortcast.functions.sql import named
+from cohortcast.functions.sql import literal, named
 from cohortcast.llm.frames import (
     BLANKS,
     WORD,
@@ -31,9 +32,12 @@ from cohortcast.llm.frames import (
     stored,
     text_or_empty,
 )
+from cohortcast.llm.ranking import with_rank, with_totals
 from cohortcast.operators.joins import merge_join
 
 DISTRICT_SHARDS = 4096
+# Weights are added as decimals, whose sum does not depend on the order of the rows.
+WEIGHT_TYPE = "decimal(38, 18)"
 SHARD = ["source_key", "shard"]
 DISTRICT = ["source_key", "district"]
 PLAN_COLUMNS = ["size", "source_size", "target", "shard", "quota", "taken", "first_word"]
@@ -58,19 +62,20 @@ class MixSettings:
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
     """``source`` and ``weight``, going through ``cycle`` in code point order of the sources, with null last."""
-    number = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    weight = F.lit([float(weight) for weight in cycle])[number % len(cycle)]
-    return documents.select("source").distinct().withColumn("weight", weight)
+    ranked = with_rank(documents.select("source").distinct(), [], F.col("source").asc_nulls_last())
+    weight = F.lit([float(weight) for weight in cycle])[(F.col("rank") - 1) % len(cycle)]
+    return ranked.select("source", weight.alias("weight"))
 
 
 def plan_mixture(documents: DataFrame, weights: DataFrame, **settings) -> DataFrame:
     """Decide how many words of which documents make up a mix. ``settings`` are those of ``MixSettings``.
 
-    Sources share the mix by their ``weight``; one without a positive weight gets nothing. The excess of a source
-    that would pass its epochs is shared out again. In place of ``text`` come ``size`` (words), ``source_size``,
-    ``target``, ``shard``, ``quota`` (that shard's blocks), ``taken``, the words that the mix takes of the document,
-    repeats counted, and ``first_word``, from 0, where they begin. After the document's last word they go on with its
-    first. The result depends on the rows and the seed, never on their order or partitioning. Texts are read once.
+    Sources share the mix by their ``weight``, to 18 decimal places; one without a positive weight gets nothing. The
+    excess of a source that would pass its epochs is shared out again. In place of ``text`` come ``size`` (words),
+    ``source_size``, ``target``, ``shard``, ``quota`` (that shard's blocks), ``taken``, the words that the mix takes of
+    the document, repeats counted, and ``first_word``, from 0, where they begin. After the document's last word they go
+    on with its first. The result depends on the rows and the seed, never on their order or partitioning. Texts are
+    read once.
 
     A null source is a source of its own. A null or wordless text has size 0 and is not taken. Rows that repeat id
     and text all count and are taken alike, so cutting them can miss the target by half a word each. Equal quotients
@@ -117,21 +122,21 @@ def apportion(parties: DataFrame, house: Sequence[str], party: str) -> DataFrame
 
     Sainte-Laguë rounds each party's share of some number within half a seat per party of the house size. Seats
     below that range are certain, so only about three quotients per party are ranked, however large the house.
+    Without ``house`` columns all parties form one house, which may then have any number of them.
     """
-    members = Window.partitionBy(*house)
-    fraction = F.coalesce(F.try_divide("votes", F.sum("votes").over(members)), F.lit(0))
-    leeway = F.count("*").over(members) / 2
-    bounded = parties.withColumns(
+    fraction, leeway = F.coalesce(F.try_divide("votes", "all_votes"), F.lit(0)), F.col("n_parties") / 2
+    bounded = with_totals(parties, house, all_votes=F.sum("votes"), n_parties=F.count("*")).withColumns(
         {
             "certain": F.greatest(F.floor(fraction * (F.col("seats") - leeway)), F.lit(0)),
             "possible": F.ceil(fraction * (F.col("seats") + leeway)),
         }
-    ).withColumn("n_open", F.col("seats") - F.sum("certain").over(members))
+    )
+    counted = with_totals(bounded, house, n_certain=F.sum("certain"))
 
-    bids = bounded.withColumn("held", F.explode(F.sequence("certain", "possible")))
+    bids = counted.withColumn("held", F.explode(F.sequence("certain", "possible")))
     quotient = F.col("votes") / (2 * F.col("held") + 1)
-    ranked = bids.withColumn("rank", F.row_number().over(members.orderBy(quotient.desc(), party)))
-    won = F.count_if((F.col("rank") <= F.col("n_open")) & (F.col("votes") > 0))
+    ranked = with_rank(bids, house, quotient.desc(), party, "held")
+    won = F.expr("count_if(rank <= seats - n_certain AND votes > 0)")
     return ranked.groupBy(*parties.columns).agg((F.min("certain") + won).alias("quota"))
 
 
@@ -165,34 +170,42 @@ def _select(sized: DataFrame, weights: DataFrame, rules: MixSettings) -> DataFra
 
 
 def _targets(shards: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
-    """One row per source with ``source_size`` and ``target``.
-
-    Sources reach their caps in order of cap per weight. The words per weight that are left for the others rise
-    for as long as sources do reach them, so the highest such level is the one that holds.
-    """
+    """One row per source with ``source_size``, ``target``, and the ``mix_words`` that all targets add up to."""
     sizes = shards.groupBy("source_key").agg(F.sum("shard_size").alias("source_size"))
-    given = weights.groupBy(_source_key()).agg(F.sum("weight").cast("double").alias("weight"))
-    weighted = merge_join(sizes, given, "source_key", "left").withColumn("weight", F.greatest("weight", F.lit(0.0)))
+    given = weights.groupBy(_source_key()).agg(F.sum(F.col("weight").cast(WEIGHT_TYPE)).alias("weight"))
+    limits = named(weight="IF(weight > 0, weight, NULL)", cap=f"IF(weight > 0, {max_epochs} * source_size, 0)")
+    sources = store(merge_join(sizes, given, "source_key", "left").select(*sizes.columns, *limits), "sources")
 
-    cap, weight = max_epochs * F.col("source_size"), F.col("weight")
-    by_room = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source_key")
-    everyone = by_room.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = sources.agg(F.sum("source_size"), F.sum("cap"), F.sum("weight")).first()
+    n_words, room, all_weight = (total or 0 for total in totals)
+    level = _words_per_weight(sources, share * n_words, all_weight)
+    target = f"least(double(cap), coalesce(double(weight), 0D) * {literal(level)})"
+    return sources.select(*sizes.columns, *named(target=target, mix_words=literal(float(min(share * n_words, room)))))
 
-    def earlier(amount: Column) -> Column:
-        return F.coalesce(F.sum(amount).over(by_room.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
-    words_left = share * F.sum("source_size").over(everyone) - earlier(cap)
-    level = F.try_divide(words_left, F.sum(weight).over(everyone) - earlier(weight))
-    levelled = weighted.withColumn("level", F.when(weight > 0, level).otherwise(0.0))
-    target = F.least(cap.cast("double"), weight * F.max("level").over(everyone))
-    return levelled.select("source_key", "source_size", target.alias("target"))
+def _words_per_weight(sources: DataFrame, n_words: float, open_weight: Decimal) -> float:
+    """The words per weight that are left for the sources below their ``cap``, once all others have theirs.
+
+    Each pass caps every source that the present level would overfill. This is Newton's method: a pass at least halves
+    the excess or the weight that is still open, so few are needed however many sources there are.
+    """
+    level, capped_words = 0.0, 0
+    while open_weight:
+        level = (n_words - capped_words) / float(open_weight)
+        is_open = f"cap > double(weight) * {literal(level)}"
+        totals = sources.selectExpr(f"sum(IF({is_open}, 0, cap))", f"sum(IF({is_open}, weight, 0))")
+        capped_words, still_open = totals.first()
+        if still_open >= open_weight:
+            break
+        open_weight = still_open
+    return level
 
 
 def _quotas(sources: DataFrame, shards: DataFrame, rules: MixSettings) -> DataFrame:
     """One row per shard with its source's figures, its ``quota`` of blocks and the ``n_words`` that it gives."""
-    n_blocks = F.round(F.sum("target").over(Window.partitionBy()) / rules.block_words)
-    by_source = apportion(sources.withColumns({"votes": F.col("target"), "seats": n_blocks}), [], "source_key")
-    by_source = by_source.withColumn("n_words", F.round("target").cast("long"))
+    n_blocks = F.round(F.col("mix_words") / rules.block_words)
+    parties = sources.withColumns({"votes": F.col("target"), "seats": n_blocks}).drop("mix_words")
+    by_source = apportion(parties, [], "source_key").withColumn("n_words", F.round("target").cast("long"))
     placed = shards.withColumns({"district": F.expr(f"shard DIV {DISTRICT_SHARDS}"), "votes": F.col("shard_size")})
     districts = placed.groupBy(*DISTRICT).agg(F.sum("votes").alias("votes"))
     by_district = _hand_down(by_source, districts, ["source_key"], "district", rules)

@@ -1,12 +1,14 @@
 import random
 import re
 from collections import Counter
+from fractions import Fraction
 from itertools import product
 
 import pytest
 
+from cohortcast.llm import frames
 from cohortcast.llm.mixing import apportion, cyclic_weights, mix_documents, plan_mixture
-from cohortcast.runtime import small_table
+from cohortcast.runtime import materialize, session_settings, small_table
 from tests.llm import brute_force
 from tests.support import physical_plan, rows_of, to_pandas
 
@@ -35,6 +37,45 @@ def test_quotas_equal_those_of_dealing_seat_by_seat(spark):
     assert expected[:3] == [3, 2, 2]
 
 
+def test_thousands_of_sources_are_weighted_capped_and_seated_without_a_single_task(spark, monkeypatch):
+    plans = []
+
+    def recording(frame, label):
+        plans.append(physical_plan(frame))
+        return materialize(frame, label)
+
+    monkeypatch.setattr(frames, "materialize", recording)
+    draw, cycle = random.Random(2), [Fraction(1, 10), Fraction(7, 10), 0, 30]
+    sizes = [int(1.5 ** draw.uniform(-2, 12)) for _ in range(2000)]
+    documents = small_table(spark, [(n, "w " * size, f"site{n:04d}") for n, size in enumerate(sizes)], SCHEMA)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        planned = plan_mixture(documents, cyclic_weights(documents, cycle), block_words=64)
+        rows = to_pandas(planned.selectExpr("*", "md5('+' || source) AS tie_break")).sort_values("doc_id")
+    assert not [plan for plan in [*plans, physical_plan(planned)] if "SinglePartition" in plan]
+
+    targets, unfilled = [0] * len(sizes), {n: cycle[n % 4] for n in range(len(sizes))}
+    while True:
+        level = (sum(sizes) - sum(targets)) / sum(unfilled.values())
+        if not (overfull := [n for n, weight in unfilled.items() if weight * level > 3 * sizes[n]]):
+            break
+        for n in overfull:
+            targets[n] = 3 * sizes[n]
+            del unfilled[n]
+    expected = [float(unfilled[n] * level if n in unfilled else target) for n, target in enumerate(targets)]
+    assert rows.target.tolist() == pytest.approx(expected, rel=1e-12)
+    assert ((rows.taken - rows.target).abs() <= 0.5).all()
+    in_turn = rows.sort_values("tie_break")
+    seats = brute_force.sainte_lague(list(map(Fraction, in_turn.target)), round(sum(sizes) / 64))
+    assert in_turn.quota.tolist() == seats
+
+
+@pytest.mark.parametrize(("by_source", "targets"), [({"a": 1, "b": 0.3}, [60, 30]), ({"a": -1, "b": None}, [0, 0])])
+def test_a_mix_larger_than_all_caps_takes_the_caps_of_the_weighted_sources(spark, by_source, targets):
+    planned = plan_mixture(corpus(spark, {"a": 2, "b": 1}), weights(spark, by_source), share=5.0)
+    totals = to_pandas(planned).groupby("source").agg({"target": "first", "taken": "sum"})
+    assert totals.target.tolist() == totals.taken.tolist() == targets
+
+
 def test_weights_cycle_in_code_point_order_with_null_last(spark):
     found = cyclic_weights(corpus(spark, dict.fromkeys([None, "😀", "\uffee", "a2", "a10", "B", ""], 2)))
     assert dict(found.collect()) == {"": 1, "B": 2, "a10": 3, "a2": 1, "\uffee": 2, "😀": 3, None: 1}
