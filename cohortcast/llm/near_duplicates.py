@@ -16,7 +16,6 @@ from operator import add, xor
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,11 +34,14 @@ from cohortcast.llm.frames import (
     stored,
     text_or_empty,
 )
+from cohortcast.llm.span_hashes import hash_spans
 from cohortcast.operators.joins import attach_columns, salted_join
 from cohortcast.runtime import small_table, task_count
 
 COVERING_RADIUS = 1
 SHINGLE_SEED = 42
+# Eight counters share a 64-bit number, a byte each, so they can count this many hashes before they overflow.
+LOW_BIT_OF_EACH_BYTE, MAX_BYTE_COUNT = np.uint64(0x0101010101010101), 255
 # A fingerprint has about 33, 680 and 10,600 anchors in reach at distances 1, 2 and 3, and 130,000 at 4.
 MAX_DISTANCE = 3
 COPIES_PER_TASK = 1_200_000
@@ -137,17 +139,22 @@ def _fingerprints(shingle_words: int, strings: pa.Array) -> pa.Array:
     n_shingles = n_words - width + 1
     firsts = ranges(first_words[worded], n_shingles)
     starts, ends = spaced_offsets[firsts], spaced_offsets[firsts + np.repeat(width, n_shingles)] - 1
-    shingles = (spaced[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True))
-    hashes = np.fromiter((xxhash.xxh64_intdigest(shingle, SHINGLE_SEED) for shingle in shingles), np.uint64)
 
     fingerprints = np.zeros(texts.n_rows, np.int64)
-    text_starts = offsets_of(n_shingles)[:-1]
-    for bit in range(BITS):
-        n_set = np.add.reduceat(hashes.view(np.int64) >> bit & 1, text_starts)
-        fingerprints[worded] |= (2 * n_set > n_shingles).astype(np.int64) << bit
+    fingerprints[worded] = _majority_bits(hash_spans(spaced, starts, ends - starts, SHINGLE_SEED), n_shingles)
     return pa.array(fingerprints)
 
 
+def _majority_bits(hashes: np.ndarray, n_hashes: np.ndarray) -> np.ndarray:
+    """For each run of ``n_hashes`` hashes, at least one, the bits that are set in over half of them."""
+    run_starts = offsets_of(n_hashes)[:-1]
+    part_starts = np.union1d(run_starts, np.arange(0, len(hashes), MAX_BYTE_COUNT))
+    counters = [np.add.reduceat(hashes >> bit & LOW_BIT_OF_EACH_BYTE, part_starts) for bit in range(8)]
+    per_part = np.stack([packed.astype("<u8").view(np.uint8) for packed in counters], axis=1).reshape(-1, BITS)
+    n_set = np.add.reduceat(per_part, np.searchsorted(part_starts, run_starts), dtype=np.int64)
+    return np.packbits(2 * n_set > n_hashes[:, None], bitorder="little").view("<i8")
+
+
 def anchor_links(fingerprints: DataFrame, max_distance: int = 2) -> DataFrame:
     """Each pair (``left``, ``right``) of distinct ``fingerprint`` values at most ``max_distance`` bits apart, once.
 

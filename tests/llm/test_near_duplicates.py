@@ -2,9 +2,15 @@ import random
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortcast.llm.components import connected_components
-from cohortcast.llm.near_duplicates import anchor_links, drop_near_duplicates, group_near_duplicates
+from cohortcast.llm.near_duplicates import (
+    anchor_links,
+    drop_near_duplicates,
+    group_near_duplicates,
+    shingle_fingerprint,
+)
 from cohortcast.runtime import small_table
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, clustered_fingerprints, documents, edited, prose
@@ -18,6 +24,12 @@ def test_anchors_find_every_near_pair_exactly_once(spark, max_distance):
     assert sorted(tuple(sorted(link)) for link in links.collect()) == brute_force.near_pairs(fingerprints, max_distance)
 
 
+def test_a_unanimous_vote_of_any_size_gives_the_hash_of_the_shingle(spark):
+    texts = small_table(spark, zip("a " * (n + 2) for n in (1, 255, 256, 257, 512, 70_000)), "text string")
+    found = texts.coalesce(1).select(shingle_fingerprint(F.col("text")) == F.xxhash64(F.lit("a a a")))
+    assert rows_of(found) == [(True,)] * 6
+
+
 def test_a_fingerprint_meets_all_its_2080_neighbours(spark):
     centre = 0x1234_5678_9ABC_DEF1
     around = {brute_force.signed(centre ^ (1 << first | 1 << second)) for first in range(64) for second in range(64)}
