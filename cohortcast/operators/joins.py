@@ -90,11 +90,13 @@ def salted_join(frame: DataFrame, other: DataFrame, keys: Sequence[str], how: st
     The rows of a key that is hot in ``frame``, null included, are dealt over as many salts as its size calls for,
     and its one partner is copied to each. All hot keys together need a few salts per shuffle partition. A salt
     does not depend on the order of rows, so a task that is run again sends each row where it did before.
+
+    Under a collation, equal texts hash differently. Such keys are not salted, and are left to adaptive skew handling.
     """
-    # Equal keys must hash alike on both sides, so they are hashed in the type that both widen to.
-    common_types = frame.select(*map(quoted, keys)).union(other.select(*map(quoted, keys))).dtypes
-    key_hash = f"xxhash64({', '.join(f'CAST({quoted(key)} AS {kind})' for key, kind in common_types)})"
-    hot = hot_keys(frame.selectExpr(f"{key_hash} AS key"))
+    kinds = _compared_types(frame, other, keys)
+    key_hash = f"xxhash64({', '.join(f'CAST({quoted(key)} AS {kind})' for key, kind in kinds.items())})"
+    is_collated = any("string collate " in kind for kind in kinds.values())
+    hot = {} if is_collated else hot_keys(frame.selectExpr(f"{key_hash} AS key"))
     if not hot:
         return _own_columns_first(merge_join(frame, other, list(keys), how), frame)
 
@@ -107,6 +109,22 @@ def salted_join(frame: DataFrame, other: DataFrame, keys: Sequence[str], how: st
     return _own_columns_first(merge_join(salted, copied, [*keys, salt], how).drop(salt), frame)
 
 
+def _compared_types(frame: DataFrame, other: DataFrame, keys: Sequence[str]) -> dict[str, str]:
+    """The type in which the join compares each key. Only in that type do equal keys hash alike on both sides.
+
+    It is the one that a union widens both to, unless that is text: then the text is read as the other side's type, or
+    as a double if that is a decimal.
+    """
+    sides = [table.select(*map(quoted, keys)) for table in (frame, other)]
+    compared = {}
+    for number, (key, kind) in enumerate(sides[0].union(sides[1]).dtypes):
+        if kind == "string" and (others := {side.dtypes[number][1] for side in sides} - {kind, "void"}):
+            (kind,) = others
+            kind = "double" if kind.startswith("decimal") else kind
+        compared[key] = kind
+    return compared
+
+
 def hot_keys(keyed: DataFrame) -> dict[int, int]:
     """Each hot value of ``key`` with the number of parts that it needs, a power of two.
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortcast.operators.joins import attach_columns, fits_broadcast, hot_keys, salted_join
-from cohortcast.runtime import materialize, small_table
+from cohortcast.runtime import materialize, session_settings, small_table
 from tests.support import physical_plan, rows_of, unhinted_joins
 
 
@@ -33,6 +33,27 @@ def test_odd_names_nested_columns_and_empty_sides_are_joined(spark, join):
     assert list(map(tuple, joined.collect())) == [({1: 2}, "x", 1, "mine", "theirs")] * 100
     assert join(rows.where("key = 9"), other, ["a.b", "key"]).isEmpty()
     assert join(rows, other.where("key = 9"), ["a.b", "key"]).where("_salt_ IS NULL").count() == 200
+    assert join(rows, other.selectExpr("NULL AS `a.b`"), ["a.b"], "left_anti").count() == 200
+
+
+@pytest.mark.parametrize(
+    ("ansi", "own", "partner"),
+    [
+        ("true", "-0D", "0F"),
+        ("true", "'07'", "7"),
+        ("false", "'07'", "7"),
+        ("false", "7.50BD", "'75e-1'"),
+        ("false", "'2020-1-2'", "DATE'2020-01-02'"),
+        ("true", "'A' COLLATE UTF8_LCASE", "'a' COLLATE UTF8_LCASE"),
+        ("true", "array('é' COLLATE UNICODE_AI)", "array('e' COLLATE UNICODE_AI)"),
+    ],
+)
+def test_a_hot_key_meets_a_partner_that_is_equal_but_written_otherwise(spark, ansi, own, partner):
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        rows = spark.range(0, 300, numPartitions=2).selectExpr("id", f"IF(id < 200, {own}, NULL) AS key")
+        other = spark.range(0, 2, numPartitions=1).selectExpr(f"IF(id = 0, {partner}, NULL) AS key")
+        assert rows.join(other, "key").count() == 200
+        assert salted_join(rows, other, ["key"], "inner").count() == 200
 
 
 @pytest.mark.parametrize(("max_rows", "broadcast_side"), [(50_000, "BuildRight"), (49_999, None)])
