@@ -12,6 +12,7 @@ CATEGORIES = ("public_domain", "permissive", "weak_copyleft", "copyleft", "unkno
 # Every sentence that is known or speaks of licensing holds one of these, so other text needs no closer look.
 CUES = ("licen", "copy", "©", "rights", "permission", "distribut", "software", "domain")
 CUES += ("under", "governed", "subject", "original code", "endorse")
+CUES += ("commercial", "profit", "commons", "unauthori", "consent", "confidential")
 # How the other sentences of a file's header and of a disclaimer start. They matter only beside a sentence with a cue.
 HEADER_FIELD = (
     "(?:original )?authors?|contributors?|maintainers?|contact|email|date|version|file(?:name)?|project|module"
@@ -98,6 +99,7 @@ NAMES = {
     "ODbL": ("copyleft", "odbl|open database license"),
     "SSPL": ("restricted", "sspl|server side public license"),
     "BUSL": ("restricted", "busl|business source license"),
+    "JSON": ("restricted", "json license"),
     "Unlicense": ("public_domain", "unlicense"),
     "CC0-1.0": ("public_domain", "cc0|creative commons zero"),
     **{
@@ -136,6 +138,22 @@ SPDX_NAMES = {
 # What a term is called that is not listed, even without its version.
 UNLISTED = "NOASSERTION"
 
+_AUDIENCES = "(?:(?:personal|private|academic|educational|research|and|or) ){0,6}"
+_UNPAID_USE = f"for {_AUDIENCES}(?:non ?commercial|non ?profit|not for profit) {_AUDIENCES}(?:use|purposes?)"
+_NON_COMMERCIAL = (
+    f"{_UNPAID_USE} only",
+    f"(?:(?<!not )(?:only|solely)|documentation) {_UNPAID_USE}",
+    "not (?:be used )?for (?:any )?commercial (?:use|purposes?)",
+    "(?<!non )commercial use (?:of [a-z]+ [a-z]+ )?is (?:strictly )?(?:prohibited|forbidden|not permitted|not allowed)",
+)
+_NO_COPYING = (
+    "unauthori[sz]ed (?:use )?(?:and |or )?(?:copying|reproduction|(?:re)?distribution)"
+    " (?:.{1,120}? )?(?:is|are) (?:strictly )?(?:prohibited|forbidden)",
+    "(?:no part of .{1,40}? may|(?:may|must|shall) not) be (?:copied|reproduced|redistributed|republished)"
+    " (?:.{1,240}? )?without (?:.{1,40}? )?(?:permission|consent)",
+)
+_SECRET = "(?:proprietary and confidential|confidential and proprietary)"
+
 SENTENCES = {
     "copyright": "copyright (?:c |copyright )?[0-9]{4}",
     "all_rights_reserved": "all rights reserved",
@@ -174,6 +192,11 @@ SENTENCES = {
     "artistic_intent": "the intent of this document is to state the conditions under which a package may be copied",
     "unlicense_release": "this is free and unencumbered software released into the public domain",
     "dedication": "(?:dedicated|placed|this (?:work|text|file) is) (?:to|in|into) the public domain",
+    "good_not_evil": "the software shall be used for good not evil",
+    "commons_clause": "(?<!of )commons clause",
+    "non_commercial": "|".join(_NON_COMMERCIAL),
+    "no_copying": "|".join(_NO_COPYING),
+    "confidential": f"^{_SECRET}$|this (?:[a-z]+ ){{1,2}}(?:is|contains) (?:the )?{_SECRET}",
 }
 
 # Rules are tried in this order, and each uses up the sentences that it matches.
@@ -185,6 +208,7 @@ RULES = (
     ),
     Rule("BSD-3-Clause", "permissive", "bsd_permission bsd_source bsd_binary bsd_endorsement"),
     Rule("BSD-2-Clause", "permissive", "bsd_permission bsd_source bsd_binary as_is"),
+    Rule("JSON", "restricted", "mit_permission mit_keep_notice good_not_evil"),
     Rule("MIT", "permissive", "mit_permission mit_keep_notice"),
     Rule("MIT-0", "permissive", "mit_permission as_is"),
     Rule("ISC", "permissive", "isc_permission isc_keep_notice"),
@@ -207,6 +231,11 @@ RULES = (
     Rule(UNLISTED, "unknown", f"grant:{UNLISTED}"),
     Rule("Public-Domain", "public_domain", "dedication"),
     Rule("All-Rights-Reserved", "proprietary", "all_rights_reserved"),
+    # These conditions grant nothing, so they come last and leave reserved rights beside them in force.
+    Rule("Commons-Clause", "restricted", "commons_clause"),
+    Rule("Non-Commercial", "restricted", "non_commercial"),
+    Rule("Proprietary", "proprietary", "no_copying"),
+    Rule("Proprietary", "proprietary", "confidential"),
 )
 # A notice may open with these, and go on with these and the closing sentences. "All rights reserved" is then part of
 # it, and no licence of its own. Rules see only the first of each in a run of preamble sentences.

@@ -39,6 +39,7 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = license_rules.RU
     but fits no rule has the category ``unknown``. Any other without a licence, null and empty included, has ``none``.
     A negated grant declares nothing. Every term of an SPDX expression counts, and one that is not known is named
     ``NOASSERTION``. Reserved rights belong to the notice beside them, and without one make a text proprietary.
+    A ban on commercial use or on copying, and a mark of secrecy, count like further licences wherever they stand.
 
     Each row is scanned alone, so ids, repeated rows and other columns play no part; a column named like a result is
     replaced.

@@ -199,6 +199,49 @@ def test_reserved_rights_belong_to_the_notice_on_either_side(spark):
     assert verdicts(spark, cases) == list(cases.values())
 
 
+def test_an_added_condition_restricts_an_open_licence(spark):
+    old_style = "Permission to use, copy, modify, and distribute this software and its documentation for {} is granted."
+    bans = (
+        "For non-commercial use only.",
+        "Free for personal and noncommercial research purposes only.",
+        "It may be used solely for non-profit purposes.",
+        "Commercial use of this text is strictly prohibited.",
+        "It can't be used for commercial purposes.",
+        "Not for commercial use.",
+    )
+    cases = {
+        **{f"Released under the MIT License. {ban}": (["MIT", "Non-Commercial"], "restricted") for ban in bans},
+        **dict.fromkeys(bans, (["Non-Commercial"], "restricted")),
+        "Licensed under Apache 2.0 with the Commons Clause.": (["Apache-2.0", "Commons-Clause"], "restricted"),
+        f"{RESERVED}{MIT}The Software shall be used for Good, not Evil.\n{AS_IS}": (["JSON"], "restricted"),
+        old_style.format("educational, research and not-for-profit purposes"): (["HPND", "Non-Commercial"], "restricted"),
+        old_style.format("non-commercial or commercial purposes"): (["HPND"], "permissive"),
+        f"{RESERVED}{bans[0]}": (["All-Rights-Reserved", "Non-Commercial"], "proprietary"),
+        "Released under the MIT License, for commercial and non-commercial use.": (["MIT"], "permissive"),
+        "Released under the MIT License, not only for non-commercial use.": (["MIT"], "permissive"),
+        "In the House of Commons, clause 3 on commercial use is popular.": ([], "none"),
+    }
+    assert verdicts(spark, cases) == list(cases.values()) == list(map(brute_force.licenses, cases))
+
+
+def test_a_ban_on_copying_or_a_mark_of_secrecy_makes_a_text_proprietary(spark):
+    notices = (
+        "Unauthorized copying of this file, via any medium, is strictly prohibited.",
+        "Unauthorised use or reproduction is forbidden.",
+        "/* Proprietary and confidential */",
+        "This source code is the confidential and proprietary information of Acme.",
+        "No part of this book may be reproduced in any form without the prior written consent of the publisher.",
+        "This article may not be republished without our permission.",
+    )
+    cases = {
+        **dict.fromkeys(notices, (["Proprietary"], "proprietary")),
+        f"{MIT}{notices[0]}": (["MIT", "Proprietary"], "proprietary"),
+        f"{MIT}No part of this file may be copied except according to those terms.": (["MIT"], "permissive"),
+        "They lost proprietary and confidential papers. Unauthorized parking is prohibited.": ([], "none"),
+    }
+    assert verdicts(spark, cases) == list(cases.values()) == list(map(brute_force.licenses, cases))
+
+
 def test_generated_notices_get_the_verdicts_of_a_plain_matcher(spark):
     draw = random.Random(1)
     blocks = [PERMISSION + SOURCE + BINARY, PERMISSION, SOURCE, ADVERTISING, ENDORSEMENT, AS_IS, MIT, APACHE, RESERVED]
