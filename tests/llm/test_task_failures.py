@@ -4,13 +4,18 @@ import random
 
 import pytest
 
+from cohortcast.llm.collocations import mine_collocations
 from cohortcast.llm.line_dedup import remove_repeated_lines
 from cohortcast.llm.mixing import cyclic_weights, mix_documents
 from cohortcast.llm.near_duplicates import drop_near_duplicates
+from cohortcast.llm.quality_classifier import fit_quality_model, score_quality
+from cohortcast.llm.queries import summarize_alignment, tokenizer_pair
 from cohortcast.llm.substring_dedup import remove_repeated_substrings
 from tests.llm.samples import documents, prose
 from tests.support import dying_once, rows_of
 
+VARIED_LINES = r"int(size(array_distinct(split(text, '\n'))) > 2) AS quality"
+
 
 @pytest.mark.parametrize(
     "operator",
@@ -19,12 +24,15 @@ from tests.support import dying_once, rows_of
         remove_repeated_substrings,
         drop_near_duplicates,
         lambda rows: mix_documents(rows, cyclic_weights(rows)),
+        lambda rows: summarize_alignment(rows, *tokenizer_pair()),
+        lambda rows: score_quality(rows, fit_quality_model(rows, rows.selectExpr("doc_id", VARIED_LINES))),
+        mine_collocations,
     ],
-    ids=["lines", "substrings", "near duplicates", "mixing"],
+    ids=["lines", "substrings", "near duplicates", "mixing", "alignment", "classifier", "collocations"],
 )
 def test_operators_give_the_same_rows(spark, operator):
     draw = random.Random(1)
     lines = [prose(draw, 10) for _ in range(4)]
     rows = documents(spark, ["\n".join(draw.choices(lines, k=4)) for _ in range(200)])
-    rows = rows.selectExpr("*", "string(doc_id % 3) AS source")
-    assert rows_of(operator(dying_once(rows))) == rows_of(operator(rows))
+    rows = rows.selectExpr("*", "string(doc_id % 3) AS source", "string(doc_id % 2) AS lang")
+    assert rows_of(operator(dying_once(rows))) == rows_of(operator(rows)) != []
