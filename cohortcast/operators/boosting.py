@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast import presets
+from cohortcast.operators.binning import fit_binning
+from cohortcast.operators.block_boosting import BinnedTrees, boost_blocks
 from cohortcast.operators.encoding import Encoding, InputSpec, fit_encoding
 from cohortcast.operators.sampling import class_sizes
 from cohortcast.operators.scoring import with_prediction
@@ -20,6 +22,10 @@ SMALL_TASKS = 64
 ROWS_PER_TASK = 250_000
 COPIES_PER_BATCH = 4096
 TREES_PER_CHECKPOINT = 10
+# MLlib starts a pass sooner than Python tasks do, but spends far longer on each row.
+MAX_MLLIB_ROWS = 250_000
+# Boosting in blocks holds the histograms of a whole level, which double with each further one.
+MAX_BLOCK_DEPTH = 10
 
 
 @dataclass(frozen=True)
@@ -43,10 +49,13 @@ class BoostedTrees:
     """Fitted trees with the encoding that they expect."""
 
     encoding: Encoding
-    trees: GBTClassificationModel
+    trees: GBTClassificationModel | BinnedTrees
 
     def score_rows(self, frame: DataFrame) -> DataFrame:
         """Add ``score``, the probability of class 1, and the 0/1 decision ``predicted``."""
+        if isinstance(self.trees, BinnedTrees):
+            score = self.trees.probability(F.expr(self.encoding.array_sql()))
+            return with_prediction(frame.select("*", score.alias("score")))
         scored = self.trees.transform(_with_vector(frame, self.encoding))
         return with_prediction(scored.select(*frame.columns, vector_to_array("_probability")[1].alias("score")))
 
@@ -54,16 +63,31 @@ class BoostedTrees:
 def fit_boosted_trees(
     training: DataFrame, spec: InputSpec, label: str, settings: BoostingSettings = STUDY_BOOSTING
 ) -> BoostedTrees:
-    """Fit MLlib's gradient-boosted trees, with log loss and without class weights, on all given rows.
+    """Fit gradient-boosted trees, with log loss and without class weights, on all given rows.
 
     MLlib's candidate splits depend on how rows are partitioned and ordered. Both are set here from the rows alone,
-    so the same rows give the same trees on any cluster.
+    so the same rows give the same trees on any cluster. A long table is boosted in packed blocks, with the same
+    candidates and rules; the trees can part from MLlib's only where two splits are equally good up to rounding.
     """
     (sizes,), scaled = concurrently(
         training.sparkSession, lambda: class_sizes(training, label), lambda: fit_encoding(training, spec)
     )
     # Scaling cannot change a tree, but its last bits vary with the partitioning and could move a row across a split.
     encoding = replace(scaled, stats=tuple(stats._replace(mean=None, sd=None) for stats in scaled.stats))
+    n_rows = sum(sizes)
+    n_tasks = max(1, min(n_rows // MIN_ROWS_PER_TASK, SMALL_TASKS), n_rows // ROWS_PER_TASK)
+    rows = training.select(F.expr(encoding.array_sql()).alias("_terms"), label)
+    dealt = _dealt(rows, n_tasks)
+    if n_rows <= MAX_MLLIB_ROWS or settings.max_depth > MAX_BLOCK_DEPTH:
+        return BoostedTrees(encoding, _fit_with_mllib(dealt, label, settings))
+    binning = fit_binning(dealt.select("_terms"), len(encoding.terms), n_rows, settings.max_bins, settings.seed)
+    trees = boost_blocks(
+        rows, n_rows, binning, settings.n_trees, settings.max_depth, settings.learning_rate, settings.min_rows_per_leaf
+    )
+    return BoostedTrees(encoding, trees)
+
+
+def _fit_with_mllib(dealt: DataFrame, label: str, settings: BoostingSettings) -> GBTClassificationModel:
     learner = GBTClassifier(
         featuresCol="_vector",
         labelCol=label,
@@ -75,10 +99,8 @@ def fit_boosted_trees(
         seed=settings.seed,
         checkpointInterval=TREES_PER_CHECKPOINT,
     )
-    n_tasks = max(1, min(sum(sizes) // MIN_ROWS_PER_TASK, SMALL_TASKS), sum(sizes) // ROWS_PER_TASK)
-    rows = training.select(F.expr(encoding.array_sql()).alias("_terms"), label)
-    trees = learner.fit(checkpoint(_dealt(rows, n_tasks).select(array_to_vector("_terms").alias("_vector"), label)))
-    return BoostedTrees(encoding, trees.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol(""))
+    trees = learner.fit(checkpoint(dealt.select(array_to_vector("_terms").alias("_vector"), label)))
+    return trees.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
 
 
 def _dealt(rows: DataFrame, n_tasks: int) -> DataFrame:
