@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortcast.operators import boosting
 from cohortcast.operators.boosting import BoostingSettings, fit_boosted_trees
 from cohortcast.operators.encoding import InputSpec
+from cohortcast.plans import models
 from tests.support import assert_same_rows, dying_once, to_pandas
 
 SPEC = InputSpec(("x", "visits", "constant"), ("kind",), ("flag",))
@@ -77,3 +78,10 @@ def test_blocks_refuse_an_input_that_is_missing_without_a_fill_value(spark, monk
     use_blocks(monkeypatch)
     with pytest.raises(Exception, match="missing without a fill value"):
         fit_boosted_trees(rows, SPEC, "label")
+
+
+def test_the_benchmark_scores_every_cohort_row_alike_in_blocks(spark, small_data, monkeypatch):
+    settings = BoostingSettings(n_trees=3, max_depth=2, min_rows_per_leaf=50)
+    expected = to_pandas(models.fit_boosted_trees(spark, small_data, settings))
+    use_blocks(monkeypatch)
+    assert_same_rows(models.fit_boosted_trees(spark, small_data, settings), expected)
