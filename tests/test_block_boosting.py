@@ -1,6 +1,7 @@
 """Long tables are boosted in packed blocks, and get the scores that MLlib's trees give."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from cohortcast.operators import boosting
 from cohortcast.operators.boosting import BoostingSettings, fit_boosted_trees
 from cohortcast.operators.encoding import InputSpec
-from cohortcast.plans import models
+from cohortcast.plans import models, study
+from tests import brute_force
 from tests.support import assert_same_rows, dying_once, to_pandas
 
 SPEC = InputSpec(("x", "visits", "constant"), ("kind",), ("flag",))
@@ -85,3 +87,14 @@ def test_the_benchmark_scores_every_cohort_row_alike_in_blocks(spark, small_data
     expected = to_pandas(models.fit_boosted_trees(spark, small_data, settings))
     use_blocks(monkeypatch)
     assert_same_rows(models.fit_boosted_trees(spark, small_data, settings), expected)
+
+
+def test_raw_files_reach_the_comparison_through_blocks(spark, small_data, tmp_path, monkeypatch):
+    use_blocks(monkeypatch)
+    summary = study.raw_files_to_model_comparison(spark, small_data, str(tmp_path), BoostingSettings(n_trees=3))
+    saved = pd.read_parquet(tmp_path / "modelled/test_scores.parquet")
+    expected = brute_force.quality(saved.high_cost_y2, saved.boosted_score)
+    found = to_pandas(summary).set_index("model_name").loc["Boosted Trees"]
+    assert found[list(expected)].to_dict() == pytest.approx(expected, nan_ok=True)
+    assert found.n_test == saved.boosted_score.between(0, 1).sum()
+    assert saved.boosted_score.nunique() > 1
