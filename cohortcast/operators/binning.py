@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 MIN_SAMPLE_ROWS = 10_000
 BYTE_CODES = 256
@@ -38,7 +38,9 @@ class Binning:
         """The codes of rows of terms, one code per matrix row. A value on a threshold lies below it."""
         codes = np.zeros((self.n_codes, len(terms)), self.dtype)
         for values, own, digit in zip(terms.T, self.thresholds, self.digits, strict=True):
-            codes[digit.code] += (np.searchsorted(own, values) * digit.place).astype(codes.dtype)
+            if len(own):
+                bins = ~(values <= own[0]) if len(own) == 1 else np.searchsorted(own, values)
+                codes[digit.code] += bins.astype(codes.dtype) * digit.place
         return codes
 
     def bins(self, term: int) -> np.ndarray:
@@ -52,15 +54,15 @@ def term_matrix(terms: pa.Array, n_terms: int) -> np.ndarray:
     return terms.flatten().to_numpy(zero_copy_only=False).reshape(-1, n_terms)
 
 
-def fit_binning(terms: DataFrame, n_terms: int, n_rows: int, max_bins: int, seed: int) -> Binning:
-    """The candidate splits that MLlib's trees take for a one-column table of arrays, in its present partitioning.
+def fit_binning(rows: DataFrame, terms: Column, n_terms: int, n_rows: int, max_bins: int, seed: int) -> Binning:
+    """The candidate splits that MLlib's trees take for the rows' arrays of ``terms``, in their present partitioning.
 
     They are quantiles of about ``max_bins`` squared rows, however large the table is.
     """
     n_bins = min(max_bins, n_rows)
     fraction = min(1.0, max(n_bins**2, MIN_SAMPLE_ROWS) / n_rows)
-    drawn = _mllib_sample(terms, fraction, seed) if fraction < 1 else terms
-    sample = term_matrix(drawn.toArrow().column(0).combine_chunks(), n_terms)
+    drawn = _mllib_sample(rows, fraction, seed) if fraction < 1 else rows
+    sample = term_matrix(drawn.select(terms).toArrow().column(0).combine_chunks(), n_terms)
     return Binning([_thresholds(values, fraction * n_rows, n_bins) for values in sample.T])
 
 

@@ -5,7 +5,7 @@ few codes and its margin. Tasks count only the smaller child of each split, as t
 and the driver sees only histograms. Residuals are summed as integers, so the order of the sums cannot move a split.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from math import prod
 from typing import NamedTuple
@@ -66,7 +66,7 @@ def boost_blocks(
 
     The first tree fits the labels and counts in full. Each later one fits the loss's gradient and counts ``rate``.
     """
-    blocks, trees = _blocks(rows, n_rows, binning), []
+    blocks, trees, root_counts = _blocks(rows, n_rows, binning), [], None
     # No residual is above 4, so sums in this unit fit 64 bits.
     unit = 2.0 ** (n_rows.bit_length() - 60)
     for number in range(n_trees):
@@ -79,7 +79,13 @@ def boost_blocks(
         blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         if number % TREES_PER_CHECKPOINT == 0:
             blocks.checkpoint()
-        tree = _grow_tree(blocks, binning, max_depth, min_leaf_rows, unit, is_first=not trees)
+        histograms = partial(_histograms, blocks, binning, unit, not trees)
+        # Every root holds all rows, so only the first one has to count them.
+        root = histograms([Node(0.0)], [0], with_counts=not trees)
+        if trees:
+            root[:, 0] = root_counts
+        root_counts = root[:, 0]
+        tree = _grow_tree(root, histograms, binning, max_depth, min_leaf_rows, unit)
         trees.append([node._replace(value=node.value * rate) for node in tree] if trees else tree)
         if earlier is not blocks:
             earlier.unpersist()
@@ -157,19 +163,32 @@ def _add_tree(block: Block, router: _Router) -> Block:
     return codes, signs, margins + router.values(codes)
 
 
-def _grow_tree(blocks: RDD, binning: Binning, max_depth: int, min_leaf_rows: int, unit: float, is_first: bool) -> Tree:
-    """A least-squares tree of the residuals, from one pass per level."""
-
-    def histograms(tree: Tree, nodes: Sequence[int]) -> np.ndarray:
-        slots = np.full(len(tree), -1)
-        slots[nodes] = np.arange(len(nodes)) * binning.width
-        shape = (2, binning.n_codes, len(nodes) * binning.width)
-        count = partial(_count, router=_Router(tree, binning), slots=slots, shape=shape, unit=unit, is_first=is_first)
-        fan_in = min(FAN_IN, COLLECTED_BYTES // (8 * prod(shape)))
-        sums = blocks.mapPartitions(count).treeReduce(np.add, depth=1 if blocks.getNumPartitions() <= fan_in else 2)
-        return sums.reshape(2, binning.n_codes, len(nodes), -1).transpose(2, 0, 1, 3)
-
-    level, sums = [0], histograms([Node(0.0)], [0])
+def _histograms(
+    blocks: RDD,
+    binning: Binning,
+    unit: float,
+    is_first: bool,
+    tree: Tree,
+    nodes: Sequence[int],
+    with_counts: bool = True,
+) -> np.ndarray:
+    """From one pass, for each of the leaves ``nodes``: its rows and their residuals, per value of each code."""
+    slots = np.full(len(tree), -1)
+    slots[nodes] = np.arange(len(nodes)) * binning.width
+    router, shape = _Router(tree, binning), (2, binning.n_codes, len(nodes) * binning.width)
+    count = partial(
+        _count, router=router, slots=slots, shape=shape, unit=unit, is_first=is_first, with_counts=with_counts
+    )
+    fan_in = min(FAN_IN, COLLECTED_BYTES // (8 * prod(shape)))
+    sums = blocks.mapPartitions(count).treeReduce(np.add, depth=1 if blocks.getNumPartitions() <= fan_in else 2)
+    return sums.reshape(2, binning.n_codes, len(nodes), -1).transpose(2, 0, 1, 3)
+
+
+def _grow_tree(
+    root: np.ndarray, histograms: Callable, binning: Binning, max_depth: int, min_leaf_rows: int, unit: float
+) -> Tree:
+    """A least-squares tree of the residuals, from its root's histograms and one pass per further level."""
+    level, sums = [0], root
     n_rows, total = sums[0, :, 0].sum(axis=1).tolist()
     tree = [Node(total * unit / n_rows)]
     for depth in range(1, max_depth + 1):
@@ -189,7 +208,13 @@ def _grow_tree(blocks: RDD, binning: Binning, max_depth: int, min_leaf_rows: int
 
 
 def _count(
-    blocks: Iterable[Block], router: _Router, slots: np.ndarray, shape: tuple[int, ...], unit: float, is_first: bool
+    blocks: Iterable[Block],
+    router: _Router,
+    slots: np.ndarray,
+    shape: tuple[int, ...],
+    unit: float,
+    is_first: bool,
+    with_counts: bool,
 ) -> Iterator[np.ndarray]:
     """The rows and the sum of their residuals per value of each code, for the leaves that have a slot."""
     sums = np.zeros(shape, np.int64)
@@ -203,7 +228,8 @@ def _count(
         amounts = np.rint(residuals / unit).astype(np.int64)
         for values, counts, totals in zip(codes, *sums, strict=True):
             cells = np.add(values, starts, dtype=np.intp)
-            np.add.at(counts, cells, 1)
+            if with_counts:
+                np.add.at(counts, cells, 1)
             np.add.at(totals, cells, amounts)
     yield sums
 

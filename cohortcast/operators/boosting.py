@@ -1,16 +1,18 @@
 """The boosted-tree benchmark: what a flexible model gets out of the same inputs as the logistic ones."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import batched, groupby
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast import presets
 from cohortcast.operators.binning import fit_binning
 from cohortcast.operators.block_boosting import BinnedTrees, boost_blocks
-from cohortcast.operators.encoding import Encoding, InputSpec, fit_encoding
+from cohortcast.operators.encoding import Encoding, InputSpec, Term, fit_encoding
 from cohortcast.operators.sampling import class_sizes
 from cohortcast.operators.scoring import with_prediction
 from cohortcast.runtime import checkpoint, concurrently
@@ -21,6 +23,7 @@ MIN_ROWS_PER_TASK = 16_000
 SMALL_TASKS = 64
 ROWS_PER_TASK = 250_000
 COPIES_PER_BATCH = 4096
+INDICATORS_PER_KEY = 63
 TREES_PER_CHECKPOINT = 10
 # MLlib starts a pass sooner than Python tasks do, but spends far longer on each row.
 MAX_MLLIB_ROWS = 250_000
@@ -76,11 +79,12 @@ def fit_boosted_trees(
     encoding = replace(scaled, stats=tuple(stats._replace(mean=None, sd=None) for stats in scaled.stats))
     n_rows = sum(sizes)
     n_tasks = max(1, min(n_rows // MIN_ROWS_PER_TASK, SMALL_TASKS), n_rows // ROWS_PER_TASK)
-    rows = training.select(F.expr(encoding.array_sql()).alias("_terms"), label)
-    dealt = _dealt(rows, n_tasks)
+    keys, terms = _narrow_form(encoding.terms)
+    dealt = _dealt(training.select(*keys, label), terms, label, n_tasks)
     if n_rows <= MAX_MLLIB_ROWS or settings.max_depth > MAX_BLOCK_DEPTH:
-        return BoostedTrees(encoding, _fit_with_mllib(dealt, label, settings))
-    binning = fit_binning(dealt.select("_terms"), len(encoding.terms), n_rows, settings.max_bins, settings.seed)
+        return BoostedTrees(encoding, _fit_with_mllib(dealt.select(terms.alias("_terms"), label), label, settings))
+    binning = fit_binning(dealt, terms, len(encoding.terms), n_rows, settings.max_bins, settings.seed)
+    rows = training.select(F.expr(encoding.array_sql()).alias("_terms"), label)
     trees = boost_blocks(
         rows, n_rows, binning, settings.n_trees, settings.max_depth, settings.learning_rate, settings.min_rows_per_leaf
     )
@@ -103,11 +107,31 @@ def _fit_with_mllib(dealt: DataFrame, label: str, settings: BoostingSettings) ->
     return trees.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
 
 
-def _dealt(rows: DataFrame, n_tasks: int) -> DataFrame:
+def _narrow_form(terms: Sequence[Term]) -> tuple[list[Column], Column]:
+    """A few columns that group and sort like the array of terms, and that array as computed from them.
+
+    Most terms are indicators. A run of them becomes the bits of one integer, the first one highest.
+    """
+    keys, restored = [], []
+    for are_indicators, run in groupby(terms, lambda term: term.code is not None):
+        for own in batched(run, INDICATORS_PER_KEY if are_indicators else 1):
+            name = f"_key_{len(keys)}"
+            if are_indicators:
+                bits = [1 << place for place in reversed(range(len(own)))]
+                key = " | ".join(f"IF({term.sql} = 1, {bit}L, 0L)" for term, bit in zip(own, bits, strict=True))
+                restored += [f"IF(({name} & {bit}L) = 0, 0D, 1D)" for bit in bits]
+            else:
+                key = own[0].sql
+                restored.append(name)
+            keys.append(F.expr(key).alias(name))
+    return keys, F.expr(f"CAST(array({', '.join(restored)}) AS ARRAY<DOUBLE>)")
+
+
+def _dealt(rows: DataFrame, terms: Column, label: str, n_tasks: int) -> DataFrame:
     """The rows in a partitioning and order that their values fix. Equal rows are counted and dealt out in batches."""
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     batches = counted.withColumn("_first", F.expr(f"explode(sequence(1, _copies, {COPIES_PER_BATCH}))"))
-    placed = batches.repartition(n_tasks, *rows.columns, "_first").sortWithinPartitions(*rows.columns, "_first")
+    placed = batches.repartition(n_tasks, terms, label, "_first").sortWithinPartitions(*rows.columns, "_first")
     copies = f"explode(sequence(_first, least(_copies, _first + {COPIES_PER_BATCH - 1})))"
     return placed.withColumn("_copy", F.expr(copies)).select(*rows.columns)
 

@@ -75,6 +75,26 @@ def test_blocks_give_the_same_bits_in_any_layout_and_when_tasks_die(spark, monke
     np.testing.assert_array_equal(first.score, second.score)
 
 
+def test_candidate_splits_come_from_narrow_rows_that_lie_where_their_arrays_would(spark, monkeypatch):
+    varied = made_up_rows(spark, 40_000).withColumn("place", F.expr("double(row_id % 71)"))
+    copies = spark.range(9000).join(varied.where("row_id = 3")).drop("id").withColumn("x", F.lit(-0.0))
+    rows, given, fit_binning = varied.unionByName(copies), [], boosting.fit_binning
+    use_blocks(monkeypatch)
+    monkeypatch.setattr(boosting, "fit_binning", lambda *args: given.extend(args) or fit_binning(*args))
+    spec = InputSpec(("visits", "x"), ("kind", "place"), ("flag",))
+    encoding = fit_boosted_trees(rows, spec, "label", BoostingSettings(n_trees=1, max_depth=1)).encoding
+    dealt, terms, *_ = given
+    assert len(encoding.terms) == 80
+    assert [kind for _, kind in dealt.dtypes] == ["double", "double", "bigint", "bigint", "double", "int"]
+
+    arrays = rows.groupBy(F.expr(encoding.array_sql()).alias("terms"), "label").count()
+    batches = arrays.selectExpr("terms", "label", "explode(sequence(0, count - 1)) AS copy")
+    keys = ("terms", "label", F.expr("copy - copy % 4096 + 1"))
+    expected = batches.repartition(3, *keys).sortWithinPartitions(*keys)
+    found = dealt.select(F.spark_partition_id(), F.xxhash64(terms), "label").collect()
+    assert found == expected.select(F.spark_partition_id(), F.xxhash64("terms"), "label").collect()
+
+
 def test_blocks_refuse_an_input_that_is_missing_without_a_fill_value(spark, monkeypatch):
     rows = made_up_rows(spark, 100).withColumn("flag", F.expr("nullif(flag, 1)"))
     use_blocks(monkeypatch)
