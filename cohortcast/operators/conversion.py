@@ -1,8 +1,8 @@
 """Fixed-width deliveries of many datasets, converted into one typed Parquet table per dataset.
 
 Each table has its own schema and so needs its own write. To keep those writes from each scanning the
-whole delivery, one pass first sorts the records into a staging folder per dataset. Nothing is shuffled, so a
-dataset that holds a third of all lines simply gets a third of the tasks.
+whole delivery, one pass first sorts the records into a staging folder per dataset. Nothing is shuffled by dataset,
+so one that holds a third of all lines simply gets a third of the tasks.
 """
 
 import logging
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cohortcast import filesystem
 from cohortcast.functions.cells import has_content
 from cohortcast.functions.sql import named
-from cohortcast.runtime import checkpoint, collect_small, concurrently, shared_folder, small_table, union_all
+from cohortcast.runtime import checkpoint, collect_small, concurrently, shared_folder, small_table, spread, union_all
 from cohortcast.sources.archives import block_lines, block_verdicts, read_blocks
 from cohortcast.sources.fixed_width import cut_slabs, read_fixed_width, slab_counts, slab_records
 from cohortcast.sources.layouts import Layouts, usable_layouts
@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 REPORT_SCHEMA = (
     "dataset string, file_path string, status string, n_rows bigint, n_cols int, n_missing bigint, reason string"
 )
+# Fewer cells do not pay for a further task and file.
+MIN_CELLS_PER_TASK = 2_000_000
 
 
 class _Staging:
@@ -97,9 +99,13 @@ def convert_archives(
             lambda: _Staging(cut_slabs(block_lines(blocks), usable, "file_path"), usable, f"{folder.path}/cells"),
             lambda: [row.dataset for row in collect_small(sound, "datasets")],
         )
+        sizes = staging.all_rows().selectExpr("dataset", "inline(counts)").groupBy("dataset").sum("n_rows")
+        n_records = dict(collect_small(sizes, "datasets"))
 
         def records_of(dataset: str) -> DataFrame:
-            return slab_records(staging.rows_of(dataset), usable[dataset])
+            # A scan is split by its bytes, but a write costs by the cell, and a few bytes can hold millions of codes.
+            n_tasks = n_records.get(dataset, 0) * len(usable[dataset].fields) // MIN_CELLS_PER_TASK
+            return slab_records(spread(staging.rows_of(dataset), n_tasks), usable[dataset])
 
         writers = _table_writers(datasets, usable, records_of, path_of)
         outcomes = _archive_outcomes(block_verdicts(blocks), staging.all_rows(), usable)

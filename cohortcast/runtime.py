@@ -120,10 +120,10 @@ def partition_count(scan: DataFrame) -> int:
     return scan.rdd.getNumPartitions()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than cores. A large scan is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if partition_count(scan) < cores else scan
+def spread(scan: DataFrame, max_tasks: int = MAX_SHUFFLE_TASKS) -> DataFrame:
+    """Give every core, up to ``max_tasks``, a share of a scan that has fewer splits. A large scan is not shuffled."""
+    n_tasks = min(scan.sparkSession.sparkContext.defaultParallelism, max_tasks)
+    return scan.repartition(n_tasks) if n_tasks and partition_count(scan) < n_tasks else scan
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

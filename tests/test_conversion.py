@@ -7,11 +7,13 @@ import pandas as pd
 import pytest
 
 from cohortcast import filesystem
+from cohortcast.operators.conversion import convert_archives
 from cohortcast.operators.incremental_conversion import IncrementalConversion
 from cohortcast.plans import ingest, records, records_sql
 from cohortcast.plans.inputs import landed_layouts
 from cohortcast.runtime import shared_folder
 from cohortcast.sources.keyed_table import KeyedTable
+from cohortcast.sources.layouts import Field, Layout
 from cohortcast.sources.tables import read_table
 from cohortcast.streaming.archives import stream_convert_archives
 from tests import brute_force
@@ -55,6 +57,21 @@ def test_delivered_archives_convert_like_the_plain_version(spark, data, tmp_path
         assert Counter(map(tuple, read_table(spark, f"{tmp_path}/tables", dataset).collect())) == rows
 
 
+def test_millions_of_cells_in_a_few_bytes_are_written_by_several_tasks(spark, tmp_path):
+    layout = Layout((Field("ID", 1, 5, False), *(Field(f"Q{n}", 6 + n, 1, False) for n in range(99))))
+    # Made-up records that give the same answer to every question, and so compress to almost nothing.
+    lines = [b"%05d" % number + b"7" * 99 for number in range(60_000)]
+    texts = {"long": b"\n".join(lines), "short": b"\n".join(lines[:100]), "blank": b"\n"}
+    files = archive_files(spark, {f"{name}dat.zip": zipped({"a.dat": text}) for name, text in texts.items()})
+    report, _ = convert_archives(files, dict.fromkeys(texts, layout), lambda dataset: f"{tmp_path}/{dataset}")
+    assert rows_of(report.select("dataset", "n_rows")) == [("blank", 0), ("long", 60_000), ("short", 100)]
+    written = pd.read_parquet(tmp_path / "long")
+    assert sorted(written.pop("ID")) == list(range(60_000))
+    assert written.shape == (60_000, 99) and written.eq(7).all(axis=None)
+    n_files = {name: len(list((tmp_path / name).glob("part-*"))) for name in texts}
+    assert n_files == {"long": min(3, spark.sparkContext.defaultParallelism), "short": 1, "blank": 1}
+
+
 def test_a_folder_of_loose_files_converts_twice_to_the_same_tables(spark, tmp_path):
     # A made-up landing folder with awkward names and deliberately broken files.
     files = {
