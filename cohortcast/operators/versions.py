repeated_person_audit: shuffle the measures of repeated ids only

Symptom: The audit shuffled over four times its input, although about 3 in 100 ids occur more than once.
Evidence: On 1.3 million rows (31 MB), 107 of 130 shuffled MB came from grouping every row by all 31 measures before single ids were dropped.
Fix: Count the ids first, and let Spark's size-capped Bloom filter of the repeated ones drop other rows at the scan; an exact join settles the result, and no table is broadcast.
Effect: at 1 GB of input CPU 346 -> 247 s, shuffle 1.40 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.32 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 470 -> 168 MB; at 6 GB of input CPU 1310 -> 560 s, shuffle 8.48 -> 1.30 GB, spill 5.40 -> 0.00 GB, read 1.59 -> 1.90 GB, longest task 35 -> 9 s, peak JVM execution memory of a task 1275 -> 671 MB; with hot keys, at 1 GB of input CPU 288 -> 215 s, shuffle 1.40 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.32 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 470 -> 168 MB.

@@ -1,5 +1,6 @@
 """Persons who are delivered more than once: telling the repeats apart, and keeping only the current version."""
 
+import sys
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -7,21 +8,40 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.functions.sql import listed, named, quoted
-from cohortcast.runtime import SMALL_TABLE_ROWS, collect_small
+from cohortcast.operators.joins import merge_join
+from cohortcast.runtime import SMALL_TABLE_ROWS, collect_small, materialize, session_settings
 from cohortcast.sources.keyed_table import KeyedTable
 
+FILTER_BITS_PER_ID = 16
+
 
 def repeated_ids(frame: DataFrame, id_column: str, panel: str, values: Sequence[str]) -> DataFrame:
     """Each non-null id with several rows, and why: ``conflicting`` values, ``resent`` rows or a ``reused`` id.
 
-    Copies merge within their tasks and versions are spread by their values, so a hot id fills no task.
+    The ids are counted first, and Spark's Bloom filter of the repeated ones drops nearly all other rows before their
+    values are shuffled. The join removes the rest. Copies merge within their tasks and versions are spread by their
+    values, so a hot id fills no task. The result is stored.
     """
-    versions = frame.dropna(subset=[id_column]).groupBy(id_column, panel, *values).agg(*named(n_rows="count(*)"))
-    per_id = versions.groupBy(id_column).agg(
-        *named(n_rows="sum(n_rows)", n_panels=f"count(DISTINCT {quoted(panel)})", n_versions="count(*)")
-    )
+    rows = frame.dropna(subset=[id_column])
+    repeated = materialize(rows.groupBy(id_column).agg(*named(n_rows="count(*)")).where("n_rows > 1"), "repeated-ids")
+    versions = rows.select(id_column, panel, *values).distinct()
+    per_id = versions.groupBy(id_column).agg(*named(n_panels=f"count(DISTINCT {quoted(panel)})", n_versions="count(*)"))
+    # Spark builds a Bloom filter only from a scan that has a condition of its own.
+    audit = merge_join(repeated.where("n_rows > 1"), per_id, id_column)
     finding = "IF(n_versions > n_panels, 'conflicting', IF(n_rows > n_panels, 'resent', 'reused'))"
-    return per_id.where("n_rows > 1").withColumn("finding", F.expr(finding))
+    with session_settings(frame.sparkSession, _bloom_filter_settings(max(repeated.count(), 1))):
+        return materialize(audit.withColumn("finding", F.expr(finding)), "id-audit")
+
+
+def _bloom_filter_settings(n_ids: int) -> dict[str, str]:
+    """Have Spark filter a join by this many ids, whatever the tables' sizes. It caps the filter, by default at 8 MiB."""
+    settings = {
+        "applicationSideScanSizeThreshold": 0,
+        "creationSideThreshold": sys.maxsize,
+        "expectedNumItems": n_ids,
+        "numBits": n_ids * FILTER_BITS_PER_ID,
+    }
+    return {f"spark.sql.optimizer.runtime.bloomFilter.{name}": str(value) for name, value in settings.items()}
 
 
 def latest_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
