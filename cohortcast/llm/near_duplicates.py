near_duplicate_groups: copy to anchors only fingerprints that can link

Symptom: Grouping near duplicates shuffled 1.8 times its input, although only 64-bit fingerprints travel.
Evidence: On 0.51 GB, 904 of 923 shuffled MB were 79.8 million anchor copies of 235,850 fingerprints, which gave 4,214 links.
Fix: Ahead of the anchor join, leave out fingerprints that agree with no other in any three of five bit blocks, since those cannot be within two bits of one; the anchors still find every link, and the filter broadcasts nothing.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 446 -> 449 s, shuffle 1.58 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 2085 -> 1046 s, shuffle 18.70 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 6.54 -> 6.51 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 101 -> 76 MB; with hot keys, at 0.6 GB of input CPU 452 -> 437 s, shuffle 1.24 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -6,11 +6,11 @@ fingerprints are ``d`` bits apart, each is within ``1 + d`` bits of the other's
 (Afrati et al., "Fuzzy joins using MapReduce", 2012).
 
 Only distinct fingerprints travel. An anchor is home to at most 64 and, for ``d = 2``, within reach of at most
-43,745, so no corpus can make one hot.
+43,745, so no corpus can make one hot. A fingerprint that is provably far from all others stays behind.
 """
 
 from functools import partial, reduce
-from itertools import combinations
+from itertools import chain, combinations
 from operator import add, xor
 
 import numpy as np
@@ -45,6 +45,9 @@ LOW_BIT_OF_EACH_BYTE, MAX_BYTE_COUNT = np.uint64(0x0101010101010101), 255
 # A fingerprint has about 33, 680 and 10,600 anchors in reach at distances 1, 2 and 3, and 130,000 at 4.
 MAX_DISTANCE = 3
 COPIES_PER_TASK = 1_200_000
+# At distance 2 this gives ten keys of about 38 bits, which few of a billion unrelated fingerprints share.
+KEY_BLOCKS = 3
+KEYS_PER_TASK = 100_000
 # A document's key takes 16 bytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -165,11 +168,12 @@ def anchor_links(fingerprints: DataFrame, max_distance: int = 2) -> DataFrame:
         raise ValueError(f"Anchor points serve distances from 0 to {MAX_DISTANCE}; block tables serve larger ones")
     spark, by_syndrome = fingerprints.sparkSession, _steps_to_anchors(COVERING_RADIUS + max_distance)
     distinct = store(fingerprints.select("fingerprint").distinct(), "distinct-fingerprints")
+    linkable = store(_drop_isolated(distinct, max_distance), "linkable-fingerprints")
     # The copies far outweigh this table, so they set the number of tasks. That also bounds the residents that a task
     # holds in memory, which a hash join could not spill.
     copies_of_each = sum(len(steps) for _, steps in by_syndrome) // (2 * BITS)
-    n_tasks = task_count(spark, distinct.count() * max(copies_of_each, 1), COPIES_PER_TASK)
-    dealt = distinct.repartition(n_tasks, F.xxhash64("fingerprint"))
+    n_tasks = task_count(spark, linkable.count() * max(copies_of_each, 1), COPIES_PER_TASK)
+    dealt = linkable.repartition(n_tasks, F.xxhash64("fingerprint"))
     placed = dealt.withColumn("syndrome", _syndrome(F.col("fingerprint"))).withColumn(
         "home", F.expr("IF(syndrome = 0, fingerprint, fingerprint ^ shiftleft(1L, syndrome))")
     )
@@ -184,6 +188,25 @@ def anchor_links(fingerprints: DataFrame, max_distance: int = 2) -> DataFrame:
     return met.where(~both_at_home | (F.col("left") < F.col("right"))).select("left", "right")
 
 
+def _drop_isolated(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """Leave out fingerprints that cannot have another within ``max_distance`` bits. Some without one remain.
+
+    Of ``max_distance + KEY_BLOCKS`` blocks of bits, two near fingerprints agree in ``KEY_BLOCKS`` or more. Each such
+    choice of blocks is a key, so a fingerprint that shares none of its keys has no link. Holders of a key are only
+    counted, never paired, and the bits outside the key bound their number.
+    """
+    n_blocks = max_distance + KEY_BLOCKS
+    blocks = [range(first, BITS, n_blocks) for first in range(n_blocks)]
+    masks = [F.lit(bit_mask(chain(*chosen))).cast("long") for chosen in combinations(blocks, KEY_BLOCKS)]
+    n_tasks = task_count(distinct.sparkSession, distinct.count() * len(masks), KEYS_PER_TASK)
+    dealt = distinct.repartition(n_tasks, F.xxhash64("fingerprint"))
+    key = F.expr("fingerprint & mask")
+    keyed = dealt.withColumn("mask", F.explode(F.array(*masks))).repartition(n_tasks, key)
+    counted = keyed.withColumn("n_holders", F.count("*").over(Window.partitionBy(key)))
+    # Stored first, so that no task holds the sorted keys and the table of distinct fingerprints at once.
+    return store(counted.where("n_holders > 1").select("fingerprint"), "key-sharers").distinct()
+
+
 def _syndrome(word: Column) -> Column:
     """The exclusive or of the positions of a word's set bits: 0 for an anchor, otherwise the bit to change."""
     checks = (bit_mask(position for position in range(BITS) if position >> digit & 1) for digit in range(6))

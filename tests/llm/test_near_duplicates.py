@@ -1,5 +1,5 @@
 import random
-from itertools import pairwise
+from itertools import chain, combinations_with_replacement, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +37,29 @@ def test_a_fingerprint_meets_all_its_2080_neighbours(spark):
     assert links.where(f"{centre} IN (left, right)").count() == len(around) == 2080
 
 
+def test_isolated_fingerprints_are_not_copied_to_anchors(spark):
+    draw = random.Random(4)
+    far = [brute_force.signed(draw.getrandbits(64)) for _ in range(2000)]
+    near = [far[0], far[0] ^ 0b101]
+    links = anchor_links(small_table(spark, zip([*far, *far[:50], *near]), "fingerprint long"))
+    assert [sorted(link) for link in links.collect()] == [sorted(near)]
+    assert rows_of(spark.read.parquet(*links.inputFiles())) == sorted(zip(near))
+
+
+def test_a_lone_pair_links_whichever_two_bits_differ(spark):
+    draw, pairs = random.Random(5), []
+    for first, second in combinations_with_replacement(range(64), 2):
+        own = draw.getrandbits(64)
+        pairs.append(sorted(map(brute_force.signed, (own, own ^ (1 << first | 1 << second)))))
+    links = anchor_links(small_table(spark, zip(chain(*pairs)), "fingerprint long"))
+    assert sorted(map(sorted, links.collect())) == sorted(pairs)
+
+
+@pytest.mark.parametrize("fingerprints", [[], [None, None], [0, 0, None, -1, -1]])
+def test_null_and_repeated_fingerprints_give_no_links(spark, fingerprints):
+    assert anchor_links(small_table(spark, zip(fingerprints), "fingerprint long")).isEmpty()
+
+
 def test_a_distance_beyond_the_method_is_refused(spark):
     with pytest.raises(ValueError, match="block tables"):
         anchor_links(small_table(spark, [], "fingerprint long"), 4)
