url_verdicts: do the scoring arithmetic once per distinct n-gram

Symptom: Judging 64,102 URLs took 168 CPU seconds per input GB, nearly all of it in the JVM.
Evidence: Of 23 JVM seconds, 5 went to converting and summing a decimal for every character, and 5 to collecting, sorting and folding a list of six orders for every window.
Fix: Smooth each distinct n-gram once from its suffix, and round each window's log-ratio once to billionths that are summed as longs.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 437 -> 401 s, shuffle 0.17 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.07 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 106 -> 106 MB; at 6 GB of input CPU 862 -> 668 s, shuffle 1.26 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.43 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 172 -> 138 MB; with hot keys, at 0.6 GB of input CPU 466 -> 344 s, shuffle 0.14 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.07 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 106 -> 106 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions.sql import named
 from cohortcast.llm.frames import lower_ascii, store
-from cohortcast.operators.joins import merge_join, salted_join
+from cohortcast.operators.joins import merge_join
 from cohortcast.runtime import SMALL_TABLE_ROWS, shuffle_partitions
 
 CLASSES = ("accepted", "rejected")
@@ -22,6 +22,9 @@ START, END = "\x02", "\x03"
 UNSEEN_CHARACTER = 1 / 256
 HELD_OUT_PARTS = 5
 MIN_VARIANCE = 1e-6
+# Log-ratios are added as whole billionths. Such a sum does not depend on the order of its terms, so reruns agree to
+# the last bit.
+BILLIONTHS = 10**9
 
 
 def url_key(url: Column) -> Column:
@@ -46,30 +49,35 @@ class UrlModel:
         positions = keyed.select("url_key", _windows(self.max_order))
         windows = store(positions.groupBy("window").agg(F.count("*").alias("n_uses")), "url-windows")
         rated = _join_ratios(positions, store(self._log_ratios(windows), "window-ratios"))
-        # A decimal sum does not depend on the order of its terms, so reruns agree to the last bit.
-        mean = F.sum(F.col("log_ratio").cast("decimal(12, 9)")).cast("double") / F.count("*")
+        mean = F.sum("log_ratio") / BILLIONTHS / F.count("*")
         scores = rated.groupBy("url_key").agg(mean.alias("score"))
         return scores.withColumn("reject_probability", 1 / (1 + F.exp(self.slope * (self.midpoint - F.col("score")))))
 
     def _log_ratios(self, windows: DataFrame) -> DataFrame:
-        """Add ``log_ratio``: the log-probability of a window's last character if rejected, less that if accepted."""
-        suffixes = windows.select("*", _suffixes(self.max_order))
-        # Distinct n-grams share a context at most once per character, so these two joins have no hot key.
-        wanted = suffixes.select("ngram").distinct().withColumn("context", _context())
-        evidence = merge_join(merge_join(wanted, self.contexts, "context"), self.ngrams, "ngram", "left").fillna(0)
-        counted = salted_join(suffixes, store(evidence, "ngram-evidence"), ["ngram"], "inner")
-        figures = [f"{label}{figure}" for label in CLASSES for figure in ("", "_total", "_types")]
-        orders = F.sort_array(F.collect_list(F.struct(F.length("context").alias("order"), *figures)))
+        """Add ``log_ratio`` in billionths: the log-probability of a window's last character if rejected, less that if
+        accepted.
+
+        An n-gram's probability builds on that of its suffix. The orders are taken from the lowest up, so each distinct
+        n-gram is smoothed once, however many windows end in it.
+        """
+        suffixes = windows.select("n_uses", _suffixes(self.max_order))
+        wanted = suffixes.groupBy("ngram").agg(F.sum("n_uses").alias("n_uses")).withColumn("context", _context())
+        # Distinct n-grams share a context or a suffix at most once per character, so these joins have no hot key.
+        evidence = merge_join(merge_join(wanted, self.contexts, "context", "left"), self.ngrams, "ngram", "left")
+        evidence = store(evidence.fillna(0).withColumn("order", F.length("context")).drop("context"), "ngram-evidence")
 
         def probability(label: str) -> Column:
-            def interpolate(lower: Column, seen: Column) -> Column:
-                total, types = seen[f"{label}_total"], seen[f"{label}_types"]
-                return F.when(total > 0, (seen[label] + types * lower) / (total + types)).otherwise(lower)
-
-            return F.aggregate("orders", F.lit(UNSEEN_CHARACTER), interpolate)
-
-        log_ratio = F.ln(probability("rejected") / probability("accepted")).alias("log_ratio")
-        return counted.groupBy(*windows.columns).agg(orders.alias("orders")).select(*windows.columns, log_ratio)
+            lower, total, types = (F.col(f"{label}_{figure}") for figure in ("lower", "total", "types"))
+            return F.when(total > 0, (F.col(label) + types * lower) / (total + types)).otherwise(lower).alias(label)
+
+        lower_names = [f"{label}_lower" for label in CLASSES]
+        level = evidence.where("order = 0").withColumns(dict.fromkeys(lower_names, F.lit(UNSEEN_CHARACTER)))
+        for order in range(1, self.max_order + 1):
+            shorter = level.select("ngram", *map(probability, CLASSES)).toDF("suffix", *lower_names)
+            longer = evidence.where(F.col("order") == order).withColumn("suffix", F.right("ngram", F.lit(order)))
+            level = merge_join(longer, shorter, "suffix")
+        log_ratio = F.ln(probability("rejected") / probability("accepted")).cast("decimal(12, 9)") * BILLIONTHS
+        return level.select(F.col("ngram").alias("window"), "n_uses", log_ratio.cast("long").alias("log_ratio"))
 
 
 def fit_url_model(examples: DataFrame, max_order: int = 5, min_context_count: int = 5) -> UrlModel | None:

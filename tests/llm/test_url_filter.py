@@ -8,12 +8,13 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from cohortcast.llm.frames import store
 from cohortcast.llm.queries import URL_RULES
 from cohortcast.llm.url_filter import UrlRule, filter_urls
 from cohortcast.llm.url_model import fit_url_model, url_key
 from cohortcast.runtime import small_table
 from tests.llm import brute_force
-from tests.support import rows_of, to_pandas
+from tests.support import physical_plan, rows_of, to_pandas
 
 TOPICS = {
     True: ("casino", "bonus", "pills", "cheap", "win", "xxx", "loan", "777"),
@@ -67,6 +68,37 @@ def test_scores_equal_those_of_smoothing_by_hand(spark, without_broadcasts, monk
         assert row.score == pytest.approx(brute_force.url_score(row.url, training, 3, 4), abs=1e-8)
 
 
+def test_scoring_gathers_no_list_per_window_and_converts_no_decimal_per_character(spark, monkeypatch):
+    plans = []
+
+    def recording(frame, label):
+        plans.append(physical_plan(frame))
+        return store(frame, label)
+
+    monkeypatch.setattr("cohortcast.llm.url_model.store", recording)
+    draw = random.Random(4)
+    examples = [(themed_url(draw, is_spam, "test"), is_spam) for is_spam in [True, False] * 10]
+    model = fit_url_model(small_table(spark, examples, "url string, is_rejected boolean"), 1)
+    assert "decimal" not in physical_plan(model.score(pages(spark, ["https://casino.test/"])))
+    assert not any("collect_list" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("max_order", [0, 5])
+def test_null_empty_repeated_and_unseen_urls_get_the_scores_of_smoothing_by_hand(spark, max_order):
+    draw = random.Random(5)
+    examples = {themed_url(draw, is_spam, "test"): is_spam for is_spam in [True, False] * 15}
+    training = {True: [], False: []}
+    for url, is_spam in examples.items():
+        if brute_force.signed(xxhash.xxh64_intdigest(url.encode(), 42)) % 5:
+            training[is_spam].append(url)
+    labelled = small_table(spark, examples.items(), "url string, is_rejected boolean")
+
+    urls = [None, "", "", "\x02\x03", "😀é\n", "z" * 300, *[next(iter(examples))] * 2]
+    rows = sorted(filter_urls(pages(spark, urls), [], max_order, labelled=labelled).collect())
+    expected = [brute_force.url_score(url or "", training, max_order, 5) for url in urls]
+    assert [row.score for row in rows] == pytest.approx(expected, abs=1e-8)
+
+
 def test_urls_of_unseen_hosts_are_judged_by_their_wording(spark):
     draw = random.Random(2)
     ruled = [themed_url(draw, spam, "spam.test" if spam else "good.test") for spam in [True, False, False] * 150]
